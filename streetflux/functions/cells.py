@@ -1,7 +1,5 @@
 """Readers for hand-edited text cells. Each gives NULL for a cell it cannot read."""
 
-from streetflux.functions.sql import finite
-
 # Unicode white space plus the four ASCII separator controls; ``trim`` would leave tabs in place.
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
@@ -31,7 +29,9 @@ def is_bigint(cell: str) -> str:
 
 def number(cell: str) -> str:
     """A finite decimal number. A bare cast would also take ``1d``, ``0x1p3``, ``nan`` and ``inf``."""
-    return finite(_captured(cell, f"{_SPACE}({_DECIMAL}){_SPACE}"))
+    digits = _captured(cell, f"{_SPACE}({_DECIMAL}){_SPACE}")
+    # The remainder by infinity turns an overflow into NaN and keeps all else, without a second pass over the text.
+    return f"nanvl(double({digits}) % double('inf'), NULL)"
 
 
 def whole_number(cell: str) -> str:

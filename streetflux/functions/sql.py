@@ -26,6 +26,17 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def literal(value: str | int | float | list | tuple | None) -> str:
+    """A Python value as a literal; a list becomes an array and a tuple a struct."""
+    if isinstance(value, list):
+        return array(map(literal, value))
+    if isinstance(value, tuple):
+        return f"struct({', '.join(map(literal, value))})"
+    if isinstance(value, str):
+        return text(value)
+    return str(value) if isinstance(value, int) else double(value)
+
+
 def struct(fields: Mapping[str, str]) -> str:
     """A struct of named expressions."""
     return f"named_struct({', '.join(f'{text(name)}, {value}' for name, value in fields.items())})"
@@ -37,11 +48,8 @@ def aliased(columns: Mapping[str, str]) -> list[str]:
 
 
 def finite(value: str) -> str:
-    """``value`` as a double, or NULL where it is NaN or infinite.
-
-    The remainder by infinity keeps finite numbers and turns the rest into NaN, so ``value`` is evaluated once.
-    """
-    return f"nanvl(double({value}) % double('inf'), NULL)"
+    """``value`` as a double, or NULL where it is NaN or infinite."""
+    return f"CASE WHEN abs(double({value})) < double('inf') THEN double({value}) END"
 
 
 def uniform(*keys: str, seed: int) -> str:
@@ -59,3 +67,8 @@ def let(steps: Mapping[str, str], result: str) -> str:
 def column_names(schema: str) -> list[str]:
     """The column names of a flat DDL schema."""
     return [column.split()[0] for column in schema.split(",")]
+
+
+def each(function: str, column: str, length: int) -> str:
+    """An aggregate applied to every place of an array column of known ``length``."""
+    return array(f"{function}({column}[{place}])" for place in range(length))

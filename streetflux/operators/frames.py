@@ -3,7 +3,10 @@
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from itertools import accumulate
+from threading import Lock
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 from streetflux.functions import sql
 from streetflux.session import materialize
 
+Result = TypeVar("Result")
+
 
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:
     """Group by ``keys`` and compute the named SQL aggregates."""
@@ -27,6 +32,11 @@ def computed_once(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.selectExpr("*", f"inline(array({sql.struct(columns)}))")
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows of parameters as a table, without the Python workers that ``createDataFrame`` starts."""
+    return spark.range(1, numPartitions=1).selectExpr(f"inline(cast({sql.literal(list(rows))} AS ARRAY<STRUCT<{schema}>>))")
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Share a scan of few splits among all cores before CPU-heavy work. Large inputs are not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
@@ -92,3 +102,14 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def shared(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """``compute``, run at most once however many actions side by side ask for its result."""
+    lock, once = Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return once()
+
+    return result

@@ -1,4 +1,4 @@
-"""The decoded and merged views of the input tables that several jobs start from. All are lazy."""
+"""The decoded and merged views of the input tables that several jobs start from."""
 
 import datetime
 
@@ -9,8 +9,11 @@ from streetflux.functions.weather import WEATHER_MEASURES
 from streetflux.operators.frames import spread
 from streetflux.operators.history import LOAD_ORDER, newest_readings, regrade, stamped
 from streetflux.operators.incidents import listed_incidents
+from streetflux.operators.scores import Sampling
+from streetflux.operators.study import Study
 from streetflux.operators.ways import current_ways
 from streetflux.operators.weather import widen
+from streetflux.session import materialize
 from streetflux.sources.csv_records import read_records, records_of_texts
 from streetflux.sources.replies import INCIDENT, WAY, WEATHER, Service, newest_answers, read_decoded, usable
 from streetflux.sources.tables import read_table
@@ -58,6 +61,16 @@ def wide_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return widen(measured_history(spark, data_dir), weather_measures(spark, data_dir))
 
 
+def study(spark: SparkSession, data_dir: str) -> Study:
+    """The study of the wide table ``study_rows``."""
+    return Study(read_table(spark, data_dir, "study_rows"))
+
+
+def history_study(spark: SparkSession, data_dir: str, sampling: Sampling | None = None) -> Study:
+    """The study of the whole history with its weather."""
+    return Study(materialize(wide_history(spark, data_dir)), sampling)
+
+
 def traffic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the hand-edited traffic sheets."""
     return spread(read_table(spark, data_dir, "traffic_rows"), "row_id")

@@ -1,0 +1,31 @@
+"""What the jobs return, stated a second time in DuckDB SQL.
+
+These statements follow the definitions as directly as possible, comparing all pairs where that is the plainest
+way, and are meant for checking the Spark jobs on small data. A statement may read the input tables and, by name,
+any other statement in this folder.
+"""
+
+import re
+from importlib import resources
+
+
+def _body(name: str) -> str | None:
+    file = resources.files(__name__) / f"{name}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
+def _gather(name: str, steps: dict[str, str]) -> None:
+    body = _body(name)
+    if body and name not in steps:
+        for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", body):
+            _gather(source, steps)
+        steps[name] = body
+
+
+def statement(name: str) -> str:
+    """The statement in ``<name>.sql``, preceded by those it builds on."""
+    steps: dict[str, str] = {}
+    _gather(name, steps)
+    if not steps:
+        raise KeyError(f"no SQL statement named {name}")
+    return "WITH " + ",\n".join(f"{step} AS (\n{body})" for step, body in steps.items()) + f"\nSELECT * FROM {name}"
