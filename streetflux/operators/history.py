@@ -72,8 +72,9 @@ def add_records(history: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def regrade(readings: DataFrame) -> DataFrame:
-    """Grade the readings that have a finite speed and add their ``day_of_week``, with Monday as 0."""
-    usable = readings.where(f"{sql.finite('current_speed')} IS NOT NULL").withColumn(
+    """Grade the readings that have a finite speed anew and give their ``day_of_week``, with Monday as 0."""
+    ungraded = readings.drop("congestion_index", "cross_time", "los", "day_of_week")
+    usable = ungraded.where(f"{sql.finite('current_speed')} IS NOT NULL").withColumn(
         "free_flow_speed", F.expr(f"coalesce({sql.finite('free_flow_speed')}, current_speed)")
     )
     return with_grades(usable).selectExpr("*", "weekday(snapshot_ts) AS day_of_week")

@@ -2,7 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -78,6 +79,19 @@ def evaluate(spark, expression: str, values: Iterable, sql_type: str) -> list:
     return [row[0] for row in frame.selectExpr(expression).collect()]
 
 
+@contextmanager
+def setting(spark, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan with which ``frame`` ran."""
     frame.collect()
