@@ -1,5 +1,7 @@
 """Readers for hand-edited text cells. Each gives NULL for a cell it cannot read."""
 
+from streetflux.functions.sql import finite
+
 # Unicode white space plus the four ASCII separator controls; ``trim`` would leave tabs in place.
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
@@ -27,11 +29,14 @@ def is_bigint(cell: str) -> str:
     return rf"({cell} RLIKE r'\A{_SPACE}[+-]?\d{{1,18}}{_SPACE}\z')"
 
 
+def decimal(cell: str) -> str:
+    """A decimal number, infinite if it overflows. A bare cast would also take ``1d``, ``0x1p3`` and ``nan``."""
+    return f"double({_captured(cell, f'{_SPACE}({_DECIMAL}){_SPACE}')})"
+
+
 def number(cell: str) -> str:
-    """A finite decimal number. A bare cast would also take ``1d``, ``0x1p3``, ``nan`` and ``inf``."""
-    digits = _captured(cell, f"{_SPACE}({_DECIMAL}){_SPACE}")
-    # The remainder by infinity turns an overflow into NaN and keeps all else, without a second pass over the text.
-    return f"nanvl(double({digits}) % double('inf'), NULL)"
+    """A finite decimal number."""
+    return finite(decimal(cell))
 
 
 def whole_number(cell: str) -> str:

@@ -23,8 +23,8 @@ def is_empty_object(body: str) -> str:
 
 
 def number(value: str) -> str:
-    """A JSON number as a double."""
-    return f"CASE WHEN schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN') THEN try_cast({value} AS DOUBLE) END"
+    """A JSON number as a double. Of all JSON texts only a number's can be cast."""
+    return f"if(is_variant_null({value}), NULL, try_cast(to_json({value}) AS DOUBLE))"
 
 
 def integer(value: str, sql_type: str = "INT") -> str:
@@ -39,4 +39,4 @@ def string(value: str) -> str:
 
 def non_empty_string(value: str) -> str:
     """A JSON string of at least one character."""
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN nullif(cast({value} AS STRING), '') END"
+    return f"nullif({string(value)}, '')"

@@ -8,7 +8,7 @@ a kernel compare each parcel of visitors with the members of one block.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +18,23 @@ from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
 from streetflux.operators.frames import aggregate
-from streetflux.operators.kernels import Rows, map_packed, runs, take, to_batch, to_rows
-from streetflux.operators.points import POINT_COLUMNS
+from streetflux.operators.kernels import Kernel, Rows, concat, map_batches, map_packed, take, to_batch, to_rows, unpacked
+from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS
 from streetflux.session import materialize
 
 BLOCK_POINTS = 1_024
 # These two bound the sample, and with it the table of cells that tasks receive by broadcast.
 MAX_SAMPLE = 2**19
 SAMPLES_PER_CELL = 32
+_MIN_SAMPLE = 4_096
+_BLOCKS_PER_TASK = 64
+_MAX_OPEN_PARCELS = 512
 
 MEMBER_FIELDS = "point_id: BIGINT, weight: DOUBLE, vector: ARRAY<DOUBLE>"
+BOX_COLUMNS = "low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
+
+# The blocks to visit, some rows, and a mask of the rows that go.
+Trip = tuple[Iterable[int], Rows, np.ndarray]
 
 
 def _best_cut(vectors: np.ndarray) -> tuple[int, float] | None:
@@ -43,19 +50,25 @@ def _best_cut(vectors: np.ndarray) -> tuple[int, float] | None:
 
 
 def _plan_cuts(sample: Rows, variants: np.ndarray, samples_per_block: float) -> Rows:
-    """A forest of cuts, one tree per variant, as parallel arrays by node. Nodes without ``left`` are the cells."""
-    pending = [sample["vector"][sample["variant"] == variant] for variant in variants]
-    nodes = []
-    while len(nodes) < len(pending):
-        vectors, pending[len(nodes)] = pending[len(nodes)], None
-        cut = _best_cut(vectors) if len(vectors) > max(1.5 * samples_per_block, SAMPLES_PER_CELL) else None
-        if cut:
-            nodes.append((*cut, len(pending), 0))
+    """A forest of cuts as parallel arrays by node, starting with one root per variant.
+
+    A node's children are at ``left`` and right after it. Nodes without children are the cells.
+    """
+    nodes = [None] * len(variants)
+    pending = [(root, sample["vector"][sample["variant"] == variant]) for root, variant in enumerate(variants)]
+    next_block = 0
+    while pending:
+        node, vectors = pending.pop()
+        if len(vectors) > max(1.5 * samples_per_block, SAMPLES_PER_CELL) and (cut := _best_cut(vectors)):
             goes_left = vectors[:, cut[0]] <= cut[1]
-            pending += [vectors[goes_left], vectors[~goes_left]]
+            pending += [(len(nodes), vectors[goes_left]), (len(nodes) + 1, vectors[~goes_left])]
+            nodes[node] = (*cut, len(nodes), 0, 0)
+            nodes += [None, None]
         else:
-            nodes.append((0, 0.0, 0, max(1, round(len(vectors) / samples_per_block))))
-    return dict(zip(("axis", "threshold", "left", "blocks"), map(np.array, zip(*nodes))))
+            blocks = max(1, round(len(vectors) / samples_per_block))
+            nodes[node] = (0, 0.0, 0, next_block, blocks)
+            next_block += blocks
+    return dict(zip(("axis", "threshold", "left", "first_block", "blocks"), map(np.array, zip(*nodes))))
 
 
 def _find_cells(forest: Rows, roots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -66,47 +79,59 @@ def _find_cells(forest: Rows, roots: np.ndarray, vectors: np.ndarray) -> np.ndar
     return node
 
 
+def _bundled(trips: Iterable[tuple[int, Rows]]) -> Iterator[dict]:
+    """Gather the visitors that a task's blocks send to the same block into parcels of bounded size."""
+    waiting: dict[int, list[Rows]] = {}
+    for target, visitors in trips:
+        waiting.setdefault(target, []).append(visitors)
+        if sum(len(part["home"]) for part in waiting[target]) >= BLOCK_POINTS:
+            yield {"block": target, "visitors": concat(waiting.pop(target))}
+        elif len(waiting) > _MAX_OPEN_PARCELS:
+            oldest = next(iter(waiting))
+            yield {"block": oldest, "visitors": concat(waiting.pop(oldest))}
+    for target, parts in waiting.items():
+        yield {"block": target, "visitors": concat(parts)}
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Points packed as ``(block, cell, variant, members)``, with the numbers that searches plan by."""
 
     frame: DataFrame
+    count: int
+    variants: int
     dimensions: int
-    points: int
-    per_variant: float
-    tasks: int
 
     @classmethod
-    def pack(cls, points: DataFrame, block_points: int = BLOCK_POINTS) -> "Blocks":
-        """Partition a point set into spatially compact blocks of about ``block_points`` members."""
-        spark = points.sparkSession
-        sizes = aggregate(points, ["variant"], points="count(*)", dimensions="max(size(vector))").collect()
-        variants = np.array(sorted(row.variant for row in sizes), np.int64)
-        total = sum(row.points for row in sizes)
-        share = min(MAX_SAMPLE, max(4_096, total * SAMPLES_PER_CELL / block_points), total) / max(total, 1)
+    def pack(
+        cls, points: DataFrame, size: int, variants: Sequence[int] = (ALL_FEATURES,), block_points: int = BLOCK_POINTS
+    ) -> "Blocks":
+        """Partition points, at most ``size`` of each variant, into compact blocks of about ``block_points``."""
+        context, roots = points.sparkSession.sparkContext, np.array(sorted(variants))
+        total = max(1, size * len(roots))
+        share = min(MAX_SAMPLE, max(_MIN_SAMPLE, total * SAMPLES_PER_CELL / block_points), total) / total
         drawn = points.where(f"{sql.uniform('variant', 'point_id', seed=1)} <= {sql.double(share)}")
-        sample = drawn.select("variant", "vector").toArrow()
-        cuts = _plan_cuts(to_rows(sample), variants, share * block_points) if total else {"blocks": np.zeros(0, int)}
-        forest = spark.sparkContext.broadcast({**cuts, "first_block": np.cumsum(cuts["blocks"]) - cuts["blocks"]})
+        # Should none be drawn, any one point still tells the number of dimensions.
+        sample = to_rows(drawn.toArrow() or points.limit(1).toArrow())
+        cuts = _plan_cuts(sample, roots, share * block_points)
+        forest = context.broadcast(cuts)
 
-        def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in map(to_rows, batches):
-                cell = _find_cells(forest.value, np.searchsorted(variants, rows["variant"]), rows["vector"])
-                block = forest.value["first_block"][cell] + rows.pop("salt") % forest.value["blocks"][cell]
-                yield to_batch({**rows, "cell": cell, "block": block})
+        def address(rows: Rows) -> Iterator[dict]:
+            cell = _find_cells(forest.value, np.searchsorted(roots, rows["variant"]), rows["vector"])
+            block = forest.value["first_block"][cell] + rows.pop("salt") % forest.value["blocks"][cell]
+            yield {**rows, "cell": cell, "block": block}
 
         count = int(cuts["blocks"].sum())
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / 256))
-        addressed = points.selectExpr(*POINT_COLUMNS, "xxhash64(point_id) AS salt").mapInArrow(
-            address, f"variant: BIGINT, {MEMBER_FIELDS}, cell: BIGINT, block: BIGINT"
-        )
+        tasks = max(min(count, context.defaultParallelism), math.ceil(count / _BLOCKS_PER_TASK))
+        salted = points.selectExpr(*POINT_COLUMNS, "xxhash64(point_id) AS salt")
+        addressed = map_batches(salted, address, f"variant: BIGINT, {MEMBER_FIELDS}, cell: BIGINT, block: BIGINT")
+        # Blocks with close ids are close in space. Keeping them in one task lets their visitors share parcels.
         packed = aggregate(
-            addressed.repartition(tasks, "block"),
-            ["block", "cell", "variant"],
+            addressed.selectExpr("*", f"int(block * {tasks} DIV {count}) AS task").repartitionById(tasks, "task"),
+            ["task", "block", "cell", "variant"],
             members="sort_array(collect_list(struct(point_id, weight, vector)))",
         )
-        dimensions = max((row.dimensions for row in sizes), default=1)
-        return cls(materialize(packed), dimensions, total, count / max(len(variants), 1), tasks)
+        return cls(materialize(packed.drop("task")), count, len(roots), max(1, sample["vector"].shape[1]))
 
     def cell_table(self, boxes: DataFrame | None = None, **more: str) -> Broadcast:
         """Broadcast one row per cell: its variant, its range of blocks, its bounding box and ``more`` aggregates.
@@ -123,28 +148,45 @@ class Blocks:
             low=sql.each("min", "low", self.dimensions),
             high=sql.each("max", "high", self.dimensions),
             **more,
-        ).toArrow()
-        return boxes.sparkSession.sparkContext.broadcast(to_rows(cells.sort_by("cell")) if cells.num_rows else {})
+        )
+        return boxes.sparkSession.sparkContext.broadcast(to_rows(cells.toArrow().sort_by("cell")))
 
     def visit(
         self,
-        dispatch: Callable[..., Iterable[dict]],
+        dispatch: Callable[..., Iterable[Trip]],
         visitor_fields: str,
-        meet: Callable[..., Iterable[dict]],
+        meet: Kernel,
         schema: str,
         hosts: DataFrame | None = None,
     ) -> DataFrame:
-        """Run ``dispatch`` on every block, then ``meet`` on each parcel together with the row of the block it is for.
+        """Run ``dispatch`` on every block, then ``meet`` on each parcel of ``visitors`` with the block it is for.
 
-        ``hosts`` stands in for ``frame`` where an earlier step has added to the blocks.
+        Visitors also carry the block they come from as ``home``. ``hosts`` stands in for ``frame`` where an earlier
+        step has added to the blocks.
         """
         hosts = self.frame if hosts is None else hosts
-        sent = map_packed(hosts, dispatch, f"block BIGINT, home BIGINT, visitors ARRAY<STRUCT<{visitor_fields}>>")
-        # A parcel is little data but much work, so the join keeps the parallelism of the blocks.
-        return map_packed(sent.repartition(self.tasks, "block").join(hosts.hint("merge"), "block"), meet, schema)
 
+        def trips(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Rows]]:
+            for host in unpacked(batches):
+                for targets, rows, going in dispatch(**host):
+                    if going.any():
+                        visitors = {**take(rows, going), "home": np.full(going.sum(), host["block"])}
+                        yield from ((int(target), visitors) for target in targets)
 
-BOX_COLUMNS = "low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
+        sent = hosts.mapInArrow(
+            lambda batches: map(to_batch, _bundled(trips(batches))),
+            f"block BIGINT, visitors ARRAY<STRUCT<{visitor_fields}, home: BIGINT>>",
+        )
+        return map_packed(self.by_block(sent).join(hosts.hint("merge"), "block"), meet, schema)
+
+    def by_block(self, frame: DataFrame) -> DataFrame:
+        """Prepare rows for a join with the blocks.
+
+        Few blocks are little data but much work, which adaptive execution would merge into too few tasks. Larger
+        joins are left to it, so that it can split the parcels of a much-visited block.
+        """
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        return frame.repartition(cores, "block") if 1 < self.count <= cores * _BLOCKS_PER_TASK else frame
 
 
 def box_of(vectors: np.ndarray) -> Rows:
@@ -170,14 +212,7 @@ def cells_in_reach(cells: Rows, variant: int, vectors: np.ndarray, squared_reach
         yield cell, _squared_gap(vectors, vectors, cell["low"], cell["high"])
 
 
-def blocks_of(cell: Rows) -> range:
-    """The ids of a cell's blocks."""
-    return range(cell["first_block"], cell["last_block"] + 1)
-
-
-def parcels(home: int, blocks: Iterable[int], rows: Rows, going: np.ndarray) -> Iterator[dict]:
-    """One parcel with the ``going`` rows for each of ``blocks``; none if nobody goes."""
-    if going.any():
-        visitors = take(rows, going)
-        for block in blocks:
-            yield {"block": block, "home": home, "visitors": visitors}
+def blocks_of(cell: Rows, but: int | None = None) -> np.ndarray:
+    """The ids of a cell's blocks, ``but`` for one."""
+    blocks = np.arange(cell["first_block"], cell["last_block"] + 1)
+    return blocks if but is None else blocks[blocks != but]

@@ -47,11 +47,11 @@ def _is_stars(edges: DataFrame, graph: Sequence[str]) -> bool:
 def connected_components(edges: DataFrame, graph: Sequence[str], max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
     """``(*graph, node, root)`` for edges ``(*graph, a, b)`` of BIGINT columns; the root is the component's lowest node.
 
-    Roots themselves have no row. Large inputs alternate large-star and small-star steps (Kiveris et al. 2014),
-    which need a logarithmic number of iterations even on a chain and never gather a node's neighbours.
+    Roots themselves have no row, and ``edges`` is read more than once. Large inputs alternate large-star and
+    small-star steps (Kiveris et al. 2014), which need a logarithmic number of iterations even on a chain and never
+    gather a node's neighbours.
     """
-    ordered = edges.where("a <> b").selectExpr(*graph, "greatest(a, b) AS a", "least(a, b) AS b")
-    edges = materialize(ordered.distinct())
+    edges = edges.where("a <> b").selectExpr(*graph, "greatest(a, b) AS a", "least(a, b) AS b")
     if edges.count() > max_local_edges:
         while not _is_stars(edges, graph):
             edges = materialize(_small_star(_large_star(edges, graph), graph))

@@ -11,13 +11,14 @@ So the work in a dense region grows with its points and not with its pairs.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
-from streetflux.operators.blocks import BOX_COLUMNS, MEMBER_FIELDS, Blocks, blocks_of, box_of, cells_in_reach, parcels
+from streetflux.operators.blocks import BOX_COLUMNS, MEMBER_FIELDS, Blocks, Trip, blocks_of, box_of, cells_in_reach
 from streetflux.operators.components import connected_components
 from streetflux.operators.frames import aggregate, lookup_join, numbered
 from streetflux.operators.kernels import Rows, concat, map_packed, runs, squared_distances, take
@@ -48,7 +49,13 @@ class _Radii:
 
     def count(self, squared: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The weight within each distinct radius, for each row of squared distances."""
-        return np.column_stack([np.einsum("ij,j->i", squared <= radius, weights) for radius in self.distinct])
+        counts, heavy = np.zeros((len(squared), len(self.distinct))), np.flatnonzero(weights != 1)
+        closest = squared.min(axis=1)
+        for slot, radius in enumerate(self.distinct):
+            near = (squared <= radius)[closest <= radius]
+            points = np.bitwise_count(np.packbits(near, axis=1)).sum(axis=1)
+            counts[closest <= radius, slot] = points + near[:, heavy] @ (weights[heavy] - 1)
+        return counts
 
     def is_core(self, counts: np.ndarray) -> np.ndarray:
         """For each point and setting, whether its counts suffice."""
@@ -59,23 +66,20 @@ def _counts_from_other_blocks(blocks: Blocks, radii: _Radii) -> DataFrame:
     """``(block, abroad)``: the neighbours elsewhere of the points that their own block does not make core."""
     cells = blocks.cell_table()
 
-    def dispatch(block: int, variant: int, members: Rows, **_) -> Iterator[dict]:
-        counts = radii.count(squared_distances(members["vector"], members["vector"]), members["weight"])
+    def dispatch(block: int, variant: int, members: Rows, **_) -> Iterator[Trip]:
+        counts = radii.count(squared_distances(members, members), members["weight"])
         reach = np.where(radii.is_core(counts), -1.0, radii.squared).max(axis=1)
         undecided, reach = take(members, reach >= 0), reach[reach >= 0]
         for cell, gaps in cells_in_reach(cells.value, variant, undecided["vector"], reach.max(initial=0)):
-            yield from parcels(block, (other for other in blocks_of(cell) if other != block), undecided, gaps <= reach)
+            yield blocks_of(cell, but=block), undecided, gaps <= reach
 
-    def meet(home: int, visitors: Rows, members: Rows, **_) -> Iterator[dict]:
-        counts = radii.count(squared_distances(visitors["vector"], members["vector"]), members["weight"])
-        found = counts[:, -1] > 0
-        yield {"block": home, "point_id": visitors["point_id"][found], "counts": counts[found]}
+    def meet(visitors: Rows, members: Rows, **_) -> Iterator[dict]:
+        counts = radii.count(squared_distances(visitors, members), members["weight"])
+        yield take({"block": visitors["home"], "point_id": visitors["point_id"], "counts": counts}, counts[:, -1] > 0)
 
     met = blocks.visit(dispatch, MEMBER_FIELDS, meet, "block BIGINT, point_id BIGINT, counts ARRAY<DOUBLE>")
-    totals = aggregate(
-        met.repartition(blocks.tasks, "block"), ["block", "point_id"], counts=sql.each("sum", "counts", len(radii.distinct))
-    )
-    return aggregate(totals, ["block"], abroad="collect_list(struct(point_id, counts))")
+    totals = aggregate(met, ["block", "point_id"], counts=sql.each("sum", "counts", len(radii.distinct)))
+    return aggregate(blocks.by_block(totals), ["block"], abroad="collect_list(struct(point_id, counts))")
 
 
 def _first_connected(adjacent: np.ndarray, core: np.ndarray) -> np.ndarray:
@@ -94,7 +98,7 @@ def _pieces(blocks: Blocks, radii: _Radii) -> DataFrame:
     """The blocks with ``core`` and ``piece`` per member and setting, the largest piece as ``main``, and the cores' box."""
 
     def label(block: int, cell: int, variant: int, members: Rows, abroad: Rows | None) -> Iterator[dict]:
-        squared = squared_distances(members["vector"], members["vector"])
+        squared = squared_distances(members, members)
         counts = radii.count(squared, members["weight"])
         if abroad:
             counts[np.searchsorted(members["point_id"], abroad["point_id"])] += abroad["counts"]
@@ -124,7 +128,7 @@ def _links(blocks: Blocks, pieces: DataFrame, radii: _Radii, partners: int | Non
     """
     cells = blocks.cell_table(pieces, root=sql.each("max", "root", len(radii.squared)))
 
-    def dispatch(block: int, cell: int, variant: int, members: Rows, main, root, **_) -> Iterator[dict]:
+    def dispatch(block: int, cell: int, variant: int, members: Rows, main, root, **_) -> Iterator[Trip]:
         cell_root = cells.value["root"][np.searchsorted(cells.value["cell"], cell)]
         # Settled points are in the component that their cell is listed under. All others search in full, so
         # settled ones need only look for other settled points: in another component, and from one side.
@@ -140,23 +144,24 @@ def _links(blocks: Blocks, pieces: DataFrame, radii: _Radii, partners: int | Non
             chosen = (trips[place] for place in random.permutation(len(trips))[:partners])
             trips = [([targets[random.integers(len(targets))]], wanted & members["core"]) for targets, wanted in chosen]
         for targets, wanted in trips:
-            yield from parcels(block, targets, {**members, "wanted": wanted}, wanted.any(axis=1))
+            yield targets, {**members, "wanted": wanted}, wanted.any(axis=1)
 
-    def meet(block: int, home: int, variant: int, visitors: Rows, members: Rows, **_) -> Iterator[dict]:
-        squared = squared_distances(members["vector"], visitors["vector"])
-        adjacent = [squared <= radius for radius in radii.distinct]
+    def meet(block: int, variant: int, visitors: Rows, members: Rows, **_) -> Iterator[dict]:
+        squared = squared_distances(members, visitors)
+        adjacent = cache(lambda slot: squared <= radii.distinct[slot])
         found = []
         for setting in np.flatnonzero(visitors["wanted"].any(axis=0) & members["core"].any(axis=0)):
             core, piece = members["core"][:, setting], members["piece"][:, setting]
             for name in np.unique(piece[core]):
-                touching = adjacent[radii.slot[setting]][piece == name].any(axis=0) & visitors["wanted"][:, setting]
-                nodes, at = np.unique(visitors["piece"][touching, setting], return_index=True)
-                labels = {"setting": np.full(len(at), setting), "node": nodes, "piece": np.full(len(at), name)}
-                found.append({**labels, "core": visitors["core"][touching, setting][at]})
+                touches = adjacent(radii.slot[setting])[piece == name].any(axis=0) & visitors["wanted"][:, setting]
+                nodes, firsts = np.unique(visitors["piece"][touches, setting], return_index=True)
+                at = np.flatnonzero(touches)[firsts]
+                ends = {"home": visitors["home"][at], "node": nodes, "core": visitors["core"][at, setting]}
+                found.append({**ends, "setting": np.full(len(at), setting), "piece": np.full(len(at), name)})
         if found:
-            yield {"variant": variant, "home": home, "block": block, **concat(found)}
+            yield {"variant": variant, "block": block, **concat(found)}
 
-    schema = "variant BIGINT, home BIGINT, block BIGINT, setting BIGINT, node BIGINT, piece BIGINT, core BOOLEAN"
+    schema = "variant BIGINT, block BIGINT, home BIGINT, node BIGINT, core BOOLEAN, setting BIGINT, piece BIGINT"
     return materialize(blocks.visit(dispatch, f"{_PIECE_FIELDS}, wanted: ARRAY<BOOLEAN>", meet, schema, pieces))
 
 
@@ -194,7 +199,7 @@ def dbscan(blocks: Blocks, settings: Sequence[Setting], scout_from_blocks: int =
     radii = _Radii(settings)
     pieces = _pieces(blocks, radii)
     unlinked = pieces.selectExpr("*", "main AS root")
-    if blocks.per_variant < scout_from_blocks:
+    if blocks.count < scout_from_blocks * blocks.variants:
         links = _links(blocks, unlinked, radii)
     else:
         scouted = _links(blocks, unlinked, radii, SCOUTED_PARTNERS)

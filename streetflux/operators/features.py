@@ -50,23 +50,35 @@ def candidate_columns(table: DataFrame, excluded: Collection[str] = EXCLUDED_COL
     ]
 
 
-def fit_features(table: DataFrame, columns: Sequence[str] | None = None) -> list[Feature]:
-    """The statistics of each of ``columns``, by default the candidates, that has at least one value."""
+def cells_of(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(place, value)`` for every cell of the numeric ``columns``; one small plan serves any number of them."""
+    values = sql.array(f"double({sql.quoted(name)})" for name in columns)
+    cells = table.selectExpr(f"posexplode(cast({values} AS ARRAY<DOUBLE>)) AS (place, raw)")
+    return cells.selectExpr("place", f"{sql.finite('raw')} AS value")
+
+
+def fit_features(table: DataFrame, columns: Sequence[str] | None = None) -> tuple[list[Feature], int]:
+    """The statistics of each of ``columns`` (by default the candidates) that has a value, and the table's row count."""
     columns = candidate_columns(table) if columns is None else columns
-    values = table.selectExpr(*sql.aliased({name: value_of(name) for name in columns}))
-    summaries = (f"struct(count({c}), min({c}) = max({c}), avg({c}), var_pop({c}))" for c in map(sql.quoted, columns))
-    rows, *moments = values.selectExpr("count(*)", *summaries).first()
-    present = {name: summary for name, summary in zip(columns, moments) if summary[0]}
-    medians = exact_medians(values, {name: summary[0] for name, summary in present.items()})
+    cells = cells_of(table, columns)
+    moments = aggregate(
+        cells,
+        ["place"],
+        rows="count(*)",
+        values="count(value)",
+        constant="min(value) = max(value)",
+        mean="avg(value)",
+        variance="var_pop(value)",
+    ).collect()
+    present = sorted(column for column in moments if column["values"])
+    medians = exact_medians(cells.where("value IS NOT NULL"), {column.place: column["values"] for column in present})
     features = []
-    for name, (count, constant, mean, variance) in present.items():
+    for place, rows, values, constant, mean, variance in present:
         # Filling adds a group of equal values, whose effect on the moments needs no further scan.
-        gaps, shift = 1 - count / rows, medians[name] - mean
-        spread = math.sqrt((1 - gaps) * (variance + gaps * shift * shift))
-        features.append(
-            Feature(name, medians[name], *((medians[name], 0.0) if constant else (mean + gaps * shift, spread)))
-        )
-    return features
+        gaps, shift = 1 - values / rows, medians[place] - mean
+        filled = mean + gaps * shift, math.sqrt((1 - gaps) * (variance + gaps * shift * shift))
+        features.append(Feature(columns[place], medians[place], *((medians[place], 0.0) if constant else filled)))
+    return features, moments[0].rows if moments else table.count()
 
 
 def vector_of(features: Sequence[Feature]) -> str:

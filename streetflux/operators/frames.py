@@ -17,6 +17,8 @@ from streetflux.session import materialize
 
 Result = TypeVar("Result")
 
+_MAX_FUSED_COLUMNS = 6
+
 
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:
     """Group by ``keys`` and compute the named SQL aggregates."""
@@ -29,7 +31,11 @@ def computed_once(frame: DataFrame, /, **columns: str) -> DataFrame:
     Catalyst pushes a filter below a projection by pasting the projected expression into it, once per mention.
     It cannot do that with the output of a generator.
     """
-    return frame.selectExpr("*", f"inline(array({sql.struct(columns)}))")
+    row = f"array({sql.struct(columns)})"
+    if len(columns) > _MAX_FUSED_COLUMNS:
+        # Fused into its stage, this would be one method too long for the JVM to compile. A lambda keeps it apart.
+        row = f"transform({row}, _row -> _row)"
+    return frame.selectExpr("*", f"inline({row})")
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -37,10 +43,16 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.range(1, numPartitions=1).selectExpr(f"inline(cast({sql.literal(list(rows))} AS ARRAY<STRUCT<{schema}>>))")
 
 
+def task_count(frame: DataFrame) -> int:
+    """As many tasks as a scan has splits, but at least one per core."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return cores if frame.isStreaming else max(cores, frame.rdd.getNumPartitions())
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Share a scan of few splits among all cores before CPU-heavy work. Large inputs are not shuffled."""
+    """Share a scan of few splits, or a stream's increments, among all cores before CPU-heavy work."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or 2 * frame.rdd.getNumPartitions() > cores:
+    if not frame.isStreaming and 2 * frame.rdd.getNumPartitions() > cores:
         return frame
     return frame.repartition(cores, key)
 

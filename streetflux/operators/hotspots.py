@@ -26,6 +26,6 @@ def find_hotspots(
         "double(readings) AS weight",
         f"{sql.array(earth_centred('lat', 'lon').values())} AS vector",
     )
-    clustered = named_clusters(dbscan(Blocks.pack(points), [Setting(radius_km, min_readings)]))
+    clustered = named_clusters(dbscan(Blocks.pack(points, sites.count()), [Setting(radius_km, min_readings)]))
     roles = clustered.selectExpr("point_id AS site_id", "role", "label AS hotspot_id")
     return sites.join(roles, "site_id")

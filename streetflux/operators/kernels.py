@@ -1,6 +1,7 @@
 """The bridge between Spark's Arrow batches and NumPy kernels.
 
-A kernel sees rows as a dict of equally long arrays, in which an array column is a matrix.
+A kernel sees rows as a dict of equally long arrays, in which an array column is a matrix. It yields dicts of
+columns in the order of the result's schema, with all integers as BIGINT.
 """
 
 import math
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 Rows = dict[str, np.ndarray]
+Kernel = Callable[..., Iterable[dict]]
 
 
 def to_rows(batch: pa.RecordBatch | pa.Table) -> Rows:
@@ -19,7 +21,7 @@ def to_rows(batch: pa.RecordBatch | pa.Table) -> Rows:
     for name, column in zip(batch.column_names, batch.columns):
         values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
         if pa.types.is_list(values.type):
-            rows[name] = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+            rows[name] = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1 if len(values) else 0)
         else:
             rows[name] = values.to_numpy(zero_copy_only=False)
     return rows
@@ -59,16 +61,21 @@ def _argument(cell: pa.Scalar):
     return cell.values.to_numpy(zero_copy_only=False)
 
 
-def map_packed(frame: DataFrame, kernel: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
-    """Call ``kernel`` with the columns of each row as keywords; an array of structs arrives as ``Rows``."""
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row of the batches as a dict of its columns, in which an array of structs has become ``Rows``."""
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            yield dict(zip(batch.column_names, map(_argument, cells)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for cells in zip(*batch.columns):
-                for result in kernel(**dict(zip(batch.column_names, map(_argument, cells)))):
-                    yield to_batch(result)
 
-    return frame.mapInArrow(run, schema)
+def map_packed(frame: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Call ``kernel`` with the ``unpacked`` columns of each row as keywords."""
+    return frame.mapInArrow(lambda batches: (to_batch(out) for row in unpacked(batches) for out in kernel(**row)), schema)
+
+
+def map_batches(frame: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Call ``kernel`` with each batch of rows."""
+    return frame.mapInArrow(lambda batches: (to_batch(out) for rows in batches for out in kernel(to_rows(rows))), schema)
 
 
 def map_tiles(
@@ -76,47 +83,67 @@ def map_tiles(
     others: DataFrame,
     keys: Sequence[str],
     identity: str,
-    shape: tuple[float, float],
-    kernel: Callable[[Rows, Rows], dict],
+    shape: tuple[float, float, float],
+    kernel: Kernel,
     schema: str,
 ) -> DataFrame:
-    """Let every query meet every other row with the same ``keys``, in tiles that ``kernel`` reduces on the spot.
+    """Let every query meet every other row with the same integer ``keys``, in tiles that ``kernel`` reduces at once.
 
-    Both sides are cut by a hash of ``identity`` into at least ``shape`` parts. No pair ever becomes a row.
+    ``shape`` says into how many parts to cut the keys, and by a hash of ``identity`` the queries and the others.
+    Each combination of parts is one task. No pair ever becomes a row.
     """
-    strips, panels = (max(1, math.ceil(parts)) for parts in shape)
-    tile = [*keys, "strip", "panel"]
-    tasks = max(4 * queries.sparkSession.sparkContext.defaultParallelism, strips * panels)
+    layers, strips, panels = (max(1, math.ceil(parts)) for parts in shape)
+    task = f"int((pmod({' + '.join(keys)}, {layers}) * {strips} + strip) * {panels} + panel) AS task"
 
     def cut(frame: DataFrame, own: str, parts: int, across: str, copies: int):
         # Fresh column identities: Spark prunes the second side of a cogroup wrongly if it shares them with the first.
         copied = frame.toDF(*frame.columns).selectExpr(
-            "*", f"pmod(xxhash64({identity}), {parts}) AS {own}", f"explode(sequence(0L, {copies - 1}L)) AS {across}"
+            "*", f"pmod(xxhash64({identity}), {parts}) AS {own}", f"explode(sequence(0, {copies - 1})) AS {across}"
         )
-        return copied.repartition(tasks, *tile).groupBy(*tile)
+        return copied.selectExpr("*", task).repartitionById(layers * strips * panels, "task").groupBy("task", *keys)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if not (left.num_rows and right.num_rows):
             return pa.table({})
-        return pa.Table.from_batches([to_batch(kernel(to_rows(left), to_rows(right)))])
+        return pa.Table.from_batches(map(to_batch, kernel(to_rows(left), to_rows(right))))
 
     strips_of_queries = cut(queries, "strip", strips, "panel", panels)
     return strips_of_queries.cogroup(cut(others, "panel", panels, "strip", strips)).applyInArrow(run, schema)
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All squared distances between two sets of vectors, good to about ten digits and exactly 0 for equal ones.
+class Distances:
+    """Squared distances between two sets of vectors, good to about ten digits and exactly 0 for equal ones.
 
     One matrix product does the bulk; the few entries in which it cancels too much are recomputed directly.
     """
-    origin = right[len(right) // 2]
-    a, b = left - origin, right - origin
-    a_norms, b_norms = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
-    squared = np.column_stack([-2 * a, a_norms, np.ones(len(a))]) @ np.column_stack([b, np.ones(len(b)), b_norms]).T
-    rows, columns = np.divmod(np.flatnonzero(squared < 1e-5 * a_norms[:, None]), len(b))
-    gaps = left[rows] - right[columns]
-    squared[rows, columns] = np.einsum("ij,ij->i", gaps, gaps)
-    return squared
+
+    def __init__(self, left: np.ndarray, right: np.ndarray):
+        self._left, self._right = left, right
+        origin = right[len(right) // 2]
+        a, b = left - origin, right - origin
+        a_norms, b_norms = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
+        self._a = np.column_stack([-2 * a, a_norms, np.ones(len(a))])
+        self._b = np.column_stack([b, np.ones(len(b)), b_norms])
+        self._unreliable = 1e-5 * a_norms
+
+    def squared(self, rows: slice | np.ndarray = slice(None), columns: slice = slice(None)) -> np.ndarray:
+        """The matrix from the ``rows`` of the left set to the ``columns`` of the right one."""
+        squared, limits = self._a[rows] @ self._b[columns].T, self._unreliable[rows]
+        if len(suspects := np.flatnonzero(squared.min(axis=1) < limits)):
+            places, j = np.divmod(np.flatnonzero(squared[suspects] < limits[suspects, None]), squared.shape[1])
+            gaps = self._left[rows][suspects[places]] - self._right[columns][j]
+            squared[suspects[places], j] = np.einsum("ij,ij->i", gaps, gaps)
+        return squared
+
+
+def squared_distances(left: Rows, right: Rows) -> np.ndarray:
+    """The squared distances between the vectors of two sets of points."""
+    return Distances(left["vector"], right["vector"]).squared()
+
+
+def slices(length: int, step: int) -> list[slice]:
+    """Consecutive slices of at most ``step`` that cover ``length``."""
+    return [slice(start, start + step) for start in range(0, length, step)]
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetflux.functions import sql
-from streetflux.operators.frames import aggregate, keep_highest
-from streetflux.operators.kernels import Rows, concat, take, to_batch, to_rows
+from streetflux.functions.vectors import distance, nearest_of, squared_length
+from streetflux.operators.frames import aggregate, computed_once, keep_highest
+from streetflux.operators.kernels import Distances, Rows, concat, map_batches, take, to_batch, to_rows
 from streetflux.operators.points import ALL_FEATURES
 
 RESTARTS = 10
 SEED = 42
-CORESET_POINTS = 4_096
+CORESET_POINTS = 24_576
 MAX_ITERATIONS = 300
 # A split is final once at most this share of the rows is nearer to another cluster's mean.
-SETTLED_SHARE = 0.002
+SETTLED_SHARE = 0.005
 # A restart is given up when this many more steps like its last would not catch up with the best.
 _CATCH_UP_STEPS = 3
 
@@ -53,34 +54,52 @@ def _kept(variant: int, dimensions: int) -> np.ndarray:
 
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The place of each vector's nearest centre. A feature that is 0 in all centres plays no part."""
-    return (vectors @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+    closeness = centres @ vectors.T - (centres**2).sum(axis=1, keepdims=True) / 2
+    best, places = closeness[0], np.zeros(len(vectors), np.int64)
+    for place in range(1, len(centres)):
+        places += (closeness[place] > best) * (place - places)
+        best = np.maximum(best, closeness[place])
+    return places
 
 
 def _weighted_members(clusters: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     return (np.arange(k)[:, None] == clusters) * weights
 
 
-def _warm_start(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` centres for a coreset, in a fixed order so that restarts which agree can be recognised."""
-    centres = vectors[[random.choice(len(vectors), p=weights / weights.sum())]]
-    norms = (vectors**2).sum(axis=1)
-    costs = ((vectors - centres[0]) ** 2).sum(axis=1)
-    while len(centres) < k and costs.any():
-        tried = random.choice(len(vectors), 2 + int(np.log(k)), p=costs * weights / (costs @ weights))
-        outcomes = np.minimum(costs, norms[tried, None] - 2 * vectors[tried] @ vectors.T + norms) @ weights
-        centres = np.vstack([centres, vectors[tried[outcomes.argmin()]]])
-        costs = np.minimum(costs, ((vectors - centres[-1]) ** 2).sum(axis=1))
-    previous = None
+def _spread_seeds(distances: Distances, weights: np.ndarray, k: int, random: np.random.Generator) -> list[int]:
+    """Up to ``k`` distinct points, each the best of a few drawn by their squared distance from the earlier ones."""
+    chosen, costs = [], np.full(len(weights), np.inf)
+    while len(chosen) < k and costs.any():
+        odds = costs * weights if chosen else weights
+        tried = random.choice(len(weights), 2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
+        outcomes = np.minimum(costs, distances.squared(tried))
+        best = (outcomes @ weights).argmin()
+        chosen, costs = [*chosen, tried[best]], outcomes[best]
+    return chosen
+
+
+def _converge(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iterations in memory. The centres come back in a fixed order, so that equal results look equal."""
+    previous = -1
     for _ in range(MAX_ITERATIONS):
         clusters = nearest(vectors, centres)
-        if np.array_equal(clusters, previous):
-            break
         members = _weighted_members(clusters, weights, len(centres))
-        members, previous = members[members.any(axis=1)], clusters
+        members = members[members.any(axis=1)]
         centres = members @ vectors / members.sum(axis=1, keepdims=True)
+        if weights @ (clusters != previous) <= SETTLED_SHARE / 4 * weights.sum():
+            break
+        previous = clusters
     return centres[np.lexsort(centres.T)]
 
 
+def _warm_starts(vectors: np.ndarray, weights: np.ndarray, k: int, restarts: int, random: np.random.Generator) -> list:
+    """The distinct results of k-means on a coreset."""
+    distances = Distances(vectors, vectors)
+    seeds = (_spread_seeds(distances, weights, k, random) for _ in range(restarts))
+    results = (_converge(vectors, weights, vectors[chosen]) for chosen in seeds)
+    return list({centres.round(9).tobytes(): centres for centres in results}.values())
+
+
 @dataclass
 class _Restart:
     goal: Goal
@@ -93,7 +112,7 @@ class _Restart:
 
 def _seed(points: DataFrame, goals: Sequence[Goal], restarts: int, seed: int, coreset_points: int) -> list[_Restart]:
     """The distinct warm starts of every goal, each goal computed by one task."""
-    energy = "weight * aggregate(vector, 0D, (total, x) -> total + x * x)"
+    energy = f"weight * {squared_length('vector')}"
     total_weight, total_energy = points.selectExpr("sum(weight)", f"sum({energy})").first()
     if not total_weight:
         return []
@@ -101,17 +120,16 @@ def _seed(points: DataFrame, goals: Sequence[Goal], restarts: int, seed: int, co
     coreset = (
         points.selectExpr("*", f"least(1D, {coreset_points / 2}D * ({importance})) AS chance")
         .where(f"{sql.uniform('point_id', seed=seed)} <= chance")
-        .selectExpr("point_id", "weight / chance AS weight", "vector", f"explode(sequence(0, {len(goals) - 1})) AS goal")
+        .selectExpr("point_id", "weight / chance AS weight", "vector")
+        .selectExpr("*", f"explode(sequence(0, {len(goals) - 1})) AS goal")
     )
 
     def start(table: pa.Table) -> pa.Table:
         rows = to_rows(table.sort_by("point_id"))
         k, variant = goals[rows["goal"][0]]
         vectors = rows["vector"] * _kept(variant, rows["vector"].shape[1])
-        seeds = (np.random.default_rng([seed, k, variant + 1, restart]) for restart in range(restarts))
-        starts = (_warm_start(vectors, rows["weight"], k, random) for random in seeds)
-        distinct = {centres.round(9).tobytes(): centres.tolist() for centres in starts}
-        return pa.table({"goal": rows["goal"][:1], "starts": [list(distinct.values())]})
+        starts = _warm_starts(vectors, rows["weight"], k, restarts, np.random.default_rng([seed, k, variant + 1]))
+        return pa.table({"goal": rows["goal"][:1], "starts": [[centres.tolist() for centres in starts]]})
 
     by_goal = coreset.repartitionById(len(goals), "goal").groupBy("goal")
     found = sorted(by_goal.applyInArrow(start, "goal INT, starts ARRAY<ARRAY<ARRAY<DOUBLE>>>").collect())
@@ -122,36 +140,35 @@ def _cluster_sums(points: DataFrame, active: Sequence[_Restart]) -> Rows:
     """One scan: per restart and cluster, the lowest point id and the sums that a Lloyd step needs."""
     steps = [(run.goal.variant, run.centres, run.split and run.split.anchors) for run in active]
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, parts = to_rows(batch.sort_by("point_id")), []
-            for place, (variant, centres, earlier) in enumerate(steps):
-                clusters = nearest(rows["vector"], centres)
-                moved = clusters != (-1 if earlier is None else nearest(rows["vector"], earlier))
-                members = _weighted_members(clusters, rows["weight"], len(centres))
-                offsets = rows["vector"] - centres[clusters]
-                offsets[:, ~_kept(variant, centres.shape[1])] = 0
-                part = {
-                    "run": np.full(len(centres), place),
-                    "cluster": np.arange(len(centres)),
-                    "first_id": rows["point_id"][(members > 0).argmax(axis=1)],
-                    "weight": members.sum(axis=1),
-                    "moved": members @ moved,
-                    "squares": members @ np.einsum("ij,ij->i", offsets, offsets),
-                    "offset": members @ offsets,
-                }
-                parts.append(take(part, part["weight"] > 0))
-            yield to_batch(concat(parts))
+    def partial_sums(batch: Rows) -> Iterator[dict]:
+        rows, parts = take(batch, np.argsort(batch["point_id"])), []
+        for place, (variant, centres, earlier) in enumerate(steps):
+            clusters = nearest(rows["vector"], centres)
+            moved = clusters != (-1 if earlier is None else nearest(rows["vector"], earlier))
+            members = _weighted_members(clusters, rows["weight"], len(centres))
+            offsets = rows["vector"] - centres[clusters]
+            offsets[:, ~_kept(variant, centres.shape[1])] = 0
+            part = {
+                "run": np.full(len(centres), place),
+                "cluster": np.arange(len(centres)),
+                "first_id": rows["point_id"][(members > 0).argmax(axis=1)],
+                "weight": members.sum(axis=1),
+                "moved": members @ moved,
+                "squares": members @ np.einsum("ij,ij->i", offsets, offsets),
+                "offset": members @ offsets,
+            }
+            parts.append(take(part, part["weight"] > 0))
+        yield concat(parts)
 
     schema = "run BIGINT, cluster BIGINT, first_id BIGINT, weight DOUBLE, moved DOUBLE, squares DOUBLE"
     sums = aggregate(
-        points.mapInArrow(partial_sums, f"{schema}, offset ARRAY<DOUBLE>"),
+        map_batches(points, partial_sums, f"{schema}, offset ARRAY<DOUBLE>"),
         ["run", "cluster"],
         first_id="min(first_id)",
         **{name: f"sum({name})" for name in ("weight", "moved", "squares")},
         offset=sql.each("sum", "offset", active[0].centres.shape[1]),
     )
-    return to_rows(sums.toArrow().sort_by("cluster"))
+    return to_rows(sums.toArrow())
 
 
 def _step(run: _Restart, sums: Rows) -> None:
@@ -170,15 +187,14 @@ def _grow(points: DataFrame, short: Sequence[_Restart]) -> None:
     """Give each restart that lacks a cluster a new centre at its farthest point, if any point is off its centre."""
     steps = [(run.goal.variant, run.centres) for run in short]
 
-    def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(to_rows, batches):
-            for place, (variant, centres) in enumerate(steps):
-                vectors = rows["vector"] * _kept(variant, centres.shape[1])
-                gaps = np.linalg.norm(vectors - centres[nearest(vectors, centres)], axis=1)
-                at = np.lexsort([rows["point_id"], gaps])[-1:]
-                yield to_batch({"run": place, "gap": gaps[at], "point_id": rows["point_id"][at], "vector": vectors[at]})
+    def farthest(rows: Rows) -> Iterator[dict]:
+        for place, (variant, centres) in enumerate(steps):
+            vectors = rows["vector"] * _kept(variant, centres.shape[1])
+            gaps = np.linalg.norm(vectors - centres[nearest(vectors, centres)], axis=1)
+            at = np.lexsort([rows["point_id"], gaps])[-1:]
+            yield {"run": place, "gap": gaps[at], "point_id": rows["point_id"][at], "vector": vectors[at]}
 
-    candidates = points.mapInArrow(farthest, "run BIGINT, gap DOUBLE, point_id BIGINT, vector ARRAY<DOUBLE>")
+    candidates = map_batches(points, farthest, "run BIGINT, gap DOUBLE, point_id BIGINT, vector ARRAY<DOUBLE>")
     for found in keep_highest(candidates, ["run"], ["gap", "point_id"]).collect():
         run = short[found.run]
         # Anything nearer cannot be told from its centre in the arithmetic of ``nearest``.
@@ -237,16 +253,8 @@ def with_labels(points: DataFrame, anchors: dict[int, Sequence[np.ndarray]]) ->
     return points.withColumn("labels", assign("variant", "vector"))
 
 
-def distance_to(centres: np.ndarray, cluster: str) -> str:
-    """The distance of ``vector`` from the centre at place ``cluster``."""
-    terms = (f"pow(vector[{i}] - {sql.array(map(sql.double, values))}[{cluster}], 2)" for i, values in enumerate(centres.T))
-    return f"sqrt({' + '.join(terms)})"
-
-
-def nearest_cluster(centres: np.ndarray) -> str:
-    """The place of the centre nearest to ``vector``, the lowest on a tie."""
-    options = []
-    for place, centre in enumerate(centres):
-        squared = " + ".join(f"pow(vector[{i}] - {sql.double(value)}, 2)" for i, value in enumerate(centre))
-        options.append(sql.struct({"squared": squared, "place": str(place)}))
-    return f"array_min({sql.array(options)}).place"
+def with_clusters(vectors: DataFrame, anchors: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Add the ``cluster_id`` of each row's nearest anchor and its ``distance`` from that cluster's mean."""
+    assigned = computed_once(vectors, cluster_id=nearest_of("vector", anchors.tolist()))
+    own_mean = f"{sql.literal(means.tolist())}[cluster_id]"
+    return assigned.selectExpr("*", f"{distance('vector', own_mean)} AS distance")

@@ -2,7 +2,7 @@
 
 Spark's ``median`` gathers every distinct value in a single task. Here quantile sketches first narrow each
 column to a bracket around its middle. Clamping the values to that bracket leaves the median unchanged and the
-exact aggregate with few distinct values. Each narrowing scan shrinks a bracket about a hundredfold.
+exact aggregate with few distinct values. Each narrowing scan shrinks a bracket at least sixtyfold.
 """
 
 import math
@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
+from streetflux.operators.frames import aggregate
 
-MAX_BRACKET_VALUES = 20_000
+MAX_BRACKET_VALUES = 100_000
 _STEPS = 500
 
 
@@ -21,24 +22,13 @@ _STEPS = 500
 class _Bracket:
     """Bounds on the two middle values of a column, and on the number of its values strictly between them."""
 
-    value: str
     count: int
     inside: int
     low: float = -math.inf
     high: float = math.inf
 
-    def sketch(self) -> str:
-        inner = f"if({self.value} > {sql.double(self.low)} AND {self.value} < {sql.double(self.high)}, {self.value}, NULL)"
-        shares = f"cast(split('{' '.join(str(step / _STEPS) for step in range(_STEPS + 1))}', ' ') AS ARRAY<DOUBLE>)"
-        return sql.struct(
-            {
-                "below": f"count_if({self.value} <= {sql.double(self.low)})",
-                "inside": f"count({inner})",
-                "steps": f"approx_percentile({inner}, {shares}, {2 * _STEPS})",
-            }
-        )
-
     def narrow(self, below: int, inside: int, steps: list[float] | None) -> None:
+        """Tighten the bounds, given the values up to ``low``, those between the bounds and their quantiles."""
         if inside:
             # Two steps to either side are more than the sketch can be off by.
             first = math.floor(((self.count - 1) // 2 - below) / inside * _STEPS) - 2
@@ -49,20 +39,36 @@ class _Bracket:
                 self.high = steps[max(last, 0)]
         self.inside = inside * 8 // _STEPS
 
-    def median(self) -> str:
-        clamped = f"least(greatest({self.value}, {sql.double(self.low)}), {sql.double(self.high)})"
-        return f"median(if({self.value} IS NULL, NULL, {clamped}))"
+
+def _with_bounds(cells: DataFrame, brackets: Mapping[int, _Bracket]) -> DataFrame:
+    """The cells of the bracketed columns, each with its column's ``low`` and ``high``."""
+    listed = [brackets.get(place) for place in range(max(brackets) + 1)]
+    lows, highs = ([bracket and getattr(bracket, end) for bracket in listed] for end in ("low", "high"))
+    bounded = cells.selectExpr("*", f"get({sql.literal(lows)}, place) AS low", f"get({sql.literal(highs)}, place) AS high")
+    return bounded.where("low IS NOT NULL")
 
 
 def exact_medians(
-    frame: DataFrame, counts: Mapping[str, int], max_bracket_values: int = MAX_BRACKET_VALUES
-) -> dict[str, float | None]:
-    """The median of each column in ``counts``, which gives its number of values. The values must be finite.
+    cells: DataFrame, counts: Mapping[int, int], max_bracket_values: int = MAX_BRACKET_VALUES
+) -> dict[int, float]:
+    """The median ``value`` for each column ``place`` of ``cells``. ``counts`` gives each column's number of cells.
 
-    An even count takes the mean of the two middle values, and a column without values has no median.
+    The values must be finite. An even count takes the mean of the two middle values.
     """
-    brackets = [_Bracket(sql.quoted(name), count, inside=count) for name, count in counts.items()]
-    while wide := [bracket for bracket in brackets if bracket.inside > max_bracket_values]:
-        for bracket, sketch in zip(wide, frame.selectExpr(*(bracket.sketch() for bracket in wide)).first()):
-            bracket.narrow(*sketch)
-    return dict(zip(counts, frame.selectExpr(*(bracket.median() for bracket in brackets)).first())) if counts else {}
+    brackets = {place: _Bracket(count, inside=count) for place, count in counts.items()}
+    if not brackets:
+        return {}
+    inner = "if(value > low AND value < high, value, NULL)"
+    shares = sql.literal([step / _STEPS for step in range(_STEPS + 1)])
+    while wide := {place: bracket for place, bracket in brackets.items() if bracket.inside > max_bracket_values}:
+        sketches = aggregate(
+            _with_bounds(cells, wide),
+            ["place"],
+            below="count_if(value <= low)",
+            inside=f"count({inner})",
+            steps=f"approx_percentile({inner}, {shares}, {2 * _STEPS})",
+        )
+        for place, *sketch in sketches.collect():
+            wide[place].narrow(*sketch)
+    medians = aggregate(_with_bounds(cells, brackets), ["place"], median="median(least(greatest(value, low), high))")
+    return dict(medians.collect())

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
-from streetflux.operators.blocks import MEMBER_FIELDS, Blocks, blocks_of, cells_in_reach, parcels
+from streetflux.operators.blocks import MEMBER_FIELDS, Blocks, Trip, blocks_of, cells_in_reach
 from streetflux.operators.frames import top_per_group
 from streetflux.operators.kernels import Rows, squared_distances, take
 
@@ -19,15 +19,14 @@ def pairs_within(blocks: Blocks, eps: float) -> DataFrame:
     """Every pair of points at most ``eps`` apart, once, with the lower id first."""
     cells = blocks.cell_table()
 
-    def dispatch(block: int, variant: int, members: Rows, **_) -> Iterator[dict]:
+    def dispatch(block: int, variant: int, members: Rows, **_) -> Iterator[Trip]:
         for cell, gaps in cells_in_reach(cells.value, variant, members["vector"], eps**2):
-            yield from parcels(block, (other for other in blocks_of(cell) if other >= block), members, gaps <= eps**2)
+            yield [other for other in blocks_of(cell) if other >= block], members, gaps <= eps**2
 
-    def meet(block: int, home: int, visitors: Rows, members: Rows, **_) -> Iterator[dict]:
-        squared = squared_distances(visitors["vector"], members["vector"])
-        close = squared <= eps**2
-        if block == home:
-            close &= visitors["point_id"][:, None] < members["point_id"]
+    def meet(block: int, visitors: Rows, members: Rows, **_) -> Iterator[dict]:
+        squared = squared_distances(visitors, members)
+        close, at_home = squared <= eps**2, visitors["home"] == block
+        close[at_home] &= visitors["point_id"][at_home, None] < members["point_id"]
         rows, columns = np.nonzero(close)
         ends = visitors["point_id"][rows], members["point_id"][columns]
         yield {"row_id": np.minimum(*ends), "neighbor_id": np.maximum(*ends), "distance": np.sqrt(squared[close])}
@@ -36,7 +35,7 @@ def pairs_within(blocks: Blocks, eps: float) -> DataFrame:
 
 
 def nearest_neighbors(blocks: Blocks, k: int, reach: float = 1.0, query_share: float = 1.0) -> DataFrame:
-    """The ``k`` nearest points of each point, itself included, with their ``neighbor_rank``; none if there are fewer.
+    """The ``k`` nearest points of each point, itself included, with their ``neighbor_rank``.
 
     A point's own block bounds its k-th distance, so it visits only the blocks nearer than that. A ``reach`` below
     1 shrinks the bound, which skips the many blocks that the search barely touches at a small loss of recall.
@@ -44,20 +43,20 @@ def nearest_neighbors(blocks: Blocks, k: int, reach: float = 1.0, query_share: f
     """
     cells = blocks.cell_table()
 
-    def dispatch(block: int, variant: int, members: Rows, asking: np.ndarray, **_) -> Iterator[dict]:
-        if not asking.any():
-            return
+    def dispatch(block: int, variant: int, members: Rows, asking: np.ndarray, **_) -> Iterator[Trip]:
         queries = take(members, asking)
-        squared = squared_distances(queries["vector"], members["vector"])
+        squared = squared_distances(queries, members)
         enough = squared.shape[1] >= k
         queries["bound"] = np.partition(squared, k - 1, axis=1)[:, k - 1] if enough else np.full(len(squared), np.inf)
         limit = queries["bound"] * reach**2
-        yield from parcels(block, [block], queries, np.ones(len(limit), bool))
-        for cell, gaps in cells_in_reach(cells.value, variant, queries["vector"], limit.max()):
-            yield from parcels(block, (other for other in blocks_of(cell) if other != block), queries, gaps < limit)
+        yield [block], queries, np.ones(len(limit), bool)
+        for cell, gaps in cells_in_reach(cells.value, variant, queries["vector"], limit.max(initial=0)):
+            yield blocks_of(cell, but=block), queries, gaps < limit
 
     def meet(visitors: Rows, members: Rows, **_) -> Iterator[dict]:
-        squared = squared_distances(visitors["vector"], members["vector"])
+        squared = squared_distances(visitors, members)
+        lucky = squared.min(axis=1) <= visitors["bound"] * _SLACK
+        visitors, squared = take(visitors, lucky), squared[lucky]
         nearest = np.argpartition(squared, min(k, squared.shape[1]) - 1, axis=1)[:, :k]
         rows, ranks = np.nonzero(np.take_along_axis(squared, nearest, axis=1) <= visitors["bound"][:, None] * _SLACK)
         columns = nearest[rows, ranks]
@@ -67,15 +66,8 @@ def nearest_neighbors(blocks: Blocks, k: int, reach: float = 1.0, query_share: f
             "distance": np.linalg.norm(visitors["vector"][rows] - members["vector"][columns], axis=1),
         }
 
-    share = sql.double(query_share if blocks.points >= k else 0)
-    asking = f"transform(members.point_id, id -> {sql.uniform('id', seed=2)} <= {share}) AS asking"
+    asking = f"transform(members.point_id, id -> {sql.uniform('id', seed=2)} <= {sql.double(query_share)}) AS asking"
     hosts = blocks.frame.selectExpr("*", asking)
     candidates = blocks.visit(dispatch, f"{MEMBER_FIELDS}, bound: DOUBLE", meet, _PAIRS, hosts)
     ranked = top_per_group(candidates, ["row_id"], ["distance", "neighbor_id"], k, "neighbor_rank")
     return ranked.select("row_id", "neighbor_rank", "neighbor_id", "distance")
-
-
-def k_distances(blocks: Blocks, k: int, query_share: float = 1.0) -> DataFrame:
-    """``(row_id, k_distance)``: the exact distance of points from their k-th nearest point."""
-    last = nearest_neighbors(blocks, k, query_share=query_share).where(f"neighbor_rank = {k}")
-    return last.selectExpr("row_id", "distance AS k_distance")

@@ -6,31 +6,35 @@ distances scores many clusterings. ``NOISE`` is not counted as a cluster but is
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from streetflux.functions import sql
-from streetflux.operators.frames import aggregate, lookup_join
-from streetflux.operators.kernels import Rows, concat, map_tiles, runs, squared_distances, take
+from streetflux.functions.vectors import distance
+from streetflux.operators.frames import aggregate, computed_once, lookup_join
+from streetflux.operators.kernels import Distances, Rows, map_batches, map_tiles, runs, slices, take
 from streetflux.operators.points import NOISE, POINT_COLUMNS, row_points
 from streetflux.session import materialize
 
 # The most points that either side of a tile of distances holds.
 TILE_POINTS = 65_536
+_TILE_CENTRES = 2_048
+# Sized so that one slab of distances stays in a core's cache.
+_SLAB_POINTS = 320
+_MAX_OPEN_SUMS = 2**22
 # In standard units, a distance this small is the rounding error of a mean.
 _COINCIDENT = 1e-12
-# Sized so that one slab of distances stays in a core's cache.
-_SLAB_ROWS, _SLAB_COLUMNS = 256, 512
 
 LABELING = ["variant", "labeling"]
 _GROUP = [*LABELING, "label"]
+_GROUP_SCHEMA = "variant BIGINT, labeling BIGINT, label BIGINT"
 
 
 class Sampling(NamedTuple):
-    """Estimate the silhouette from about ``queries`` rows, each measured against up to ``per_group`` of every group."""
+    """Estimate a silhouette from about ``queries`` rows, each measured against about ``per_group`` of every group."""
 
     queries: int = 16_384
     per_group: int = 32_768
@@ -43,51 +47,96 @@ def labelled_by(vectors: DataFrame, column: str) -> DataFrame:
     return row_points(lookup_join(vectors, firsts, [column], "inner"), column, labels)
 
 
-def _distance_sums(queries: np.ndarray, others: Rows, starts: np.ndarray) -> np.ndarray:
-    """Each query's weighted sum of distances to every run of ``others`` that begins at one of ``starts``."""
-    sums = np.zeros((len(queries), len(starts)))
-    for begin in range(0, len(others["weight"]), _SLAB_COLUMNS):
-        end = begin + _SLAB_COLUMNS
-        first, last = np.searchsorted(starts, begin, "right") - 1, np.searchsorted(starts, end)
-        slab = squared_distances(queries, others["vector"][begin:end])
-        np.sqrt(slab, out=slab)
-        slab *= others["weight"][begin:end]
-        sums[:, first:last] += np.add.reduceat(slab, np.maximum(starts[first:last] - begin, 0), axis=1)
-    return sums
+def _group_sums(rows: Rows) -> Iterator[dict]:
+    """One batch's share of every group's counts and vector sum."""
+    for variant in np.unique(rows["variant"]):
+        points = take(rows, rows["variant"] == variant)
+        weighted = points["vector"] * points["weight"][:, None]
+        for labeling, labels in enumerate(points["labels"].T):
+            order, starts, distinct = runs(labels)
+            yield {
+                "variant": variant,
+                "labeling": labeling,
+                "label": distinct,
+                "points": np.diff(starts, append=len(order)),
+                "first_id": np.minimum.reduceat(points["point_id"][order], starts),
+                "size": np.add.reduceat(points["weight"][order], starts),
+                "total": np.add.reduceat(weighted[order], starts),
+            }
+
+
+def _compare_groups(overall: dict, groups: Rows, others: Rows) -> Iterator[dict]:
+    """Groups of one labeling, each with its ``between_ss`` and its worst ``ratio`` against ``others``."""
+    apart = np.sqrt(Distances(groups["centre"], others["centre"]).squared())
+    ratios = (groups["scatter"][:, None] + others["scatter"]) / np.where(apart > _COINCIDENT, apart, np.inf)
+    ratios[groups["label"][:, None] == others["label"]] = -1
+    offsets = groups["centre"] - overall[groups["variant"][0], groups["labeling"][0]]
+    yield {
+        **{name: groups[name] for name in (*_GROUP, "first_id", "size", "scatter", "within_ss")},
+        "between_ss": groups["size"] * (offsets**2).sum(axis=1),
+        "ratio": ratios.max(axis=1),
+    }
+
+
+def _member_patterns(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a slab's group numbers: the groups present, the distinct sets of members, and each group's set."""
+    present, places = np.unique(groups, return_inverse=True)
+    members = np.zeros((len(present), len(groups)), bool)
+    members[places, np.arange(len(groups))[:, None]] = True
+    _, firsts, pattern_of = np.unique(members.view(f"V{len(groups)}")[:, 0], return_index=True, return_inverse=True)
+    return present, members[firsts], pattern_of
 
 
-def _group_distances(queries: Rows, others: Rows, complete: bool) -> Iterator[Rows]:
+def _group_distances(complete: bool, queries: Rows, others: Rows) -> Iterator[dict]:
     """Per query, labeling and group, the ``total`` distance to the group's ``size`` rows among ``others``.
 
-    If ``others`` are all there is, only a query's own group and its nearest other one are passed on.
+    If ``others`` are ``complete``, only a query's own group and its nearest other one are passed on.
     """
     others = take(others, np.lexsort(others["labels"].T))
-    starts = np.flatnonzero(np.r_[True, (others["labels"][1:] != others["labels"][:-1]).any(axis=1)])
-    run_sizes = np.add.reduceat(others["weight"], starts)
-    groupings = [runs(labels) for labels in others["labels"][starts].T]
-    for begin in range(0, len(queries["weight"]), _SLAB_ROWS):
-        asking = take(queries, slice(begin, begin + _SLAB_ROWS))
-        sums = _distance_sums(asking["vector"], others, starts)
-        for labeling, (order, firsts, labels) in enumerate(groupings):
-            totals, sizes = np.add.reduceat(sums[:, order], firsts, axis=1), np.add.reduceat(run_sizes[order], firsts)
-            own = asking["labels"][:, [labeling]] == labels
-            means = np.where(own, np.inf, totals / sizes)
-            rows, groups = np.nonzero(own | (np.arange(len(labels)) == means.argmin(axis=1)[:, None]) | (not complete))
+    labels, places = zip(*(np.unique(column, return_inverse=True) for column in others["labels"].T))
+    bounds = np.cumsum([0, *map(len, labels)])
+    groups = np.column_stack(places) + bounds[:-1]
+    sizes = [np.bincount(place, others["weight"]) for place in places]
+    slabs = [(part, *_member_patterns(groups[part])) for part in slices(len(groups), _SLAB_POINTS)]
+
+    for chunk in slices(len(queries["weight"]), max(_SLAB_POINTS, _MAX_OPEN_SUMS // bounds[-1])):
+        asking = take(queries, chunk)
+        distances = Distances(others["vector"], asking["vector"])
+        sums = np.zeros((bounds[-1], len(asking["weight"])))
+        for rows, present, patterns, pattern_of in slabs:
+            weighted = patterns * others["weight"][rows]
+            for columns in slices(sums.shape[1], _SLAB_POINTS):
+                slab = distances.squared(rows, columns)
+                sums[present, columns] += (weighted @ np.sqrt(slab, out=slab))[pattern_of]
+        for labeling, totals in enumerate(np.split(sums, bounds[1:-1])):
+            own = labels[labeling][:, None] == asking["labels"][:, labeling]
+            closest = np.where(own, np.inf, totals / sizes[labeling][:, None]).argmin(axis=0)
+            group, query = np.nonzero(own | (np.arange(len(own))[:, None] == closest) | (not complete))
             yield {
-                **{name: asking[name][rows] for name in ("variant", "point_id", "weight")},
-                "labeling": np.full(len(rows), labeling),
-                "label": labels[groups],
-                "own": own[rows, groups],
-                "total": totals[rows, groups],
-                "size": sizes[groups],
+                "variant": asking["variant"][query],
+                "labeling": labeling,
+                "label": labels[labeling][group],
+                "point_id": asking["point_id"][query],
+                "weight": asking["weight"][query],
+                "own": own[group, query],
+                "total": totals[group, query],
+                "size": sizes[labeling][group],
             }
 
 
-def _worst_ratios(groups: Rows, others: Rows) -> Rows:
-    apart = np.sqrt(squared_distances(groups["centre"], others["centre"]))
-    ratios = (groups["scatter"][:, None] + others["scatter"]) / np.where(apart > _COINCIDENT, apart, np.inf)
-    ratios[groups["label"][:, None] == others["label"]] = -1
-    return {**{name: groups[name] for name in _GROUP}, "ratio": ratios.max(axis=1)}
+def _is_drawn(seed: int) -> str:
+    return f"{sql.uniform('point_id', seed=seed)} <= chance"
+
+
+def _reweighted(drawn: DataFrame) -> DataFrame:
+    return drawn.selectExpr("variant", "point_id", "weight / least(1D, chance) AS weight", "vector", "labels")
+
+
+def _per_labeling(groups: DataFrame, **more: str) -> DataFrame:
+    """Count each labeling's rows and clusters. It is ``scorable`` with two clusters and a group of two rows."""
+    clusters = f"count_if(label <> {NOISE}L)"
+    scorable = f"{clusters} >= 2 AND count(*) < sum(size)"
+    return aggregate(groups, LABELING, row_count="bigint(sum(size))", n_clusters=clusters, scorable=scorable, **more)
 
 
 @dataclass(frozen=True)
@@ -98,75 +147,55 @@ class Scores:
     dimensions: int
     tile_points: int = TILE_POINTS
 
-    def _memberships(self) -> DataFrame:
-        exploded = self.points.selectExpr(*POINT_COLUMNS, "posexplode(labels) AS (place, label)")
-        return exploded.selectExpr(*POINT_COLUMNS, "bigint(place) AS labeling", "label")
-
-    def _mean(self, vector: str, weight: str) -> str:
-        return sql.array(f"sum({vector}[{i}] * {weight}) / sum({weight})" for i in range(self.dimensions))
-
-    def _squared_gap(self, left: str, right: str) -> str:
-        return " + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(self.dimensions))
-
     @cached_property
     def _groups(self) -> DataFrame:
-        sums = {"points": "count(*)", "size": "sum(weight)", "first_id": "min(point_id)"}
-        return materialize(aggregate(self._memberships(), _GROUP, **sums, centre=self._mean("vector", "weight")))
-
-    def _labelings(self) -> DataFrame:
-        """Per labeling, its totals and whether scores are defined: two clusters, and a group with two rows."""
-        totals = aggregate(
-            self._groups,
-            LABELING,
+        schema = f"{_GROUP_SCHEMA}, points BIGINT, first_id BIGINT, size DOUBLE, total ARRAY<DOUBLE>"
+        sums = aggregate(
+            map_batches(self.points.select(*POINT_COLUMNS, "labels"), _group_sums, schema),
+            _GROUP,
             points="sum(points)",
-            row_count="bigint(sum(size))",
-            n_groups="count(*)",
-            n_clusters=f"count_if(label <> {NOISE}L)",
-            overall=self._mean("centre", "size"),
+            first_id="min(first_id)",
+            size="sum(size)",
+            total=sql.each("sum", "total", self.dimensions),
         )
-        return totals.selectExpr("*", "n_clusters >= 2 AND n_groups < row_count AS scorable")
+        return materialize(sums.selectExpr("*", "transform(total, x -> x / size) AS centre").drop("total"))
 
     @cached_property
-    def _extent(self) -> Row:
-        largest = (f"coalesce(max({name}), 0) AS {name}" for name in ("points", "row_count", "n_groups"))
-        return self._labelings().selectExpr(*largest, "greatest(1, count(DISTINCT variant)) AS variants").first()
+    def _totals(self) -> list[Row]:
+        """One row per labeling, however many groups it has."""
+        mean = sql.array(f"sum(centre[{place}] * size) / sum(size)" for place in range(self.dimensions))
+        totals = aggregate(self._groups, LABELING, points="sum(points)", rows="sum(size)", groups="count(*)", mean=mean)
+        return totals.collect()
+
+    def _most(self, total: str) -> float:
+        return max((row[total] for row in self._totals), default=1)
+
+    def _members(self) -> DataFrame:
+        """Each point once per labeling, with its group's ``size`` and ``first_id`` and its ``gap`` from the centre."""
+        exploded = self.points.selectExpr(*POINT_COLUMNS, "posexplode(labels) AS (place, label)")
+        joined = lookup_join(exploded.selectExpr("*", "bigint(place) AS labeling"), self._groups, _GROUP, "inner")
+        return computed_once(joined, gap=distance("vector", "centre"))
 
     def separation(self) -> DataFrame:
         """Per group: ``first_id``, ``size``, ``scatter``, ``within_ss``, ``between_ss`` and ``worst_ratio``."""
-        centred = lookup_join(self._memberships(), self._groups.select(*_GROUP, "centre"), _GROUP, "inner")
-        gaps = centred.selectExpr(*_GROUP, "weight", f"sqrt({self._squared_gap('vector', 'centre')}) AS gap")
         real = f"if(max(gap) > {_COINCIDENT}, 1, 0)"
-        spreads = aggregate(
-            gaps, _GROUP, scatter=f"{real} * sum(gap * weight) / sum(weight)", within_ss=f"{real} * sum(gap * gap * weight)"
-        )
-        groups = lookup_join(self._groups.join(spreads, _GROUP), self._labelings().drop("points"), LABELING, "inner")
-        groups = materialize(groups.selectExpr("*", f"size * ({self._squared_gap('centre', 'overall')}) AS between_ss"))
-        centres = groups.select(*_GROUP, "centre", "scatter")
-        parts = self._extent.n_groups / min(self.tile_points, 2_048)
-        schema = "variant BIGINT, labeling BIGINT, label BIGINT, ratio DOUBLE"
-        ratios = map_tiles(centres, centres, LABELING, "label", (parts, parts), _worst_ratios, schema)
-        return groups.join(aggregate(ratios, _GROUP, worst_ratio="nullif(max(ratio), -1D)"), _GROUP)
-
-    def _samples(self, sampling: Sampling) -> tuple[DataFrame, DataFrame, int, int]:
-        """Queries and the rows they are measured against, each weighted by the inverse of its chance, and their counts."""
-
-        def draw(points: DataFrame, seed: int) -> DataFrame:
-            drawn = points.where(f"{sql.uniform('point_id', seed=seed)} <= chance")
-            return drawn.selectExpr("variant", "point_id", "weight / least(1D, chance) AS weight", "vector", "labels")
-
-        rows = max(self._extent.row_count, 1)
-        queries = draw(self.points.selectExpr("*", f"weight * {sampling.queries} / {rows} AS chance"), seed=3)
-        if rows <= sampling.per_group:
-            return queries, self.points, min(self._extent.points, sampling.queries), self._extent.points
-        # A row's chance is set by the smallest group it is in. Far-off rows sway a mean distance most, so they count more.
-        sized = lookup_join(self._memberships(), self._groups.select(*_GROUP, "size", "centre"), _GROUP, "inner")
-        sway = f"greatest(1D, sqrt(({self._squared_gap('vector', 'centre')}) / {self.dimensions}))"
-        likely = sized.selectExpr("variant", "point_id", f"weight * {sway} * {sampling.per_group} / size AS chance")
-        chances = aggregate(
-            likely.where(f"{sql.uniform('point_id', seed=4)} <= chance"), ["variant", "point_id"], chance="max(chance)"
-        )
-        others = materialize(draw(self.points.join(chances, ["variant", "point_id"]), seed=4))
-        return queries, others, sampling.queries, others.count() // self._extent.variants
+        scatter, within = f"{real} * sum(gap * weight) / sum(weight)", f"{real} * sum(gap * gap * weight)"
+        groups = self._groups.join(aggregate(self._members(), _GROUP, scatter=scatter, within_ss=within), _GROUP)
+        groups = materialize(groups)
+        parts = self._most("groups") / min(self.tile_points, _TILE_CENTRES)
+        overall = {(row.variant, row.labeling): np.array(row.mean) for row in self._totals}
+        measures = ("size", "scatter", "within_ss", "between_ss")
+        schema = f"{_GROUP_SCHEMA}, first_id BIGINT, {', '.join(f'{name} DOUBLE' for name in (*measures, 'ratio'))}"
+        compared = map_tiles(groups, groups, LABELING, "label", (1, parts, parts), partial(_compare_groups, overall), schema)
+        same_in_every_tile = {name: f"max({name})" for name in ("first_id", *measures)}
+        return aggregate(compared, _GROUP, **same_in_every_tile, worst_ratio="nullif(max(ratio), -1D)")
+
+    def _sample_of_groups(self, per_group: int) -> DataFrame:
+        """A row's chance is set by the smallest group it is in, and raised if it lies far enough out to sway a mean."""
+        chance = f"weight * {per_group} / size * greatest(1D, gap / sqrt({self.dimensions}))"
+        drawn = self._members().selectExpr("variant", "point_id", f"{chance} AS chance").where(_is_drawn(seed=4))
+        chances = aggregate(drawn, ["variant", "point_id"], chance="max(chance)")
+        return materialize(_reweighted(self.points.join(chances, ["variant", "point_id"])))
 
     def silhouettes(self, sampling: Sampling | None = None) -> DataFrame:
         """Per point and labeling: ``own_distance``, ``other_distance`` and ``silhouette``.
@@ -174,24 +203,24 @@ class Scores:
         The exact value needs the distance of every pair. They are summed per group inside tiles of bounded size,
         but the arithmetic stays quadratic; ``sampling`` makes it independent of the table's size.
         """
-        whole = (self.points, self.points, self._extent.points, self._extent.points)
-        queries, others, query_count, other_count = self._samples(sampling) if sampling else whole
+        queries = others = self.points.select(*POINT_COLUMNS, "labels")
+        query_count = other_count = self._most("points")
+        variants = len({row.variant for row in self._totals}) or 1
+        if sampling and query_count > sampling.queries:
+            likely = queries.selectExpr("*", f"weight * {sampling.queries / self._most('rows')}D AS chance")
+            queries, query_count = _reweighted(likely.where(_is_drawn(seed=3))), sampling.queries
+        if sampling and other_count > 2 * sampling.per_group:
+            others = self._sample_of_groups(sampling.per_group)
+            other_count = others.count() / variants
+
         cores = self.points.sparkSession.sparkContext.defaultParallelism
-        to_fill_cores = min(2 * cores / self._extent.variants, query_count * other_count / 4e6)
-        shape = max(query_count / self.tile_points, to_fill_cores), other_count / self.tile_points
-        complete = shape[1] <= 1
+        panels = other_count / self.tile_points
+        strips = max(query_count / self.tile_points, min(cores / variants / max(panels, 1), query_count * other_count / 4e6))
+        schema = f"{_GROUP_SCHEMA}, point_id BIGINT, weight DOUBLE, own BOOLEAN, total DOUBLE, size DOUBLE"
+        kernel = partial(_group_distances, panels <= 1)
+        sums = map_tiles(queries, others, ["variant"], "point_id", (variants, strips, panels), kernel, schema)
         key = [*LABELING, "point_id", "weight"]
-        sums = map_tiles(
-            queries.select(*POINT_COLUMNS, "labels"),
-            others.select(*POINT_COLUMNS, "labels"),
-            ["variant"],
-            "point_id",
-            shape,
-            lambda left, right: concat(list(_group_distances(left, right, complete))),
-            """variant BIGINT, point_id BIGINT, weight DOUBLE, labeling BIGINT,
-               label BIGINT, own BOOLEAN, total DOUBLE, size DOUBLE""",
-        )
-        if not complete:
+        if panels > 1:
             sums = aggregate(sums, [*key, "label", "own"], total="sum(total)", size="sum(size)")
         means = aggregate(
             sums,
@@ -202,21 +231,27 @@ class Scores:
         ratio = "try_divide(other_distance - own_distance, greatest(other_distance, own_distance))"
         return means.selectExpr("*", f"if(other_distance IS NULL, NULL, coalesce({ratio}, 0D)) AS silhouette")
 
+    def _with_silhouette(self, labelings: DataFrame, sampling: Sampling | None) -> DataFrame:
+        means = aggregate(self.silhouettes(sampling), LABELING, mean="sum(silhouette * weight) / sum(weight)")
+        return labelings.join(means, LABELING, "left").selectExpr("*", "if(scorable, mean, NULL) AS silhouette")
+
     def mean_silhouette(self, sampling: Sampling | None = None) -> DataFrame:
         """Per labeling: ``row_count``, ``n_clusters`` and the mean ``silhouette``, NULL where it is undefined."""
-        means = aggregate(self.silhouettes(sampling), LABELING, mean="sum(silhouette * weight) / sum(weight)")
-        scored = self._labelings().join(means, LABELING, "left")
-        return scored.selectExpr(*LABELING, "row_count", "n_clusters", "if(scorable, mean, NULL) AS silhouette")
+        return self._with_silhouette(_per_labeling(self._groups), sampling).drop("scorable", "mean")
 
     def summary(self, sampling: Sampling | None = None) -> DataFrame:
         """``mean_silhouette`` with ``davies_bouldin``, ``calinski_harabasz``, ``inertia`` and ``total_ss``."""
-        ratio = "(sum(between_ss) / (count(*) - 1)) / (sum(within_ss) / (sum(size) - count(*)))"
-        dispersion = aggregate(
-            self.separation(),
-            [*LABELING, "scorable"],
-            davies_bouldin="if(scorable, avg(worst_ratio), NULL)",
-            calinski_harabasz=f"CASE WHEN NOT scorable THEN NULL WHEN sum(within_ss) = 0 THEN 1D ELSE {ratio} END",
-            inertia="sum(within_ss)",
-            total_ss="sum(within_ss + between_ss)",
+        dispersion = _per_labeling(
+            self.separation(), k="count(*)", ratio="avg(worst_ratio)", apart="sum(between_ss)", inertia="sum(within_ss)"
+        )
+        return self._with_silhouette(dispersion, sampling).selectExpr(
+            *LABELING,
+            "row_count",
+            "n_clusters",
+            "silhouette",
+            "if(scorable, ratio, NULL) AS davies_bouldin",
+            """CASE WHEN NOT scorable THEN NULL WHEN inertia = 0 THEN 1D
+                    ELSE (apart / (k - 1)) / (inertia / (row_count - k)) END AS calinski_harabasz""",
+            "inertia",
+            "inertia + apart AS total_ss",
         )
-        return self.mean_silhouette(sampling).join(dispersion.drop("scorable"), LABELING)

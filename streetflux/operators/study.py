@@ -10,9 +10,9 @@ from streetflux.functions import sql
 from streetflux.operators import features as prepare
 from streetflux.operators.blocks import Blocks
 from streetflux.operators.dbscan import Setting, dbscan, numbered_clusters, snap_to_grid
-from streetflux.operators.frames import aggregate, computed_once, literal_rows, numbered
-from streetflux.operators.kmeans import Goal, Split, distance_to, fit_kmeans, nearest_cluster, with_labels
-from streetflux.operators.neighbors import k_distances
+from streetflux.operators.frames import aggregate, literal_rows, numbered, spread
+from streetflux.operators.kmeans import Goal, Split, fit_kmeans, with_clusters, with_labels
+from streetflux.operators.neighbors import nearest_neighbors, pairs_within
 from streetflux.operators.points import ALL_FEATURES, NOISE, back_to_rows, merge_equal, row_points, with_variants
 from streetflux.operators.scores import LABELING, Sampling, Scores, labelled_by
 from streetflux.session import materialize
@@ -28,13 +28,9 @@ MIN_SAMPLES_VALUES = (5, 10, 15, 20)
 NEIGHBORS = 20
 TOP_FEATURES = 20
 
-SCORES = ("silhouette", "davies_bouldin", "calinski_harabasz")
-
+_ROWS_FOR_ONE_CORE = 20_000
 
-def with_clusters(vectors: DataFrame, cluster: str, means: np.ndarray) -> DataFrame:
-    """Add the ``cluster_id`` that the expression ``cluster`` gives and the ``distance`` from that cluster's mean."""
-    assigned = computed_once(vectors, cluster_id=cluster)
-    return assigned.selectExpr("*", f"{distance_to(means, 'cluster_id')} AS distance")
+SCORES = ("silhouette", "davies_bouldin", "calinski_harabasz")
 
 
 class Study:
@@ -46,24 +42,20 @@ class Study:
     def __init__(self, table: DataFrame, sampling: Sampling | None = None):
         self.table = table
         self.sampling = sampling
-        self.features = prepare.fit_features(table)
+        self.features, self.row_count = prepare.fit_features(table)
         self.dimensions = max(1, len(self.features))
         self.variants = [ALL_FEATURES, *range(len(self.features))]
 
     def vectors(self, *keep: str) -> DataFrame:
         """``row_id``, the columns to ``keep`` and the filled, scaled ``vector`` of every row."""
-        return prepare.vectorize(self.table, self.features, *keep)
+        table = spread(self.table, "row_id") if self.row_count > _ROWS_FOR_ONE_CORE else self.table
+        return prepare.vectorize(table, self.features, *keep)
 
     @cached_property
     def points(self) -> DataFrame:
         """The distinct vectors with their weights."""
         return materialize(merge_equal(row_points(self.vectors())))
 
-    @cached_property
-    def row_blocks(self) -> Blocks:
-        """All rows, packed for neighbour searches."""
-        return Blocks.pack(row_points(self.vectors()))
-
     def profile(self) -> DataFrame:
         """The table's shape, and which of its columns are features."""
         return prepare.profile_table(self.table, self.features)
@@ -72,10 +64,26 @@ class Study:
         """The correlation of every ordered pair of candidate columns."""
         return prepare.correlate(self.table, prepare.candidate_columns(self.table), self.features)
 
+    def _row_blocks(self) -> Blocks:
+        return Blocks.pack(row_points(self.vectors()), self.row_count)
+
+    def close_pairs(self, eps: float = EPS) -> DataFrame:
+        """Every pair of rows at most ``eps`` apart."""
+        return pairs_within(self._row_blocks(), eps)
+
+    def neighbors(self, k: int = NEIGHBORS, reach: float = 1.0, query_share: float = 1.0) -> DataFrame:
+        """The rows' ``nearest_neighbors``; none in a table of fewer than ``k`` rows."""
+        return nearest_neighbors(self._row_blocks(), k, reach, query_share if self.row_count >= k else 0.0)
+
+    def k_distances(self, k: int = NEIGHBORS, query_share: float = 1.0) -> DataFrame:
+        """The exact ``k_distance`` of all rows, or of a share of them, from their k-th nearest row."""
+        last = self.neighbors(k, query_share=query_share).where(f"neighbor_rank = {k}")
+        return last.selectExpr("row_id", "distance AS k_distance")
+
     def k_distance_curve(self, k: int = NEIGHBORS) -> DataFrame:
-        """Every row's distance from its k-th nearest row, in ascending order."""
-        distances = materialize(k_distances(self.row_blocks, k))
-        return numbered(distances, ["k_distance", "row_id"], "curve_position").select("curve_position", "k_distance")
+        """All ``k_distances`` in ascending order."""
+        curve = numbered(materialize(self.k_distances(k)), ["k_distance", "row_id"], "curve_position")
+        return curve.select("curve_position", "k_distance")
 
     def scores_of(self, column: str) -> Scores:
         """The scores of the grouping that a column of the table gives, with NULL as noise."""
@@ -89,13 +97,13 @@ class Study:
     def kmeans_clusters(self, k: int = CLUSTERS, *keep: str) -> DataFrame:
         """Each row's k-means ``cluster_id`` and its ``distance`` from that cluster's mean."""
         split = self.fit([Goal(k)])[Goal(k)]
-        return with_clusters(self.vectors(*keep), nearest_cluster(split.anchors), split.means)
+        return with_clusters(self.vectors(*keep), split.anchors, split.means)
 
     def dbscan_clusters(self, eps: float = EPS, min_samples: int = MIN_SAMPLES, slack: float = 0.0) -> DataFrame:
         """Each row's density ``cluster_id`` and ``role``. With ``slack``, rows up to that much beyond ``eps`` may count as near."""
         vectors = snap_to_grid(self.vectors(), slack / 2) if slack else self.vectors()
         points = materialize(merge_equal(row_points(vectors)))
-        clustered = dbscan(Blocks.pack(points), [Setting(eps + slack / 2, min_samples)])
+        clustered = dbscan(Blocks.pack(points, self.row_count), [Setting(eps + slack / 2, min_samples)])
         return back_to_rows(vectors, numbered_clusters(clustered))
 
     def _per_labeling(self, parameters: Sequence[tuple], schema: str, scored: DataFrame) -> DataFrame:
@@ -117,7 +125,7 @@ class Study:
     def dbscan_grid(self, eps_values: Sequence[float], min_samples_values: Sequence[int]) -> DataFrame:
         """Cluster counts, role counts and scores for every combination of the two parameters."""
         settings = [Setting(eps, min_samples) for eps in eps_values for min_samples in min_samples_values]
-        clustered = dbscan(Blocks.pack(self.points), settings)
+        clustered = dbscan(Blocks.pack(self.points, self.row_count), settings)
         roles = aggregate(
             clustered.selectExpr("weight", "core", "posexplode(labels) AS (labeling, label)"),
             ["labeling"],
@@ -142,7 +150,7 @@ class Study:
 
     def drop_one_dbscan(self, eps: float = EPS, min_samples: int = STRICT_MIN_SAMPLES) -> DataFrame:
         """``rank_features`` for density clustering."""
-        blocks = Blocks.pack(with_variants(self.points, self.variants))
+        blocks = Blocks.pack(with_variants(self.points, self.variants), self.row_count, self.variants)
         return self.rank_features(dbscan(blocks, [Setting(eps, min_samples)])).drop("inertia")
 
     def rank_features(self, labelled: DataFrame, top: int = TOP_FEATURES) -> DataFrame:

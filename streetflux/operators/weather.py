@@ -47,9 +47,8 @@ def with_position(rows: DataFrame) -> DataFrame:
 
     Each coordinate takes its first alias that holds a number. If either has none, both come from the end node.
     """
-    numbers = {
-        f"_{name}": cells.number(name) if name in rows.columns else sql.double(None) for name in POSITION_COLUMNS
-    }
+    scanned = {f"_raw_{name}": cells.decimal(name if name in rows.columns else "NULL") for name in POSITION_COLUMNS}
+    numbers = {f"_{name}": sql.finite(f"_raw_{name}") for name in POSITION_COLUMNS}
     first = {axis: f"coalesce({', '.join(f'_{name}' for name in names)})" for axis, names in POSITION_ALIASES.items()}
     by_alias = " AND ".join(f"{value} IS NOT NULL" for value in first.values())
     at_end = " AND ".join(f"_{name} IS NOT NULL" for name in END_POSITION.values())
@@ -58,7 +57,8 @@ def with_position(rows: DataFrame) -> DataFrame:
         alias = " ".join(f"WHEN _{name} IS NOT NULL THEN '{name}'" for name in POSITION_ALIASES[axis])
         found[f"found_{axis}"] = f"CASE WHEN {by_alias} THEN {first[axis]} WHEN {at_end} THEN _{end} END"
         found[f"{axis}_source"] = f"CASE WHEN {by_alias} THEN CASE {alias} END WHEN {at_end} THEN '{end}' END"
-    return computed_once(rows, **numbers).selectExpr("*", *sql.aliased(found)).drop(*numbers)
+    parsed = computed_once(rows, **scanned).selectExpr("*", *sql.aliased(numbers))
+    return parsed.selectExpr("*", *sql.aliased(found)).drop(*scanned, *numbers)
 
 
 def with_parsed_time(rows: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def traffic_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     complete = table.selectExpr(f"{sql.array(pairs)} AS pairs").selectExpr(
         "inline(pairs) AS (feature_a, feature_b, complete_rows)"
     )
-    correlations = correlate(table, measures, fit_features(table, measures))
-    return complete.join(correlations, ["feature_a", "feature_b"]).selectExpr(
+    features, _ = fit_features(table, measures)
+    return complete.join(correlate(table, measures, features), ["feature_a", "feature_b"]).selectExpr(
         "feature_a AS traffic_measure", "feature_b AS weather_measure", "r", "complete_rows"
     )

@@ -169,8 +169,8 @@ def decode(replies: DataFrame, service: Service) -> DataFrame:
                          WHEN NOT {_WELL_FORMED} THEN 'malformed'
                          WHEN ({service.has_content}) IS NOT TRUE THEN 'no_content' END"""
     shaped = computed_once(_parsed(replies), doc=f"try_variant_get(enclosed, '$[0]', 'STRUCT<{service.shape}>')")
-    columns = sql.aliased({**service.values, "rejection": rejection})
-    return shaped.selectExpr(*service.request, "reply_id", "status", *columns)
+    columns = {**service.values, "rejection": rejection}
+    return shaped.selectExpr(*service.request, "reply_id", "status", *sql.aliased(columns))
 
 
 def read_decoded(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from streetflux.functions import sql
-from streetflux.operators.frames import aggregate, cached, keep_highest, lookup_join
+from streetflux.operators.frames import aggregate, cached, keep_highest, lookup_join, side_by_side
 from streetflux.operators.incidents import IncidentReach, current_incidents, listed_incidents
 from streetflux.operators.roads import sample_points
 from streetflux.operators.segments import GRADES_SCHEMA, ROAD_RUN, SNAPSHOT_SCHEMA, RoadNetwork, grade_roads
@@ -26,23 +26,30 @@ _ALERT_KEY = ["incident_id", "road_id"]
 _ALERT_SCHEMA = "incident_id STRING, road_id BIGINT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, run_count BIGINT"
 
 
+def _about(keys: DataFrame | None, evidence: DataFrame) -> DataFrame:
+    """The evidence about ``keys``; all of it if there is no such restriction."""
+    return evidence if keys is None else lookup_join(evidence, keys, keys.columns, "left_semi")
+
+
 def _revise(
     table: StoredTable,
     news: DataFrame,
     affected: Callable[[DataFrame, DataFrame], DataFrame],
-    rebuild: Callable[[DataFrame, DataFrame], DataFrame],
+    rebuild: Callable[[DataFrame | None, DataFrame], DataFrame],
 ) -> None:
     """Record ``news``, then replace the keys ``affected(news, evidence)`` by ``rebuild(keys, evidence)``."""
+    ledger = Ledger(table.spark, f"{table.path}_evidence", table.partitioning)
     with cached(news):
         partitions = partitions_of(news, table.partitioning)
-        if partitions:
-            evidence = Ledger(table.spark, f"{table.path}_evidence", table.partitioning).extend(news, partitions)
+        if ledger.has_any(partitions):
+            ledger.append(news)
+            evidence = ledger.read(news.schema, partitions)
             keys = affected(news, evidence).distinct()
             table.replace_keys(keys, rebuild(keys, evidence), partitions)
-
-
-def _about(keys: DataFrame, evidence: DataFrame) -> DataFrame:
-    return lookup_join(evidence, keys, keys.columns, "left_semi")
+        elif partitions:
+            # Nothing earlier bears on these partitions, so the news is all the evidence.
+            write_first = partial(table.rewrite, partitions, lambda _: rebuild(None, news))
+            side_by_side(table.spark, partial(ledger.append, news), write_first)
 
 
 def stream_level_of_service(
@@ -75,7 +82,7 @@ def _affected_roads(news: DataFrame, evidence: DataFrame) -> DataFrame:
     return news.where("road_id IS NOT NULL").select(*ROAD_RUN).unionByName(_about(reported_runs, polled))
 
 
-def _rebuild_records(network: RoadNetwork, keys: DataFrame, evidence: DataFrame) -> DataFrame:
+def _rebuild_records(network: RoadNetwork, keys: DataFrame | None, evidence: DataFrame) -> DataFrame:
     answers = (
         keep_highest(_about(keys, _from(service, evidence)), service.request, ["reply_id"])
         for service in POINT_SERVICES
@@ -105,7 +112,7 @@ def stream_segment_snapshot(
     return table.read()
 
 
-def _rebuild_alerts(keys: DataFrame, sightings: DataFrame) -> DataFrame:
+def _rebuild_alerts(keys: DataFrame | None, sightings: DataFrame) -> DataFrame:
     return aggregate(
         _about(keys, sightings).distinct(),
         _ALERT_KEY,

@@ -8,11 +8,11 @@ from pytest import approx
 from streetflux.operators.blocks import Blocks
 from streetflux.operators.components import connected_components
 from streetflux.operators.dbscan import Setting, dbscan
-from streetflux.operators.features import correlate, fit_features
-from streetflux.operators.kernels import squared_distances
+from streetflux.operators.features import cells_of, correlate, fit_features
+from streetflux.operators.kernels import Distances
 from streetflux.operators.kmeans import Goal, fit_kmeans
 from streetflux.operators.medians import exact_medians
-from streetflux.operators.neighbors import k_distances, nearest_neighbors, pairs_within
+from streetflux.operators.neighbors import nearest_neighbors, pairs_within
 from streetflux.operators.points import ALL_FEATURES, NOISE, merge_equal, row_points, with_variants
 from streetflux.operators.scores import Sampling, Scores
 from tests import brute_force
@@ -50,7 +50,7 @@ def vectors() -> np.ndarray:
 
 @pytest.fixture(scope="module")
 def blocks(spark, vectors) -> Blocks:
-    return Blocks.pack(points_of(spark, vectors), block_points=25)
+    return Blocks.pack(points_of(spark, vectors), len(vectors), block_points=25)
 
 
 def test_a_repeated_vector_is_spread_over_bounded_blocks(blocks):
@@ -70,7 +70,7 @@ def test_nearest_neighbours_are_exact_across_blocks(blocks, vectors):
 
 
 def test_a_share_of_the_points_gets_exact_k_distances(blocks, vectors):
-    found = dict(k_distances(blocks, 5, query_share=0.2).collect())
+    found = {row.row_id: row.distance for row in nearest_neighbors(blocks, 5, query_share=0.2).where("neighbor_rank = 5").collect()}
     assert 120 < len(found) < 240
     assert list(found.values()) == approx(list(np.sort(brute_force.distances(vectors))[list(found), 4]))
 
@@ -93,7 +93,7 @@ def test_dbscan_matches_a_sequential_scan(blocks, vectors, scout_from_blocks):
 def test_dbscan_keeps_weighted_variants_apart(spark, vectors):
     variants, setting = [ALL_FEATURES, 0, 1], Setting(0.2, 6)
     points = with_variants(merge_equal(points_of(spark, vectors)), variants)
-    found = dbscan(Blocks.pack(points, block_points=40), [setting], scout_from_blocks=0).collect()
+    found = dbscan(Blocks.pack(points, len(vectors), variants, block_points=40), [setting], scout_from_blocks=0).collect()
     expected = {variant: expected_labels(vectors * (np.arange(3) != variant), setting)[0] for variant in variants}
     assert len(found) == 3 * 601
     assert all(row.labels[0] == expected[row.variant][row.point_id] for row in found)
@@ -171,8 +171,9 @@ def test_medians_stay_exact_through_repeated_narrowing(spark, rows):
         "two values": np.arange(rows) % 2 * 1.0,
         "constant": np.full(rows, 0.1),
     }
-    found = exact_medians(spark.createDataFrame(pa.table(columns)), dict.fromkeys(columns, rows), max_bracket_values=2)
-    assert found == {name: np.median(values) for name, values in columns.items()}
+    cells = cells_of(spark.createDataFrame(pa.table(columns)), list(columns))
+    found = exact_medians(cells, dict.fromkeys(range(len(columns)), rows), max_bracket_values=2)
+    assert found == dict(enumerate(map(np.median, columns.values())))
 
 
 def test_features_fill_gaps_and_treat_constant_and_empty_columns(spark):
@@ -180,8 +181,9 @@ def test_features_fill_gaps_and_treat_constant_and_empty_columns(spark):
     table = spark.createDataFrame(rows, "x DOUBLE, n INT").selectExpr(
         "*", "0.1D AS same", "double(NULL) AS unknown", "true AS flag", "1L AS time_stamp"
     )
-    x, n, same = fitted = fit_features(table)
-    assert (x.median, n.median, same.mean, same.deviation) == (2.5, 2.5, 0.1, 0)
+    fitted, row_count = fit_features(table)
+    x, n, same = fitted
+    assert (row_count, x.median, n.median, same.mean, same.deviation) == (6, 2.5, 2.5, 0.1, 0)
     assert x.deviation == approx(np.std([1, 2, 3, 4, 2.5, 2.5]))
     correlations = correlate(table, ["x", "n", "same", "unknown"], fitted).where("feature_a = 'x'")
     assert_rows(correlations.select("feature_b", "r"), [("x", 1.0), ("n", 1.0), ("same", None), ("unknown", None)])
@@ -189,4 +191,4 @@ def test_features_fill_gaps_and_treat_constant_and_empty_columns(spark):
 
 def test_distances_survive_a_far_origin():
     vectors = np.array([[1e6, 1e6], [1e6, 1e6 + 0.5], [0.0, 0.0], [0.0, 0.1], [1e6, 1e6]])
-    assert np.sqrt(squared_distances(vectors, vectors)) == approx(brute_force.distances(vectors), rel=1e-10, abs=0)
+    assert np.sqrt(Distances(vectors, vectors).squared()) == approx(brute_force.distances(vectors), rel=1e-10, abs=0)
