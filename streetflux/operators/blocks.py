@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from streetflux.functions import sql
 from streetflux.operators.frames import aggregate
 from streetflux.operators.kernels import Kernel, Rows, concat, map_batches, map_packed, take, to_batch, to_rows, unpacked
-from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS
+from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS, POINT_SCHEMA
 from streetflux.session import materialize
 
-BLOCK_POINTS = 1_024
+BLOCK_POINTS = 768
 # These two bound the sample, and with it the table of cells that tasks receive by broadcast.
 MAX_SAMPLE = 2**19
 SAMPLES_PER_CELL = 32
@@ -30,23 +30,25 @@ _MIN_SAMPLE = 4_096
 _BLOCKS_PER_TASK = 64
 _MAX_OPEN_PARCELS = 512
 
-MEMBER_FIELDS = "point_id: BIGINT, weight: DOUBLE, vector: ARRAY<DOUBLE>"
-BOX_COLUMNS = "low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
+# ``members`` holds the points as packed arrays, which Spark moves without converting them value by value.
+BLOCK_COLUMNS = "block BIGINT, cell BIGINT, variant BIGINT, members BINARY, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
 
 # The blocks to visit, some rows, and a mask of the rows that go.
 Trip = tuple[Iterable[int], Rows, np.ndarray]
 
 
 def _best_cut(vectors: np.ndarray) -> tuple[int, float] | None:
-    """The axis of widest spread and a threshold in a wide gap that leaves both sides well filled."""
-    for axis in np.argsort(-vectors.var(axis=0), kind="stable"):
-        values = np.sort(vectors[:, axis])
-        if values[0] < values[-1]:
-            below = np.arange(1, len(values)) / len(values)
-            gap = np.argmax(np.diff(values) * (below * (1 - below)) ** 4)
-            middle = values[gap] / 2 + values[gap + 1] / 2
-            return axis, middle if middle < values[gap + 1] else values[gap]
-    return None
+    """An axis and a threshold with few points near it that leaves both sides well filled; none for equal vectors."""
+    values, count = np.sort(vectors, axis=0), len(vectors)
+    below, window = np.arange(1, count), count // 30
+    gaps = np.diff(values, axis=0)
+    sparseness = gaps + values[np.minimum(below + window, count - 1)] - values[np.maximum(below - 1 - window, 0)]
+    merit = (gaps > 0) * sparseness * ((below / count * (1 - below / count)) ** 2)[:, None]
+    if not merit.any():
+        return None
+    gap, axis = np.unravel_index(merit.argmax(), merit.shape)
+    lower, upper = values[gap : gap + 2, axis]
+    return axis, min((lower + upper) / 2, np.nextafter(upper, lower))
 
 
 def _plan_cuts(sample: Rows, variants: np.ndarray, samples_per_block: float) -> Rows:
@@ -79,6 +81,13 @@ def _find_cells(forest: Rows, roots: np.ndarray, vectors: np.ndarray) -> np.ndar
     return node
 
 
+def _packed(points: pa.Table) -> pa.Table:
+    rows = to_rows(points.sort_by("point_id"))
+    members = {name: rows[name] for name in ("point_id", "weight", "vector")}
+    address = {name: rows[name][0] for name in ("block", "cell", "variant")}
+    return pa.table(to_batch({**address, "members": members, **box_of(rows["vector"])}))
+
+
 def _bundled(trips: Iterable[tuple[int, Rows]]) -> Iterator[dict]:
     """Gather the visitors that a task's blocks send to the same block into parcels of bounded size."""
     waiting: dict[int, list[Rows]] = {}
@@ -95,7 +104,7 @@ def _bundled(trips: Iterable[tuple[int, Rows]]) -> Iterator[dict]:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Points packed as ``(block, cell, variant, members)``, with the numbers that searches plan by."""
+    """Points packed in ``BLOCK_COLUMNS``, with the numbers that searches plan by."""
 
     frame: DataFrame
     count: int
@@ -124,24 +133,16 @@ class Blocks:
         count = int(cuts["blocks"].sum())
         tasks = max(min(count, context.defaultParallelism), math.ceil(count / _BLOCKS_PER_TASK))
         salted = points.selectExpr(*POINT_COLUMNS, "xxhash64(point_id) AS salt")
-        addressed = map_batches(salted, address, f"variant: BIGINT, {MEMBER_FIELDS}, cell: BIGINT, block: BIGINT")
+        addressed = map_batches(salted, address, f"{POINT_SCHEMA}, cell BIGINT, block BIGINT")
         # Blocks with close ids are close in space. Keeping them in one task lets their visitors share parcels.
-        packed = aggregate(
-            addressed.selectExpr("*", f"int(block * {tasks} DIV {count}) AS task").repartitionById(tasks, "task"),
-            ["task", "block", "cell", "variant"],
-            members="sort_array(collect_list(struct(point_id, weight, vector)))",
-        )
-        return cls(materialize(packed.drop("task")), count, len(roots), max(1, sample["vector"].shape[1]))
+        placed = addressed.selectExpr("*", f"int(block * {tasks} DIV {count}) AS task").repartitionById(tasks, "task")
+        packed = placed.groupBy("task", "block").applyInArrow(_packed, BLOCK_COLUMNS)
+        return cls(materialize(packed), count, len(roots), max(1, sample["vector"].shape[1]))
 
-    def cell_table(self, boxes: DataFrame | None = None, **more: str) -> Broadcast:
-        """Broadcast one row per cell: its variant, its range of blocks, its bounding box and ``more`` aggregates.
-
-        ``boxes`` has ``(block, cell, variant, low, high)``; by default they bound all members of each block.
-        """
-        if boxes is None:
-            boxes = map_packed(self.frame, _box_of_members, f"block BIGINT, cell BIGINT, variant BIGINT, {BOX_COLUMNS}")
+    def cell_table(self, **more: str) -> Broadcast:
+        """Broadcast one row per cell: its variant, its range of blocks, their common box and ``more`` aggregates."""
         cells = aggregate(
-            boxes,
+            self.frame,
             ["cell", "variant"],
             first_block="min(block)",
             last_block="max(block)",
@@ -149,22 +150,13 @@ class Blocks:
             high=sql.each("max", "high", self.dimensions),
             **more,
         )
-        return boxes.sparkSession.sparkContext.broadcast(to_rows(cells.toArrow().sort_by("cell")))
-
-    def visit(
-        self,
-        dispatch: Callable[..., Iterable[Trip]],
-        visitor_fields: str,
-        meet: Kernel,
-        schema: str,
-        hosts: DataFrame | None = None,
-    ) -> DataFrame:
+        return cells.sparkSession.sparkContext.broadcast(to_rows(cells.toArrow().sort_by("cell")))
+
+    def visit(self, dispatch: Callable[..., Iterable[Trip]], meet: Kernel, schema: str) -> DataFrame:
         """Run ``dispatch`` on every block, then ``meet`` on each parcel of ``visitors`` with the block it is for.
 
-        Visitors also carry the block they come from as ``home``. ``hosts`` stands in for ``frame`` where an earlier
-        step has added to the blocks.
+        Both get the columns of a block as keywords. Visitors also carry the block they come from as ``home``.
         """
-        hosts = self.frame if hosts is None else hosts
 
         def trips(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Rows]]:
             for host in unpacked(batches):
@@ -173,11 +165,8 @@ class Blocks:
                         visitors = {**take(rows, going), "home": np.full(going.sum(), host["block"])}
                         yield from ((int(target), visitors) for target in targets)
 
-        sent = hosts.mapInArrow(
-            lambda batches: map(to_batch, _bundled(trips(batches))),
-            f"block BIGINT, visitors ARRAY<STRUCT<{visitor_fields}, home: BIGINT>>",
-        )
-        return map_packed(self.by_block(sent).join(hosts.hint("merge"), "block"), meet, schema)
+        sent = self.frame.mapInArrow(lambda rows: map(to_batch, _bundled(trips(rows))), "block BIGINT, visitors BINARY")
+        return map_packed(self.by_block(sent).join(self.frame.hint("merge"), "block"), meet, schema)
 
     def by_block(self, frame: DataFrame) -> DataFrame:
         """Prepare rows for a join with the blocks.
@@ -194,10 +183,6 @@ def box_of(vectors: np.ndarray) -> Rows:
     return {"low": vectors.min(axis=0, initial=np.inf)[None], "high": vectors.max(axis=0, initial=-np.inf)[None]}
 
 
-def _box_of_members(block: int, cell: int, variant: int, members: Rows) -> Iterator[dict]:
-    yield {"block": block, "cell": cell, "variant": variant, **box_of(members["vector"])}
-
-
 def _squared_gap(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray) -> np.ndarray:
     gap = np.maximum(np.maximum(other_low - high, low - other_high), 0)
     return np.einsum("ij,ij->i", gap, gap)

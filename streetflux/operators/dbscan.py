@@ -11,6 +11,7 @@ So the work in a dense region grows with its points and not with its pairs.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import cache
 from typing import NamedTuple
 
@@ -18,18 +19,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
-from streetflux.operators.blocks import BOX_COLUMNS, MEMBER_FIELDS, Blocks, Trip, blocks_of, box_of, cells_in_reach
+from streetflux.operators.blocks import BLOCK_COLUMNS, Blocks, Trip, blocks_of, box_of, cells_in_reach
 from streetflux.operators.components import connected_components
 from streetflux.operators.frames import aggregate, lookup_join, numbered
-from streetflux.operators.kernels import Rows, concat, map_packed, runs, squared_distances, take
-from streetflux.operators.points import NOISE
+from streetflux.operators.kernels import Rows, concat, count_true, in_strips, map_packed, runs, squared_distances, take
+from streetflux.operators.points import NOISE, POINT_SCHEMA
 from streetflux.session import materialize
 
 SCOUT_FROM_BLOCKS = 32
 SCOUTED_PARTNERS = 4
 
 _GRAPH = ["variant", "setting"]
-_PIECE_FIELDS = f"{MEMBER_FIELDS}, core: ARRAY<BOOLEAN>, piece: ARRAY<BIGINT>"
 
 
 class Setting(NamedTuple):
@@ -47,14 +47,13 @@ class _Radii:
         self.min_samples = np.array([setting.min_samples for setting in settings])
         self.distinct, self.slot = np.unique(self.squared, return_inverse=True)
 
-    def count(self, squared: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The weight within each distinct radius, for each row of squared distances."""
-        counts, heavy = np.zeros((len(squared), len(self.distinct))), np.flatnonzero(weights != 1)
-        closest = squared.min(axis=1)
-        for slot, radius in enumerate(self.distinct):
-            near = (squared <= radius)[closest <= radius]
-            points = np.bitwise_count(np.packbits(near, axis=1)).sum(axis=1)
-            counts[closest <= radius, slot] = points + near[:, heavy] @ (weights[heavy] - 1)
+    def count(self, points: Rows, others: Rows) -> np.ndarray:
+        """The weight of ``others`` within each distinct radius of each point."""
+        counts, heavy = np.zeros((len(points["vector"]), len(self.distinct))), np.flatnonzero(others["weight"] != 1)
+        for rows, squared in in_strips(points, others):
+            for slot, radius in enumerate(self.distinct):
+                near = squared <= radius
+                counts[rows, slot] = count_true(near) + near[:, heavy] @ (others["weight"][heavy] - 1)
         return counts
 
     def is_core(self, counts: np.ndarray) -> np.ndarray:
@@ -67,17 +66,17 @@ def _counts_from_other_blocks(blocks: Blocks, radii: _Radii) -> DataFrame:
     cells = blocks.cell_table()
 
     def dispatch(block: int, variant: int, members: Rows, **_) -> Iterator[Trip]:
-        counts = radii.count(squared_distances(members, members), members["weight"])
+        counts = radii.count(members, members)
         reach = np.where(radii.is_core(counts), -1.0, radii.squared).max(axis=1)
         undecided, reach = take(members, reach >= 0), reach[reach >= 0]
         for cell, gaps in cells_in_reach(cells.value, variant, undecided["vector"], reach.max(initial=0)):
             yield blocks_of(cell, but=block), undecided, gaps <= reach
 
     def meet(visitors: Rows, members: Rows, **_) -> Iterator[dict]:
-        counts = radii.count(squared_distances(visitors, members), members["weight"])
+        counts = radii.count(visitors, members)
         yield take({"block": visitors["home"], "point_id": visitors["point_id"], "counts": counts}, counts[:, -1] > 0)
 
-    met = blocks.visit(dispatch, MEMBER_FIELDS, meet, "block BIGINT, point_id BIGINT, counts ARRAY<DOUBLE>")
+    met = blocks.visit(dispatch, meet, "block BIGINT, point_id BIGINT, counts ARRAY<DOUBLE>")
     totals = aggregate(met, ["block", "point_id"], counts=sql.each("sum", "counts", len(radii.distinct)))
     return aggregate(blocks.by_block(totals), ["block"], abroad="collect_list(struct(point_id, counts))")
 
@@ -94,39 +93,46 @@ def _first_connected(adjacent: np.ndarray, core: np.ndarray) -> np.ndarray:
     return first
 
 
-def _pieces(blocks: Blocks, radii: _Radii) -> DataFrame:
-    """The blocks with ``core`` and ``piece`` per member and setting, the largest piece as ``main``, and the cores' box."""
+def _pieces(blocks: Blocks, radii: _Radii) -> Blocks:
+    """The blocks with their largest piece per setting as ``main``, and boxes that bound only the core points.
 
-    def label(block: int, cell: int, variant: int, members: Rows, abroad: Rows | None) -> Iterator[dict]:
-        squared = squared_distances(members, members)
-        counts = radii.count(squared, members["weight"])
+    Members gain three columns per setting: ``core``, ``piece`` (their own id unless core) and ``alone``.
+    """
+
+    def label(block: int, cell: int, variant: int, members: Rows, abroad: Rows | None, **_) -> Iterator[dict]:
+        counts, ids = radii.count(members, members), members["point_id"]
         if abroad:
-            counts[np.searchsorted(members["point_id"], abroad["point_id"])] += abroad["counts"]
-        core = radii.is_core(counts)
-        adjacent = [squared <= radius for radius in radii.distinct]
-        firsts = [_first_connected(adjacent[slot], flags) for slot, flags in zip(radii.slot, core.T)]
-        main = [np.bincount(first, flags).argmax() for first, flags in zip(firsts, core.T)]
+            counts[np.searchsorted(ids, abroad["point_id"])] += abroad["counts"]
+        core, alone = radii.is_core(counts), counts[:, radii.slot] == members["weight"][:, None]
+        piece, main = np.tile(ids[:, None], core.shape[1]), np.full(core.shape[1], NOISE)
+        dense = np.flatnonzero(core.any(axis=1))
+        if len(dense):
+            squared = squared_distances(take(members, dense), take(members, dense))
+            adjacent = cache(lambda slot: squared <= radii.distinct[slot])
+            for setting in np.flatnonzero(core.any(axis=0)):
+                firsts = dense[_first_connected(adjacent(radii.slot[setting]), core[dense, setting])]
+                piece[dense, setting] = ids[firsts]
+                main[setting] = ids[np.bincount(firsts, core[dense, setting]).argmax()]
         yield {
             "block": block,
             "cell": cell,
             "variant": variant,
-            "members": {**members, "core": core, "piece": members["point_id"][np.column_stack(firsts)]},
-            "main": np.where(core.any(axis=0), members["point_id"][main], NOISE)[None],
-            **box_of(members["vector"][core.any(axis=1)]),
+            "members": {**members, "core": core, "piece": piece, "alone": alone},
+            **box_of(members["vector"][dense]),
+            "main": main[None],
         }
 
     counted = blocks.frame.join(_counts_from_other_blocks(blocks, radii).hint("merge"), "block", "left")
-    schema = f"block BIGINT, cell BIGINT, variant BIGINT, members ARRAY<STRUCT<{_PIECE_FIELDS}>>, main ARRAY<BIGINT>"
-    return materialize(map_packed(counted, label, f"{schema}, {BOX_COLUMNS}"))
+    return replace(blocks, frame=materialize(map_packed(counted, label, f"{BLOCK_COLUMNS}, main ARRAY<BIGINT>")))
 
 
-def _links(blocks: Blocks, pieces: DataFrame, radii: _Radii, partners: int | None = None) -> DataFrame:
+def _links(pieces: Blocks, radii: _Radii, partners: int | None = None) -> DataFrame:
     """Which ``node`` of block ``home``, a piece or a lone point, touches which ``piece`` of ``block``.
 
-    ``pieces.root`` names the component that each block's main piece is already known to be in. With ``partners``,
-    a block visits only that many of the blocks in reach, chosen at random.
+    The blocks' ``root`` names the component that their main piece is already known to be in. With ``partners``, a
+    block visits only that many of the blocks in reach, chosen at random.
     """
-    cells = blocks.cell_table(pieces, root=sql.each("max", "root", len(radii.squared)))
+    cells = pieces.cell_table(root=sql.each("max", "root", len(radii.squared)))
 
     def dispatch(block: int, cell: int, variant: int, members: Rows, main, root, **_) -> Iterator[Trip]:
         cell_root = cells.value["root"][np.searchsorted(cells.value["cell"], cell)]
@@ -136,7 +142,7 @@ def _links(blocks: Blocks, pieces: DataFrame, radii: _Radii, partners: int | Non
         trips = []
         for other, gaps in cells_in_reach(cells.value, variant, members["vector"], radii.squared.max()):
             news = ~settled | ((other["root"] != root) & (other["cell"] > cell or partners is not None))
-            wanted = (gaps[:, None] <= radii.squared) & (other["root"] != NOISE) & news
+            wanted = (gaps[:, None] <= radii.squared) & (other["root"] != NOISE) & ~members["alone"] & news
             if wanted.any():
                 trips.append((blocks_of(other), wanted))
         if partners is not None:
@@ -162,7 +168,7 @@ def _links(blocks: Blocks, pieces: DataFrame, radii: _Radii, partners: int | Non
             yield {"variant": variant, "block": block, **concat(found)}
 
     schema = "variant BIGINT, block BIGINT, home BIGINT, node BIGINT, core BOOLEAN, setting BIGINT, piece BIGINT"
-    return materialize(blocks.visit(dispatch, f"{_PIECE_FIELDS}, wanted: ARRAY<BOOLEAN>", meet, schema, pieces))
+    return materialize(pieces.visit(dispatch, meet, schema))
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -171,15 +177,18 @@ def _roots(links: DataFrame) -> DataFrame:
     return connected_components(edges, _GRAPH).withColumnRenamed("node", "piece")
 
 
-def _with_known_roots(pieces: DataFrame, roots: DataFrame) -> DataFrame:
-    mains = pieces.selectExpr("block", "variant", "posexplode(main) AS (place, piece)")
+def _with_known_roots(pieces: Blocks, roots: DataFrame | None) -> Blocks:
+    """Add the ``root`` of each main piece; without ``roots``, each is its own."""
+    if roots is None:
+        return replace(pieces, frame=pieces.frame.selectExpr("*", "main AS root"))
+    mains = pieces.frame.selectExpr("block", "variant", "posexplode(main) AS (place, piece)")
     rooted = lookup_join(mains.selectExpr("*", "bigint(place) AS setting"), roots, [*_GRAPH, "piece"])
     known = aggregate(rooted, ["block"], root="sort_array(collect_list(struct(place, coalesce(root, piece) AS id))).id")
-    return materialize(pieces.join(known.hint("merge"), "block"))
+    return replace(pieces, frame=materialize(pieces.by_block(known).join(pieces.frame.hint("merge"), "block")))
 
 
 def _apply_labels(variant: int, members: Rows, renames: Rows | None, **_) -> Iterator[dict]:
-    piece = members.pop("piece")
+    piece = members["piece"]
     labels = np.where(members["core"], piece, NOISE)
     if renames:
         order, starts, settings = runs(renames["setting"])
@@ -187,7 +196,8 @@ def _apply_labels(variant: int, members: Rows, renames: Rows | None, **_) -> Ite
             nodes, roots = renames["node"][rows], renames["root"][rows]
             at = np.minimum(np.searchsorted(nodes, piece[:, setting]), len(nodes) - 1)
             labels[:, setting] = np.where(nodes[at] == piece[:, setting], roots[at], labels[:, setting])
-    yield {"variant": variant, **members, "labels": labels}
+    kept = {name: members[name] for name in ("point_id", "weight", "vector", "core")}
+    yield {"variant": variant, **kept, "labels": labels}
 
 
 def dbscan(blocks: Blocks, settings: Sequence[Setting], scout_from_blocks: int = SCOUT_FROM_BLOCKS) -> DataFrame:
@@ -198,20 +208,20 @@ def dbscan(blocks: Blocks, settings: Sequence[Setting], scout_from_blocks: int =
     """
     radii = _Radii(settings)
     pieces = _pieces(blocks, radii)
-    unlinked = pieces.selectExpr("*", "main AS root")
+    unlinked = _with_known_roots(pieces, None)
     if blocks.count < scout_from_blocks * blocks.variants:
-        links = _links(blocks, unlinked, radii)
+        links = _links(unlinked, radii)
     else:
-        scouted = _links(blocks, unlinked, radii, SCOUTED_PARTNERS)
-        links = scouted.unionByName(_links(blocks, _with_known_roots(pieces, _roots(scouted)), radii))
+        scouted = _links(unlinked, radii, SCOUTED_PARTNERS)
+        links = scouted.unionByName(_links(_with_known_roots(pieces, _roots(scouted)), radii))
     ends = lookup_join(links, _roots(links), [*_GRAPH, "piece"]).selectExpr(
         "setting", "coalesce(root, piece) AS root", "stack(2, home, node, block, piece) AS (block, node)"
     )
     lowest = aggregate(ends, ["block", "setting", "node"], root="min(root)")
-    renames = aggregate(lowest, ["block"], renames="sort_array(collect_list(struct(setting, node, root)))")
-    renamed = pieces.select("block", "variant", "members").join(renames.hint("merge"), "block", "left")
-    schema = f"variant: BIGINT, {MEMBER_FIELDS}, core: ARRAY<BOOLEAN>, labels: ARRAY<BIGINT>"
-    return materialize(map_packed(renamed, _apply_labels, schema))
+    listed = "sort_array(collect_list(struct(setting, node, root)))"
+    renames = aggregate(blocks.by_block(lowest), ["block"], renames=listed)
+    renamed = pieces.frame.select("block", "variant", "members").join(renames.hint("merge"), "block", "left")
+    return materialize(map_packed(renamed, _apply_labels, f"{POINT_SCHEMA}, core ARRAY<BOOLEAN>, labels ARRAY<BIGINT>"))
 
 
 def named_clusters(clustered: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ columns in the order of the result's schema, with all integers as BIGINT.
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 Rows = dict[str, np.ndarray]
 Kernel = Callable[..., Iterable[dict]]
 
+CACHED_DISTANCES = 80_000
+
 
 def to_rows(batch: pa.RecordBatch | pa.Table) -> Rows:
     """Arrow columns as NumPy arrays. Array columns must not be ragged."""
@@ -29,8 +32,7 @@ def to_rows(batch: pa.RecordBatch | pa.Table) -> Rows:
 
 def _to_column(value, length: int) -> pa.Array:
     if isinstance(value, dict):
-        nested = to_batch(value).to_struct_array()
-        return pa.ListArray.from_arrays(np.array([0, len(nested)], np.int32), nested)
+        return pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], pa.binary())
     if np.ndim(value) == 2:
         offsets = np.arange(length + 1, dtype=np.int32) * value.shape[1]
         return pa.ListArray.from_arrays(offsets, pa.array(value.ravel()))
@@ -38,7 +40,7 @@ def _to_column(value, length: int) -> pa.Array:
 
 
 def to_batch(columns: dict) -> pa.RecordBatch:
-    """Columns as an Arrow batch. A scalar is repeated, and nested ``Rows`` become one array of structs."""
+    """Columns as an Arrow batch. A scalar is repeated, and nested ``Rows`` are packed into one BINARY value."""
     length = next((len(value) for value in columns.values() if isinstance(value, np.ndarray)), 1)
     return pa.record_batch({name: _to_column(value, length) for name, value in columns.items()})
 
@@ -54,6 +56,8 @@ def concat(parts: Sequence[Rows]) -> Rows:
 
 
 def _argument(cell: pa.Scalar):
+    if isinstance(cell, pa.BinaryScalar):
+        return pickle.loads(cell.as_buffer())
     if not cell.is_valid or not pa.types.is_list(cell.type):
         return cell.as_py()
     if pa.types.is_struct(cell.type.value_type):
@@ -62,7 +66,7 @@ def _argument(cell: pa.Scalar):
 
 
 def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Each row of the batches as a dict of its columns, in which an array of structs has become ``Rows``."""
+    """Each row of the batches as a dict of its columns, in which packed rows and arrays of structs are ``Rows``."""
     for batch in batches:
         for cells in zip(*batch.columns):
             yield dict(zip(batch.column_names, map(_argument, cells)))
@@ -141,6 +145,18 @@ def squared_distances(left: Rows, right: Rows) -> np.ndarray:
     return Distances(left["vector"], right["vector"]).squared()
 
 
+def in_strips(left: Rows, right: Rows) -> Iterator[tuple[slice, np.ndarray]]:
+    """``squared_distances`` for a few rows of ``left`` at a time, so that each strip stays in a core's cache."""
+    distances = Distances(left["vector"], right["vector"])
+    for rows in slices(len(left["vector"]), max(1, CACHED_DISTANCES // len(right["vector"]))):
+        yield rows, distances.squared(rows)
+
+
+def count_true(matrix: np.ndarray) -> np.ndarray:
+    """The number of true entries in each row."""
+    return np.bitwise_count(np.packbits(matrix, axis=1)).sum(axis=1, dtype=np.int64)
+
+
 def slices(length: int, step: int) -> list[slice]:
     """Consecutive slices of at most ``step`` that cover ``length``."""
     return [slice(start, start + step) for start in range(0, length, step)]

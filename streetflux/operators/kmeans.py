@@ -5,24 +5,24 @@ coreset (Bachem et al. 2018). Lloyd's iterations then run on all points: one sca
 restart, and only per-cluster sums leave the tasks. A restart's course never depends on which others run with it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from streetflux.functions import sql
 from streetflux.functions.vectors import distance, nearest_of, squared_length
 from streetflux.operators.frames import aggregate, computed_once, keep_highest
-from streetflux.operators.kernels import Distances, Rows, concat, map_batches, take, to_batch, to_rows
-from streetflux.operators.points import ALL_FEATURES
+from streetflux.operators.kernels import Distances, Rows, concat, map_batches, take, to_rows
+from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS, POINT_SCHEMA
 
 RESTARTS = 10
 SEED = 42
 CORESET_POINTS = 24_576
+_ROUGH_POINTS = 3_072
 MAX_ITERATIONS = 300
 # A split is final once at most this share of the rows is nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
@@ -86,18 +86,34 @@ def _converge(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) ->
         members = _weighted_members(clusters, weights, len(centres))
         members = members[members.any(axis=1)]
         centres = members @ vectors / members.sum(axis=1, keepdims=True)
-        if weights @ (clusters != previous) <= SETTLED_SHARE / 4 * weights.sum():
+        if weights @ (clusters != previous) <= SETTLED_SHARE / 2 * weights.sum():
             break
         previous = clusters
     return centres[np.lexsort(centres.T)]
 
 
+def _importance(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    energy = weights * np.einsum("ij,ij->i", vectors, vectors)
+    return weights / weights.sum() + energy / (energy.sum() or 1)
+
+
+def _distinct(results: Iterable[np.ndarray]) -> list[np.ndarray]:
+    return list({centres.round(9).tobytes(): centres for centres in results}.values())
+
+
 def _warm_starts(vectors: np.ndarray, weights: np.ndarray, k: int, restarts: int, random: np.random.Generator) -> list:
-    """The distinct results of k-means on a coreset."""
+    """The distinct results of k-means on a coreset. Each does its many early steps on an even smaller draw from it."""
     distances = Distances(vectors, vectors)
-    seeds = (_spread_seeds(distances, weights, k, random) for _ in range(restarts))
-    results = (_converge(vectors, weights, vectors[chosen]) for chosen in seeds)
-    return list({centres.round(9).tobytes(): centres for centres in results}.values())
+    chances = np.minimum(1, _ROUGH_POINTS / 2 * _importance(vectors, weights))
+    drawn = random.random(len(weights)) < chances
+    rough = []
+    for _ in range(restarts):
+        seeds = _spread_seeds(distances, weights, k, random)
+        # The seeds always take part, so that none is left without a point.
+        odds = np.where(drawn, chances, np.inf)
+        odds[seeds] = 1
+        rough.append(_converge(vectors[odds <= 1], (weights / odds)[odds <= 1], vectors[seeds]))
+    return _distinct(_converge(vectors, weights, centres) for centres in _distinct(rough))
 
 
 @dataclass
@@ -127,7 +143,7 @@ def _seed(points: DataFrame, goals: Sequence[Goal], restarts: int, seed: int, co
     def start(table: pa.Table) -> pa.Table:
         rows = to_rows(table.sort_by("point_id"))
         k, variant = goals[rows["goal"][0]]
-        vectors = rows["vector"] * _kept(variant, rows["vector"].shape[1])
+        vectors = np.asfortranarray(rows["vector"] * _kept(variant, rows["vector"].shape[1]))
         starts = _warm_starts(vectors, rows["weight"], k, restarts, np.random.default_rng([seed, k, variant + 1]))
         return pa.table({"goal": rows["goal"][:1], "starts": [[centres.tolist() for centres in starts]]})
 
@@ -238,19 +254,14 @@ def fit_kmeans(
     return {run.goal: run.split for run in sorted(runs, key=lambda run: -run.split.inertia)}
 
 
-def with_labels(points: DataFrame, anchors: dict[int, Sequence[np.ndarray]]) -> DataFrame:
-    """Add ``labels``: the nearest row in each set of anchors listed for the point's variant."""
+def with_labels(points: DataFrame, splits: Sequence[Split]) -> DataFrame:
+    """Add ``labels``: each point's cluster under every one of ``splits``."""
+    anchors = [split.anchors for split in splits]
 
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def assign(variant: pa.Array, vector: pa.Array) -> pa.Array:
-        rows = to_rows(pa.table({"variant": variant, "vector": vector}))
-        labels = np.empty((len(vector), max(map(len, anchors.values()))), np.int64)
-        for chosen, sets in anchors.items():
-            own = rows["variant"] == chosen
-            labels[own] = np.column_stack([nearest(rows["vector"][own], centres) for centres in sets])
-        return to_batch({"labels": labels})["labels"]
+    def assign(rows: Rows) -> Iterator[dict]:
+        yield {**rows, "labels": np.column_stack([nearest(rows["vector"], centres) for centres in anchors])}
 
-    return points.withColumn("labels", assign("variant", "vector"))
+    return map_batches(points.select(*POINT_COLUMNS), assign, f"{POINT_SCHEMA}, labels ARRAY<BIGINT>")
 
 
 def with_clusters(vectors: DataFrame, anchors: np.ndarray, means: np.ndarray) -> DataFrame:

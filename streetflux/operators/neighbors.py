@@ -5,10 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 
-from streetflux.functions import sql
-from streetflux.operators.blocks import MEMBER_FIELDS, Blocks, Trip, blocks_of, cells_in_reach
+from streetflux.operators.blocks import Blocks, Trip, blocks_of, cells_in_reach
 from streetflux.operators.frames import top_per_group
-from streetflux.operators.kernels import Rows, squared_distances, take
+from streetflux.operators.kernels import Rows, concat, count_true, in_strips, squared_distances, take
 
 _PAIRS = "row_id BIGINT, neighbor_id BIGINT, distance DOUBLE"
 # Covers the difference between two computations of one squared distance.
@@ -31,7 +30,7 @@ def pairs_within(blocks: Blocks, eps: float) -> DataFrame:
         ends = visitors["point_id"][rows], members["point_id"][columns]
         yield {"row_id": np.minimum(*ends), "neighbor_id": np.maximum(*ends), "distance": np.sqrt(squared[close])}
 
-    return blocks.visit(dispatch, MEMBER_FIELDS, meet, _PAIRS)
+    return blocks.visit(dispatch, meet, _PAIRS)
 
 
 def nearest_neighbors(blocks: Blocks, k: int, reach: float = 1.0, query_share: float = 1.0) -> DataFrame:
@@ -43,31 +42,33 @@ def nearest_neighbors(blocks: Blocks, k: int, reach: float = 1.0, query_share: f
     """
     cells = blocks.cell_table()
 
-    def dispatch(block: int, variant: int, members: Rows, asking: np.ndarray, **_) -> Iterator[Trip]:
-        queries = take(members, asking)
-        squared = squared_distances(queries, members)
-        enough = squared.shape[1] >= k
-        queries["bound"] = np.partition(squared, k - 1, axis=1)[:, k - 1] if enough else np.full(len(squared), np.inf)
+    def dispatch(block: int, variant: int, members: Rows, **_) -> Iterator[Trip]:
+        queries = take(members, np.random.default_rng(block).random(len(members["point_id"])) < query_share)
+        queries["bound"] = np.full(len(queries["point_id"]), np.inf)
+        if len(members["point_id"]) >= k:
+            for rows, squared in in_strips(queries, members):
+                queries["bound"][rows] = np.partition(squared, k - 1, axis=1)[:, k - 1]
         limit = queries["bound"] * reach**2
         yield [block], queries, np.ones(len(limit), bool)
         for cell, gaps in cells_in_reach(cells.value, variant, queries["vector"], limit.max(initial=0)):
             yield blocks_of(cell, but=block), queries, gaps < limit
 
-    def meet(visitors: Rows, members: Rows, **_) -> Iterator[dict]:
-        squared = squared_distances(visitors, members)
-        lucky = squared.min(axis=1) <= visitors["bound"] * _SLACK
-        visitors, squared = take(visitors, lucky), squared[lucky]
-        nearest = np.argpartition(squared, min(k, squared.shape[1]) - 1, axis=1)[:, :k]
-        rows, ranks = np.nonzero(np.take_along_axis(squared, nearest, axis=1) <= visitors["bound"][:, None] * _SLACK)
-        columns = nearest[rows, ranks]
-        yield {
+    def best_of(visitors: Rows, members: Rows, squared: np.ndarray) -> Rows:
+        within = squared <= visitors["bound"][:, None] * _SLACK
+        if len(crowded := np.flatnonzero(count_true(within) > k)):
+            within[crowded] = False
+            within[crowded[:, None], np.argpartition(squared[crowded], k - 1, axis=1)[:, :k]] = True
+        rows, columns = np.divmod(np.flatnonzero(within), within.shape[1])
+        return {
             "row_id": visitors["point_id"][rows],
             "neighbor_id": members["point_id"][columns],
             "distance": np.linalg.norm(visitors["vector"][rows] - members["vector"][columns], axis=1),
         }
 
-    asking = f"transform(members.point_id, id -> {sql.uniform('id', seed=2)} <= {sql.double(query_share)}) AS asking"
-    hosts = blocks.frame.selectExpr("*", asking)
-    candidates = blocks.visit(dispatch, f"{MEMBER_FIELDS}, bound: DOUBLE", meet, _PAIRS, hosts)
+    def meet(visitors: Rows, members: Rows, **_) -> Iterator[dict]:
+        strips = in_strips(visitors, members)
+        yield concat([best_of(take(visitors, rows), members, squared) for rows, squared in strips])
+
+    candidates = blocks.visit(dispatch, meet, _PAIRS)
     ranked = top_per_group(candidates, ["row_id"], ["distance", "neighbor_id"], k, "neighbor_rank")
     return ranked.select("row_id", "neighbor_rank", "neighbor_id", "distance")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from streetflux.functions import sql
 from streetflux.operators.frames import aggregate, lookup_join
 
-POINT_COLUMNS = ["variant", "point_id", "weight", "vector"]
+POINT_SCHEMA = "variant BIGINT, point_id BIGINT, weight DOUBLE, vector ARRAY<DOUBLE>"
+POINT_COLUMNS = sql.column_names(POINT_SCHEMA)
 # The variant that keeps all features. Any other variant is the place of the feature that it leaves out.
 ALL_FEATURES = -1
 # The label of points that belong to no cluster. Other labels are arbitrary, and may be row ids.
@@ -28,7 +29,8 @@ def with_variants(points: DataFrame, variants: Sequence[int]) -> DataFrame:
     if list(variants) == [ALL_FEATURES]:
         return points
     listed = sql.array(f"{variant}L" for variant in variants)
-    columns = {name: name for name in points.columns} | {"vector": "transform(vector, (x, i) -> if(i = variant, 0D, x))"}
+    zeroed = "concat(slice(vector, 1, int(variant)), array(0D), slice(vector, int(variant) + 2, size(vector)))"
+    columns = {name: name for name in points.columns} | {"vector": f"if(variant = {ALL_FEATURES}, vector, {zeroed})"}
     return points.drop("variant").selectExpr("*", f"explode({listed}) AS variant").selectExpr(*sql.aliased(columns))
 
 

@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, Row
 from streetflux.functions import sql
 from streetflux.functions.vectors import distance
 from streetflux.operators.frames import aggregate, computed_once, lookup_join
-from streetflux.operators.kernels import Distances, Rows, map_batches, map_tiles, runs, slices, take
+from streetflux.operators.kernels import Distances, Rows, map_batches, map_tiles, runs, slices, take, to_rows
 from streetflux.operators.points import NOISE, POINT_COLUMNS, row_points
 from streetflux.session import materialize
 
 # The most points that either side of a tile of distances holds.
 TILE_POINTS = 65_536
 _TILE_CENTRES = 2_048
+# Centres with up to this many coordinates in all are broadcast; more are joined.
+MAX_BROADCAST_VALUES = 2_000_000
 # Sized so that one slab of distances stays in a core's cache.
-_SLAB_POINTS = 320
+_SLAB_POINTS = 288
 _MAX_OPEN_SUMS = 2**22
 # In standard units, a distance this small is the rounding error of a mean.
 _COINCIDENT = 1e-12
@@ -47,22 +49,43 @@ def labelled_by(vectors: DataFrame, column: str) -> DataFrame:
     return row_points(lookup_join(vectors, firsts, [column], "inner"), column, labels)
 
 
-def _group_sums(rows: Rows) -> Iterator[dict]:
-    """One batch's share of every group's counts and vector sum."""
+def _labelings(rows: Rows) -> Iterator[tuple[dict, Rows, np.ndarray]]:
+    """Each labeling in a batch: its key, its points and their labels."""
     for variant in np.unique(rows["variant"]):
         points = take(rows, rows["variant"] == variant)
-        weighted = points["vector"] * points["weight"][:, None]
         for labeling, labels in enumerate(points["labels"].T):
-            order, starts, distinct = runs(labels)
-            yield {
-                "variant": variant,
-                "labeling": labeling,
-                "label": distinct,
-                "points": np.diff(starts, append=len(order)),
-                "first_id": np.minimum.reduceat(points["point_id"][order], starts),
-                "size": np.add.reduceat(points["weight"][order], starts),
-                "total": np.add.reduceat(weighted[order], starts),
-            }
+            yield {"variant": variant, "labeling": labeling}, points, labels
+
+
+def _group_sums(rows: Rows) -> Iterator[dict]:
+    """One batch's share of every group's counts and vector sum."""
+    for key, points, labels in _labelings(rows):
+        order, starts, distinct = runs(labels)
+        weights = points["weight"][order]
+        yield {
+            **key,
+            "label": distinct,
+            "points": np.diff(starts, append=len(order)),
+            "first_id": np.minimum.reduceat(points["point_id"][order], starts),
+            "size": np.add.reduceat(weights, starts),
+            "total": np.add.reduceat(points["vector"][order] * weights[:, None], starts),
+        }
+
+
+def _gaps(groups: Rows, rows: Rows) -> Iterator[dict]:
+    """Each point's distance from the centre of each of its groups, which are sorted by label."""
+    for key, points, labels in _labelings(rows):
+        listed = np.flatnonzero((groups["variant"] == key["variant"]) & (groups["labeling"] == key["labeling"]))
+        own = listed[np.searchsorted(groups["label"][listed], labels)]
+        offsets = points["vector"] - groups["centre"][own]
+        yield {
+            **key,
+            "label": labels,
+            "point_id": points["point_id"],
+            "weight": points["weight"],
+            "size": groups["size"][own],
+            "gap": np.sqrt(np.einsum("ij,ij->i", offsets, offsets)),
+        }
 
 
 def _compare_groups(overall: dict, groups: Rows, others: Rows) -> Iterator[dict]:
@@ -146,6 +169,7 @@ class Scores:
     points: DataFrame
     dimensions: int
     tile_points: int = TILE_POINTS
+    max_broadcast_values: int = MAX_BROADCAST_VALUES
 
     @cached_property
     def _groups(self) -> DataFrame:
@@ -170,17 +194,24 @@ class Scores:
     def _most(self, total: str) -> float:
         return max((row[total] for row in self._totals), default=1)
 
+    @cached_property
     def _members(self) -> DataFrame:
-        """Each point once per labeling, with its group's ``size`` and ``first_id`` and its ``gap`` from the centre."""
-        exploded = self.points.selectExpr(*POINT_COLUMNS, "posexplode(labels) AS (place, label)")
-        joined = lookup_join(exploded.selectExpr("*", "bigint(place) AS labeling"), self._groups, _GROUP, "inner")
+        """Each point once per labeling, with its group's ``size`` and its ``gap`` from the group's centre."""
+        points = self.points.select(*POINT_COLUMNS, "labels")
+        groups = self._groups.select(*_GROUP, "size", "centre")
+        if sum(row.groups for row in self._totals) * self.dimensions <= self.max_broadcast_values:
+            centres = points.sparkSession.sparkContext.broadcast(to_rows(groups.toArrow().sort_by("label")))
+            schema = f"{_GROUP_SCHEMA}, point_id BIGINT, weight DOUBLE, size DOUBLE, gap DOUBLE"
+            return map_batches(points, lambda rows: _gaps(centres.value, rows), schema)
+        exploded = points.selectExpr(*POINT_COLUMNS, "posexplode(labels) AS (place, label)")
+        joined = lookup_join(exploded.selectExpr("*", "bigint(place) AS labeling"), groups, _GROUP, "inner")
         return computed_once(joined, gap=distance("vector", "centre"))
 
     def separation(self) -> DataFrame:
         """Per group: ``first_id``, ``size``, ``scatter``, ``within_ss``, ``between_ss`` and ``worst_ratio``."""
         real = f"if(max(gap) > {_COINCIDENT}, 1, 0)"
         scatter, within = f"{real} * sum(gap * weight) / sum(weight)", f"{real} * sum(gap * gap * weight)"
-        groups = self._groups.join(aggregate(self._members(), _GROUP, scatter=scatter, within_ss=within), _GROUP)
+        groups = self._groups.join(aggregate(self._members, _GROUP, scatter=scatter, within_ss=within), _GROUP)
         groups = materialize(groups)
         parts = self._most("groups") / min(self.tile_points, _TILE_CENTRES)
         overall = {(row.variant, row.labeling): np.array(row.mean) for row in self._totals}
@@ -193,7 +224,7 @@ class Scores:
     def _sample_of_groups(self, per_group: int) -> DataFrame:
         """A row's chance is set by the smallest group it is in, and raised if it lies far enough out to sway a mean."""
         chance = f"weight * {per_group} / size * greatest(1D, gap / sqrt({self.dimensions}))"
-        drawn = self._members().selectExpr("variant", "point_id", f"{chance} AS chance").where(_is_drawn(seed=4))
+        drawn = self._members.selectExpr("variant", "point_id", f"{chance} AS chance").where(_is_drawn(seed=4))
         chances = aggregate(drawn, ["variant", "point_id"], chance="max(chance)")
         return materialize(_reweighted(self.points.join(chances, ["variant", "point_id"])))
 

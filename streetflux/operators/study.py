@@ -13,7 +13,15 @@ from streetflux.operators.dbscan import Setting, dbscan, numbered_clusters, snap
 from streetflux.operators.frames import aggregate, literal_rows, numbered, spread
 from streetflux.operators.kmeans import Goal, Split, fit_kmeans, with_clusters, with_labels
 from streetflux.operators.neighbors import nearest_neighbors, pairs_within
-from streetflux.operators.points import ALL_FEATURES, NOISE, back_to_rows, merge_equal, row_points, with_variants
+from streetflux.operators.points import (
+    ALL_FEATURES,
+    NOISE,
+    POINT_COLUMNS,
+    back_to_rows,
+    merge_equal,
+    row_points,
+    with_variants,
+)
 from streetflux.operators.scores import LABELING, Sampling, Scores, labelled_by
 from streetflux.session import materialize
 
@@ -36,7 +44,8 @@ SCORES = ("silhouette", "davies_bouldin", "calinski_harabasz")
 class Study:
     """Reports on a wide table with a unique ``row_id``. Statistics and point sets are computed once and shared.
 
-    With ``sampling``, silhouettes are estimated instead of exact; all other results stay exact.
+    With ``sampling``, the two results whose exact cost is quadratic are estimated: silhouettes and the k-distance
+    curve. All rows are still clustered, and all other results stay exact.
     """
 
     def __init__(self, table: DataFrame, sampling: Sampling | None = None):
@@ -81,8 +90,9 @@ class Study:
         return last.selectExpr("row_id", "distance AS k_distance")
 
     def k_distance_curve(self, k: int = NEIGHBORS) -> DataFrame:
-        """All ``k_distances`` in ascending order."""
-        curve = numbered(materialize(self.k_distances(k)), ["k_distance", "row_id"], "curve_position")
+        """All ``k_distances`` in ascending order, or with ``sampling`` those of its number of queries."""
+        share = self.sampling.queries / max(self.row_count, 1) if self.sampling else 1.0
+        curve = numbered(materialize(self.k_distances(k, share)), ["k_distance", "row_id"], "curve_position")
         return curve.select("curve_position", "k_distance")
 
     def scores_of(self, column: str) -> Scores:
@@ -118,7 +128,7 @@ class Study:
         """Per ``k``, the ``Scores.summary`` of the best split. ``splits`` may hold them already."""
         goals = [Goal(k) for k in k_values]
         splits = splits or self.fit(goals)
-        labelled = materialize(with_labels(self.points, {ALL_FEATURES: [splits[goal].anchors for goal in goals]}))
+        labelled = materialize(with_labels(self.points, [splits[goal] for goal in goals]))
         scored = Scores(labelled, self.dimensions).summary(self.sampling)
         return self._per_labeling([(k,) for k in k_values], "k INT", scored)
 
@@ -145,8 +155,9 @@ class Study:
         """``rank_features`` for k-means, with the inertia of each reduced split."""
         goals = self.drop_one_goals(k)
         splits = splits or self.fit(goals)
-        anchors = {goal.variant: [splits[goal].anchors] for goal in goals}
-        return self.rank_features(materialize(with_labels(with_variants(self.points, self.variants), anchors)))
+        labelled = materialize(with_labels(self.points, [splits[goal] for goal in goals]))
+        own_label = f"array(labels[int(variant) - {ALL_FEATURES}]) AS labels"
+        return self.rank_features(with_variants(labelled, self.variants).selectExpr(*POINT_COLUMNS, own_label))
 
     def drop_one_dbscan(self, eps: float = EPS, min_samples: int = STRICT_MIN_SAMPLES) -> DataFrame:
         """``rank_features`` for density clustering."""

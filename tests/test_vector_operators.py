@@ -9,7 +9,7 @@ from streetflux.operators.blocks import Blocks
 from streetflux.operators.components import connected_components
 from streetflux.operators.dbscan import Setting, dbscan
 from streetflux.operators.features import cells_of, correlate, fit_features
-from streetflux.operators.kernels import Distances
+from streetflux.operators.kernels import Distances, unpacked
 from streetflux.operators.kmeans import Goal, fit_kmeans
 from streetflux.operators.medians import exact_medians
 from streetflux.operators.neighbors import nearest_neighbors, pairs_within
@@ -54,7 +54,7 @@ def blocks(spark, vectors) -> Blocks:
 
 
 def test_a_repeated_vector_is_spread_over_bounded_blocks(blocks):
-    sizes = [row[0] for row in blocks.frame.selectExpr("size(members)").collect()]
+    sizes = [len(block["members"]["point_id"]) for block in unpacked(blocks.frame.toArrow().to_batches())]
     assert sum(sizes) == 900 and max(sizes) <= 60
 
 
@@ -109,8 +109,8 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark, max_local_edges):
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("tile_points", [100, 10_000], ids=["many tiles", "one tile"])
-def test_scores_of_several_labelings_match_brute_force(spark, vectors, tile_points):
+@pytest.mark.parametrize("limits", [(100, 0), ()], ids=["many tiles, joined centres", "one tile, broadcast centres"])
+def test_scores_of_several_labelings_match_brute_force(spark, vectors, limits):
     labelings = [
         brute_force.dbscan(vectors, 0.2, 6)[0],
         brute_force.dbscan(vectors, 0.15, 1)[0],
@@ -118,7 +118,7 @@ def test_scores_of_several_labelings_match_brute_force(spark, vectors, tile_poin
         np.where(np.arange(900) < 10, -1, 0),
         np.arange(900),
     ]
-    summary = Scores(points_of(spark, vectors, np.column_stack(labelings)), 3, tile_points).summary()
+    summary = Scores(points_of(spark, vectors, np.column_stack(labelings)), 3, *limits).summary()
     assert_rows(
         summary.select("labeling", "n_clusters", "silhouette", "davies_bouldin", "calinski_harabasz"),
         [(place, *brute_force.scores(vectors, labels)) for place, labels in enumerate(labelings)],
