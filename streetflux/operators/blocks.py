@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
 from streetflux.operators.frames import aggregate
-from streetflux.operators.kernels import Kernel, Rows, concat, map_batches, map_packed, take, to_batch, to_rows, unpacked
+from streetflux.operators.kernels import (
+    Kernel,
+    Rows,
+    concat,
+    map_batches,
+    map_packed,
+    take,
+    to_batch,
+    to_rows,
+    unpacked,
+)
 from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS, POINT_SCHEMA
 from streetflux.session import materialize
 

@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streetflux.functions import sql
 from streetflux.session import materialize
@@ -40,7 +41,14 @@ def computed_once(frame: DataFrame, /, **columns: str) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of parameters as a table, without the Python workers that ``createDataFrame`` starts."""
-    return spark.range(1, numPartitions=1).selectExpr(f"inline(cast({sql.literal(list(rows))} AS ARRAY<STRUCT<{schema}>>))")
+    listed = f"cast({sql.literal(list(rows))} AS ARRAY<STRUCT<{schema}>>)"
+    return spark.range(1, numPartitions=1).selectExpr(f"inline({listed})")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that unions and joins with it cost nothing."""
+    nulls = {field.name: f"cast(NULL AS {field.dataType.simpleString()})" for field in schema}
+    return spark.range(1).selectExpr(*sql.aliased(nulls)).limit(0)
 
 
 def task_count(frame: DataFrame) -> int:

@@ -12,8 +12,8 @@ from streetflux.operators.segments import DEFAULTS, ROAD_RUN, SNAPSHOT_SCHEMA, w
 HISTORY_SCHEMA = """row_id BIGINT, batch_seq BIGINT, snapshot_ts TIMESTAMP_NTZ, road_id BIGINT, segment_id STRING,
     time_stamp STRING, name STRING, name_vn STRING, lat DOUBLE, lon DOUBLE, frc STRING, lane_count DOUBLE,
     current_speed DOUBLE, free_flow_speed DOUBLE, jam_factor DOUBLE, speed_limit DOUBLE, incident_flag INT"""
-# Loaded readings and collected records side by side; only the former have a row_id.
-COLLECTED_SCHEMA = f"{SNAPSHOT_SCHEMA}, is_new BOOLEAN, row_id BIGINT"
+# Loaded readings and collected records side by side; only the former have the last two columns.
+COLLECTED_SCHEMA = f"{SNAPSHOT_SCHEMA}, is_new BOOLEAN, row_id BIGINT, batch_seq BIGINT"
 
 LOAD_ORDER = ["batch_seq", "road_id", "row_id"]
 
@@ -58,17 +58,19 @@ def merge_loads(loads: DataFrame) -> DataFrame:
     return newest_readings(stamped(loads))
 
 
-def add_records(history: DataFrame, records: DataFrame) -> DataFrame:
-    """Fold collected records into a history in ``COLLECTED_SCHEMA``.
+def fold_in(history: DataFrame, loads: DataFrame, records: DataFrame) -> DataFrame:
+    """Fold loaded readings and collected records into a history in ``COLLECTED_SCHEMA``, aligning columns by name.
 
     A record replaces its own earlier version, even under another segment id, and beats any loaded reading.
     """
     revised = records.selectExpr(*ROAD_RUN, "true AS is_new")
-    candidates = history.join(revised, revised.columns, "left_anti").unionByName(
-        records.selectExpr("*", "true AS is_new"), allowMissingColumns=True
+    candidates = (
+        history.join(revised, revised.columns, "left_anti")
+        .unionByName(stamped(loads).selectExpr("*", "false AS is_new"), allowMissingColumns=True)
+        .unionByName(records.selectExpr("*", "true AS is_new"), allowMissingColumns=True)
     )
     keyed = _keyed(candidates, "struct(row_id, snapshot_ts, road_id)")
-    return keep_highest(keyed, _KEY, ["is_new", *ROAD_RUN]).drop("_alone")
+    return keep_highest(keyed, _KEY, ["is_new", "if(is_new, snapshot_ts, NULL)", *LOAD_ORDER]).select(*history.columns)
 
 
 def regrade(readings: DataFrame) -> DataFrame:

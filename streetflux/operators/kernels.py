@@ -5,7 +5,6 @@ columns in the order of the result's schema, with all integers as BIGINT.
 """
 
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -32,7 +31,10 @@ def to_rows(batch: pa.RecordBatch | pa.Table) -> Rows:
 
 def _to_column(value, length: int) -> pa.Array:
     if isinstance(value, dict):
-        return pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], pa.binary())
+        batch, packed = to_batch(value), pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, batch.schema) as stream:
+            stream.write_batch(batch)
+        return pa.array([packed.getvalue().to_pybytes()], pa.binary())
     if np.ndim(value) == 2:
         offsets = np.arange(length + 1, dtype=np.int32) * value.shape[1]
         return pa.ListArray.from_arrays(offsets, pa.array(value.ravel()))
@@ -57,7 +59,7 @@ def concat(parts: Sequence[Rows]) -> Rows:
 
 def _argument(cell: pa.Scalar):
     if isinstance(cell, pa.BinaryScalar):
-        return pickle.loads(cell.as_buffer())
+        return to_rows(pa.ipc.open_stream(cell.as_buffer()).read_next_batch())
     if not cell.is_valid or not pa.types.is_list(cell.type):
         return cell.as_py()
     if pa.types.is_struct(cell.type.value_type):
@@ -74,12 +76,22 @@ def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def map_packed(frame: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Call ``kernel`` with the ``unpacked`` columns of each row as keywords."""
-    return frame.mapInArrow(lambda batches: (to_batch(out) for row in unpacked(batches) for out in kernel(**row)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in unpacked(batches):
+            yield from map(to_batch, kernel(**row))
+
+    return frame.mapInArrow(run, schema)
 
 
 def map_batches(frame: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Call ``kernel`` with each batch of rows."""
-    return frame.mapInArrow(lambda batches: (to_batch(out) for rows in batches for out in kernel(to_rows(rows))), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(to_batch, kernel(to_rows(batch)))
+
+    return frame.mapInArrow(run, schema)
 
 
 def map_tiles(

@@ -43,9 +43,9 @@ class _Bracket:
 def _with_bounds(cells: DataFrame, brackets: Mapping[int, _Bracket]) -> DataFrame:
     """The cells of the bracketed columns, each with its column's ``low`` and ``high``."""
     listed = [brackets.get(place) for place in range(max(brackets) + 1)]
-    lows, highs = ([bracket and getattr(bracket, end) for bracket in listed] for end in ("low", "high"))
-    bounded = cells.selectExpr("*", f"get({sql.literal(lows)}, place) AS low", f"get({sql.literal(highs)}, place) AS high")
-    return bounded.where("low IS NOT NULL")
+    lows = sql.literal([bracket.low if bracket else None for bracket in listed])
+    highs = sql.literal([bracket.high if bracket else None for bracket in listed])
+    return cells.selectExpr("*", f"get({lows}, place) AS low", f"get({highs}, place) AS high").where("low IS NOT NULL")
 
 
 def exact_medians(

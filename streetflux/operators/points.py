@@ -34,12 +34,12 @@ def with_variants(points: DataFrame, variants: Sequence[int]) -> DataFrame:
     return points.drop("variant").selectExpr("*", f"explode({listed}) AS variant").selectExpr(*sql.aliased(columns))
 
 
-def merge_equal(points: DataFrame) -> DataFrame:
-    """One weighted point per distinct vector, so that a reading repeated a billion times costs as much as one."""
-    merged = aggregate(points, ["variant", "vector"], point_id="min(point_id)", weight="sum(weight)")
-    return merged.select(*POINT_COLUMNS)
+def merge_equal(points: DataFrame, *apart: str) -> DataFrame:
+    """One weighted point per distinct vector and value of the ``apart`` columns, so repeats cost nothing further."""
+    merged = aggregate(points, ["variant", "vector", *apart], point_id="min(point_id)", weight="sum(weight)")
+    return merged.select(*POINT_COLUMNS, *apart)
 
 
-def back_to_rows(vectors: DataFrame, merged: DataFrame) -> DataFrame:
-    """Give each row the columns computed for the merged point with its vector."""
-    return lookup_join(vectors, merged, ["vector"], "inner").drop("vector")
+def back_to_rows(vectors: DataFrame, merged: DataFrame, *apart: str) -> DataFrame:
+    """Undo ``merge_equal``: give each row the columns computed for its merged point."""
+    return lookup_join(vectors, merged, ["vector", *apart], "inner").drop("vector")

@@ -16,12 +16,13 @@ from streetflux.functions import sql
 from streetflux.functions.vectors import distance
 from streetflux.operators.frames import aggregate, computed_once, lookup_join
 from streetflux.operators.kernels import Distances, Rows, map_batches, map_tiles, runs, slices, take, to_rows
-from streetflux.operators.points import NOISE, POINT_COLUMNS, row_points
+from streetflux.operators.points import NOISE, POINT_COLUMNS, merge_equal, row_points
 from streetflux.session import materialize
 
 # The most points that either side of a tile of distances holds.
 TILE_POINTS = 65_536
 _TILE_CENTRES = 2_048
+_MIN_TILE_DISTANCES = 4_000_000
 # Centres with up to this many coordinates in all are broadcast; more are joined.
 MAX_BROADCAST_VALUES = 2_000_000
 # Sized so that one slab of distances stays in a core's cache.
@@ -43,10 +44,11 @@ class Sampling(NamedTuple):
 
 
 def labelled_by(vectors: DataFrame, column: str) -> DataFrame:
-    """One point per row, labelled by the lowest ``row_id`` with the same value in ``column``; NULL is noise."""
+    """One point per distinct vector and value of ``column``, labelled by the value's lowest row id; NULL is noise."""
+    points = merge_equal(row_points(vectors, column), column)
     firsts = aggregate(vectors, [column], first_id="min(row_id)")
     labels = f"array(if({column} IS NULL, {NOISE}L, first_id)) AS labels"
-    return row_points(lookup_join(vectors, firsts, [column], "inner"), column, labels)
+    return lookup_join(points, firsts, [column], "inner").selectExpr(*points.columns, labels)
 
 
 def _labelings(rows: Rows) -> Iterator[tuple[dict, Rows, np.ndarray]]:
@@ -217,7 +219,8 @@ class Scores:
         overall = {(row.variant, row.labeling): np.array(row.mean) for row in self._totals}
         measures = ("size", "scatter", "within_ss", "between_ss")
         schema = f"{_GROUP_SCHEMA}, first_id BIGINT, {', '.join(f'{name} DOUBLE' for name in (*measures, 'ratio'))}"
-        compared = map_tiles(groups, groups, LABELING, "label", (1, parts, parts), partial(_compare_groups, overall), schema)
+        kernel = partial(_compare_groups, overall)
+        compared = map_tiles(groups, groups, LABELING, "label", (1, parts, parts), kernel, schema)
         same_in_every_tile = {name: f"max({name})" for name in ("first_id", *measures)}
         return aggregate(compared, _GROUP, **same_in_every_tile, worst_ratio="nullif(max(ratio), -1D)")
 
@@ -246,7 +249,8 @@ class Scores:
 
         cores = self.points.sparkSession.sparkContext.defaultParallelism
         panels = other_count / self.tile_points
-        strips = max(query_count / self.tile_points, min(cores / variants / max(panels, 1), query_count * other_count / 4e6))
+        to_fill_cores = min(cores / variants / max(panels, 1), query_count * other_count / _MIN_TILE_DISTANCES)
+        strips = max(query_count / self.tile_points, to_fill_cores)
         schema = f"{_GROUP_SCHEMA}, point_id BIGINT, weight DOUBLE, own BOOLEAN, total DOUBLE, size DOUBLE"
         kernel = partial(_group_distances, panels <= 1)
         sums = map_tiles(queries, others, ["variant"], "point_id", (variants, strips, panels), kernel, schema)

@@ -110,17 +110,26 @@ class Study:
         return with_clusters(self.vectors(*keep), split.anchors, split.means)
 
     def dbscan_clusters(self, eps: float = EPS, min_samples: int = MIN_SAMPLES, slack: float = 0.0) -> DataFrame:
-        """Each row's density ``cluster_id`` and ``role``. With ``slack``, rows up to that much beyond ``eps`` may count as near."""
+        """Each row's density ``cluster_id`` and ``role``. Rows up to ``slack`` beyond ``eps`` may count as near."""
         vectors = snap_to_grid(self.vectors(), slack / 2) if slack else self.vectors()
         points = materialize(merge_equal(row_points(vectors)))
         clustered = dbscan(Blocks.pack(points, self.row_count), [Setting(eps + slack / 2, min_samples)])
         return back_to_rows(vectors, numbered_clusters(clustered))
 
+    def describe(self, clustered: DataFrame) -> DataFrame:
+        """Per ``cluster_id`` and feature: the number of vectors and their mean, scaled and in the feature's unit."""
+        values = clustered.selectExpr("cluster_id", "posexplode(vector) AS (place, scaled)")
+        means = aggregate(values, ["cluster_id", "place"], row_count="count(*)", mean_scaled="avg(scaled)")
+        scales = [(place, feature.name, feature.mean, feature.deviation) for place, feature in enumerate(self.features)]
+        listed = literal_rows(self.table.sparkSession, scales, "place INT, feature STRING, mean DOUBLE, unit DOUBLE")
+        return means.join(listed, "place").selectExpr(
+            "cluster_id", "feature", "row_count", "mean_scaled", "mean + mean_scaled * unit AS mean_value"
+        )
+
     def _per_labeling(self, parameters: Sequence[tuple], schema: str, scored: DataFrame) -> DataFrame:
         """Scores beside the parameters of each labeling. A table without rows still has a row for each."""
-        listed = literal_rows(
-            self.table.sparkSession, [(place, *row) for place, row in enumerate(parameters)], f"labeling BIGINT, {schema}"
-        )
+        rows = [(labeling, *values) for labeling, values in enumerate(parameters)]
+        listed = literal_rows(self.table.sparkSession, rows, f"labeling BIGINT, {schema}")
         counts = [name for name, sql_type in scored.dtypes if sql_type == "bigint" and name not in LABELING]
         return listed.join(scored, "labeling", "left").fillna(0, [*counts, "inertia", "total_ss"])
 

@@ -1,12 +1,12 @@
 """Decode landed replies into typed tables, and report on what could not be decoded."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streetflux.functions import sql
-from streetflux.operators.frames import aggregate, cached, side_by_side
+from streetflux.operators.frames import aggregate, cached
 from streetflux.operators.incidents import listed_incidents
 from streetflux.operators.retries import attempts, unsettled
 from streetflux.operators.roads import sample_points
@@ -30,12 +30,8 @@ def _ingest(
     output = Output(spark, output_dir)
     with cached(replies.read_decoded(spark, data_dir, service)) as decoded:
         table = flatten(replies.usable(decoded)) if flatten else replies.newest_answers(decoded, service)
-        written, _ = side_by_side(
-            spark,
-            partial(output.write, name, table),
-            partial(output.write, f"{service.name}_rejects", replies.rejected(decoded, service)),
-        )
-    return written
+        output.write(f"{service.name}_rejects", replies.rejected(decoded, service))
+        return output.write(name, table)
 
 
 def flow_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,6 +78,14 @@ def reply_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejected_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List once every reply that its service's decoder cannot use, with the reason, for a look at its body."""
+    rejects = (
+        replies.rejected(replies.read_decoded(spark, data_dir, service), service) for service in replies.SERVICES
+    )
+    return reduce(DataFrame.unionByName, rejects).distinct()
+
+
 def flow_retry_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the sample points of polled roads that still lack a speed reading, so that a collection can resume."""
     request = replies.FLOW.request

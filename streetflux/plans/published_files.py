@@ -12,11 +12,13 @@ from streetflux.operators.csv_tables import (
     CITY_WEATHER_LAYOUT,
     TRAFFIC_HEADERS,
     TRAFFIC_LAYOUT,
+    inferred_table,
     profile_columns,
     records_at,
     typed_records,
 )
 from streetflux.plans import inputs
+from streetflux.session import materialize
 from streetflux.sources.csv_records import RECORD_KEY, cell_rows
 from streetflux.sources.output import Output
 
@@ -33,6 +35,11 @@ def csv_schema_profile(spark: SparkSession, data_dir: str, csv_path: str | None
     return profile_columns(inputs.csv_records(spark, data_dir, csv_path))
 
 
+def csv_scan_typed(spark: SparkSession, data_dir: str, csv_path: str | None = None, kind: str = "traffic") -> DataFrame:
+    """All columns of one kind of file as a single table, numeric where every file agrees, with no schema declared."""
+    return inferred_table(materialize(inputs.csv_records(spark, data_dir, csv_path, kind)))
+
+
 def _load(output: Output, name: str, typed: DataFrame) -> DataFrame:
     written = output.write(name, typed)
     output.write(f"{name}_bad_records", written.where("bad_cells > 0"))

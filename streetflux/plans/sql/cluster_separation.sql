@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT row_id, frc, feature_idx, scaled, min(row_id) OVER (PARTITION BY frc) AS first_row_id,
-           avg(scaled) OVER (PARTITION BY frc, feature_idx) AS centre, avg(scaled) OVER (PARTITION BY feature_idx) AS middle
+           avg(scaled) OVER (PARTITION BY frc, feature_idx) AS centre,
+           avg(scaled) OVER (PARTITION BY feature_idx) AS middle
     FROM feature_matrix JOIN study_rows USING (row_id)
 ), members AS (
     SELECT first_row_id, frc, list(centre ORDER BY feature_idx) AS centres,

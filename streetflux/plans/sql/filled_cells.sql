@@ -5,7 +5,8 @@ WITH wide AS (
     FROM study_rows
 ), cells AS (
     SELECT row_id, unnest(json_keys(to_json(numbers))) AS feature,
-           generate_subscripts(json_keys(to_json(numbers)), 1) AS place, unnest(to_json(numbers) ->> '$.*')::DOUBLE AS raw
+           generate_subscripts(json_keys(to_json(numbers)), 1) AS place,
+           unnest(to_json(numbers) ->> '$.*')::DOUBLE AS raw
     FROM wide
 )
 SELECT row_id, feature, place, if(isfinite(raw), raw, NULL) AS value,

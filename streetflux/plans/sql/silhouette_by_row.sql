@@ -1,5 +1,6 @@
 WITH means AS (
-    SELECT row_id, frc, frc IS NOT DISTINCT FROM neighbor_frc AS own, avg(distance) FILTER (row_id <> neighbor_id) AS mean
+    SELECT row_id, frc, frc IS NOT DISTINCT FROM neighbor_frc AS own,
+           avg(distance) FILTER (row_id <> neighbor_id) AS mean
     FROM row_distances
     GROUP BY row_id, frc, neighbor_frc
 )

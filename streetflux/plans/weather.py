@@ -121,13 +121,10 @@ def weather_file_enrichment(
     """
     output = Output(spark, output_dir)
     with cached(_file_rows(spark, data_dir, csv_path)) as rows:
-        enriched, _ = side_by_side(
-            spark,
-            lambda: materialize(weather.enrich(rows, inputs.answers(spark, data_dir, WEATHER), run_date, RECORD_KEY)),
-            lambda: output.write("unlocated_records", weather.unlocated(rows)),
-        )
-    if not enriched.isEmpty():
-        write_records(_informative_records(enriched), output.path("enriched_files"))
+        enriched = materialize(weather.enrich(rows, inputs.answers(spark, data_dir, WEATHER), run_date, RECORD_KEY))
+        output.write("unlocated_records", weather.unlocated(rows))
+    if longest := enriched.selectExpr("max(record_no) + 1").first()[0]:
+        write_records(_informative_records(enriched), output.path("enriched_files"), longest)
     return enriched
 
 
@@ -149,9 +146,6 @@ def traffic_weather_table(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output = Output(spark, output_dir)
     with cached(inputs.measured_history(spark, data_dir)) as graded:
-        wide, _ = side_by_side(
-            spark,
-            lambda: output.write("traffic_weather", weather.widen(graded, inputs.weather_measures(spark, data_dir))),
-            lambda: output.write("unlocated_readings", graded.where(f"NOT {weather.HAS_POSITION}")),
-        )
+        wide = output.write("traffic_weather", weather.widen(graded, inputs.weather_measures(spark, data_dir)))
+        output.write("unlocated_readings", graded.where(f"NOT {weather.HAS_POSITION}"))
     return wide

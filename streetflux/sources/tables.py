@@ -1,7 +1,9 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from streetflux.operators.frames import no_rows
 from streetflux.sources import filesystem
 
 _ANSWER = "received_ts TIMESTAMP_NTZ, status INT, body STRING"
@@ -33,11 +35,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """Read a table against its declared schema; columns align by name and those a file lacks are NULL.
 
     The wide table of the study declares none, because its features are whatever numeric columns it has.
+    An ``optional`` table that does not exist is empty.
     """
+    if optional and not filesystem.exists(spark, table_path(data_dir, name)):
+        return no_rows(spark, StructType.fromDDL(SCHEMAS[name]))
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(filesystem.require(spark, table_path(data_dir, name)))
 

@@ -23,7 +23,8 @@ from streetflux.sources.tables import read_table, stream_table
 from streetflux.streaming.runner import for_each_increment
 
 _ALERT_KEY = ["incident_id", "road_id"]
-_ALERT_SCHEMA = "incident_id STRING, road_id BIGINT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, run_count BIGINT"
+_ALERT_SCHEMA = """incident_id STRING, road_id BIGINT,
+    first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, run_count BIGINT"""
 
 
 def _about(keys: DataFrame | None, evidence: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def _revise(
     ledger = Ledger(table.spark, f"{table.path}_evidence", table.partitioning)
     with cached(news):
         partitions = partitions_of(news, table.partitioning)
-        if ledger.has_any(partitions):
+        if ledger.partitions().intersection(partitions):
             ledger.append(news)
             evidence = ledger.read(news.schema, partitions)
             keys = affected(news, evidence).distinct()

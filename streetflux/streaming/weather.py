@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetflux.functions.weather import WEATHER_KEY
 from streetflux.operators import weather
-from streetflux.operators.frames import side_by_side
+from streetflux.operators.frames import cached, side_by_side, spread
 from streetflux.plans import inputs
 from streetflux.plans.inputs import DEFAULT_RUN_DATE
 from streetflux.session import materialize
 from streetflux.sources.output import Output
 from streetflux.sources.replies import WEATHER, read_decoded, usable
+from streetflux.sources.stored_table import Ledger, partitions_of
 from streetflux.sources.tables import stream_table
-from streetflux.streaming.runner import append_once
+from streetflux.streaming.runner import append_once, for_each_increment
 
 
 def stream_weather_enrichment(
@@ -25,7 +26,7 @@ def stream_weather_enrichment(
 ) -> DataFrame:
     """Append each arriving traffic row with its day's weather, and those without a position to ``skipped_rows``."""
     output = Output(spark, output_dir)
-    rows = stream_table(spark, data_dir, "traffic_rows", files_per_batch)
+    rows = spread(stream_table(spark, data_dir, "traffic_rows", files_per_batch), "row_id")
 
     def enrich() -> DataFrame:
         daily = materialize(inputs.answers(spark, data_dir, WEATHER))
@@ -42,9 +43,20 @@ def stream_weather_requests(
     files_per_batch: int | None = None,
     run_date: datetime.date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Queue each unanswered weather lookup exactly once. The state holds the queued keys and nothing else."""
-    answered = materialize(usable(read_decoded(spark, data_dir, WEATHER)).select(*WEATHER_KEY))
-    rows = stream_table(spark, data_dir, "traffic_rows", files_per_batch)
-    needed = weather.with_lookup_key(rows, run_date).select(*WEATHER_KEY)
-    unanswered = needed.join(answered, list(WEATHER_KEY), "left_anti").dropDuplicates()
-    return append_once(unanswered, Output(spark, output_dir), "weather_requests")
+    """Queue each unanswered weather lookup exactly once.
+
+    The queue is its own state: an increment appends only the keys that are not in it, so a replay adds nothing.
+    """
+    output = Output(spark, output_dir)
+    queue = Ledger(spark, output.path("weather_requests"), partitioning="year(weather_date)")
+    answered = materialize(usable(read_decoded(spark, data_dir, WEATHER)).select(*WEATHER_KEY).distinct())
+
+    def enqueue(rows: DataFrame) -> None:
+        needed = weather.with_lookup_key(spread(rows, "row_id"), run_date).select(*WEATHER_KEY).distinct()
+        with cached(needed.join(answered, needed.columns, "left_anti")) as unanswered:
+            if years := partitions_of(unanswered, queue.partitioning):
+                queue.append(unanswered.join(queue.read(answered.schema, years), needed.columns, "left_anti"))
+
+    arriving = stream_table(spark, data_dir, "traffic_rows", files_per_batch)
+    for_each_increment(arriving, output, "weather_requests", enqueue)
+    return queue.read(answered.schema)

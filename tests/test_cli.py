@@ -19,5 +19,6 @@ def test_options_take_the_types_of_the_job():
 
 
 def test_a_job_runs_and_writes_its_result(spark, tiny_data, tmp_path):
-    main(["distinct_weather_keys", "--data-dir", tiny_data, "--run-date", "2031-02-03", "--result-dir", f"{tmp_path}/keys"])
+    options = ["--data-dir", tiny_data, "--run-date", "2031-02-03", "--result-dir", f"{tmp_path}/keys"]
+    main(["distinct_weather_keys", *options])
     assert datetime.date(2031, 2, 3) in pq.read_table(tmp_path / "keys")["weather_date"].to_pylist()

@@ -21,7 +21,7 @@ def made_up_file(seed: int, records: int) -> str:
     for _ in range(records):
         pieces = ["x", " ", ",", '"', "\n", "\r\n", "\\", "đ", "NA"]
         writer.writerow("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(chance.randrange(6)))
-    return chance.choice(["", "﻿", "﻿\n"]) + (text.getvalue().rstrip("\r\n") if seed % 3 else text.getvalue())
+    return chance.choice(["", "\ufeff", "\ufeff\n"]) + (text.getvalue().rstrip("\r\n") if seed % 3 else text.getvalue())
 
 
 FILES = [made_up_file(seed, 1_200 if seed == 3 else 30) for seed in range(12)]
@@ -31,9 +31,11 @@ FILES += ["", "only,a,header\n", 'wide\n"' + 'y""\n' * 20_000 + '"']
 def expected_cells() -> list[tuple]:
     cells = []
     for file_id, text in enumerate(FILES, start=1):
-        header, *records = [row for row in csv.reader(io.StringIO(text.lstrip("﻿"), newline="")) if row] or [[]]
+        header, *records = [row for row in csv.reader(io.StringIO(text.lstrip("\ufeff"), newline="")) if row] or [[]]
         for number, record in enumerate(records):
-            cells += [(file_id, number, n, name, record[n] if n < len(record) else None) for n, name in enumerate(header)]
+            cells += [
+                (file_id, number, n, name, record[n] if n < len(record) else None) for n, name in enumerate(header)
+            ]
     return cells
 
 
@@ -66,9 +68,9 @@ def test_a_missing_input_is_named(spark, tmp_path):
 
 def test_written_records_read_back_in_order(spark, tmp_path):
     records = read_records(spark, write_folder(tmp_path / "in", [FILES[3]]))
-    write_records(records, str(tmp_path / "out"), records_per_part=400)
-    parts = [list(csv.reader(path.open(newline=""))) for path in sorted((tmp_path / "out").glob("*/*/part-*"))]
-    header, *expected = [row for row in csv.reader(io.StringIO(FILES[3].lstrip("﻿"), newline="")) if row]
+    write_records(records, str(tmp_path / "out"), longest=1_200, records_per_part=400)
+    parts = [list(csv.reader(path.open(newline=""))) for path in sorted((tmp_path / "out").glob("*/part-*"))]
+    header, *expected = [row for row in csv.reader(io.StringIO(FILES[3].lstrip("\ufeff"), newline="")) if row]
     assert [part[0] for part in parts] == [header] * 3
     assert [row for part in parts for row in part[1:]] == expected
 
@@ -91,7 +93,9 @@ def test_bad_cells_are_counted_and_reported(spark, tmp_path):
 def test_a_folder_previews_like_the_table_of_the_same_files(spark, tiny_data, tmp_path):
     files = sorted(given(tiny_data, "csv_files").to_pylist(), key=lambda file: file["file_id"])
     paths = {
-        f"{kind}_path": write_folder(tmp_path / kind, [file["csv_text"] or "" for file in files if file["kind"] == kind])
+        f"{kind}_path": write_folder(
+            tmp_path / kind, [file["csv_text"] or "" for file in files if file["kind"] == kind]
+        )
         for kind in ("traffic", "weather")
     }
     preview = published_files.dataset_preview(spark, "", **paths)
@@ -103,10 +107,19 @@ def test_each_enriched_file_has_its_own_columns_and_its_records_in_order(spark,
     layouts = by_sql(small_data, "prune_empty_columns").to_pylist()
     assert len(list((tmp_path / "enriched_files").glob("file_id=*"))) == len(layouts)
     for layout in layouts:
-        (path,) = (tmp_path / "enriched_files" / f"file_id={layout['file_id']}").glob("*/part-*")
+        (path,) = (tmp_path / "enriched_files" / f"file_id={layout['file_id']}").glob("part-*")
         written = list(csv.DictReader(path.open(newline="")))
         assert list(written[0]) == [CSV_NAMES.get(name, name) for name in layout["kept_columns"].split(",")]
         expected = [(row.name or "", row.latitude_lookup) for row in enriched if row.file_id == layout["file_id"]]
         assert [(row["name"], float(row["latitude_lookup"])) for row in written] == expected
     skipped = pq.read_table(tmp_path / "unlocated_records").num_rows
     assert skipped + len(enriched) == by_sql(small_data, "traffic_csv_load").num_rows
+
+
+def test_types_are_inferred_over_all_files(spark, tmp_path):
+    texts = ["speed,code,note\n1.5,7,\nNA,8,", "Speed,code,a.b\n2,x,1e2"]
+    land(tmp_path, "csv_files", [{"file_id": n, "kind": "traffic", "csv_text": text} for n, text in enumerate(texts)])
+    table = published_files.csv_scan_typed(spark, str(tmp_path))
+    assert table.dtypes[2:] == [("Speed", "double"), ("code", "string"), ("a.b", "double"), ("note", "double")]
+    assert_rows(table, [(0, 0, 1.5, "7", None, None), (0, 1, None, "8", None, None), (1, 0, 2.0, "x", 100.0, None)])
+    assert published_files.csv_scan_typed(spark, str(tmp_path), kind="weather").isEmpty()

@@ -17,8 +17,9 @@ def check(spark, expression: str, cases: dict, sql_type: str = "STRING") -> None
 
 
 def test_numbers_are_finite_ascii_decimals(spark):
-    numbers = {"+1.5": 1.5, ".5": 0.5, "5.": 5.0, "1e3": 1000.0, "\t-0.25 \n": -0.25, "0": 0.0, "1E-400": 0.0}
-    others = [None, "", " ", "NA", "nan", "inf", "Infinity", "1e999", "10,5", "1d", "0x1p3", "1_0", ".", "1e", "٣", "1 2"]
+    numbers = {"+1.5": 1.5, ".5": 0.5, "5.": 5.0, "1e3": 1000.0, "\t-0.25\u00a0\n": -0.25, "0": 0.0, "1E-400": 0.0}
+    others = [None, "", " ", "NA", "nan", "inf", "Infinity", "1e999"]
+    others += ["10,5", "1d", "0x1p3", "1_0", ".", "1e", "\u0663", "1 2"]
     check(spark, cells.number("x"), numbers | dict.fromkeys(others))
 
 
@@ -52,7 +53,9 @@ def test_dates_and_times_must_be_real_and_written_exactly(spark):
 
 
 def test_lookup_rounding_follows_the_exact_binary_value(spark):
-    apparent_ties = [float(f"{sign}{whole}.{step:04d}5") for sign in "+-" for whole in (0, 106) for step in range(2_500)]
+    apparent_ties = [
+        float(f"{sign}{whole}.{step:04d}5") for sign in "+-" for whole in (0, 106) for step in range(2_500)
+    ]
     extremes = [0.03125, 0.09375, -1e-9, 4.6e11 + 0.00007, 9.1e11 + 0.0003, 1e300, -1.7e308]
     values = apparent_ties + extremes + np.random.default_rng(0).uniform(-180, 180, 2_000).tolist()
     rounded = evaluate(spark, lookup_degrees("x"), values, "DOUBLE")

@@ -25,7 +25,7 @@ def reading(row_id: int, **values) -> dict:
 def test_loads_may_come_singly_out_of_order_and_twice(spark, tiny_data, tmp_path):
     loads = given(tiny_data, "traffic_batches")
     for step, (low, high) in enumerate([(30, 99), (0, 15), (10, 30), (30, 99)]):
-        land(tmp_path / str(step), "traffic_batches", loads.filter((pc.field("batch_seq") >= low) & (pc.field("batch_seq") < high)))
+        land(tmp_path / str(step), "traffic_batches", loads.filter(pc.field("batch_seq").isin(range(low, high))))
         merged = history.history_merge(spark, str(tmp_path / str(step)), str(tmp_path / "out"))
     assert_same_table(merged, by_sql(tiny_data, "history_merge"))
 
@@ -73,7 +73,8 @@ def test_an_empty_load_writes_nothing(spark, tmp_path):
 
 def test_the_export_reads_back_without_loss(spark, tmp_path):
     # Deliberately awkward names, made up for the test.
-    names = [" a ", 'say "b"', "c,d", "e\nf", "g\r\nh", "i\rj", "k\r", '""', '"', "\\", '\\"', "#l", "NA", "é", "﻿", "\0"]
+    names = [" a ", 'say "b"', "c,d", "e\nf", "g\r\nh", "i\rj", "k\r"]
+    names += ['""', '"', "\\", '\\"', "#l", "NA", "e\u0301", "\ufeff", "\0"]
     speeds = [0.1 + 0.2, 5e-324, -math.inf, 1.7976931348623157e308] * 4
     rows = [reading(n, name=name, current_speed=speed) for n, (name, speed) in enumerate(zip(names, speeds))]
     land(tmp_path, "traffic_batches", [*rows, reading(99, name="", current_speed=math.nan)])
@@ -88,7 +89,9 @@ def two_roads(tmp_path):
     for service in SERVICES:
         land(tmp_path, service.table, [])
     nodes = {"lat_snode": 10.8, "long_snode": 106.7, "lat_enode": 10.81, "long_enode": 106.7}
-    land(tmp_path, "roads", [{"road_id": 1, "street_name": "Đường A", **nodes}, {"road_id": 2, **nodes}, {"road_id": 3}])
+    land(
+        tmp_path, "roads", [{"road_id": 1, "street_name": "Đường A", **nodes}, {"road_id": 2, **nodes}, {"road_id": 3}]
+    )
     return tmp_path
 
 
@@ -97,12 +100,19 @@ def collect(spark, data, **options):
 
 
 def test_a_record_falls_back_on_defaults_and_ignores_points_without_speed_replies(spark, two_roads):
-    speeds = [flow(currentSpeed=10, freeFlowSpeed=20, frc="FRC1"), flow(currentSpeed=30, frc="FRC2"), flow(freeFlowSpeed=80)]
+    speeds = [
+        flow(currentSpeed=10, freeFlowSpeed=20, frc="FRC1"),
+        flow(currentSpeed=30, frc="FRC2"),
+        flow(freeFlowSpeed=80),
+    ]
     others = [reply(10, flow(currentSpeed=0), road_id=2, point_idx=0), reply(11, flow(currentSpeed=99))]
     land(two_roads, "flow_replies", [*map(reply, range(3), speeds), *others])
     names = {0: "b", 1: "a", 3: "b"}
-    land(two_roads, "geocode_replies", [reply(n, {"addresses": [{"address": {"streetName": names[n]}}]}) for n in names])
-    land(two_roads, "incident_replies", [reply(0, {"incidents": [{"geometry": {"type": "Point", "coordinates": [106.7, 10.813]}}]})])
+    land(
+        two_roads, "geocode_replies", [reply(n, {"addresses": [{"address": {"streetName": names[n]}}]}) for n in names]
+    )
+    beside_last_point = {"geometry": {"type": "Point", "coordinates": [106.7, 10.813]}}
+    land(two_roads, "incident_replies", [reply(0, {"incidents": [beside_last_point]})])
 
     snapshot = collection.segment_snapshot(spark, str(two_roads), str(two_roads / "out"))
     assert_rows(
@@ -131,10 +141,15 @@ def test_a_rerun_changes_nothing_and_a_revised_record_replaces_its_earlier_self(
     assert_same_table(collect(spark, two_roads), first)
 
     land(two_roads, "attribute_replies", [reply(0, {"route": {"properties": {"id": "s"}}})])
+    land(two_roads, "traffic_batches", [reading(4, batch_seq=2, segment_id="s"), reading(5, batch_seq=2)])
     revised = collect(spark, two_roads)
-    assert_rows(revised.select("segment_id", "is_new"), [("s", True), (None, True), (None, False), (None, False)])
-    exported = [row for path in (two_roads / "out" / "collected_history_csv").glob("*.csv") for row in csv.DictReader(path.open())]
-    assert sorted(row["LOS"] for row in exported) == ["", "", "A", "A"]
+    assert_rows(revised.select("segment_id", "is_new"), [("s", True), (None, True), *[(None, False)] * 3])
+    exported = [
+        row
+        for path in (two_roads / "out" / "collected_history_csv").glob("*.csv")
+        for row in csv.DictReader(path.open())
+    ]
+    assert sorted(row["LOS"] for row in exported) == ["", "", "", "A", "A"]
 
 
 def test_the_road_list_may_be_a_csv_without_ids(spark, two_roads):

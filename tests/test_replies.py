@@ -54,7 +54,12 @@ def test_members_of_the_wrong_type_are_null_and_the_newest_usable_reply_wins(spa
     land(tmp_path, "flow_replies", replies)
     assert_rows(
         ingest.flow_ingest(spark, str(tmp_path)).drop("snapshot_ts", "road_id", "point_idx"),
-        [(1, None, None, None, None), (2, None, None, None, None), (3, 0.0, None, 2.5, "FRC1"), (5, 20.0, None, None, None)],
+        [
+            (1, None, None, None, None),
+            (2, None, None, None, None),
+            (3, 0.0, None, 2.5, "FRC1"),
+            (5, 20.0, None, None, None),
+        ],
     )
 
 
@@ -62,9 +67,16 @@ def test_a_street_name_comes_from_the_first_address_under_any_status(spark, tmp_
     def addresses(*names) -> dict:
         return {"addresses": [{"address": {"streetName": name}} for name in names]}
 
-    replies = [reply(1, addresses(" "), 500), reply(2, addresses("", "b")), reply(3, addresses(5)), reply(4, addresses())]
+    replies = [
+        reply(1, addresses(" "), 500),
+        reply(2, addresses("", "b")),
+        reply(3, addresses(5)),
+        reply(4, addresses()),
+    ]
     land(tmp_path, "geocode_replies", [*replies, reply(5, addresses("Đường A", "b"), None)])
-    assert_rows(ingest.geocode_ingest(spark, str(tmp_path)).select("reply_id", "geocoded_name"), [(1, " "), (5, "Đường A")])
+    assert_rows(
+        ingest.geocode_ingest(spark, str(tmp_path)).select("reply_id", "geocoded_name"), [(1, " "), (5, "Đường A")]
+    )
 
 
 def test_attributes_fail_one_by_one(spark, tmp_path):
@@ -93,7 +105,10 @@ def test_odd_positions_are_skipped_without_renumbering(spark, tmp_path):
     entries = [
         {"geometry": {"type": "LineString", "coordinates": line}, "properties": {"timeValidity": "present"}},
         "nonsense",
-        {"geometry": {"type": "Point", "coordinates": [1, 2]}, "properties": {"iconCategory": 1.5, "events": [1, None]}},
+        {
+            "geometry": {"type": "Point", "coordinates": [1, 2]},
+            "properties": {"iconCategory": 1.5, "events": [1, None]},
+        },
         {"geometry": {"type": "MultiPoint", "coordinates": [[1, 2]]}, "properties": {"iconCategory": 3, "events": {}}},
     ]
     land(tmp_path, "incident_replies", [reply(1, {"incidents": entries})] * 2)
@@ -110,8 +125,18 @@ def test_odd_positions_are_skipped_without_renumbering(spark, tmp_path):
 
 
 def test_weather_takes_the_first_element_of_real_lists(spark, tmp_path):
-    daily = {"weathercode": [61, 3], "uv_index_max": 7.5, "precipitation_sum": [], "sunrise": [5], "time": ["2025-11-07"]}
-    bodies = [({"daily": daily, "daily_units": {"sunrise": "iso8601", "time": ""}}, 304), ({"error": 1}, 200), ({}, 200)]
+    daily = {
+        "weathercode": [61, 3],
+        "uv_index_max": 7.5,
+        "precipitation_sum": [],
+        "sunrise": [5],
+        "time": ["2025-11-07"],
+    }
+    bodies = [
+        ({"daily": daily, "daily_units": {"sunrise": "iso8601", "time": ""}}, 304),
+        ({"error": 1}, 200),
+        ({}, 200),
+    ]
     key = {"longitude_lookup": 106.7, "weather_date": RUN.date()}
     land(tmp_path, "weather_replies", [reply(n, *case, latitude_lookup=n, **key) for n, case in enumerate(bodies)])
     assert_rows(
@@ -123,7 +148,14 @@ def test_weather_takes_the_first_element_of_real_lists(spark, tmp_path):
 def test_health_report_counts_deliveries_and_replies(spark, tmp_path):
     for service in SERVICES:
         land(tmp_path, service.table, [])
-    bodies = [reply(1, "{ }"), reply(2, "[]"), reply(3, {"a": 1}), reply(3, {"a": 1}), reply(4, "{}", 429), reply(5, "", None)]
+    bodies = [
+        reply(1, "{ }"),
+        reply(2, "[]"),
+        reply(3, {"a": 1}),
+        reply(3, {"a": 1}),
+        reply(4, "{}", 429),
+        reply(5, "", None),
+    ]
     land(tmp_path, "way_replies", bodies)
     assert_rows(
         ingest.reply_health_report(spark, str(tmp_path)).drop("service", "received_date"),

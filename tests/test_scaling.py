@@ -16,7 +16,9 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 @pytest.fixture
 def skewed(spark):
     """A table in which key 0 holds a third of the rows."""
-    return spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    return spark.range(60_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
+    )
 
 
 @pytest.mark.parametrize(

@@ -41,7 +41,9 @@ def test_stream_survives_cuts_repeats_and_a_restart(spark, tiny_data, tmp_path,
     pieces = {}
     for name in streamed:
         table = given(tiny_data, name)
-        pieces[name] = [table.take(rows) for rows in np.array_split(np.random.default_rng(0).permutation(len(table)), 3)]
+        pieces[name] = [
+            table.take(rows) for rows in np.array_split(np.random.default_rng(0).permutation(len(table)), 3)
+        ]
 
     for name in streamed:
         land(tmp_path, name, pieces[name][0])

@@ -91,7 +91,9 @@ def test_history_is_clustered_and_swept_on_all_its_numeric_columns(spark, tiny_d
     assert list(pd.read_parquet(tmp_path / "features")["feature"]) == list(scaled.columns)
     swept = frame_of(study.history_kmeans_sweep(spark, tiny_data), "k").loc[4]
     _, *expected = brute_force.scores(scaled.to_numpy(), result["cluster_id"].to_numpy())
-    assert list(swept) == approx([len(scaled), (scaled**2).to_numpy().sum(), (result["distance"] ** 2).sum(), *expected])
+    assert list(swept) == approx(
+        [len(scaled), (scaled**2).to_numpy().sum(), (result["distance"] ** 2).sum(), *expected]
+    )
 
 
 def grid_row(vectors: np.ndarray, eps: float, min_samples: int) -> tuple:
@@ -128,7 +130,10 @@ def test_soft_dbscan_lies_between_the_tight_and_the_loose_one(spark, small_data,
     assert len(set(zip(labels[core], loose[core]))) == len(set(labels[core]))
     apart = brute_force.distances(scaled.to_numpy())
     for row in np.flatnonzero(~core):
-        assert apart[row, core].min() > 0.5 if labels[row] < 0 else apart[row, core & (labels == labels[row])].min() <= 0.55
+        if labels[row] < 0:
+            assert apart[row, core].min() > 0.5
+        else:
+            assert apart[row, core & (labels == labels[row])].min() <= 0.55
 
 
 @pytest.mark.parametrize("job, recall", [(features.knn_join, 1.0), (features.approx_knn_join, 0.9)])
@@ -146,7 +151,8 @@ def test_sampled_k_distance_percentiles_are_near_their_rank(spark, small_data, s
     curve = frame_of(features.approx_k_distance_curve(spark, small_data), "percent_point")["k_distance_estimate"]
     assert list(curve.index) == list(range(1, 100)) and curve.is_monotonic_increasing
     for percent, value in curve.items():
-        assert (exact <= value + 1e-6).mean() * 100 >= percent - 3 and (exact < value - 1e-6).mean() * 100 <= percent + 3
+        assert (exact <= value + 1e-6).mean() * 100 >= percent - 3
+        assert (exact < value - 1e-6).mean() * 100 <= percent + 3
 
 
 def test_sketched_medians_split_their_column_in_half(spark, small_data, table):
@@ -158,7 +164,9 @@ def test_sketched_medians_split_their_column_in_half(spark, small_data, table):
 
 def test_estimated_silhouette_is_exact_on_a_small_table(spark, small_data, table):
     exact = by_sql(small_data, "evaluate_clustering").to_pylist()[0]
-    assert_rows(clustering.approx_silhouette(spark, small_data), [(len(table), exact["n_clusters"], exact["silhouette"])])
+    assert_rows(
+        clustering.approx_silhouette(spark, small_data), [(len(table), exact["n_clusters"], exact["silhouette"])]
+    )
 
 
 def test_the_study_gathers_reports_that_agree(spark, small_data, table, tmp_path):
@@ -225,6 +233,7 @@ def test_degenerate_tables_give_reports_without_scores(spark, tmp_path, values):
     data = tiny_study(tmp_path, values)
     assert_rows(clustering.evaluate_clustering(spark, data), [(0, None, None, None)])
     assert_rows(clustering.approx_silhouette(spark, data, sampling=Sampling()), [(len(values), 0, None)])
-    assert clustering.kmeans_clusters(spark, data).count() == clustering.dbscan_clusters(spark, data).count() == len(values)
+    for job in (clustering.kmeans_clusters, clustering.dbscan_clusters, clustering.silhouette_by_row):
+        assert job(spark, data).count() == len(values)
     numbers = study.feature_study(spark, data).where("measure = 'silhouette'")
     assert_rows(numbers.select("exact_value", "learned_value"), [(None, None)] * (7 + 8 + 32))

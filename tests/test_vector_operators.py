@@ -70,7 +70,8 @@ def test_nearest_neighbours_are_exact_across_blocks(blocks, vectors):
 
 
 def test_a_share_of_the_points_gets_exact_k_distances(blocks, vectors):
-    found = {row.row_id: row.distance for row in nearest_neighbors(blocks, 5, query_share=0.2).where("neighbor_rank = 5").collect()}
+    fifth = nearest_neighbors(blocks, 5, query_share=0.2).where("neighbor_rank = 5")
+    found = {row.row_id: row.distance for row in fifth.collect()}
     assert 120 < len(found) < 240
     assert list(found.values()) == approx(list(np.sort(brute_force.distances(vectors))[list(found), 4]))
 
@@ -93,7 +94,8 @@ def test_dbscan_matches_a_sequential_scan(blocks, vectors, scout_from_blocks):
 def test_dbscan_keeps_weighted_variants_apart(spark, vectors):
     variants, setting = [ALL_FEATURES, 0, 1], Setting(0.2, 6)
     points = with_variants(merge_equal(points_of(spark, vectors)), variants)
-    found = dbscan(Blocks.pack(points, len(vectors), variants, block_points=40), [setting], scout_from_blocks=0).collect()
+    blocks = Blocks.pack(points, len(vectors), variants, block_points=40)
+    found = dbscan(blocks, [setting], scout_from_blocks=0).collect()
     expected = {variant: expected_labels(vectors * (np.arange(3) != variant), setting)[0] for variant in variants}
     assert len(found) == 3 * 601
     assert all(row.labels[0] == expected[row.variant][row.point_id] for row in found)

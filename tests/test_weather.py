@@ -72,4 +72,6 @@ def test_lookup_estimates_on_the_given_rows(spark, small_data):
     estimates = weather.approx_weather_key_count(spark, small_data).collect()
     assert {row.weather_date: row.row_count for row in estimates} == exact.sum().to_dict()
     keys = exact.size()
-    assert all(abs(row.lookups_estimate - keys[row.weather_date]) <= max(2, keys[row.weather_date] / 20) for row in estimates)
+    assert all(
+        abs(row.lookups_estimate - keys[row.weather_date]) <= max(2, keys[row.weather_date] / 20) for row in estimates
+    )
