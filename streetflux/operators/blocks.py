@@ -36,7 +36,6 @@ BLOCK_POINTS = 768
 # These two bound the sample, and with it the table of cells that tasks receive by broadcast.
 MAX_SAMPLE = 2**19
 SAMPLES_PER_CELL = 32
-_MIN_SAMPLE = 4_096
 _BLOCKS_PER_TASK = 64
 _MAX_OPEN_PARCELS = 512
 
@@ -61,33 +60,56 @@ def _best_cut(vectors: np.ndarray) -> tuple[int, float] | None:
     return axis, min((lower + upper) / 2, np.nextafter(upper, lower))
 
 
-def _plan_cuts(sample: Rows, variants: np.ndarray, samples_per_block: float) -> Rows:
-    """A forest of cuts as parallel arrays by node, starting with one root per variant.
+def _plan_tree(sample: np.ndarray, samples_per_block: float) -> Rows:
+    """A tree of cuts with one row per node, the root first.
 
-    A node's children are at ``left`` and right after it. Nodes without children are the cells.
+    A node's two children lie ``step`` rows further on. Nodes without children are the cells, and their ``blocks``
+    are numbered from ``first_block`` so that cells close in the tree get close numbers.
     """
-    nodes = [None] * len(variants)
-    pending = [(root, sample["vector"][sample["variant"] == variant]) for root, variant in enumerate(variants)]
-    next_block = 0
+    nodes, pending, next_block = [None], [(0, sample)], 0
     while pending:
         node, vectors = pending.pop()
         if len(vectors) > max(1.5 * samples_per_block, SAMPLES_PER_CELL) and (cut := _best_cut(vectors)):
             goes_left = vectors[:, cut[0]] <= cut[1]
             pending += [(len(nodes), vectors[goes_left]), (len(nodes) + 1, vectors[~goes_left])]
-            nodes[node] = (*cut, len(nodes), 0, 0)
+            nodes[node] = (*cut, len(nodes) - node, 0, 0)
             nodes += [None, None]
         else:
             blocks = max(1, round(len(vectors) / samples_per_block))
             nodes[node] = (0, 0.0, 0, next_block, blocks)
             next_block += blocks
-    return dict(zip(("axis", "threshold", "left", "first_block", "blocks"), map(np.array, zip(*nodes))))
+    return dict(zip(("axis", "threshold", "step", "first_block", "blocks"), map(np.array, zip(*nodes))))
 
 
-def _find_cells(forest: Rows, roots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    node = roots.copy()
-    while len(moving := np.flatnonzero(forest["left"][node])):
+def _plan_forest(points: DataFrame, size: int, variants: Sequence[int], block_points: int) -> Rows:
+    """The trees of all variants end to end, by ascending ``variant``. Each is planned in a task, from a sample."""
+    share = min(1, SAMPLES_PER_CELL / block_points, MAX_SAMPLE / max(1, size * len(variants)))
+    samples_per_block = share * block_points
+
+    def plan(sample: pa.Table) -> pa.Table:
+        rows = to_rows(sample)
+        return pa.table(
+            to_batch({"variant": rows["variant"][0], "tree": _plan_tree(rows["vector"], samples_per_block)})
+        )
+
+    trees = dict.fromkeys(sorted(variants), _plan_tree(np.empty(0), samples_per_block))
+    if size > block_points:
+        drawn = points.where(f"{sql.uniform('variant', 'point_id', seed=1)} <= {sql.double(share)}")
+        planned = drawn.groupBy("variant").applyInArrow(plan, "variant BIGINT, tree BINARY").toArrow()
+        trees |= {row["variant"]: row["tree"] for row in unpacked(planned.to_batches())}
+    parts, earlier_blocks = [], 0
+    for variant, tree in trees.items():
+        shifted = tree["first_block"] + earlier_blocks
+        parts.append({**tree, "first_block": shifted, "variant": np.full(len(shifted), variant)})
+        earlier_blocks += tree["blocks"].sum()
+    return concat(parts)
+
+
+def _find_cells(forest: Rows, points: Rows) -> np.ndarray:
+    node = np.searchsorted(forest["variant"], points["variant"])
+    while len(moving := np.flatnonzero(forest["step"][node])):
         at = node[moving]
-        node[moving] = forest["left"][at] + (vectors[moving, forest["axis"][at]] > forest["threshold"][at])
+        node[moving] += forest["step"][at] + (points["vector"][moving, forest["axis"][at]] > forest["threshold"][at])
     return node
 
 
@@ -123,20 +145,20 @@ class Blocks:
 
     @classmethod
     def pack(
-        cls, points: DataFrame, size: int, variants: Sequence[int] = (ALL_FEATURES,), block_points: int = BLOCK_POINTS
+        cls,
+        points: DataFrame,
+        size: int,
+        dimensions: int,
+        variants: Sequence[int] = (ALL_FEATURES,),
+        block_points: int = BLOCK_POINTS,
     ) -> "Blocks":
         """Partition points, at most ``size`` of each variant, into compact blocks of about ``block_points``."""
-        context, roots = points.sparkSession.sparkContext, np.array(sorted(variants))
-        total = max(1, size * len(roots))
-        share = min(MAX_SAMPLE, max(_MIN_SAMPLE, total * SAMPLES_PER_CELL / block_points), total) / total
-        drawn = points.where(f"{sql.uniform('variant', 'point_id', seed=1)} <= {sql.double(share)}")
-        # Should none be drawn, any one point still tells the number of dimensions.
-        sample = to_rows(drawn.toArrow() or points.limit(1).toArrow())
-        cuts = _plan_cuts(sample, roots, share * block_points)
+        context = points.sparkSession.sparkContext
+        cuts = _plan_forest(points, size, variants, block_points)
         forest = context.broadcast(cuts)
 
         def address(rows: Rows) -> Iterator[dict]:
-            cell = _find_cells(forest.value, np.searchsorted(roots, rows["variant"]), rows["vector"])
+            cell = _find_cells(forest.value, rows)
             block = forest.value["first_block"][cell] + rows.pop("salt") % forest.value["blocks"][cell]
             yield {**rows, "cell": cell, "block": block}
 
@@ -147,7 +169,7 @@ class Blocks:
         # Blocks with close ids are close in space. Keeping them in one task lets their visitors share parcels.
         placed = addressed.selectExpr("*", f"int(block * {tasks} DIV {count}) AS task").repartitionById(tasks, "task")
         packed = placed.groupBy("task", "block").applyInArrow(_packed, BLOCK_COLUMNS)
-        return cls(materialize(packed), count, len(roots), max(1, sample["vector"].shape[1]))
+        return cls(materialize(packed), count, len(variants), dimensions)
 
     def cell_table(self, **more: str) -> Broadcast:
         """Broadcast one row per cell: its variant, its range of blocks, their common box and ``more`` aggregates."""

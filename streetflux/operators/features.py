@@ -153,5 +153,6 @@ def correlate(table: DataFrame, columns: Sequence[str], features: Sequence[Featu
 def redundant_pairs(correlations: DataFrame, threshold: float = HIGH_CORRELATION) -> DataFrame:
     """Rank the pairs of ``correlate`` whose correlation is at least ``threshold`` in size, strongest first."""
     strong = correlations.where(f"idx_a < idx_b AND abs(r) >= {sql.double(threshold)}")
+    # One partition is enough: these rows number fewer than the square of the columns, whatever the table's size.
     rank = "row_number() OVER (ORDER BY round(abs(r), 9) DESC, idx_a, idx_b)"
     return strong.selectExpr(f"{rank} AS pair_rank", "feature_a", "feature_b", "r")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
-from streetflux.functions.geodesy import earth_centred, on_globe
+from streetflux.functions.geodesy import AXES, earth_centred, on_globe
 from streetflux.operators.blocks import Blocks
 from streetflux.operators.dbscan import Setting, dbscan, named_clusters
 from streetflux.operators.frames import aggregate
@@ -26,6 +26,7 @@ def find_hotspots(
         "double(readings) AS weight",
         f"{sql.array(earth_centred('lat', 'lon').values())} AS vector",
     )
-    clustered = named_clusters(dbscan(Blocks.pack(points, sites.count()), [Setting(radius_km, min_readings)]))
+    blocks = Blocks.pack(points, sites.count(), dimensions=len(AXES))
+    clustered = named_clusters(dbscan(blocks, [Setting(radius_km, min_readings)]))
     roles = clustered.selectExpr("point_id AS site_id", "role", "label AS hotspot_id")
     return sites.join(roles, "site_id")

@@ -12,6 +12,7 @@ from streetflux.operators.kernels import Rows, concat, count_true, in_strips, sq
 _PAIRS = "row_id BIGINT, neighbor_id BIGINT, distance DOUBLE"
 # Covers the difference between two computations of one squared distance.
 _SLACK = 1 + 1e-9
+_MIN_REACH = 0.1
 
 
 def pairs_within(blocks: Blocks, eps: float) -> DataFrame:
@@ -33,42 +34,60 @@ def pairs_within(blocks: Blocks, eps: float) -> DataFrame:
     return blocks.visit(dispatch, meet, _PAIRS)
 
 
-def nearest_neighbors(blocks: Blocks, k: int, reach: float = 1.0, query_share: float = 1.0) -> DataFrame:
-    """The ``k`` nearest points of each point, itself included, with their ``neighbor_rank``.
+def _best_in_block(visitors: Rows, members: Rows, squared: np.ndarray, k: int) -> Rows:
+    """Each visitor's at most ``k`` nearest members within its bound."""
+    within = squared <= visitors["bound"][:, None] * _SLACK
+    if len(crowded := np.flatnonzero(count_true(within) > k)):
+        within[crowded] = False
+        within[crowded[:, None], np.argpartition(squared[crowded], k - 1, axis=1)[:, :k]] = True
+    rows, columns = np.divmod(np.flatnonzero(within), within.shape[1])
+    return {
+        "row_id": visitors["point_id"][rows],
+        "neighbor_id": members["point_id"][columns],
+        "distance": np.linalg.norm(visitors["vector"][rows] - members["vector"][columns], axis=1),
+        "reach": visitors["reach"][rows],
+    }
 
-    A point's own block bounds its k-th distance, so it visits only the blocks nearer than that. A ``reach`` below
-    1 shrinks the bound, which skips the many blocks that the search barely touches at a small loss of recall.
-    With ``query_share`` below 1, only that share of the points is answered, still against all points.
+
+class NeighborSearch:
+    """The ``k`` nearest points of each point, itself included.
+
+    A point's own block bounds its k-th distance, so an exact search visits only the blocks nearer than that. A
+    *reach* below 1 shrinks the bound, which skips the many blocks that it barely touches at a small loss of recall.
     """
-    cells = blocks.cell_table()
 
-    def dispatch(block: int, variant: int, members: Rows, **_) -> Iterator[Trip]:
-        queries = take(members, np.random.default_rng(block).random(len(members["point_id"])) < query_share)
-        queries["bound"] = np.full(len(queries["point_id"]), np.inf)
-        if len(members["point_id"]) >= k:
-            for rows, squared in in_strips(queries, members):
-                queries["bound"][rows] = np.partition(squared, k - 1, axis=1)[:, k - 1]
-        limit = queries["bound"] * reach**2
-        yield [block], queries, np.ones(len(limit), bool)
-        for cell, gaps in cells_in_reach(cells.value, variant, queries["vector"], limit.max(initial=0)):
-            yield blocks_of(cell, but=block), queries, gaps < limit
-
-    def best_of(visitors: Rows, members: Rows, squared: np.ndarray) -> Rows:
-        within = squared <= visitors["bound"][:, None] * _SLACK
-        if len(crowded := np.flatnonzero(count_true(within) > k)):
-            within[crowded] = False
-            within[crowded[:, None], np.argpartition(squared[crowded], k - 1, axis=1)[:, :k]] = True
-        rows, columns = np.divmod(np.flatnonzero(within), within.shape[1])
-        return {
-            "row_id": visitors["point_id"][rows],
-            "neighbor_id": members["point_id"][columns],
-            "distance": np.linalg.norm(visitors["vector"][rows] - members["vector"][columns], axis=1),
-        }
-
-    def meet(visitors: Rows, members: Rows, **_) -> Iterator[dict]:
-        strips = in_strips(visitors, members)
-        yield concat([best_of(take(visitors, rows), members, squared) for rows, squared in strips])
-
-    candidates = blocks.visit(dispatch, meet, _PAIRS)
-    ranked = top_per_group(candidates, ["row_id"], ["distance", "neighbor_id"], k, "neighbor_rank")
-    return ranked.select("row_id", "neighbor_rank", "neighbor_id", "distance")
+    def __init__(self, blocks: Blocks, k: int):
+        self._blocks = blocks
+        self._cells = blocks.cell_table()
+        self._k = k
+
+    def _search(self, reach: float, query_share: float) -> DataFrame:
+        """The ranked neighbours, each with the least ``reach`` that finds it."""
+        cells, k = self._cells, self._k
+
+        def dispatch(block: int, variant: int, members: Rows, **_) -> Iterator[Trip]:
+            queries = take(members, np.random.default_rng(block).random(len(members["point_id"])) < query_share)
+            bound = queries["bound"] = np.full(len(queries["point_id"]), np.finfo(float).max / 2)
+            if len(members["point_id"]) >= k:
+                for rows, squared in in_strips(queries, members):
+                    bound[rows] = np.partition(squared, k - 1, axis=1)[:, k - 1]
+            yield [block], {**queries, "reach": np.zeros(len(bound))}, np.ones(len(bound), bool)
+            for cell, gaps in cells_in_reach(cells.value, variant, queries["vector"], bound.max(initial=0) * reach**2):
+                needed = np.sqrt(np.divide(gaps, bound, out=np.full(len(bound), np.inf), where=gaps < bound))
+                yield blocks_of(cell, but=block), {**queries, "reach": needed}, needed <= reach
+
+        def meet(visitors: Rows, members: Rows, **_) -> Iterator[dict]:
+            strips = in_strips(visitors, members)
+            yield concat([_best_in_block(take(visitors, rows), members, squared, k) for rows, squared in strips])
+
+        candidates = self._blocks.visit(dispatch, meet, f"{_PAIRS}, reach DOUBLE")
+        return top_per_group(candidates, ["row_id"], ["distance", "reach", "neighbor_id"], k, "neighbor_rank")
+
+    def nearest(self, reach: float = 1.0, query_share: float = 1.0) -> DataFrame:
+        """``(row_id, neighbor_rank, neighbor_id, distance)`` for a share of the points, among all points."""
+        return self._search(reach, query_share).select("row_id", "neighbor_rank", "neighbor_id", "distance")
+
+    def reach_for(self, recall: float, query_share: float) -> float:
+        """The reach that finds the share ``recall`` of the neighbours, by an exact search for a share of the points."""
+        needed = self._search(1.0, query_share).selectExpr(f"coalesce(approx_percentile(reach, {recall}), 1D)").first()
+        return max(needed[0], _MIN_REACH)

@@ -12,7 +12,7 @@ from streetflux.operators.blocks import Blocks
 from streetflux.operators.dbscan import Setting, dbscan, numbered_clusters, snap_to_grid
 from streetflux.operators.frames import aggregate, literal_rows, numbered, spread
 from streetflux.operators.kmeans import Goal, Split, fit_kmeans, with_clusters, with_labels
-from streetflux.operators.neighbors import nearest_neighbors, pairs_within
+from streetflux.operators.neighbors import NeighborSearch, pairs_within
 from streetflux.operators.points import (
     ALL_FEATURES,
     NOISE,
@@ -37,6 +37,8 @@ NEIGHBORS = 20
 TOP_FEATURES = 20
 
 _ROWS_FOR_ONE_CORE = 20_000
+# An approximate search first measures its recall on this many rows, if that is a small part of the table.
+_TUNING_ROWS = 1_000
 
 SCORES = ("silhouette", "davies_bouldin", "calinski_harabasz")
 
@@ -73,16 +75,19 @@ class Study:
         """The correlation of every ordered pair of candidate columns."""
         return prepare.correlate(self.table, prepare.candidate_columns(self.table), self.features)
 
-    def _row_blocks(self) -> Blocks:
-        return Blocks.pack(row_points(self.vectors()), self.row_count)
+    def _blocks(self, points: DataFrame, variants: Sequence[int] = (ALL_FEATURES,)) -> Blocks:
+        return Blocks.pack(with_variants(points, variants), self.row_count, self.dimensions, variants)
 
     def close_pairs(self, eps: float = EPS) -> DataFrame:
         """Every pair of rows at most ``eps`` apart."""
-        return pairs_within(self._row_blocks(), eps)
+        return pairs_within(self._blocks(row_points(self.vectors())), eps)
 
-    def neighbors(self, k: int = NEIGHBORS, reach: float = 1.0, query_share: float = 1.0) -> DataFrame:
-        """The rows' ``nearest_neighbors``; none in a table of fewer than ``k`` rows."""
-        return nearest_neighbors(self._row_blocks(), k, reach, query_share if self.row_count >= k else 0.0)
+    def neighbors(self, k: int = NEIGHBORS, recall: float = 1.0, query_share: float = 1.0) -> DataFrame:
+        """Each row's ``k`` nearest rows, about ``recall`` of them exact; nothing with fewer than ``k`` rows."""
+        search = NeighborSearch(self._blocks(row_points(self.vectors())), k)
+        worth_tuning = recall < 1 and self.row_count > 20 * _TUNING_ROWS
+        reach = search.reach_for(recall, _TUNING_ROWS / self.row_count) if worth_tuning else 1.0
+        return search.nearest(reach, query_share if self.row_count >= k else 0.0)
 
     def k_distances(self, k: int = NEIGHBORS, query_share: float = 1.0) -> DataFrame:
         """The exact ``k_distance`` of all rows, or of a share of them, from their k-th nearest row."""
@@ -113,17 +118,20 @@ class Study:
         """Each row's density ``cluster_id`` and ``role``. Rows up to ``slack`` beyond ``eps`` may count as near."""
         vectors = snap_to_grid(self.vectors(), slack / 2) if slack else self.vectors()
         points = materialize(merge_equal(row_points(vectors)))
-        clustered = dbscan(Blocks.pack(points, self.row_count), [Setting(eps + slack / 2, min_samples)])
+        clustered = dbscan(self._blocks(points), [Setting(eps + slack / 2, min_samples)])
         return back_to_rows(vectors, numbered_clusters(clustered))
 
-    def describe(self, clustered: DataFrame) -> DataFrame:
-        """Per ``cluster_id`` and feature: the number of vectors and their mean, scaled and in the feature's unit."""
-        values = clustered.selectExpr("cluster_id", "posexplode(vector) AS (place, scaled)")
-        means = aggregate(values, ["cluster_id", "place"], row_count="count(*)", mean_scaled="avg(scaled)")
-        scales = [(place, feature.name, feature.mean, feature.deviation) for place, feature in enumerate(self.features)]
-        listed = literal_rows(self.table.sparkSession, scales, "place INT, feature STRING, mean DOUBLE, unit DOUBLE")
-        return means.join(listed, "place").selectExpr(
-            "cluster_id", "feature", "row_count", "mean_scaled", "mean + mean_scaled * unit AS mean_value"
+    def describe(self, clusters: DataFrame) -> DataFrame:
+        """Per ``cluster_id`` and feature: the number of rows and their mean, scaled and in the feature's own unit."""
+        cells = sql.array(f"({sql.text(f.name)}, {f.scaled}, {f.filled})" for f in self.features)
+        typed = f"cast({cells} AS ARRAY<STRUCT<feature: STRING, scaled: DOUBLE, filled: DOUBLE>>)"
+        labelled = self.table.join(clusters.select("row_id", "cluster_id"), "row_id")
+        return aggregate(
+            labelled.selectExpr("cluster_id", f"inline({typed})"),
+            ["cluster_id", "feature"],
+            row_count="count(*)",
+            mean_scaled="avg(scaled)",
+            mean_value="avg(filled)",
         )
 
     def _per_labeling(self, parameters: Sequence[tuple], schema: str, scored: DataFrame) -> DataFrame:
@@ -144,7 +152,7 @@ class Study:
     def dbscan_grid(self, eps_values: Sequence[float], min_samples_values: Sequence[int]) -> DataFrame:
         """Cluster counts, role counts and scores for every combination of the two parameters."""
         settings = [Setting(eps, min_samples) for eps in eps_values for min_samples in min_samples_values]
-        clustered = dbscan(Blocks.pack(self.points, self.row_count), settings)
+        clustered = dbscan(self._blocks(self.points), settings)
         roles = aggregate(
             clustered.selectExpr("weight", "core", "posexplode(labels) AS (labeling, label)"),
             ["labeling"],
@@ -170,7 +178,7 @@ class Study:
 
     def drop_one_dbscan(self, eps: float = EPS, min_samples: int = STRICT_MIN_SAMPLES) -> DataFrame:
         """``rank_features`` for density clustering."""
-        blocks = Blocks.pack(with_variants(self.points, self.variants), self.row_count, self.variants)
+        blocks = self._blocks(self.points, self.variants)
         return self.rank_features(dbscan(blocks, [Setting(eps, min_samples)])).drop("inertia")
 
     def rank_features(self, labelled: DataFrame, top: int = TOP_FEATURES) -> DataFrame:
@@ -186,6 +194,7 @@ class Study:
             change = f"nullif({score}, 0D) - nullif({columns[f'base_{score}']}, 0D)"
             columns[f"delta_{score}"] = f"if(abs({change}) < 1e-9D, 0D, {change})"
         reduced = scored.where(f"variant <> {ALL_FEATURES}").selectExpr("*", *sql.aliased(columns))
+        # One row per feature is all that this window sees.
         return reduced.selectExpr(
             f"{prepare.names_of(self.features)}[int(variant)] AS feature",
             "row_number() OVER (ORDER BY round(delta_silhouette, 9) NULLS LAST, variant) AS importance_rank",

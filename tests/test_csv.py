@@ -26,6 +26,7 @@ def made_up_file(seed: int, records: int) -> str:
 
 FILES = [made_up_file(seed, 1_200 if seed == 3 else 30) for seed in range(12)]
 FILES += ["", "only,a,header\n", 'wide\n"' + 'y""\n' * 20_000 + '"']
+FILES += ["size,note\n" + '5" pipe,"two\nlines"\n6",plain\n7,8\n' * 300]
 
 
 def expected_cells() -> list[tuple]:

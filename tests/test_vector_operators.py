@@ -12,7 +12,7 @@ from streetflux.operators.features import cells_of, correlate, fit_features
 from streetflux.operators.kernels import Distances, unpacked
 from streetflux.operators.kmeans import Goal, fit_kmeans
 from streetflux.operators.medians import exact_medians
-from streetflux.operators.neighbors import nearest_neighbors, pairs_within
+from streetflux.operators.neighbors import NeighborSearch, pairs_within
 from streetflux.operators.points import ALL_FEATURES, NOISE, merge_equal, row_points, with_variants
 from streetflux.operators.scores import Sampling, Scores
 from tests import brute_force
@@ -50,7 +50,7 @@ def vectors() -> np.ndarray:
 
 @pytest.fixture(scope="module")
 def blocks(spark, vectors) -> Blocks:
-    return Blocks.pack(points_of(spark, vectors), len(vectors), block_points=25)
+    return Blocks.pack(points_of(spark, vectors), *vectors.shape, block_points=25)
 
 
 def test_a_repeated_vector_is_spread_over_bounded_blocks(blocks):
@@ -65,17 +65,26 @@ def test_radius_join_finds_each_close_pair_once(blocks, vectors):
 
 
 def test_nearest_neighbours_are_exact_across_blocks(blocks, vectors):
-    found = nearest_neighbors(blocks, 30).orderBy("row_id", "neighbor_rank").toArrow()["distance"].to_numpy()
+    found = NeighborSearch(blocks, 30).nearest().orderBy("row_id", "neighbor_rank").toArrow()["distance"].to_numpy()
     assert found.reshape(-1, 30) == approx(np.sort(brute_force.distances(vectors))[:, :30], abs=1e-12)
 
 
 def test_a_share_of_the_points_gets_exact_k_distances(blocks, vectors):
-    fifth = nearest_neighbors(blocks, 5, query_share=0.2).where("neighbor_rank = 5")
+    fifth = NeighborSearch(blocks, 5).nearest(query_share=0.2).where("neighbor_rank = 5")
     found = {row.row_id: row.distance for row in fifth.collect()}
     assert 120 < len(found) < 240
     assert list(found.values()) == approx(list(np.sort(brute_force.distances(vectors))[list(found), 4]))
 
 
+def test_a_tuned_reach_gives_about_the_recall_asked_for(spark):
+    cloud = np.random.default_rng(2).normal(size=(2_000, 6))
+    search = NeighborSearch(Blocks.pack(points_of(spark, cloud), *cloud.shape, block_points=50), 10)
+    reach = search.reach_for(0.95, query_share=0.25)
+    found = search.nearest(reach).orderBy("row_id", "neighbor_rank").toArrow()["distance"].to_numpy().reshape(-1, 10)
+    assert reach < 0.8
+    assert (found <= np.sort(brute_force.distances(cloud))[:, [9]] + 1e-9).mean() == approx(0.95, abs=0.015)
+
+
 def expected_labels(vectors: np.ndarray, setting: Setting) -> tuple[list, list]:
     numbers, core = brute_force.dbscan(vectors, *setting)
     lowest = {number: np.flatnonzero(core & (numbers == number))[0] for number in set(numbers) - {-1}}
@@ -94,7 +103,7 @@ def test_dbscan_matches_a_sequential_scan(blocks, vectors, scout_from_blocks):
 def test_dbscan_keeps_weighted_variants_apart(spark, vectors):
     variants, setting = [ALL_FEATURES, 0, 1], Setting(0.2, 6)
     points = with_variants(merge_equal(points_of(spark, vectors)), variants)
-    blocks = Blocks.pack(points, len(vectors), variants, block_points=40)
+    blocks = Blocks.pack(points, *vectors.shape, variants, block_points=40)
     found = dbscan(blocks, [setting], scout_from_blocks=0).collect()
     expected = {variant: expected_labels(vectors * (np.arange(3) != variant), setting)[0] for variant in variants}
     assert len(found) == 3 * 601
