@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
@@ -43,6 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. The cluster and its settings come from ``spark-submit`` or Spark's defaults."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("streetflux").setLevel(logging.INFO)
     job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
     result = job(build_session(), **options)
     if result_dir:

@@ -4,8 +4,6 @@ Lambdas keep these expressions the same size for any number of features. Written
 generated methods too long for the JVM to compile.
 """
 
-from streetflux.functions.sql import let, literal
-
 
 def squared_length(vector: str) -> str:
     """The sum of a vector's squares."""
@@ -15,9 +13,3 @@ def squared_length(vector: str) -> str:
 def distance(left: str, right: str) -> str:
     """The Euclidean distance between two vectors."""
     return f"sqrt({squared_length(f'zip_with({left}, {right}, (_a, _b) -> _a - _b)')})"
-
-
-def nearest_of(vector: str, centres: list[list[float]]) -> str:
-    """The place of the centre nearest to a vector, the lowest on a tie."""
-    distances = f"transform({literal(centres)}, _centre -> {distance(vector, '_centre')})"
-    return let({"_distances": distances}, "int(array_position(_distances, array_min(_distances))) - 1")

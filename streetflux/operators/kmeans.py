@@ -12,11 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streetflux.functions import sql
-from streetflux.functions.vectors import distance, nearest_of, squared_length
-from streetflux.operators.frames import aggregate, computed_once, keep_highest
-from streetflux.operators.kernels import Distances, Rows, concat, map_batches, take, to_rows
+from streetflux.functions.vectors import squared_length
+from streetflux.operators.frames import aggregate, keep_highest
+from streetflux.operators.kernels import Distances, Rows, concat, map_batches, take, to_batch, to_rows
 from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS, POINT_SCHEMA
 
 RESTARTS = 10
@@ -265,7 +266,14 @@ def with_labels(points: DataFrame, splits: Sequence[Split]) -> DataFrame:
 
 
 def with_clusters(vectors: DataFrame, anchors: np.ndarray, means: np.ndarray) -> DataFrame:
-    """Add the ``cluster_id`` of each row's nearest anchor and its ``distance`` from that cluster's mean."""
-    assigned = computed_once(vectors, cluster_id=nearest_of("vector", anchors.tolist()))
-    own_mean = f"{sql.literal(means.tolist())}[cluster_id]"
-    return assigned.selectExpr("*", f"{distance('vector', own_mean)} AS distance")
+    """Replace ``vector`` by the ``cluster_id`` of its nearest anchor and its ``distance`` from that cluster's mean."""
+
+    @F.arrow_udf("cluster_id INT, distance DOUBLE")
+    def assign(vector: pa.Array) -> pa.Array:
+        values = to_rows(pa.table({"vector": vector}))["vector"]
+        # Direct differences, so that equal vectors always agree and an exact tie goes to the lowest cluster.
+        clusters = np.argmin([np.linalg.norm(values - anchor, axis=1) for anchor in anchors], axis=0)
+        distances = np.linalg.norm(values - means[clusters], axis=1)
+        return to_batch({"cluster_id": clusters.astype(np.int32), "distance": distances}).to_struct_array()
+
+    return vectors.withColumn("assigned", assign("vector")).select(*vectors.columns, "assigned.*").drop("vector")

@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from streetflux.concurrency import side_by_side
 from streetflux.functions import sql
 from streetflux.functions.grading import congestion_index, cross_time, level_of_service
 from streetflux.functions.stamps import stamp
-from streetflux.operators.frames import aggregate, lookup_join, side_by_side
+from streetflux.operators.frames import aggregate, lookup_join
 from streetflux.operators.incidents import IncidentReach
 from streetflux.operators.roads import sample_points
 from streetflux.operators.ways import with_map_limits

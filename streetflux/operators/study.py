@@ -55,7 +55,9 @@ class Study:
         self.sampling = sampling
         self.features, self.row_count = prepare.fit_features(table)
         self.dimensions = max(1, len(self.features))
-        self.variants = [ALL_FEATURES, *range(len(self.features))]
+        # The variant without each feature. A constant feature is 0 everywhere, so leaving it out changes nothing.
+        self._without = [place if feature.deviation else ALL_FEATURES for place, feature in enumerate(self.features)]
+        self.variants = sorted({ALL_FEATURES, *self._without})
 
     def vectors(self, *keep: str) -> DataFrame:
         """``row_id``, the columns to ``keep`` and the filled, scaled ``vector`` of every row."""
@@ -173,7 +175,7 @@ class Study:
         goals = self.drop_one_goals(k)
         splits = splits or self.fit(goals)
         labelled = materialize(with_labels(self.points, [splits[goal] for goal in goals]))
-        own_label = f"array(labels[int(variant) - {ALL_FEATURES}]) AS labels"
+        own_label = f"slice(labels, int(array_position({sql.literal(self.variants)}, int(variant))), 1) AS labels"
         return self.rank_features(with_variants(labelled, self.variants).selectExpr(*POINT_COLUMNS, own_label))
 
     def drop_one_dbscan(self, eps: float = EPS, min_samples: int = STRICT_MIN_SAMPLES) -> DataFrame:
@@ -193,11 +195,13 @@ class Study:
         for score in SCORES:
             change = f"nullif({score}, 0D) - nullif({columns[f'base_{score}']}, 0D)"
             columns[f"delta_{score}"] = f"if(abs({change}) < 1e-9D, 0D, {change})"
-        reduced = scored.where(f"variant <> {ALL_FEATURES}").selectExpr("*", *sql.aliased(columns))
+        listed = [(place, feature.name, self._without[place]) for place, feature in enumerate(self.features)]
+        features = literal_rows(self.table.sparkSession, listed, "place INT, feature STRING, variant BIGINT")
+        reduced = features.join(scored, "variant").selectExpr("*", *sql.aliased(columns))
         # One row per feature is all that this window sees.
         return reduced.selectExpr(
-            f"{prepare.names_of(self.features)}[int(variant)] AS feature",
-            "row_number() OVER (ORDER BY round(delta_silhouette, 9) NULLS LAST, variant) AS importance_rank",
+            "feature",
+            "row_number() OVER (ORDER BY round(delta_silhouette, 9) NULLS LAST, place) AS importance_rank",
             "n_clusters",
             *columns,
             "inertia",

@@ -50,13 +50,14 @@ def road_attribute_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def way_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the current map ways that carry a speed limit tag. The vertices are written but not returned."""
-    return _ingest(spark, data_dir, output_dir, replies.WAY, "ways", current_ways).drop("vertices")
+    """Write the current map ways that carry a speed limit tag. All tags and vertices are written but not returned."""
+    return _ingest(spark, data_dir, output_dir, replies.WAY_WITH_TAGS, "ways", current_ways).drop("vertices", "tags")
 
 
 def incident_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one row per listing of an incident. The vertices are written but not returned."""
-    return _ingest(spark, data_dir, output_dir, replies.INCIDENT, "incidents", listed_incidents).drop("vertices")
+    """Write one row per listing of an incident. Its vertices and GeoJSON geometry are written but not returned."""
+    incidents = _ingest(spark, data_dir, output_dir, replies.INCIDENT_WITH_GEOJSON, "incidents", listed_incidents)
+    return incidents.drop("vertices", "geojson")
 
 
 def daily_weather_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

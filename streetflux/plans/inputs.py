@@ -16,7 +16,7 @@ from streetflux.operators.weather import widen
 from streetflux.session import materialize
 from streetflux.sources.csv_records import read_records, records_of_texts
 from streetflux.sources.replies import INCIDENT, WAY, WEATHER, Service, newest_answers, read_decoded, usable
-from streetflux.sources.tables import read_table
+from streetflux.sources.tables import read_as, read_table, table_path
 
 # The date given to traffic rows without a readable stamp. It is never the clock's, so that a rerun agrees.
 DEFAULT_RUN_DATE = datetime.date(2025, 11, 14)
@@ -71,9 +71,9 @@ def history_study(spark: SparkSession, data_dir: str, sampling: Sampling | None
     return Study(materialize(wide_history(spark, data_dir)), sampling)
 
 
-def traffic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the hand-edited traffic sheets."""
-    return spread(read_table(spark, data_dir, "traffic_rows"), "row_id")
+def traffic_rows(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The lines of the hand-edited traffic sheets, from their usual place or from ``path``."""
+    return spread(read_as(spark, path or table_path(data_dir, "traffic_rows"), "traffic_rows"), "row_id")
 
 
 def csv_records(spark: SparkSession, data_dir: str, csv_path: str | None, kind: str | None = None) -> DataFrame:

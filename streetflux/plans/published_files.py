@@ -8,7 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from streetflux.functions import sql
-from streetflux.operators.csv_tables import (
+from streetflux.plans import inputs
+from streetflux.session import materialize
+from streetflux.sources.csv_records import RECORD_KEY, cell_rows
+from streetflux.sources.csv_tables import (
     CITY_WEATHER_LAYOUT,
     TRAFFIC_HEADERS,
     TRAFFIC_LAYOUT,
@@ -17,9 +20,6 @@ from streetflux.operators.csv_tables import (
     records_at,
     typed_records,
 )
-from streetflux.plans import inputs
-from streetflux.session import materialize
-from streetflux.sources.csv_records import RECORD_KEY, cell_rows
 from streetflux.sources.output import Output
 
 PREVIEW_POSITIONS = {"traffic": (0, 1, 2, 3, 4, 49), "weather": (0, 1, 2, 3, 4)}

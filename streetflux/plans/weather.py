@@ -4,10 +4,11 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetflux.concurrency import side_by_side
 from streetflux.functions import sql
 from streetflux.functions.weather import WEATHER_KEY, weather_description
 from streetflux.operators import weather
-from streetflux.operators.frames import aggregate, cached, lookup_join, side_by_side
+from streetflux.operators.frames import aggregate, cached, lookup_join
 from streetflux.operators.history import CSV_NAMES
 from streetflux.operators.retries import attempts, unsettled
 from streetflux.operators.weather import ENRICHED_COLUMNS
@@ -67,14 +68,19 @@ def weather_code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_enrichment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: datetime.date = DEFAULT_RUN_DATE,
+    traffic_path: str | None = None,
 ) -> DataFrame:
     """Attach the day's weather to every located traffic row and export the informative columns as CSV.
 
-    Rows without a position go to ``unlocated_rows``. The returned rows keep all columns.
+    The rows are those of ``traffic_rows``, or of the table at ``traffic_path``. Rows without a position go to
+    ``unlocated_rows``. The returned rows keep all columns.
     """
     output = Output(spark, output_dir)
-    rows = inputs.traffic_rows(spark, data_dir)
+    rows = inputs.traffic_rows(spark, data_dir, traffic_path)
     enriched, _ = side_by_side(
         spark,
         lambda: materialize(weather.enrich(rows, inputs.answers(spark, data_dir, WEATHER), run_date, ["row_id"])),

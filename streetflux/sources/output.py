@@ -1,5 +1,6 @@
 """Where a job puts its results."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 from streetflux.session import fresh_folder
 from streetflux.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 # RFC 4180 quoting, with surrounding spaces and embedded line ends left as they are.
 _CSV_OPTIONS = {
     "header": True,
@@ -35,6 +38,7 @@ class Output:
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table, replacing an earlier one, and return what was written."""
         frame.write.mode("overwrite").parquet(self.path(name))
+        log.info("wrote %s", self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def is_complete(self, name: str) -> bool:
@@ -49,6 +53,7 @@ class Output:
         """Write UTF-8 CSV with a header, replacing an earlier export. NULL and empty text are empty fields."""
         writer = frame.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)
         writer.csv(self.path(name), emptyValue="", **_CSV_OPTIONS)
+        log.info("wrote %s", self.path(name))
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         """Read back what ``write_csv`` wrote. A header or cell that does not fit ``schema`` is an error."""

@@ -6,7 +6,7 @@ wrong type costs that member and not the reply.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +41,11 @@ def _members(names, sql_type: str = "VARIANT") -> str:
     return ", ".join(f"{sql.quoted(name)}: {sql_type}" for name in names)
 
 
+def _entries(member: str, item: str, fields: Mapping[str, str]) -> dict[str, str]:
+    """The list ``member`` of a body with each ``item``, whose place is ``entry``, read as ``fields``."""
+    return {member: f"transform(doc.{member}, ({item}, entry) -> {sql.struct(fields)})"}
+
+
 FLOW = Service(
     name="flow",
     request=POINT_KEY,
@@ -94,7 +99,7 @@ WAY = Service(
         tags: STRUCT<highway: VARIANT, maxspeed: VARIANT, name: VARIANT>,
         geometry: ARRAY<STRUCT<lat: VARIANT, lon: VARIANT>>>>""",
     has_content="doc.elements IS NOT NULL",
-    values={"elements": f"transform(doc.elements, element -> {sql.struct(_WAY)})"},
+    values=_entries("elements", "element", _WAY),
 )
 
 # GeoJSON positions are [lon, lat]. A Point is read as a line of one position.
@@ -129,9 +134,15 @@ INCIDENT = Service(
             startTime: VARIANT, endTime: VARIANT, `from`: VARIANT, `to`: VARIANT, length: VARIANT,
             delay: VARIANT, timeValidity: VARIANT, events: ARRAY<VARIANT>>>>""",
     has_content="doc.incidents IS NOT NULL",
-    values={"incidents": f"transform(doc.incidents, incident -> {sql.struct(_INCIDENT)})"},
+    values=_entries("incidents", "incident", _INCIDENT),
 )
 
+# The ingested tables also keep every tag and every kind of geometry, which no other job needs to carry around.
+_TAGS = "try_variant_get(enclosed, concat('$[0].elements[', entry, '].tags'), 'MAP<STRING, STRING>')"
+_GEOJSON = "to_json(try_variant_get(enclosed, concat('$[0].incidents[', entry, '].geometry')))"
+WAY_WITH_TAGS = replace(WAY, values=_entries("elements", "element", {**_WAY, "tags": _TAGS}))
+INCIDENT_WITH_GEOJSON = replace(INCIDENT, values=_entries("incidents", "incident", {**_INCIDENT, "geojson": _GEOJSON}))
+
 
 def _daily_values() -> dict[str, str]:
     readers = {"INT": json.integer, "DOUBLE": json.number, "STRING": json.string}

@@ -35,16 +35,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
-    """Read a table against its declared schema; columns align by name and those a file lacks are NULL.
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet against the schema of the table ``name``; columns align by name and those a file lacks are NULL.
 
-    The wide table of the study declares none, because its features are whatever numeric columns it has.
-    An ``optional`` table that does not exist is empty.
+    The wide table of the study declares no schema, because its features are whatever numeric columns it has.
     """
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(filesystem.require(spark, path))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
+    """Read an input table. An ``optional`` one that does not exist is empty."""
     if optional and not filesystem.exists(spark, table_path(data_dir, name)):
         return no_rows(spark, StructType.fromDDL(SCHEMAS[name]))
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(filesystem.require(spark, table_path(data_dir, name)))
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetflux.concurrency import side_by_side
 from streetflux.functions import sql
-from streetflux.operators.frames import aggregate, cached, keep_highest, lookup_join, side_by_side
+from streetflux.operators.frames import aggregate, cached, keep_highest, lookup_join
 from streetflux.operators.incidents import IncidentReach, current_incidents, listed_incidents
 from streetflux.operators.roads import sample_points
 from streetflux.operators.segments import GRADES_SCHEMA, ROAD_RUN, SNAPSHOT_SCHEMA, RoadNetwork, grade_roads

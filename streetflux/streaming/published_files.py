@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streetflux.operators.csv_tables import TRAFFIC_HEADERS, TRAFFIC_LAYOUT, typed_records
 from streetflux.sources.csv_records import records_of_texts
+from streetflux.sources.csv_tables import TRAFFIC_HEADERS, TRAFFIC_LAYOUT, typed_records
 from streetflux.sources.output import Output
 from streetflux.sources.tables import stream_table
 from streetflux.streaming.runner import append_once

@@ -4,9 +4,10 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetflux.concurrency import side_by_side
 from streetflux.functions.weather import WEATHER_KEY
 from streetflux.operators import weather
-from streetflux.operators.frames import cached, side_by_side, spread
+from streetflux.operators.frames import cached, spread
 from streetflux.plans import inputs
 from streetflux.plans.inputs import DEFAULT_RUN_DATE
 from streetflux.session import materialize

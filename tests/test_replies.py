@@ -95,9 +95,12 @@ def test_only_the_newest_version_of_a_way_counts(spark, tmp_path):
     newer = [way(1), way(2, kind="node"), way(2**62 + 1, maxspeed="10"), way(2**62 + 1, nodes, maxspeed="20")]
     land(tmp_path, "way_replies", [reply(1, {"elements": older}), reply(2, {"elements": newer})])
     assert_rows(
-        ingest.way_ingest(spark, str(tmp_path)).drop("highway", "way_name"),
+        ingest.way_ingest(spark, str(tmp_path), str(tmp_path / "out")).drop("highway", "way_name"),
         [(2, 1, "30", 0, None, None, None, None), (2**62 + 1, 2, "20", 2, -1.0, 1.0, 2.5, 3.0)],
     )
+    written = max(pq.read_table(tmp_path / "out" / "ways").to_pylist(), key=lambda row: row["way_id"])
+    assert dict(written["tags"]) == {"highway": "", "maxspeed": "20"}
+    assert written["vertices"] == [nodes[0], nodes[3]]
 
 
 def test_odd_positions_are_skipped_without_renumbering(spark, tmp_path):
@@ -112,8 +115,11 @@ def test_odd_positions_are_skipped_without_renumbering(spark, tmp_path):
         {"geometry": {"type": "MultiPoint", "coordinates": [[1, 2]]}, "properties": {"iconCategory": 3, "events": {}}},
     ]
     land(tmp_path, "incident_replies", [reply(1, {"incidents": entries})] * 2)
+    incidents = ingest.incident_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    written = pq.read_table(tmp_path / "out" / "incidents").sort_by("incident_idx")
+    assert json.loads(written["geojson"][3].as_py()) == entries[3]["geometry"]
     assert_rows(
-        ingest.incident_ingest(spark, str(tmp_path)).select("incident_idx", "icon_category", "event_count"),
+        incidents.select("incident_idx", "icon_category", "event_count"),
         [(0, None, 0), (1, None, 0), (2, None, 2), (3, 3, 0)],
     )
     assert_rows(
