@@ -33,9 +33,11 @@ from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS, POINT_SCHEM
 from streetflux.session import materialize
 
 BLOCK_POINTS = 768
+_SAMPLES_PER_BLOCK = 32
 # These two bound the sample, and with it the table of cells that tasks receive by broadcast.
-MAX_SAMPLE = 2**19
-SAMPLES_PER_CELL = 32
+MAX_SAMPLE = 2**20
+_MIN_SAMPLES_TO_CUT = 16
+_MAX_SAMPLES_PER_CUT = 8_192
 _BLOCKS_PER_TASK = 64
 _MAX_OPEN_PARCELS = 512
 
@@ -48,7 +50,8 @@ Trip = tuple[Iterable[int], Rows, np.ndarray]
 
 def _best_cut(vectors: np.ndarray) -> tuple[int, float] | None:
     """An axis and a threshold with few points near it that leaves both sides well filled; none for equal vectors."""
-    values, count = np.sort(vectors, axis=0), len(vectors)
+    values = np.sort(vectors[:: math.ceil(len(vectors) / _MAX_SAMPLES_PER_CUT)], axis=0)
+    count = len(values)
     below, window = np.arange(1, count), count // 30
     gaps = np.diff(values, axis=0)
     sparseness = gaps + values[np.minimum(below + window, count - 1)] - values[np.maximum(below - 1 - window, 0)]
@@ -69,7 +72,7 @@ def _plan_tree(sample: np.ndarray, samples_per_block: float) -> Rows:
     nodes, pending, next_block = [None], [(0, sample)], 0
     while pending:
         node, vectors = pending.pop()
-        if len(vectors) > max(1.5 * samples_per_block, SAMPLES_PER_CELL) and (cut := _best_cut(vectors)):
+        if len(vectors) > max(1.5 * samples_per_block, _MIN_SAMPLES_TO_CUT) and (cut := _best_cut(vectors)):
             goes_left = vectors[:, cut[0]] <= cut[1]
             pending += [(len(nodes), vectors[goes_left]), (len(nodes) + 1, vectors[~goes_left])]
             nodes[node] = (*cut, len(nodes) - node, 0, 0)
@@ -83,14 +86,13 @@ def _plan_tree(sample: np.ndarray, samples_per_block: float) -> Rows:
 
 def _plan_forest(points: DataFrame, size: int, variants: Sequence[int], block_points: int) -> Rows:
     """The trees of all variants end to end, by ascending ``variant``. Each is planned in a task, from a sample."""
-    share = min(1, SAMPLES_PER_CELL / block_points, MAX_SAMPLE / max(1, size * len(variants)))
+    share = min(1, _SAMPLES_PER_BLOCK / block_points, MAX_SAMPLE / max(1, size * len(variants)))
     samples_per_block = share * block_points
 
     def plan(sample: pa.Table) -> pa.Table:
-        rows = to_rows(sample)
-        return pa.table(
-            to_batch({"variant": rows["variant"][0], "tree": _plan_tree(rows["vector"], samples_per_block)})
-        )
+        rows = to_rows(sample.sort_by("point_id"))
+        tree = _plan_tree(rows["vector"], samples_per_block)
+        return pa.table(to_batch({"variant": rows["variant"][0], "tree": tree}))
 
     trees = dict.fromkeys(sorted(variants), _plan_tree(np.empty(0), samples_per_block))
     if size > block_points:

@@ -12,7 +12,7 @@ So the work in a dense region grows with its points and not with its pairs.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,8 @@ SCOUT_FROM_BLOCKS = 32
 SCOUTED_PARTNERS = 4
 
 _GRAPH = ["variant", "setting"]
+# The main piece of a block without core points. It sorts after every real one.
+_NO_PIECE = 2**63 - 1
 
 
 class Setting(NamedTuple):
@@ -104,7 +106,7 @@ def _pieces(blocks: Blocks, radii: _Radii) -> Blocks:
         if abroad:
             counts[np.searchsorted(ids, abroad["point_id"])] += abroad["counts"]
         core, alone = radii.is_core(counts), counts[:, radii.slot] == members["weight"][:, None]
-        piece, main = np.tile(ids[:, None], core.shape[1]), np.full(core.shape[1], NOISE)
+        piece, main = np.tile(ids[:, None], core.shape[1]), np.full(core.shape[1], _NO_PIECE)
         dense = np.flatnonzero(core.any(axis=1))
         if len(dense):
             squared = squared_distances(take(members, dense), take(members, dense))
@@ -126,49 +128,57 @@ def _pieces(blocks: Blocks, radii: _Radii) -> Blocks:
     return replace(blocks, frame=materialize(map_packed(counted, label, f"{BLOCK_COLUMNS}, main ARRAY<BIGINT>")))
 
 
-def _links(pieces: Blocks, radii: _Radii, partners: int | None = None) -> DataFrame:
+def _scouts(trips: Sequence[tuple], partners: int, random: np.random.Generator) -> Iterator[tuple]:
+    """Cut ``(blocks, wanted)`` trips down to ``partners`` blocks in all, chosen at random."""
+    ends = np.cumsum([0, *(len(targets) for targets, _ in trips)])
+    for pick in random.choice(ends[-1], min(partners, ends[-1]), replace=False):
+        trip = np.searchsorted(ends, pick, "right") - 1
+        targets, wanted = trips[trip]
+        yield [targets[pick - ends[trip]]], wanted
+
+
+def _touching(radii: _Radii, block: int, variant: int, visitors: Rows, members: Rows, **_) -> Iterator[dict]:
+    """For each setting and piece of a block, the distinct pieces and lone points of the visitors that touch it."""
+    squared = squared_distances(members, visitors)
+    adjacent = cache(lambda slot: squared <= radii.distinct[slot])
+    found = []
+    for setting in np.flatnonzero(visitors["wanted"].any(axis=0) & members["core"].any(axis=0)):
+        core, piece = members["core"][:, setting], members["piece"][:, setting]
+        for name in np.unique(piece[core]):
+            touches = adjacent(radii.slot[setting])[piece == name].any(axis=0) & visitors["wanted"][:, setting]
+            nodes, firsts = np.unique(visitors["piece"][touches, setting], return_index=True)
+            at = np.flatnonzero(touches)[firsts]
+            ends = {"home": visitors["home"][at], "node": nodes, "core": visitors["core"][at, setting]}
+            found.append({**ends, "setting": np.full(len(at), setting), "piece": np.full(len(at), name)})
+    if found:
+        yield {"variant": variant, "block": block, **concat(found)}
+
+
+def _links(pieces: Blocks, radii: _Radii, scouting: bool = False) -> DataFrame:
     """Which ``node`` of block ``home``, a piece or a lone point, touches which ``piece`` of ``block``.
 
-    The blocks' ``root`` names the component that their main piece is already known to be in. With ``partners``, a
-    block visits only that many of the blocks in reach, chosen at random.
+    The blocks' ``root`` names the component that their main piece is already known to be in. Links that this
+    implies are left out, and when ``scouting`` so are most others.
     """
-    cells = pieces.cell_table(root=sql.each("max", "root", len(radii.squared)))
+    cells = pieces.cell_table(root=sql.each("min", "root", len(radii.squared)))
 
     def dispatch(block: int, cell: int, variant: int, members: Rows, main, root, **_) -> Iterator[Trip]:
         cell_root = cells.value["root"][np.searchsorted(cells.value["cell"], cell)]
         # Settled points are in the component that their cell is listed under. All others search in full, so
         # settled ones need only look for other settled points: in another component, and from one side.
         settled = members["core"] & (members["piece"] == main) & (root == cell_root)
+        searching = members["core"] if scouting else ~members["alone"]
         trips = []
         for other, gaps in cells_in_reach(cells.value, variant, members["vector"], radii.squared.max()):
-            news = ~settled | ((other["root"] != root) & (other["cell"] > cell or partners is not None))
-            wanted = (gaps[:, None] <= radii.squared) & (other["root"] != NOISE) & ~members["alone"] & news
+            news = ~settled | ((other["root"] != root) & (other["cell"] > cell or scouting))
+            wanted = searching & news & (gaps[:, None] <= radii.squared) & (other["root"] != _NO_PIECE)
             if wanted.any():
                 trips.append((blocks_of(other), wanted))
-        if partners is not None:
-            random = np.random.default_rng(block)
-            chosen = (trips[place] for place in random.permutation(len(trips))[:partners])
-            trips = [([targets[random.integers(len(targets))]], wanted & members["core"]) for targets, wanted in chosen]
-        for targets, wanted in trips:
+        for targets, wanted in _scouts(trips, SCOUTED_PARTNERS, np.random.default_rng(block)) if scouting else trips:
             yield targets, {**members, "wanted": wanted}, wanted.any(axis=1)
 
-    def meet(block: int, variant: int, visitors: Rows, members: Rows, **_) -> Iterator[dict]:
-        squared = squared_distances(members, visitors)
-        adjacent = cache(lambda slot: squared <= radii.distinct[slot])
-        found = []
-        for setting in np.flatnonzero(visitors["wanted"].any(axis=0) & members["core"].any(axis=0)):
-            core, piece = members["core"][:, setting], members["piece"][:, setting]
-            for name in np.unique(piece[core]):
-                touches = adjacent(radii.slot[setting])[piece == name].any(axis=0) & visitors["wanted"][:, setting]
-                nodes, firsts = np.unique(visitors["piece"][touches, setting], return_index=True)
-                at = np.flatnonzero(touches)[firsts]
-                ends = {"home": visitors["home"][at], "node": nodes, "core": visitors["core"][at, setting]}
-                found.append({**ends, "setting": np.full(len(at), setting), "piece": np.full(len(at), name)})
-        if found:
-            yield {"variant": variant, "block": block, **concat(found)}
-
     schema = "variant BIGINT, block BIGINT, home BIGINT, node BIGINT, core BOOLEAN, setting BIGINT, piece BIGINT"
-    return materialize(pieces.visit(dispatch, meet, schema))
+    return materialize(pieces.visit(dispatch, partial(_touching, radii), schema))
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -212,7 +222,7 @@ def dbscan(blocks: Blocks, settings: Sequence[Setting], scout_from_blocks: int =
     if blocks.count < scout_from_blocks * blocks.variants:
         links = _links(unlinked, radii)
     else:
-        scouted = _links(unlinked, radii, SCOUTED_PARTNERS)
+        scouted = _links(unlinked, radii, scouting=True)
         links = scouted.unionByName(_links(_with_known_roots(pieces, _roots(scouted)), radii))
     ends = lookup_join(links, _roots(links), [*_GRAPH, "piece"]).selectExpr(
         "setting", "coalesce(root, piece) AS root", "stack(2, home, node, block, piece) AS (block, node)"

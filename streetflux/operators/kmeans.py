@@ -2,10 +2,10 @@
 
 Every restart is seeded by greedy k-means++ (Arthur and Vassilvitskii 2007) and warmed up on a small weighted
 coreset (Bachem et al. 2018). Lloyd's iterations then run on all points: one scan moves the centres of every
-restart, and only per-cluster sums leave the tasks. A restart's course never depends on which others run with it.
+restart, and only per-cluster sums leave the tasks. A goal's result does not depend on the other goals.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from streetflux.functions import sql
 from streetflux.functions.vectors import squared_length
 from streetflux.operators.frames import aggregate, keep_highest
-from streetflux.operators.kernels import Distances, Rows, concat, map_batches, take, to_batch, to_rows
+from streetflux.operators.kernels import Rows, concat, map_batches, take, to_batch, to_rows
 from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS, POINT_SCHEMA
+from streetflux.operators.warm_start import nearest, warm_starts, weighted_members
 
 RESTARTS = 10
 SEED = 42
+# The expected size of the coreset, whatever the size of the data.
 CORESET_POINTS = 24_576
-_ROUGH_POINTS = 3_072
 MAX_ITERATIONS = 300
 # A split is final once at most this share of the rows is nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
@@ -53,72 +54,10 @@ def _kept(variant: int, dimensions: int) -> np.ndarray:
     return np.arange(dimensions) != variant
 
 
-def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The place of each vector's nearest centre. A feature that is 0 in all centres plays no part."""
-    closeness = centres @ vectors.T - (centres**2).sum(axis=1, keepdims=True) / 2
-    best, places = closeness[0], np.zeros(len(vectors), np.int64)
-    for place in range(1, len(centres)):
-        places += (closeness[place] > best) * (place - places)
-        best = np.maximum(best, closeness[place])
-    return places
-
-
-def _weighted_members(clusters: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    return (np.arange(k)[:, None] == clusters) * weights
-
-
-def _spread_seeds(distances: Distances, weights: np.ndarray, k: int, random: np.random.Generator) -> list[int]:
-    """Up to ``k`` distinct points, each the best of a few drawn by their squared distance from the earlier ones."""
-    chosen, costs = [], np.full(len(weights), np.inf)
-    while len(chosen) < k and costs.any():
-        odds = costs * weights if chosen else weights
-        tried = random.choice(len(weights), 2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
-        outcomes = np.minimum(costs, distances.squared(tried))
-        best = (outcomes @ weights).argmin()
-        chosen, costs = [*chosen, tried[best]], outcomes[best]
-    return chosen
-
-
-def _converge(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iterations in memory. The centres come back in a fixed order, so that equal results look equal."""
-    previous = -1
-    for _ in range(MAX_ITERATIONS):
-        clusters = nearest(vectors, centres)
-        members = _weighted_members(clusters, weights, len(centres))
-        members = members[members.any(axis=1)]
-        centres = members @ vectors / members.sum(axis=1, keepdims=True)
-        if weights @ (clusters != previous) <= SETTLED_SHARE / 2 * weights.sum():
-            break
-        previous = clusters
-    return centres[np.lexsort(centres.T)]
-
-
-def _importance(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    energy = weights * np.einsum("ij,ij->i", vectors, vectors)
-    return weights / weights.sum() + energy / (energy.sum() or 1)
-
-
-def _distinct(results: Iterable[np.ndarray]) -> list[np.ndarray]:
-    return list({centres.round(9).tobytes(): centres for centres in results}.values())
-
-
-def _warm_starts(vectors: np.ndarray, weights: np.ndarray, k: int, restarts: int, random: np.random.Generator) -> list:
-    """The distinct results of k-means on a coreset. Each does its many early steps on an even smaller draw from it."""
-    distances = Distances(vectors, vectors)
-    chances = np.minimum(1, _ROUGH_POINTS / 2 * _importance(vectors, weights))
-    drawn = random.random(len(weights)) < chances
-    rough = []
-    for _ in range(restarts):
-        seeds = _spread_seeds(distances, weights, k, random)
-        # The seeds always take part, so that none is left without a point.
-        odds = np.where(drawn, chances, np.inf)
-        odds[seeds] = 1
-        rough.append(_converge(vectors[odds <= 1], (weights / odds)[odds <= 1], vectors[seeds]))
-    return _distinct(_converge(vectors, weights, centres) for centres in _distinct(rough))
-
-
 @dataclass
 class _Restart:
+    """One attempt at a goal: the centres to try next, its latest split, and the inertia that its last step saved."""
+
     goal: Goal
     centres: np.ndarray
     split: Split | None = None
@@ -145,7 +84,7 @@ def _seed(points: DataFrame, goals: Sequence[Goal], restarts: int, seed: int, co
         rows = to_rows(table.sort_by("point_id"))
         k, variant = goals[rows["goal"][0]]
         vectors = np.asfortranarray(rows["vector"] * _kept(variant, rows["vector"].shape[1]))
-        starts = _warm_starts(vectors, rows["weight"], k, restarts, np.random.default_rng([seed, k, variant + 1]))
+        starts = warm_starts(vectors, rows["weight"], k, restarts, np.random.default_rng([seed, k, variant + 1]))
         return pa.table({"goal": rows["goal"][:1], "starts": [[centres.tolist() for centres in starts]]})
 
     by_goal = coreset.repartitionById(len(goals), "goal").groupBy("goal")
@@ -162,7 +101,7 @@ def _cluster_sums(points: DataFrame, active: Sequence[_Restart]) -> Rows:
         for place, (variant, centres, earlier) in enumerate(steps):
             clusters = nearest(rows["vector"], centres)
             moved = clusters != (-1 if earlier is None else nearest(rows["vector"], earlier))
-            members = _weighted_members(clusters, rows["weight"], len(centres))
+            members = weighted_members(clusters, rows["weight"], len(centres))
             offsets = rows["vector"] - centres[clusters]
             offsets[:, ~_kept(variant, centres.shape[1])] = 0
             part = {
@@ -220,12 +159,16 @@ def _grow(points: DataFrame, short: Sequence[_Restart]) -> None:
             run.centres, run.split = np.vstack([run.centres, found.vector]), None
 
 
-def _contenders(runs: Sequence[_Restart]) -> list[_Restart]:
+def _best_splits(runs: Sequence[_Restart]) -> dict[Goal, Split]:
     best = {}
-    for run in runs:
-        if run.split:
-            best[run.goal] = min(best.get(run.goal, np.inf), run.split.inertia)
-    return [run for run in runs if not run.split or run.split.inertia - _CATCH_UP_STEPS * run.gain <= best[run.goal]]
+    for run in sorted(runs, key=lambda run: run.split.inertia):
+        best.setdefault(run.goal, run.split)
+    return best
+
+
+def _contenders(runs: Sequence[_Restart]) -> list[_Restart]:
+    best = _best_splits(runs)
+    return [run for run in runs if run.split.inertia - _CATCH_UP_STEPS * run.gain <= best[run.goal].inertia]
 
 
 def fit_kmeans(
@@ -252,7 +195,7 @@ def fit_kmeans(
         for place, run in enumerate(active):
             _step(run, take(sums, sums["run"] == place))
         runs = _contenders(runs)
-    return {run.goal: run.split for run in sorted(runs, key=lambda run: -run.split.inertia)}
+    return _best_splits(runs)
 
 
 def with_labels(points: DataFrame, splits: Sequence[Split]) -> DataFrame:

@@ -1,0 +1,76 @@
+"""Starting centres for k-means, found inside one task on a weighted coreset of bounded size."""
+
+from collections.abc import Iterable
+
+import numpy as np
+
+from streetflux.operators.kernels import Distances
+
+_ROUGH_POINTS = 3_072
+_MAX_STEPS = 300
+# Steps end once at most this share of the weight changes its cluster.
+_MOVING_SHARE = 0.0025
+
+
+def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The place of each vector's nearest centre. A feature that is 0 in all centres plays no part."""
+    closeness = centres @ vectors.T - (centres**2).sum(axis=1, keepdims=True) / 2
+    best, places = closeness[0], np.zeros(len(vectors), np.int64)
+    for place in range(1, len(centres)):
+        places += (closeness[place] > best) * (place - places)
+        best = np.maximum(best, closeness[place])
+    return places
+
+
+def weighted_members(clusters: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    return (np.arange(k)[:, None] == clusters) * weights
+
+
+def _spread_seeds(distances: Distances, weights: np.ndarray, k: int, random: np.random.Generator) -> list[int]:
+    """Up to ``k`` distinct points, each the best of a few drawn by their squared distance from the earlier ones."""
+    chosen, costs = [], np.full(len(weights), np.inf)
+    while len(chosen) < k and costs.any():
+        odds = costs * weights if chosen else weights
+        tried = random.choice(len(weights), 2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
+        outcomes = np.minimum(costs, distances.squared(tried))
+        best = (outcomes @ weights).argmin()
+        chosen, costs = [*chosen, tried[best]], outcomes[best]
+    return chosen
+
+
+def _converge(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iterations in memory. The centres come back in a fixed order, so that equal results look equal."""
+    previous = -1
+    for _ in range(_MAX_STEPS):
+        clusters = nearest(vectors, centres)
+        members = weighted_members(clusters, weights, len(centres))
+        members = members[members.any(axis=1)]
+        centres = members @ vectors / members.sum(axis=1, keepdims=True)
+        if weights @ (clusters != previous) <= _MOVING_SHARE * weights.sum():
+            break
+        previous = clusters
+    return centres[np.lexsort(centres.T)]
+
+
+def _importance(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    energy = weights * np.einsum("ij,ij->i", vectors, vectors)
+    return weights / weights.sum() + energy / (energy.sum() or 1)
+
+
+def _distinct(results: Iterable[np.ndarray]) -> list[np.ndarray]:
+    return list({centres.round(9).tobytes(): centres for centres in results}.values())
+
+
+def warm_starts(vectors: np.ndarray, weights: np.ndarray, k: int, restarts: int, random: np.random.Generator) -> list:
+    """The distinct results of k-means on a coreset. Each does its many early steps on an even smaller draw from it."""
+    distances = Distances(vectors, vectors)
+    chances = np.minimum(1, _ROUGH_POINTS / 2 * _importance(vectors, weights))
+    drawn_weights = (random.random(len(weights)) < chances) * weights / chances
+    rough = []
+    for _ in range(restarts):
+        seeds = _spread_seeds(distances, weights, k, random)
+        # The seeds always take part, so that none is left without a point.
+        shares = drawn_weights.copy()
+        shares[seeds] = weights[seeds]
+        rough.append(_converge(vectors[shares > 0], shares[shares > 0], vectors[seeds]))
+    return _distinct(_converge(vectors, weights, centres) for centres in _distinct(rough))

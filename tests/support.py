@@ -42,7 +42,8 @@ def by_sql(data_dir: str | Path, name: str) -> pa.Table:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
+    doubles = [value + 0.0 for value in row if isinstance(value, float)]
+    return exact, [f"{value:.7g}" for value in doubles], [value for value in doubles if not math.isnan(value)]
 
 
 def _same(left, right) -> bool:
