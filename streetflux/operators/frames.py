@@ -71,9 +71,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     Spark leaves a skewed join alone if one side, or the next step, relies on being partitioned by the join
     columns, as it does right after an aggregate. Joining on a struct of them rules that out. NULL keys match.
     """
-    packed = sql.struct({key: key for key in keys})
-    lookup = lookup.selectExpr(f"{packed} AS _lookup_key", *(name for name in lookup.columns if name not in keys))
-    return facts.join(lookup, F.expr(f"{packed} = _lookup_key"), how).drop("_lookup_key")
+    packed = sql.struct({key: sql.quoted(key) for key in keys})
+    values = (sql.quoted(name) for name in lookup.columns if name not in keys)
+    keyed, same_key = lookup.selectExpr(f"{packed} AS _lookup_key", *values), F.expr(f"{packed} = _lookup_key")
+    if how != "inner":
+        return facts.join(keyed, same_key, how).drop("_lookup_key")
+    # In a true inner join Spark may broadcast the facts, judging by how small they are in their compressed files.
+    joined = computed_once(facts.join(keyed, same_key, "left"), _matched="_lookup_key IS NOT NULL")
+    return joined.where("_matched").drop("_lookup_key", "_matched")
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:

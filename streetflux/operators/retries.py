@@ -17,5 +17,5 @@ def attempts(decoded: DataFrame, request: Sequence[str]) -> DataFrame:
 
 def unsettled(expected: DataFrame, attempted: DataFrame, request: Sequence[str]) -> DataFrame:
     """The ``expected`` requests that no attempt settled, with ``tries`` and ``last_status``."""
-    open_requests = expected.join(attempted, list(request), "left").where("settled IS NOT TRUE")
+    open_requests = expected.join(attempted.hint("merge"), list(request), "left").where("settled IS NOT TRUE")
     return open_requests.selectExpr(*expected.columns, "coalesce(tries, 0) AS tries", "last_status")

@@ -27,7 +27,7 @@ _MIN_TILE_DISTANCES = 4_000_000
 MAX_BROADCAST_VALUES = 2_000_000
 # Sized so that one slab of distances stays in a core's cache.
 _SLAB_POINTS = 288
-_MAX_OPEN_SUMS = 2**22
+_MAX_OPEN_SUMS = 2**23
 # In standard units, a distance this small is the rounding error of a mean.
 _COINCIDENT = 1e-12
 
@@ -112,12 +112,30 @@ def _member_patterns(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     return present, members[firsts], pattern_of
 
 
+def _distance_sums(queries: Rows, others: Rows, slabs: list[tuple], group_count: int) -> np.ndarray:
+    """The weighted sums of distances, groups by queries. Between the same rows, each pair is measured once."""
+    distances, mirrored = Distances(others["vector"], queries["vector"]), queries is others
+    sums = np.zeros((group_count, len(queries["weight"])))
+
+    def add(slab: int, apart: np.ndarray, columns: slice) -> None:
+        rows, present, patterns, pattern_of = slabs[slab]
+        sums[present, columns] += ((patterns * others["weight"][rows]) @ apart)[pattern_of]
+
+    for place, columns in enumerate(slices(sums.shape[1], _SLAB_POINTS)):
+        for slab, (rows, *_) in enumerate(slabs[: place + 1] if mirrored else slabs):
+            apart = distances.squared(rows, columns)
+            add(slab, np.sqrt(apart, out=apart), columns)
+            if mirrored and slab < place:
+                add(place, apart.T, rows)
+    return sums
+
+
 def _group_distances(complete: bool, queries: Rows, others: Rows) -> Iterator[dict]:
     """Per query, labeling and group, the ``total`` distance to the group's ``size`` rows among ``others``.
 
     If ``others`` are ``complete``, only a query's own group and its nearest other one are passed on.
     """
-    others = take(others, np.lexsort(others["labels"].T))
+    queries, others = (take(rows, np.lexsort([rows["point_id"], *rows["labels"].T])) for rows in (queries, others))
     labels, places = zip(*(np.unique(column, return_inverse=True) for column in others["labels"].T))
     bounds = np.cumsum([0, *map(len, labels)])
     groups = np.column_stack(places) + bounds[:-1]
@@ -126,13 +144,8 @@ def _group_distances(complete: bool, queries: Rows, others: Rows) -> Iterator[di
 
     for chunk in slices(len(queries["weight"]), max(_SLAB_POINTS, _MAX_OPEN_SUMS // bounds[-1])):
         asking = take(queries, chunk)
-        distances = Distances(others["vector"], asking["vector"])
-        sums = np.zeros((bounds[-1], len(asking["weight"])))
-        for rows, present, patterns, pattern_of in slabs:
-            weighted = patterns * others["weight"][rows]
-            for columns in slices(sums.shape[1], _SLAB_POINTS):
-                slab = distances.squared(rows, columns)
-                sums[present, columns] += (weighted @ np.sqrt(slab, out=slab))[pattern_of]
+        same_rows = np.array_equal(asking["point_id"], others["point_id"])
+        sums = _distance_sums(others if same_rows else asking, others, slabs, bounds[-1])
         for labeling, totals in enumerate(np.split(sums, bounds[1:-1])):
             own = labels[labeling][:, None] == asking["labels"][:, labeling]
             closest = np.where(own, np.inf, totals / sizes[labeling][:, None]).argmin(axis=0)

@@ -168,10 +168,11 @@ SERVICES = (*POINT_SERVICES, WAY, INCIDENT, WEATHER)
 _WELL_FORMED = json.is_complete_object("body", "enclosed")
 
 
-def _parsed(replies: DataFrame) -> DataFrame:
+def _parsed(replies: DataFrame, wanted: str) -> DataFrame:
+    """Add the body of each ``wanted`` reply, parsed, as ``enclosed``."""
     # JSON allows a repeated member, and the last one counts. Spark's default is to reject the whole body.
     replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return computed_once(spread(replies, "reply_id"), enclosed=json.parse_enclosed("body"))
+    return computed_once(spread(replies, "reply_id"), enclosed=json.parse_enclosed(f"if({wanted}, body, NULL)"))
 
 
 def decode(replies: DataFrame, service: Service) -> DataFrame:
@@ -179,7 +180,8 @@ def decode(replies: DataFrame, service: Service) -> DataFrame:
     rejection = f"""CASE WHEN ({service.accepted}) IS NOT TRUE THEN if(status IS NULL, 'no_answer', 'other_status')
                          WHEN NOT {_WELL_FORMED} THEN 'malformed'
                          WHEN ({service.has_content}) IS NOT TRUE THEN 'no_content' END"""
-    shaped = computed_once(_parsed(replies), doc=f"try_variant_get(enclosed, '$[0]', 'STRUCT<{service.shape}>')")
+    parsed = _parsed(replies, service.accepted)
+    shaped = computed_once(parsed, doc=f"try_variant_get(enclosed, '$[0]', 'STRUCT<{service.shape}>')")
     columns = {**service.values, "rejection": rejection}
     return shaped.selectExpr(*service.request, "reply_id", "status", *sql.aliased(columns))
 
@@ -213,4 +215,4 @@ def delivery_outcomes(replies: DataFrame) -> DataFrame:
                        WHEN NOT {_WELL_FORMED} THEN 'malformed'
                        WHEN {json.is_empty_object("body")} THEN 'empty'
                        ELSE 'ok' END"""
-    return _parsed(replies).selectExpr("*", f"{outcome} AS outcome").drop("enclosed")
+    return _parsed(replies, "status = 200").selectExpr("*", f"{outcome} AS outcome").drop("enclosed")

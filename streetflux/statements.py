@@ -1,8 +1,8 @@
 """What the jobs return, stated a second time in DuckDB SQL.
 
-These statements follow the definitions as directly as possible, comparing all pairs where that is the plainest
-way, and are meant for checking the Spark jobs on small data. A statement may read the input tables and, by name,
-any other statement in this folder.
+The statements lie in the ``sql`` folders beside the jobs. They follow the definitions as directly as possible,
+comparing all pairs where that is the plainest way, and are meant for checking the Spark jobs on small data. A
+statement may read the input tables and, by name, any other statement.
 """
 
 import re
@@ -10,8 +10,11 @@ from importlib import resources
 
 
 def _body(name: str) -> str | None:
-    file = resources.files(__name__) / f"{name}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    for package in ("plans", "streaming"):
+        file = resources.files(__package__) / package / "sql" / f"{name}.sql"
+        if file.is_file():
+            return file.read_text(encoding="utf-8")
+    return None
 
 
 def _gather(name: str, steps: dict[str, str]) -> None:

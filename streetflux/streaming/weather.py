@@ -30,7 +30,8 @@ def stream_weather_enrichment(
     rows = spread(stream_table(spark, data_dir, "traffic_rows", files_per_batch), "row_id")
 
     def enrich() -> DataFrame:
-        daily = materialize(inputs.answers(spark, data_dir, WEATHER))
+        # Decoded weather is many times larger than the files by which Spark would judge it fit to broadcast.
+        daily = materialize(inputs.answers(spark, data_dir, WEATHER)).hint("merge")
         return append_once(weather.enrich(rows, daily, run_date, ["row_id"]), output, "enriched_rows")
 
     enriched, _ = side_by_side(spark, enrich, lambda: append_once(weather.unlocated(rows), output, "skipped_rows"))

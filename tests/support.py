@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from streetflux.plans.sql import statement
 from streetflux.sources.tables import SCHEMAS
+from streetflux.statements import statement
 
 
 def land(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:

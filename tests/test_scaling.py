@@ -59,6 +59,14 @@ def test_a_hot_key_is_split_even_when_the_lookup_comes_from_an_aggregate(spark,
         assert "skew=true" in final_plan(aggregate(joined, ["key"], text="max(text)", rows="max(rows)"))
 
 
+def test_facts_are_never_broadcast_however_small_they_look(spark):
+    facts, lookup = spark.range(3), spark.range(1, 3_000_000).selectExpr("id", "id * 2 AS twice")
+    with setting(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(facts, lookup, ["id"], "inner")
+        assert "Broadcast" not in final_plan(joined)
+    assert_rows(joined, [(1, 2), (2, 4)])
+
+
 def test_hot_groups_shrink_before_the_shuffle(skewed):
     winners = final_plan(keep_highest(skewed, ["key"], ["id"]))
     assert re.search(r"Exchange hashpartitioning.*partial_max_by", winners, re.DOTALL)
