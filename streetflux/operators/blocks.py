@@ -200,16 +200,23 @@ class Blocks:
                         yield from ((int(target), visitors) for target in targets)
 
         sent = self.frame.mapInArrow(lambda rows: map(to_batch, _bundled(trips(rows))), "block BIGINT, visitors BINARY")
-        return map_packed(self.by_block(sent).join(self.frame.hint("merge"), "block"), meet, schema)
+        return map_packed(self.joined_with(self.by_block(sent)), meet, schema)
 
     def by_block(self, frame: DataFrame) -> DataFrame:
-        """Prepare rows for a join with the blocks.
+        """Partition rows for ``joined_with``.
 
-        Few blocks are little data but much work, which adaptive execution would merge into too few tasks. Larger
-        joins are left to it, so that it can split the parcels of a much-visited block.
+        Few blocks are little data but much work, which adaptive execution would merge into too few tasks, so a
+        modest number of shuffle partitions is pinned. All else is left to it, so that it can split the parcels of
+        a much-visited block.
         """
         cores = frame.sparkSession.sparkContext.defaultParallelism
-        return frame.repartition(cores, "block") if 1 < self.count <= cores * _BLOCKS_PER_TASK else frame
+        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_small = 1 < self.count <= cores * _BLOCKS_PER_TASK and partitions <= 4 * cores
+        return frame.repartition(partitions, "block") if is_small else frame
+
+    def joined_with(self, frame: DataFrame, how: str = "inner") -> DataFrame:
+        """The blocks beside the rows of ``frame`` that name them. Size estimates miss packed rows, so no broadcast."""
+        return self.frame.hint("merge").join(frame, "block", how)
 
 
 def box_of(vectors: np.ndarray) -> Rows:

@@ -124,7 +124,7 @@ def _pieces(blocks: Blocks, radii: _Radii) -> Blocks:
             "main": main[None],
         }
 
-    counted = blocks.frame.join(_counts_from_other_blocks(blocks, radii).hint("merge"), "block", "left")
+    counted = blocks.joined_with(_counts_from_other_blocks(blocks, radii), "left")
     return replace(blocks, frame=materialize(map_packed(counted, label, f"{BLOCK_COLUMNS}, main ARRAY<BIGINT>")))
 
 
@@ -194,7 +194,7 @@ def _with_known_roots(pieces: Blocks, roots: DataFrame | None) -> Blocks:
     mains = pieces.frame.selectExpr("block", "variant", "posexplode(main) AS (place, piece)")
     rooted = lookup_join(mains.selectExpr("*", "bigint(place) AS setting"), roots, [*_GRAPH, "piece"])
     known = aggregate(rooted, ["block"], root="sort_array(collect_list(struct(place, coalesce(root, piece) AS id))).id")
-    return replace(pieces, frame=materialize(pieces.by_block(known).join(pieces.frame.hint("merge"), "block")))
+    return replace(pieces, frame=materialize(pieces.joined_with(pieces.by_block(known))))
 
 
 def _apply_labels(variant: int, members: Rows, renames: Rows | None, **_) -> Iterator[dict]:
@@ -230,7 +230,7 @@ def dbscan(blocks: Blocks, settings: Sequence[Setting], scout_from_blocks: int =
     lowest = aggregate(ends, ["block", "setting", "node"], root="min(root)")
     listed = "sort_array(collect_list(struct(setting, node, root)))"
     renames = aggregate(blocks.by_block(lowest), ["block"], renames=listed)
-    renamed = pieces.frame.select("block", "variant", "members").join(renames.hint("merge"), "block", "left")
+    renamed = pieces.joined_with(renames, "left")
     return materialize(map_packed(renamed, _apply_labels, f"{POINT_SCHEMA}, core ARRAY<BOOLEAN>, labels ARRAY<BIGINT>"))
 
 

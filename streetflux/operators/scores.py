@@ -27,7 +27,9 @@ _MIN_TILE_DISTANCES = 4_000_000
 MAX_BROADCAST_VALUES = 2_000_000
 # Sized so that one slab of distances stays in a core's cache.
 _SLAB_POINTS = 288
+# The most distance sums that a tile accumulates at a time, and the most that it returns.
 _MAX_OPEN_SUMS = 2**23
+_MAX_TILE_SUMS = 2**21
 # In standard units, a distance this small is the rounding error of a mean.
 _COINCIDENT = 1e-12
 
@@ -130,26 +132,32 @@ def _distance_sums(queries: Rows, others: Rows, slabs: list[tuple], group_count:
     return sums
 
 
-def _group_distances(complete: bool, queries: Rows, others: Rows) -> Iterator[dict]:
+def _group_distances(queries: Rows, others: Rows) -> Iterator[dict]:
     """Per query, labeling and group, the ``total`` distance to the group's ``size`` rows among ``others``.
 
-    If ``others`` are ``complete``, only a query's own group and its nearest other one are passed on.
+    Of the groups that lie wholly in this tile, only a query's own and its nearest other one are passed on. All do,
+    unless ``others`` come with the true ``sizes`` of their groups.
     """
     queries, others = (take(rows, np.lexsort([rows["point_id"], *rows["labels"].T])) for rows in (queries, others))
     labels, places = zip(*(np.unique(column, return_inverse=True) for column in others["labels"].T))
     bounds = np.cumsum([0, *map(len, labels)])
     groups = np.column_stack(places) + bounds[:-1]
     sizes = [np.bincount(place, others["weight"]) for place in places]
+    is_partial = np.zeros(bounds[-1], bool)
+    if "sizes" in others:
+        is_partial[groups] = np.concatenate(sizes)[groups] != others["sizes"]
     slabs = [(part, *_member_patterns(groups[part])) for part in slices(len(groups), _SLAB_POINTS)]
 
-    for chunk in slices(len(queries["weight"]), max(_SLAB_POINTS, _MAX_OPEN_SUMS // bounds[-1])):
+    for chunk in slices(len(queries["weight"]), max(1, _MAX_OPEN_SUMS // bounds[-1])):
         asking = take(queries, chunk)
         same_rows = np.array_equal(asking["point_id"], others["point_id"])
         sums = _distance_sums(others if same_rows else asking, others, slabs, bounds[-1])
         for labeling, totals in enumerate(np.split(sums, bounds[1:-1])):
             own = labels[labeling][:, None] == asking["labels"][:, labeling]
-            closest = np.where(own, np.inf, totals / sizes[labeling][:, None]).argmin(axis=0)
-            group, query = np.nonzero(own | (np.arange(len(own))[:, None] == closest) | (not complete))
+            needed = own | is_partial[bounds[labeling] : bounds[labeling + 1], None]
+            closest = np.where(needed, np.inf, totals / sizes[labeling][:, None]).argmin(axis=0)
+            needed[closest, np.arange(len(closest))] = True
+            group, query = np.nonzero(needed)
             yield {
                 "variant": asking["variant"][query],
                 "labeling": labeling,
@@ -244,6 +252,23 @@ class Scores:
         chances = aggregate(drawn, ["variant", "point_id"], chance="max(chance)")
         return materialize(_reweighted(self.points.join(chances, ["variant", "point_id"])))
 
+    def _bundled(self, others: DataFrame) -> tuple[DataFrame, int]:
+        """Prepare rows that need several panels, and count the groups that may then span more than one.
+
+        A row's ``bundle`` is its largest small group, so that nested small groups stay whole in one panel and are
+        settled there. ``sizes`` lets a tile tell which groups it has whole.
+        """
+        key, small = ["variant", "point_id"], f"size <= {self.tile_points // 8}"
+        bundles = aggregate(
+            self._members.join(others.select(*key), key, "left_semi"),
+            key,
+            bundle=f"coalesce(max_by(label, struct(size, labeling)) FILTER (WHERE {small}), point_id)",
+            sizes="sort_array(collect_list(struct(labeling, size))).size",
+        )
+        bundled = materialize(others.hint("merge").join(bundles, key))
+        memberships = bundled.selectExpr("variant", "bundle", "posexplode(labels) AS (labeling, label)")
+        return bundled, aggregate(memberships, _GROUP, spans="min(bundle) < max(bundle)").where("spans").count()
+
     def silhouettes(self, sampling: Sampling | None = None) -> DataFrame:
         """Per point and labeling: ``own_distance``, ``other_distance`` and ``silhouette``.
 
@@ -260,13 +285,15 @@ class Scores:
             others = self._sample_of_groups(sampling.per_group)
             other_count = others.count() / variants
 
-        cores = self.points.sparkSession.sparkContext.defaultParallelism
         panels = other_count / self.tile_points
+        queries = queries.selectExpr("*", "point_id AS bundle")
+        others, spanning = self._bundled(others) if panels > 1 else (others.selectExpr("*", "0L AS bundle"), 0)
+        sums_per_query = (2 * len(self._totals) + spanning) / variants
+        cores = self.points.sparkSession.sparkContext.defaultParallelism
         to_fill_cores = min(cores / variants / max(panels, 1), query_count * other_count / _MIN_TILE_DISTANCES)
-        strips = max(query_count / self.tile_points, to_fill_cores)
+        strips = max(query_count / self.tile_points, query_count * sums_per_query / _MAX_TILE_SUMS, to_fill_cores)
         schema = f"{_GROUP_SCHEMA}, point_id BIGINT, weight DOUBLE, own BOOLEAN, total DOUBLE, size DOUBLE"
-        kernel = partial(_group_distances, panels <= 1)
-        sums = map_tiles(queries, others, ["variant"], "point_id", (variants, strips, panels), kernel, schema)
+        sums = map_tiles(queries, others, ["variant"], "bundle", (variants, strips, panels), _group_distances, schema)
         key = [*LABELING, "point_id", "weight"]
         if panels > 1:
             sums = aggregate(sums, [*key, "label", "own"], total="sum(total)", size="sum(size)")

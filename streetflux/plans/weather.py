@@ -8,7 +8,7 @@ from streetflux.concurrency import side_by_side
 from streetflux.functions import sql
 from streetflux.functions.weather import WEATHER_KEY, weather_description
 from streetflux.operators import weather
-from streetflux.operators.frames import aggregate, cached, lookup_join
+from streetflux.operators.frames import aggregate, cached, lookup_join, task_count
 from streetflux.operators.history import CSV_NAMES
 from streetflux.operators.retries import attempts, unsettled
 from streetflux.operators.weather import ENRICHED_COLUMNS
@@ -130,7 +130,7 @@ def weather_file_enrichment(
         enriched = materialize(weather.enrich(rows, inputs.answers(spark, data_dir, WEATHER), run_date, RECORD_KEY))
         output.write("unlocated_records", weather.unlocated(rows))
     if longest := enriched.selectExpr("max(record_no) + 1").first()[0]:
-        write_records(_informative_records(enriched), output.path("enriched_files"), longest)
+        write_records(_informative_records(enriched), output.path("enriched_files"), task_count(enriched), longest)
     return enriched
 
 
@@ -151,7 +151,10 @@ def traffic_weather_table(spark: SparkSession, data_dir: str, output_dir: str |
     Readings without a position go to ``unlocated_readings``.
     """
     output = Output(spark, output_dir)
-    with cached(inputs.measured_history(spark, data_dir)) as graded:
-        wide = output.write("traffic_weather", weather.widen(graded, inputs.weather_measures(spark, data_dir)))
-        output.write("unlocated_readings", graded.where(f"NOT {weather.HAS_POSITION}"))
+    graded = materialize(inputs.measured_history(spark, data_dir))
+    wide, _ = side_by_side(
+        spark,
+        lambda: output.write("traffic_weather", weather.widen(graded, inputs.weather_measures(spark, data_dir))),
+        lambda: output.write("unlocated_readings", graded.where(f"NOT {weather.HAS_POSITION}")),
+    )
     return wide

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streetflux.concurrency import side_by_side
 from streetflux.functions.weather import WEATHER_KEY
 from streetflux.operators import weather
-from streetflux.operators.frames import cached, spread
+from streetflux.operators.frames import spread
 from streetflux.plans import inputs
 from streetflux.plans.inputs import DEFAULT_RUN_DATE
 from streetflux.session import materialize
@@ -55,9 +55,9 @@ def stream_weather_requests(
 
     def enqueue(rows: DataFrame) -> None:
         needed = weather.with_lookup_key(spread(rows, "row_id"), run_date).select(*WEATHER_KEY).distinct()
-        with cached(needed.join(answered, needed.columns, "left_anti")) as unanswered:
-            if years := partitions_of(unanswered, queue.partitioning):
-                queue.append(unanswered.join(queue.read(answered.schema, years), needed.columns, "left_anti"))
+        unanswered = materialize(needed.join(answered, needed.columns, "left_anti"))
+        if years := partitions_of(unanswered, queue.partitioning):
+            queue.append(unanswered.join(queue.read(answered.schema, years), needed.columns, "left_anti"))
 
     arriving = stream_table(spark, data_dir, "traffic_rows", files_per_batch)
     for_each_increment(arriving, output, "weather_requests", enqueue)

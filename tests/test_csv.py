@@ -69,7 +69,7 @@ def test_a_missing_input_is_named(spark, tmp_path):
 
 def test_written_records_read_back_in_order(spark, tmp_path):
     records = read_records(spark, write_folder(tmp_path / "in", [FILES[3]]))
-    write_records(records, str(tmp_path / "out"), longest=1_200, records_per_part=400)
+    write_records(records, str(tmp_path / "out"), tasks=2, longest=1_200, records_per_part=400)
     parts = [list(csv.reader(path.open(newline=""))) for path in sorted((tmp_path / "out").glob("*/part-*"))]
     header, *expected = [row for row in csv.reader(io.StringIO(FILES[3].lstrip("\ufeff"), newline="")) if row]
     assert [part[0] for part in parts] == [header] * 3

@@ -136,6 +136,16 @@ def test_scores_of_several_labelings_match_brute_force(spark, vectors, limits):
     )
 
 
+def test_small_nested_groups_are_not_scattered_over_panels(spark, vectors):
+    ids = np.arange(len(vectors))
+    labelings = np.column_stack([ids // 3, ids // 9, ids // 450])
+    scores = Scores(points_of(spark, vectors, labelings), 3, tile_points=100)
+    _, spanning_groups = scores._bundled(scores.points)
+    assert spanning_groups == 2
+    expected = [(place, brute_force.scores(vectors, labels)[1]) for place, labels in enumerate(labelings.T)]
+    assert_rows(scores.mean_silhouette().select("labeling", "silhouette"), expected)
+
+
 def test_noise_is_scored_as_a_group_but_not_counted(spark):
     points = points_of(spark, np.array([[0.0], [1], [4], [6], [20]]), np.array([0, 0, 1, 1, -1]))
     row = Scores(points, 1).summary().first()
