@@ -124,3 +124,10 @@ def test_types_are_inferred_over_all_files(spark, tmp_path):
     assert table.dtypes[2:] == [("Speed", "double"), ("code", "string"), ("a.b", "double"), ("note", "double")]
     assert_rows(table, [(0, 0, 1.5, "7", None, None), (0, 1, None, "8", None, None), (1, 0, 2.0, "x", 100.0, None)])
     assert published_files.csv_scan_typed(spark, str(tmp_path), kind="weather").isEmpty()
+
+
+def test_any_header_can_be_inferred(spark, tmp_path):
+    land(tmp_path, "csv_files", [{"file_id": 1, "kind": "traffic", "csv_text": ",cells,x,_x\n1,a,2,3"}])
+    table = published_files.csv_scan_typed(spark, str(tmp_path))
+    assert table.columns[2:] == ["column_0", "cells", "x", "_x"]
+    assert_rows(table, [(1, 0, 1.0, "a", 2.0, 3.0)])

@@ -65,6 +65,15 @@ def test_an_empty_increment_gives_an_empty_table(spark, tmp_path, job):
     assert not list((tmp_path / "out").glob("*/versions"))
 
 
+def test_rows_without_a_position_are_reported_once(spark, tmp_path):
+    land(tmp_path, "weather_replies", [])
+    for row_id in (1, 2):
+        land(tmp_path, "traffic_rows", [{"row_id": row_id}, {"row_id": -row_id, "lat": "1", "lon": "2"}])
+        enriched = JOBS["stream_weather_enrichment"](spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(enriched.select("row_id", "weather_fetch_failed"), [(-1, True), (-2, True)])
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "skipped_rows")).select("row_id"), [(1,), (2,)])
+
+
 def test_a_retry_without_a_speed_withdraws_the_grade(spark, tmp_path):
     def grades_after(*replies):
         land(tmp_path, "flow_replies", replies)
