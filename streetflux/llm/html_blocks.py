@@ -19,7 +19,9 @@ _UNSHOWN = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("p pre blockquote".split())
 _SURROUNDINGS = frozenset("aside dialog footer menu nav".split())
-_CLOSED_BY_SIBLING = frozenset("a dd dt li p td th tr".split())
+# The open elements that a start tag ends, innermost first. Any block-level one also ends a paragraph.
+_ENDED_BY = {"li": ("li",), "tr": ("td", "th", "tr")}
+_ENDED_BY |= dict.fromkeys(("td", "th"), ("td", "th")) | dict.fromkeys(("dd", "dt"), ("dd", "dt"))
 
 # Words in a class, id or role that authors give to the main text, and to what surrounds it.
 _MAIN_NAMES = frozenset("article body content entry main post story text".split())
@@ -118,10 +120,9 @@ class _BlockParser(HTMLParser):
             self.end_block()
         if tag in _EMPTY:
             return
-        if is_block and self._open[-1].block_tag == "p":
-            self.handle_endtag("p")
-        if tag in _CLOSED_BY_SIBLING and tag in (self._open[-1].tag, self._open[-1].block_tag):
-            self.handle_endtag(tag)
+        for ended in ("p", *_ENDED_BY.get(tag, ())) if is_block else ():
+            if self._open[-1].block_tag == ended:
+                self.handle_endtag(ended)
         self._open.append(self._child(tag, dict(attrs)))
         self._open_tags[tag] += 1
 

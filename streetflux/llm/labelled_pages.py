@@ -89,19 +89,14 @@ class _Composer:
         bottom = self.part("bottom", self.maybe(0.5, self.links(2)) + f"<p>{self.words(3, 30)}</p>")
         often = 0 if self.markup is _FLAT else 0.6
         middle = "".join(self.random.sample([self.article() + self.maybe(often, comments), self.maybe(often, side)], 2))
-        body = [
-            self.maybe(0.6, top),
-            self.part("menu", self.links(2)),
-            self.maybe(0.6, notices[0]),
-            self.random.choice([middle, self.part("frame", middle)]),
-            self.maybe(0.3, form),
-            self.maybe(0.3, notices[1]),
-            bottom,
-        ]
-        return f"<html><body>{''.join(body)}</body></html>", "\n".join(self.main)
-
-
-def labelled_pages(pages_per_layout: int = 60, seed: int = 0) -> list[tuple[str, str]]:
+        before = self.maybe(0.6, top) + self.maybe(0.9, self.part("menu", self.links(2))) + self.maybe(0.6, notices[0])
+        after = self.maybe(0.3, form) + self.maybe(0.3, notices[1]) + bottom
+        framed = self.random.choice([middle, self.part("frame", middle)])
+        body = self.maybe(0.75, before) + framed + self.maybe(0.65, after)
+        return f"<html><body>{body}</body></html>", "\n".join(self.main)
+
+
+def labelled_pages(pages_per_layout: int = 100, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text, one block per line."""
     random, layouts = Random(seed), (_SEMANTIC, _NAMED, _ANONYMOUS, _TABLE, _FLAT)
     return [_Composer(random, markup).page() for markup in layouts for _ in range(pages_per_layout)]

@@ -15,7 +15,7 @@ from streetflux.llm.labelled_pages import labelled_pages
 
 MAX_LABELLED_PAGES = 1000
 MAX_DEPTH = 10
-MIN_LEAF_BLOCKS = 5
+MIN_LEAF_BLOCKS = 6
 
 _HTML = "make_valid_utf8(coalesce(html, '')) AS html"
 
