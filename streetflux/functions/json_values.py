@@ -1,6 +1,9 @@
 """Strictly typed access to JSON held as VARIANT: a value of another JSON type is NULL, never converted."""
 
-_END = "end of body"
+
+def _marker(body: str) -> str:
+    """Text that a body cannot be made to hold, since it changes with the body."""
+    return f"string(xxhash64({body}))"
 
 
 def parse_enclosed(body: str) -> str:
@@ -9,12 +12,12 @@ def parse_enclosed(body: str) -> str:
     Spark's parsers stop after the first value and ignore the rest. With a marker behind the body, trailing
     text either breaks the parse or displaces the marker.
     """
-    return f"""try_parse_json(concat('[', {body}, ',"{_END}"]'))"""
+    return f"""try_parse_json(concat('[', {body}, ',"', {_marker(body)}, '"]'))"""
 
 
 def is_complete_object(body: str, enclosed: str) -> str:
     """Whether a body is one JSON object and nothing else, given its ``parse_enclosed`` value."""
-    return rf"(try_variant_get({enclosed}, '$[1]', 'string') <=> '{_END}' AND {body} RLIKE r'\A\s*\{{')"
+    return rf"(try_variant_get({enclosed}, '$[1]', 'string') <=> {_marker(body)} AND {body} RLIKE r'\A\s*\{{')"
 
 
 def is_empty_object(body: str) -> str:
@@ -32,6 +35,11 @@ def integer(value: str, sql_type: str = "INT") -> str:
     return f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN try_cast({value} AS {sql_type}) END"
 
 
+def truncated(value: str) -> str:
+    """A JSON number cut toward zero, if that fits 32 bits."""
+    return f"try_cast({number(value)} AS INT)"
+
+
 def string(value: str) -> str:
     """A JSON string, with its escapes decoded."""
     return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN cast({value} AS STRING) END"

@@ -8,7 +8,7 @@ WITH newest AS (
           FROM newest)
 ), typed AS (
     SELECT reply_id, map(list(field), list({
-               'whole': TRY_CAST(regexp_extract((value)::VARCHAR, '^-?\d+$') AS INTEGER),
+               'whole': TRY_CAST(trunc(TRY_CAST((value)::VARCHAR AS DOUBLE)) AS INTEGER),
                'number': TRY_CAST((value)::VARCHAR AS DOUBLE),
                'text': if(json_type(value, '$') = 'VARCHAR', value ->> '$', NULL),
                'unit': nullif(if(json_type(unit, '$') = 'VARCHAR', unit ->> '$', NULL), '')})) AS daily

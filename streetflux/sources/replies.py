@@ -145,7 +145,7 @@ INCIDENT_WITH_GEOJSON = replace(INCIDENT, values=_entries("incidents", "incident
 
 
 def _daily_values() -> dict[str, str]:
-    readers = {"INT": json.integer, "DOUBLE": json.number, "STRING": json.string}
+    readers = {"INT": json.truncated, "DOUBLE": json.number, "STRING": json.string}
     values = {}
     for field, sql_type in DAILY_FIELDS.items():
         values[field] = readers[sql_type](f"get(doc.daily.{field}, 0)")

@@ -31,7 +31,7 @@ def test_only_complete_objects_with_content_are_usable(spark, tmp_path):
             (body, 200)
             for body in (None, "", sound[:-1], sound + "}", f"{sound},{sound}", sound + "]", f"[{sound}]", "<html>")
         ]
-        + [(sound.replace('"', "'"), 200), (sound.replace("1", "NaN"), 200)],
+        + [(sound.replace('"', "'"), 200), (sound.replace("1", "NaN"), 200), (sound + ',"end of body"] junk', 200)],
         "no_content": [(body, 200) for body in ({}, flow(), {"flowSegmentData": [1]}, {"FlowSegmentData": {"a": 1}})],
     }
     cases = list(enumerate((reason, *case) for reason, listed in unusable.items() for case in listed))
