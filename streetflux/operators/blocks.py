@@ -1,22 +1,25 @@
 """Spatial blocking: range partitioning of vectors, and a join that brings only nearby blocks together.
 
-A bounded sample decides where to cut the space into *cells*, as it does for Spark's range partitioner. Each cell's
-points are packed into *blocks* of bounded size; a cell that cannot be cut further, such as one repeated vector,
-is salted over several. A search runs in two steps. First every block works on its own members and sends those
-that still need an answer, as *visitors*, to the blocks within their reach. Then an equi-join on the block id lets
-a kernel compare each parcel of visitors with the members of one block.
+A bounded sample cuts the space into *regions*, as it does for Spark's range partitioner. Each region is then cut into
+*cells* in a task of its own, from its own sample, so cells stay small however large the data grows. A cell's points
+are packed into *blocks* of bounded size; only a cell that cannot be cut, such as one repeated vector, has several.
+
+A search runs in three steps. Every block works on its own members and sends those that still need an answer to the
+regions within their reach. Each region passes them on, as *visitors*, to the blocks of its cells within reach. Then
+an equi-join on the block id lets a kernel compare each parcel of visitors with the members of one block.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
+from streetflux.operators.cuts import UNCUT, find_leaves, plan_tree
 from streetflux.operators.frames import aggregate
 from streetflux.operators.kernels import (
     Kernel,
@@ -24,106 +27,111 @@ from streetflux.operators.kernels import (
     concat,
     map_batches,
     map_packed,
+    runs,
     take,
     to_batch,
     to_rows,
     unpacked,
 )
-from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS, POINT_SCHEMA
+from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS
 from streetflux.session import materialize
 
 BLOCK_POINTS = 768
-_SAMPLES_PER_BLOCK = 32
-# These two bound the sample, and with it the table of cells that tasks receive by broadcast.
-MAX_SAMPLE = 2**20
-_MIN_SAMPLES_TO_CUT = 16
-_MAX_SAMPLES_PER_CUT = 8_192
+MIN_REGION_BLOCKS = 128
+# This bounds all that the driver plans and broadcasts. Beyond it regions grow, and are cut as finely as ever.
+MAX_REGIONS = 2**15
+_SAMPLES_PER_PART = 32
 _BLOCKS_PER_TASK = 64
 _MAX_OPEN_PARCELS = 512
+# The id of a block or a cell is its region's id times this, plus its number there.
+_IDS_PER_REGION = 2**40
 
 # ``members`` holds the points as packed arrays, which Spark moves without converting them value by value.
 BLOCK_COLUMNS = "block BIGINT, cell BIGINT, variant BIGINT, members BINARY, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
 
 # The blocks to visit, some rows, and a mask of the rows that go.
 Trip = tuple[Iterable[int], Rows, np.ndarray]
+# A cell or a region, and the squared distance of every traveller from its box.
+Near = tuple[Rows, np.ndarray]
+
+
+class Layout(NamedTuple):
+    """The expected numbers of blocks and regions, and the number of tasks that work on them."""
+
+    blocks: int
+    regions: int
+    tasks: int
+
+    def in_regions(
+        self, parcels: DataFrame, guides: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: str
+    ) -> DataFrame:
+        """Let ``work`` stream through the rows of ``parcels``, each with the ``guide`` of its ``region``, if any.
+
+        A join would copy a guide into every row. Here a region's parcels are dealt into lanes by their ``salt``, and
+        its guide is sorted to the head of each lane.
+        """
+        lanes = math.ceil(self.tasks / self.regions)
+        copies = guides.selectExpr("region", "guide", f"explode(sequence(0L, {lanes - 1})) AS lane")
+        rows = parcels.selectExpr("*", f"pmod(salt, {lanes}) AS lane").unionByName(copies, allowMissingColumns=True)
+        dealt = rows.repartitionById(self.tasks, ((rows.region * lanes + rows.lane) % self.tasks).cast("int"))
+
+        def guided(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            current = {}
+            for row in unpacked(batches):
+                if row["guide"] is not None:
+                    current = {row["region"]: row["guide"]}
+                else:
+                    yield {**row, "guide": current.get(row["region"])}
+
+        ordered = dealt.sortWithinPartitions("region", rows.guide.isNull())
+        return ordered.mapInArrow(lambda batches: map(to_batch, work(guided(batches))), schema)
+
+
+def _sample(points: DataFrame, part_points: float) -> DataFrame:
+    """Enough points to plan parts of ``part_points``: the distinct vectors drawn, with how often as ``weight``."""
+    drawn = points.where(f"{sql.uniform('variant', 'point_id', seed=1)} <= {_SAMPLES_PER_PART / part_points}D")
+    return aggregate(drawn, ["variant", "vector"], point_id="min(point_id)", weight="count(*)")
 
 
-def _best_cut(vectors: np.ndarray) -> tuple[int, float] | None:
-    """An axis and a threshold with few points near it that leaves both sides well filled; none for equal vectors."""
-    values = np.sort(vectors[:: math.ceil(len(vectors) / _MAX_SAMPLES_PER_CUT)], axis=0)
-    count = len(values)
-    below, window = np.arange(1, count), count // 30
-    gaps = np.diff(values, axis=0)
-    sparseness = gaps + values[np.minimum(below + window, count - 1)] - values[np.maximum(below - 1 - window, 0)]
-    merit = (gaps > 0) * sparseness * ((below / count * (1 - below / count)) ** 2)[:, None]
-    if not merit.any():
-        return None
-    gap, axis = np.unravel_index(merit.argmax(), merit.shape)
-    lower, upper = values[gap : gap + 2, axis]
-    return axis, min((lower + upper) / 2, np.nextafter(upper, lower))
-
-
-def _plan_tree(sample: np.ndarray, samples_per_block: float) -> Rows:
-    """A tree of cuts with one row per node, the root first.
-
-    A node's two children lie ``step`` rows further on. Nodes without children are the cells, and their ``blocks``
-    are numbered from ``first_block`` so that cells close in the tree get close numbers.
-    """
-    nodes, pending, next_block = [None], [(0, sample)], 0
-    while pending:
-        node, vectors = pending.pop()
-        if len(vectors) > max(1.5 * samples_per_block, _MIN_SAMPLES_TO_CUT) and (cut := _best_cut(vectors)):
-            goes_left = vectors[:, cut[0]] <= cut[1]
-            pending += [(len(nodes), vectors[goes_left]), (len(nodes) + 1, vectors[~goes_left])]
-            nodes[node] = (*cut, len(nodes) - node, 0, 0)
-            nodes += [None, None]
-        else:
-            blocks = max(1, round(len(vectors) / samples_per_block))
-            nodes[node] = (0, 0.0, 0, next_block, blocks)
-            next_block += blocks
-    return dict(zip(("axis", "threshold", "step", "first_block", "blocks"), map(np.array, zip(*nodes))))
-
-
-def _plan_forest(points: DataFrame, size: int, variants: Sequence[int], block_points: int) -> Rows:
-    """The trees of all variants end to end, by ascending ``variant``. Each is planned in a task, from a sample."""
-    share = min(1, _SAMPLES_PER_BLOCK / block_points, MAX_SAMPLE / max(1, size * len(variants)))
-    samples_per_block = share * block_points
-
-    def plan(sample: pa.Table) -> pa.Table:
-        rows = to_rows(sample.sort_by("point_id"))
-        tree = _plan_tree(rows["vector"], samples_per_block)
-        return pa.table(to_batch({"variant": rows["variant"][0], "tree": tree}))
-
-    trees = dict.fromkeys(sorted(variants), _plan_tree(np.empty(0), samples_per_block))
-    if size > block_points:
-        drawn = points.where(f"{sql.uniform('variant', 'point_id', seed=1)} <= {sql.double(share)}")
-        planned = drawn.groupBy("variant").applyInArrow(plan, "variant BIGINT, tree BINARY").toArrow()
-        trees |= {row["variant"]: row["tree"] for row in unpacked(planned.to_batches())}
-    parts, earlier_blocks = [], 0
-    for variant, tree in trees.items():
-        shifted = tree["first_block"] + earlier_blocks
-        parts.append({**tree, "first_block": shifted, "variant": np.full(len(shifted), variant)})
-        earlier_blocks += tree["blocks"].sum()
-    return concat(parts)
-
-
-def _find_cells(forest: Rows, points: Rows) -> np.ndarray:
-    node = np.searchsorted(forest["variant"], points["variant"])
-    while len(moving := np.flatnonzero(forest["step"][node])):
-        at = node[moving]
-        node[moving] += forest["step"][at] + (points["vector"][moving, forest["axis"][at]] > forest["threshold"][at])
-    return node
-
-
-def _packed(points: pa.Table) -> pa.Table:
-    rows = to_rows(points.sort_by("point_id"))
-    members = {name: rows[name] for name in ("point_id", "weight", "vector")}
-    address = {name: rows[name][0] for name in ("block", "cell", "variant")}
-    return pa.table(to_batch({**address, "members": members, **box_of(rows["vector"])}))
+def _tree_of(sample: Rows, part_points: float) -> Rows:
+    sample = take(sample, np.argsort(sample["point_id"]))
+    return plan_tree(sample["vector"], sample["weight"], min(_SAMPLES_PER_PART, part_points))
+
+
+def _plan_regions(points: DataFrame, size: int, variants: Sequence[int], region_points: int) -> dict[int, Rows]:
+    """A tree per variant whose leaves are the regions, each named by its ``first_part``."""
+    sample = to_rows(_sample(points, region_points).toArrow()) if size > region_points else None
+    trees, earlier = {}, 0
+    for variant in variants:
+        tree = _tree_of(take(sample, sample["variant"] == variant), region_points) if sample else UNCUT
+        trees[variant] = {**tree, "first_part": tree["first_part"] + earlier}
+        earlier += tree["parts"].sum()
+    return trees
+
+
+def _split_by(keys: np.ndarray, rows: Rows) -> Iterator[tuple[int, Rows]]:
+    order, starts, distinct = runs(keys)
+    return ((key, take(rows, part)) for key, part in zip(distinct, np.split(order, starts[1:])))
+
+
+def _parcels_by_block(parcels: Iterator[dict]) -> Iterator[dict]:
+    for parcel in parcels:
+        tree, points = parcel["guide"] or UNCUT, parcel["points"]
+        leaves = find_leaves(tree, points["vector"])
+        points["cell"] = parcel["region"] * _IDS_PER_REGION + tree["first_part"][leaves]
+        for block, members in _split_by(points["cell"] + points.pop("salt") % tree["parts"][leaves], points):
+            yield {"block": block, "cell": members.pop("cell")[0], "variant": parcel["variant"], "members": members}
+
+
+def _packed(parcels: pa.Table) -> pa.Table:
+    first, *_ = parts = list(unpacked(parcels.drop_columns("task").to_batches()))
+    members = concat([part["members"] for part in parts])
+    members = take(members, np.argsort(members["point_id"]))
+    return pa.table(to_batch({**first, "members": members, **box_of(members["vector"])}))
 
 
 def _bundled(trips: Iterable[tuple[int, Rows]]) -> Iterator[dict]:
-    """Gather the visitors that a task's blocks send to the same block into parcels of bounded size."""
+    """Gather the visitors that a task sends to the same block into parcels of bounded size."""
     waiting: dict[int, list[Rows]] = {}
     for target, visitors in trips:
         waiting.setdefault(target, []).append(visitors)
@@ -141,7 +149,7 @@ class Blocks:
     """Points packed in ``BLOCK_COLUMNS``, with the numbers that searches plan by."""
 
     frame: DataFrame
-    count: int
+    layout: Layout
     variants: int
     dimensions: int
 
@@ -153,53 +161,82 @@ class Blocks:
         dimensions: int,
         variants: Sequence[int] = (ALL_FEATURES,),
         block_points: int = BLOCK_POINTS,
+        min_region_blocks: int = MIN_REGION_BLOCKS,
+        max_regions: int = MAX_REGIONS,
     ) -> "Blocks":
         """Partition points, at most ``size`` of each variant, into compact blocks of about ``block_points``."""
         context = points.sparkSession.sparkContext
-        cuts = _plan_forest(points, size, variants, block_points)
-        forest = context.broadcast(cuts)
-
-        def address(rows: Rows) -> Iterator[dict]:
-            cell = _find_cells(forest.value, rows)
-            block = forest.value["first_block"][cell] + rows.pop("salt") % forest.value["blocks"][cell]
-            yield {**rows, "cell": cell, "block": block}
-
-        count = int(cuts["blocks"].sum())
+        count = math.ceil(max(size, 1) / block_points) * len(variants)
+        region_blocks = math.ceil(max(min_region_blocks, math.sqrt(count), count / max_regions))
+        trees = context.broadcast(_plan_regions(points, size, variants, region_blocks * block_points))
+        regions = sum(int(tree["parts"].sum()) for tree in trees.value.values())
         tasks = max(min(count, context.defaultParallelism), math.ceil(count / _BLOCKS_PER_TASK))
-        salted = points.selectExpr(*POINT_COLUMNS, "xxhash64(point_id) AS salt")
-        addressed = map_batches(salted, address, f"{POINT_SCHEMA}, cell BIGINT, block BIGINT")
-        # Blocks with close ids are close in space. Keeping them in one task lets their visitors share parcels.
-        placed = addressed.selectExpr("*", f"int(block * {tasks} DIV {count}) AS task").repartitionById(tasks, "task")
-        packed = placed.groupBy("task", "block").applyInArrow(_packed, BLOCK_COLUMNS)
-        return cls(materialize(packed), count, len(variants), dimensions)
-
-    def cell_table(self, **more: str) -> Broadcast:
-        """Broadcast one row per cell: its variant, its range of blocks, their common box and ``more`` aggregates."""
-        cells = aggregate(
-            self.frame,
-            ["cell", "variant"],
-            first_block="min(block)",
-            last_block="max(block)",
-            low=sql.each("min", "low", self.dimensions),
-            high=sql.each("max", "high", self.dimensions),
-            **more,
-        )
-        return cells.sparkSession.sparkContext.broadcast(to_rows(cells.toArrow().sort_by("cell")))
-
-    def visit(self, dispatch: Callable[..., Iterable[Trip]], meet: Kernel, schema: str) -> DataFrame:
-        """Run ``dispatch`` on every block, then ``meet`` on each parcel of ``visitors`` with the block it is for.
-
-        Both get the columns of a block as keywords. Visitors also carry the block they come from as ``home``.
+        layout = Layout(count, regions, tasks)
+
+        def by_region(rows: Rows) -> Iterator[dict]:
+            for variant, own in _split_by(rows.pop("variant"), rows):
+                tree = trees.value[variant]
+                for region, parcel in _split_by(tree["first_part"][find_leaves(tree, own["vector"])], own):
+                    yield {"region": region, "variant": variant, "salt": parcel["salt"][0], "points": parcel}
+
+        def parcels_of(frame: DataFrame) -> DataFrame:
+            salted = frame.selectExpr(*POINT_COLUMNS, "xxhash64(point_id) AS salt")
+            return map_batches(salted, by_region, "region BIGINT, variant BIGINT, salt BIGINT, points BINARY")
+
+        def plan_cells(parcels: pa.Table) -> pa.Table:
+            sample = concat([parcel["points"] for parcel in unpacked(parcels.to_batches())])
+            return pa.table(to_batch({"region": parcels["region"][0].as_py(), "guide": _tree_of(sample, block_points)}))
+
+        samples = parcels_of(_sample(points, block_points)).groupBy("region")
+        cell_trees = samples.applyInArrow(plan_cells, "region BIGINT, guide BINARY")
+        schema = "block BIGINT, cell BIGINT, variant BIGINT, members BINARY"
+        addressed = layout.in_regions(parcels_of(points), cell_trees, _parcels_by_block, schema)
+        # Blocks with close ids are close in space, so they are kept in one task.
+        place = f"block DIV {_IDS_PER_REGION} * {count} DIV {regions} + block % {_IDS_PER_REGION}"
+        placed = addressed.selectExpr("*", f"int(({place}) * {tasks} DIV {count} % {tasks}) AS task")
+        packed = placed.repartitionById(tasks, "task").groupBy("task", "block").applyInArrow(_packed, BLOCK_COLUMNS)
+        return cls(materialize(packed), layout, len(variants), dimensions)
+
+    def _boxes(self, key: str, **more: str) -> DataFrame:
+        """Per region and ``key``, the box around its blocks and ``more`` aggregates."""
+        box = {"low": sql.each("min", "low", self.dimensions), "high": sql.each("max", "high", self.dimensions)}
+        return aggregate(self.frame, [f"cell DIV {_IDS_PER_REGION} AS region", key], **box, **more)
+
+    def visit(
+        self,
+        depart: Callable[..., Rows],
+        dispatch: Callable[[int, Rows, Iterator[Near]], Iterable[Trip]],
+        meet: Kernel,
+        schema: str,
+        **per_cell: str,
+    ) -> DataFrame:
+        """Run a search. ``depart`` and ``meet`` get the columns of a block as keywords.
+
+        ``depart`` picks a block's travellers, each with a ``vector`` and a ``squared_reach``. In every region that some
+        of them reach, ``dispatch(home, travellers, near)`` plans their trips to the cells near them, which also have
+        the ``per_cell`` aggregates of their blocks. ``meet`` then gets each parcel of ``visitors``, who carry the block
+        they come from as ``home``, with the block it is for.
         """
-
-        def trips(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Rows]]:
-            for host in unpacked(batches):
-                for targets, rows, going in dispatch(**host):
+        regions = self.frame.sparkSession.sparkContext.broadcast(to_rows(self._boxes("variant").toArrow()))
+        cells = self._boxes("cell", first_block="min(block)", last_block="max(block)", **per_cell)
+        guides = aggregate(cells, ["region"], guide=f"sort_array(collect_list(struct({', '.join(cells.columns[1:])})))")
+
+        def leave(**host) -> Iterator[dict]:
+            travellers = depart(**host)
+            for region, gaps in _in_reach(regions.value, travellers, regions.value["variant"] == host["variant"]):
+                going = take(travellers, gaps <= travellers["squared_reach"])
+                yield {"region": region["region"], "salt": host["block"], "travellers": going}
+
+        def trips(arrivals: Iterator[dict]) -> Iterator[tuple[int, Rows]]:
+            for arrival in arrivals:
+                home, travellers = arrival["salt"], arrival["travellers"]
+                for targets, rows, going in dispatch(home, travellers, _in_reach(arrival["guide"], travellers)):
                     if going.any():
-                        visitors = {**take(rows, going), "home": np.full(going.sum(), host["block"])}
+                        visitors = {**take(rows, going), "home": np.full(going.sum(), home)}
                         yield from ((int(target), visitors) for target in targets)
 
-        sent = self.frame.mapInArrow(lambda rows: map(to_batch, _bundled(trips(rows))), "block BIGINT, visitors BINARY")
+        left = map_packed(self.frame, leave, "region BIGINT, salt BIGINT, travellers BINARY")
+        sent = self.layout.in_regions(left, guides, lambda rows: _bundled(trips(rows)), "block BIGINT, visitors BINARY")
         return map_packed(self.joined_with(self.by_block(sent)), meet, schema)
 
     def by_block(self, frame: DataFrame) -> DataFrame:
@@ -211,7 +248,7 @@ class Blocks:
         """
         cores = frame.sparkSession.sparkContext.defaultParallelism
         partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_small = 1 < self.count <= cores * _BLOCKS_PER_TASK and partitions <= 4 * cores
+        is_small = 1 < self.layout.blocks <= cores * _BLOCKS_PER_TASK and partitions <= 4 * cores
         return frame.repartition(partitions, "block") if is_small else frame
 
     def joined_with(self, frame: DataFrame, how: str = "inner") -> DataFrame:
@@ -229,13 +266,15 @@ def _squared_gap(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other
     return np.einsum("ij,ij->i", gap, gap)
 
 
-def cells_in_reach(cells: Rows, variant: int, vectors: np.ndarray, squared_reach: float) -> Iterator[tuple]:
-    """Each cell that may lie within reach of ``vectors``, with the squared distance of every vector from its box."""
-    box = box_of(vectors)
-    is_near = _squared_gap(box["low"], box["high"], cells["low"], cells["high"]) <= squared_reach
-    for place in np.flatnonzero(is_near & (cells["variant"] == variant)):
-        cell = take(cells, place)
-        yield cell, _squared_gap(vectors, vectors, cell["low"], cell["high"])
+def _in_reach(boxes: Rows, travellers: Rows, allowed: np.ndarray | bool = True) -> Iterator[Near]:
+    """Each ``allowed`` box that a traveller reaches, with the squared distance of every traveller from it."""
+    vectors, reach = travellers["vector"], travellers["squared_reach"]
+    around = box_of(vectors)
+    is_near = _squared_gap(around["low"], around["high"], boxes["low"], boxes["high"]) <= reach.max(initial=0)
+    for place in np.flatnonzero(is_near & allowed):
+        box = take(boxes, place)
+        if ((gaps := _squared_gap(vectors, vectors, box["low"], box["high"])) <= reach).any():
+            yield box, gaps
 
 
 def blocks_of(cell: Rows, but: int | None = None) -> np.ndarray:

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
-from streetflux.operators.blocks import BLOCK_COLUMNS, Blocks, Trip, blocks_of, box_of, cells_in_reach
+from streetflux.operators.blocks import BLOCK_COLUMNS, Blocks, Near, Trip, blocks_of, box_of
 from streetflux.operators.components import connected_components
 from streetflux.operators.frames import aggregate, lookup_join, numbered
 from streetflux.operators.kernels import Rows, concat, count_true, in_strips, map_packed, runs, squared_distances, take
@@ -65,20 +65,20 @@ class _Radii:
 
 def _counts_from_other_blocks(blocks: Blocks, radii: _Radii) -> DataFrame:
     """``(block, abroad)``: the neighbours elsewhere of the points that their own block does not make core."""
-    cells = blocks.cell_table()
 
-    def dispatch(block: int, variant: int, members: Rows, **_) -> Iterator[Trip]:
-        counts = radii.count(members, members)
-        reach = np.where(radii.is_core(counts), -1.0, radii.squared).max(axis=1)
-        undecided, reach = take(members, reach >= 0), reach[reach >= 0]
-        for cell, gaps in cells_in_reach(cells.value, variant, undecided["vector"], reach.max(initial=0)):
-            yield blocks_of(cell, but=block), undecided, gaps <= reach
+    def depart(members: Rows, **_) -> Rows:
+        reach = np.where(radii.is_core(radii.count(members, members)), -1.0, radii.squared).max(axis=1)
+        return take({**members, "squared_reach": reach}, reach >= 0)
+
+    def dispatch(home: int, undecided: Rows, near: Iterator[Near]) -> Iterator[Trip]:
+        for cell, gaps in near:
+            yield blocks_of(cell, but=home), undecided, gaps <= undecided["squared_reach"]
 
     def meet(visitors: Rows, members: Rows, **_) -> Iterator[dict]:
         counts = radii.count(visitors, members)
         yield take({"block": visitors["home"], "point_id": visitors["point_id"], "counts": counts}, counts[:, -1] > 0)
 
-    met = blocks.visit(dispatch, meet, "block BIGINT, point_id BIGINT, counts ARRAY<DOUBLE>")
+    met = blocks.visit(depart, dispatch, meet, "block BIGINT, point_id BIGINT, counts ARRAY<DOUBLE>")
     totals = aggregate(met, ["block", "point_id"], counts=sql.each("sum", "counts", len(radii.distinct)))
     return aggregate(blocks.by_block(totals), ["block"], abroad="collect_list(struct(point_id, counts))")
 
@@ -160,25 +160,29 @@ def _links(pieces: Blocks, radii: _Radii, scouting: bool = False) -> DataFrame:
     The blocks' ``root`` names the component that their main piece is already known to be in. Links that this
     implies are left out, and when ``scouting`` so are most others.
     """
-    cells = pieces.cell_table(root=sql.each("min", "root", len(radii.squared)))
 
-    def dispatch(block: int, cell: int, variant: int, members: Rows, main, root, **_) -> Iterator[Trip]:
-        cell_root = cells.value["root"][np.searchsorted(cells.value["cell"], cell)]
+    def depart(cell: int, members: Rows, main: np.ndarray, root: np.ndarray, cell_root: np.ndarray, **_) -> Rows:
         # Settled points are in the component that their cell is listed under. All others search in full, so
         # settled ones need only look for other settled points: in another component, and from one side.
         settled = members["core"] & (members["piece"] == main) & (root == cell_root)
-        searching = members["core"] if scouting else ~members["alone"]
-        trips = []
-        for other, gaps in cells_in_reach(cells.value, variant, members["vector"], radii.squared.max()):
-            news = ~settled | ((other["root"] != root) & (other["cell"] > cell or scouting))
-            wanted = searching & news & (gaps[:, None] <= radii.squared) & (other["root"] != _NO_PIECE)
+        wanted = members["core"] if scouting else ~members["alone"]
+        origin = {"cell": np.full(len(wanted), cell), "settled_in": np.where(settled, root, _NO_PIECE)}
+        reach = (wanted * radii.squared).max(axis=1)
+        return take({**members, **origin, "wanted": wanted, "squared_reach": reach}, wanted.any(axis=1))
+
+    def dispatch(home: int, travellers: Rows, near: Iterator[Near]) -> Iterator[Trip]:
+        cell, settled_in, trips = travellers.pop("cell")[0], travellers.pop("settled_in"), []
+        for other, gaps in near:
+            news = (settled_in == _NO_PIECE) | ((other["root"] != settled_in) & (other["cell"] > cell or scouting))
+            wanted = travellers["wanted"] & news & (gaps[:, None] <= radii.squared) & (other["root"] != _NO_PIECE)
             if wanted.any():
                 trips.append((blocks_of(other), wanted))
-        for targets, wanted in _scouts(trips, SCOUTED_PARTNERS, np.random.default_rng(block)) if scouting else trips:
-            yield targets, {**members, "wanted": wanted}, wanted.any(axis=1)
+        for targets, wanted in _scouts(trips, SCOUTED_PARTNERS, np.random.default_rng(home)) if scouting else trips:
+            yield targets, {**travellers, "wanted": wanted}, wanted.any(axis=1)
 
     schema = "variant BIGINT, block BIGINT, home BIGINT, node BIGINT, core BOOLEAN, setting BIGINT, piece BIGINT"
-    return materialize(pieces.visit(dispatch, partial(_touching, radii), schema))
+    lowest_root = sql.each("min", "root", len(radii.squared))
+    return materialize(pieces.visit(depart, dispatch, partial(_touching, radii), schema, root=lowest_root))
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -188,13 +192,16 @@ def _roots(links: DataFrame) -> DataFrame:
 
 
 def _with_known_roots(pieces: Blocks, roots: DataFrame | None) -> Blocks:
-    """Add the ``root`` of each main piece; without ``roots``, each is its own."""
-    if roots is None:
-        return replace(pieces, frame=pieces.frame.selectExpr("*", "main AS root"))
-    mains = pieces.frame.selectExpr("block", "variant", "posexplode(main) AS (place, piece)")
-    rooted = lookup_join(mains.selectExpr("*", "bigint(place) AS setting"), roots, [*_GRAPH, "piece"])
-    known = aggregate(rooted, ["block"], root="sort_array(collect_list(struct(place, coalesce(root, piece) AS id))).id")
-    return replace(pieces, frame=materialize(pieces.joined_with(pieces.by_block(known))))
+    """Add the ``root`` of each main piece, itself without ``roots``, and as ``cell_root`` the lowest in its cell."""
+    mains = pieces.frame.selectExpr("block", "cell", "variant", "posexplode(main) AS (place, piece)")
+    if roots is not None:
+        rooted = lookup_join(mains.selectExpr("*", "bigint(place) AS setting"), roots, [*_GRAPH, "piece"])
+        mains = rooted.selectExpr("block", "cell", "place", "coalesce(root, piece) AS piece")
+    # The window sees one small row per block of a cell.
+    lowest = mains.selectExpr("*", "min(piece) OVER (PARTITION BY cell, place) AS lowest")
+    listed = "sort_array(collect_list(struct(place, piece, lowest)))"
+    known = aggregate(pieces.by_block(lowest), ["block"], root=f"{listed}.piece", cell_root=f"{listed}.lowest")
+    return replace(pieces, frame=materialize(pieces.joined_with(known)))
 
 
 def _apply_labels(variant: int, members: Rows, renames: Rows | None, **_) -> Iterator[dict]:
@@ -219,7 +226,7 @@ def dbscan(blocks: Blocks, settings: Sequence[Setting], scout_from_blocks: int =
     radii = _Radii(settings)
     pieces = _pieces(blocks, radii)
     unlinked = _with_known_roots(pieces, None)
-    if blocks.count < scout_from_blocks * blocks.variants:
+    if blocks.layout.blocks < scout_from_blocks * blocks.variants:
         links = _links(unlinked, radii)
     else:
         scouted = _links(unlinked, radii, scouting=True)

@@ -6,6 +6,8 @@ columns in the order of the result's schema, with all integers as BIGINT.
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +60,7 @@ def concat(parts: Sequence[Rows]) -> Rows:
 
 
 def _argument(cell: pa.Scalar):
-    if isinstance(cell, pa.BinaryScalar):
+    if cell.is_valid and isinstance(cell, pa.BinaryScalar):
         return to_rows(pa.ipc.open_stream(cell.as_buffer()).read_next_batch())
     if not cell.is_valid or not pa.types.is_list(cell.type):
         return cell.as_py()
@@ -127,6 +129,32 @@ def map_tiles(
     return strips_of_queries.cogroup(cut(others, "panel", panels, "strip", strips)).applyInArrow(run, schema)
 
 
+def map_part_pairs(rows: DataFrame, key: str, identity: str, parts: int, kernel: Kernel, schema: str) -> DataFrame:
+    """Cut the rows of each ``key`` into ``parts`` by a hash of ``identity``, and let every part meet itself and, just
+    once, every other: ``kernel`` gets the rows of one part or of two. Its results stream out as it yields them.
+    """
+
+    def pack(part: pa.Table) -> pa.Table:
+        members = to_rows(part)
+        return pa.table(to_batch({key: members[key][0], "part": members.pop("part")[0], "rows": members}))
+
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({identity}), {parts}) AS part").groupBy(key, "part")
+    copies = dealt.applyInArrow(pack, f"{key} BIGINT, part BIGINT, rows BINARY").selectExpr(
+        "*", f"explode(sequence(0, {parts - 1})) AS other"
+    )
+    pairs = parts * (parts + 1) // 2
+    tile = f"{key} * {pairs} + greatest(part, other) * (greatest(part, other) + 1) DIV 2 + least(part, other)"
+    tasks = max(pairs, rows.sparkSession.sparkContext.defaultParallelism)
+    tiles = copies.selectExpr("*", f"{tile} AS tile", f"int(pmod({tile}, {tasks})) AS task")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (first, *second) in groupby(unpacked(batches), itemgetter("tile")):
+            if second or first["part"] == first["other"]:
+                yield from map(to_batch, kernel(*(side["rows"] for side in (first, *second))))
+
+    return tiles.repartitionById(tasks, "task").sortWithinPartitions("tile").mapInArrow(run, schema)
+
+
 class Distances:
     """Squared distances between two sets of vectors, good to about ten digits and exactly 0 for equal ones.
 

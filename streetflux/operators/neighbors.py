@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 
-from streetflux.operators.blocks import Blocks, Trip, blocks_of, cells_in_reach
+from streetflux.operators.blocks import Blocks, Near, Trip, blocks_of
 from streetflux.operators.frames import top_per_group
 from streetflux.operators.kernels import Rows, concat, count_true, in_strips, squared_distances, take
 
@@ -17,11 +17,13 @@ _MIN_REACH = 0.1
 
 def pairs_within(blocks: Blocks, eps: float) -> DataFrame:
     """Every pair of points at most ``eps`` apart, once, with the lower id first."""
-    cells = blocks.cell_table()
 
-    def dispatch(block: int, variant: int, members: Rows, **_) -> Iterator[Trip]:
-        for cell, gaps in cells_in_reach(cells.value, variant, members["vector"], eps**2):
-            yield [other for other in blocks_of(cell) if other >= block], members, gaps <= eps**2
+    def depart(members: Rows, **_) -> Rows:
+        return {**members, "squared_reach": np.full(len(members["vector"]), eps**2)}
+
+    def dispatch(home: int, travellers: Rows, near: Iterator[Near]) -> Iterator[Trip]:
+        for cell, gaps in near:
+            yield [other for other in blocks_of(cell) if other >= home], travellers, gaps <= eps**2
 
     def meet(block: int, visitors: Rows, members: Rows, **_) -> Iterator[dict]:
         squared = squared_distances(visitors, members)
@@ -31,7 +33,7 @@ def pairs_within(blocks: Blocks, eps: float) -> DataFrame:
         ends = visitors["point_id"][rows], members["point_id"][columns]
         yield {"row_id": np.minimum(*ends), "neighbor_id": np.maximum(*ends), "distance": np.sqrt(squared[close])}
 
-    return blocks.visit(dispatch, meet, _PAIRS)
+    return blocks.visit(depart, dispatch, meet, _PAIRS)
 
 
 def _best_in_block(visitors: Rows, members: Rows, squared: np.ndarray, k: int) -> Rows:
@@ -58,29 +60,34 @@ class NeighborSearch:
 
     def __init__(self, blocks: Blocks, k: int):
         self._blocks = blocks
-        self._cells = blocks.cell_table()
         self._k = k
 
     def _search(self, reach: float, query_share: float) -> DataFrame:
         """The ranked neighbours, each with the least ``reach`` that finds it."""
-        cells, k = self._cells, self._k
+        k = self._k
 
-        def dispatch(block: int, variant: int, members: Rows, **_) -> Iterator[Trip]:
+        def depart(block: int, members: Rows, **_) -> Rows:
             queries = take(members, np.random.default_rng(block).random(len(members["point_id"])) < query_share)
-            bound = queries["bound"] = np.full(len(queries["point_id"]), np.finfo(float).max / 2)
+            bound = np.full(len(queries["point_id"]), np.finfo(float).max / 2)
             if len(members["point_id"]) >= k:
                 for rows, squared in in_strips(queries, members):
                     bound[rows] = np.partition(squared, k - 1, axis=1)[:, k - 1]
-            yield [block], {**queries, "reach": np.zeros(len(bound))}, np.ones(len(bound), bool)
-            for cell, gaps in cells_in_reach(cells.value, variant, queries["vector"], bound.max(initial=0) * reach**2):
+            return {**queries, "bound": bound, "squared_reach": bound * reach**2}
+
+        def dispatch(home: int, queries: Rows, near: Iterator[Near]) -> Iterator[Trip]:
+            bound = queries["bound"]
+            for cell, gaps in near:
+                if cell["first_block"] <= home <= cell["last_block"]:
+                    yield [home], {**queries, "reach": np.zeros(len(bound))}, np.ones(len(bound), bool)
                 needed = np.sqrt(np.divide(gaps, bound, out=np.full(len(bound), np.inf), where=gaps < bound))
-                yield blocks_of(cell, but=block), {**queries, "reach": needed}, needed <= reach
+                if (going := needed <= reach).any():
+                    yield blocks_of(cell, but=home), {**queries, "reach": needed}, going
 
         def meet(visitors: Rows, members: Rows, **_) -> Iterator[dict]:
             strips = in_strips(visitors, members)
             yield concat([_best_in_block(take(visitors, rows), members, squared, k) for rows, squared in strips])
 
-        candidates = self._blocks.visit(dispatch, meet, f"{_PAIRS}, reach DOUBLE")
+        candidates = self._blocks.visit(depart, dispatch, meet, f"{_PAIRS}, reach DOUBLE")
         return top_per_group(candidates, ["row_id"], ["distance", "reach", "neighbor_id"], k, "neighbor_rank")
 
     def nearest(self, reach: float = 1.0, query_share: float = 1.0) -> DataFrame:
