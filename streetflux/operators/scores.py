@@ -4,6 +4,7 @@ The input is a point set with ``labels``, an array with one entry per *labeling*
 distances scores many clusterings. ``NOISE`` is not counted as a cluster but is scored as one more group.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, Row
 
 from streetflux.functions import sql
 from streetflux.functions.vectors import distance
+from streetflux.operators.distance_sums import mutual_sums, sums_to_groups
 from streetflux.operators.frames import aggregate, computed_once, lookup_join
-from streetflux.operators.kernels import Distances, Rows, map_batches, map_tiles, runs, slices, take, to_rows
+from streetflux.operators.kernels import Distances, Rows, map_batches, map_part_pairs, map_tiles, runs, take, to_rows
 from streetflux.operators.points import NOISE, POINT_COLUMNS, merge_equal, row_points
 from streetflux.session import materialize
 
@@ -23,12 +25,10 @@ from streetflux.session import materialize
 TILE_POINTS = 65_536
 _TILE_CENTRES = 2_048
 _MIN_TILE_DISTANCES = 4_000_000
+_MIN_PART_POINTS = 4_096
 # Centres with up to this many coordinates in all are broadcast; more are joined.
 MAX_BROADCAST_VALUES = 2_000_000
-# Sized so that one slab of distances stays in a core's cache.
-_SLAB_POINTS = 288
-# The most distance sums that a tile accumulates at a time, and the most that it returns.
-_MAX_OPEN_SUMS = 2**23
+# The most distance sums that a tile of sampled queries returns.
 _MAX_TILE_SUMS = 2**21
 # In standard units, a distance this small is the rounding error of a mean.
 _COINCIDENT = 1e-12
@@ -36,6 +36,8 @@ _COINCIDENT = 1e-12
 LABELING = ["variant", "labeling"]
 _GROUP = [*LABELING, "label"]
 _GROUP_SCHEMA = "variant BIGINT, labeling BIGINT, label BIGINT"
+_SUMS = f"{_GROUP_SCHEMA}, point_id BIGINT, weight DOUBLE, own BOOLEAN, total DOUBLE, size DOUBLE"
+_POINT = [*LABELING, "point_id", "weight"]
 
 
 class Sampling(NamedTuple):
@@ -105,69 +107,8 @@ def _compare_groups(overall: dict, groups: Rows, others: Rows) -> Iterator[dict]
     }
 
 
-def _member_patterns(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For a slab's group numbers: the groups present, the distinct sets of members, and each group's set."""
-    present, places = np.unique(groups, return_inverse=True)
-    members = np.zeros((len(present), len(groups)), bool)
-    members[places, np.arange(len(groups))[:, None]] = True
-    _, firsts, pattern_of = np.unique(members.view(f"V{len(groups)}")[:, 0], return_index=True, return_inverse=True)
-    return present, members[firsts], pattern_of
-
-
-def _distance_sums(queries: Rows, others: Rows, slabs: list[tuple], group_count: int) -> np.ndarray:
-    """The weighted sums of distances, groups by queries. Between the same rows, each pair is measured once."""
-    distances, mirrored = Distances(others["vector"], queries["vector"]), queries is others
-    sums = np.zeros((group_count, len(queries["weight"])))
-
-    def add(slab: int, apart: np.ndarray, columns: slice) -> None:
-        rows, present, patterns, pattern_of = slabs[slab]
-        sums[present, columns] += ((patterns * others["weight"][rows]) @ apart)[pattern_of]
-
-    for place, columns in enumerate(slices(sums.shape[1], _SLAB_POINTS)):
-        for slab, (rows, *_) in enumerate(slabs[: place + 1] if mirrored else slabs):
-            apart = distances.squared(rows, columns)
-            add(slab, np.sqrt(apart, out=apart), columns)
-            if mirrored and slab < place:
-                add(place, apart.T, rows)
-    return sums
-
-
-def _group_distances(queries: Rows, others: Rows) -> Iterator[dict]:
-    """Per query, labeling and group, the ``total`` distance to the group's ``size`` rows among ``others``.
-
-    Of the groups that lie wholly in this tile, only a query's own and its nearest other one are passed on. All do,
-    unless ``others`` come with the true ``sizes`` of their groups.
-    """
-    queries, others = (take(rows, np.lexsort([rows["point_id"], *rows["labels"].T])) for rows in (queries, others))
-    labels, places = zip(*(np.unique(column, return_inverse=True) for column in others["labels"].T))
-    bounds = np.cumsum([0, *map(len, labels)])
-    groups = np.column_stack(places) + bounds[:-1]
-    sizes = [np.bincount(place, others["weight"]) for place in places]
-    is_partial = np.zeros(bounds[-1], bool)
-    if "sizes" in others:
-        is_partial[groups] = np.concatenate(sizes)[groups] != others["sizes"]
-    slabs = [(part, *_member_patterns(groups[part])) for part in slices(len(groups), _SLAB_POINTS)]
-
-    for chunk in slices(len(queries["weight"]), max(1, _MAX_OPEN_SUMS // bounds[-1])):
-        asking = take(queries, chunk)
-        same_rows = np.array_equal(asking["point_id"], others["point_id"])
-        sums = _distance_sums(others if same_rows else asking, others, slabs, bounds[-1])
-        for labeling, totals in enumerate(np.split(sums, bounds[1:-1])):
-            own = labels[labeling][:, None] == asking["labels"][:, labeling]
-            needed = own | is_partial[bounds[labeling] : bounds[labeling + 1], None]
-            closest = np.where(needed, np.inf, totals / sizes[labeling][:, None]).argmin(axis=0)
-            needed[closest, np.arange(len(closest))] = True
-            group, query = np.nonzero(needed)
-            yield {
-                "variant": asking["variant"][query],
-                "labeling": labeling,
-                "label": labels[labeling][group],
-                "point_id": asking["point_id"][query],
-                "weight": asking["weight"][query],
-                "own": own[group, query],
-                "total": totals[group, query],
-                "size": sizes[labeling][group],
-            }
+def _over_all_tiles(sums: DataFrame) -> DataFrame:
+    return aggregate(sums, [*_POINT, "label", "own"], total="sum(total)", size="sum(size)")
 
 
 def _is_drawn(seed: int) -> str:
@@ -214,6 +155,10 @@ class Scores:
         totals = aggregate(self._groups, LABELING, points="sum(points)", rows="sum(size)", groups="count(*)", mean=mean)
         return totals.collect()
 
+    @property
+    def _variants(self) -> int:
+        return len({row.variant for row in self._totals}) or 1
+
     def _most(self, total: str) -> float:
         return max((row[total] for row in self._totals), default=1)
 
@@ -252,13 +197,13 @@ class Scores:
         chances = aggregate(drawn, ["variant", "point_id"], chance="max(chance)")
         return materialize(_reweighted(self.points.join(chances, ["variant", "point_id"])))
 
-    def _bundled(self, others: DataFrame) -> tuple[DataFrame, int]:
-        """Prepare rows that need several panels, and count the groups that may then span more than one.
+    def _bundled(self, others: DataFrame, panel_points: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Prepare rows that need several panels, and list the groups that may then span more than one.
 
         A row's ``bundle`` is its largest small group, so that nested small groups stay whole in one panel and are
         settled there. ``sizes`` lets a tile tell which groups it has whole.
         """
-        key, small = ["variant", "point_id"], f"size <= {self.tile_points // 8}"
+        key, small = ["variant", "point_id"], f"size <= {(panel_points or self.tile_points) // 8}"
         bundles = aggregate(
             self._members.join(others.select(*key), key, "left_semi"),
             key,
@@ -267,39 +212,50 @@ class Scores:
         )
         bundled = materialize(others.hint("merge").join(bundles, key))
         memberships = bundled.selectExpr("variant", "bundle", "posexplode(labels) AS (labeling, label)")
-        return bundled, aggregate(memberships, _GROUP, spans="min(bundle) < max(bundle)").where("spans").count()
-
-    def silhouettes(self, sampling: Sampling | None = None) -> DataFrame:
-        """Per point and labeling: ``own_distance``, ``other_distance`` and ``silhouette``.
+        return bundled, aggregate(memberships, _GROUP, spans="min(bundle) < max(bundle)").where("spans")
 
-        The exact value needs the distance of every pair. They are summed per group inside tiles of bounded size,
-        but the arithmetic stays quadratic; ``sampling`` makes it independent of the table's size.
-        """
+    def _exact_sums(self) -> DataFrame:
+        """Every point's distance sums, from tiles in which each pair of points lies once."""
+        points, count = self.points.select(*POINT_COLUMNS, "labels"), self._most("points")
+        cores = self.points.sparkSession.sparkContext.defaultParallelism
+        to_fill_cores = min(round(math.sqrt(2 * cores / self._variants)), count // _MIN_PART_POINTS)
+        parts = max(math.ceil(count / self.tile_points), to_fill_cores)
+        if parts == 1:
+            return map_part_pairs(points, "variant", "point_id", 1, mutual_sums, _SUMS)
+        bundled, _ = self._bundled(points, count // parts)
+        return _over_all_tiles(map_part_pairs(bundled, "variant", "bundle", parts, mutual_sums, _SUMS))
+
+    def _sampled_sums(self, sampling: Sampling) -> DataFrame:
+        """The distance sums of sampled points to samples of the groups, both weighted by how unlikely they were."""
         queries = others = self.points.select(*POINT_COLUMNS, "labels")
         query_count = other_count = self._most("points")
-        variants = len({row.variant for row in self._totals}) or 1
-        if sampling and query_count > sampling.queries:
+        if query_count > sampling.queries:
             likely = queries.selectExpr("*", f"weight * {sampling.queries / self._most('rows')}D AS chance")
             queries, query_count = _reweighted(likely.where(_is_drawn(seed=3))), sampling.queries
-        if sampling and other_count > 2 * sampling.per_group:
+        if other_count > 2 * sampling.per_group:
             others = self._sample_of_groups(sampling.per_group)
-            other_count = others.count() / variants
+            other_count = others.count() / self._variants
 
         panels = other_count / self.tile_points
         queries = queries.selectExpr("*", "point_id AS bundle")
-        others, spanning = self._bundled(others) if panels > 1 else (others.selectExpr("*", "0L AS bundle"), 0)
-        sums_per_query = (2 * len(self._totals) + spanning) / variants
+        others, spanning = self._bundled(others) if panels > 1 else (others.selectExpr("*", "0L AS bundle"), None)
+        sums_per_query = (2 * len(self._totals) + (spanning.count() if panels > 1 else 0)) / self._variants
         cores = self.points.sparkSession.sparkContext.defaultParallelism
-        to_fill_cores = min(cores / variants / max(panels, 1), query_count * other_count / _MIN_TILE_DISTANCES)
+        to_fill_cores = min(cores / self._variants / max(panels, 1), query_count * other_count / _MIN_TILE_DISTANCES)
         strips = max(query_count / self.tile_points, query_count * sums_per_query / _MAX_TILE_SUMS, to_fill_cores)
-        schema = f"{_GROUP_SCHEMA}, point_id BIGINT, weight DOUBLE, own BOOLEAN, total DOUBLE, size DOUBLE"
-        sums = map_tiles(queries, others, ["variant"], "bundle", (variants, strips, panels), _group_distances, schema)
-        key = [*LABELING, "point_id", "weight"]
-        if panels > 1:
-            sums = aggregate(sums, [*key, "label", "own"], total="sum(total)", size="sum(size)")
+        shape = self._variants, strips, panels
+        sums = map_tiles(queries, others, ["variant"], "bundle", shape, sums_to_groups, _SUMS)
+        return _over_all_tiles(sums) if panels > 1 else sums
+
+    def silhouettes(self, sampling: Sampling | None = None) -> DataFrame:
+        """Per point and labeling: ``own_distance``, ``other_distance`` and ``silhouette``.
+
+        The exact value needs the distance of every pair. They are summed per group inside tiles of bounded size,
+        but the arithmetic stays quadratic; ``sampling`` makes it independent of the table's size.
+        """
         means = aggregate(
-            sums,
-            key,
+            self._sampled_sums(sampling) if sampling else self._exact_sums(),
+            _POINT,
             own_distance="max(if(own AND size > 1, total / (size - 1), NULL))",
             other_distance="min(if(own, NULL, total / size))",
         )
