@@ -1,11 +1,10 @@
 """K-means for many cluster counts, variants and restarts in the same scans of the data.
 
-Every restart is seeded by greedy k-means++ (Arthur and Vassilvitskii 2007) and warmed up on a small weighted
-coreset (Bachem et al. 2018). Lloyd's iterations then run on all points: one scan moves the centres of every
-restart, and only per-cluster sums leave the tasks. A goal's result does not depend on the other goals.
+Every restart is seeded from all points and runs Lloyd's iterations on all points until it settles. One scan moves
+the centres of every restart, and only per-cluster sums leave the tasks. A goal's result does not depend on the others.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,21 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetflux.functions import sql
-from streetflux.functions.vectors import squared_length
 from streetflux.operators.frames import aggregate, keep_highest
 from streetflux.operators.kernels import Rows, concat, map_batches, take, to_batch, to_rows
+from streetflux.operators.kmeans_seeding import Seeding, seed_centres, without_feature
 from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS, POINT_SCHEMA
-from streetflux.operators.warm_start import nearest, warm_starts, weighted_members
 
 RESTARTS = 10
 SEED = 42
-# The expected size of the coreset, whatever the size of the data.
-CORESET_POINTS = 24_576
+TOLERANCE = 0.005
 MAX_ITERATIONS = 300
-# A split is final once at most this share of the rows is nearer to another cluster's mean.
-SETTLED_SHARE = 0.005
-# A restart is given up when this many more steps like its last would not catch up with the best.
-_CATCH_UP_STEPS = 3
+
+
+class Fitting(NamedTuple):
+    """How restarts are drawn, and the share of the rows that may be nearer to another mean when one has settled."""
+
+    seed: int = SEED
+    tolerance: float = TOLERANCE
+    restarts: int = RESTARTS
 
 
 class Goal(NamedTuple):
@@ -50,60 +51,39 @@ class Split(NamedTuple):
     inertia: float
 
 
-def _kept(variant: int, dimensions: int) -> np.ndarray:
-    return np.arange(dimensions) != variant
-
-
 @dataclass
-class _Restart:
-    """One attempt at a goal: the centres to try next, its latest split, and the inertia that its last step saved."""
+class Restart:
+    """One attempt at a goal: the centres to try next, and its latest split."""
 
     goal: Goal
     centres: np.ndarray
     split: Split | None = None
-    gain: float = np.inf
     may_grow: bool = True
     settled: bool = False
 
 
-def _seed(points: DataFrame, goals: Sequence[Goal], restarts: int, seed: int, coreset_points: int) -> list[_Restart]:
-    """The distinct warm starts of every goal, each goal computed by one task."""
-    energy = f"weight * {squared_length('vector')}"
-    total_weight, total_energy = points.selectExpr("sum(weight)", f"sum({energy})").first()
-    if not total_weight:
-        return []
-    importance = f"weight / {sql.double(total_weight)} + {energy} / {sql.double(total_energy or 1)}"
-    coreset = (
-        points.selectExpr("*", f"least(1D, {coreset_points / 2}D * ({importance})) AS chance")
-        .where(f"{sql.uniform('point_id', seed=seed)} <= chance")
-        .selectExpr("point_id", "weight / chance AS weight", "vector")
-        .selectExpr("*", f"explode(sequence(0, {len(goals) - 1})) AS goal")
-    )
-
-    def start(table: pa.Table) -> pa.Table:
-        rows = to_rows(table.sort_by("point_id"))
-        k, variant = goals[rows["goal"][0]]
-        vectors = np.asfortranarray(rows["vector"] * _kept(variant, rows["vector"].shape[1]))
-        starts = warm_starts(vectors, rows["weight"], k, restarts, np.random.default_rng([seed, k, variant + 1]))
-        return pa.table({"goal": rows["goal"][:1], "starts": [[centres.tolist() for centres in starts]]})
-
-    by_goal = coreset.repartitionById(len(goals), "goal").groupBy("goal")
-    found = sorted(by_goal.applyInArrow(start, "goal INT, starts ARRAY<ARRAY<ARRAY<DOUBLE>>>").collect())
-    return [_Restart(goals[goal], np.array(centres)) for goal, starts in found for centres in starts]
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The place of each vector's nearest centre. A feature that is 0 in all centres plays no part."""
+    closeness = centres @ vectors.T - (centres**2).sum(axis=1, keepdims=True) / 2
+    best, places = closeness[0], np.zeros(len(vectors), np.int64)
+    for place in range(1, len(centres)):
+        places += (closeness[place] > best) * (place - places)
+        best = np.maximum(best, closeness[place])
+    return places
 
 
-def _cluster_sums(points: DataFrame, active: Sequence[_Restart]) -> Rows:
+def _cluster_sums(points: DataFrame, active: Sequence[Restart]) -> Rows:
     """One scan: per restart and cluster, the lowest point id and the sums that a Lloyd step needs."""
     steps = [(run.goal.variant, run.centres, run.split and run.split.anchors) for run in active]
 
     def partial_sums(batch: Rows) -> Iterator[dict]:
         rows, parts = take(batch, np.argsort(batch["point_id"])), []
         for place, (variant, centres, earlier) in enumerate(steps):
-            clusters = nearest(rows["vector"], centres)
-            moved = clusters != (-1 if earlier is None else nearest(rows["vector"], earlier))
-            members = weighted_members(clusters, rows["weight"], len(centres))
-            offsets = rows["vector"] - centres[clusters]
-            offsets[:, ~_kept(variant, centres.shape[1])] = 0
+            clusters = _nearest(rows["vector"], centres)
+            moved = clusters != (-1 if earlier is None else _nearest(rows["vector"], earlier))
+            members = (np.arange(len(centres))[:, None] == clusters) * rows["weight"]
+            offsets = rows["vector"] - centres.take(clusters, axis=0)
+            offsets[:, np.arange(centres.shape[1]) == variant] = 0
             part = {
                 "run": np.full(len(centres), place),
                 "cluster": np.arange(len(centres)),
@@ -127,85 +107,80 @@ def _cluster_sums(points: DataFrame, active: Sequence[_Restart]) -> Rows:
     return to_rows(sums.toArrow())
 
 
-def _step(run: _Restart, sums: Rows) -> None:
+def _step(run: Restart, sums: Rows, tolerance: float) -> None:
     """Settle a restart whose last split proved stable; otherwise record its new split and move its centres."""
-    if run.split and sums["moved"].sum() <= SETTLED_SHARE * sums["weight"].sum():
-        run.settled, run.gain = True, 0.0
+    if run.split and sums["moved"].sum() <= tolerance * sums["weight"].sum():
+        run.settled = True
         return
     sums = take(sums, np.argsort(sums["first_id"]))
     anchors, shifts = run.centres[sums["cluster"]], sums["offset"] / sums["weight"][:, None]
-    run.gain = sums["weight"] @ (shifts**2).sum(axis=1)
-    run.split = Split(anchors, anchors + shifts, max(0.0, float(sums["squares"].sum() - run.gain)))
+    saved = sums["weight"] @ (shifts**2).sum(axis=1)
+    run.split = Split(anchors, anchors + shifts, max(0.0, float(sums["squares"].sum() - saved)))
     run.centres = run.split.means
 
 
-def _grow(points: DataFrame, short: Sequence[_Restart]) -> None:
+def _grow(points: DataFrame, short: Sequence[Restart]) -> None:
     """Give each restart that lacks a cluster a new centre at its farthest point, if any point is off its centre."""
     steps = [(run.goal.variant, run.centres) for run in short]
 
     def farthest(rows: Rows) -> Iterator[dict]:
         for place, (variant, centres) in enumerate(steps):
-            vectors = rows["vector"] * _kept(variant, centres.shape[1])
-            gaps = np.linalg.norm(vectors - centres[nearest(vectors, centres)], axis=1)
+            vectors = without_feature(rows["vector"], variant)
+            gaps = np.linalg.norm(vectors - centres[_nearest(vectors, centres)], axis=1)
             at = np.lexsort([rows["point_id"], gaps])[-1:]
             yield {"run": place, "gap": gaps[at], "point_id": rows["point_id"][at], "vector": vectors[at]}
 
     candidates = map_batches(points, farthest, "run BIGINT, gap DOUBLE, point_id BIGINT, vector ARRAY<DOUBLE>")
     for found in keep_highest(candidates, ["run"], ["gap", "point_id"]).collect():
         run = short[found.run]
-        # Anything nearer cannot be told from its centre in the arithmetic of ``nearest``.
+        # Anything nearer cannot be told from its centre in the arithmetic of ``_nearest``.
         run.may_grow = found.gap > 1e-6 * max(1.0, np.linalg.norm(found.vector))
         if run.may_grow:
             run.centres, run.split = np.vstack([run.centres, found.vector]), None
 
 
-def _best_splits(runs: Sequence[_Restart]) -> dict[Goal, Split]:
-    best = {}
-    for run in sorted(runs, key=lambda run: run.split.inertia):
-        best.setdefault(run.goal, run.split)
-    return best
-
-
-def _contenders(runs: Sequence[_Restart]) -> list[_Restart]:
-    best = _best_splits(runs)
-    return [run for run in runs if run.split.inertia - _CATCH_UP_STEPS * run.gain <= best[run.goal].inertia]
-
+def run_restarts(points: DataFrame, goals: Sequence[Goal], fitting: Fitting = Fitting()) -> list[Restart]:
+    """Every restart of every goal, each run until it settles or ``MAX_ITERATIONS`` end; none without points.
 
-def fit_kmeans(
-    points: DataFrame,
-    goals: Sequence[Goal],
-    restarts: int = RESTARTS,
-    seed: int = SEED,
-    coreset_points: int = CORESET_POINTS,
-) -> dict[Goal, Split]:
-    """The split of lowest inertia for each goal; nothing if there are no points.
-
-    ``points`` is scanned once per iteration and should be materialized. It holds the vectors with all features,
-    centred as ``vectorize`` leaves them. A split has fewer than ``k`` clusters only for want of distinct vectors.
+    ``points`` is scanned once per iteration and should be materialized. It holds the vectors with all features. A
+    split has fewer than ``k`` clusters only for want of distinct vectors.
     """
     points = points.select("point_id", "weight", "vector")
-    runs = _seed(points, goals, restarts, seed, coreset_points)
+    seedings = [
+        Seeding(k, variant, np.random.default_rng([fitting.seed, k, variant + 1, restart]))
+        for k, variant in goals
+        for restart in range(fitting.restarts)
+    ]
+    seed_centres(points, seedings)
+    runs = [Restart(Goal(each.k, each.variant), np.array(each.centres)) for each in seedings if each.centres]
     for _ in range(MAX_ITERATIONS):
-        active = [run for run in runs if not run.settled]
-        if not active:
+        if not (active := [run for run in runs if not run.settled]):
             break
         if short := [run for run in active if run.may_grow and len(run.centres) < run.goal.k]:
             _grow(points, short)
         sums = _cluster_sums(points, active)
         for place, run in enumerate(active):
-            _step(run, take(sums, sums["run"] == place))
-        runs = _contenders(runs)
-    return _best_splits(runs)
+            _step(run, take(sums, sums["run"] == place), fitting.tolerance)
+    return runs
+
+
+def fit_kmeans(points: DataFrame, goals: Sequence[Goal], fitting: Fitting = Fitting()) -> dict[Goal, Split]:
+    """Of each goal's ``run_restarts``, the split with the lowest inertia."""
+    by_falling_inertia = sorted(run_restarts(points, goals, fitting), key=lambda run: -run.split.inertia)
+    return {run.goal: run.split for run in by_falling_inertia}
 
 
-def with_labels(points: DataFrame, splits: Sequence[Split]) -> DataFrame:
-    """Add ``labels``: each point's cluster under every one of ``splits``."""
-    anchors = [split.anchors for split in splits]
+def with_labels(points: DataFrame, k_values: Sequence[int], splits: Mapping[Goal, Split]) -> DataFrame:
+    """Append to each point's ``labels`` its cluster in its variant's split for every one of ``k_values``."""
+    anchors = {tuple(goal): split.anchors for goal, split in splits.items()}
 
     def assign(rows: Rows) -> Iterator[dict]:
-        yield {**rows, "labels": np.column_stack([nearest(rows["vector"], centres) for centres in anchors])}
+        for variant in np.unique(rows["variant"]):
+            own = take(rows, rows["variant"] == variant)
+            clusters = (_nearest(own["vector"], anchors[k, variant]) for k in k_values)
+            yield {**own, "labels": np.column_stack([own["labels"], *clusters])}
 
-    return map_batches(points.select(*POINT_COLUMNS), assign, f"{POINT_SCHEMA}, labels ARRAY<BIGINT>")
+    return map_batches(points.select(*POINT_COLUMNS, "labels"), assign, f"{POINT_SCHEMA}, labels ARRAY<BIGINT>")
 
 
 def with_clusters(vectors: DataFrame, anchors: np.ndarray, means: np.ndarray) -> DataFrame:

@@ -1,7 +1,7 @@
 """The clustering study of one wide table: clusterings, parameter sweeps and drop-one feature importance."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from streetflux.operators import features as prepare
 from streetflux.operators.blocks import Blocks
 from streetflux.operators.dbscan import Setting, dbscan, numbered_clusters, snap_to_grid
 from streetflux.operators.frames import aggregate, literal_rows, numbered, spread
-from streetflux.operators.kmeans import Goal, Split, fit_kmeans, with_clusters, with_labels
+from streetflux.operators.kmeans import Fitting, Goal, Split, fit_kmeans, with_clusters, with_labels
 from streetflux.operators.neighbors import NeighborSearch, pairs_within
 from streetflux.operators.points import (
     ALL_FEATURES,
@@ -22,7 +22,7 @@ from streetflux.operators.points import (
     row_points,
     with_variants,
 )
-from streetflux.operators.scores import LABELING, Sampling, Scores, labelled_by
+from streetflux.operators.scores import Sampling, Scores, labelled_by
 from streetflux.session import materialize
 
 # The parameters that the study examines.
@@ -37,22 +37,23 @@ NEIGHBORS = 20
 TOP_FEATURES = 20
 
 _ROWS_FOR_ONE_CORE = 20_000
-# An approximate search first measures its recall on this many rows, if that is a small part of the table.
+# An approximate search first measures its recall on about this many rows.
 _TUNING_ROWS = 1_000
 
 SCORES = ("silhouette", "davies_bouldin", "calinski_harabasz")
+GRID_COLUMNS = ("eps", "min_samples", "n_clusters", "core_rows", "noise_rows", *SCORES)
 
 
 class Study:
     """Reports on a wide table with a unique ``row_id``. Statistics and point sets are computed once and shared.
 
-    With ``sampling``, the two results whose exact cost is quadratic are estimated: silhouettes and the k-distance
-    curve. All rows are still clustered, and all other results stay exact.
+    With ``sampling``, silhouettes are estimated. All rows are still clustered, and all other results stay exact.
     """
 
-    def __init__(self, table: DataFrame, sampling: Sampling | None = None):
+    def __init__(self, table: DataFrame, sampling: Sampling | None = None, fitting: Fitting = Fitting()):
         self.table = table
         self.sampling = sampling
+        self.fitting = fitting
         self.features, self.row_count = prepare.fit_features(table)
         self.dimensions = max(1, len(self.features))
         # The variant without each feature. A constant feature is 0 everywhere, so leaving it out changes nothing.
@@ -87,8 +88,7 @@ class Study:
     def neighbors(self, k: int = NEIGHBORS, recall: float = 1.0, query_share: float = 1.0) -> DataFrame:
         """Each row's ``k`` nearest rows, about ``recall`` of them exact; nothing with fewer than ``k`` rows."""
         search = NeighborSearch(self._blocks(row_points(self.vectors())), k)
-        worth_tuning = recall < 1 and self.row_count > 20 * _TUNING_ROWS
-        reach = search.reach_for(recall, _TUNING_ROWS / self.row_count) if worth_tuning else 1.0
+        reach = search.reach_for(recall, _TUNING_ROWS / max(self.row_count, 1)) if recall < 1 else 1.0
         return search.nearest(reach, query_share if self.row_count >= k else 0.0)
 
     def k_distances(self, k: int = NEIGHBORS, query_share: float = 1.0) -> DataFrame:
@@ -97,9 +97,8 @@ class Study:
         return last.selectExpr("row_id", "distance AS k_distance")
 
     def k_distance_curve(self, k: int = NEIGHBORS) -> DataFrame:
-        """All ``k_distances`` in ascending order, or with ``sampling`` those of its number of queries."""
-        share = self.sampling.queries / max(self.row_count, 1) if self.sampling else 1.0
-        curve = numbered(materialize(self.k_distances(k, share)), ["k_distance", "row_id"], "curve_position")
+        """All ``k_distances`` in ascending order."""
+        curve = numbered(materialize(self.k_distances(k)), ["k_distance", "row_id"], "curve_position")
         return curve.select("curve_position", "k_distance")
 
     def scores_of(self, column: str) -> Scores:
@@ -109,7 +108,8 @@ class Study:
     def fit(self, goals: Sequence[Goal]) -> dict[Goal, Split]:
         """The best k-means split for each goal. On a table without rows it is one empty cluster."""
         origin = np.zeros((1, self.dimensions))
-        return dict.fromkeys(goals, Split(origin, origin, 0.0)) | fit_kmeans(self.points, list(dict.fromkeys(goals)))
+        empty = dict.fromkeys(goals, Split(origin, origin, 0.0))
+        return empty | fit_kmeans(self.points, list(empty), self.fitting)
 
     def kmeans_clusters(self, k: int = CLUSTERS, *keep: str) -> DataFrame:
         """Each row's k-means ``cluster_id`` and its ``distance`` from that cluster's mean."""
@@ -136,59 +136,77 @@ class Study:
             mean_value="avg(filled)",
         )
 
-    def _per_labeling(self, parameters: Sequence[tuple], schema: str, scored: DataFrame) -> DataFrame:
-        """Scores beside the parameters of each labeling. A table without rows still has a row for each."""
-        rows = [(labeling, *values) for labeling, values in enumerate(parameters)]
-        listed = literal_rows(self.table.sparkSession, rows, f"labeling BIGINT, {schema}")
-        counts = [name for name, sql_type in scored.dtypes if sql_type == "bigint" and name not in LABELING]
-        return listed.join(scored, "labeling", "left").fillna(0, [*counts, "inertia", "total_ss"])
-
-    def kmeans_sweep(self, k_values: Sequence[int] = K_VALUES, splits: dict[Goal, Split] | None = None) -> DataFrame:
-        """Per ``k``, the ``Scores.summary`` of the best split. ``splits`` may hold them already."""
-        goals = [Goal(k) for k in k_values]
-        splits = splits or self.fit(goals)
-        labelled = materialize(with_labels(self.points, [splits[goal] for goal in goals]))
-        scored = Scores(labelled, self.dimensions).summary(self.sampling)
-        return self._per_labeling([(k,) for k in k_values], "k INT", scored)
+    def density_labels(self, settings: Sequence[Setting], variants: Sequence[int] = (ALL_FEATURES,)) -> DataFrame:
+        """The points of ``variants`` with the ``core`` flags and ``labels`` of each setting, of which may be none."""
+        if settings:
+            return dbscan(self._blocks(self.points, variants), settings)
+        nothing = "cast(array() AS ARRAY<BOOLEAN>) AS core", "cast(array() AS ARRAY<BIGINT>) AS labels"
+        return with_variants(self.points, variants).selectExpr("*", *nothing)
 
-    def dbscan_grid(self, eps_values: Sequence[float], min_samples_values: Sequence[int]) -> DataFrame:
-        """Cluster counts, role counts and scores for every combination of the two parameters."""
-        settings = [Setting(eps, min_samples) for eps in eps_values for min_samples in min_samples_values]
-        clustered = dbscan(self._blocks(self.points), settings)
+    def score(
+        self, labelled: DataFrame, settings: Sequence[Setting], k_values: Sequence[int], splits: Mapping[Goal, Split]
+    ) -> DataFrame:
+        """Score the ``density_labels`` of ``settings`` and the splits of ``k_values`` in one pass over the distances.
+
+        A row is the ``Scores.summary`` of one variant under one ``eps`` and ``min_samples``, with its ``core_rows``
+        and ``noise_rows``, or under one ``k``. A table without rows still has a row for each, without a variant.
+        """
         roles = aggregate(
-            clustered.selectExpr("weight", "core", "posexplode(labels) AS (labeling, label)"),
-            ["labeling"],
+            labelled.selectExpr("variant", "weight", "core", "posexplode(labels) AS (labeling, label)"),
+            ["variant", "labeling"],
             core_rows="bigint(sum(if(core[labeling], weight, 0)))",
             noise_rows=f"bigint(sum(if(label = {NOISE}L, weight, 0)))",
         )
-        scored = Scores(clustered, self.dimensions).summary(self.sampling).join(roles, "labeling")
-        return self._per_labeling(settings, "eps DOUBLE, min_samples INT", scored).select(
-            "eps", "min_samples", "n_clusters", "core_rows", "noise_rows", *SCORES
-        )
+        points = materialize(with_labels(labelled, k_values, splits)) if k_values else labelled
+        scored = Scores(points, self.dimensions).summary(self.sampling).join(roles, ["variant", "labeling"], "left")
+        parameters = [*((*setting, None) for setting in settings), *((None, None, k) for k in k_values)]
+        rows = [(labeling, *values) for labeling, values in enumerate(parameters)]
+        listed = literal_rows(self.table.sparkSession, rows, "labeling BIGINT, eps DOUBLE, min_samples INT, k INT")
+        counts = ["row_count", "n_clusters", "core_rows", "noise_rows", "inertia", "total_ss"]
+        return listed.join(scored, "labeling", "left").fillna(0, counts)
 
-    def drop_one_goals(self, k: int = CLUSTERS) -> list[Goal]:
-        """The splits that ``drop_one_kmeans`` compares."""
-        return [Goal(k, variant) for variant in self.variants]
+    def kmeans_sweep(self, k_values: Sequence[int] = K_VALUES, variants: Sequence[int] = (ALL_FEATURES,)) -> DataFrame:
+        """The ``score`` of the best split for each ``k``."""
+        splits = self.fit([Goal(k, variant) for k in k_values for variant in variants])
+        return self.score(self.density_labels([], variants), [], k_values, splits)
 
-    def drop_one_kmeans(self, k: int = CLUSTERS, splits: dict[Goal, Split] | None = None) -> DataFrame:
+    def dbscan_grid(self, eps_values: Sequence[float], min_samples_values: Sequence[int]) -> DataFrame:
+        """Cluster counts, role counts and scores for every combination of the two parameters."""
+        settings = [Setting(eps, min_samples) for eps in eps_values for min_samples in min_samples_values]
+        return self.score(self.density_labels(settings), settings, [], {}).select(*GRID_COLUMNS)
+
+    def drop_one_kmeans(self, k: int = CLUSTERS) -> DataFrame:
         """``rank_features`` for k-means, with the inertia of each reduced split."""
-        goals = self.drop_one_goals(k)
-        splits = splits or self.fit(goals)
-        labelled = materialize(with_labels(self.points, [splits[goal] for goal in goals]))
-        own_label = f"slice(labels, int(array_position({sql.literal(self.variants)}, int(variant))), 1) AS labels"
-        return self.rank_features(with_variants(labelled, self.variants).selectExpr(*POINT_COLUMNS, own_label))
+        return self.rank_features(self.kmeans_sweep([k], self.variants))
 
     def drop_one_dbscan(self, eps: float = EPS, min_samples: int = STRICT_MIN_SAMPLES) -> DataFrame:
         """``rank_features`` for density clustering."""
-        blocks = self._blocks(self.points, self.variants)
-        return self.rank_features(dbscan(blocks, [Setting(eps, min_samples)])).drop("inertia")
+        settings = [Setting(eps, min_samples)]
+        scored = self.score(self.density_labels(settings, self.variants), settings, [], {})
+        return self.rank_features(scored).drop("inertia")
+
+    def drop_one(self, cluster: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``rank_features`` for any method: ``cluster`` turns rows ``(row_id, vector)`` into ``(row_id, cluster_id)``.
+
+        It is called once with all features and once without each, which is then 0. Rows that it labels -1 or leaves
+        out are noise.
+        """
+
+        def labelled(variant: int) -> DataFrame:
+            points = with_variants(row_points(self.vectors(), "row_id"), [variant])
+            clusters = cluster(points.select("row_id", "vector")).select("row_id", "cluster_id")
+            labels = f"array(coalesce(bigint(nullif(cluster_id, -1)), {NOISE}L)) AS labels"
+            return points.join(clusters, "row_id", "left").selectExpr(*POINT_COLUMNS, labels)
+
+        points = materialize(merge_equal(reduce(DataFrame.unionByName, map(labelled, self.variants)), "labels"))
+        return self.rank_features(Scores(points, self.dimensions).summary(self.sampling))
 
-    def rank_features(self, labelled: DataFrame, top: int = TOP_FEATURES) -> DataFrame:
-        """Rank features by the silhouette lost without them, given one labeling of each of ``self.variants``.
+    def rank_features(self, scored: DataFrame, top: int = TOP_FEATURES) -> DataFrame:
+        """Rank features by the silhouette lost without them, given one row of scores for each of ``self.variants``.
 
-        Any clustering method can supply the labels. A change is unknown if either score is missing or exactly 0.
+        A change is unknown if either score is missing or exactly 0.
         """
-        scored = materialize(Scores(labelled, self.dimensions).summary(self.sampling))
+        scored = materialize(scored)
         baseline = scored.where(f"variant = {ALL_FEATURES}").first()
         columns = {f"base_{score}": sql.double(baseline and baseline[score]) for score in SCORES}
         columns |= {f"{score}_drop": score for score in SCORES}

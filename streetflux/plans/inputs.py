@@ -9,6 +9,7 @@ from streetflux.functions.weather import WEATHER_MEASURES
 from streetflux.operators.frames import spread
 from streetflux.operators.history import LOAD_ORDER, newest_readings, regrade, stamped
 from streetflux.operators.incidents import listed_incidents
+from streetflux.operators.kmeans import Fitting
 from streetflux.operators.scores import Sampling
 from streetflux.operators.study import Study
 from streetflux.operators.ways import current_ways
@@ -61,14 +62,14 @@ def wide_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return widen(measured_history(spark, data_dir), weather_measures(spark, data_dir))
 
 
-def study(spark: SparkSession, data_dir: str) -> Study:
+def study(spark: SparkSession, data_dir: str, fitting: Fitting = Fitting()) -> Study:
     """The study of the wide table ``study_rows``."""
-    return Study(read_table(spark, data_dir, "study_rows"))
+    return Study(read_table(spark, data_dir, "study_rows"), fitting=fitting)
 
 
-def history_study(spark: SparkSession, data_dir: str, sampling: Sampling | None = None) -> Study:
+def history_study(spark: SparkSession, data_dir: str, fitting: Fitting, sampling: Sampling | None = None) -> Study:
     """The study of the whole history with its weather."""
-    return Study(materialize(wide_history(spark, data_dir)), sampling)
+    return Study(materialize(wide_history(spark, data_dir)), sampling, fitting)
 
 
 def traffic_rows(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -17,7 +17,9 @@ def standardised(table: pd.DataFrame, fitted_on: pd.Series | None = None) -> pd.
 
 
 def distances(vectors: np.ndarray, others: np.ndarray | None = None) -> np.ndarray:
-    return np.linalg.norm(vectors[:, None] - (vectors if others is None else others)[None], axis=2)
+    others = vectors if others is None else others
+    strips = np.array_split(vectors, 1 + len(vectors) * others.size // 2**20)
+    return np.vstack([np.linalg.norm(strip[:, None] - others[None], axis=2) for strip in strips])
 
 
 def dbscan(vectors: np.ndarray, eps: float, min_samples: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,11 +38,11 @@ def dbscan(vectors: np.ndarray, eps: float, min_samples: int) -> tuple[np.ndarra
 
 
 def silhouettes(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    apart, values = distances(vectors), []
+    apart, values, names = distances(vectors), [], set(labels)
     for row, label in enumerate(labels):
         own = labels == label
         inner = apart[row, own].sum() / max(own.sum() - 1, 1)
-        outer = min(apart[row, labels == other].mean() for other in set(labels) - {label})
+        outer = min(apart[row, labels == other].mean() for other in names - {label})
         values.append(0.0 if own.sum() == 1 or max(inner, outer) == 0 else (outer - inner) / max(inner, outer))
     return np.array(values)
 

@@ -5,12 +5,13 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from streetflux.operators.blocks import Blocks
+from streetflux.operators import distance_sums
+from streetflux.operators.blocks import Blocks, blocks_of
 from streetflux.operators.components import connected_components
 from streetflux.operators.dbscan import Setting, dbscan
 from streetflux.operators.features import cells_of, correlate, fit_features
-from streetflux.operators.kernels import Distances, unpacked
-from streetflux.operators.kmeans import Goal, fit_kmeans
+from streetflux.operators.kernels import Distances, concat, map_part_pairs, take, unpacked
+from streetflux.operators.kmeans import Fitting, Goal, fit_kmeans, run_restarts
 from streetflux.operators.medians import exact_medians
 from streetflux.operators.neighbors import NeighborSearch, pairs_within
 from streetflux.operators.points import ALL_FEATURES, NOISE, merge_equal, row_points, with_variants
@@ -50,7 +51,7 @@ def vectors() -> np.ndarray:
 
 @pytest.fixture(scope="module")
 def blocks(spark, vectors) -> Blocks:
-    return Blocks.pack(points_of(spark, vectors), *vectors.shape, block_points=25)
+    return Blocks.pack(points_of(spark, vectors), *vectors.shape, block_points=25, min_region_blocks=1)
 
 
 def test_a_repeated_vector_is_spread_over_bounded_blocks(blocks):
@@ -58,6 +59,21 @@ def test_a_repeated_vector_is_spread_over_bounded_blocks(blocks):
     assert sum(sizes) == 900 and max(sizes) <= 60
 
 
+@pytest.mark.parametrize("side", [40, 120])
+def test_visits_per_block_stay_bounded_however_few_regions_may_be_planned(spark, side):
+    lattice = np.indices((side, side)).reshape(2, -1).T.astype(float)
+    blocks = Blocks.pack(points_of(spark, lattice), *lattice.shape, block_points=25, min_region_blocks=1, max_regions=3)
+    visits = blocks.visit(
+        lambda members, **_: {**members, "squared_reach": np.ones(len(members["vector"]))},
+        lambda home, travellers, near: ((blocks_of(cell), travellers, gaps <= 1) for cell, gaps in near),
+        lambda block, visitors, **_: [{"block": block, "home": np.unique(visitors["home"])}],
+        "block BIGINT, home BIGINT",
+    )
+    per_block = [row["count"] for row in visits.distinct().groupBy("home").count().collect()]
+    assert 1 < blocks.layout.regions <= 6 and len(per_block) > len(lattice) / 40 and np.mean(per_block) < 8
+    assert pairs_within(blocks, 1.1).count() == 2 * side * (side - 1)
+
+
 def test_radius_join_finds_each_close_pair_once(blocks, vectors):
     apart = brute_force.distances(vectors)
     pairs = zip(*np.nonzero(np.triu(apart <= 0.3, 1)))
@@ -103,7 +119,7 @@ def test_dbscan_matches_a_sequential_scan(blocks, vectors, scout_from_blocks):
 def test_dbscan_keeps_weighted_variants_apart(spark, vectors):
     variants, setting = [ALL_FEATURES, 0, 1], Setting(0.2, 6)
     points = with_variants(merge_equal(points_of(spark, vectors)), variants)
-    blocks = Blocks.pack(points, *vectors.shape, variants, block_points=40)
+    blocks = Blocks.pack(points, *vectors.shape, variants, block_points=40, min_region_blocks=1)
     found = dbscan(blocks, [setting], scout_from_blocks=0).collect()
     expected = {variant: expected_labels(vectors * (np.arange(3) != variant), setting)[0] for variant in variants}
     assert len(found) == 3 * 601
@@ -136,12 +152,42 @@ def test_scores_of_several_labelings_match_brute_force(spark, vectors, limits):
     )
 
 
+def test_every_two_parts_meet_exactly_once(spark):
+    def pairs(first, second=None):
+        own = len(first["id"])
+        yield {"key": first["key"][0], "pairs": own * len(second["id"]) if second else own * (own - 1) // 2}
+
+    rows = spark.range(103).selectExpr("id", "if(id < 3, -1L, 0L) AS key")
+    tiles = map_part_pairs(rows, "key", "id", 5, pairs, "key BIGINT, pairs BIGINT")
+    assert_rows(tiles.groupBy("key").sum("pairs"), [(-1, 3), (0, 4_950)])
+
+
+def test_a_tile_measures_each_pair_once_unless_its_sums_are_too_many(monkeypatch, vectors):
+    ids, measured, measure = np.arange(len(vectors)), [], Distances.squared
+    points = dict(variant=ids * 0, point_id=ids, weight=ids % 2 + 1.0, vector=vectors, labels=ids[:, None] % 7)
+
+    def counted(*arguments) -> np.ndarray:
+        measured.append(measure(*arguments))
+        return measured[-1]
+
+    def totals() -> list[float]:
+        sides = distance_sums.mutual_sums(take(points, ids < 400), take(points, ids >= 400))
+        sums = concat([{name: side[name] for name in ("point_id", "label", "total")} for side in sides])
+        return list(sums["total"][np.lexsort([sums["label"], sums["point_id"]])])
+
+    monkeypatch.setattr(Distances, "squared", counted)
+    at_once = totals()
+    assert sum(matrix.size for matrix in measured) == 400 * 500
+    monkeypatch.setattr(distance_sums, "MAX_OPEN_SUMS", 1_000)
+    assert totals() == approx(at_once)
+
+
 def test_small_nested_groups_are_not_scattered_over_panels(spark, vectors):
     ids = np.arange(len(vectors))
     labelings = np.column_stack([ids // 3, ids // 9, ids // 450])
     scores = Scores(points_of(spark, vectors, labelings), 3, tile_points=100)
     _, spanning_groups = scores._bundled(scores.points)
-    assert spanning_groups == 2
+    assert spanning_groups.count() == 2
     expected = [(place, brute_force.scores(vectors, labels)[1]) for place, labels in enumerate(labelings.T)]
     assert_rows(scores.mean_silhouette().select("labeling", "silhouette"), expected)
 
@@ -166,19 +212,26 @@ def test_sampled_silhouette_is_close_with_very_uneven_groups(spark):
     assert estimate == approx(scores.mean_silhouette().first().silhouette, abs=0.02)
 
 
-def test_kmeans_recovers_vectors_that_its_coreset_missed(spark):
+def test_kmeans_gives_rare_vectors_their_own_clusters(spark):
     vectors = np.repeat([[-1.0], [1.0], [0.9], [-0.8]], [5_000, 5_000, 1, 1], axis=0)
-    split = fit_kmeans(points_of(spark, vectors), [Goal(4)], coreset_points=64)[Goal(4)]
+    split = fit_kmeans(points_of(spark, vectors), [Goal(4)])[Goal(4)]
     assert split.means.ravel() == approx([-1, 1, 0.9, -0.8]) and split.inertia == approx(0, abs=1e-9)
 
 
-def test_kmeans_converges_on_all_points_from_a_poor_start(spark):
+@pytest.mark.parametrize("tolerance", [0.005, 0.05])
+def test_every_restart_converges_on_all_points_and_the_lowest_inertia_wins(spark, tolerance):
     vectors = np.random.default_rng(5).normal(size=(6_000, 4))
-    split = fit_kmeans(points_of(spark, vectors), [Goal(5)], restarts=3, coreset_points=100)[Goal(5)]
-    labels = brute_force.distances(vectors, split.anchors).argmin(axis=1)
-    assert split.means == approx(brute_force.means(vectors, labels))
-    assert split.inertia == approx(brute_force.inertia(vectors, labels))
-    assert (brute_force.distances(vectors, split.means).argmin(axis=1) == labels).mean() >= 0.99
+    points, fitting = points_of(spark, vectors).repartition(2).cache(), Fitting(seed=7, tolerance=tolerance)
+    runs = run_restarts(points, [Goal(5)], fitting)
+    for run in runs:
+        labels = brute_force.distances(vectors, run.split.anchors).argmin(axis=1)
+        assert run.settled and run.split.means == approx(brute_force.means(vectors, labels))
+        assert run.split.inertia == approx(brute_force.inertia(vectors, labels))
+        assert (brute_force.distances(vectors, run.split.means).argmin(axis=1) != labels).mean() <= tolerance
+    assert len({run.split.inertia for run in runs}) == 10
+    if tolerance > 0.01:
+        best = fit_kmeans(points.repartition(3), [Goal(2), Goal(5)], fitting)[Goal(5)]
+        assert best.inertia == approx(min(run.split.inertia for run in runs), rel=1e-12)
 
 
 @pytest.mark.parametrize("rows", [30_000, 30_001])
