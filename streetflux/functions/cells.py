@@ -39,10 +39,18 @@ def number(cell: str) -> str:
     return finite(decimal(cell))
 
 
+def _signed_digits(cell: str) -> str:
+    return _captured(cell, rf"{_SPACE}([+-]?+\d++){_SPACE}")
+
+
 def whole_number(cell: str) -> str:
     """A signed run of digits of any length, as a double."""
-    digits = _captured(cell, rf"{_SPACE}([+-]?+\d++){_SPACE}")
-    return f"double({digits})"
+    return f"double({_signed_digits(cell)})"
+
+
+def bigint(cell: str) -> str:
+    """A signed run of digits that fits 64 bits."""
+    return f"try_cast({_signed_digits(cell)} AS BIGINT)"
 
 
 def stamp_number(cell: str) -> str:

@@ -4,15 +4,17 @@ The files come from the ``csv_files`` table, or from a folder of real files wher
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streetflux.functions import sql
 from streetflux.plans import inputs
 from streetflux.session import materialize
-from streetflux.sources.csv_records import RECORD_KEY, cell_rows
+from streetflux.sources.csv_records import RECORD_KEY, cell_rows, read_records, records_of_texts
 from streetflux.sources.csv_tables import (
     CITY_WEATHER_LAYOUT,
+    MAX_COLUMNS,
     TRAFFIC_HEADERS,
     TRAFFIC_LAYOUT,
     inferred_table,
@@ -21,6 +23,7 @@ from streetflux.sources.csv_tables import (
     typed_records,
 )
 from streetflux.sources.output import Output
+from streetflux.sources.tables import read_table
 
 PREVIEW_POSITIONS = {"traffic": (0, 1, 2, 3, 4, 49), "weather": (0, 1, 2, 3, 4)}
 
@@ -35,9 +38,15 @@ def csv_schema_profile(spark: SparkSession, data_dir: str, csv_path: str | None
     return profile_columns(inputs.csv_records(spark, data_dir, csv_path))
 
 
-def csv_scan_typed(spark: SparkSession, data_dir: str, csv_path: str | None = None, kind: str = "traffic") -> DataFrame:
-    """All columns of one kind of file as a single table, numeric where every file agrees, with no schema declared."""
-    return inferred_table(materialize(inputs.csv_records(spark, data_dir, csv_path, kind)))
+def csv_scan_typed(
+    spark: SparkSession,
+    data_dir: str,
+    csv_path: str | None = None,
+    kind: str = "traffic",
+    max_columns: int = MAX_COLUMNS,
+) -> DataFrame:
+    """All columns of one kind of file as a single table, numeric where no cell loses by it, with no schema declared."""
+    return inferred_table(materialize(inputs.csv_records(spark, data_dir, csv_path, kind)), max_columns)
 
 
 def _load(output: Output, name: str, typed: DataFrame) -> DataFrame:
@@ -62,6 +71,26 @@ def city_weather_csv_load(
     return _load(Output(spark, output_dir), "city_weather", typed_records(records, CITY_WEATHER_LAYOUT))
 
 
+def _first_files(spark: SparkSession, data_dir: str, path: str | None, kind: str, count: int) -> tuple[DataFrame, bool]:
+    """The records of the first ``count`` files, and whether there may be more files. No other file's text is read."""
+    if path:
+        records = read_records(spark, path, count)
+        return records, len(spark.read.text(path, recursiveFileLookup=True).inputFiles()) > count
+    files = read_table(spark, data_dir, "csv_files").where(f"kind = {sql.text(kind)}")
+    found, last = files.select("file_id").orderBy("file_id").limit(count).selectExpr("count(*)", "max(file_id)").first()
+    return records_of_texts(files.where(files.file_id <= last)), found == count
+
+
+def _leading_records(spark: SparkSession, data_dir: str, path: str | None, kind: str, needed: int) -> DataFrame:
+    """At least the first ``needed`` records. That takes as many files at most, unless some have no record."""
+    count = needed
+    while True:
+        records, is_partial = _first_files(spark, data_dir, path, kind, count)
+        if not is_partial or records.count() >= needed:
+            return records.selectExpr(f"{sql.text(kind)} AS kind", *RECORD_KEY, "header", "cells")
+        count *= 4
+
+
 def dataset_preview(
     spark: SparkSession,
     data_dir: str,
@@ -70,11 +99,7 @@ def dataset_preview(
     positions: Mapping[str, Sequence[int]] = PREVIEW_POSITIONS,
 ) -> DataFrame:
     """The cells of the first five traffic and weather records, and of the fiftieth traffic record."""
-    traffic, weather = (
-        inputs.csv_records(spark, data_dir, path, kind).selectExpr(
-            f"{sql.text(kind)} AS kind", *RECORD_KEY, "header", "cells"
-        )
-        for kind, path in (("traffic", traffic_path), ("weather", weather_path))
-    )
-    chosen = cell_rows(records_at(traffic.unionByName(weather), positions))
+    paths = {"traffic": traffic_path, "weather": weather_path}
+    leading = (_leading_records(spark, data_dir, paths[kind], kind, max(positions[kind]) + 1) for kind in positions)
+    chosen = cell_rows(records_at(reduce(DataFrame.unionByName, leading), positions))
     return chosen.select("kind", "row_position", "file_id", "column_idx", "column_name", "cell")

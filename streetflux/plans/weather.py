@@ -15,12 +15,15 @@ from streetflux.operators.weather import ENRICHED_COLUMNS
 from streetflux.plans import inputs
 from streetflux.plans.inputs import DEFAULT_RUN_DATE
 from streetflux.session import materialize
-from streetflux.sources.csv_records import RECORD_KEY, cells_by_name, write_records
+from streetflux.sources.csv_files import name_outputs, output_name, write_records
+from streetflux.sources.csv_records import RECORD_KEY, cells_by_name, read_files, records_of_texts
 from streetflux.sources.output import Output
 from streetflux.sources.replies import WEATHER, read_decoded
+from streetflux.sources.tables import read_table
 
 # 2**14 registers: a standard error below 1%, in at most 16 kB per date.
 _SKETCH_BITS = 14
+_FILES = "enriched_files"
 
 
 def resolve_coordinates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,10 +95,9 @@ def weather_enrichment(
     return enriched
 
 
-def _file_rows(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
+def _file_rows(records: DataFrame) -> DataFrame:
     """The records of the traffic files, in the columns of a traffic row."""
     columns = ("name", "segment_id", "time_stamp", *weather.POSITION_COLUMNS, weather.NOTED_COLUMN)
-    records = inputs.csv_records(spark, data_dir, csv_path, "traffic")
     return cells_by_name(records, {name: [CSV_NAMES.get(name, name)] for name in columns})
 
 
@@ -114,6 +116,44 @@ def _informative_records(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _traffic_files(spark: SparkSession, data_dir: str, csv_path: str | None) -> tuple[DataFrame, DataFrame]:
+    """``(file_id, file_name, name)`` of each traffic file, where ``name`` is that of its output, and the records."""
+    if csv_path:
+        files, records = read_files(spark, csv_path)
+        # The id of a real file is its rank, which other files can change. Its path is its own.
+        base_name = "url_decode(replace(split_part(file_name, '/', -1), '+', '%2B'))"
+        name = output_name("left(md5(file_name), 16)", base_name)
+    else:
+        files = read_table(spark, data_dir, "csv_files").where("kind = 'traffic'")
+        name, records = output_name("file_id", "file_name"), records_of_texts(files)
+    return files.selectExpr("file_id", "file_name", f"{name} AS name"), records
+
+
+def _enrich_files(
+    spark: SparkSession, data_dir: str, output: Output, run_date: datetime.date, csv_path: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """Write an output per traffic file, the skipped records and the manifest; return the rows and the manifest."""
+    files, records = _traffic_files(spark, data_dir, csv_path)
+    with cached(_file_rows(records)) as rows:
+        enriched = materialize(weather.enrich(rows, inputs.answers(spark, data_dir, WEATHER), run_date, RECORD_KEY))
+        skipped = output.write("unlocated_records", weather.unlocated(rows))
+    written = aggregate(enriched, ["file_id"], written_rows="count(*)", failed_rows="count(weather_fetch_failed)")
+    if longest := enriched.selectExpr("max(record_no) + 1").first()[0]:
+        write_records(_informative_records(enriched), output.path(_FILES), task_count(enriched), longest)
+        name_outputs(files.join(written, "file_id").select("file_id", "name"), output.path(_FILES))
+    counts = written.join(aggregate(skipped, ["file_id"], skipped_rows="count(*)"), "file_id", "full")
+    manifest = files.join(counts, "file_id", "left").fillna(0).selectExpr(
+        "file_id",
+        "file_name",
+        f"if(written_rows > 0, concat('{_FILES}/', name), NULL) AS output_name",
+        "written_rows + skipped_rows AS record_count",
+        "written_rows",
+        "skipped_rows",
+        "failed_rows",
+    )
+    return enriched, output.write("output_manifest", manifest)
+
+
 def weather_file_enrichment(
     spark: SparkSession,
     data_dir: str,
@@ -123,22 +163,31 @@ def weather_file_enrichment(
 ) -> DataFrame:
     """Enrich traffic CSV files of any layout, writing one CSV per input file without its empty columns.
 
-    Records without a position go to ``unlocated_records``. The returned rows keep all columns.
+    Outputs lie in ``enriched_files`` under their input's name, and ``output_manifest`` lists them. Records without a
+    position go to ``unlocated_records``. The returned rows keep all columns.
     """
-    output = Output(spark, output_dir)
-    with cached(_file_rows(spark, data_dir, csv_path)) as rows:
-        enriched = materialize(weather.enrich(rows, inputs.answers(spark, data_dir, WEATHER), run_date, RECORD_KEY))
-        output.write("unlocated_records", weather.unlocated(rows))
-    if longest := enriched.selectExpr("max(record_no) + 1").first()[0]:
-        write_records(_informative_records(enriched), output.path("enriched_files"), task_count(enriched), longest)
-    return enriched
+    return _enrich_files(spark, data_dir, Output(spark, output_dir), run_date, csv_path)[0]
+
+
+def weather_output_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: datetime.date = DEFAULT_RUN_DATE,
+    csv_path: str | None = None,
+) -> DataFrame:
+    """Enrich the traffic files, and list for each its output and its written, skipped and failed records.
+
+    An output's name depends on its own input alone, so it stays the same when other files come and go.
+    """
+    return _enrich_files(spark, data_dir, Output(spark, output_dir), run_date, csv_path)[1]
 
 
 def prune_empty_columns(
     spark: SparkSession, data_dir: str, run_date: datetime.date = DEFAULT_RUN_DATE, csv_path: str | None = None
 ) -> DataFrame:
     """For each traffic file, the enriched columns that hold information and are worth writing."""
-    rows = _file_rows(spark, data_dir, csv_path)
+    rows = _file_rows(inputs.csv_records(spark, data_dir, csv_path, "traffic"))
     enriched = weather.enrich(rows, inputs.answers(spark, data_dir, WEATHER), run_date, RECORD_KEY)
     return weather.informative_columns(enriched, ENRICHED_COLUMNS, ["file_id"]).selectExpr(
         "file_id", "row_count", "size(kept) AS column_count", "array_join(kept, ',') AS kept_columns"

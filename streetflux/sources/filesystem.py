@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def _location(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _location(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,6 +33,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file to a path that does not exist yet, creating its folder."""
+    system, location = _resolve(spark, path)
+    target = _location(spark, new_path)
+    if not (system.mkdirs(target.getParent()) and system.rename(location, target)):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def remove_empty_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made and emptied. One that holds anything is an error."""
+    system, location = _resolve(spark, path)
+    system.delete(location, False)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -10,8 +10,9 @@ import pytest
 
 from streetflux.operators.history import CSV_NAMES
 from streetflux.plans import published_files, weather
-from streetflux.sources.csv_records import read_records, write_records
-from tests.support import assert_rows, assert_same_table, by_sql, given, land, setting
+from streetflux.sources.csv_files import name_outputs, write_records
+from streetflux.sources.csv_records import read_records
+from tests.support import assert_rows, assert_same_table, by_sql, final_plan, given, land, setting
 
 
 def made_up_file(seed: int, records: int) -> str:
@@ -70,7 +71,8 @@ def test_a_missing_input_is_named(spark, tmp_path):
 def test_written_records_read_back_in_order(spark, tmp_path):
     records = read_records(spark, write_folder(tmp_path / "in", [FILES[3]]))
     write_records(records, str(tmp_path / "out"), tasks=2, longest=1_200, records_per_part=400)
-    parts = [list(csv.reader(path.open(newline=""))) for path in sorted((tmp_path / "out").glob("*/part-*"))]
+    name_outputs(spark.sql("SELECT 1 AS file_id, 'long.csv' AS name"), str(tmp_path / "out"))
+    parts = [list(csv.reader(path.open(newline=""))) for path in sorted((tmp_path / "out").glob("long.csv/*.csv"))]
     header, *expected = [row for row in csv.reader(io.StringIO(FILES[3].lstrip("\ufeff"), newline="")) if row]
     assert [part[0] for part in parts] == [header] * 3
     assert [row for part in parts for row in part[1:]] == expected
@@ -106,10 +108,12 @@ def test_a_folder_previews_like_the_table_of_the_same_files(spark, tiny_data, tm
 def test_each_enriched_file_has_its_own_columns_and_its_records_in_order(spark, small_data, tmp_path):
     enriched = weather.weather_file_enrichment(spark, small_data, str(tmp_path)).orderBy("record_no").collect()
     layouts = by_sql(small_data, "prune_empty_columns").to_pylist()
-    assert len(list((tmp_path / "enriched_files").glob("file_id=*"))) == len(layouts)
+    assert len(list((tmp_path / "enriched_files").glob("[!._]*"))) == len(layouts)
+    manifest = {row["file_id"]: row for row in pq.read_table(tmp_path / "output_manifest").to_pylist()}
     for layout in layouts:
-        (path,) = (tmp_path / "enriched_files" / f"file_id={layout['file_id']}").glob("part-*")
-        written = list(csv.DictReader(path.open(newline="")))
+        listed = manifest[layout["file_id"]]
+        written = list(csv.DictReader((tmp_path / listed["output_name"]).open(newline="")))
+        assert len(written) == listed["written_rows"] and listed["file_name"] in listed["output_name"]
         assert list(written[0]) == [CSV_NAMES.get(name, name) for name in layout["kept_columns"].split(",")]
         expected = [(row.name or "", row.latitude_lookup) for row in enriched if row.file_id == layout["file_id"]]
         assert [(row["name"], float(row["latitude_lookup"])) for row in written] == expected
@@ -130,4 +134,60 @@ def test_any_header_can_be_inferred(spark, tmp_path):
     land(tmp_path, "csv_files", [{"file_id": 1, "kind": "traffic", "csv_text": ",cells,x,_x\n1,a,2,3"}])
     table = published_files.csv_scan_typed(spark, str(tmp_path))
     assert table.columns[2:] == ["column_0", "cells", "x", "_x"]
-    assert_rows(table, [(1, 0, 1.0, "a", 2.0, 3.0)])
+    assert_rows(table, [(1, 0, 1, "a", 2, 3)])
+
+
+def test_inference_loses_no_digit_and_no_column(spark, tmp_path):
+    lines = ["id,file_id,los,LOS,los_2,huge,mixed"]
+    lines += [f"{10**17 + 1},7,a,b,c,{10**30},0.5", f"{10**17 + 2},,,,,1,{2**53 + 1}"]
+    land(tmp_path, "csv_files", [{"file_id": 1, "kind": "traffic", "csv_text": "\n".join(lines)}])
+    table = published_files.csv_scan_typed(spark, str(tmp_path)).drop("record_no")
+    assert table.columns == ["file_id", "id", "file_id_2", "los", "LOS_3", "los_2", "huge", "mixed"]
+    assert dict(table.dtypes)["id"] == "bigint"
+    first, second = (7, "a", "b", "c", str(10**30), "0.5"), (None, None, None, None, "1", str(2**53 + 1))
+    assert_rows(table, [(1, 10**17 + 1, *first), (1, 10**17 + 2, *second)])
+    with pytest.raises(ValueError, match="more than 6"):
+        published_files.csv_scan_typed(spark, str(tmp_path), max_columns=6)
+
+
+def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path):
+    folder = write_folder(tmp_path / "in", ["a\n1"])
+    (tmp_path / "in" / "_wed.csv").write_text("a\n2")
+    with pytest.raises(ValueError, match="_wed.csv"):
+        published_files.csv_scan_strings(spark, "", csv_path=folder)
+    assert published_files.csv_scan_strings(spark, "", csv_path=f"{folder}/000.csv").count() == 1
+
+
+def test_a_preview_reads_only_the_files_it_needs(spark, tmp_path):
+    texts = ["header only"] * 3 + [f"n\n{number}" for number in range(3, 40)]
+    land(tmp_path, "csv_files", [{"file_id": n, "kind": "traffic", "csv_text": text} for n, text in enumerate(texts)])
+    for path in (write_folder(tmp_path / "in", texts), None):
+        preview = published_files.dataset_preview(spark, str(tmp_path), path, positions={"traffic": [1]})
+        assert_rows(preview.select("row_position", "cell"), [(1, "4")])
+    with setting(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "LessThanOrEqual(file_id,7)" in final_plan(preview)
+
+
+def test_the_manifest_accounts_for_every_file_under_a_name_of_its_own(spark, tmp_path):
+    located = "lat,lon\n1,2\n,\n1,2"
+    files = [("_mon day.v2.CSV", located), ("_mon day.v2.CSV", located), ("../a:b", located), ("x" * 300, located)]
+    files += [("null.csv", None), ("unlocated.csv", "lat\n1")]
+    rows = [{"file_id": n, "file_name": name, "csv_text": text} for n, (name, text) in enumerate(files)]
+    land(tmp_path, "csv_files", [{**row, "kind": "traffic"} for row in rows])
+    land(tmp_path, "weather_replies", [])
+    manifest = weather.weather_output_manifest(spark, str(tmp_path), str(tmp_path / "out"))
+    stems = ["0-_mon day.v2", "1-_mon day.v2", "2-.._a_b", "3-" + "x" * 200]
+    written = [(f"enriched_files/{stem}.csv", 3, 2, 1, 2) for stem in stems]
+    assert_rows(manifest.drop("file_id", "file_name"), [*written, (None, 0, 0, 0, 0), (None, 1, 0, 1, 0)])
+    assert all((tmp_path / "out" / name).is_file() for name, *_ in written)
+
+
+def test_the_output_of_a_real_file_keeps_its_name_when_another_file_arrives(spark, tmp_path):
+    land(tmp_path, "weather_replies", [])
+    folder, names = write_folder(tmp_path / "in", []), []
+    for day in ("monday +1", "friday"):
+        (tmp_path / "in" / f"{day}.csv").write_text("lat,lon\n1,2")
+        weather.weather_file_enrichment(spark, str(tmp_path), str(tmp_path / "out"), csv_path=folder)
+        names.append({path.name for path in (tmp_path / "out" / "enriched_files").glob("*.csv")})
+    (monday,) = names[0]
+    assert monday.endswith("-monday +1.csv") and names[0] < names[1]
