@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from streetflux.jobs import JOBS
 from streetflux.session import build_session
+from streetflux.sources.stored_table import StoredTable
 
 _READERS = {str: str, int: int, float: float, datetime.date: datetime.date.fromisoformat}
 
@@ -28,8 +29,16 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
+def _compact(table_dir: str, max_layers: int, keep_versions: int) -> None:
+    """Merge the updates of a stored table, and print the folders that can now be removed."""
+    table = StoredTable.open(build_session(), table_dir)
+    table.compact(max_layers)
+    for folder in table.superseded_folders(keep_versions):
+        print(folder)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
+    """One subcommand per job, and one for the upkeep of stored tables."""
     parser = argparse.ArgumentParser(prog="streetflux", description="Road traffic and weather analytics on PySpark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -38,6 +47,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", default=".", help="the folder of the input tables")
         command.add_argument("--result-dir", help="write the returned rows to this new folder instead of showing some")
         _add_options(command, job)
+    upkeep = commands.add_parser("compact", help=_compact.__doc__, description=_compact.__doc__)
+    upkeep.add_argument("table_dir", help="the folder of a history or of a streaming job's table")
+    upkeep.add_argument("--max-layers", type=int, default=1, help="leave partitions with up to this many updates")
+    upkeep.add_argument("--keep-versions", type=int, default=2, help="the versions that must stay readable")
     return parser
 
 
@@ -46,7 +59,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("streetflux").setLevel(logging.INFO)
-    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+    if (name := options.pop("job")) == "compact":
+        return _compact(**options)
+    job, result_dir = JOBS[name], options.pop("result_dir")
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)

@@ -18,6 +18,7 @@ COLLECTED_SCHEMA = f"{SNAPSHOT_SCHEMA}, is_new BOOLEAN, row_id BIGINT, batch_seq
 LOAD_ORDER = ["batch_seq", "road_id", "row_id"]
 
 # A reading without a segment id is never merged with another, so it also carries its own identity in its key.
+READING_KEY = ["segment_id", "time_stamp", "if(segment_id IS NULL, row_id, NULL)"]
 _KEY = ["segment_id", "time_stamp", "_alone"]
 
 # The header names of exported history columns.
@@ -58,19 +59,29 @@ def merge_loads(loads: DataFrame) -> DataFrame:
     return newest_readings(stamped(loads))
 
 
-def fold_in(history: DataFrame, loads: DataFrame, records: DataFrame) -> DataFrame:
-    """Fold loaded readings and collected records into a history in ``COLLECTED_SCHEMA``, aligning columns by name.
+def collected_rows(loads: DataFrame, records: DataFrame) -> DataFrame:
+    """Loaded readings and collected records in ``COLLECTED_SCHEMA``, with their columns aligned by name."""
+    old, new = stamped(loads).selectExpr("*", "false AS is_new"), records.selectExpr("*", "true AS is_new")
+    return new.unionByName(old, allowMissingColumns=True).select(*sql.column_names(COLLECTED_SCHEMA))
 
-    A record replaces its own earlier version, even under another segment id, and beats any loaded reading.
+
+def records_over_loads(collected: DataFrame) -> DataFrame:
+    """The winner per segment and minute among ``collected_rows``: a record beats any loaded reading."""
+    keyed = _keyed(collected, "struct(row_id, snapshot_ts, road_id)")
+    return keep_highest(keyed, _KEY, ["is_new", "if(is_new, snapshot_ts, NULL)", *LOAD_ORDER]).drop("_alone")
+
+
+def records_over_files(old: DataFrame, records: DataFrame) -> DataFrame:
+    """The winner per segment and minute among the typed records of history files and collected records.
+
+    A collected record beats any old one, and of those the last in the last file wins. Rows that lack a segment id or
+    a time all stay.
     """
-    revised = records.selectExpr(*ROAD_RUN, "true AS is_new")
-    candidates = (
-        history.join(revised, revised.columns, "left_anti")
-        .unionByName(stamped(loads).selectExpr("*", "false AS is_new"), allowMissingColumns=True)
-        .unionByName(records.selectExpr("*", "true AS is_new"), allowMissingColumns=True)
-    )
-    keyed = _keyed(candidates, "struct(row_id, snapshot_ts, road_id)")
-    return keep_highest(keyed, _KEY, ["is_new", "if(is_new, snapshot_ts, NULL)", *LOAD_ORDER]).select(*history.columns)
+    old = old.selectExpr("*", f"{stamp('snapshot_ts')} AS time_stamp", "false AS is_new")
+    rows = records.selectExpr("*", "true AS is_new").unionByName(old, allowMissingColumns=True)
+    order = ["is_new", "file_id", "record_no", *ROAD_RUN]
+    alone = f"if(segment_id IS NULL OR time_stamp IS NULL, struct({', '.join(order)}), NULL) AS _alone"
+    return keep_highest(rows.selectExpr("*", alone), _KEY, order).drop("_alone")
 
 
 def regrade(readings: DataFrame) -> DataFrame:

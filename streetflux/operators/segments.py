@@ -9,8 +9,8 @@ from streetflux.functions import sql
 from streetflux.functions.grading import congestion_index, cross_time, level_of_service
 from streetflux.functions.stamps import stamp
 from streetflux.operators.frames import aggregate, lookup_join
-from streetflux.operators.incidents import IncidentReach
-from streetflux.operators.roads import sample_points
+from streetflux.operators.incidents import INCIDENT_RADIUS_KM, IncidentReach
+from streetflux.operators.roads import POINT_SPACING_KM, sample_points
 from streetflux.operators.ways import with_map_limits
 from streetflux.session import materialize
 
@@ -60,13 +60,22 @@ class RoadNetwork:
     reach: IncidentReach
 
     @classmethod
-    def build(cls, roads: DataFrame, ways: DataFrame) -> "RoadNetwork":
-        """Match the points with the map once, however many runs and increments use them afterwards."""
-        points = materialize(sample_points(roads))
+    def build(
+        cls,
+        roads: DataFrame,
+        ways: DataFrame,
+        spacing_km: float = POINT_SPACING_KM,
+        incident_radius_km: float = INCIDENT_RADIUS_KM,
+    ) -> "RoadNetwork":
+        """Match the points with the map once, however many runs and increments use them afterwards.
+
+        ``spacing_km`` must be the spacing at which the services were asked, since replies name points by number.
+        """
+        points = materialize(sample_points(roads, spacing_km))
         limited, reach = side_by_side(
             roads.sparkSession,
             lambda: materialize(with_map_limits(points, ways).drop("near_ways", "way_id")),
-            lambda: IncidentReach(points),
+            lambda: IncidentReach(points, incident_radius_km),
         )
         return cls(roads, limited, reach)
 

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetflux.operators.history import (
     HISTORY_SCHEMA,
+    LOAD_ORDER,
+    READING_KEY,
     audit_loads,
     for_csv,
     merge_loads,
-    newest_readings,
     shared_segment_ids,
     stamped,
     with_volume,
 )
 from streetflux.plans import inputs
 from streetflux.sources.output import Output
-from streetflux.sources.stored_table import StoredTable
+from streetflux.sources.stored_table import Rule, StoredTable
 from streetflux.sources.tables import read_table
 
 _READING = ["row_id", "segment_id", "snapshot_ts", "current_speed", "free_flow_speed"]
@@ -24,16 +25,16 @@ _EXPORTED = """row_id segment_id name name_vn lat lon lane_count frc current_spe
 
 def history_table(output: Output) -> StoredTable:
     """The merged history in a job's output folder. The batch and the streaming merge share it."""
-    return StoredTable(output.spark, output.path("history"), HISTORY_SCHEMA)
+    return StoredTable(output.spark, output.path("history"), HISTORY_SCHEMA, Rule(READING_KEY, LOAD_ORDER))
 
 
 def history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the loads into the stored history, creating it if need be, and return all of it.
 
-    Only the days that the loads touch are rewritten. Replaying a load changes nothing.
+    Only the loads are written, however large the history is. Replaying a load changes nothing.
     """
     table = history_table(Output(spark, output_dir))
-    table.upsert(stamped(read_table(spark, data_dir, "traffic_batches")), newest_readings)
+    table.upsert(stamped(read_table(spark, data_dir, "traffic_batches")))
     return table.read()
 
 

@@ -9,7 +9,7 @@ from streetflux.functions import sql
 from streetflux.operators.frames import aggregate, cached
 from streetflux.operators.incidents import listed_incidents
 from streetflux.operators.retries import attempts, unsettled
-from streetflux.operators.roads import sample_points
+from streetflux.operators.roads import POINT_SPACING_KM, sample_points
 from streetflux.operators.segments import ROAD_RUN
 from streetflux.operators.ways import current_ways
 from streetflux.session import materialize
@@ -87,10 +87,12 @@ def rejected_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rejects).distinct()
 
 
-def flow_retry_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flow_retry_worklist(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spacing_km: float = POINT_SPACING_KM
+) -> DataFrame:
     """Write the sample points of polled roads that still lack a speed reading, so that a collection can resume."""
     request = replies.FLOW.request
     attempted = materialize(attempts(replies.read_decoded(spark, data_dir, replies.FLOW), request))
-    points = sample_points(read_table(spark, data_dir, "roads"))
+    points = sample_points(read_table(spark, data_dir, "roads"), spacing_km)
     expected = attempted.select(*ROAD_RUN).distinct().join(points, "road_id").select(*request, "lat", "lon")
     return Output(spark, output_dir).write("flow_worklist", unsettled(expected, attempted, request))

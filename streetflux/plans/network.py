@@ -49,18 +49,23 @@ def incident_scope_filter(spark: SparkSession, data_dir: str, area: Area = STUDY
     )
 
 
-def incident_proximity_join(spark: SparkSession, data_dir: str, radius_km: float = INCIDENT_RADIUS_KM) -> DataFrame:
+def incident_proximity_join(
+    spark: SparkSession, data_dir: str, radius_km: float = INCIDENT_RADIUS_KM, spacing_km: float = POINT_SPACING_KM
+) -> DataFrame:
     """Flag each polled sample point that lies near an incident reported to the same run."""
-    points = materialize(sample_points(read_table(spark, data_dir, "roads")))
+    points = materialize(sample_points(read_table(spark, data_dir, "roads"), spacing_km))
     requests = read_table(spark, data_dir, "flow_replies").select(*POINT_RUN).distinct()
     polled = lookup_join(requests, points, ["road_id", "point_idx"], "inner")
     flagged = IncidentReach(points, radius_km).flag(polled, inputs.incidents(spark, data_dir))
     return flagged.select(*POINT_RUN, "incident_flag")
 
 
-def incident_affected_roads(spark: SparkSession, data_dir: str, radius_km: float = INCIDENT_RADIUS_KM) -> DataFrame:
+def incident_affected_roads(
+    spark: SparkSession, data_dir: str, radius_km: float = INCIDENT_RADIUS_KM, spacing_km: float = POINT_SPACING_KM
+) -> DataFrame:
     """Count the roads and points within reach of each incident in each run, whether or not the run polled them."""
-    return affected_roads(read_table(spark, data_dir, "roads"), inputs.incidents(spark, data_dir), radius_km)
+    roads = read_table(spark, data_dir, "roads")
+    return affected_roads(roads, inputs.incidents(spark, data_dir), radius_km, spacing_km)
 
 
 def normalize_speed_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +73,9 @@ def normalize_speed_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_speed_limits(inputs.ways(spark, data_dir)).select("way_id", "maxspeed", "outcome", "limit_kmh")
 
 
-def way_radius_join(spark: SparkSession, data_dir: str, radius_km: float = WAY_RADIUS_KM) -> DataFrame:
+def way_radius_join(
+    spark: SparkSession, data_dir: str, radius_km: float = WAY_RADIUS_KM, spacing_km: float = POINT_SPACING_KM
+) -> DataFrame:
     """Give every sample point the speed limit of the first map way near it whose tag decides one."""
-    points = materialize(sample_points(read_table(spark, data_dir, "roads")))
+    points = materialize(sample_points(read_table(spark, data_dir, "roads"), spacing_km))
     return with_map_limits(points, inputs.ways(spark, data_dir), radius_km).drop("lat", "lon")

@@ -4,7 +4,7 @@ Each increment is decoded once and added to a ledger. The results it bears on ar
 the batch operators, so stream and batch agree and no executor holds state that grows with time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from streetflux.concurrency import side_by_side
 from streetflux.functions import sql
 from streetflux.operators.frames import aggregate, cached, keep_highest, lookup_join
-from streetflux.operators.incidents import IncidentReach, current_incidents, listed_incidents
-from streetflux.operators.roads import sample_points
+from streetflux.operators.incidents import INCIDENT_RADIUS_KM, IncidentReach, current_incidents, listed_incidents
+from streetflux.operators.roads import POINT_SPACING_KM, sample_points
 from streetflux.operators.segments import GRADES_SCHEMA, ROAD_RUN, SNAPSHOT_SCHEMA, RoadNetwork, grade_roads
 from streetflux.plans import inputs
 from streetflux.session import materialize
 from streetflux.sources.output import Output
 from streetflux.sources.replies import FLOW, INCIDENT, POINT_SERVICES, Service, decode, usable
-from streetflux.sources.stored_table import DEFAULT_BUCKETS, Ledger, StoredTable, by_hash, partitions_of
+from streetflux.sources.stored_table import DEFAULT_BUCKETS, Ledger, Rule, StoredTable, by_hash
 from streetflux.sources.tables import read_table, stream_table
 from streetflux.streaming.runner import for_each_increment
 
@@ -36,21 +36,25 @@ def _about(keys: DataFrame | None, evidence: DataFrame) -> DataFrame:
 def _revise(
     table: StoredTable,
     news: DataFrame,
+    subject: Sequence[str],
     affected: Callable[[DataFrame, DataFrame], DataFrame],
     rebuild: Callable[[DataFrame | None, DataFrame], DataFrame],
 ) -> None:
-    """Record ``news``, then replace the keys ``affected(news, evidence)`` by ``rebuild(keys, evidence)``."""
-    ledger = Ledger(table.spark, f"{table.path}_evidence", table.partitioning)
+    """Record ``news``, then replace the keys ``affected(news, evidence)`` by ``rebuild(keys, evidence)``.
+
+    The evidence is all that has been recorded about the same ``subject`` as the news, and little else.
+    """
+    ledger = Ledger(table.spark, f"{table.path}_evidence", subject, table.partitioning)
     with cached(news):
-        partitions = partitions_of(news, table.partitioning)
-        if ledger.partitions().intersection(partitions):
+        reach = ledger.reach_of(news)
+        if ledger.partitions() & reach.partitions:
             ledger.append(news)
-            evidence = ledger.read(news.schema, partitions)
+            evidence = ledger.read(news.schema, reach)
             keys = affected(news, evidence).distinct()
-            table.replace_keys(keys, rebuild(keys, evidence), partitions)
-        elif partitions:
-            # Nothing earlier bears on these partitions, so the news is all the evidence.
-            write_first = partial(table.rewrite, partitions, lambda _: rebuild(None, news))
+            table.replace_keys(keys, rebuild(keys, evidence))
+        elif reach.partitions:
+            # Nothing earlier bears on these partitions, so the news is all the evidence and replaces nothing.
+            write_first = partial(table.replace_keys, news.select(*table.rule.key).limit(0), rebuild(None, news))
             side_by_side(table.spark, partial(ledger.append, news), write_first)
 
 
@@ -59,12 +63,13 @@ def stream_level_of_service(
 ) -> DataFrame:
     """Grade roads while their speed replies arrive, revising or withdrawing a grade when a retry comes in."""
     output = Output(spark, output_dir)
-    table = StoredTable(spark, output.path("grades"), GRADES_SCHEMA)
+    table = StoredTable(spark, output.path("grades"), GRADES_SCHEMA, Rule(ROAD_RUN))
 
     def apply(replies: DataFrame) -> None:
         _revise(
             table,
             usable(decode(replies, FLOW)).drop("jam_factor", "frc"),
+            ROAD_RUN,
             lambda news, _: news.select(*ROAD_RUN),
             lambda keys, evidence: grade_roads(keep_highest(_about(keys, evidence), FLOW.request, ["reply_id"])),
         )
@@ -89,16 +94,23 @@ def _rebuild_records(network: RoadNetwork, keys: DataFrame | None, evidence: Dat
         keep_highest(_about(keys, _from(service, evidence)), service.request, ["reply_id"])
         for service in POINT_SERVICES
     )
-    return network.snapshot(network.observations(*answers, listed_incidents(_from(INCIDENT, evidence))))
+    runs = None if keys is None else keys.select("snapshot_ts").distinct()
+    return network.snapshot(network.observations(*answers, listed_incidents(_about(runs, _from(INCIDENT, evidence)))))
 
 
 def stream_segment_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    spacing_km: float = POINT_SPACING_KM,
+    incident_radius_km: float = INCIDENT_RADIUS_KM,
 ) -> DataFrame:
     """Build full road records from the speed, name, attribute and incident replies, in whatever order they come."""
     output = Output(spark, output_dir)
-    table = StoredTable(spark, output.path("live_snapshot"), SNAPSHOT_SCHEMA)
-    network = RoadNetwork.build(read_table(spark, data_dir, "roads"), inputs.ways(spark, data_dir))
+    table = StoredTable(spark, output.path("live_snapshot"), SNAPSHOT_SCHEMA, Rule(ROAD_RUN))
+    roads = read_table(spark, data_dir, "roads")
+    network = RoadNetwork.build(roads, inputs.ways(spark, data_dir), spacing_km, incident_radius_km)
     streams = [
         usable(decode(stream_table(spark, data_dir, service.table, files_per_batch), service)).selectExpr(
             f"{sql.text(service.name)} AS service", "*"
@@ -109,7 +121,7 @@ def stream_segment_snapshot(
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams),
         output,
         "live_snapshot",
-        lambda news: _revise(table, news, _affected_roads, partial(_rebuild_records, network)),
+        lambda news: _revise(table, news, ["snapshot_ts"], _affected_roads, partial(_rebuild_records, network)),
     )
     return table.read()
 
@@ -130,17 +142,21 @@ def stream_incident_alerts(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    spacing_km: float = POINT_SPACING_KM,
+    incident_radius_km: float = INCIDENT_RADIUS_KM,
 ) -> DataFrame:
     """Keep one alert per current incident and nearby road, with when and in how many runs it was seen."""
     output = Output(spark, output_dir)
-    table = StoredTable(spark, output.path("alerts"), _ALERT_SCHEMA, by_hash(*_ALERT_KEY, buckets=buckets))
-    reach = IncidentReach(materialize(sample_points(read_table(spark, data_dir, "roads"))))
+    partitioning = by_hash(*_ALERT_KEY, buckets=buckets)
+    table = StoredTable(spark, output.path("alerts"), _ALERT_SCHEMA, Rule(_ALERT_KEY), partitioning)
+    points = materialize(sample_points(read_table(spark, data_dir, "roads"), spacing_km))
+    reach = IncidentReach(points, incident_radius_km)
 
     def apply(replies: DataFrame) -> None:
         incidents = current_incidents(listed_incidents(usable(decode(replies, INCIDENT))))
         near = reach.pairs(incidents.where("incident_id IS NOT NULL"))
         sightings = materialize(near.select(*_ALERT_KEY, "snapshot_ts").distinct())
-        _revise(table, sightings, lambda news, _: news.select(*_ALERT_KEY), _rebuild_alerts)
+        _revise(table, sightings, _ALERT_KEY, lambda news, _: news.select(*_ALERT_KEY), _rebuild_alerts)
 
     for_each_increment(stream_table(spark, data_dir, INCIDENT.table, files_per_batch), output, "alerts", apply)
     return table.read()

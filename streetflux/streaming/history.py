@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streetflux.operators.frames import keep_highest
-from streetflux.operators.history import LOAD_ORDER, newest_readings, regrade, stamped
+from streetflux.operators.history import LOAD_ORDER, regrade, stamped
 from streetflux.plans.history import history_table
 from streetflux.sources.output import Output
-from streetflux.sources.stored_table import DEFAULT_BUCKETS, StoredTable, by_hash
+from streetflux.sources.stored_table import DEFAULT_BUCKETS, Rule, StoredTable, by_hash
 from streetflux.sources.tables import stream_table
 from streetflux.streaming.runner import for_each_increment
 
@@ -20,14 +19,10 @@ def stream_history_merge(
     output = Output(spark, output_dir)
     table = history_table(output)
     readings = stamped(stream_table(spark, data_dir, "traffic_batches", files_per_batch))
-    for_each_increment(readings, output, "history", lambda increment: table.upsert(increment, newest_readings))
+    for_each_increment(readings, output, "history", table.upsert)
     return table.read()
 
 
-def _latest(readings: DataFrame) -> DataFrame:
-    return keep_highest(readings, ["segment_id"], ["snapshot_ts", *LOAD_ORDER])
-
-
 def stream_latest_segment_state(
     spark: SparkSession,
     data_dir: str,
@@ -39,6 +34,7 @@ def stream_latest_segment_state(
     output = Output(spark, output_dir)
     loads = stream_table(spark, data_dir, "traffic_batches", files_per_batch)
     readings = regrade(loads.where("segment_id IS NOT NULL")).select(*_STATE, "batch_seq", "road_id")
-    table = StoredTable(spark, output.path("segment_state"), readings.schema, by_hash("segment_id", buckets=buckets))
-    for_each_increment(readings, output, "segment_state", lambda increment: table.upsert(increment, _latest))
+    latest, partitioning = Rule(["segment_id"], ["snapshot_ts", *LOAD_ORDER]), by_hash("segment_id", buckets=buckets)
+    table = StoredTable(spark, output.path("segment_state"), readings.schema, latest, partitioning)
+    for_each_increment(readings, output, "segment_state", table.upsert)
     return table.read().select(*_STATE)

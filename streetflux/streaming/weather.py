@@ -13,7 +13,7 @@ from streetflux.plans.inputs import DEFAULT_RUN_DATE
 from streetflux.session import materialize
 from streetflux.sources.output import Output
 from streetflux.sources.replies import WEATHER, read_decoded, usable
-from streetflux.sources.stored_table import Ledger, partitions_of
+from streetflux.sources.stored_table import Ledger
 from streetflux.sources.tables import stream_table
 from streetflux.streaming.runner import append_once, for_each_increment
 
@@ -50,14 +50,14 @@ def stream_weather_requests(
     The queue is its own state: an increment appends only the keys that are not in it, so a replay adds nothing.
     """
     output = Output(spark, output_dir)
-    queue = Ledger(spark, output.path("weather_requests"), partitioning="year(weather_date)")
+    queue = Ledger(spark, output.path("weather_requests"), WEATHER_KEY, partitioning="unix_date(weather_date)")
     answered = materialize(usable(read_decoded(spark, data_dir, WEATHER)).select(*WEATHER_KEY).distinct())
 
     def enqueue(rows: DataFrame) -> None:
         needed = weather.with_lookup_key(spread(rows, "row_id"), run_date).select(*WEATHER_KEY).distinct()
         unanswered = materialize(needed.join(answered, needed.columns, "left_anti"))
-        if years := partitions_of(unanswered, queue.partitioning):
-            queue.append(unanswered.join(queue.read(answered.schema, years), needed.columns, "left_anti"))
+        if (reach := queue.reach_of(unanswered)).partitions:
+            queue.append(unanswered.join(queue.read(answered.schema, reach), needed.columns, "left_anti"))
 
     arriving = stream_table(spark, data_dir, "traffic_rows", files_per_batch)
     for_each_increment(arriving, output, "weather_requests", enqueue)

@@ -1,11 +1,14 @@
 """Streams that are shuffled, cut, repeated and restarted end where the batch definitions do."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from streetflux.cli import main
 from streetflux.jobs import JOBS
+from streetflux.sources.stored_table import Ledger
 from streetflux.streaming.collection import stream_level_of_service
-from tests.support import assert_rows, assert_same_table, by_sql, given, land
+from tests.support import assert_rows, assert_same_table, by_sql, final_plan, given, land
 from tests.test_jobs_match_sql import STATEMENTS
 from tests.test_replies import flow, reply
 
@@ -65,6 +68,35 @@ def test_an_empty_increment_gives_an_empty_table(spark, tmp_path, job):
     assert not list((tmp_path / "out").glob("*/versions"))
 
 
+@pytest.mark.parametrize("job", ["stream_history_merge", "stream_latest_segment_state", "stream_level_of_service"])
+def test_a_small_increment_writes_few_rows_and_compaction_changes_none(spark, small_data, tmp_path, capsys, job):
+    (name,), _ = INPUTS[job]
+    rows, output = given(small_data, name), tmp_path / "out"
+    land(tmp_path, name, rows)
+    JOBS[job](spark, str(tmp_path), str(output))
+    before = set(output.glob("*/data/**/*.parquet"))
+    land(tmp_path, name, rows.take(np.random.default_rng(0).choice(len(rows), 100)))
+    JOBS[job](spark, str(tmp_path), str(output))
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in set(output.glob("*/data/**/*.parquet")) - before) <= 100
+
+    (versions,) = output.glob("*/versions")
+    main(["compact", str(versions.parent), "--keep-versions", "1"])
+    superseded = capsys.readouterr().out.split()
+    compacted = JOBS[job](spark, str(tmp_path), str(output))
+    assert superseded and not any(f"{folder}/" in file for folder in superseded for file in compacted.inputFiles())
+    assert "Exchange" not in final_plan(compacted)
+    assert_same_table(compacted, by_sql(small_data, STATEMENTS[job]))
+
+
+def test_a_ledger_is_read_only_where_the_news_falls(spark, tmp_path):
+    rows = spark.range(20_000)
+    ledger = Ledger(spark, str(tmp_path / "ledger"), ["id"], partitioning="int(id % 2)")
+    ledger.append(rows)
+    evidence = ledger.read(rows.schema, ledger.reach_of(rows.where("id IN (10, 20)")))
+    assert {10, 20} <= {row.id for row in evidence.collect()} and evidence.count() < 30
+    assert "In(_bucket" in final_plan(evidence) and all("part=0" in file for file in evidence.inputFiles())
+
+
 def test_rows_without_a_position_are_reported_once(spark, tmp_path):
     land(tmp_path, "weather_replies", [])
     for row_id in (1, 2):
