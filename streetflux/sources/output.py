@@ -41,13 +41,18 @@ class Output:
         log.info("wrote %s", self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
-    def is_complete(self, name: str) -> bool:
-        """Whether a write of ``name`` has run to its end."""
-        return filesystem.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+    def write_once(self, name: str, build: Callable[[], DataFrame], origin: str) -> DataFrame:
+        """The table ``name``, built and written unless an earlier attempt completed it from the same ``origin``.
 
-    def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table ``name``, built and written only if no earlier attempt completed it."""
-        return self.spark.read.parquet(self.path(name)) if self.is_complete(name) else self.write(name, build())
+        ``origin`` must change whenever anything that the table is made from does.
+        """
+        label = f"{self.path(name)}/_ORIGIN"
+        is_complete = all(filesystem.exists(self.spark, path) for path in (f"{self.path(name)}/_SUCCESS", label))
+        if is_complete and filesystem.read_text(self.spark, label) == origin:
+            return self.spark.read.parquet(self.path(name))
+        written = self.write(name, build())
+        filesystem.publish_text(self.spark, label, origin)
+        return written
 
     def write_csv(self, name: str, frame: DataFrame) -> None:
         """Write UTF-8 CSV with a header, replacing an earlier export. NULL and empty text are empty fields."""

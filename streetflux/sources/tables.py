@@ -1,5 +1,7 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,6 +53,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     return read_as(spark, table_path(data_dir, name), name)
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """Text that changes when a file of the named tables is added, removed or rewritten. No file's content is read."""
+    paths = [path for name in names if filesystem.exists(spark, path := table_path(data_dir, name))]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files of a table as they arrive."""
     filesystem.require(spark, table_path(data_dir, name))

@@ -7,9 +7,10 @@ import pytest
 from pytest import approx
 
 from streetflux.operators.scores import Sampling
-from streetflux.operators.study import EPS_VALUES, K_VALUES, MIN_SAMPLES_VALUES, SCORES
+from streetflux.operators.study import EPS_VALUES, K_VALUES, MIN_SAMPLES_VALUES, SCORES, Study
 from streetflux.plans import clustering, features, study
 from streetflux.plans.end_to_end import replies_to_feature_study
+from streetflux.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.support import assert_rows, assert_same_table, by_sql, given, land
 
@@ -121,6 +122,22 @@ def test_drop_one_dbscan_matches_brute_force(spark, small_data, scaled):
     assert_rows(study.drop_one_dbscan(spark, small_data), expected)
 
 
+def test_features_can_be_ranked_for_any_clustering_function(spark, table):
+    def by_sign(vectors):
+        return vectors.where("vector[1] < 2").selectExpr("row_id", "int(vector[0] + vector[1] > 0) AS cluster_id")
+
+    def silhouette(vectors: np.ndarray) -> float:
+        return brute_force.scores(vectors, np.where(vectors[:, 1] < 2, vectors.sum(axis=1) > 0, -1))[1]
+
+    narrow = table[["row_id", "lat", "current_speed"]]
+    vectors = brute_force.standardised(narrow).to_numpy()
+    names = narrow.columns[1:]
+    assert_rows(
+        Study(spark.createDataFrame(narrow)).drop_one(by_sign).select("feature", "base_silhouette", "silhouette_drop"),
+        [(name, silhouette(vectors), silhouette(vectors * (names != name))) for name in names],
+    )
+
+
 def test_soft_dbscan_lies_between_the_tight_and_the_loose_one(spark, small_data, scaled):
     result = frame_of(clustering.approx_dbscan_clusters(spark, small_data), "row_id")
     labels, core = result["cluster_id"].to_numpy(), (result["role"] == "core").to_numpy()
@@ -146,9 +163,43 @@ def test_nearest_neighbours(spark, small_data, scaled, job, recall):
     assert (found <= np.sort(apart)[:, [19]] + 1e-9).mean() >= recall
 
 
-def test_sampled_k_distance_percentiles_are_near_their_rank(spark, small_data, scaled):
-    exact = np.sort(brute_force.distances(scaled.to_numpy()))[:, 19]
-    curve = frame_of(features.approx_k_distance_curve(spark, small_data), "percent_point")["k_distance_estimate"]
+@pytest.fixture(scope="module")
+def large_data(table, tmp_path_factory) -> str:
+    """Jittered copies of the wide table, more than any estimate samples."""
+    copies, folder = pd.concat([table] * (40_000 // len(table)), ignore_index=True), tmp_path_factory.mktemp("large")
+    speeds = np.random.default_rng(0).normal(copies["current_speed"])
+    land(folder, "study_rows", pa.table(copies.assign(row_id=copies.index, current_speed=speeds)))
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def exact_k_distances(spark, large_data) -> np.ndarray:
+    last = features.knn_join(spark, large_data).where("neighbor_rank = 20")
+    return frame_of(last, "row_id")["distance"].to_numpy()
+
+
+def test_approximate_neighbours_keep_their_recall_on_a_large_table(spark, large_data, exact_k_distances):
+    found = frame_of(features.approx_knn_join(spark, large_data), "row_id", "neighbor_rank")["distance"].to_numpy()
+    assert 0.9 <= (found.reshape(-1, 20) <= exact_k_distances[:, None] + 1e-9).mean() < 1
+
+
+def test_the_estimated_silhouette_is_close_on_a_large_table(spark, large_data):
+    estimate = clustering.approx_silhouette(spark, large_data).first().silhouette_estimate
+    assert 1e-9 < abs(estimate - clustering.evaluate_clustering(spark, large_data).first().silhouette) <= 0.02
+
+
+def test_only_the_silhouette_of_the_history_sweep_is_estimated(spark, small_data):
+    estimated, exact = (
+        study.history_kmeans_sweep(spark, small_data, [3], sampling).first().asDict()
+        for sampling in (Sampling(queries=2_000, per_group=1_000), None)
+    )
+    assert 1e-9 < abs(estimated.pop("silhouette_estimate") - exact.pop("silhouette_estimate")) <= 0.02
+    assert estimated == approx(exact)
+
+
+def test_sampled_k_distance_percentiles_are_near_their_rank(spark, large_data, exact_k_distances):
+    exact = exact_k_distances
+    curve = frame_of(features.approx_k_distance_curve(spark, large_data), "percent_point")["k_distance_estimate"]
     assert list(curve.index) == list(range(1, 100)) and curve.is_monotonic_increasing
     for percent, value in curve.items():
         assert (exact <= value + 1e-6).mean() * 100 >= percent - 3
@@ -206,6 +257,24 @@ def test_the_whole_chain_resumes_from_its_completed_stages(spark, tiny_data, tmp
     assert {path.parent.name for path in before ^ set(tmp_path.rglob("*.parquet"))} == {"kmeans_sweep"}
 
 
+def test_new_replies_reach_the_history_and_all_its_rows_are_studied_exactly(spark, small_data, tmp_path):
+    def run() -> tuple[pd.Series, pd.DataFrame]:
+        numbers = replies_to_feature_study(spark, str(tmp_path), str(tmp_path / "out"), tolerance=0.2)
+        wide = pd.read_parquet(tmp_path / "out" / "traffic_weather")
+        return frame_of(numbers, "report", "item", "measure")["exact_value"], wide
+
+    for name in SCHEMAS:
+        land(tmp_path, name, given(small_data, name)[: 500 if name in ("flow_replies", "traffic_batches") else None])
+    earlier, _ = run()
+    for name in ("flow_replies", "traffic_batches"):
+        land(tmp_path, name, given(small_data, name)[500:])
+    numbers, wide = run()
+    assert len(earlier["k_distance_curve"]) < 4_096 < len(numbers["k_distance_curve"]) == len(wide)
+    vectors = brute_force.standardised(wide).to_numpy()
+    labels, _ = brute_force.dbscan(vectors, 0.8, 10)
+    assert numbers["dbscan_grid", "0.8|10", "silhouette"] == approx(brute_force.silhouettes(vectors, labels).mean())
+
+
 def tiny_study(tmp_path, values: list, classes: list | None = None) -> str:
     columns = {
         "row_id": pa.array(range(-1, len(values) - 1), pa.int64()),
