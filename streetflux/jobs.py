@@ -9,6 +9,7 @@ from streetflux.plans import (
     clustering,
     collection,
     congestion,
+    csv_history,
     end_to_end,
     features,
     history,
@@ -28,6 +29,7 @@ MODULES = (
     network,
     collection,
     history,
+    csv_history,
     congestion,
     published_files,
     weather,

@@ -12,6 +12,7 @@ from streetflux.plans import inputs
 from streetflux.session import materialize
 
 TRAFFIC_MEASURES = ("current_speed", "congestion_index", "cross_time", "jam_factor")
+EPISODE_GAP_MINUTES = 30
 
 
 def _segment_readings(spark: SparkSession, data_dir: str, *stored: str) -> DataFrame:
@@ -44,6 +45,28 @@ def most_congested_segments(spark: SparkSession, data_dir: str, top: int = 20) -
     return ranked.select("traffic_date", "day_rank", "segment_id", "readings", "mean_index")
 
 
+def congestion_episodes(spark: SparkSession, data_dir: str, max_gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
+    """Each segment's traffic jams: runs of readings graded E or F, each soon after the one before.
+
+    ``cleared_ts`` is the time of the next reading, if that came as soon. The history has one reading per segment and
+    minute, so the windows over a segment are bounded by the calendar, however many loads repeat it.
+    """
+    gap, in_order = f"INTERVAL {max_gap_minutes} MINUTES", "OVER (PARTITION BY segment_id ORDER BY snapshot_ts)"
+    jammed_at = f"if({is_jammed('los')}, snapshot_ts, NULL)"
+    neighbours = _segment_readings(spark, data_dir).selectExpr(
+        "*", f"lag({jammed_at}) {in_order} AS jammed_before", f"lead(snapshot_ts) {in_order} AS next_ts"
+    )
+    start = f"max(if(jammed_before + {gap} >= snapshot_ts, NULL, snapshot_ts)) {in_order} AS start_ts"
+    return aggregate(
+        neighbours.where(is_jammed("los")).selectExpr("*", start),
+        ["segment_id", "start_ts"],
+        end_ts="max(snapshot_ts)",
+        readings="count(*)",
+        min_index="min(congestion_index)",
+        cleared_ts=f"max_by(if(next_ts <= snapshot_ts + {gap}, next_ts, NULL), snapshot_ts)",
+    )
+
+
 def incident_speed_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each segment's speed with an incident nearby to its speed without, where it has seen both."""
     measures = {"readings": "count(*)", "speed": "avg(current_speed)", "index": "avg(congestion_index)"}

@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from streetflux.operators.history import stamped
+from streetflux.operators.roads import NODES
 from streetflux.plans import collection, history
+from streetflux.plans.csv_history import history_csv_resume
 from streetflux.sources.output import Output
 from streetflux.sources.replies import SERVICES
 from streetflux.sources.tables import read_table
@@ -55,7 +57,7 @@ def test_an_update_touches_only_its_days_and_a_failed_one_leaves_no_trace(spark,
 
     second = stamped(read_table(spark, str(tmp_path / "second"), "traffic_batches"))
     with pytest.raises(Exception, match="stopped in mid-write"):
-        table.upsert(second, lambda rows: rows.where("assert_true(row_id < 3, 'stopped in mid-write') IS NULL"))
+        table.upsert(second.drop("name").selectExpr("*", "string(raise_error('stopped in mid-write')) AS name"))
     assert_rows(table.read().select("row_id"), [(1,), (2,)])
 
     merged = history.history_merge(spark, str(tmp_path / "second"), str(tmp_path / "out"))
@@ -152,6 +154,79 @@ def test_a_rerun_changes_nothing_and_a_revised_record_replaces_its_earlier_self(
     assert sorted(row["LOS"] for row in exported) == ["", "", "", "A", "A"]
 
 
+def test_loads_count_however_late_they_land(spark, two_roads):
+    land(two_roads, "flow_replies", [reply(0, flow(currentSpeed=10))])
+    land(two_roads, "traffic_batches", [reading(1, batch_seq=5, segment_id="a")])
+    collect(spark, two_roads)
+    for row_id, batch_seq in ((2, 4), (3, 5), (4, 6)):
+        land(two_roads, "traffic_batches", [reading(row_id, batch_seq=batch_seq, segment_id=str(row_id))])
+    old = collect(spark, two_roads).where("NOT is_new")
+    merged = history.history_merge(spark, str(two_roads)).drop("row_id", "batch_seq")
+    assert merged.count() == 4
+    assert_same_table(old.select(*merged.columns), merged)
+    assert spark.read.parquet(str(two_roads / "out" / "collected_history" / "data" / "*" / "*" / "*")).count() == 5
+
+
+def test_a_reading_counts_again_when_the_record_that_beat_it_moves_away(spark, two_roads):
+    land(two_roads, "traffic_batches", [reading(1, segment_id="s")])
+    land(two_roads, "flow_replies", [reply(0, flow(currentSpeed=10))])
+    for reply_id, expected in enumerate([[("s", True)], [("t", True), ("s", False)]]):
+        body = {"route": {"properties": {"id": expected[0][0]}}}
+        land(two_roads, "attribute_replies", [reply(reply_id, body, point_idx=0)])
+        assert_rows(collect(spark, two_roads).select("segment_id", "is_new"), expected)
+
+
+def test_spacing_and_incident_radius_reach_the_records(spark, two_roads):
+    # The road is 1.1 km long: its last point is number 3 at the default spacing and number 12 at 100 m.
+    land(two_roads, "flow_replies", [reply(0, flow(currentSpeed=10)), reply(12, flow(currentSpeed=30))])
+    beyond_the_end = {"geometry": {"type": "Point", "coordinates": [106.7, 10.817]}}
+    land(two_roads, "incident_replies", [reply(0, {"incidents": [beyond_the_end]})])
+    cases = [({}, (10.0, 0)), ({"spacing_km": 0.1, "incident_radius_km": 0.8}, (20.0, 1))]
+    for settings, expected in cases:
+        assert_rows(collect(spark, two_roads, **settings).select("current_speed", "incident_flag"), [expected])
+
+
+def resume(spark, data, history_csv):
+    return history_csv_resume(spark, str(data), str(data / "out"), str(history_csv))
+
+
+def test_a_csv_history_is_continued_with_its_further_columns_and_can_be_continued_again(spark, two_roads):
+    lines = ["segmentId,timeStamp,LOS,dayOfWeek,Note", "s,2511070819,F,4,beaten", "t,2511070819,F,1,replaced"]
+    (two_roads / "old.csv").write_text("\n".join([*lines, "t,2511070819.0,E,7,NA"]))
+    land(two_roads, "flow_replies", [reply(0, flow(currentSpeed=10))])
+    land(two_roads, "attribute_replies", [reply(0, {"route": {"properties": {"id": "s"}}})])
+    written = two_roads / "out" / "continued_history_csv"
+    for source, bad_cells in ((two_roads / "old.csv", [["t", "2511070819.0", "E", "7", "NA"]]), (written, [])):
+        continued = resume(spark, two_roads, source).select("segment_id", "los", "day_of_week", "is_new")
+        assert_rows(continued, [("s", "A", 4, True), ("t", "E", None, False)])
+        rows = [row for path in written.glob("*.csv") for row in csv.DictReader(path.open())]
+        assert sorted((row["segmentId"], row["timeStamp"], row["Note"]) for row in rows) == [
+            ("s", "2511070819", ""),
+            ("t", "2511070819", "NA"),
+        ]
+        assert pq.read_table(two_roads / "out" / "bad_history_records")["cells"].to_pylist() == bad_cells
+
+
+def test_a_csv_history_starts_from_an_export_or_from_nothing(spark, two_roads):
+    land(two_roads, "traffic_batches", [reading(1, segment_id="s", current_speed=0.1), reading(2), reading(3)])
+    history.history_csv_export(spark, str(two_roads), str(two_roads / "export"))
+    seeded = resume(spark, two_roads, two_roads / "export" / "history_csv")
+    expected = [("s", RUN, 0.1), (None, RUN, None), (None, RUN, None)]
+    assert_rows(seeded.select("segment_id", "snapshot_ts", "current_speed"), expected)
+    assert not (two_roads / "out" / "continued_history_csv").exists()
+    land(two_roads, "flow_replies", [reply(0, flow(currentSpeed=10))])
+    assert_rows(resume(spark, two_roads, two_roads / "nowhere").select("road_id", "is_new"), [(1, True)])
+
+
+def test_a_road_whose_id_is_blank_is_set_aside(spark, two_roads):
+    rows = [f"{road},10.8,106.7,10.8,106.7" for road in ("1,first", ",second")]
+    (two_roads / "roads.csv").write_text("\n".join([f"road_id,street_name,{','.join(NODES)}", *rows]))
+    land(two_roads, "flow_replies", [reply(0, flow(currentSpeed=10))])
+    collected = collect(spark, two_roads, roads_csv=str(two_roads / "roads.csv"))
+    assert_rows(collected.select("road_id", "name"), [(1, "first")])
+    assert pq.read_table(two_roads / "out" / "invalid_roads")["street_name"].to_pylist() == ["second"]
+
+
 def test_the_road_list_may_be_a_csv_without_ids(spark, two_roads):
     (two_roads / "roads.csv").write_text(
         'long_snode,lat_snode,street_name,lat_enode,long_enode\n,,broken,,\n106.7,10.8,"B, ""new""",10.8,106.7\n'
