@@ -5,7 +5,7 @@ import datetime
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from streetflux.jobs import JOBS
 from streetflux.session import build_session
@@ -37,11 +37,11 @@ def _compact(table_dir: str, max_layers: int, keep_versions: int) -> None:
         print(folder)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, and one for the upkeep of stored tables."""
     parser = argparse.ArgumentParser(prog="streetflux", description="Road traffic and weather analytics on PySpark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", default=".", help="the folder of the input tables")
@@ -54,14 +54,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job. The cluster and its settings come from ``spark-submit`` or Spark's defaults."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("streetflux").setLevel(logging.INFO)
     if (name := options.pop("job")) == "compact":
         return _compact(**options)
-    job, result_dir = JOBS[name], options.pop("result_dir")
+    job, result_dir = jobs[name], options.pop("result_dir")
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)

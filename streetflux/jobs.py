@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,9 +52,14 @@ def _is_job(name: str, member: object, module_name: str) -> bool:
     return required == ["spark", "data_dir"]
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in MODULES
-    for name, member in vars(module).items()
-    if _is_job(name, member, module.__name__)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that ``modules`` define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if _is_job(name, member, module.__name__)
+    }
+
+
+JOBS = jobs_in(*MODULES)
