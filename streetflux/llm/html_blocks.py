@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ _UNSHOWN = frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("p pre blockquote".split())
-_SURROUNDINGS = frozenset("aside dialog footer menu nav".split())
+_SURROUNDINGS = frozenset("aside dialog footer form menu nav".split())
 # The open elements that a start tag ends, innermost first. Any block-level one also ends a paragraph.
 _ENDED_BY = {"li": ("li",), "tr": ("td", "th", "tr")}
 _ENDED_BY |= dict.fromkeys(("td", "th"), ("td", "th")) | dict.fromkeys(("dd", "dt"), ("dd", "dt"))
@@ -47,22 +48,27 @@ FEATURES = (
     "is_prose",
     "in_surroundings",
     "main_level",
-    "below_main_level",
+    "outside_main",
     "container_share",
     "is_flat_page",
 )
 
 
 class _Element(NamedTuple):
-    """An open element with what it inherits. ``containers`` numbers the block elements from the root down to it."""
+    """An open element with what it inherits.
+
+    Block elements are numbered from 1. ``containers`` lists those from the root down to this one, ``surrounding`` is
+    the innermost that is marked as boilerplate, and ``main`` the one that gave the ``main_level``.
+    """
 
     tag: str = ""
     block_tag: str = ""
     containers: tuple[int, ...] = (0,)
     unshown: bool = False
     in_link: bool = False
-    in_surroundings: bool = False
+    surrounding: int = 0
     main_level: int = 0
+    main: int = 0
 
 
 class Block(NamedTuple):
@@ -81,7 +87,7 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._open_tags, self._numbered = [_Element()], Counter(), 0
+        self._open, self._open_tags, self._numbers = [_Element()], Counter(), count(1)
         self._parts, self._link_chars, self._first, self._after_break = [], 0, None, False
 
     def end_block(self) -> None:
@@ -101,14 +107,14 @@ class _BlockParser(HTMLParser):
         if tag in _INLINE:
             return parent._replace(tag=tag, unshown=unshown, in_link=parent.in_link or "href" in attributes)
         level = 3 if tag == "article" else 2 if tag == "main" else int(not names.isdisjoint(_MAIN_NAMES))
-        # An article may have a header of its own, and some sites wrap whole pages in a form.
+        # An article may have a header of its own.
         frames_page = (tag == "header" or "header" in names) and not (level or parent.main_level)
-        is_form = tag == "form" and parent.tag not in ("", "html", "body")
-        surrounds = tag in _SURROUNDINGS or frames_page or is_form or not names.isdisjoint(_SURROUNDING_NAMES)
-        self._numbered += 1
-        containers = (*parent.containers, self._numbered)[: self._MAX_DEPTH]
-        in_surroundings = tag != "main" and (parent.in_surroundings or surrounds)
-        return _Element(tag, tag, containers, unshown, parent.in_link, in_surroundings, max(level, parent.main_level))
+        surrounds = tag in _SURROUNDINGS or frames_page or not names.isdisjoint(_SURROUNDING_NAMES)
+        number = next(self._numbers)
+        containers = (*parent.containers, number)[: self._MAX_DEPTH]
+        surrounding = 0 if tag == "main" else number if surrounds else parent.surrounding
+        main = (level, containers[-1]) if level > parent.main_level else (parent.main_level, parent.main)
+        return _Element(tag, tag, containers, unshown, parent.in_link, surrounding, *main)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and not self._after_break:
@@ -161,40 +167,59 @@ def text_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def _container_features(blocks: list[Block]) -> list[tuple[float, bool]]:
-    """Per block, its richest container's unlinked words against the page's richest, and whether that holds all blocks.
+def _in_surroundings(blocks: list[Block]) -> list[bool]:
+    """Which blocks the markup calls boilerplate. An element with a title and half the words only frames the page."""
+    frames, half = {0}, sum(block.words for block in blocks) / 2
+    titled = {number for block in blocks if block.element.block_tag == "h1" for number in block.element.containers}
+    if suspects := titled.intersection(block.element.surrounding for block in blocks) - frames:
+        words = Counter()
+        for block in blocks:
+            words.update(dict.fromkeys(suspects.intersection(block.element.containers), block.words))
+        frames.update(number for number in suspects if words[number] >= half)
+    return [block.element.surrounding not in frames for block in blocks]
 
-    A container's words are those of the blocks directly inside it, as the paragraphs are in an article.
-    """
-    plain, paths = Counter(), [block.element.containers for block in blocks]
-    for block, path in zip(blocks, paths):
-        if not block.element.in_surroundings:
-            plain[path[-2:][0]] += block.words * (1 - block.link_density)
-    richest = max(plain, key=plain.get, default=0)
-    is_flat = all(richest in path for path in paths)
-    return [(max(map(plain.__getitem__, path)) / (plain[richest] or 1), is_flat) for path in paths]
+
+def _main_containers(content: list[_Element]) -> set[int]:
+    """The most plainly marked main elements; if any has both a title and prose, only such ones are considered."""
+    marked = {(element.main_level, element.main) for element in content}
+    titled = {(element.main_level, element.main) for element in content if element.main and element.block_tag == "h1"}
+    written = {(element.main_level, element.main) for element in content if element.block_tag in _PROSE}
+    candidates = titled & written or marked
+    highest, _ = max(candidates, default=(0, 0))
+    return {main for level, main in candidates if level == highest}
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of ``FEATURES`` per block of a page.
 
     ``main_level`` says how plainly the markup calls a block main text: not at all, by a name, by ``<main>`` or by
-    ``<article>``. ``below_main_level`` is by how much that falls short of the page's highest.
+    ``<article>``. A block's unlinked words enrich its main element or, on a page without any, its parent.
+    ``container_share`` compares a block's richest container with the page's. A page is flat if nothing sets that
+    container apart from the rest.
     """
     if not blocks:
         return np.empty((0, len(FEATURES)))
-    elements = [block.element for block in blocks]
-    highest = max((element.main_level for element in elements if not element.in_surroundings), default=0)
+    elements, surrounded = [block.element for block in blocks], _in_surroundings(blocks)
+    content = [block for block, is_surrounded in zip(blocks, surrounded) if not is_surrounded]
+    mains, riches = _main_containers([block.element for block in content]), Counter()
+    for block in content:
+        if homes := mains.intersection(block.element.containers):
+            riches[max(homes) or block.element.containers[-2:][0]] += block.words * (1 - block.link_density)
+    richest = max(riches, key=riches.get, default=0)
+    is_flat = not any(mains) and all(richest in element.containers for element in elements)
+
     sizes = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
     markup = [
         (
             element.block_tag == "h1",
             element.block_tag in _HEADINGS,
             element.block_tag in _PROSE,
-            element.in_surroundings,
+            is_surrounded,
             element.main_level,
-            highest - element.main_level,
+            mains.isdisjoint(element.containers),
+            max(map(riches.__getitem__, element.containers)) / (riches[richest] or 1),
+            is_flat,
         )
-        for element in elements
+        for element, is_surrounded in zip(elements, surrounded)
     ]
-    return np.column_stack([sizes[1:-1], sizes[:-2], sizes[2:], markup, _container_features(blocks)])
+    return np.column_stack([sizes[1:-1], sizes[:-2], sizes[2:], markup])

@@ -73,12 +73,16 @@ class _Composer:
     def article(self) -> str:
         # Only explicit markup can tell a very short or a scattered article from its surroundings.
         form = self.random.choice(["plain", "brief", "scattered"]) if self.markup in (_SEMANTIC, _NAMED) else "plain"
-        parts = [self.main_block("h1", 1, 14), self.main_block("p", *((1, 12) if form == "brief" else (40, 120)))]
+        title, lead = ("h1", 1, 14), ("p", 1, 25) if form == "brief" else ("p", 40, 120)
+        openings = [[title, lead], [title] if form == "brief" else [title, lead], [lead]]
+        parts = [self.main_block(*block) for block in self.random.choice(openings)]
         parts += [self.article_section() for _ in range(0 if form == "brief" else self.random.randint(2, 10))]
         return self.part("article", "".join(f"<div>{part}</div>" if form == "scattered" else part for part in parts))
 
     def comment(self) -> str:
-        return f'<div><div><a href="/">{self.words(1, 2)}</a> {self.words(0, 4)}</div><p>{self.words(3, 100)}</p></div>'
+        tag = self.random.choice(["div", "article"]) if self.markup in (_SEMANTIC, _NAMED) else "div"
+        author = f'<div><a href="/">{self.words(1, 2)}</a> {self.words(0, 4)}</div>'
+        return f"<{tag}>{author}<p>{self.words(3, 100)}</p></{tag}>"
 
     def page(self) -> tuple[str, str]:
         top = self.part("top", f"<div>{self.words(1, 8)}</div>")
@@ -87,16 +91,17 @@ class _Composer:
         form = f'<form><label>{self.words(2, 12)}</label><input name="q"></form>'
         comments = self.part("comments", f"<h3>{self.words(1, 3)}</h3>{self.comment()}{self.comment()}")
         bottom = self.part("bottom", self.maybe(0.5, self.links(2)) + f"<p>{self.words(3, 30)}</p>")
-        often = 0 if self.markup is _FLAT else 0.6
+        ends_with_article = self.random.random() < 0.4
+        often = 0 if ends_with_article or self.markup is _FLAT else 0.8
         middle = "".join(self.random.sample([self.article() + self.maybe(often, comments), self.maybe(often, side)], 2))
-        before = self.maybe(0.6, top) + self.maybe(0.9, self.part("menu", self.links(2))) + self.maybe(0.6, notices[0])
+        before = self.maybe(0.6, top) + self.maybe(0.9, self.part("menu", self.links(2))) + self.maybe(0.4, notices[0])
         after = self.maybe(0.3, form) + self.maybe(0.3, notices[1]) + bottom
         framed = self.random.choice([middle, self.part("frame", middle)])
-        body = self.maybe(0.75, before) + framed + self.maybe(0.65, after)
+        body = self.maybe(0.75, before) + framed + ("" if ends_with_article else after)
         return f"<html><body>{body}</body></html>", "\n".join(self.main)
 
 
-def labelled_pages(pages_per_layout: int = 100, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(pages_per_layout: int = 150, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text, one block per line."""
     random, layouts = Random(seed), (_SEMANTIC, _NAMED, _ANONYMOUS, _TABLE, _FLAT)
     return [_Composer(random, markup).page() for markup in layouts for _ in range(pages_per_layout)]

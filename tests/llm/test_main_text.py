@@ -27,6 +27,8 @@ PAGES = {
         <div class=postBody>{ARTICLE}</div><div class=sidebar><p>{CHATTER}</div><div id=footer>Legal</div></div>""",
     "anonymous": f"""<div>{MENU}</div><div>We use cookies here.</div><div>{ARTICLE}</div>
         <div><div><a href=u>ann</a><p>{CHATTER}</div></div><div>Legal notice</div>""",
+    "teasers beside a post": f"""<div class=content-sidebar-wrap><div class=post>{ARTICLE}</div><aside>{MENU}</aside>
+        </div><article><h2>Other</h2><p>{CHATTER}</article><form><p>{CHATTER}</form>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>Legal notice</table>",
     "nothing but an article": f"<article>{ARTICLE}</article>",
     "nothing but its text": ARTICLE,
@@ -43,6 +45,14 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(PAGES[layout], default_classifier()) == EXPECTED
 
 
+@pytest.mark.parametrize("before", ["", f"<nav>{MENU}</nav>", "<div class=ad>Buy now</div>"])
+@pytest.mark.parametrize("after", ["", f"<footer>{CHATTER}</footer>"])
+def test_even_the_shortest_article_is_kept_whole(before, after):
+    for blocks in ("<p>Word", "<h1>Word</h1>", "<p>One<p>Two", ""):
+        page = f"{before}<article>{blocks}</article>{after}"
+        assert main_text(page, default_classifier()) == "\n".join(texts_of(blocks))
+
+
 def test_blocks_are_decoded_and_free_of_markup_scripts_and_hidden_text():
     page = """\ufeff<title>T</title><style>p{}</style><p>a&amp;lt;b &nbsp;\n c<b>d</b><script>x="</p>"</script>e
         <!-- f --><br>g<br> <br>h &#x1F600; 1 < 2<div hidden><p>i</div><p style="display: none">j<p title="a>b">k &copy"""
