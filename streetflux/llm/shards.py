@@ -71,6 +71,7 @@ def reduce_in_shards(
         for _, of_shard in groupby(cells, itemgetter(0)):
             yield from reduce(_to_loads(of_shard, entry))
 
-    dealt = docs.mapInArrow(deal, "shard BIGINT, cell BINARY")
+    # Entries may depend on which documents share a batch, so a task that is run again must see them in the same order.
+    dealt = docs.sortWithinPartitions("doc_id").mapInArrow(deal, "shard BIGINT, cell BINARY")
     placed = dealt.repartitionById(tasks, (dealt.shard % tasks).cast("int"))
     return placed.sortWithinPartitions("shard").mapInArrow(gather, schema)
