@@ -19,11 +19,13 @@ from streetflux.llm.arrays import from_lists
 from streetflux.llm.corpus import stored
 from streetflux.llm.hilbert import Curve
 from streetflux.operators.frames import aggregate, lookup_join, running_total, top_per_group
+from streetflux.operators.kernels import slices
 
 log = logging.getLogger(__name__)
 
 _PAIRS = "query BIGINT, entry BIGINT, score DOUBLE"
 _QUERIES_PER_TILE = 512
+_PAIRS_AT_ONCE = 4_096
 _ROUNDING = 1e-12
 
 
@@ -57,7 +59,9 @@ def _nearest(queries: pa.Table, entries: pa.Table, count: int, allowed: np.ndarr
     rough = np.where(allowed, asked @ offered.T, -np.inf)
     cut = -min(count, len(offered))
     row, column = np.nonzero((rough >= np.partition(rough, cut, axis=1)[:, [cut]] - _ROUNDING) & allowed)
-    scores = np.clip((asked[row] * offered[column]).sum(axis=1), -1, 1)
+    scores = np.empty(len(row))
+    for pairs in slices(len(row), _PAIRS_AT_ONCE):
+        scores[pairs] = np.clip((asked[row[pairs]] * offered[column[pairs]]).sum(axis=1), -1, 1)
     best = np.lexsort([entry_ids[column], -scores, row])[np.arange(len(row)) - np.searchsorted(row, row) < count]
     return pa.table({"query": queries["query"].take(row), "entry": entry_ids[column], "score": scores}).take(best)
 

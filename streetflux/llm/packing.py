@@ -25,6 +25,8 @@ from streetflux.operators.frames import aggregate
 # Text per group. A token stands for a byte or more, and a group wastes less than one sequence on padding.
 GROUP_TEXT_BYTES = 2**23
 
+# What a document weighs in a group apart from its text.
+_ROW_BYTES = 64
 _MAX_TASKS = 200_000
 _PIECES = """doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT,
     sequence_id BIGINT, offset BIGINT, cost DOUBLE"""
@@ -113,7 +115,7 @@ def pack_documents(
     """
     docs = one_row_per_id(docs.selectExpr(ID, "text"))
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(vocabulary).get_vocab().values()))
-    groups = max(1, math.ceil((text_bytes(docs) + docs.count()) / group_text_bytes))
+    groups = max(1, math.ceil((text_bytes(docs) + _ROW_BYTES * docs.count()) / group_text_bytes))
 
     def pack(chunks: pa.Table) -> pa.Table:
         chunks = chunks.sort_by([("doc_id", "ascending"), ("start", "ascending")])
