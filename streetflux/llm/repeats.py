@@ -91,11 +91,11 @@ def _occurrences(batch: pa.RecordBatch, units: Units) -> tuple[np.ndarray, np.nd
     return found.compress(wanted), route[wanted]
 
 
-def _by_document(lost: np.ndarray) -> pa.RecordBatch:
+def _as_rows(lost: np.ndarray) -> pa.RecordBatch:
+    """One row per occurrence, with its first word and its length as the two halves of ``run``."""
     lost = lost.take(np.argsort(lost["doc_id"], kind="stable"))
-    doc_ids, starts = np.unique(lost["doc_id"], return_index=True)
-    runs = np.column_stack([lost["first"], lost["length"]]).ravel()
-    return pa.record_batch({"doc_id": doc_ids, "runs": to_lists(runs, 2 * np.r_[starts, len(lost)])})
+    runs = np.column_stack([lost["first"], lost["length"]]).view(np.int64).ravel()
+    return pa.record_batch({"doc_id": lost["doc_id"].copy(), "run": runs})
 
 
 def _later_occurrences(loads: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +104,7 @@ def _later_occurrences(loads: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         rivals = np.concatenate([earliest, load.compress(~load["lost"])])
         later = _is_later(rivals)
         earliest = rivals.compress(~later)
-        yield _by_document(np.concatenate([load.compress(load["lost"]), rivals.compress(later)]))
+        yield _as_rows(np.concatenate([load.compress(load["lost"]), rivals.compress(later)]))
 
 
 def _spans_of(words: Words, row: int, runs: np.ndarray) -> Iterator[dict]:
@@ -130,7 +130,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         texts, (runs, bounds) = batch["text"].to_pylist(), from_lists(batch["runs"])
         words = Words.of(texts)
-        spans = [list(_spans_of(words, row, own)) for row, own in enumerate(np.split(runs, bounds[1:-1]))]
+        per_text = np.split(runs.view(np.int32), 2 * bounds[1:-1])
+        spans = [list(_spans_of(words, row, own)) for row, own in enumerate(per_text)]
         rests = []
         for text, removed in zip(texts, spans):
             edges = [0, *(edge for span in removed for edge in span.values()), len(text)]
@@ -157,10 +158,10 @@ def remove_repeats(
         _OCCURRENCE,
         lambda batch: _occurrences(batch, units),
         _later_occurrences,
-        "doc_id BIGINT, runs ARRAY<INT>",
+        "doc_id BIGINT, run BIGINT",
         shard_text_bytes,
     )
-    runs = stored(aggregate(lost, ["doc_id"], runs="flatten(collect_list(runs))"))
+    runs = stored(aggregate(lost, ["doc_id"], runs="collect_list(run)"))
 
     docs, affected = docs.drop("removed", "n_removed_chars"), IdSet(runs)
     others = "struct(* EXCEPT (text)) AS others"
