@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex, normalizers
 
 from streetflux.llm.arrays import bounds_of, from_lists, to_lists
-from streetflux.llm.corpus import ID, TEXT, small_batches
+from streetflux.llm.corpus import ID, TEXT, map_heavy_rows, small_batches
 from streetflux.llm.merge_automaton import Automaton, compile_merges
 from streetflux.llm.vocabularies import WordMemory, byte_characters, packed
 from streetflux.llm.words import code_points
@@ -117,7 +117,7 @@ class BytePairCodec:
         """``(doc_id, ids)`` for rows ``(doc_id, text)``. A NULL or empty text has no ids."""
         tables = self._sent_with(docs)
         schema = "doc_id BIGINT, ids ARRAY<INT>"
-        return docs.selectExpr(ID, TEXT).mapInArrow(lambda batches: _encoded(batches, tables.value), schema)
+        return map_heavy_rows(docs.selectExpr(ID, TEXT), lambda batches: _encoded(batches, tables.value), schema)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``(doc_id, text)`` for rows ``(doc_id, ids)``. NULL and unknown ids spell nothing, broken UTF-8 U+FFFD."""
@@ -127,12 +127,13 @@ class BytePairCodec:
             return (batch.drop_columns("ids") for batch in _decoded(batches, tables.value))
 
         ids = encoded.selectExpr(ID, "array_compact(cast(ids AS ARRAY<INT>)) AS ids")
-        return ids.mapInArrow(decode, "doc_id BIGINT, text STRING")
+        return map_heavy_rows(ids, decode, "doc_id BIGINT, text STRING")
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, ids, text)``: ``encode``, and the ``decode`` of its ids, in one pass."""
         tables = self._sent_with(docs)
-        return docs.selectExpr(ID, TEXT).mapInArrow(
+        return map_heavy_rows(
+            docs.selectExpr(ID, TEXT),
             lambda batches: _decoded(_encoded(batches, tables.value), tables.value),
             "doc_id BIGINT, ids ARRAY<INT>, text STRING",
         )

@@ -1,6 +1,6 @@
 """Handling a table of documents without moving its texts between executors."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +16,7 @@ TEXT = "make_valid_utf8(coalesce(text, '')) AS text"
 ID = "bigint(doc_id) AS doc_id"
 MAX_BROADCAST_IDS = 2_000_000
 BATCH_BYTES = 2**20
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -64,6 +65,18 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
 
 
+def map_heavy_rows(frame: DataFrame, work: Callable[[Iterator], Iterable], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows as large as documents.
+
+    Spark's default batches of them, copied several times on the way to Python, take hundreds of megabytes outside an
+    executor's heap. Results are lazy, so the limit is lowered for the whole session, unless its owner has set one.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    return frame.mapInArrow(work, schema)
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
 from streetflux.llm.arrays import bounds_of, distinct, find
-from streetflux.llm.corpus import small_batches, stored
+from streetflux.llm.corpus import map_heavy_rows, small_batches, stored
 from streetflux.llm.words import FIRST_BASE, code_points
 from streetflux.operators.frames import aggregate, lookup_join
 
@@ -98,7 +98,7 @@ def _count(texts: DataFrame, order: int) -> DataFrame:
             counts = np.bincount(grams.numbers)
             yield pa.record_batch({"model": pa.repeat(model, len(counts)), "gram": grams.strings, "count": counts})
 
-    partial = texts.select("model", "text").mapInArrow(count, "model STRING, gram STRING, count BIGINT")
+    partial = map_heavy_rows(texts.select("model", "text"), count, "model STRING, gram STRING, count BIGINT")
     highest = stored(aggregate(partial, ["model", "gram"], count="sum(count)"))
     suffixes = sql.array(f"right(gram, {length})" for length in range(2, order + 1))
     types = highest.selectExpr("model", f"explode({suffixes}) AS longer").distinct()
@@ -173,7 +173,7 @@ class LanguageModels:
                     rows = {"doc_id": batch["doc_id"], "model": pa.repeat(model, len(batch)), "n_scored": grams.lengths}
                     yield pa.record_batch({**rows, "entropy": grams.entropies(*arrays.value[model])})
 
-        return texts.mapInArrow(score, _ENTROPIES)
+        return map_heavy_rows(texts, score, _ENTROPIES)
 
     def _joined_entropies(self, texts: DataFrame, every_model: bool) -> DataFrame:
         order = self.order
@@ -186,7 +186,7 @@ class LanguageModels:
                 used = grams.strings.take(grams.numbers[first])
                 yield pa.record_batch({**rows, "gram": used, "n": np.bincount(number)})
 
-        uses = texts.mapInArrow(count, "doc_id BIGINT, model STRING, gram STRING, n BIGINT")
+        uses = map_heavy_rows(texts, count, "doc_id BIGINT, model STRING, gram STRING, n BIGINT")
         counted = sql.literal([row.model for row in self.table.where("gram = ''").collect()])
         models = f"filter(cast({counted} AS ARRAY<STRING>), name -> {every_model} OR name = model)"
         uses = stored(uses.selectExpr("doc_id", f"explode({models}) AS model", "gram", "n"))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from streetflux.llm.arrays import to_lists
-from streetflux.llm.corpus import ID, TEXT, small_batches
+from streetflux.llm.corpus import ID, TEXT, map_heavy_rows, small_batches
 from streetflux.llm.license_templates import TEMPLATES, Template
 from streetflux.llm.words import Words
 from streetflux.operators.frames import aggregate
@@ -84,7 +84,7 @@ def _document_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> dict[int,
             np.add.at(holders, np.unique(words.text_of(places) * len(vocabulary) + entries) % len(vocabulary), 1)
         yield pa.record_batch({"entry": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    partial = texts.select("text").mapInArrow(count, "entry BIGINT, holders BIGINT")
+    partial = map_heavy_rows(texts.select("text"), count, "entry BIGINT, holders BIGINT")
     return {vocabulary[entry]: holders for entry, holders in aggregate(partial, ["entry"], n="sum(holders)").collect()}
 
 
@@ -149,4 +149,4 @@ def scan_licenses(
             matches = _matches(words, index, slack, min_score)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, "matches": matches})
 
-    return texts.mapInArrow(scan, f"doc_id BIGINT, n_words BIGINT, matches {_MATCHES}")
+    return map_heavy_rows(texts, scan, f"doc_id BIGINT, n_words BIGINT, matches {_MATCHES}")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from streetflux.llm.corpus import small_batches
+from streetflux.llm.corpus import map_heavy_rows, small_batches
 from streetflux.llm.decision_tree import Tree
 from streetflux.llm.html_blocks import block_features, text_blocks
 from streetflux.llm.labelled_pages import labelled_pages
@@ -69,4 +69,4 @@ def extract_main_text(pages: DataFrame, classifier: Tree | None = None) -> DataF
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", _HTML)
-    return rows.mapInArrow(extract, "page_id BIGINT, url STRING, text STRING")
+    return map_heavy_rows(rows, extract, "page_id BIGINT, url STRING, text STRING")

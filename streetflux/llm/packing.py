@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from streetflux.llm.corpus import ID, TEXT, one_row_per_id, small_batches, text_bytes
+from streetflux.llm.corpus import ID, TEXT, map_heavy_rows, one_row_per_id, small_batches, text_bytes
 from streetflux.llm.tokens import text_encoder
 from streetflux.llm.vocabularies import packed
 from streetflux.operators.frames import aggregate
@@ -95,7 +95,8 @@ def _chunks(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, id_typ
                     rows.append((doc_id, start, len(ids), ids[start : start + capacity].tobytes()))
             yield pa.record_batch(list(zip(*rows)), ["doc_id", "start", "doc_tokens", "ids"])
 
-    return docs.selectExpr(ID, TEXT).mapInArrow(tokenize, "doc_id BIGINT, start BIGINT, doc_tokens BIGINT, ids BINARY")
+    schema = "doc_id BIGINT, start BIGINT, doc_tokens BIGINT, ids BINARY"
+    return map_heavy_rows(docs.selectExpr(ID, TEXT), tokenize, schema)
 
 
 def pack_documents(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
 from streetflux.llm.arrays import distinct
-from streetflux.llm.corpus import ID, TEXT, IdSet, one_row_per_id, small_batches, stored
+from streetflux.llm.corpus import ID, TEXT, IdSet, map_heavy_rows, one_row_per_id, small_batches, stored
 from streetflux.llm.kneser_ney import MAX_BROADCAST_ENTRIES, LanguageModels
 from streetflux.llm.language import UNDETERMINED
 from streetflux.llm.words import Words
@@ -88,7 +88,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """
     schema = ", ".join(f"{name} BIGINT" for name in ("doc_id", *COUNTS))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return docs.selectExpr(ID, TEXT).mapInArrow(_count, schema).selectExpr("*", f"{failed} AS base_failed")
+    return map_heavy_rows(docs.selectExpr(ID, TEXT), _count, schema).selectExpr("*", f"{failed} AS base_failed")
 
 
 def _limits(entropies: DataFrame, reference: DataFrame, bands: Bands) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from streetflux.llm.corpus import small_batches
+from streetflux.llm.corpus import map_heavy_rows, small_batches
 
 # Text per shard. Prose has a word for every six bytes, and no text has more than one for every two.
 SHARD_TEXT_BYTES = 3 * 2**20
@@ -72,6 +72,6 @@ def reduce_in_shards(
             yield from reduce(_to_loads(of_shard, entry))
 
     # Entries may depend on which documents share a batch, so a task that is run again must see them in the same order.
-    dealt = docs.sortWithinPartitions("doc_id").mapInArrow(deal, "shard BIGINT, cell BINARY")
+    dealt = map_heavy_rows(docs.sortWithinPartitions("doc_id"), deal, "shard BIGINT, cell BINARY")
     placed = dealt.repartitionById(tasks, (dealt.shard % tasks).cast("int"))
-    return placed.sortWithinPartitions("shard").mapInArrow(gather, schema)
+    return map_heavy_rows(placed.sortWithinPartitions("shard"), gather, schema)
