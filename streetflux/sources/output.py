@@ -54,9 +54,14 @@ class Output:
         filesystem.publish_text(self.spark, label, origin)
         return written
 
-    def write_csv(self, name: str, frame: DataFrame) -> None:
-        """Write UTF-8 CSV with a header, replacing an earlier export. NULL and empty text are empty fields."""
+    def write_csv(self, name: str, frame: DataFrame, partition: str | None = None) -> None:
+        """Write UTF-8 CSV with a header, replacing an earlier export. NULL and empty text are empty fields.
+
+        With a ``partition`` column, each of its values gets a folder, and only the folders written are replaced.
+        """
         writer = frame.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)
+        if partition:
+            writer = writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
         writer.csv(self.path(name), emptyValue="", **_CSV_OPTIONS)
         log.info("wrote %s", self.path(name))
 

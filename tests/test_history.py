@@ -148,7 +148,7 @@ def test_a_rerun_changes_nothing_and_a_revised_record_replaces_its_earlier_self(
     assert_rows(revised.select("segment_id", "is_new"), [("s", True), (None, True), *[(None, False)] * 3])
     exported = [
         row
-        for path in (two_roads / "out" / "collected_history_csv").glob("*.csv")
+        for path in (two_roads / "out" / "collected_history_csv").glob("*/*.csv")
         for row in csv.DictReader(path.open())
     ]
     assert sorted(row["LOS"] for row in exported) == ["", "", "", "A", "A"]
@@ -167,6 +167,17 @@ def test_loads_count_however_late_they_land(spark, two_roads):
     assert spark.read.parquet(str(two_roads / "out" / "collected_history" / "data" / "*" / "*" / "*")).count() == 5
 
 
+def test_only_the_days_that_changed_are_exported_again(spark, two_roads):
+    land(two_roads, "flow_replies", [reply(0, flow(currentSpeed=10))])
+    exports = []
+    for row_id in (1, 2):
+        land(two_roads, "traffic_batches", [reading(row_id, snapshot_ts=RUN.replace(day=8))])
+        collect(spark, two_roads)
+        exports.append({path.parent.name: path for path in (two_roads / "out").glob("collected_history_csv/*/*.csv")})
+    assert exports[0]["day=251107"] == exports[1]["day=251107"]
+    assert len(list(csv.DictReader(exports[1]["day=251108"].open()))) == 2
+
+
 def test_a_reading_counts_again_when_the_record_that_beat_it_moves_away(spark, two_roads):
     land(two_roads, "traffic_batches", [reading(1, segment_id="s")])
     land(two_roads, "flow_replies", [reply(0, flow(currentSpeed=10))])
