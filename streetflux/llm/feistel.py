@@ -2,7 +2,7 @@
 
 from streetflux.functions import sql
 
-ROUNDS = 10
+STEPS = 10
 
 
 def permuted(symbols: str, radices: str, key: str, inverse: bool = False) -> str:
@@ -12,7 +12,7 @@ def permuted(symbols: str, radices: str, key: str, inverse: bool = False) -> str
     of one half, modulo its radix, a SHA-256 digest of ``key``, the step, the place and the whole other half. The
     ``inverse`` takes the steps backwards and subtracts.
     """
-    steps = f"sequence({ROUNDS - 1}, 0)" if inverse else f"sequence(0, {ROUNDS - 1})"
+    steps = f"sequence({STEPS - 1}, 0)" if inverse else f"sequence(0, {STEPS - 1})"
     other_half = "array_join(filter(_state, (_symbol, _place) -> _place % 2 <> _step % 2), ',')"
     shift = f"bigint(conv(left(sha2(concat_ws('|', {key}, _step, _place, size(_state), _other), 256), 15), 16, 10))"
     moved = f"pmod(_symbol {'-' if inverse else '+'} {shift}, {radices}[_place])"

@@ -20,7 +20,7 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-MAX_REFERENCE_SYMBOLS_PER_WORD = 0.1
+MAX_TRUSTED_SYMBOLS_PER_WORD = 0.1
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -91,16 +91,16 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return map_heavy_rows(docs.selectExpr(ID, TEXT), _count, schema).selectExpr("*", f"{failed} AS base_failed")
 
 
-def _limits(entropies: DataFrame, reference: DataFrame, bands: Bands) -> DataFrame:
-    """Each text's entropy with the ``lowest`` and ``highest`` that the ``reference`` entropies make acceptable.
+def _limits(entropies: DataFrame, trusted: DataFrame, bands: Bands) -> DataFrame:
+    """Each text's entropy with the ``lowest`` and ``highest`` that the ``trusted`` entropies make acceptable.
 
     Medians are exact on entropies rounded to a thousandth of a bit, so their state does not grow with the corpus.
     """
     widening = f"sqrt(1 + pow({bands.steady_chars} / n_scored, 2))"
-    centres = stored(aggregate(reference, ["model"], centre="median(round(entropy, 3))"))
+    centres = stored(aggregate(trusted, ["model"], centre="median(round(entropy, 3))"))
     deviation = f"{_DEVIATIONS_PER_MAD}D * median(round(abs(entropy - centre) / {widening}, 3))"
     spreads = aggregate(
-        lookup_join(reference, centres, ["model"]),
+        lookup_join(trusted, centres, ["model"]),
         ["model", "centre"],
         spread=f"greatest({deviation}, {sql.double(bands.min_spread)})",
     )
@@ -122,7 +122,7 @@ def judge_quality(
     """Per document, its ``text_counts``, then ``kept``, ``perplexity``, ``min_perplexity`` and ``max_perplexity``.
 
     Modified Kneser-Ney models of character n-grams are counted per value of the SQL expression ``language`` (NULL is
-    one more value) over all reference documents: those that pass the counts and are not full of symbols. A model
+    one more value) over all trusted documents: those that pass the counts and are not full of symbols. A model
     finds whatever it was counted from likely, so texts are split in two by hash and each half is scored by the model
     of the other. A document is kept if it passes the counts and its perplexity per character lies within the band,
     bounds included. Stock phrases fall below the band, gibberish and decorated spam above it.
@@ -132,7 +132,7 @@ def judge_quality(
     """
     docs = one_row_per_id(docs.selectExpr(ID, "text", f"coalesce(string({language}), '{UNDETERMINED}') AS language"))
     counts = stored(text_counts(docs))
-    suspect = IdSet(counts.where(f"base_failed OR n_symbols > {MAX_REFERENCE_SYMBOLS_PER_WORD} * n_words"))
+    suspect = IdSet(counts.where(f"base_failed OR n_symbols > {MAX_TRUSTED_SYMBOLS_PER_WORD} * n_words"))
 
     def with_model(half: int) -> DataFrame:
         return docs.selectExpr("doc_id", f"concat(language, '/', (crc32(text) + {half}) % 2) AS model", TEXT).dropna()
