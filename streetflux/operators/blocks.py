@@ -38,7 +38,7 @@ from streetflux.session import materialize
 
 BLOCK_POINTS = 768
 MIN_REGION_BLOCKS = 128
-# This bounds all that the driver plans and broadcasts. Beyond it regions grow, and are cut as finely as ever.
+# This bounds all that is planned centrally and broadcast. Beyond it regions grow, and are cut as finely as ever.
 MAX_REGIONS = 2**15
 _SAMPLES_PER_PART = 32
 _BLOCKS_PER_TASK = 64

@@ -10,6 +10,7 @@ import pytest
 
 from streetflux.operators.history import CSV_NAMES
 from streetflux.plans import published_files, weather
+from streetflux.sources import csv_records
 from streetflux.sources.csv_files import name_outputs, write_records
 from streetflux.sources.csv_records import read_records
 from tests.support import assert_rows, assert_same_table, by_sql, final_plan, given, land, setting
@@ -61,6 +62,13 @@ def test_real_files_are_read_correctly_across_splits(spark, tmp_path):
     assert_rows(cells, [(file_id - (file_id > empty_file), *rest) for file_id, *rest in expected_cells()])
 
 
+def test_an_unclosed_quote_cannot_pull_a_large_file_into_one_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 5_000)
+    folder = write_folder(tmp_path / "in", ['a,b\n1,"2\n' + "3,4\n" * 3_000])
+    with setting(spark, {"spark.sql.files.maxPartitionBytes": "3000"}), pytest.raises(ValueError, match="000.csv"):
+        read_records(spark, folder)
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         weather.weather_file_enrichment(spark, str(tmp_path), csv_path=str(tmp_path / "nowhere"))
