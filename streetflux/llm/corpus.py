@@ -74,7 +74,14 @@ def map_heavy_rows(frame: DataFrame, work: Callable[[Iterator], Iterable], schem
     settings = frame.sparkSession.conf
     if settings.get(_ARROW_BATCH_SETTING, None) is None:
         settings.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
-    return frame.mapInArrow(work, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        # Workers are reused, and their allocators would otherwise hold on to this task's peak through later jobs.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return frame.mapInArrow(run, schema)
 
 
 def small_batches(

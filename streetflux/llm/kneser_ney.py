@@ -31,7 +31,6 @@ MAX_BROADCAST_ENTRIES = 4_000_000
 
 _START = "\x02"
 _UNIFORM = 1 / (sys.maxunicode + 1)
-_BATCH_BYTES = 2**21
 _VALUES = ("kept", "reserved", "total")
 _ENTROPIES = "doc_id BIGINT, model STRING, n_scored BIGINT, entropy DOUBLE"
 
@@ -86,7 +85,7 @@ def _by_model(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[s
     for batch in batches:
         for model in pc.unique(batch["model"]):
             own = batch.filter(pc.and_(pc.equal(batch["model"], model), pc.not_equal(batch["text"], "")))
-            for part in small_batches([own], limit=_BATCH_BYTES):
+            for part in small_batches([own]):
                 yield model.as_py(), part, _Grams(part["text"].to_pylist(), order)
 
 
