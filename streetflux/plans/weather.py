@@ -132,7 +132,7 @@ def _traffic_files(spark: SparkSession, data_dir: str, csv_path: str | None) ->
 def _enrich_files(
     spark: SparkSession, data_dir: str, output: Output, run_date: datetime.date, csv_path: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Write an output per traffic file, the skipped records and the manifest; return the rows and the manifest."""
+    """Write an output per traffic file and the skipped records; return the enriched rows and the manifest."""
     files, records = _traffic_files(spark, data_dir, csv_path)
     with cached(_file_rows(records)) as rows:
         enriched = materialize(weather.enrich(rows, inputs.answers(spark, data_dir, WEATHER), run_date, RECORD_KEY))
@@ -151,7 +151,7 @@ def _enrich_files(
         "skipped_rows",
         "failed_rows",
     )
-    return enriched, output.write("output_manifest", manifest)
+    return enriched, manifest
 
 
 def weather_file_enrichment(
@@ -163,8 +163,8 @@ def weather_file_enrichment(
 ) -> DataFrame:
     """Enrich traffic CSV files of any layout, writing one CSV per input file without its empty columns.
 
-    Outputs lie in ``enriched_files`` under their input's name, and ``output_manifest`` lists them. Records without a
-    position go to ``unlocated_records``. The returned rows keep all columns.
+    Outputs lie in ``enriched_files`` under their input's name. Records without a position go to
+    ``unlocated_records``. The returned rows keep all columns.
     """
     return _enrich_files(spark, data_dir, Output(spark, output_dir), run_date, csv_path)[0]
 
@@ -176,11 +176,12 @@ def weather_output_manifest(
     run_date: datetime.date = DEFAULT_RUN_DATE,
     csv_path: str | None = None,
 ) -> DataFrame:
-    """Enrich the traffic files, and list for each its output and its written, skipped and failed records.
+    """Enrich the traffic files, and write for each its output and its written, skipped and failed records.
 
     An output's name depends on its own input alone, so it stays the same when other files come and go.
     """
-    return _enrich_files(spark, data_dir, Output(spark, output_dir), run_date, csv_path)[1]
+    output = Output(spark, output_dir)
+    return output.write("output_manifest", _enrich_files(spark, data_dir, output, run_date, csv_path)[1])
 
 
 def prune_empty_columns(

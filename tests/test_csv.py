@@ -117,7 +117,8 @@ def test_each_enriched_file_has_its_own_columns_and_its_records_in_order(spark,
     enriched = weather.weather_file_enrichment(spark, small_data, str(tmp_path)).orderBy("record_no").collect()
     layouts = by_sql(small_data, "prune_empty_columns").to_pylist()
     assert len(list((tmp_path / "enriched_files").glob("[!._]*"))) == len(layouts)
-    manifest = {row["file_id"]: row for row in pq.read_table(tmp_path / "output_manifest").to_pylist()}
+    weather.weather_output_manifest(spark, small_data, str(tmp_path / "again"))
+    manifest = {row["file_id"]: row for row in pq.read_table(tmp_path / "again" / "output_manifest").to_pylist()}
     for layout in layouts:
         listed = manifest[layout["file_id"]]
         written = list(csv.DictReader((tmp_path / listed["output_name"]).open(newline="")))
