@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from streetflux.llm.arrays import distinct, from_lists, mix, to_lists
+from streetflux.llm.arrays import distinct, from_lists, mix
 from streetflux.llm.corpus import ID, TEXT, IdSet, one_row_per_id, small_batches, stored, text_bytes
 from streetflux.llm.shards import SHARD_TEXT_BYTES, reduce_in_shards
 from streetflux.llm.words import SECOND_BASE, Words

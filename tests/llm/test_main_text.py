@@ -55,7 +55,8 @@ def test_even_the_shortest_article_is_kept_whole(before, after):
 
 def test_blocks_are_decoded_and_free_of_markup_scripts_and_hidden_text():
     page = """\ufeff<title>T</title><style>p{}</style><p>a&amp;lt;b &nbsp;\n c<b>d</b><script>x="</p>"</script>e
-        <!-- f --><br>g<br> <br>h &#x1F600; 1 < 2<div hidden><p>i</div><p style="display: none">j<p title="a>b">k &copy"""
+        <!-- f --><br>g<br> <br>h &#x1F600; 1 < 2<div hidden><p>i</div>
+        <p style="display: none">j<p title="a>b">k &copy"""
     assert texts_of(page) == ["a&lt;b cde g", "h 😀 1 < 2", "k ©"]
 
 
