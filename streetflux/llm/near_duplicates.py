@@ -5,8 +5,8 @@ the threshold. A class is a connected component of links. The pairs of a bucket
 
 1. Equal texts become one, and texts that provably have no partner are set aside (``shingles``).
 2. Each text is compared with the most typical text of its buckets, which settles most of a group in linear work.
-3. Buckets that still hold several classes are cut into bounded tiles, in which all remaining pairs are compared. A
-   tile returns at most one link per member.
+3. Buckets that still hold several classes are pooled and cut into bounded tiles, in which all remaining pairs are
+   compared. A tile returns at most one link per member.
 """
 
 from collections.abc import Iterator
@@ -84,10 +84,15 @@ def _signed(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     return vectors.mapInArrow(sign, schema)
 
 
-def _links_to_pivots(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify one pair per text: the text and the least unusual of all that share a bucket with it."""
-    pivots = aggregate(members, ["bucket"], pivot="min(struct(rarity, doc_id))")
-    pairs = aggregate(lookup_join(members, pivots, ["bucket"]), ["doc_id AS a"], b="min(pivot).doc_id").where("a <> b")
+def _pivots(members: DataFrame) -> DataFrame:
+    """``(doc_id, pivot)``: the rarity and id of the most typical text of all that share a bucket with each."""
+    of_buckets = aggregate(members, ["bucket"], pivot="min(struct(rarity, doc_id))")
+    return aggregate(lookup_join(members, of_buckets, ["bucket"]), ["doc_id"], pivot="min(pivot)")
+
+
+def _links_to_pivots(pivots: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify one pair per text."""
+    pairs = pivots.selectExpr("doc_id AS a", "pivot.doc_id AS b").where("a <> b")
     for end in "ab":
         named = vectors.selectExpr(f"doc_id AS {end}", *(f"{name} AS {end}_{name}" for name in _VECTOR))
         pairs = lookup_join(pairs, named.hint("merge"), [end])
@@ -130,34 +135,45 @@ def _join_classes(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"a": before[moved], "b": classes[moved]})
 
 
+def _open_pools(members: DataFrame) -> DataFrame:
+    """``(pool, doc_id, class_id, n_shared)`` for the members of the buckets that still hold several classes.
+
+    The same texts meet in many bands. Buckets whose members have the same best pivot form one pool, so that those
+    texts are sent and compared once and not once per band.
+    """
+    pools = aggregate(members, ["bucket"], pool="min(pivot).doc_id", is_open="min(class_id) < max(class_id)")
+    pooled = lookup_join(members, pools.where("is_open"), ["bucket"], "inner")
+    return pooled.select("pool", "doc_id", "class_id", "n_shared").distinct()
+
+
 def _remaining_links(members: DataFrame, vectors: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """Links between the classes of ``members`` that still share a bucket.
+    """Links between the classes of each pool.
 
-    The members of a bucket's heaviest class need not meet each other. The rest, the strays, meet everyone.
+    The members of a pool's heaviest class need not meet each other. The rest, the strays, meet everyone.
     """
-    groups = aggregate(members, ["bucket", "class_id"], load="sum(n_shared)", roster="bit_xor(xxhash64(doc_id))")
-    mixed = aggregate(
-        groups,
-        ["bucket"],
-        roster="bit_xor(roster)",
+    layouts = aggregate(
+        aggregate(members, ["pool", "class_id"], load="sum(n_shared)"),
+        ["pool"],
         main_class="max(struct(load, class_id)).class_id",
         stray_parts=f"ceil((sum(load) - max(load)) / {tile_shingles})",
         main_parts=f"ceil(max(load) / {tile_shingles})",
-    ).where("stray_parts > 0")
-    # The same texts tend to meet in several bands; one of those buckets stands for all.
-    layouts = aggregate(mixed, ["roster", "main_class", "stray_parts", "main_parts"], bucket="min(bucket)")
+    )
     part = """if(class_id = main_class, stray_parts + pmod(xxhash64(doc_id), main_parts),
         pmod(xxhash64(doc_id), stray_parts))"""
     partners = "sequence(0, stray_parts + if(class_id = main_class, 0, main_parts) - 1)"
     tiles = f"""transform({partners}, other ->
-        struct(bucket, least(part, other) AS left_part, greatest(part, other) AS right_part, part))"""
-    placed = lookup_join(members, layouts, ["bucket"], "inner").selectExpr("*", f"{part} AS part")
+        struct(pool, least(part, other) AS left_part, greatest(part, other) AS right_part, part))"""
+    placed = lookup_join(members, layouts, ["pool"]).selectExpr("*", f"{part} AS part")
     visits = aggregate(placed, ["doc_id", "class_id"], tiles=f"flatten(collect_list({tiles}))")
     loaded = visits.join(vectors.hint("merge"), "doc_id").selectExpr("class_id", *_VECTOR, "inline(tiles)")
-    by_tile = loaded.groupBy("bucket", "left_part", "right_part")
+    by_tile = loaded.groupBy("pool", "left_part", "right_part")
     return by_tile.applyInArrow(lambda tile: _join_classes(tile, similarity), _LINKS)
 
 
+def _in_buckets(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
+
+
 def _roots(links: DataFrame) -> DataFrame:
     components = connected_components(stored(links).selectExpr("0L AS graph", "a", "b"), ["graph"])
     return stored(components.selectExpr("node AS class_id", "root"))
@@ -192,11 +208,12 @@ def duplicate_classes(
     idf_of = partial(similarity.idf, n_texts)
     weighted = weighted_shingles(different, n_bytes, similarity.width, similarity.threshold, idf_of, shard_text_bytes)
     signed = stored(_signed(weighted, similarity))
-    members = signed.selectExpr("doc_id", "doc_id AS class_id", "rarity", "n_shared", "explode(buckets) AS bucket")
-    vectors = signed.select("doc_id", *_VECTOR)
+    keyed = signed.selectExpr("doc_id", "doc_id AS class_id", "rarity", "n_shared", "buckets")
+    vectors, pivots = signed.select("doc_id", *_VECTOR), stored(_pivots(_in_buckets(keyed)))
 
-    stars = _roots(_links_to_pivots(members, vectors, similarity))
-    rest = _roots(_remaining_links(_merged(members, stars), vectors, similarity, tile_shingles))
+    stars = _roots(_links_to_pivots(pivots, vectors, similarity))
+    pools = stored(_open_pools(_in_buckets(_merged(keyed.join(pivots, "doc_id"), stars))))
+    rest = _roots(_remaining_links(pools, vectors, similarity, tile_shingles))
     return _merged(_merged(copies, stars), rest).selectExpr("doc_id", "class_id", "doc_id <> class_id AS is_duplicate")
 
 
