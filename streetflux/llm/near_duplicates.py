@@ -33,15 +33,12 @@ _VECTOR = ("shingles", "weights", "total")
 class Similarity:
     """When two texts count as near copies, and how they are found.
 
-    Shingles are runs of ``width`` words, split at white space and ignoring case. Near copies lower the IDF of the very
-    shingles they share, which would hide them from each other. So all shingles of up to ``rare_df`` texts count as
-    equally rare, and ``idf_power`` damps the rest. With the default bands, a pair exactly at the threshold is missed
-    three times in a million.
+    Shingles are runs of ``width`` words, split at white space and ignoring case. Their IDF is raised to ``idf_power``.
+    With the default bands, a pair exactly at the threshold is missed three times in a million.
     """
 
     width: int = 5
     threshold: float = 0.8
-    rare_df: int = 16
     idf_power: float = 0.5
     bands: int = 24
     rows: int = 4
@@ -49,7 +46,7 @@ class Similarity:
 
     def idf(self, n_texts: int, df: str) -> str:
         """SQL for the weight of a shingle that ``df`` of ``n_texts`` texts hold."""
-        return f"pow(1 + ln({max(n_texts, self.rare_df)} / greatest({df}, {self.rare_df})), {self.idf_power}D)"
+        return f"pow(1 + ln({n_texts} / {df}), {self.idf_power}D)"
 
     def is_reached(self, common: np.ndarray, total: np.ndarray, other_total: np.ndarray) -> np.ndarray:
         """Whether sets of these total weights, with this sum of smaller weights, are similar enough."""

@@ -10,7 +10,7 @@ from streetflux.llm.arrays import distinct, mix, ranges
 from streetflux.llm.corpus import IdSet, small_batches, stored
 from streetflux.llm.shards import SHARD_TEXT_BYTES, reduce_in_shards
 from streetflux.llm.words import Words
-from streetflux.operators.frames import aggregate, lookup_join
+from streetflux.operators.frames import aggregate, computed_once, lookup_join
 
 # Sums of weights are compared with this much room for rounding, so a similarity exactly at the threshold counts.
 ROUNDING = 1e-9
@@ -74,9 +74,12 @@ def weighted_shingles(
     """``(doc_id, shingles, weights, n_shared, rarity)`` for each text that could reach ``threshold`` with another.
 
     A weight is ``1 + ln tf`` times the SQL ``idf_of(df)``, which must not rise with ``df``, the exact number of
-    ``texts`` with the shingle. The first ``n_shared`` shingles also occur in other texts, and ``rarity`` is the mean
-    of ``1 / df``. A text is left out only if its shared shingles weigh less than ``threshold`` of all its shingles,
-    which proves that its weighted Jaccard similarity to every other text is lower.
+    ``texts`` with the shingle. A large group of near copies lowers the IDF of the very shingles that it shares, so
+    that a few edits would hide its members from each other. No ``df`` therefore counts as less than the geometric mean
+    over its text, whose inverse is ``rarity``.
+
+    The first ``n_shared`` shingles also occur in other texts. A text is left out only if those weigh less than
+    ``threshold`` of all its shingles, which proves that its weighted Jaccard similarity to every other text is lower.
     """
     counted = reduce_in_shards(
         texts,
@@ -98,14 +101,16 @@ def weighted_shingles(
 
     terms = hopeful.inside(texts).mapInArrow(explode, "doc_id BIGINT, shingle BIGINT, tf BIGINT")
     frequencies = counted.where("NOT is_tally").selectExpr("key AS shingle", "amount AS df")
-    return aggregate(
+    listed = aggregate(
         lookup_join(terms, frequencies, ["shingle"]),
         ["doc_id"],
         terms="sort_array(collect_list(struct(coalesce(df, 1) AS df, shingle, tf)), false)",
-    ).selectExpr(
+    )
+    typical_df = "exp(aggregate(terms.df, 0D, (sum, df) -> sum + ln(df)) / size(terms))"
+    return computed_once(listed, typical_df=typical_df).selectExpr(
         "doc_id",
         "terms.shingle AS shingles",
-        f"transform(terms, term -> (1 + ln(term.tf)) * {idf_of('term.df')}) AS weights",
+        f"transform(terms, term -> (1 + ln(term.tf)) * {idf_of('greatest(term.df, typical_df)')}) AS weights",
         "size(filter(terms.df, df -> df > 1)) AS n_shared",
-        "aggregate(terms.df, 0D, (sum, df) -> sum + 1 / df) / size(terms) AS rarity",
+        "1 / typical_df AS rarity",
     )
