@@ -5,6 +5,7 @@ import re
 import sys
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from tokenizers import Regex, normalizers
 from streetflux.llm.arrays import bounds_of, from_lists, to_lists
 from streetflux.llm.corpus import ID, TEXT, map_heavy_rows, small_batches
 from streetflux.llm.merge_automaton import Automaton, compile_merges
-from streetflux.llm.vocabularies import WordMemory, byte_characters, packed
+from streetflux.llm.vocabularies import TEXT_BYTES_PER_CALL, WordMemory, byte_characters, packed
 from streetflux.llm.words import code_points
 
 # How byte-level tokenizers split text into words; L, N and S stand for letters, numbers and white space.
@@ -73,20 +74,19 @@ def _encoded(batches: Iterator[pa.RecordBatch], tables: dict) -> Iterator[pa.Rec
     words_of, chunks_of = re.compile(tables["word"]).findall, re.compile(tables["chunk"]).findall
     special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True))) or '(?!)'})")
 
-    def encode_chunk(known: WordMemory, chunk: str) -> bytes:
-        words = words_of(chunk)
-        return packed(walk(chunk.encode())) if len(words) == 1 else b"".join(map(known.__getitem__, words))
+    def split(text: str) -> list[str]:
+        parts = special.split(text)
+        return list(chain.from_iterable([part] if place % 2 else chunks_of(part) for place, part in enumerate(parts)))
 
-    remembered = WordMemory(encode_chunk).__getitem__
+    def encode_words(words: pa.StringArray) -> list[bytes]:
+        return [packed([specials[word]] if word in specials else walk(word.encode())) for word in words.to_pylist()]
 
-    def encode_text(text: str) -> bytes:
-        return b"".join(
-            packed([specials[part]]) if place % 2 else b"".join(map(remembered, chunks_of(part)))
-            for place, part in enumerate(special.split(text))
-        )
+    def encode_chunks(chunks: pa.StringArray) -> pa.BinaryArray:
+        return known_words.of_lists([[chunk] if chunk in specials else words_of(chunk) for chunk in chunks.to_pylist()])
 
-    for batch in small_batches(batches):
-        rows = list(map(encode_text, batch["text"].to_pylist()))
+    known_words, known_chunks = WordMemory(encode_words), WordMemory(encode_chunks)
+    for batch in small_batches(batches, limit=TEXT_BYTES_PER_CALL):
+        rows = known_chunks.of_lists(list(map(split, batch["text"].to_pylist()))).to_pylist()
         ids = to_lists(np.frombuffer(b"".join(rows), np.int32), bounds_of([len(row) // 4 for row in rows]))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 

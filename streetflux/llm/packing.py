@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from streetflux.llm.corpus import ID, TEXT, map_heavy_rows, one_row_per_id, small_batches, text_bytes
 from streetflux.llm.tokens import text_encoder
-from streetflux.llm.vocabularies import packed
+from streetflux.llm.vocabularies import TEXT_BYTES_PER_CALL, packed
 from streetflux.operators.frames import aggregate
 
 # Text per group. A token stands for a byte or more, and a group wastes less than one sequence on padding.
@@ -87,10 +87,10 @@ def _chunks(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, id_typ
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = text_encoder(sent.value), packed([end_id])
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=TEXT_BYTES_PER_CALL):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-                ids = np.frombuffer(encode(text) + end, np.uint32).astype(id_type)
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                ids = np.frombuffer(encoded + end, np.uint32).astype(id_type)
                 for start in range(0, len(ids), capacity):
                     rows.append((doc_id, start, len(ids), ids[start : start + capacity].tobytes()))
             yield pa.record_batch(list(zip(*rows)), ["doc_id", "start", "doc_tokens", "ids"])

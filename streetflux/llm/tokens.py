@@ -1,41 +1,49 @@
-"""The ids that the ``tokenizers`` library gives a text, computed once per distinct word where that is the same."""
+"""The ids that the ``tokenizers`` library gives texts, computed once per distinct word where that is the same."""
 
-import re
 from collections.abc import Callable
+from string import ascii_letters
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from streetflux.llm.vocabularies import WordMemory, byte_characters, packed
 
-# Latin-1 letters with the signs after them: the commonest shape of word, and one that Unicode normalising leaves be.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+# Latin-1 letters with signs after them are the commonest shape of word, and one that Unicode normalising leaves be.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_SIGNS = '!"#$%&()*+,-./:;?'
 _PROBE = "Twelve  Ünusual words,\tsplit\n\nby ALL kinds... of (white) space: it's Größe 42!? "
 
 
-def text_encoder(vocabulary: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ``packed`` ids, without added tokens, for the JSON text ``vocabulary``.
+def text_encoder(vocabulary: str) -> Callable[[pa.StringArray], list[bytes]]:
+    """A function from texts to their ``packed`` ids, without added tokens, for the JSON text ``vocabulary``.
 
     A vocabulary that lower-cases, drops white space and splits signs from letters can be applied word by word, which
-    is several times faster. Whether this one does is found out on a probe; any other gets whole texts.
+    is many times faster. Whether this one does is found out on a probe; any other gets whole texts.
     """
     tokenizer, alphabet = Tokenizer.from_str(vocabulary), byte_characters()
     tokenizer.no_truncation()
     tokenizer.no_padding()
     merge = tokenizer.model.tokenize
 
-    def whole(text: bytes) -> bytes:
-        return packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+    def whole(texts: pa.StringArray) -> list[bytes]:
+        return [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
 
-    def encode_word(known: WordMemory, word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word.decode())):
-            return whole(word)
-        if (letters := plain[1].lower().encode()) != word:
-            return known[letters] + known[plain[2].encode()]
-        return packed([token.id for token in merge(word.decode("latin-1").translate(alphabet))])
+    def already_normalised(words: pa.StringArray) -> list[bytes]:
+        spelled = (word.decode("latin-1").translate(alphabet) for word in words.cast(pa.binary()).to_pylist())
+        return [packed([token.id for token in merge(word)]) for word in spelled]
 
-    remembered = WordMemory(encode_word).__getitem__
+    stems, rests = WordMemory(already_normalised), WordMemory(whole)
 
-    def by_words(text: bytes) -> bytes:
-        return b"".join(map(remembered, text.split()))
+    def by_parts(words: pa.StringArray) -> pa.BinaryArray:
+        letters, signs = pc.ascii_rtrim(words, _SIGNS), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.and_(pc.equal(pc.ascii_rtrim(signs, _SIGNS), ""), pc.not_equal(letters, ""))
+        stem, rest = pc.if_else(is_plain, pc.utf8_lower(letters), ""), pc.if_else(is_plain, signs, words)
+        return pc.binary_join_element_wise(stems.of_words(stem), rests.of_words(rest), b"")
 
-    return by_words if by_words(_PROBE.encode()) == whole(_PROBE.encode()) else whole
+    known = WordMemory(by_parts)
+
+    def by_words(texts: pa.StringArray) -> list[bytes]:
+        return known.of_lists(pc.ascii_split_whitespace(texts)).to_pylist()
+
+    return by_words if by_words(pa.array([_PROBE])) == whole(pa.array([_PROBE])) else whole

@@ -5,9 +5,13 @@ from array import array
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
-# About 150 bytes each, so a task's memory of words stays under 100 MB.
-MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_LENGTH = 64
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+MAX_REMEMBERED_BYTES = 32 * 2**20
+# Every call passes over the whole memory, so it should bring about this much text.
+TEXT_BYTES_PER_CALL = 3 * 2**20
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -28,17 +32,31 @@ def packed(ids: Iterable[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-class WordMemory(dict):
-    """The ``packed`` ids of words, computed by ``encode`` when a word is first asked for. It empties when full."""
+class WordMemory:
+    """The ``packed`` ids of the words seen lately, in two Arrow arrays. ``encode`` gets only new words, each once."""
 
-    def __init__(self, encode: Callable):
-        super().__init__()
+    def __init__(self, encode: Callable[[pa.StringArray], pa.BinaryArray | list[bytes]]):
         self._encode = encode
-
-    def __missing__(self, word: str | bytes) -> bytes:
-        ids = self._encode(self, word)
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def of_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each word; NULL for NULL."""
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        coded = words.dictionary_encode()
+        asked = pc.index_in(self._words, value_set=coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        if len(unknown := np.flatnonzero(places < 0)):
+            places[unknown], new = len(self._words) + np.arange(len(unknown)), coded.dictionary.take(unknown)
+            self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(new), pa.binary())])
+            self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places).take(coded.indices)
+
+    def of_lists(self, lists: pa.ListArray | list[list[str]]) -> pa.BinaryArray:
+        """The ids of each list's words, end to end."""
+        lists = pa.array(lists, pa.list_(pa.string()))
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, self.of_words(lists.values)), b"")

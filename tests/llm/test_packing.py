@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from streetflux.llm import jobs
+from streetflux.llm import jobs, vocabularies
 from streetflux.llm.packing import AttentionCost, assemble_sequences, assign, pack_documents
 from streetflux.llm.tokens import text_encoder
 from streetflux.llm.vocabularies import packed, read_vocabulary
@@ -30,13 +31,16 @@ def gapless_totals(pieces: list, group: str, position: str) -> dict[int, int]:
 
 
 @pytest.mark.parametrize("name", [jobs.PACKING_VOCABULARY, jobs.BYTE_VOCABULARY])
-def test_encoding_by_words_gives_the_ids_of_the_whole_text(name):
+def test_encoding_by_words_gives_the_ids_of_the_whole_text(monkeypatch, name):
     random, tokenizer = Random(0), Tokenizer.from_file(tokenizer_file(name))
     pieces = [*map(chr, range(256)), *" " * 60, *"İΣJ\u030c\u0301中😀"]
     pieces += ["'s", "'S", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
     encode = text_encoder(read_vocabulary(name))
-    for text in ("".join(random.choices(pieces, k=60)) for _ in range(2_000)):
-        assert encode(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    monkeypatch.setattr(vocabularies, "MAX_REMEMBERED_BYTES", 50_000)
+    for length in range(60):
+        texts = ["".join(random.choices(pieces, k=length)) for _ in range(70)]
+        expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert encode(pa.array(texts)) == [packed(encoding.ids) for encoding in expected]
 
 
 def test_the_longest_item_goes_first_and_each_to_the_cheapest_sequence_with_room():
