@@ -6,7 +6,8 @@ With ``h`` a context and ``h'`` that context less its first character,
 
 where ``kept`` is a count less its discount, ``reserved`` is the sum of the discounts after ``h``, and an unseen
 context passes ``P(c | h')`` on. The highest order uses plain counts, and lower orders the number of distinct characters
-seen before a gram. Beneath them all code points are equally likely.
+seen before a gram. Beneath them all code points are equally likely. All digits count as 0, since numbers and ids would
+fill a model with grams that say nothing about the language.
 """
 
 import sys
@@ -50,7 +51,8 @@ class _Grams:
     def __init__(self, texts: Sequence[str], order: int):
         # The padding must not occur in a text, and NumPy strings end at a NUL.
         cleaned = (text.replace(_START, "\ufffd").replace("\0", "\ufffd") for text in texts)
-        windows = sliding_window_view(code_points("".join(_START * (order - 1) + text for text in cleaned)), order)
+        points = code_points("".join(_START * (order - 1) + text for text in cleaned))
+        windows = sliding_window_view(np.where(points - ord("0") < 10, ord("0"), points), order)
         in_text = np.flatnonzero(windows[:, -1] != ord(_START))
         first, self.numbers = distinct(_keys(windows)[in_text])
         self.matrix, self.lengths = windows[in_text[first]], np.array([len(text) for text in texts])

@@ -1,6 +1,7 @@
 """The Spark-counted models against the textbook recursion."""
 
 import math
+import re
 import sys
 from collections import Counter, defaultdict
 
@@ -11,8 +12,8 @@ from streetflux.llm.kneser_ney import MAX_BROADCAST_ENTRIES, LanguageModels
 from tests.llm.corpora import prose
 
 ORDER = 3
-TRAINING = {"aa": [prose(1, 60), prose(2, 9), "😀"], "bb": [prose(3, 200, "bb")], "tiny": ["x"]}
-SCORED = [prose(4, 30), prose(5, 30, "bb"), "x", "never seen: ж😀"]
+TRAINING = {"aa": [prose(1, 60), prose(2, 9), "😀 1984"], "bb": [prose(3, 200, "bb")], "tiny": ["x"]}
+SCORED = [prose(4, 30), prose(5, 30, "bb"), "x", "never seen: ж😀 2/9"]
 
 
 class TextbookModel:
@@ -32,7 +33,8 @@ class TextbookModel:
 
     @staticmethod
     def grams(text: str) -> list[str]:
-        return [("^" * (ORDER - 1) + text)[start : start + ORDER] for start in range(len(text))]
+        padded = "^" * (ORDER - 1) + re.sub("[0-9]", "0", text)
+        return [padded[start : start + ORDER] for start in range(len(text))]
 
     def probability(self, gram: str) -> float:
         if not gram:
@@ -47,7 +49,8 @@ class TextbookModel:
 
 
 def test_the_textbook_model_is_a_distribution():
-    model, seen = TextbookModel(TRAINING["aa"], modified=True), set("".join(TRAINING["aa"]))
+    model = TextbookModel(TRAINING["aa"], modified=True)
+    seen = set(model.after[""])
     unseen = (sys.maxunicode + 1 - len(seen)) * model.probability("kaж")
     assert sum(model.probability("ka" + character) for character in seen) + unseen == approx(1)
 
