@@ -25,7 +25,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct key first stands, and the number of each element's key. Nothing is sorted."""
-    numbers = pd.factorize(keys)[0]
+    # Without the hint, the hash table is sized for all elements and no longer fits the processor's cache.
+    numbers = pd.factorize(keys, size_hint=min(len(keys), 2**17))[0]
     return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1)), numbers
 
 
