@@ -16,7 +16,7 @@ TEXT = "make_valid_utf8(coalesce(text, '')) AS text"
 ID = "bigint(doc_id) AS doc_id"
 MAX_BROADCAST_IDS = 2_000_000
 BATCH_BYTES = 2**20
-_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def stored(frame: DataFrame) -> DataFrame:

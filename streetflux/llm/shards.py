@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from streetflux.llm.corpus import map_heavy_rows, small_batches
 
 # Text per shard. Prose has a word for every six bytes, and no text has more than one for every two.
-SHARD_TEXT_BYTES = 3 * 2**20
+SHARD_TEXT_BYTES = 2 * 2**20
 _SHARDS_PER_TASK = 4
 _MAX_TASKS = 200_000
 _LOAD_ENTRIES = 2**20

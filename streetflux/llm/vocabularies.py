@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 MAX_REMEMBERED_BYTES = 32 * 2**20
 # Every call passes over the whole memory, so it should bring about this much text.
-TEXT_BYTES_PER_CALL = 3 * 2**20
+TEXT_BYTES_PER_CALL = 2 * 2**20
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
