@@ -154,8 +154,7 @@ def stream_incident_alerts(
 
     def apply(replies: DataFrame) -> None:
         incidents = current_incidents(listed_incidents(usable(decode(replies, INCIDENT))))
-        near = reach.pairs(incidents.where("incident_id IS NOT NULL"))
-        sightings = materialize(near.select(*_ALERT_KEY, "snapshot_ts").distinct())
+        sightings = materialize(reach.sightings(incidents))
         _revise(table, sightings, _ALERT_KEY, lambda news, _: news.select(*_ALERT_KEY), _rebuild_alerts)
 
     for_each_increment(stream_table(spark, data_dir, INCIDENT.table, files_per_batch), output, "alerts", apply)
