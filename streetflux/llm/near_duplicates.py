@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from streetflux.llm.arrays import bounds_of, distinct, from_lists, ranges, to_lists
-from streetflux.llm.corpus import ID, TEXT, IdSet, one_row_per_id, stored
+from streetflux.llm.corpus import ID, TEXT, IdSet, map_heavy_rows, one_row_per_id, stored
 from streetflux.llm.shards import SHARD_TEXT_BYTES
 from streetflux.llm.shingles import ROUNDING, weighted_shingles
 from streetflux.llm.weighted_minhash import band_keys
@@ -78,7 +78,7 @@ def _signed(vectors: DataFrame, similarity: Similarity) -> DataFrame:
 
     schema = """doc_id BIGINT, rarity DOUBLE, n_shared INT, buckets ARRAY<BIGINT>,
         shingles ARRAY<BIGINT>, weights ARRAY<DOUBLE>, total DOUBLE"""
-    return vectors.mapInArrow(sign, schema)
+    return map_heavy_rows(vectors, sign, schema)
 
 
 def _pivots(members: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def _links_to_pivots(pivots: DataFrame, vectors: DataFrame, similarity: Similari
             linked = similarity.is_reached(common, batch["a_total"].to_numpy(), batch["b_total"].to_numpy())
             yield batch.select(["a", "b"]).filter(linked)
 
-    return pairs.mapInArrow(verify, _LINKS)
+    return map_heavy_rows(pairs, verify, _LINKS)
 
 
 def _join_classes(tile: pa.Table, similarity: Similarity) -> pa.Table:

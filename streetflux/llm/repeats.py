@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from streetflux.llm.arrays import distinct, from_lists, mix
-from streetflux.llm.corpus import ID, TEXT, IdSet, one_row_per_id, small_batches, stored, text_bytes
+from streetflux.llm.corpus import ID, TEXT, IdSet, map_heavy_rows, one_row_per_id, small_batches, stored, text_bytes
 from streetflux.llm.shards import SHARD_TEXT_BYTES, reduce_in_shards
 from streetflux.llm.words import SECOND_BASE, Words
 from streetflux.operators.frames import aggregate
@@ -167,6 +167,6 @@ def remove_repeats(
     others = "struct(* EXCEPT (text)) AS others"
     whole = affected.outside(docs).selectExpr(ID, "text", f"cast(array() AS {SPANS}) AS removed", others)
     cut = affected.inside(docs).selectExpr(ID, TEXT, others).join(runs.hint("merge"), "doc_id")
-    result = whole.unionByName(cut.mapInArrow(_cut, whole.schema.toNullable()))
+    result = whole.unionByName(map_heavy_rows(cut, _cut, whole.schema.toNullable()))
     n_removed = "aggregate(removed, 0L, (sum, span) -> sum + span.end - span.start)"
     return result.selectExpr("others.*", "text", "removed", f"{n_removed} AS n_removed_chars")

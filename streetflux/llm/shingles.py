@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from streetflux.llm.arrays import distinct, mix, ranges
-from streetflux.llm.corpus import IdSet, small_batches, stored
+from streetflux.llm.corpus import IdSet, map_heavy_rows, small_batches, stored
 from streetflux.llm.shards import SHARD_TEXT_BYTES, reduce_in_shards
 from streetflux.llm.words import Words
 from streetflux.operators.frames import aggregate, computed_once, lookup_join
@@ -99,7 +99,7 @@ def weighted_shingles(
             row, shingle, frequency = _shingles(batch, width)
             yield pa.record_batch({"doc_id": batch["doc_id"].to_numpy()[row], "shingle": shingle, "tf": frequency})
 
-    terms = hopeful.inside(texts).mapInArrow(explode, "doc_id BIGINT, shingle BIGINT, tf BIGINT")
+    terms = map_heavy_rows(hopeful.inside(texts), explode, "doc_id BIGINT, shingle BIGINT, tf BIGINT")
     frequencies = counted.where("NOT is_tally").selectExpr("key AS shingle", "amount AS df")
     listed = aggregate(
         lookup_join(terms, frequencies, ["shingle"]),
