@@ -24,6 +24,8 @@ from streetflux.llm.words import code_points
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # No word reaches across the end of such a chunk, so chunks can be remembered whole.
 _CHUNK = r"[{S}]*+[^{S}]+|[{S}]+"
+# A forgotten word costs a walk of the automaton in Python, so more are remembered than usual.
+_REMEMBERED_BYTES = 32 * 2**20
 
 
 def _character_class(name: str) -> str:
@@ -84,7 +86,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], tables: dict) -> Iterator[pa.Rec
     def encode_chunks(chunks: pa.StringArray) -> pa.BinaryArray:
         return known_words.of_lists([[chunk] if chunk in specials else words_of(chunk) for chunk in chunks.to_pylist()])
 
-    known_words, known_chunks = WordMemory(encode_words), WordMemory(encode_chunks)
+    known_words, known_chunks = (WordMemory(encode, _REMEMBERED_BYTES) for encode in (encode_words, encode_chunks))
     for batch in small_batches(batches, limit=TEXT_BYTES_PER_CALL):
         rows = known_chunks.of_lists(list(map(split, batch["text"].to_pylist()))).to_pylist()
         ids = to_lists(np.frombuffer(b"".join(rows), np.int32), bounds_of([len(row) // 4 for row in rows]))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_REMEMBERED_BYTES = 32 * 2**20
+MAX_REMEMBERED_BYTES = 8 * 2**20
 # Every call passes over the whole memory, so it should bring about this much text.
 TEXT_BYTES_PER_CALL = 2 * 2**20
 
@@ -33,19 +33,25 @@ def packed(ids: Iterable[int]) -> bytes:
 
 
 class WordMemory:
-    """The ``packed`` ids of the words seen lately, in two Arrow arrays. ``encode`` gets only new words, each once."""
+    """The ``packed`` ids of frequent and recent words, in two Arrow arrays. ``encode`` gets the others, each once.
 
-    def __init__(self, encode: Callable[[pa.StringArray], pa.BinaryArray | list[bytes]]):
-        self._encode = encode
-        self._forget()
+    Besides the words of the latest call, it holds at most ``max_bytes``, by default ``MAX_REMEMBERED_BYTES``.
+    """
 
-    def _forget(self) -> None:
+    def __init__(self, encode: Callable[[pa.StringArray], pa.BinaryArray | list[bytes]], max_bytes: int | None = None):
+        self._encode, self._max_bytes = encode, max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._uses = np.empty(0, np.int32)
+
+    def _forget_rarer_half(self) -> None:
+        """Counts are halved too, so that words which are no longer used give way in time."""
+        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] // 2
 
     def of_words(self, words: pa.StringArray) -> pa.BinaryArray:
         """The ids of each word; NULL for NULL."""
-        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
+        while self._words.nbytes + self._ids.nbytes > (self._max_bytes or MAX_REMEMBERED_BYTES):
+            self._forget_rarer_half()
         coded = words.dictionary_encode()
         asked = pc.index_in(self._words, value_set=coded.dictionary)
         places = np.full(len(coded.dictionary), -1)
@@ -53,7 +59,8 @@ class WordMemory:
         if len(unknown := np.flatnonzero(places < 0)):
             places[unknown], new = len(self._words) + np.arange(len(unknown)), coded.dictionary.take(unknown)
             self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(new), pa.binary())])
-            self._words = pa.concat_arrays([self._words, new])
+            self._words, self._uses = pa.concat_arrays([self._words, new]), np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
         return self._ids.take(places).take(coded.indices)
 
     def of_lists(self, lists: pa.ListArray | list[list[str]]) -> pa.BinaryArray:
