@@ -34,7 +34,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the long lines and passages that an earlier place already has. Every document stays, even if emptied."""
+    """Cut the lines and passages that an earlier place already has. Every document stays, even if emptied."""
     return _rewritten(docs, remove_repeats)
 
 

@@ -21,8 +21,17 @@ from streetflux.operators.frames import aggregate
 SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 # An occurrence covers ``length`` words from the ``first`` of its document. It is ``lost`` once an earlier one is known.
+# That of a short line is ``rare`` until enough of its equals have met.
 _OCCURRENCE = np.dtype(
-    [("digest", "u8"), ("rank", "i8"), ("doc_id", "i8"), ("first", "i4"), ("length", "i4"), ("lost", "?")]
+    [
+        ("digest", "u8"),
+        ("rank", "i8"),
+        ("doc_id", "i8"),
+        ("first", "i4"),
+        ("length", "i4"),
+        ("lost", "?"),
+        ("rare", "?"),
+    ]
 )
 
 
@@ -30,21 +39,23 @@ _OCCURRENCE = np.dtype(
 class Units:
     """What is compared. Normalising folds case and ignores the kind and amount of white space between words.
 
-    A unit ends at ``line_breaks`` or more line ends: 1 compares lines, 2 paragraphs between blank lines. Units of
-    fewer than ``min_words`` words, such as headings and greetings, recur in unrelated texts and are left alone.
+    A unit ends at ``line_breaks`` or more line ends: 1 compares lines, 2 paragraphs between blank lines. Every unit
+    with a word is compared. From ``min_words`` words on, a second occurrence is a repeat. Shorter ones recur in
+    unrelated texts by chance, so they are repeats if the whole corpus holds them ``common_count`` times or more.
     ``passage_words=None`` compares nothing but whole lines or paragraphs.
     """
 
     line_breaks: int = 1
-    min_words: int = 20
+    min_words: int = 5
     passage_words: int | None = 50
+    common_count: int = 10
 
     def of(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word and number of words of every unit."""
         after_break = np.searchsorted(words.starts, np.flatnonzero(words.points == ord("\n")))
         edges = np.union1d(np.flatnonzero(np.bincount(after_break) >= self.line_breaks), words.bounds)
         first, length = edges[:-1], np.diff(edges)
-        wanted = (length >= self.min_words) & (length != self.passage_words)
+        wanted = length != self.passage_words
         lines = words.text_of(first[wanted]), first[wanted], length[wanted]
         if not self.passage_words:
             return lines
@@ -52,15 +63,20 @@ class Units:
         return tuple(map(np.concatenate, zip(lines, (text, first, np.full(len(first), self.passage_words)))))
 
 
-def _is_later(occurrences: np.ndarray) -> np.ndarray:
-    """Which occurrences come after another of the same digest, by rank, document and place."""
+def _compare(occurrences: np.ndarray, common_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which occurrences lose to an earlier one of the same digest, by rank, document and place, and which stay rare.
+
+    No occurrence of a rare unit loses, so all of them, fewer than ``common_count``, are there for the next count.
+    """
     _, unit = distinct(occurrences["digest"])
-    contested = np.flatnonzero(np.bincount(unit)[unit] > 1)
+    counts = np.bincount(unit)
+    rare = (counts < common_count) & (np.bincount(unit[occurrences["rare"]], minlength=len(counts)) == counts)
+    contested = np.flatnonzero(((counts > 1) & ~rare)[unit])
     keys = [occurrences[name][contested] for name in ("first", "doc_id", "rank")]
     ordered = contested[np.lexsort([*keys, unit[contested]])]
     later = np.zeros(len(occurrences), bool)
     later[ordered[1:]] = unit[ordered[1:]] == unit[ordered[:-1]]
-    return later
+    return later, rare[unit]
 
 
 def _merged(first: np.ndarray, length: np.ndarray, touching: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -73,17 +89,18 @@ def _merged(first: np.ndarray, length: np.ndarray, touching: bool) -> tuple[np.n
 
 
 def _occurrences(batch: pa.RecordBatch, units: Units) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest occurrence of each unit in the batch, and the stretches that have already lost to those."""
+    """The occurrences that lose to none in the batch, and the stretches that have already lost to those."""
     words = Words.of(batch["text"].to_pylist())
     text, first, length = units.of(words)
     found = np.zeros(len(first), _OCCURRENCE)
     found["digest"], found["first"], found["length"] = words.digests(first, length), first - words.bounds[text], length
     found["rank"], found["doc_id"] = batch["rank"].to_numpy()[text], batch["doc_id"].to_numpy()[text]
+    found["rare"] = (length < units.min_words) & (length != units.passage_words)
     # Units meet only if a second digest sends them to one shard, so false matches stay rare however many there are.
     route = words.digests(first, length, SECOND_BASE)
 
-    wanted = ~_is_later(found)
-    losers = np.flatnonzero(~wanted)
+    later, found["rare"] = _compare(found, units.common_count)
+    wanted, losers = ~later, np.flatnonzero(later)
     leaders, lengths = _merged(first[losers], length[losers], touching=False)
     stretches = losers[leaders]
     found["length"][stretches], found["lost"][stretches], wanted[stretches] = lengths, True, True
@@ -98,12 +115,12 @@ def _as_rows(lost: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": lost["doc_id"].copy(), "run": runs})
 
 
-def _later_occurrences(loads: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    earliest = np.empty(0, _OCCURRENCE)
+def _later_occurrences(loads: Iterator[np.ndarray], common_count: int) -> Iterator[pa.RecordBatch]:
+    standing = np.empty(0, _OCCURRENCE)
     for load in loads:
-        rivals = np.concatenate([earliest, load.compress(~load["lost"])])
-        later = _is_later(rivals)
-        earliest = rivals.compress(~later)
+        rivals = np.concatenate([standing, load.compress(~load["lost"])])
+        later, rivals["rare"] = _compare(rivals, common_count)
+        standing = rivals.compress(~later)
         yield _as_rows(np.concatenate([load.compress(load["lost"]), rivals.compress(later)]))
 
 
@@ -157,7 +174,7 @@ def remove_repeats(
         text_bytes(docs),
         _OCCURRENCE,
         lambda batch: _occurrences(batch, units),
-        _later_occurrences,
+        lambda loads: _later_occurrences(loads, units.common_count),
         "doc_id BIGINT, run BIGINT",
         shard_text_bytes,
     )

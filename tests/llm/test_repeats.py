@@ -1,6 +1,7 @@
 """Removal of repeated lines and passages against a scan that remembers every unit."""
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -13,10 +14,13 @@ from tests.support import assert_rows
 
 def surviving_words(texts: list[str | None], units: Units) -> list[list[str]]:
     seen, survivors = set(), []
+    lines_of = re.compile(rf"(?:\n[^\S\n]*){{{units.line_breaks},}}").split
+    times = Counter(tuple(line.lower().split()) for text in texts for line in lines_of(text or ""))
     for text in (text or "" for text in texts):
         words, runs, start = text.split(), set(), 0
-        for line in re.split(rf"(?:\n[^\S\n]*){{{units.line_breaks},}}", text):
-            if (length := len(line.split())) >= units.min_words:
+        for line in lines_of(text):
+            length = len(line.split())
+            if length >= units.min_words or times[tuple(line.lower().split())] >= units.common_count:
                 runs.add((start, start + length))
             start += length
         if width := units.passage_words:
@@ -46,6 +50,22 @@ def test_only_the_earliest_occurrence_of_each_unit_stays(spark, monkeypatch, uni
         assert row.n_removed_chars == len(text or "") - len(rest or "")
 
 
+@pytest.mark.parametrize("sizes", [[30], [1] * 30, [3, 12, 2, 13]], ids=["together", "apart", "mixed"])
+def test_short_boilerplate_goes_and_chance_repeats_stay(spark, sizes):
+    # The lines are made up for the test. Each stands in as many documents as its number says.
+    boilerplate = {"Menu": 30, "All rights reserved.": 10, "Sign up for our letter": 2, prose(99, 19): 2}
+    chance = {"Thank you.": 9, "And so it went.": 2}
+
+    def text(doc_id: int, lines: dict[str, int]) -> str:
+        return "\n".join([*(line for line, times in lines.items() if doc_id < times), f"body{doc_id}"])
+
+    rows = ((doc_id, text(doc_id, boilerplate | chance)) for doc_id in range(30))
+    parts = [(part, *next(rows)) for part, size in enumerate(sizes) for _ in range(size)]
+    docs = spark.createDataFrame(parts, "part INT, doc_id BIGINT, text STRING").repartitionById(len(sizes), "part")
+    expected = [(0, text(0, boilerplate | chance)), *((doc_id, text(doc_id, chance)) for doc_id in range(1, 30))]
+    assert_rows(remove_repeats(docs).select("doc_id", "text"), expected)
+
+
 def test_a_cut_leaves_the_lines_and_words_around_it_apart(spark):
     line, passage = prose(1, 20), prose(2, 60)
     texts = [f"{line}\n{passage}", f"a\n{line}\nb", f"😀 {passage} b", f"c {passage}\nd", f" {line}\n", f"a {line} b"]
