@@ -35,13 +35,14 @@ class Bands:
     """How far a text's log-perplexity may lie ``below`` and ``above`` its language's median, in robust deviations.
 
     A band is not a quantile: a corpus of clean texts loses none. One odd name or number weighs more in a short text,
-    so bands widen below about ``steady_chars`` characters. ``min_spread`` is the least deviation in bits per
-    character; it keeps the band open for a language with few or nearly equal texts.
+    so the deviation is measured per language and length class, each class twice as long as the one before. A class
+    with fewer than ``min_texts`` texts on a side of the median adds those of the nearest classes. ``min_spread`` is
+    the least deviation in bits per character; it keeps the band open for a language with few or nearly equal texts.
     """
 
     below: float = 8.0
     above: float = 20.0
-    steady_chars: int = 1000
+    min_texts: int = 50
     min_spread: float = 0.05
 
 
@@ -91,24 +92,42 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return map_heavy_rows(docs.selectExpr(ID, TEXT), _count, schema).selectExpr("*", f"{failed} AS base_failed")
 
 
+def _scales(trusted: DataFrame, classes: DataFrame, min_texts: int) -> DataFrame:
+    """``(model, length_class, scale)`` for the ``classes``: texts of ``n`` characters deviate by ``scale / sqrt(n)``.
+
+    The two sides of the centre are measured apart and the narrower one counts, so that junk which fills a class on
+    one side does not widen its own band.
+    """
+    keys, sided = ["model", "side", "length_class"], trusted.selectExpr("*", "entropy > centre AS side")
+    targets = classes.selectExpr("model", "length_class AS target")
+    nearer = """sum(n_texts) OVER (PARTITION BY model, side, target ORDER BY abs(length_class - target)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    pairs = aggregate(sided, keys, n_texts="count(*)").join(targets, "model")
+    needed = pairs.selectExpr("*", f"coalesce({nearer}, 0) < {min_texts} AS needed").where("needed")
+    pooled = lookup_join(sided, aggregate(needed, keys, targets="collect_list(target)"), keys).selectExpr(
+        "model", "side", "explode(targets) AS length_class", "abs(entropy - centre) * sqrt(n_scored) AS deviation"
+    )
+    sides = aggregate(pooled, keys, deviation="median(round(deviation, 2))")
+    return aggregate(sides, ["model", "length_class"], scale=f"{_DEVIATIONS_PER_MAD}D * min(deviation)")
+
+
 def _limits(entropies: DataFrame, trusted: DataFrame, bands: Bands) -> DataFrame:
     """Each text's entropy with the ``lowest`` and ``highest`` that the ``trusted`` entropies make acceptable.
 
-    Medians are exact on entropies rounded to a thousandth of a bit, so their state does not grow with the corpus.
+    Medians are exact on rounded values, so their state does not grow with the corpus.
     """
-    widening = f"sqrt(1 + pow({bands.steady_chars} / n_scored, 2))"
     centres = stored(aggregate(trusted, ["model"], centre="median(round(entropy, 3))"))
-    deviation = f"{_DEVIATIONS_PER_MAD}D * median(round(abs(entropy - centre) / {widening}, 3))"
-    spreads = aggregate(
-        lookup_join(trusted, centres, ["model"]),
-        ["model", "centre"],
-        spread=f"greatest({deviation}, {sql.double(bands.min_spread)})",
+    entropies, trusted = (
+        lookup_join(texts, centres, ["model"]).selectExpr("*", "floor(log2(n_scored)) AS length_class")
+        for texts in (entropies, trusted)
     )
-    return lookup_join(entropies, stored(spreads), ["model"]).selectExpr(
+    scales = stored(_scales(trusted, entropies.select("model", "length_class").distinct(), bands.min_texts))
+    spread = f"greatest(scale / sqrt(n_scored), {sql.double(bands.min_spread)})"
+    return lookup_join(entropies, scales, ["model", "length_class"]).selectExpr(
         "doc_id",
         "entropy",
-        f"centre - {sql.double(bands.below)} * spread * {widening} AS lowest",
-        f"centre + {sql.double(bands.above)} * spread * {widening} AS highest",
+        f"centre - {sql.double(bands.below)} * {spread} AS lowest",
+        f"centre + {sql.double(bands.above)} * {spread} AS highest",
     )
 
 

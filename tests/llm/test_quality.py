@@ -5,6 +5,8 @@ import string
 from collections import Counter
 from random import Random
 
+import pytest
+
 from streetflux.llm import jobs
 from streetflux.llm.quality import judge_quality, text_counts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, untidy_documents
@@ -52,6 +54,19 @@ def test_each_language_has_an_upper_and_a_lower_band(spark):
     assert found[2].perplexity < found[2].min_perplexity and found[3].perplexity is None
 
 
+@pytest.mark.parametrize("n_short", [400, 10], ids=["among many short texts", "outnumbering them"])
+def test_short_junk_goes_and_short_prose_stays(spark, n_short):
+    # The gibberish and the spam are made up for the test.
+    random, sizes = Random(0), range(10, 31)
+    gibberish = [" ".join("".join(random.choices(string.ascii_lowercase, k=5)) for _ in range(size)) for size in sizes]
+    spam = [" ".join(word + random.choice("#*$%&") for word in prose(size, size).split()) for size in sizes]
+    short = [prose(1_000 + seed, sizes[seed % len(sizes)]) for seed in range(n_short)]
+    junk, long = gibberish + spam, [prose(2_000 + seed, 200) for seed in range(300)]
+    found = by_id(judge_quality(documents(spark, [*junk, *short, *long]), language="'aa'"))
+    assert not any(row.base_failed for row in found.values())
+    assert {doc_id for doc_id, row in found.items() if not row.kept} == set(range(len(junk)))
+
+
 def test_repeated_ids_clashing_columns_and_no_rows(spark):
     docs = untidy_documents(spark, "kept", "model", "language", "n_words")
     assert_rows(judge_quality(docs).select("doc_id", "n_words", "kept"), [(1, 80, True), (2, 1, False), (3, 0, False)])
