@@ -25,6 +25,12 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, with the scheme and folder that Spark would assume."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
