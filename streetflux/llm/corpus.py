@@ -27,22 +27,25 @@ def stored(frame: DataFrame) -> DataFrame:
 
 
 class IdSet:
-    """A set of ``doc_id`` values to filter documents by. The ids are read more than once, so they should be stored.
+    """A set of values of ``key``, NULL included, to filter rows by. They are read more than once and should be stored.
 
     Up to ``max_broadcast`` ids are sent to the texts; with more, both sides are shuffled.
     """
 
-    def __init__(self, rows: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS):
-        ids = rows.select("doc_id")
+    def __init__(self, rows: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS, key: str = "doc_id"):
+        ids, self._key = rows.select(key).toDF(key), key
         self._ids = F.broadcast(ids) if ids.count() <= max_broadcast else ids.hint("merge")
 
-    def inside(self, docs: DataFrame) -> DataFrame:
-        """The documents whose id is in the set."""
-        return docs.join(self._ids, "doc_id", "left_semi")
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._ids, rows[self._key].eqNullSafe(self._ids[self._key]), how)
 
-    def outside(self, docs: DataFrame) -> DataFrame:
-        """The documents whose id is not in the set."""
-        return docs.join(self._ids, "doc_id", "left_anti")
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is in the set."""
+        return self._joined(rows, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is not in the set."""
+        return self._joined(rows, "left_anti")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -84,12 +87,17 @@ def map_heavy_rows(frame: DataFrame, work: Callable[[Iterator], Iterable], schem
     return frame.mapInArrow(run, schema)
 
 
+def _sizes(column: pa.Array) -> pa.Array:
+    if pa.types.is_integer(column.type):
+        return column
+    return pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes or elements of ``column`` besides its first row."""
+    """Cut batches so that, besides the first row, ``column`` has at most ``limit`` bytes or elements, or that sum."""
     for batch in batches:
-        measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
-        filled = np.cumsum(measure(batch[column]).fill_null(0).to_numpy() + 1, dtype=np.int64)
+        filled = np.cumsum(_sizes(batch[column]).fill_null(0).to_numpy() + 1, dtype=np.int64)
         cuts = np.flatnonzero(np.diff(filled // limit)) + 1
         yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]) if end > start)

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from streetflux.llm.bpe import BytePairCodec
+from streetflux.llm.conversations import ConversationRepair
 from streetflux.llm.language import identify_languages
 from streetflux.llm.licenses import scan_licenses
 from streetflux.llm.main_text import extract_main_text
@@ -13,8 +14,11 @@ from streetflux.llm.neighbours import nearest_neighbours
 from streetflux.llm.packing import pack_documents
 from streetflux.llm.pseudonyms import pseudonymise
 from streetflux.llm.quality import judge_quality
+from streetflux.llm.records import write_token_records
 from streetflux.llm.repeats import remove_repeats
+from streetflux.llm.spelling import group_variants, words_of
 from streetflux.llm.vocabularies import read_vocabulary
+from streetflux.sources.output import Output
 from streetflux.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -22,6 +26,7 @@ log = logging.getLogger(__name__)
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+END_OF_RECORD = 0
 SEQUENCE_TOKENS = 4096
 NEIGHBOURS = 5
 IS_QUERY = "vec_id % 50 = 0"
@@ -111,3 +116,27 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of them; the rest are marked as held out."""
     found = identify_languages(read_table(spark, data_dir, "documents"), label=f"if({IS_HELD_OUT}, NULL, lang)")
     return found.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "* EXCEPT (doc_id)")
+
+
+def token_record_digests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents' token ids as indexed binary records, and read back each one's place and checksum.
+
+    The records go to ``token_records`` in the output folder, which must not hold any yet.
+    """
+    docs, vocabulary = read_table(spark, data_dir, "documents"), read_vocabulary(BYTE_VOCABULARY, tokenizer_dir)
+    records = write_token_records(docs, Output(spark, output_dir).path("token_records"), vocabulary, END_OF_RECORD)
+    return records.read().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long, recurring word of the documents, with the much more frequent spelling that it is a variant of."""
+    return group_variants(words_of(read_table(spark, data_dir, "documents")))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the conversations with their structure repaired, and return each one's faults and edits."""
+    repair = ConversationRepair(read_table(spark, data_dir, "conversations"))
+    Output(spark, output_dir).write("repaired_conversations", repair.repaired())
+    return repair.report()

@@ -1,39 +1,56 @@
 """The ids that the ``tokenizers`` library gives texts, computed once per distinct word where that is the same."""
 
+import json
 from collections.abc import Callable
 from string import ascii_letters
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from streetflux.llm.arrays import to_lists
 from streetflux.llm.vocabularies import WordMemory, byte_characters, packed
 
+Encoder = Callable[[pa.StringArray], list[bytes]]
+
 # Latin-1 letters with signs after them are the commonest shape of word, and one that Unicode normalising leaves be.
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _SIGNS = '!"#$%&()*+,-./:;?'
-_PROBE = "Twelve  Ünusual words,\tsplit\n\nby ALL kinds... of (white) space: it's Größe 42!? "
+_BLANKS = " \t\n\r"
 
+# The normalizer and the pre-tokenizer of vocabularies that lower-case texts and drop their white space.
+_FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORDS_ONLY = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# The pre-tokenizer of vocabularies that keep every byte.
+_ALL_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 
-def text_encoder(vocabulary: str) -> Callable[[pa.StringArray], list[bytes]]:
-    """A function from texts to their ``packed`` ids, without added tokens, for the JSON text ``vocabulary``.
 
-    A vocabulary that lower-cases, drops white space and splits signs from letters can be applied word by word, which
-    is many times faster. Whether this one does is found out on a probe; any other gets whole texts.
-    """
-    tokenizer, alphabet = Tokenizer.from_str(vocabulary), byte_characters()
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    merge = tokenizer.model.tokenize
+def _whole_texts(tokenizer: Tokenizer) -> Encoder:
+    return lambda texts: [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
+
 
-    def whole(texts: pa.StringArray) -> list[bytes]:
-        return [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
+def _single_words(tokenizer: Tokenizer) -> Encoder:
+    """For strings that the tokenizer would neither change nor split."""
+    merge, alphabet = tokenizer.model.tokenize, byte_characters()
 
-    def already_normalised(words: pa.StringArray) -> list[bytes]:
+    def encode(words: pa.StringArray) -> list[bytes]:
         spelled = (word.decode("latin-1").translate(alphabet) for word in words.cast(pa.binary()).to_pylist())
         return [packed([token.id for token in merge(word)]) for word in spelled]
 
-    stems, rests = WordMemory(already_normalised), WordMemory(whole)
+    return encode
+
+
+def _folded_words(tokenizer: Tokenizer) -> Encoder:
+    stems, rests = WordMemory(_single_words(tokenizer)), WordMemory(_whole_texts(tokenizer))
 
     def by_parts(words: pa.StringArray) -> pa.BinaryArray:
         letters, signs = pc.ascii_rtrim(words, _SIGNS), pc.utf8_ltrim(words, _LETTERS)
@@ -42,8 +59,68 @@ def text_encoder(vocabulary: str) -> Callable[[pa.StringArray], list[bytes]]:
         return pc.binary_join_element_wise(stems.of_words(stem), rests.of_words(rest), b"")
 
     known = WordMemory(by_parts)
+    return lambda texts: known.of_lists(pc.ascii_split_whitespace(texts)).to_pylist()
+
+
+def _ending_in(characters: str) -> np.ndarray:
+    """For every two bytes, whether UTF-8 that ends in them may end in one of ``characters``."""
+    table = np.zeros((256, 256), bool)
+    for *earlier, last in map(str.encode, characters):
+        table[earlier[-1] if earlier else slice(None), last] = True
+    return table
+
+
+def _byte_chunks(tokenizer: Tokenizer) -> Encoder:
+    """No token reaches from a letter to a sign, or from other text to white space, so texts are cut there."""
+    ends_in_letter = _ending_in(_LETTERS)
+    ends_in_space = _ending_in("".join(filter(str.isspace, map(chr, range(2**16)))) + "\u180e")
+    is_sign, is_blank = _ending_in(_SIGNS)[0], _ending_in(_BLANKS)[0]
+    single, whole = _single_words(tokenizer), _whole_texts(tokenizer)
 
-    def by_words(texts: pa.StringArray) -> list[bytes]:
-        return known.of_lists(pc.ascii_split_whitespace(texts)).to_pylist()
+    def by_shape(chunks: pa.StringArray) -> list[bytes]:
+        is_word = pc.is_in(pc.utf8_rtrim(chunks, _LETTERS), pa.array(["", " "]))
+        words, others = iter(single(chunks.filter(is_word))), iter(whole(chunks.filter(pc.invert(is_word))))
+        return [next(words if word else others) for word in is_word.to_pylist()]
 
-    return by_words if by_words(pa.array([_PROBE])) == whole(pa.array([_PROBE])) else whole
+    known = WordMemory(by_shape)
+
+    def encode(texts: pa.StringArray) -> list[bytes]:
+        bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+        data, bounds = texts.buffers()[2][bounds[0] : bounds[-1]], bounds - bounds[0]
+        octets = np.frombuffer(data, np.uint8)
+        at = np.flatnonzero((is_sign | is_blank)[octets[2:]]) + 2
+        before, is_cut = (octets[at - 2], octets[at - 1]), np.zeros(len(octets) + 1, bool)
+        is_cut[at] = np.where(is_sign[octets[at]], ends_in_letter[before], ~ends_in_space[before])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+        return known.of_lists(to_lists(chunks, np.searchsorted(cuts, bounds))).to_pylist()
+
+    return encode
+
+
+def _may_be_cut(spec: dict) -> bool:
+    """Whether the model is deterministic and no added token could be mistaken for a word or lie across a cut."""
+    return not spec["model"].get("dropout") and not any(
+        set(token["content"]) <= set(_LETTERS)
+        or any(character in _SIGNS or character.isspace() for character in token["content"])
+        or any(token[option] for option in ("single_word", "lstrip", "rstrip"))
+        for token in spec["added_tokens"]
+    )
+
+
+def text_encoder(vocabulary: str) -> Encoder:
+    """A function from texts, none NULL, to their ``packed`` ids without added tokens, for the JSON text ``vocabulary``.
+
+    The two common kinds of byte-level vocabulary can be applied word by word, which is many times faster. They are
+    known by their settings; any other vocabulary gets whole texts.
+    """
+    tokenizer, spec = Tokenizer.from_str(vocabulary), json.loads(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    normalizer, splitter = spec["normalizer"] or {}, spec["pre_tokenizer"] or {}
+    if _may_be_cut(spec) and not normalizer and splitter == _ALL_BYTES:
+        return _byte_chunks(tokenizer)
+    if _may_be_cut(spec) and (normalizer.get("normalizers"), splitter.get("pretokenizers")) == (_FOLDING, _WORDS_ONLY):
+        return _folded_words(tokenizer)
+    return _whole_texts(tokenizer)
