@@ -106,7 +106,7 @@ class BytePairCodec:
     """Encodes and decodes as the ``tokenizers`` library does with the JSON text ``vocabulary``, adding no tokens.
 
     The strings of special tokens are recognised in texts and written out again. Each input row gives one output row,
-    whatever its ``doc_id``.
+    whatever its ``doc_id``. A text of any length is read whole, in about 50 bytes of a task's memory per character.
     """
 
     def __init__(self, vocabulary: str):

@@ -1,19 +1,27 @@
 """Handling a table of documents without moving its texts between executors."""
 
+import logging
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetflux.operators.frames import aggregate, lookup_join
 from streetflux.session import fresh_folder
+from streetflux.sources import filesystem
+
+log = logging.getLogger(__name__)
 
 # Python cannot read a string that is not valid UTF-8, so stray bytes become U+FFFD.
 TEXT = "make_valid_utf8(coalesce(text, '')) AS text"
 ID = "bigint(doc_id) AS doc_id"
+# For a text that has no id to itself. Such ids lie above 2**62, so they rank after the given ones.
+SPARE_ID = f"shiftrightunsigned(xxhash64(bigint(doc_id), text IS NULL, text), 2) + {2**62}"
 MAX_BROADCAST_IDS = 2_000_000
 BATCH_BYTES = 2**20
 _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
@@ -26,6 +34,11 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which tasks can open a shared path through Arrow: a local or mounted folder, HDFS, S3 or GCS."""
+    return re.sub(r"^s3[an]:", "s3:", filesystem.uri(spark, path))
+
+
 class IdSet:
     """A set of values of ``key``, NULL included, to filter rows by. They are read more than once and should be stored.
 
@@ -49,18 +62,23 @@ class IdSet:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Make ``doc_id`` a key: rows without one are left out, and of rows that share one the greatest text stays.
+    """Make ``doc_id`` a key without losing a text. Rows with the same id and text become one, the greatest of them.
 
-    Only the rows of repeated ids are shuffled. Their other columns decide between equal texts.
+    Of different texts that share an id, the greatest keeps it. The others, and texts without an id, get their
+    ``SPARE_ID``, with a warning. Only these rows are shuffled.
     """
-    docs = docs.where("doc_id IS NOT NULL")
-    repeated = docs.groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
+    unsettled = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if unsettled.isEmpty():
         return docs
-    repeats = IdSet(stored(repeated))
-    greatest = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
-    winners = repeats.inside(docs).groupBy("doc_id").agg(greatest.alias("winner")).select("winner.*")
-    return repeats.outside(docs).unionByName(winners)
+    ids = IdSet(stored(unsettled))
+    rows = ids.inside(docs).selectExpr("doc_id", "text", "struct(*) AS row")
+    texts = stored(aggregate(rows, ["doc_id", "text"], row="max_by(row, to_json(row))"))
+    owners = aggregate(texts.where("doc_id IS NOT NULL"), ["doc_id"], owner=f"max_by({SPARE_ID}, struct(text))")
+    if spare := texts.count() - owners.count():
+        log.warning("%d texts have no doc_id to themselves and go on under the id %s", spare, SPARE_ID)
+    own_id = F.expr(f"if(owner = {SPARE_ID}, doc_id, {SPARE_ID})")
+    settled = lookup_join(texts, owners, ["doc_id"]).select(F.col("row").withField("doc_id", own_id).alias("row"))
+    return ids.outside(docs).unionByName(settled.select("row.*"))
 
 
 def text_bytes(docs: DataFrame) -> int:

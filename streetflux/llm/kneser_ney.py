@@ -18,18 +18,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
-from streetflux.llm.arrays import bounds_of, distinct, find
+from streetflux.llm.arrays import bounds_of, distinct, mix
 from streetflux.llm.corpus import map_heavy_rows, small_batches, stored
+from streetflux.llm.hash_arrays import ArrayReader, HashArrays, Sharding
 from streetflux.llm.words import FIRST_BASE, code_points
 from streetflux.operators.frames import aggregate, lookup_join
 
-# An entry takes 20 bytes in the arrays.
-MAX_BROADCAST_ENTRIES = 4_000_000
-
 _START = "\x02"
 _UNIFORM = 1 / (sys.maxunicode + 1)
 _VALUES = ("kept", "reserved", "total")
@@ -42,7 +39,7 @@ def _keys(grams: np.ndarray) -> np.ndarray:
     for column in grams.T:
         keys *= FIRST_BASE
         keys += column
-    return keys.view(np.int64)
+    return mix(keys).view(np.int64)
 
 
 class _Grams:
@@ -72,13 +69,14 @@ class _Grams:
             grams = grams[first, 1:]
         return lookups[::-1]
 
-    def entropies(self, keys: np.ndarray, kept: np.ndarray, reserved: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Bits per character of each text. The value arrays end in a zero, which stands for any absent key."""
+    def entropies(self, arrays: ArrayReader, model: str) -> np.ndarray:
+        """Bits per character of each text. All orders are looked up together, in one pass over the model's shards."""
+        keys = [own for *both, _ in self._lookups for own in both]
+        found = iter(np.split(arrays.look_up(model, np.concatenate(keys)), np.cumsum(list(map(len, keys)))))
         probability = np.array([_UNIFORM])
-        for gram_keys, context_keys, suffixes in self._lookups:
-            gram, context, probability = find(keys, gram_keys), find(keys, context_keys), probability[suffixes]
-            seen = total[context]
-            np.divide(kept[gram] + reserved[context] * probability, seen, out=probability, where=seen > 0)
+        for *_, suffixes in self._lookups:
+            (kept, _, _), (_, reserved, total), probability = next(found).T, next(found).T, probability[suffixes]
+            np.divide(kept + reserved * probability, total, out=probability, where=total > 0)
         return np.add.reduceat(-np.log2(probability)[self.numbers], bounds_of(self.lengths)[:-1]) / self.lengths
 
 
@@ -112,15 +110,24 @@ def _discount(count: int) -> str:
     return f"if({estimate} > 0 AND {estimate} < {count}, {estimate}, {count} / 2)"
 
 
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = pc.utf8_length(batch["gram"]).to_numpy()
+        for length in np.unique(lengths):
+            part = batch.filter(lengths == length)
+            grams = code_points("".join(part["gram"].to_pylist())).reshape(len(part), length)
+            yield part.drop_columns("gram").append_column("key", pa.array(_keys(grams)))
+
+
 class LanguageModels:
     """One model per value of ``model``, counted over every character of the rows ``(model, text)``, neither NULL.
 
     ``modified`` gives each order three discounts, for grams seen once, twice and more often, instead of one. Nothing
-    is pruned. Up to ``max_broadcast`` grams and contexts, the models go to the texts as sorted hash arrays.
-    Larger ones stay a table that the texts' grams are joined to, with the same results.
+    is pruned. Models of every size are stored as shards of sorted hash arrays, 20 bytes for each gram and context,
+    which the tasks that score texts read for themselves. ``names`` lists the models.
     """
 
-    def __init__(self, texts: DataFrame, order: int, modified: bool, max_broadcast: int = MAX_BROADCAST_ENTRIES):
+    def __init__(self, texts: DataFrame, order: int, modified: bool, sharding: Sharding = Sharding()):
         if order < 2:
             raise ValueError("Kneser-Ney smoothing needs an order of at least 2")
         counts = _count(texts, order).selectExpr("*", "length(gram) AS length")
@@ -133,24 +140,11 @@ class LanguageModels:
             AS (gram, kept, reserved, total)""",
         )
         self.order = order
-        self.table = stored(aggregate(roles, ["model", "gram"], **{name: f"float(sum({name}))" for name in _VALUES}))
-        self._arrays = self._to_arrays() if self.table.count() <= max_broadcast else None
-
-    def _to_arrays(self) -> Broadcast:
-        def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                lengths = pc.utf8_length(batch["gram"]).to_numpy()
-                for length in np.unique(lengths):
-                    part = batch.filter(lengths == length)
-                    grams = code_points("".join(part["gram"].to_pylist())).reshape(len(part), length)
-                    yield part.drop_columns("gram").append_column("key", pa.array(_keys(grams)))
-
-        schema = "model STRING, kept FLOAT, reserved FLOAT, total FLOAT, key BIGINT"
-        entries, arrays = self.table.mapInArrow(with_keys, schema).toArrow(), {}
-        for model in sorted(pc.unique(entries["model"]).to_pylist()):
-            own = entries.filter(pc.equal(entries["model"], model)).sort_by("key")
-            arrays[model] = own["key"].to_numpy(), *(np.pad(own[name].to_numpy(), (0, 1)) for name in _VALUES)
-        return self.table.sparkSession.sparkContext.broadcast(arrays)
+        table = stored(aggregate(roles, ["model", "gram"], **{name: f"float(sum({name}))" for name in _VALUES}))
+        entries = table.mapInArrow(_with_keys, "model STRING, kept FLOAT, reserved FLOAT, total FLOAT, key BIGINT")
+        sizes = dict(table.groupBy("model").count().collect())
+        self.names = sorted(sizes)
+        self._arrays = HashArrays.write(entries.withColumnRenamed("model", "name"), sizes, sharding)
 
     def own_entropies(self, texts: DataFrame) -> DataFrame:
         """``(doc_id, model, n_scored, entropy)``: bits per character of each text under the model that its row names.
@@ -164,40 +158,13 @@ class LanguageModels:
         return self._entropies(texts.selectExpr("doc_id", "'' AS model", "text"), every_model=True)
 
     def _entropies(self, texts: DataFrame, every_model: bool) -> DataFrame:
-        if self._arrays is None:
-            return self._joined_entropies(texts, every_model)
         arrays, order = self._arrays, self.order
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reader = ArrayReader(arrays)
             for own, batch, grams in _by_model(batches, order):
-                for model in arrays.value if every_model else arrays.value.keys() & {own}:
+                for model in arrays.shards if every_model else arrays.shards.keys() & {own}:
                     rows = {"doc_id": batch["doc_id"], "model": pa.repeat(model, len(batch)), "n_scored": grams.lengths}
-                    yield pa.record_batch({**rows, "entropy": grams.entropies(*arrays.value[model])})
+                    yield pa.record_batch({**rows, "entropy": grams.entropies(reader, model)})
 
         return map_heavy_rows(texts, score, _ENTROPIES)
-
-    def _joined_entropies(self, texts: DataFrame, every_model: bool) -> DataFrame:
-        order = self.order
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for model, batch, grams in _by_model(batches, order):
-                row = np.repeat(np.arange(len(batch)), grams.lengths)
-                first, number = distinct(row * len(grams.matrix) + grams.numbers)
-                rows = {"doc_id": batch["doc_id"].take(row[first]), "model": pa.repeat(model, len(first))}
-                used = grams.strings.take(grams.numbers[first])
-                yield pa.record_batch({**rows, "gram": used, "n": np.bincount(number)})
-
-        uses = map_heavy_rows(texts, count, "doc_id BIGINT, model STRING, gram STRING, n BIGINT")
-        counted = sql.literal([row.model for row in self.table.where("gram = ''").collect()])
-        models = f"filter(cast({counted} AS ARRAY<STRING>), name -> {every_model} OR name = model)"
-        uses = stored(uses.selectExpr("doc_id", f"explode({models}) AS model", "gram", "n"))
-        known = uses.selectExpr("model", "gram", f"{sql.double(_UNIFORM)} AS p").distinct()
-        as_gram = self.table.selectExpr("model", "gram AS suffix", "kept")
-        as_context = self.table.where("total > 0").selectExpr("model", "gram AS context", "reserved", "total")
-        for length in range(1, order + 1):
-            parts = f"right(gram, {length}) AS suffix", f"left(right(gram, {length}), {length - 1}) AS context"
-            known = lookup_join(known.selectExpr("*", *parts), as_gram, ["model", "suffix"])
-            known = lookup_join(known, as_context, ["model", "context"])
-            known = known.selectExpr("model", "gram", "coalesce((coalesce(kept, 0) + reserved * p) / total, p) AS p")
-        scored = lookup_join(uses, known, ["model", "gram"])
-        return aggregate(scored, ["doc_id", "model"], n_scored="sum(n)", entropy="-sum(n * log2(p)) / sum(n)")

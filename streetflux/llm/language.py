@@ -1,26 +1,31 @@
 """Language identification by interpolated Kneser-Ney character models, with calibrated rejection."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
 from streetflux.llm.corpus import ID, TEXT, IdSet, one_row_per_id, stored
-from streetflux.llm.kneser_ney import MAX_BROADCAST_ENTRIES, LanguageModels
+from streetflux.llm.hash_arrays import Sharding
+from streetflux.llm.kneser_ney import LanguageModels
 from streetflux.operators.frames import aggregate, lookup_join
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # The least that foreign text is assumed to cost more than native text, and the least spread of either, in bits per
 # character. They decide only where the labelled texts cannot: with one language, or with hardly any documents.
 _MIN_GAP = 2.0
 _MIN_SPREAD = 0.25
+_HAS_LETTER = r"text RLIKE r'\p{L}'"
 
 
 def _letters(docs: DataFrame, *others: str) -> DataFrame:
     """The texts that have a letter, in lower case and with one space for each run of digits, signs and white space."""
     spaced = r"lower(regexp_replace(concat(' ', text, ' '), r'[^\p{L}\p{M} ][^\p{L}\p{M}]*| [^\p{L}\p{M}]+', ' '))"
-    lettered = docs.selectExpr("doc_id", TEXT, *others).where(r"text RLIKE r'\p{L}'")
+    lettered = docs.selectExpr("doc_id", TEXT, *others).where(_HAS_LETTER)
     return lettered.selectExpr("* EXCEPT (text)", f"{spaced} AS text")
 
 
@@ -47,7 +52,7 @@ def identify_languages(
     order: int = 3,
     foreign_share: float = 0.01,
     min_score: float = 0.5,
-    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
+    sharding: Sharding = Sharding(),
 ) -> DataFrame:
     """``(doc_id, lang_pred, score, rejected, entropy)`` per document, from its text alone.
 
@@ -56,12 +61,17 @@ def identify_languages(
     ``score`` is the probability that the text is in that language, given that ``foreign_share`` of all texts are in
     none that was learned, and a document is ``rejected`` below ``min_score``.
 
-    A text that is NULL or has no letter is ``und`` with score 0, and so is every text if nothing is labelled. Ids
-    follow ``one_row_per_id``.
+    A text that is NULL or has no letter is ``und`` with score 0, and rejected. If nothing is labelled, the others are
+    ``und`` with score 0 too, but nothing speaks against them: they are not rejected, and a warning says so. Ids follow
+    ``one_row_per_id``. A text of any length is read whole, in about 50 bytes of a task's memory per character.
     """
     docs = one_row_per_id(docs.selectExpr(ID, "text", f"string({label}) AS label"))
     labelled = docs.where("label IS NOT NULL")
-    models = LanguageModels(_letters(labelled, "label AS model"), order, False, max_broadcast_entries)
+    models = LanguageModels(_letters(labelled, "label AS model"), order, False, sharding)
+    if not models.names:
+        log.warning("no text has a language label, so only texts without a letter are rejected")
+        unknown = {"lang_pred": sql.text(UNDETERMINED), "score": "0D", "rejected": f"({_HAS_LETTER}) IS NOT TRUE"}
+        return docs.selectExpr("doc_id", *sql.aliased(unknown), "double(NULL) AS entropy")
     entropies = stored(models.all_entropies(_letters(docs)))
 
     best = aggregate(entropies, ["doc_id"], best="min(struct(entropy, model))").select("doc_id", "best.*")

@@ -26,6 +26,8 @@ from streetflux.operators.components import connected_components
 from streetflux.operators.frames import aggregate, lookup_join
 
 _LINKS = "a BIGINT, b BIGINT"
+# A tile compares its two sides member by member, so a side holds about this many at most, however short they are.
+_TILE_MEMBERS = 256
 _VECTOR = ("shingles", "weights", "total")
 
 
@@ -149,7 +151,7 @@ def _remaining_links(members: DataFrame, vectors: DataFrame, similarity: Similar
     The members of a pool's heaviest class need not meet each other. The rest, the strays, meet everyone.
     """
     layouts = aggregate(
-        aggregate(members, ["pool", "class_id"], load="sum(n_shared)"),
+        aggregate(members, ["pool", "class_id"], load=f"sum(greatest(n_shared, {tile_shingles // _TILE_MEMBERS}))"),
         ["pool"],
         main_class="max(struct(load, class_id)).class_id",
         stray_parts=f"ceil((sum(load) - max(load)) / {tile_shingles})",
@@ -193,7 +195,8 @@ def duplicate_classes(
 
     Equal texts are always one class and count once in the IDF. NULL equals the empty text, and a text without words
     matches only its equals. Ids follow ``one_row_per_id``. ``tile_shingles`` and ``shard_text_bytes`` size the work
-    of one task and do not change the result.
+    of one task and do not change the result. A text of any length is read whole, in about 50 bytes of a task's memory
+    per character.
     """
     texts = one_row_per_id(docs.selectExpr(ID, "text")).selectExpr("doc_id", TEXT)
     digests = stored(texts.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS n_bytes"))

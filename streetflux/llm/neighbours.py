@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -69,9 +70,7 @@ def _nearest(queries: pa.Table, entries: pa.Table, count: int, allowed: np.ndarr
 def _usable(vectors: DataFrame, column: str, is_query: str) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", f"{column} AS vector", f"({is_query}) IS TRUE AS is_query")
     is_sound = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
-    rows = rows.where(f"vec_id IS NOT NULL AND {is_sound}")
-    length = rows.selectExpr("mode(size(vector), true)").first()[0]
-    return rows.where(f"size(vector) = {length or 0}")
+    return rows.where(f"vec_id IS NOT NULL AND {is_sound}")
 
 
 def _draw_curves(entries: DataFrame, index: CurveIndex) -> list[Curve]:
@@ -154,19 +153,8 @@ def _search_windows(entries: DataFrame, positions: DataFrame, reach: int, count:
     return asking.cogroup(tiles(homes, "explode(sequence(0, lanes - 1))", "entry")).applyInArrow(search, _PAIRS)
 
 
-def nearest_neighbours(
-    vectors: DataFrame, k: int, is_query: str = "true", column: str = "embedding", index: CurveIndex = CurveIndex()
-) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows found for each row that meets ``is_query``.
-
-    ``score`` is the exact cosine in double precision, and ties go to the smaller ``vec_id``. A query with fewer than
-    ``k`` other rows gets them all. Rows with equal vectors share one entry of the index, however many they are. Rows
-    take no part if their id is NULL or their vector is NULL, zero, not of the commonest length, or holds a NULL or
-    non-finite number. An id that occurs with several vectors is as near as the nearest of them.
-    """
-    rows = _usable(vectors, column, is_query)
-    if rows.where("is_query").isEmpty():
-        return rows.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)
+def _search(rows: DataFrame, k: int, index: CurveIndex) -> DataFrame:
+    """``(query_id, vec_id, score)``: the best candidates among usable rows of one length, one at least a query."""
     entries = stored(aggregate(rows, ["vector"], entry="min(vec_id)", is_query="bool_or(is_query)"))
     members = stored(lookup_join(rows, entries.select("vector", "entry"), ["vector"]).drop("vector").distinct())
 
@@ -180,6 +168,25 @@ def nearest_neighbours(
     answers = aggregate(pairs, ["query AS entry"], found="collect_list(struct(vec_id, score))")
 
     asked = lookup_join(members.where("is_query"), answers, ["entry"]).selectExpr("vec_id AS query_id", "inline(found)")
-    found = aggregate(asked.where("vec_id <> query_id"), ["query_id", "vec_id"], score="max(score)")
-    ranked = top_per_group(found, ["query_id"], ["score DESC", "vec_id"], k, "rank")
+    return asked.where("vec_id <> query_id")
+
+
+def nearest_neighbours(
+    vectors: DataFrame, k: int, is_query: str = "true", column: str = "embedding", index: CurveIndex = CurveIndex()
+) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows found for each row that meets ``is_query``.
+
+    ``score`` is the exact cosine in double precision, and ties go to the smaller ``vec_id``. Vectors of different
+    lengths have no cosine, so each length is indexed and searched apart. A query with fewer than ``k`` other rows of
+    its length gets them all. Rows with equal vectors share one entry of the index, however many they are. Rows take no
+    part if their id is NULL or their vector is NULL, zero, or holds a NULL or non-finite number. An id that occurs with
+    several vectors is as near as the nearest of them.
+    """
+    rows = _usable(vectors, column, is_query)
+    lengths = aggregate(rows, ["size(vector) AS length"], is_searched="bool_or(is_query) AND count(*) > 1")
+    parts = [rows.where(f"size(vector) = {length}") for length, _ in lengths.where("is_searched").collect()]
+    none = rows.selectExpr("vec_id AS query_id", "vec_id", "0D AS score").limit(0)
+    found = reduce(DataFrame.unionByName, (_search(part, k, index) for part in parts), none)
+    nearest = aggregate(found, ["query_id", "vec_id"], score="max(score)")
+    ranked = top_per_group(nearest, ["query_id"], ["score DESC", "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -113,6 +113,7 @@ def pack_documents(
     or empty text is that id alone. Each id lies in exactly one piece, and ``ids`` holds a piece's as little-endian
     unsigned 32-bit integers. The pieces of a sequence follow each other from offset 0 without gaps. Sequence ids are
     unique but not consecutive, and do not depend on how the input is partitioned. Ids follow ``one_row_per_id``.
+    A text of any length is tokenized whole, in about 30 bytes of a task's memory per character.
     """
     docs = one_row_per_id(docs.selectExpr(ID, "text"))
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(vocabulary).get_vocab().values()))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from streetflux.functions import sql
 from streetflux.llm.arrays import distinct
 from streetflux.llm.corpus import ID, TEXT, IdSet, map_heavy_rows, one_row_per_id, small_batches, stored
-from streetflux.llm.kneser_ney import MAX_BROADCAST_ENTRIES, LanguageModels
+from streetflux.llm.hash_arrays import Sharding
+from streetflux.llm.kneser_ney import LanguageModels
 from streetflux.llm.language import UNDETERMINED
 from streetflux.llm.words import Words
 from streetflux.operators.frames import aggregate, lookup_join
@@ -136,7 +137,7 @@ def judge_quality(
     language: str = "lang",
     order: int = 5,
     bands: Bands = Bands(),
-    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
+    sharding: Sharding = Sharding(),
 ) -> DataFrame:
     """Per document, its ``text_counts``, then ``kept``, ``perplexity``, ``min_perplexity`` and ``max_perplexity``.
 
@@ -147,7 +148,8 @@ def judge_quality(
     bounds included. Stock phrases fall below the band, gibberish and decorated spam above it.
 
     A NULL or empty text has no perplexity and is not kept. Where a language has too few documents for a model and a
-    band, the counts alone decide. Ids follow ``one_row_per_id``.
+    band, the counts alone decide. Ids follow ``one_row_per_id``. A text of any length is read whole, in about 50 bytes
+    of a task's memory per character.
     """
     docs = one_row_per_id(docs.selectExpr(ID, "text", f"coalesce(string({language}), '{UNDETERMINED}') AS language"))
     counts = stored(text_counts(docs))
@@ -156,7 +158,7 @@ def judge_quality(
     def with_model(half: int) -> DataFrame:
         return docs.selectExpr("doc_id", f"concat(language, '/', (crc32(text) + {half}) % 2) AS model", TEXT).dropna()
 
-    models = LanguageModels(suspect.outside(with_model(0)), order, True, max_broadcast_entries)
+    models = LanguageModels(suspect.outside(with_model(0)), order, True, sharding)
     entropies = stored(models.own_entropies(with_model(1)))
     return counts.join(_limits(entropies, suspect.outside(entropies), bands), "doc_id", "left").selectExpr(
         *counts.columns,

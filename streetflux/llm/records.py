@@ -10,7 +10,6 @@ a lost or repeated task leaves none behind; it puts the end mark after each reco
 """
 
 import math
-import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from streetflux.llm.corpus import ID, TEXT, map_heavy_rows, small_batches, stored
+from streetflux.llm.corpus import ID, TEXT, arrow_uri, map_heavy_rows, small_batches, stored
 from streetflux.llm.tokens import text_encoder
 from streetflux.llm.vocabularies import TEXT_BYTES_PER_CALL, packed
 from streetflux.operators.frames import running_total
@@ -122,7 +121,7 @@ class TokenRecords:
 
         Spark's readers cannot seek, so tasks open the files through Arrow: local and mounted folders, HDFS, S3, GCS.
         """
-        folder = re.sub(r"^s3[an]:", "s3:", filesystem.uri(self.spark, f"{self.path}/records"))
+        folder = arrow_uri(self.spark, f"{self.path}/records")
 
         def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = FileSystem.from_uri(folder)

@@ -40,13 +40,13 @@ class Units:
     """What is compared. Normalising folds case and ignores the kind and amount of white space between words.
 
     A unit ends at ``line_breaks`` or more line ends: 1 compares lines, 2 paragraphs between blank lines. Every unit
-    with a word is compared. From ``min_words`` words on, a second occurrence is a repeat. Shorter ones recur in
-    unrelated texts by chance, so they are repeats if the whole corpus holds them ``common_count`` times or more.
+    with a word is compared, and every occurrence but the earliest is a repeat. Short units also recur by chance: with
+    a higher ``min_words``, those below it are repeats only if the corpus holds them ``common_count`` times or more.
     ``passage_words=None`` compares nothing but whole lines or paragraphs.
     """
 
     line_breaks: int = 1
-    min_words: int = 5
+    min_words: int = 1
     passage_words: int | None = 50
     common_count: int = 10
 
@@ -166,6 +166,7 @@ def remove_repeats(
     repeats within one document go as well. Adds, replacing any column of that name, ``removed`` (the cut spans, in
     code points of the original text, ends excluded) and ``n_removed_chars``. Every document stays, even if nothing
     of its text does. A text without repeats, NULL included, is returned as it is. Ids follow ``one_row_per_id``.
+    A text of any length is read whole, in about 50 bytes of a task's memory per character.
     """
     docs = one_row_per_id(docs)
     ranked = docs.selectExpr(ID, TEXT, f"coalesce(bigint({rank}), {2**63 - 1}) AS rank")

@@ -1,11 +1,14 @@
 """Grouping one small entry per word of a corpus.
 
-As Spark rows, such entries would weigh several times the corpus. Here the entries that one batch has for one shard
-travel as a single binary cell, stored byte by byte so that their ids and offsets compress to almost nothing.
+As Spark rows, such entries would weigh several times the corpus. Here the entries that go the same way travel as a
+single binary cell, stored byte by byte so that their ids and offsets compress to almost nothing. A batch is cut into at
+most ``FAN_OUT`` cells. With more shards than that, a cell is bound for a range of shards, and a further shuffle pools
+such cells and cuts them again, so cells stay large however large the corpus is.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -13,33 +16,74 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from streetflux.llm.arrays import mix
 from streetflux.llm.corpus import map_heavy_rows, small_batches
 
 # Text per shard. Prose has a word for every six bytes, and no text has more than one for every two.
 SHARD_TEXT_BYTES = 2 * 2**20
+FAN_OUT = 1_024
 _SHARDS_PER_TASK = 4
 _MAX_TASKS = 200_000
 _LOAD_ENTRIES = 2**20
 
+# ``shard`` is the first shard of a cell's range. While that has several, each entry ends in its own shard's number.
+_CELLS = "shard BIGINT, lane BIGINT, cell BINARY"
+_SHARD = np.dtype(np.uint32)
 
-def _to_cells(entries: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(shard, kind="stable")
-    shard, octets = shard[order], entries.view(np.uint8).reshape(len(entries), -1).take(order, axis=0)
-    cuts = np.flatnonzero(shard[1:] != shard[:-1]) + 1
-    cells = [part.T.tobytes() for part in np.split(octets, cuts)]
-    return pa.record_batch({"shard": shard[np.r_[0, cuts]].astype(np.int64), "cell": pa.array(cells, pa.binary())})
 
+def _to_cells(octets: np.ndarray, shard: np.ndarray, span: int, lane: int) -> pa.RecordBatch:
+    """One cell for each range of ``span`` shards."""
+    if span > 1:
+        octets = np.hstack([octets, shard.astype(_SHARD)[:, None].view(np.uint8)])
+    ranges = shard // span
+    order = np.argsort((ranges - ranges.min()).astype(np.uint16), kind="stable")
+    first, octets = ranges[order].astype(np.int64) * span, octets.take(order, axis=0)
+    cuts = np.flatnonzero(first[1:] != first[:-1]) + 1
+    cells = pa.array([part.T.tobytes() for part in np.split(octets, cuts)], pa.binary())
+    return pa.record_batch({"shard": first[np.r_[0, cuts]], "lane": np.full(len(cells), lane), "cell": cells})
 
-def _to_loads(cells: Iterable[tuple[int, bytes]], entry: np.dtype) -> Iterator[np.ndarray]:
+
+def _to_loads(cells: Iterable[bytes], width: int) -> Iterator[np.ndarray]:
+    """The entries of cells, as rows of ``width`` bytes, a bounded number at a time."""
     parts, size = [], 0
-    for _, cell in cells:
-        parts.append(np.frombuffer(cell, np.uint8).reshape(entry.itemsize, -1).T.tobytes())
-        size += len(cell) // entry.itemsize
+    for cell in cells:
+        parts.append(np.frombuffer(cell, np.uint8).reshape(width, -1).T.tobytes())
+        size += len(cell) // width
         if size >= _LOAD_ENTRIES:
-            yield np.frombuffer(b"".join(parts), entry)
+            yield np.frombuffer(b"".join(parts), np.uint8).reshape(-1, width)
             parts, size = [], 0
     if parts:
-        yield np.frombuffer(b"".join(parts), entry)
+        yield np.frombuffer(b"".join(parts), np.uint8).reshape(-1, width)
+
+
+def _arrivals(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+    """For each range of shards and lane in a task: the lane, and its entries in loads."""
+    rows = (row for part in small_batches(batches, "cell") for row in zip(*(c.to_pylist() for c in part.columns)))
+    for (_, lane), own in groupby(rows, itemgetter(0, 1)):
+        yield lane, _to_loads(map(itemgetter(2), own), width)
+
+
+def _cut_finer(width: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Cells keep their lane, so an entry's way does not depend on the order in which a task meets the cells.
+    for lane, loads in _arrivals(batches, width + _SHARD.itemsize):
+        for load in loads:
+            yield _to_cells(load[:, :width], load[:, width:].copy().view(_SHARD)[:, 0], span, lane)
+
+
+def _delivered(cells: DataFrame, span: int, shards: int, tasks: int) -> DataFrame:
+    """Bring the cells of a range together, in as many lanes as its share of the tasks."""
+    lanes = math.ceil(tasks * span / shards) if span > 1 else 1
+    laned = cells.selectExpr("shard", f"pmod(lane, {lanes}) AS lane", "cell")
+    placed = laned.selectExpr("*", f"int((shard DIV {span} * {lanes} + lane) % {tasks}) AS task")
+    return placed.repartitionById(tasks, "task").drop("task").sortWithinPartitions("shard", "lane")
+
+
+def spans_for(shards: int) -> list[int]:
+    """The number of shards that a cell is bound for in each shuffle."""
+    spans = [1]
+    while spans[0] * FAN_OUT < shards:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
 
 
 def reduce_in_shards(
@@ -59,19 +103,22 @@ def reduce_in_shards(
     """
     shards = max(math.ceil(n_bytes / shard_text_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     tasks = min(max(shards // _SHARDS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism), _MAX_TASKS)
+    widest, *finer = spans_for(shards)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries, route in map(entries_of, small_batches(batches)):
+        for batch in small_batches(batches):
+            entries, route = entries_of(batch)
             if len(entries):
-                yield _to_cells(entries, (route % shards).astype(np.min_scalar_type(shards)))
+                lane = int(mix(batch["doc_id"].to_numpy()[:1].view(np.uint64))[0] >> 1) * (widest > 1)
+                yield _to_cells(entries.view(np.uint8).reshape(len(entries), -1), route % shards, widest, lane)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = small_batches(batches, "cell")
-        cells = (cell for part in parts for cell in zip(part["shard"].to_pylist(), part["cell"].to_pylist()))
-        for _, of_shard in groupby(cells, itemgetter(0)):
-            yield from reduce(_to_loads(of_shard, entry))
+        for _, loads in _arrivals(batches, entry.itemsize):
+            yield from reduce(load.view(entry)[:, 0] for load in loads)
 
     # Entries may depend on which documents share a batch, so a task that is run again must see them in the same order.
-    dealt = map_heavy_rows(docs.sortWithinPartitions("doc_id"), deal, "shard BIGINT, cell BINARY")
-    placed = dealt.repartitionById(tasks, (dealt.shard % tasks).cast("int"))
-    return map_heavy_rows(placed.sortWithinPartitions("shard"), gather, schema)
+    cells = _delivered(map_heavy_rows(docs.sortWithinPartitions("doc_id"), deal, _CELLS), widest, shards, tasks)
+    for span in finer:
+        recut = map_heavy_rows(cells, partial(_cut_finer, entry.itemsize, span), _CELLS)
+        cells = _delivered(recut, span, shards, tasks)
+    return map_heavy_rows(cells, gather, schema)

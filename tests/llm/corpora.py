@@ -42,6 +42,11 @@ def untidy_documents(spark, *clashing: str) -> DataFrame:
     return frame.selectExpr("*", *(f"'mine' AS `{name}`" for name in clashing))
 
 
+def spare_ids_as_zero(result: DataFrame) -> DataFrame:
+    """A result about ``untidy_documents``, with 0 for the ids that the texts "a" and "c" were given."""
+    return result.selectExpr(f"if(doc_id >= {2**62}, 0, doc_id) AS doc_id", "* EXCEPT (doc_id)")
+
+
 def by_id(frame: DataFrame, key: str = "doc_id") -> dict:
     """The rows of a result by their unique ``key``."""
     rows = frame.collect()

@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 from pytest import approx
 
-from streetflux.llm.kneser_ney import MAX_BROADCAST_ENTRIES, LanguageModels
+from streetflux.llm.hash_arrays import Sharding
+from streetflux.llm.kneser_ney import LanguageModels
 from tests.llm.corpora import prose
 
 ORDER = 3
@@ -55,12 +56,10 @@ def test_the_textbook_model_is_a_distribution():
     assert sum(model.probability("ka" + character) for character in seen) + unseen == approx(1)
 
 
-@pytest.mark.parametrize(
-    "modified, max_broadcast", [(False, MAX_BROADCAST_ENTRIES), (True, MAX_BROADCAST_ENTRIES), (True, 0)]
-)
-def test_entropies_follow_the_recursion_whether_models_are_broadcast_or_joined(spark, modified, max_broadcast):
+@pytest.mark.parametrize("modified, sharding", [(False, Sharding()), (True, Sharding()), (True, Sharding(25, 60))])
+def test_entropies_follow_the_recursion_however_small_the_shards_and_their_room(spark, modified, sharding):
     rows = [(model, text) for model, texts in TRAINING.items() for text in [*texts, ""]]
-    models = LanguageModels(spark.createDataFrame(rows, "model STRING, text STRING"), ORDER, modified, max_broadcast)
+    models = LanguageModels(spark.createDataFrame(rows, "model STRING, text STRING"), ORDER, modified, sharding)
     names = ["aa", "aa", "unknown", "bb", "bb"]
     scored = spark.createDataFrame(zip(range(5), names, [*SCORED, ""]), "doc_id BIGINT, model STRING, text STRING")
     expected = {

@@ -1,10 +1,15 @@
 """Language identification: held-out accuracy, rejection and odd rows."""
 
+import math
 import zlib
+from statistics import mean, pvariance
+
+from pytest import approx
 
 from streetflux.llm import jobs
 from streetflux.llm.language import drop_unidentified, identify_languages
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, untidy_documents
+from tests.llm.test_kneser_ney import TextbookModel
 from tests.support import assert_rows, given
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING"
@@ -40,11 +45,30 @@ def test_equal_models_tie_to_the_first_name(spark):
     assert (row.lang_pred, row.rejected) == ("first", False)
 
 
-def test_without_labels_no_language_is_determined(spark):
-    assert [row.lang_pred for row in identified(spark, [], [prose(1, 20)])] == ["und"]
+def test_languages_and_scores_follow_from_the_textbook_entropies(spark):
+    labelled = [(prose(seed, 40, language), language) for seed in range(6) for language in ("aa", "bb")]
+    texts = [f"{prose(n, n, 'cc')} {prose(n, 20 - n, language)}" for n in range(1, 20, 2) for language in ("aa", "bb")]
+    models = {name: TextbookModel([f" {text} " for text, own in labelled if own == name], False) for _, name in labelled}
+    expected = []
+    for text in texts:
+        entropy, name = min((model.entropy(f" {text} "), name) for name, model in models.items())
+        native, foreign = (
+            [models[name].entropy(f" {other} ") for other, own in labelled if (own == name) == side] for side in (1, 0)
+        )
+        gap, variance = max(mean(foreign) - mean(native), 2), max((pvariance(native) + pvariance(foreign)) / 2, 1 / 16)
+        score = 1 / (1 + math.exp(gap / variance * (entropy - mean(native) - gap / 2)) / 99)
+        expected.append((name, approx(score, abs=1e-4), score < 0.5, approx(entropy, rel=1e-6)))
+    assert [row[1:] for row in identified(spark, labelled, texts)] == expected
+    assert len({row[::2] for row in expected}) == 4
+
+
+def test_without_labels_no_language_is_determined_and_no_text_with_a_letter_is_lost(spark, caplog):
+    found = identified(spark, [], [prose(1, 20), "12", None])
+    assert [(row.lang_pred, row.rejected) for row in found] == [("und", False), ("und", True), ("und", True)]
+    assert "no text has a language label" in caplog.text
     assert identified(spark, [], []) == []
 
 
 def test_repeated_ids_and_clashing_columns(spark):
-    kept = drop_unidentified(untidy_documents(spark, "label", "model", "rejected"))
+    kept = drop_unidentified(untidy_documents(spark, "label", "model", "rejected"), label="if(doc_id = 1, lang, NULL)")
     assert_rows(kept.select("doc_id", "rejected"), [(1, "mine")])

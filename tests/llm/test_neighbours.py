@@ -57,10 +57,16 @@ def test_ties_go_to_the_smaller_id_however_many_copies_there_are(spark):
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(0, [1e300, 0.0]), (1, [0.0, 1e-300]), (1, [0.0, 1e-300]), (2, [-3.0, 0.0]), (None, [1.0, 0.0])]
     table = spark.createDataFrame([*rows, *enumerate(unusable, 10)], SCHEMA).selectExpr("*", "1 AS vector", "2 AS rank")
     assert_rows(nearest_neighbours(table, 5, "vec_id NOT IN (1, 2)"), [(0, 1, 1, 0.0), (0, 2, 2, -1.0)])
     for lonely in (table.where("vec_id = 0"), table.limit(0)):
         result = nearest_neighbours(lonely, 5)
         assert result.isEmpty() and [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
+
+
+def test_each_length_is_searched_apart(spark):
+    vectors = [[1.0, 0.0], [0.0, 2.0], [-1.0, 0.0], [3.0, 0.0, 4.0], [1.0, 0.0, 0.0], [5.0]]
+    found = nearest_neighbours(spark.createDataFrame(enumerate(vectors), SCHEMA), 5, "vec_id IN (0, 3, 5)")
+    assert_rows(found, [(0, 1, 1, 0.0), (0, 2, 2, -1.0), (3, 1, 4, 0.6)])

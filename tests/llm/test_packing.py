@@ -13,7 +13,7 @@ from streetflux.llm import jobs, vocabularies
 from streetflux.llm.packing import AttentionCost, assemble_sequences, assign, pack_documents
 from streetflux.llm.tokens import text_encoder
 from streetflux.llm.vocabularies import packed, read_vocabulary
-from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_file, untidy_documents
+from tests.llm.corpora import ODD_TEXTS, documents, prose, spare_ids_as_zero, tokenizer_file, untidy_documents
 from tests.support import assert_rows, assert_same_table, given
 
 
@@ -48,6 +48,23 @@ def test_the_longest_item_goes_first_and_each_to_the_cheapest_sequence_with_room
     assert [(p.item, p.sequence) for p in placements] == [(1, 0), (3, 1), (2, 1), (4, 1), (0, 0), (5, 0)]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_placements_equal_those_of_trying_every_sequence(seed):
+    lengths, cost = Random(seed).choices(range(1, 65), k=150), AttentionCost(1, 1)
+    sequences = range(-(-sum(lengths) // 64))
+    waiting, expected = [(-length, item, 0) for item, length in enumerate(lengths)], []
+    filled, spent = Counter(), Counter()
+    while waiting:
+        waiting.sort()
+        negated, item, start = waiting.pop(0)
+        chosen = min(sequences, key=lambda s: (max(filled[s] - negated, 64), spent[s], s))
+        placed = min(-negated, 64 - filled[chosen])
+        expected.append((item, start, placed, chosen, filled[chosen]))
+        filled[chosen], spent[chosen] = filled[chosen] + placed, spent[chosen] + cost(placed)
+        waiting += [(negated + placed, item, start + placed)] * (placed < -negated)
+    assert list(assign(lengths, 64, cost)) == expected
+
+
 def test_an_item_that_fits_nowhere_is_cut():
     placements = list(assign([7, 7, 6], 10, AttentionCost()))
     assert placements == [(0, 0, 7, 0, 0), (1, 0, 7, 1, 0), (2, 0, 3, 0, 7), (2, 3, 3, 1, 7)]
@@ -94,6 +111,6 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 
 def test_repeated_ids_clashing_columns_and_no_rows(spark):
     docs = untidy_documents(spark, "ids", "start", "group")
-    lengths = map(len, ids_of([prose(1, 80), "b", None]))
-    assert_rows(jobs.pack_for_training(docs).select("doc_id", "length"), zip((1, 2, 3), lengths))
+    lengths = map(len, ids_of([prose(1, 80), "b", None, "a", "c"]))
+    assert_rows(spare_ids_as_zero(jobs.pack_for_training(docs)).select("doc_id", "length"), zip((1, 2, 3, 0, 0), lengths))
     assert jobs.pack_for_training(docs.limit(0)).isEmpty()

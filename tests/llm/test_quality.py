@@ -1,15 +1,19 @@
 """The plain counts against their definitions, and the perplexity bands against labelled and planted texts."""
 
+import math
 import re
 import string
+import zlib
 from collections import Counter
 from random import Random
+from statistics import median
 
 import pytest
 
 from streetflux.llm import jobs
-from streetflux.llm.quality import judge_quality, text_counts
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, untidy_documents
+from streetflux.llm.quality import Bands, judge_quality, text_counts
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, spare_ids_as_zero, untidy_documents
+from tests.llm.test_kneser_ney import ORDER, TextbookModel
 from tests.support import assert_rows, given
 
 
@@ -41,6 +45,31 @@ def test_labelled_junk_goes_and_labelled_prose_stays(spark, small_data):
     assert not any(row.kept and row.base_failed for row in found.values())
 
 
+def test_bands_and_verdicts_follow_from_the_textbook_entropies(spark):
+    texts = [f"{prose(seed, 12 + seed)} {prose(seed, seed % 4, 'bb')}" for seed in range(60)]
+    texts += ["too short", "#a " * 12]
+    trusted = [text for text in texts if not counts_by_definition(text)[-1] and "#" not in text]
+    half = {text: zlib.crc32(text.encode()) % 2 for text in texts}
+    halves = [[text for text in trusted if half[text] == own] for own in (0, 1)]
+    models = [TextbookModel(other, modified=True) for other in reversed(halves)]
+    entropy = {text: models[half[text]].entropy(text) for text in texts}
+
+    def deviation(side: list[str], centre: float, length: int) -> float:
+        apart = {text: abs(len(text).bit_length() - length.bit_length()) for text in side}
+        nearest = [text for text in side if apart[text] <= sorted(apart.values())[:8][-1]]
+        return median(round(abs(entropy[text] - centre) * math.sqrt(len(text)), 2) for text in nearest)
+
+    found = by_id(judge_quality(documents(spark, texts), "'aa'", ORDER, Bands(1, 2, min_texts=8)))
+    for doc_id, text in enumerate(texts):
+        centre = median(round(entropy[peer], 3) for peer in halves[half[text]])
+        sides = ([peer for peer in halves[half[text]] if (entropy[peer] > centre) == above] for above in (False, True))
+        spread = max(1.4826 * min(deviation(side, centre, len(text)) for side in sides) / math.sqrt(len(text)), 0.05)
+        limits = centre - spread, centre + 2 * spread
+        assert found[doc_id][-3:] == pytest.approx([2**bits for bits in (entropy[text], *limits)], rel=1e-4)
+        assert found[doc_id].kept == (text in trusted and limits[0] <= entropy[text] <= limits[1])
+    assert 20 < sum(row.kept for row in found.values()) < 60
+
+
 def test_each_language_has_an_upper_and_a_lower_band(spark):
     random, stock = Random(0), "pleasesubscribetoournewsletter"
     gibberish = " ".join("".join(random.choices(string.ascii_lowercase, k=6)) for _ in range(500))
@@ -69,5 +98,6 @@ def test_short_junk_goes_and_short_prose_stays(spark, n_short):
 
 def test_repeated_ids_clashing_columns_and_no_rows(spark):
     docs = untidy_documents(spark, "kept", "model", "language", "n_words")
-    assert_rows(judge_quality(docs).select("doc_id", "n_words", "kept"), [(1, 80, True), (2, 1, False), (3, 0, False)])
+    expected = [(1, 80, True), (2, 1, False), (3, 0, False), (0, 1, False), (0, 1, False)]
+    assert_rows(spare_ids_as_zero(judge_quality(docs)).select("doc_id", "n_words", "kept"), expected)
     assert judge_quality(docs.limit(0)).isEmpty()

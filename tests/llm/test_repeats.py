@@ -8,7 +8,7 @@ import pytest
 
 from streetflux.llm import shards
 from streetflux.llm.repeats import Units, remove_repeats
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, untidy_documents
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, spare_ids_as_zero, untidy_documents
 from tests.support import assert_rows
 
 
@@ -34,7 +34,7 @@ def surviving_words(texts: list[str | None], units: Units) -> list[list[str]]:
     return survivors
 
 
-@pytest.mark.parametrize("units", [Units(), Units(1, 1, 12), Units(2, 3, None)], ids=str)
+@pytest.mark.parametrize("units", [Units(), Units(1, 5, 12), Units(2, 3, None)], ids=str)
 def test_only_the_earliest_occurrence_of_each_unit_stays(spark, monkeypatch, units):
     monkeypatch.setattr(shards, "_LOAD_ENTRIES", 30)
     random, shared = Random(1), [prose(size, size) for size in (2, 19, 20, 49, 50, 51, 130)]
@@ -51,7 +51,7 @@ def test_only_the_earliest_occurrence_of_each_unit_stays(spark, monkeypatch, uni
 
 
 @pytest.mark.parametrize("sizes", [[30], [1] * 30, [3, 12, 2, 13]], ids=["together", "apart", "mixed"])
-def test_short_boilerplate_goes_and_chance_repeats_stay(spark, sizes):
+def test_with_a_floor_short_boilerplate_goes_and_chance_repeats_stay(spark, sizes):
     # The lines are made up for the test. Each stands in as many documents as its number says.
     boilerplate = {"Menu": 30, "All rights reserved.": 10, "Sign up for our letter": 2, prose(99, 19): 2}
     chance = {"Thank you.": 9, "And so it went.": 2}
@@ -63,7 +63,12 @@ def test_short_boilerplate_goes_and_chance_repeats_stay(spark, sizes):
     parts = [(part, *next(rows)) for part, size in enumerate(sizes) for _ in range(size)]
     docs = spark.createDataFrame(parts, "part INT, doc_id BIGINT, text STRING").repartitionById(len(sizes), "part")
     expected = [(0, text(0, boilerplate | chance)), *((doc_id, text(doc_id, chance)) for doc_id in range(1, 30))]
-    assert_rows(remove_repeats(docs).select("doc_id", "text"), expected)
+    assert_rows(remove_repeats(docs, Units(min_words=5)).select("doc_id", "text"), expected)
+
+
+def test_by_default_even_one_word_goes_the_second_time(spark):
+    found = remove_repeats(documents(spark, ["Thanks.\nfirst", "second\nthanks."]))
+    assert_rows(found.select("doc_id", "text"), [(0, "Thanks.\nfirst"), (1, "second")])
 
 
 def test_a_cut_leaves_the_lines_and_words_around_it_apart(spark):
@@ -83,7 +88,8 @@ def test_the_rank_comes_before_the_id_and_an_unknown_rank_comes_last(spark):
 def test_repeated_ids_and_clashing_columns(spark):
     docs = untidy_documents(spark, "removed", "runs", "others", "rank")
     found = remove_repeats(docs.unionByName(docs.where("doc_id = 1").withColumn("doc_id", docs.doc_id + 8)))
-    assert_rows(found.select("doc_id", "text"), [(1, prose(1, 80)), (2, "b"), (3, None), (9, "")])
+    expected = [(1, prose(1, 80)), (2, "b"), (3, None), (9, ""), (0, "a"), (0, "c")]
+    assert_rows(spare_ids_as_zero(found).select("doc_id", "text"), expected)
     assert_rows(found.select("runs", "others", "rank").distinct(), [("mine",) * 3])
 
 
