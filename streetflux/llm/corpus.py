@@ -47,10 +47,14 @@ class IdSet:
 
     def __init__(self, rows: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS, key: str = "doc_id"):
         ids, self._key = rows.select(key).toDF(key), key
-        self._ids = F.broadcast(ids) if ids.count() <= max_broadcast else ids.hint("merge")
+        size, without_null = ids.select(F.count("*"), F.count(key)).first()
+        self._ids = F.broadcast(ids) if size <= max_broadcast else ids.hint("merge")
+        self._has_null = size > without_null
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self._ids, rows[self._key].eqNullSafe(self._ids[self._key]), how)
+        # A plain equality lets Spark keep the ids in a third of the memory.
+        same = rows[self._key].eqNullSafe(self._ids[self._key]) if self._has_null else self._key
+        return rows.join(self._ids, same, how)
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is in the set."""
