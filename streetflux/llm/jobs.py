@@ -1,6 +1,8 @@
 """Each operator applied, with its production settings, to the whole of its table in ``data_dir``."""
 
 import logging
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,14 +36,19 @@ IS_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
 # Spark hides the value of a setting whose name contains "secret" when it lists its settings.
 KEY_SETTING = "spark.streetflux.pseudonyms.secret"
-_TRIAL_KEY = "for trials only"
+KEY_VARIABLE = "STREETFLUX_PSEUDONYM_KEY"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key in ``KEY_SETTING``. Without one a public key is used, whose pseudonyms anyone can undo."""
-    if not (key := spark.conf.get(KEY_SETTING, None)):
-        log.warning("%s is not set, so pseudonyms are made with a public key", KEY_SETTING)
-    return key or _TRIAL_KEY
+    """The key in the setting ``KEY_SETTING`` or else in the environment variable ``KEY_VARIABLE``.
+
+    There is no default. A session without a key gets a random one, so its pseudonyms match those of no other run and
+    nobody can undo them once it has ended.
+    """
+    if not (key := spark.conf.get(KEY_SETTING, None) or os.environ.get(KEY_VARIABLE)):
+        log.warning("%s is not set, so pseudonyms are made with a random key that ends with this session", KEY_SETTING)
+        spark.conf.set(KEY_SETTING, key := secrets.token_hex(32))
+    return key
 
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

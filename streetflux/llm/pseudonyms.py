@@ -3,205 +3,95 @@
 A value is found by its shape, validated, read as symbols, permuted under a key by a Feistel network, and written back
 in its own layout. Its pseudonym is valid too, and depends on nothing but the value and the key. Equal values thus
 stay linked across documents and runs, however they are spaced, and different values stay different.
+
+The kinds take turns on a text. What one has replaced is sealed, in private-use characters, until all are done, and
+what it has found invalid stays open to the others.
 """
 
 import hashlib
-from collections.abc import Callable, Sequence
-from string import ascii_lowercase, digits
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
 from streetflux.llm.feistel import permuted
+from streetflux.llm.pseudonym_formats import KINDS, Kind
 from streetflux.operators.frames import computed_once
 
-# From the SQL of an array of symbols and of their radices to the SQL of the permuted symbols.
-Cipher = Callable[[str, str], str]
-
-# The alphabets within which the characters of a mailbox name are permuted; any other character stays.
-_MAILBOX_ALPHABETS = (
-    digits,
-    ascii_lowercase,
-    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
-    "αβγδεζηθικλμνξοπρστυφχψω",
-    "абвгдежзийклмнопрстуфхцчшщъыьэюя",
-)
-# The layouts of dates, in the order in which they are tried.
-_DATE_FORMATS = (
-    "yyyy-MM-dd",
-    "yyyy/MM/dd",
-    "dd.MM.yyyy",
-    "d.M.yyyy",
-    "MM/dd/yyyy",
-    "dd/MM/yyyy",
-    "M/d/yyyy",
-    "d/M/yyyy",
-    "MMMM d, yyyy",
-    "MMM d, yyyy",
-    "d MMMM yyyy",
-    "d MMM yyyy",
-)
-# Dates are permuted among the 17 * 4,297 days of the years 1900 to 2099.
-_FIRST_DAY, _ERAS, _DAYS_PER_ERA = "DATE '1900-01-01'", 17, 4297
-
-_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
-_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-# A value neither starts nor ends inside a word or a longer dotted number.
-_OPENS, _CLOSES = r"(?<![\p{L}\d_])(?<!\d\.)", r"(?![\p{L}\d&&[^T]]|T(?!\d)|\.\d)"
-
-
-def _digits(value: str) -> str:
-    return f"cast(regexp_extract_all({value}, '[0-9]', 0) AS ARRAY<BIGINT>)"
-
-
-def _with_digits(value: str, new_digits: str) -> str:
-    """``value`` with other digits in the places of its own."""
-    return f"array_join(zip_with(split({value}, '[0-9]'), {new_digits}, (_gap, _new) -> concat_ws('', _gap, _new)), '')"
-
-
-def _decimal(cipher: Cipher, symbols: str) -> str:
-    return sql.let({"_decimals": symbols}, cipher("_decimals", "array_repeat(10, size(_decimals))"))
-
-
-def _luhn_digit(payload: str) -> str:
-    doubled = f"transform(reverse({payload}), (_d, _i) -> if(_i % 2 = 1, _d, 2 * _d - if(_d > 4, 9, 0)))"
-    return f"pmod(-aggregate({doubled}, 0L, (_sum, _d) -> _sum + _d), 10)"
-
-
-def _card(value: str, cipher: Cipher) -> str:
-    """The first digit, which tells the network, stays, and the check digit is made to fit."""
-    payload = f"concat(slice(_old, 1, 1), {_decimal(cipher, 'slice(_old, 2, size(_old) - 2)')})"
-    rewritten = sql.let({"_body": payload}, _with_digits(value, f"array_append(_body, {_luhn_digit('_body')})"))
-    valid = f"{_luhn_digit('slice(_old, 1, size(_old) - 1)')} = element_at(_old, -1)"
-    return sql.let({"_old": _digits(value)}, f"if({valid}, {rewritten}, NULL)")
-
-
-def _iban_check(country: str, account: str) -> str:
-    characters = f"regexp_extract_all(concat({account}, {country}, '00'), '[A-Z0-9]', 0)"
-    rest = f"aggregate({characters}, 0, (_r, _c) -> (_r * if(_c > '9', 100, 10) + int(conv(_c, 36, 10))) % 97)"
-    return f"lpad(string(98 - {rest}), 2, '0')"
-
-
-def _iban(value: str, cipher: Cipher) -> str:
-    """The country and any letters stay, and the check digits are made to fit."""
-    country, account = f"left({value}, 2)", f"substr({value}, 5)"
-    steps = {"_account": _with_digits(account, _decimal(cipher, _digits(account)))}
-    rewritten = sql.let(steps, f"concat({country}, {_iban_check(country, '_account')}, _account)")
-    return f"if(substr({value}, 3, 2) = {_iban_check(country, account)}, {rewritten}, NULL)"
-
-
-def _social_security(value: str, cipher: Cipher) -> str:
-    """No part is zero, and the area is below 900 and not 666."""
-    symbols = "array(_old[0] - if(_old[0] > 666, 2, 1), _old[1] - 1, _old[2] - 1)"
-    written = "format_string('%03d-%02d-%04d', _new[0] + if(_new[0] > 664, 2, 1), _new[1] + 1, _new[2] + 1)"
-    rewritten = sql.let({"_new": cipher(symbols, "array(898, 99, 9999)")}, written)
-    valid = "array_min(_old) > 0 AND _old[0] < 900 AND _old[0] <> 666"
-    return sql.let({"_old": f"cast(split({value}, '-') AS ARRAY<BIGINT>)"}, f"if({valid}, {rewritten}, NULL)")
-
-
-def _phone(value: str, cipher: Cipher) -> str:
-    """The last nine digits at most are permuted, so a number is linked with and without its country code."""
-    steps = {"_old": _digits(value), "_kept": "greatest(size(_old) - 9, 1)"}
-    rewritten = _with_digits(value, f"concat(slice(_old, 1, _kept), {_decimal(cipher, 'slice(_old, _kept + 1, 9)')})")
-    return sql.let(steps, f"if(size(_old) >= 8 AND size(_old) <= 15, {rewritten}, NULL)")
-
-
-def _ip_address(value: str, cipher: Cipher) -> str:
-    """Each octet keeps its number of digits."""
-    steps = {
-        "_octets": f"split({value}, '[.]')",
-        "_lowest": "transform(_octets, _octet -> array(0, 10, 100)[length(_octet) - 1])",
-        "_radices": "transform(_octets, _octet -> array(10, 90, 156)[length(_octet) - 1])",
-    }
-    symbols = cipher("zip_with(_octets, _lowest, (_octet, _low) -> bigint(_octet) - _low)", "_radices")
-    return sql.let(steps, f"array_join(zip_with({symbols}, _lowest, (_new, _low) -> _new + _low), '.')")
-
-
-def _date(value: str, cipher: Cipher) -> str:
-    """The first layout that reads the value as a real day and writes it back the same also writes the pseudonym."""
-    day_of = {layout: f"try_to_date({value}, '{layout}')" for layout in _DATE_FORMATS}
-    readings = (f"WHEN date_format({day}, '{layout}') = {value} THEN '{layout}'" for layout, day in day_of.items())
-    days = (f"WHEN '{layout}' THEN {day}" for layout, day in day_of.items())
-    steps = {
-        "_layout": f"CASE {' '.join(readings)} END",
-        "_day": f"datediff(CASE _layout {' '.join(days)} END, {_FIRST_DAY})",
-    }
-    symbols = cipher(f"array(_day DIV {_DAYS_PER_ERA}, _day % {_DAYS_PER_ERA})", f"array({_ERAS}, {_DAYS_PER_ERA})")
-    written = f"date_format(date_add({_FIRST_DAY}, int(_new[0] * {_DAYS_PER_ERA} + _new[1])), _layout)"
-    valid = f"_day >= 0 AND _day < {_ERAS * _DAYS_PER_ERA}"
-    return sql.let(steps, f"if({valid}, {sql.let({'_new': symbols}, written)}, NULL)")
-
-
-def _email(value: str, cipher: Cipher) -> str:
-    """The mailbox name is permuted, keeping its capitals and signs. The domain stays."""
-    alphabet = f"get(filter({sql.literal(list(_MAILBOX_ALPHABETS))}, _a -> contains(_a, lower(_c))), 0)"
-    steps = {
-        "_name": f"regexp_extract_all(substring_index({value}, '@', 1), '.', 0)",
-        "_alphabets": f"transform(_name, _c -> coalesce({alphabet}, lower(_c)))",
-        "_radices": "transform(_alphabets, _a -> length(_a))",
-    }
-    symbols = cipher("zip_with(_name, _alphabets, (_c, _a) -> instr(_a, lower(_c)) - 1)", "_radices")
-    small = f"zip_with({symbols}, _alphabets, (_new, _a) -> substr(_a, int(_new) + 1, 1))"
-    cased = f"zip_with(_name, {small}, (_c, _new) -> if(_c = lower(_c), _new, upper(_new)))"
-    return sql.let(steps, f"concat(array_join({cased}, ''), '@', substring_index({value}, '@', -1))")
+_SEAL = sql.text(chr(0xE000))
+_HEX, _SEALED_HEX = "'0123456789ABCDEF'", sql.text("".join(map(chr, range(0xE001, 0xE011))))
+
 
+def _sealed(kind: str, text: str) -> str:
+    return f"concat({_SEAL}, translate(hex(concat({kind}, ':', {text})), {_HEX}, {_SEALED_HEX}), {_SEAL})"
 
-class Kind(NamedTuple):
-    """A kind of personal data: the Java pattern of its shape, and the SQL of a pseudonym, NULL for an invalid value."""
 
-    name: str
-    pattern: str
-    pseudonym: Callable[[str, Cipher], str]
+def _replacement(kind: Kind, key: str, inverse: bool) -> str:
+    """The sealed pseudonym of ``_value``, or NULL if that is not valid. One that equals its value is of no kind."""
+    own_key = sql.text(hashlib.sha256(f"{kind.name}:{key}".encode()).hexdigest())
+    pseudonym = kind.pseudonym("_value", lambda symbols, radices: permuted(symbols, radices, own_key, inverse))
+    return sql.let({"_pseudonym": pseudonym}, _sealed(f"if(_pseudonym = _value, '', '{kind.name}')", "_pseudonym"))
 
 
-# Where shapes overlap, the earlier kind wins. Every shape holds a digit or an at sign.
-KINDS = (
-    Kind("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} [A-Z\d]{0,3}\d[A-Z]?)", _iban),
-    Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
-    Kind("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
-    Kind("date", rf"\d{{4}}[-/]\d\d[-/]\d\d|(?:\d\d?[./]\d\d?[./]|{_MONTH} \d\d?, |\d\d? {_MONTH} )\d{{4}}", _date),
-    Kind(
-        "phone",
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:(?:[ .-]?\(|\)[ .-]?|[ .-])?\d){7,14}",
-        _phone,
-    ),
-)
-
-
-def _replacement(value: str, kinds: Sequence[Kind], key: str, inverse: bool) -> str:
-    """``(kind, text)`` for a value of some kind's shape; ``text`` is NULL if the value is not valid."""
-
-    def branch(kind: Kind) -> str:
-        own_key = sql.text(hashlib.sha256(f"{kind.name}:{key}".encode()).hexdigest())
-        pseudonym = kind.pseudonym(value, lambda symbols, radices: permuted(symbols, radices, own_key, inverse))
-        result = sql.struct({"kind": sql.text(kind.name), "text": pseudonym})
-        return f"WHEN {value} RLIKE {sql.text(f'^(?:{kind.pattern})$')} THEN {result}"
-
-    return f"CASE {' '.join(map(branch, kinds))} END"
+def _scanned(kind: Kind, replacement: str) -> str:
+    """``_match``, a run of groups, with the longest valid stretch from each group on replaced, from left to right."""
+    stretch = "btrim(array_join(transform(sequence(_from, _to), _group -> _groups[_group]), ''), ' -')"
+    valid = sql.let({"_value": stretch}, f"if(_value RLIKE {sql.text(f'^{kind.pattern}$')}, {replacement}, NULL)")
+    ending = sql.struct({"text": f"concat({valid}, regexp_extract(_groups[_to], '[ -]?$', 0))", "next": "_to + 1"})
+    tried = f"transform(sequence(least(_from + {kind.groups}, size(_groups)) - 1, _from), _to -> {ending})"
+    passed_over = sql.struct({"text": "_groups[_from]", "next": "_from + 1"})
+    step = sql.let(
+        {"_taken": f"coalesce(get(filter({tried}, _one -> _one.text IS NOT NULL), 0), {passed_over})"},
+        sql.struct({"text": "concat(_done.text, _taken.text)", "next": "_taken.next"}),
+    )
+    scan = f"""aggregate(sequence(0, size(_groups) - 1), {sql.struct({"text": "''", "next": "0"})},
+        (_done, _from) -> if(_from < _done.next, _done, {step})).text"""
+    return sql.let({"_groups": "regexp_extract_all(_match, '[^ -]+[ -]?', 0)"}, scan)
+
+
+def _turn(text: str, kind: Kind, key: str, inverse: bool) -> str:
+    """``text`` with the valid values of one kind replaced and sealed."""
+    replacement = _replacement(kind, key, inverse)
+    if kind.more:
+        pattern, rewritten = sql.text(f"{kind.pattern}(?:{kind.more})*+"), f"_match -> {_scanned(kind, replacement)}"
+    else:
+        pattern, rewritten = sql.text(kind.pattern), f"_value -> coalesce({replacement}, _value)"
+    woven = f"zip_with(split({text}, {pattern}), transform(_found, {rewritten}), (_a, _b) -> concat_ws('', _a, _b))"
+    found = f"regexp_extract_all({text}, {pattern}, 0)"
+    return sql.let({"_found": found}, f"if(size(_found) > 0, array_join({woven}, ''), {text})")
 
 
 def pseudonymise(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, inverse: bool = False) -> DataFrame:
     """``docs`` with every valid value of ``kinds`` in ``text`` replaced, row by row.
 
-    Adds, replacing any column of that name, ``pii_kinds`` (the kind of each replaced value, in order) and ``n_pii``.
-    Numbers that fail their check stay, and so does a text without personal data, NULL included.
+    Adds, replacing any column of that name, ``pii_kinds`` (the kind of each value that changed, in order) and
+    ``n_pii``. Numbers that fail their check stay, and so does a text without personal data, NULL included. A text of
+    any length is read whole, in a few times its size of memory.
+
+    Some parts of a value stay on purpose: all but the last nine digits of a phone number, the first digit of a card,
+    an IBAN's letters, a mailbox's domain and a key's prefix. A date of any year moves within its era, which is the two
+    centuries from 1900, from 1700 and so on.
 
-    With the same ``key``, ``inverse`` restores the texts, except for dates in layouts that can be mistaken for each
-    other, such as 03/04/2020. Keys derived from ``key`` appear in query plans, so guard those like the key itself.
+    With the same ``key``, ``inverse`` restores the texts, except where a layout or a run of numbers can be read in two
+    ways, such as 03/04/2020. Keys derived from ``key`` appear in query plans, so guard those like the key itself.
     """
-    shapes = sql.text(f"{_OPENS}(?:{'|'.join(kind.pattern for kind in kinds)}){_CLOSES}")
-    pieces = "zip_with(_found, _replaced, (_value, _new) -> coalesce(_new.text, _value))"
-    woven = f"array_join(zip_with(split(text, {shapes}), {pieces}, (_gap, _piece) -> concat_ws('', _gap, _piece)), '')"
-    steps = {
-        "_found": f"if(text RLIKE '[0-9@]', regexp_extract_all(text, {shapes}, 0), array())",
-        "_replaced": f"transform(_found, _value -> {_replacement('_value', kinds, key, inverse)})",
-        "_kinds": "filter(_replaced, _new -> _new.text IS NOT NULL).kind",
-    }
-    outcome = sql.let(steps, sql.struct({"text": f"if(size(_kinds) > 0, {woven}, text)", "pii_kinds": "_kinds"}))
+    if not key:
+        raise ValueError("pseudonyms need a key")
+    signs = list(dict.fromkeys(kind.sign for kind in kinds))
+    steps = {"_has": sql.array(f"text RLIKE {sql.text(sign)}" for sign in signs)}
+    turns = (
+        f"WHEN _turn = {turn} AND _has[{signs.index(kind.sign)}] THEN {_turn('_text', kind, key, inverse)}"
+        for turn, kind in enumerate(kinds)
+    )
+    start = f"replace(text, {_SEAL}, {_sealed(sql.text(''), _SEAL)})"
+    each_turn = f"(_text, _turn) -> CASE {' '.join(turns)} ELSE _text END"
+    sealed = f"aggregate(sequence(0, {len(kinds) - 1}), {start}, {each_turn})"
+    opened = f"if(_at % 2 = 0, concat(':', _part), string(unhex(translate(_part, {_SEALED_HEX}, {_HEX}))))"
+    steps["_parts"] = f"transform(split({sealed}, {_SEAL}), (_part, _at) -> {opened})"
+    steps["_kinds"] = "array_remove(transform(_parts, _part -> substring_index(_part, ':', 1)), '')"
+    written = "array_join(transform(_parts, _part -> substr(_part, instr(_part, ':') + 1)), '')"
+    outcome = sql.struct({"text": f"if(size(_kinds) > 0, {written}, text)", "pii_kinds": "coalesce(_kinds, array())"})
     rows = docs.drop("pii_kinds", "n_pii").selectExpr("struct(* EXCEPT (text)) AS others", "text")
-    return computed_once(rows, outcome=outcome).selectExpr(
+    return computed_once(rows, outcome=sql.let(steps, outcome)).selectExpr(
         "others.*", "outcome.*", "bigint(size(outcome.pii_kinds)) AS n_pii"
     )
