@@ -1,13 +1,11 @@
-"""A web page as a flat list of text blocks with shallow features (after Kohlschütter, Fankhauser and Nejdl 2010)."""
+"""A web page as a flat list of text blocks (after Kohlschütter, Fankhauser and Nejdl 2010)."""
 
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import count
 from typing import NamedTuple
 
-import numpy as np
-
 # HTML elements by what they mean for the text around and inside them.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s
@@ -17,58 +15,21 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _UNSHOWN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = frozenset("p pre blockquote".split())
-_SURROUNDINGS = frozenset("aside dialog footer form menu nav".split())
 # The open elements that a start tag ends, innermost first. Any block-level one also ends a paragraph.
 _ENDED_BY = {"li": ("li",), "tr": ("td", "th", "tr")}
 _ENDED_BY |= dict.fromkeys(("td", "th"), ("td", "th")) | dict.fromkeys(("dd", "dt"), ("dd", "dt"))
 
-# Words in a class, id or role that authors give to the main text, and to what surrounds it.
-_MAIN_NAMES = frozenset("article body content entry main post story text".split())
-_SURROUNDING_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog disqus foot footer gdpr login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply search share sharing side sidebar
-    signup social sponsor sponsored subscribe tags toolbar widget""".split()
-)
-# Names that start like this describe what an element has or is filed under, not what it is.
-_DESCRIPTIVE = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_][\w-]+")
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "is_title",
-    "is_heading",
-    "is_prose",
-    "in_surroundings",
-    "main_level",
-    "outside_main",
-    "container_share",
-    "is_flat_page",
-)
-
+# Names that make an inline element a block of its own.
+_ADVERT = re.compile(r"(?i)(?<![a-z])(?:ads?|ads[a-z]+|advert[a-z]*|promo|sponsored)(?![a-z])")
 
-class _Element(NamedTuple):
-    """An open element with what it inherits.
 
-    Block elements are numbered from 1. ``containers`` lists those from the root down to this one, ``surrounding`` is
-    the innermost that is marked as boilerplate, and ``main`` the one that gave the ``main_level``.
-    """
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block-level element, with its classes, id and role as ``names``."""
 
-    tag: str = ""
-    block_tag: str = ""
-    containers: tuple[int, ...] = (0,)
-    unshown: bool = False
-    in_link: bool = False
-    surrounding: int = 0
-    main_level: int = 0
-    main: int = 0
+    tag: str
+    parent: "Element | None" = field(default=None, repr=False)
+    names: str = ""
 
 
 class Block(NamedTuple):
@@ -77,78 +38,97 @@ class Block(NamedTuple):
     text: str
     words: int
     link_density: float
-    element: _Element
+    element: Element
 
 
-class _BlockParser(HTMLParser):
-    # Elements nested more deeply share the containers of their ancestor at this depth.
-    _MAX_DEPTH = 64
+@dataclass(slots=True)
+class _Run:
+    """A block in the making. It gets its ``element`` with its first visible character."""
+
+    parts: list[str] = field(default_factory=list)
+    link_chars: int = 0
+    element: Element | None = None
 
+
+class _Open(NamedTuple):
+    """An open tag, the block-level ``element`` that it is or lies in, and the run of the inline advert around it."""
+
+    tag: str
+    element: Element
+    unshown: bool = False
+    advert: _Run | None = None
+
+
+class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open, self._open_tags, self._numbers = [_Element()], Counter(), count(1)
-        self._parts, self._link_chars, self._first, self._after_break = [], 0, None, False
-
-    def end_block(self) -> None:
-        if self._first:
-            words = "".join(self._parts).split()
-            text = " ".join(words)
-            self.blocks.append(Block(text, len(words), self._link_chars / (len(text) - len(words) + 1), self._first))
-        self._parts, self._link_chars, self._first = [], 0, None
-
-    def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        parent, names, hidden = self._open[-1], set(), "hidden" in attributes
+        self.runs: list[_Run] = []
+        self._open, self._open_tags = [_Open("", Element(""))], Counter()
+        self._run, self._after_break = _Run(), False
+        # The characters of each run since a link began. Beyond its own block, they count only once it is closed.
+        self._linked: list[tuple[_Run, int]] | None = None
+        self._link_run: _Run | None = None
+
+    def _child(self, tag: str, attributes: dict[str, str | None]) -> _Open:
+        parent, names, hidden = self._open[-1], "", "hidden" in attributes
         if attributes and tag not in ("html", "body"):
             hidden |= "display:none" in (attributes.get("style") or "").replace(" ", "").lower()
-            naming = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            names = set(map(str.lower, _NAME_PART.findall(_DESCRIPTIVE.sub("", naming))))
+            names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
         unshown = parent.unshown or hidden or tag in _UNSHOWN
-        if tag in _INLINE:
-            return parent._replace(tag=tag, unshown=unshown, in_link=parent.in_link or "href" in attributes)
-        level = 3 if tag == "article" else 2 if tag == "main" else int(not names.isdisjoint(_MAIN_NAMES))
-        # An article may have a header of its own.
-        frames_page = (tag == "header" or "header" in names) and not (level or parent.main_level)
-        surrounds = tag in _SURROUNDINGS or frames_page or not names.isdisjoint(_SURROUNDING_NAMES)
-        number = next(self._numbers)
-        containers = (*parent.containers, number)[: self._MAX_DEPTH]
-        surrounding = 0 if tag == "main" else number if surrounds else parent.surrounding
-        main = (level, containers[-1]) if level > parent.main_level else (parent.main_level, parent.main)
-        return _Element(tag, tag, containers, unshown, parent.in_link, surrounding, *main)
+        if tag not in _INLINE:
+            return _Open(tag, Element(tag, parent.element, names), unshown)
+        if _ADVERT.search(names):
+            return _Open(tag, Element(tag, parent.element, names), unshown, _Run())
+        return parent._replace(tag=tag, unshown=unshown)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and not self._after_break:
-            self._parts.append(" ")
+            self.handle_data(" ")
             self._after_break = True
             return
         is_block = tag not in _INLINE and tag not in _UNSHOWN
         if is_block and not self._open[-1].unshown:
-            self.end_block()
+            self._run = _Run()
         if tag in _EMPTY:
             return
         for ended in ("p", *_ENDED_BY.get(tag, ())) if is_block else ():
-            if self._open[-1].block_tag == ended:
+            if self._open[-1].element.tag == ended:
                 self.handle_endtag(ended)
-        self._open.append(self._child(tag, dict(attrs)))
+        self._open.append(self._child(tag, attributes := dict(attrs)))
         self._open_tags[tag] += 1
+        if tag == "a":
+            self._linked, self._link_run = [] if "href" in attributes else None, self._open[-1].advert or self._run
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE and not self._open[-1].unshown:
-            self.end_block()
+            self._run = _Run()
+        if tag == "a":
+            for run, characters in self._linked or []:
+                run.link_chars += characters
+            self._linked = None
         closed = None
         while closed != tag and self._open_tags[tag]:
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
     def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if element.unshown:
+        innermost = self._open[-1]
+        if innermost.unshown:
             return
-        self._parts.append(data)
-        if data.strip():
-            self._first, self._after_break = self._first or element, False
-            if element.in_link:
-                self._link_chars += sum(map(len, data.split()))
+        run = innermost.advert or self._run
+        run.parts.append(data)
+        if not data.strip():
+            return
+        self._after_break = False
+        if not run.element:
+            run.element = innermost.element
+            self.runs.append(run)
+        if self._linked is not None:
+            characters = sum(map(len, data.split()))
+            if run is self._link_run:
+                run.link_chars += characters
+            else:
+                self._linked.append((run, characters))
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do; the base class raises on keywords it does not know."""
@@ -159,67 +139,13 @@ def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without scripts, styles, hidden elements and markup. Any text is accepted.
 
     One ``<br>`` is white space, and two in a row end a block. A tag or comment that the page breaks off in is dropped.
+    A link that is never closed ends with its block. An inline advert is a block apart from the text around it.
     """
     parser = _BlockParser()
     # The parser holds back text until a tag follows it, and fails on character numbers of thousands of digits.
     parser.feed(re.sub(r"&#\d{100,}", "&#0", html.removeprefix("\ufeff")) + "</html>")
-    parser.end_block()
-    return parser.blocks
-
-
-def _in_surroundings(blocks: list[Block]) -> list[bool]:
-    """Which blocks the markup calls boilerplate. An element with a title and half the words only frames the page."""
-    frames, half = {0}, sum(block.words for block in blocks) / 2
-    titled = {number for block in blocks if block.element.block_tag == "h1" for number in block.element.containers}
-    if suspects := titled.intersection(block.element.surrounding for block in blocks) - frames:
-        words = Counter()
-        for block in blocks:
-            words.update(dict.fromkeys(suspects.intersection(block.element.containers), block.words))
-        frames.update(number for number in suspects if words[number] >= half)
-    return [block.element.surrounding not in frames for block in blocks]
-
-
-def _main_containers(content: list[_Element]) -> set[int]:
-    """The most plainly marked main elements; if any has both a title and prose, only such ones are considered."""
-    marked = {(element.main_level, element.main) for element in content}
-    titled = {(element.main_level, element.main) for element in content if element.main and element.block_tag == "h1"}
-    written = {(element.main_level, element.main) for element in content if element.block_tag in _PROSE}
-    candidates = titled & written or marked
-    highest, _ = max(candidates, default=(0, 0))
-    return {main for level, main in candidates if level == highest}
-
-
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """One row of ``FEATURES`` per block of a page.
-
-    ``main_level`` says how plainly the markup calls a block main text: not at all, by a name, by ``<main>`` or by
-    ``<article>``. A block's unlinked words enrich its main element or, on a page without any, its parent.
-    ``container_share`` compares a block's richest container with the page's. A page is flat if nothing sets that
-    container apart from the rest.
-    """
-    if not blocks:
-        return np.empty((0, len(FEATURES)))
-    elements, surrounded = [block.element for block in blocks], _in_surroundings(blocks)
-    content = [block for block, is_surrounded in zip(blocks, surrounded) if not is_surrounded]
-    mains, riches = _main_containers([block.element for block in content]), Counter()
-    for block in content:
-        if homes := mains.intersection(block.element.containers):
-            riches[max(homes) or block.element.containers[-2:][0]] += block.words * (1 - block.link_density)
-    richest = max(riches, key=riches.get, default=0)
-    is_flat = not any(mains) and all(richest in element.containers for element in elements)
-
-    sizes = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
-    markup = [
-        (
-            element.block_tag == "h1",
-            element.block_tag in _HEADINGS,
-            element.block_tag in _PROSE,
-            is_surrounded,
-            element.main_level,
-            mains.isdisjoint(element.containers),
-            max(map(riches.__getitem__, element.containers)) / (riches[richest] or 1),
-            is_flat,
-        )
-        for element, is_surrounded in zip(elements, surrounded)
-    ]
-    return np.column_stack([sizes[1:-1], sizes[:-2], sizes[2:], markup])
+    blocks = []
+    for run in parser.runs:
+        text = " ".join(words := "".join(run.parts).split())
+        blocks.append(Block(text, len(words), run.link_chars / (len(text) - len(words) + 1), run.element))
+    return blocks

@@ -2,7 +2,9 @@
 
 Its pages are composed from common layouts: with HTML5 elements, with named ``<div>`` elements, with anonymous ones,
 as a table, and flat, where only a block's neighbours tell what it is. The classifier sees nothing but counts and
-markup, so the words are placeholders.
+markup, so the words are placeholders. Like real pages, some mislead: their names say the wrong thing, a form wraps
+everything, a link is never closed, or a heading is a link or stands outside its article. A few have no article, or
+nothing else.
 """
 
 from itertools import count
@@ -16,7 +18,7 @@ _SEMANTIC = {
     "notice": ['div class="cookie-notice"', 'div class="ad"', "div", "aside"],
     "comments": ['section id="comments"', "section", 'div class="replies"'],
     "bottom": ["footer"],
-    "article": ["article", "article", "main"],
+    "article": ["article", "article", "main", 'article class="entry comments-closed"', 'article class="tag-social"'],
     "frame": ["div", "main", 'div id="page"'],
 }
 _NAMED = {
@@ -26,12 +28,15 @@ _NAMED = {
     "notice": ['div class="promo"', 'div id="consent"', 'div class="box"'],
     "comments": ['div class="comments"', 'div id="discussion"'],
     "bottom": ['div id="footer"', 'div class="bottom"'],
-    "article": ['div class="post"', 'div id="content"', 'div class="entry-content"'],
-    "frame": ["div", 'div class="wrapper"', 'div id="main"'],
+    "article": ['div class="post"', 'div id="content"', 'div class="entry-content"', 'div class="story no-ads"'],
+    "frame": ["div", 'div class="wrapper"', 'div id="main"', 'div class="with-sidebar"', 'div class="menu-closed"'],
 }
 _ANONYMOUS = {part: ["div", 'div class="c1"', "section"] for part in _SEMANTIC}
 _TABLE = _ANONYMOUS | {"side": ["td"], "article": ["td"], "frame": ["table"]}
 _FLAT = _ANONYMOUS | {"article": [""], "frame": [""], "bottom": ["", "div"]}
+_WRAPPERS = ["<form>", '<form id="body-form">', '<div class="main-wrapper">', '<div id="nav-and-content">']
+# Ids that sections of an article get from their headings.
+_SECTION_IDS = ["methods", "search-strategy", "social-impact", "share-prices", "west-side", "a-short-notice-period"]
 
 
 class _Composer:
@@ -58,26 +63,40 @@ class _Composer:
         self.main.append(f"{text} {link}".strip())
         return f'<{tag}>{text} <a href="/">{link}</a></{tag}>'
 
+    def heading(self, tag: str) -> str:
+        self.main.append(text := self.words(1, self.random.choice([2, 12])))
+        return f'<{tag}><a href="#">{text}</a></{tag}>' if self.random.random() < 0.3 else f"<{tag}>{text}</{tag}>"
+
     def insert(self) -> str:
-        tag = self.random.choice(["p", "div"])
-        named = self.markup in (_SEMANTIC, _NAMED) and self.random.random() < 0.7
-        return f'<{tag} class="advert">{self.words(2, 90)}</{tag}>' if named else self.links(6)
+        marked = ['p class="advert"', 'div class="ad-unit"', 'ins class="ads"', 'div class="share"', "aside", "form"]
+        opening, is_marked = self.random.choice(marked), self.markup in (_SEMANTIC, _NAMED)
+        return self.maybe(0.8 * is_marked, f"<{opening}>{self.words(2, 90)}</{opening.split()[0]}>") or self.links(6)
 
     def article_section(self) -> str:
-        shape = self.random.choices(["long", "short", "heading", "list", "quote", "insert"], [9, 4, 2, 1, 1, 3])[0]
+        shapes = {"long": 9, "short": 4, "heading": 2, "section": 2, "list": 1, "quote": 1, "insert": 3}
+        shape = self.random.choices(list(shapes), shapes.values())[0]
         if shape == "list":
             return f"<ul>{''.join(self.main_block('li', 1, 14) for _ in range(3))}</ul>"
-        sizes = {"long": ("p", 4, 120), "short": ("p", 1, 8), "heading": ("h2", 1, 8), "quote": ("blockquote", 4, 50)}
+        if shape in ("heading", "section"):
+            part = self.heading("h2") + self.main_block("p", 4, 90)
+            return f'<section id="{self.random.choice(_SECTION_IDS)}">{part}</section>' if shape == "section" else part
+        sizes = {"long": ("p", 4, 120), "short": ("p", 1, 8), "quote": ("blockquote", 4, 50)}
         return self.main_block(*sizes[shape]) if shape in sizes else self.insert()
 
-    def article(self) -> str:
-        # Only explicit markup can tell a very short or a scattered article from its surroundings.
-        form = self.random.choice(["plain", "brief", "scattered"]) if self.markup in (_SEMANTIC, _NAMED) else "plain"
-        title, lead = ("h1", 1, 14), ("p", 1, 25) if form == "brief" else ("p", 40, 120)
-        openings = [[title, lead], [title] if form == "brief" else [title, lead], [lead]]
-        parts = [self.main_block(*block) for block in self.random.choice(openings)]
-        parts += [self.article_section() for _ in range(0 if form == "brief" else self.random.randint(2, 10))]
-        return self.part("article", "".join(f"<div>{part}</div>" if form == "scattered" else part for part in parts))
+    def article(self, comments: str) -> str:
+        # Only explicit markup can tell a very short article, or comments inside one, from its surroundings.
+        is_marked = self.markup in (_SEMANTIC, _NAMED)
+        form = self.random.choice(["plain", "scattered", "brief" if is_marked else "plain"])
+        title = self.heading(self.random.choice(["h1", "h1", "h2"])) if self.random.random() < 0.75 else ""
+        leads = [(1, 2), (1, 25)] if form == "brief" else [(40, 120)]
+        is_bare = form == "brief" and title and self.random.random() < 0.3
+        parts = [] if is_bare else [self.main_block("p", *self.random.choice(leads))]
+        parts += [self.article_section() for _ in range(0 if form == "brief" else self.random.choice([1, 2, 4, 9]))]
+        body = "".join(f"<div>{part}</div>" if form == "scattered" else part for part in parts)
+        if self.markup is _SEMANTIC and body and self.random.random() < 0.2:
+            return f"<main>{title}<article>{body}</article></main>{comments}"
+        inside = self.maybe(0.3 * (self.markup is _SEMANTIC), f'<div id="comments">{comments}</div>')
+        return self.part("article", title + body + inside) + ("" if inside else comments)
 
     def comment(self) -> str:
         tag = self.random.choice(["div", "article"]) if self.markup in (_SEMANTIC, _NAMED) else "div"
@@ -85,7 +104,7 @@ class _Composer:
         return f"<{tag}>{author}<p>{self.words(3, 100)}</p></{tag}>"
 
     def page(self) -> tuple[str, str]:
-        top = self.part("top", f"<div>{self.words(1, 8)}</div>")
+        top = self.part("top", self.random.choice(["<div>{}</div>", "<h1>{}</h1>"]).format(self.words(1, 8)))
         notices = [self.part("notice", self.random.choice(["{}", "<p>{}</p>"]).format(self.words(3, 35))) for _ in "ab"]
         side = self.part("side", f"<h3>{self.words(1, 3)}</h3>{self.links(10)}<p>{self.words(0, 45)}</p>")
         form = f'<form><label>{self.words(2, 12)}</label><input name="q"></form>'
@@ -93,15 +112,23 @@ class _Composer:
         bottom = self.part("bottom", self.maybe(0.5, self.links(2)) + f"<p>{self.words(3, 30)}</p>")
         ends_with_article = self.random.random() < 0.4
         often = 0 if ends_with_article or self.markup is _FLAT else 0.8
-        middle = "".join(self.random.sample([self.article() + self.maybe(often, comments), self.maybe(often, side)], 2))
+        lure = self.random.choice(['<a href="/">{}</a>', "{}"]).format(self.words(1, 8))
+        teaser = f"<article><h3>{lure}</h3><p>{self.words(8, 60)}</p></article>"
+        side += self.maybe(0.4 * (self.markup in (_SEMANTIC, _NAMED)), teaser * self.random.choice([1, 1, 3]))
+        middle = "".join(self.random.sample([self.article(self.maybe(often, comments)), self.maybe(often, side)], 2))
         before = self.maybe(0.6, top) + self.maybe(0.9, self.part("menu", self.links(2))) + self.maybe(0.4, notices[0])
         after = self.maybe(0.3, form) + self.maybe(0.3, notices[1]) + bottom
-        framed = self.random.choice([middle, self.part("frame", middle)])
+        framed = self.maybe(0.1, '<a href="/">') + self.random.choice([middle, self.part("frame", middle)])
         body = self.maybe(0.75, before) + framed + ("" if ends_with_article else after)
-        return f"<html><body>{body}</body></html>", "\n".join(self.main)
+        if (lot := self.random.random()) < 0.06:
+            body, self.main = before + f'<div class="promo">{self.words(1, 20)}</div>', []
+        elif lot < 0.12:
+            self.main = []
+            body = self.article("")
+        return f"<html><body>{self.maybe(0.3, self.random.choice(_WRAPPERS))}{body}</body></html>", "\n".join(self.main)
 
 
-def labelled_pages(pages_per_layout: int = 150, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(pages_per_layout: int = 200, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text, one block per line."""
     random, layouts = Random(seed), (_SEMANTIC, _NAMED, _ANONYMOUS, _TABLE, _FLAT)
     return [_Composer(random, markup).page() for markup in layouts for _ in range(pages_per_layout)]

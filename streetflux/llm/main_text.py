@@ -8,14 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from streetflux.llm.block_features import block_features
 from streetflux.llm.corpus import map_heavy_rows, small_batches
 from streetflux.llm.decision_tree import Tree
-from streetflux.llm.html_blocks import block_features, text_blocks
+from streetflux.llm.html_blocks import text_blocks
 from streetflux.llm.labelled_pages import labelled_pages
 
 MAX_LABELLED_PAGES = 1000
-MAX_DEPTH = 10
-MIN_LEAF_BLOCKS = 6
+MAX_DEPTH = 14
+MIN_LEAF_BLOCKS = 3
 
 _HTML = "make_valid_utf8(coalesce(html, '')) AS html"
 
@@ -60,6 +61,7 @@ def extract_main_text(pages: DataFrame, classifier: Tree | None = None) -> DataF
 
     Character references are decoded, white space inside a block becomes one space, and blocks follow in page order,
     one per line. A page that is NULL, empty or all boilerplate gives the empty text. Broken markup is never an error.
+    Other columns are ignored. A page of any length is read whole, in about ten times its size of memory.
     """
     classifier = classifier or default_classifier()
 

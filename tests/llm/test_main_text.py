@@ -8,17 +8,20 @@ import numpy as np
 import pytest
 
 from streetflux.llm import jobs
+from streetflux.llm.block_features import FEATURES, block_features
 from streetflux.llm.decision_tree import Tree
-from streetflux.llm.html_blocks import FEATURES, block_features, text_blocks
+from streetflux.llm.html_blocks import text_blocks
 from streetflux.llm.labelled_pages import labelled_pages
 from streetflux.llm.main_text import default_classifier, extract_main_text, main_text, train_classifier
 from tests.llm.corpora import prose
+from tests.llm.written_pages import WRITTEN_PAGES, block_accuracy
 from tests.support import assert_rows, given
 
 FIRST, SECOND, CHATTER = prose(1, 70), prose(2, 45), prose(3, 40)
 ARTICLE = f"<h1>Title</h1><p>{FIRST}<p>Short one.</p><h2>Part</h2><ul><li>Point</ul><p><a href=x>See</a> {SECOND}</p>"
 EXPECTED = f"Title\n{FIRST}\nShort one.\nPart\nPoint\nSee {SECOND}"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/a>About us</a></ul>"
+LINKED, ADVERT = r"<a href=#>\g<0></a>", '<ins class="ad">Buy now and save a fortune</ins>'
 PAGES = {
     "html5": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{ARTICLE}<aside>{CHATTER}</aside>
         <p class="ad-slot">{CHATTER}</p><form><p>Sign up today</p></form><section id=comments><article><p>{CHATTER}
@@ -33,6 +36,13 @@ PAGES = {
     "nothing but an article": f"<article>{ARTICLE}</article>",
     "nothing but its text": ARTICLE,
     "cut off after the article": f"<nav>{MENU}</nav><div class=ad>Buy</div><article>{ARTICLE}</arti",
+    "a misleading class and a lower title": f"""<nav>{MENU}</nav>
+        <article class="post comments-open">{ARTICLE.replace("h1", "h2")}</article><footer>Legal</footer>""",
+    "a form around everything": f"<form><nav>{MENU}</nav><article>{ARTICLE.replace('h1', 'h2')}</article></form>",
+    "a link that is never closed": f"<nav>{MENU}</nav><a href=/>Back<article>{ARTICLE}</article><footer>Legal</footer>",
+    "linked headings": f"<nav>{MENU}</nav><article>{re.sub('Title|Part', LINKED, ARTICLE)}</article>",
+    "the title before the article": f"<nav>{MENU}</nav><main>{ARTICLE.replace('</h1>', '</h1><article>')}</main>",
+    "an inline advert": f"""<nav>{MENU}</nav><article>{ARTICLE.replace(" one.", f" {ADVERT}one.")}{ADVERT}</article>""",
 }
 
 
@@ -45,6 +55,28 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(PAGES[layout], default_classifier()) == EXPECTED
 
 
+@pytest.mark.parametrize("name", ["side-effects", "social-history", "related-work"])
+def test_a_section_is_kept_whatever_its_heading_made_of_its_id(name):
+    section = f'<section id="{name}"><h2>More</h2><p>{CHATTER}</p></section>'
+    page = f"<nav>{MENU}</nav><article>{ARTICLE}{section}</article><footer>Legal</footer>"
+    assert main_text(page, default_classifier()) == f"{EXPECTED}\nMore\n{CHATTER}"
+
+
+@pytest.mark.parametrize("depth", [10, 70, 1_000])
+def test_nesting_changes_nothing(depth):
+    assert {main_text("<div>" * depth + page, default_classifier()) for page in PAGES.values()} == {EXPECTED}
+
+
+def test_names_fill_their_own_features_and_no_others():
+    named, bare = (block_features(text_blocks(page)) for page in (PAGES["html5"], PAGES["html5"].replace("id=", "x=")))
+    assert np.array_equal(named[:, :-3], bare[:, :-3]) and not np.array_equal(named, bare)
+
+
+@pytest.mark.parametrize("with_names, least", [(True, 0.9), (False, 0.85)])
+def test_blocks_of_hand_written_pages_are_classified_rightly(with_names, least):
+    assert block_accuracy(WRITTEN_PAGES, default_classifier(), with_names) >= least
+
+
 @pytest.mark.parametrize("before", ["", f"<nav>{MENU}</nav>", "<div class=ad>Buy now</div>"])
 @pytest.mark.parametrize("after", ["", f"<footer>{CHATTER}</footer>"])
 def test_even_the_shortest_article_is_kept_whole(before, after):

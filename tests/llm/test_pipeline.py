@@ -46,6 +46,20 @@ def test_a_stage_keeps_other_columns_whatever_they_are_called(spark, name, stage
     assert result.dtypes == docs.dtypes and {row[3:] for row in result.collect()} == {("mine",) * len(clashing)}
 
 
+def test_packing_ignores_other_columns_whatever_they_are_called(spark):
+    pieces = corpus_pipeline.pack(spark, untidy_documents(spark, "ids", "length", "group", "offset", "a.b"), "")
+    expected = map(packed, ids_of([prose(1, 80), "a", "b", "c", None]))
+    assert sorted(piece.ids for piece in pieces.collect()) == sorted(expected)
+
+
+def test_a_corpus_without_labels_and_with_a_very_long_text_is_packed_whole(spark, tmp_path):
+    texts = [prose(0, 150_000), prose(1, 30)]
+    unlabelled = pa.table({"doc_id": [0, 1], "text": texts, "lang": pa.nulls(2, pa.string())})
+    land(tmp_path, "documents", unlabelled)
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id", "start").collect()
+    assert b"".join(piece.ids for piece in pieces) == b"".join(map(packed, ids_of(texts)))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     untidy_documents(spark).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
