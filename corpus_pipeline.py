@@ -1,6 +1,9 @@
 """From raw documents to training sequences, in five stages with a Parquet table after each.
 
-A stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they were given.
+A stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they were given,
+whatever those are called. Every stage turns an empty table into an empty one and reads a text of any length whole, in up
+to 50 bytes of a task's memory per character. All but ``pii`` merge rows that are equal in id and text, and give a text
+that has no id to itself a spare one (``corpus.one_row_per_id``).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,27 +27,40 @@ def _rewritten(docs: DataFrame, rewrite) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages labelled in ``docs``, and those without a letter."""
+    """Drop the documents that are in none of the languages labelled in ``docs``, and those without a letter.
+
+    NULL and empty texts go. A NULL ``lang`` only means unlabelled, and without any label all texts with a letter stay.
+    Of languages that tie, the first by name counts.
+    """
     return drop_unidentified(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the lowest id."""
+    """Of each class of exact and near copies, keep the document with the lowest id.
+
+    NULL and empty texts are copies of each other, and a similarity exactly at the threshold counts.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines and passages that an earlier place already has. Every document stays, even if emptied."""
+    """Cut the lines and passages that an earlier place already has. Every document stays, even if emptied.
+
+    Earlier means a lower id, and then an earlier place in the text. A NULL text stays NULL.
+    """
     return _rewritten(docs, remove_repeats)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. Every row stays, and a NULL text stays NULL."""
+    """Put pseudonyms in place of personal data. Every row stays, repeated ones too, and a NULL text stays NULL."""
     return _rewritten(docs, lambda rows: pseudonymise(rows, pseudonym_key(spark)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: one row per piece of a document, with its ids and its place in a sequence."""
+    """Tokenize and pack: one row per piece of a document, with its ids and its place in a sequence.
+
+    A NULL or empty text is its end id alone. Equally long pieces are placed by id, and other columns are ignored.
+    """
     return pack_for_training(docs)
 
 
