@@ -28,6 +28,8 @@ def array(items: Iterable[str]) -> str:
 
 def literal(value: str | int | float | list | tuple | None) -> str:
     """A Python value as a literal; a list becomes an array and a tuple a struct."""
+    if value is None:
+        return "NULL"
     if isinstance(value, list):
         return array(map(literal, value))
     if isinstance(value, tuple):

@@ -13,3 +13,8 @@ def squared_length(vector: str) -> str:
 def distance(left: str, right: str) -> str:
     """The Euclidean distance between two vectors."""
     return f"sqrt({squared_length(f'zip_with({left}, {right}, (_a, _b) -> _a - _b)')})"
+
+
+def zeroed(vector: str, place: str) -> str:
+    """A vector with 0 at ``place``, if it has such a place."""
+    return f"transform({vector}, (_x, _at) -> if(_at = {place}, 0D, _x))"

@@ -7,6 +7,8 @@ are packed into *blocks* of bounded size; only a cell that cannot be cut, such a
 A search runs in three steps. Every block works on its own members and sends those that still need an answer to the
 regions within their reach. Each region passes them on, as *visitors*, to the blocks of its cells within reach. Then
 an equi-join on the block id lets a kernel compare each parcel of visitors with the members of one block.
+
+One search can serve several variants: the distance to a box is then taken once for each, without its axis.
 """
 
 import math
@@ -47,11 +49,11 @@ _MAX_OPEN_PARCELS = 512
 _IDS_PER_REGION = 2**40
 
 # ``members`` holds the points as packed arrays, which Spark moves without converting them value by value.
-BLOCK_COLUMNS = "block BIGINT, cell BIGINT, variant BIGINT, members BINARY, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
+BLOCK_COLUMNS = "block BIGINT, cell BIGINT, members BINARY, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
 
 # The blocks to visit, some rows, and a mask of the rows that go.
 Trip = tuple[Iterable[int], Rows, np.ndarray]
-# A cell or a region, and the squared distance of every traveller from its box.
+# A cell or a region, and the squared distance of every traveller from its box, per variant if there are several.
 Near = tuple[Rows, np.ndarray]
 
 
@@ -89,8 +91,8 @@ class Layout(NamedTuple):
 
 def _sample(points: DataFrame, part_points: float) -> DataFrame:
     """Enough points to plan parts of ``part_points``: the distinct vectors drawn, with how often as ``weight``."""
-    drawn = points.where(f"{sql.uniform('variant', 'point_id', seed=1)} <= {_SAMPLES_PER_PART / part_points}D")
-    return aggregate(drawn, ["variant", "vector"], point_id="min(point_id)", weight="count(*)")
+    drawn = points.where(f"{sql.uniform('point_id', seed=1)} <= {_SAMPLES_PER_PART / part_points}D")
+    return aggregate(drawn, ["vector"], point_id="min(point_id)", weight="count(*)")
 
 
 def _tree_of(sample: Rows, part_points: float) -> Rows:
@@ -98,15 +100,9 @@ def _tree_of(sample: Rows, part_points: float) -> Rows:
     return plan_tree(sample["vector"], sample["weight"], min(_SAMPLES_PER_PART, part_points))
 
 
-def _plan_regions(points: DataFrame, size: int, variants: Sequence[int], region_points: int) -> dict[int, Rows]:
-    """A tree per variant whose leaves are the regions, each named by its ``first_part``."""
-    sample = to_rows(_sample(points, region_points).toArrow()) if size > region_points else None
-    trees, earlier = {}, 0
-    for variant in variants:
-        tree = _tree_of(take(sample, sample["variant"] == variant), region_points) if sample else UNCUT
-        trees[variant] = {**tree, "first_part": tree["first_part"] + earlier}
-        earlier += tree["parts"].sum()
-    return trees
+def _plan_regions(points: DataFrame, size: int, region_points: int) -> Rows:
+    """A tree whose leaves are the regions, each named by its ``first_part``."""
+    return _tree_of(to_rows(_sample(points, region_points).toArrow()), region_points) if size > region_points else UNCUT
 
 
 def _split_by(keys: np.ndarray, rows: Rows) -> Iterator[tuple[int, Rows]]:
@@ -120,7 +116,7 @@ def _parcels_by_block(parcels: Iterator[dict]) -> Iterator[dict]:
         leaves = find_leaves(tree, points["vector"])
         points["cell"] = parcel["region"] * _IDS_PER_REGION + tree["first_part"][leaves]
         for block, members in _split_by(points["cell"] + points.pop("salt") % tree["parts"][leaves], points):
-            yield {"block": block, "cell": members.pop("cell")[0], "variant": parcel["variant"], "members": members}
+            yield {"block": block, "cell": members.pop("cell")[0], "members": members}
 
 
 def _packed(parcels: pa.Table) -> pa.Table:
@@ -150,7 +146,6 @@ class Blocks:
 
     frame: DataFrame
     layout: Layout
-    variants: int
     dimensions: int
 
     @classmethod
@@ -159,29 +154,26 @@ class Blocks:
         points: DataFrame,
         size: int,
         dimensions: int,
-        variants: Sequence[int] = (ALL_FEATURES,),
         block_points: int = BLOCK_POINTS,
         min_region_blocks: int = MIN_REGION_BLOCKS,
         max_regions: int = MAX_REGIONS,
     ) -> "Blocks":
-        """Partition points, at most ``size`` of each variant, into compact blocks of about ``block_points``."""
+        """Partition at most ``size`` points into compact blocks of about ``block_points``."""
         context = points.sparkSession.sparkContext
-        count = math.ceil(max(size, 1) / block_points) * len(variants)
+        count = math.ceil(max(size, 1) / block_points)
         region_blocks = math.ceil(max(min_region_blocks, math.sqrt(count), count / max_regions))
-        trees = context.broadcast(_plan_regions(points, size, variants, region_blocks * block_points))
-        regions = sum(int(tree["parts"].sum()) for tree in trees.value.values())
+        tree = context.broadcast(_plan_regions(points, size, region_blocks * block_points))
+        regions = int(tree.value["parts"].sum())
         tasks = max(min(count, context.defaultParallelism), math.ceil(count / _BLOCKS_PER_TASK))
         layout = Layout(count, regions, tasks)
 
         def by_region(rows: Rows) -> Iterator[dict]:
-            for variant, own in _split_by(rows.pop("variant"), rows):
-                tree = trees.value[variant]
-                for region, parcel in _split_by(tree["first_part"][find_leaves(tree, own["vector"])], own):
-                    yield {"region": region, "variant": variant, "salt": parcel["salt"][0], "points": parcel}
+            for region, parcel in _split_by(tree.value["first_part"][find_leaves(tree.value, rows["vector"])], rows):
+                yield {"region": region, "salt": parcel["salt"][0], "points": parcel}
 
         def parcels_of(frame: DataFrame) -> DataFrame:
             salted = frame.selectExpr(*POINT_COLUMNS, "xxhash64(point_id) AS salt")
-            return map_batches(salted, by_region, "region BIGINT, variant BIGINT, salt BIGINT, points BINARY")
+            return map_batches(salted, by_region, "region BIGINT, salt BIGINT, points BINARY")
 
         def plan_cells(parcels: pa.Table) -> pa.Table:
             sample = concat([parcel["points"] for parcel in unpacked(parcels.to_batches())])
@@ -189,18 +181,18 @@ class Blocks:
 
         samples = parcels_of(_sample(points, block_points)).groupBy("region")
         cell_trees = samples.applyInArrow(plan_cells, "region BIGINT, guide BINARY")
-        schema = "block BIGINT, cell BIGINT, variant BIGINT, members BINARY"
+        schema = "block BIGINT, cell BIGINT, members BINARY"
         addressed = layout.in_regions(parcels_of(points), cell_trees, _parcels_by_block, schema)
         # Blocks with close ids are close in space, so they are kept in one task.
         place = f"block DIV {_IDS_PER_REGION} * {count} DIV {regions} + block % {_IDS_PER_REGION}"
         placed = addressed.selectExpr("*", f"int(({place}) * {tasks} DIV {count} % {tasks}) AS task")
         packed = placed.repartitionById(tasks, "task").groupBy("task", "block").applyInArrow(_packed, BLOCK_COLUMNS)
-        return cls(materialize(packed), layout, len(variants), dimensions)
+        return cls(materialize(packed), layout, dimensions)
 
-    def _boxes(self, key: str, **more: str) -> DataFrame:
+    def _boxes(self, *key: str, **more: str) -> DataFrame:
         """Per region and ``key``, the box around its blocks and ``more`` aggregates."""
         box = {"low": sql.each("min", "low", self.dimensions), "high": sql.each("max", "high", self.dimensions)}
-        return aggregate(self.frame, [f"cell DIV {_IDS_PER_REGION} AS region", key], **box, **more)
+        return aggregate(self.frame, [f"cell DIV {_IDS_PER_REGION} AS region", *key], **box, **more)
 
     def visit(
         self,
@@ -208,6 +200,7 @@ class Blocks:
         dispatch: Callable[[int, Rows, Iterator[Near]], Iterable[Trip]],
         meet: Kernel,
         schema: str,
+        variants: int | Sequence[int] = ALL_FEATURES,
         **per_cell: str,
     ) -> DataFrame:
         """Run a search. ``depart`` and ``meet`` get the columns of a block as keywords.
@@ -216,21 +209,25 @@ class Blocks:
         of them reach, ``dispatch(home, travellers, near)`` plans their trips to the cells near them, which also have
         the ``per_cell`` aggregates of their blocks. ``meet`` then gets each parcel of ``visitors``, who carry the block
         they come from as ``home``, with the block it is for.
+
+        With a list of ``variants``, reaches and distances from boxes have a column for each.
         """
-        regions = self.frame.sparkSession.sparkContext.broadcast(to_rows(self._boxes("variant").toArrow()))
+        counted = np.not_equal.outer(np.arange(self.dimensions), variants).astype(float)
+        regions = self.frame.sparkSession.sparkContext.broadcast(to_rows(self._boxes().toArrow()))
         cells = self._boxes("cell", first_block="min(block)", last_block="max(block)", **per_cell)
         guides = aggregate(cells, ["region"], guide=f"sort_array(collect_list(struct({', '.join(cells.columns[1:])})))")
 
         def leave(**host) -> Iterator[dict]:
             travellers = depart(**host)
-            for region, gaps in _in_reach(regions.value, travellers, regions.value["variant"] == host["variant"]):
-                going = take(travellers, gaps <= travellers["squared_reach"])
+            for region, gaps in _in_reach(regions.value, travellers, counted):
+                going = take(travellers, _in_any_variant(gaps <= travellers["squared_reach"]))
                 yield {"region": region["region"], "salt": host["block"], "travellers": going}
 
         def trips(arrivals: Iterator[dict]) -> Iterator[tuple[int, Rows]]:
             for arrival in arrivals:
                 home, travellers = arrival["salt"], arrival["travellers"]
-                for targets, rows, going in dispatch(home, travellers, _in_reach(arrival["guide"], travellers)):
+                near = _in_reach(arrival["guide"], travellers, counted)
+                for targets, rows, going in dispatch(home, travellers, near):
                     if going.any():
                         visitors = {**take(rows, going), "home": np.full(going.sum(), home)}
                         yield from ((int(target), visitors) for target in targets)
@@ -261,19 +258,25 @@ def box_of(vectors: np.ndarray) -> Rows:
     return {"low": vectors.min(axis=0, initial=np.inf)[None], "high": vectors.max(axis=0, initial=-np.inf)[None]}
 
 
-def _squared_gap(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray) -> np.ndarray:
-    gap = np.maximum(np.maximum(other_low - high, low - other_high), 0)
-    return np.einsum("ij,ij->i", gap, gap)
+def _in_any_variant(holds: np.ndarray) -> np.ndarray:
+    """Per row, whether a condition holds in one of its columns, or in its only one."""
+    return holds.any(axis=1) if holds.ndim > 1 else holds
+
+
+def _squared_gap(low: np.ndarray, high: np.ndarray, boxes: Rows, counted: np.ndarray) -> np.ndarray:
+    return np.maximum(np.maximum(boxes["low"] - high, low - boxes["high"]), 0) ** 2 @ counted
 
 
-def _in_reach(boxes: Rows, travellers: Rows, allowed: np.ndarray | bool = True) -> Iterator[Near]:
-    """Each ``allowed`` box that a traveller reaches, with the squared distance of every traveller from it."""
+def _in_reach(boxes: Rows, travellers: Rows, counted: np.ndarray) -> Iterator[Near]:
+    """Each box that a traveller reaches along the ``counted`` axes, with the squared distance of all from it."""
     vectors, reach = travellers["vector"], travellers["squared_reach"]
-    around = box_of(vectors)
-    is_near = _squared_gap(around["low"], around["high"], boxes["low"], boxes["high"]) <= reach.max(initial=0)
-    for place in np.flatnonzero(is_near & allowed):
+    if not len(vectors):
+        return
+    boxes = take(boxes, boxes["low"][:, 0] <= boxes["high"][:, 0])
+    is_near = _squared_gap(*box_of(vectors).values(), boxes, counted) <= reach.max(axis=0)
+    for place in np.flatnonzero(_in_any_variant(is_near)):
         box = take(boxes, place)
-        if ((gaps := _squared_gap(vectors, vectors, box["low"], box["high"])) <= reach).any():
+        if ((gaps := _squared_gap(vectors, vectors, box, counted)) <= reach).any():
             yield box, gaps
 
 

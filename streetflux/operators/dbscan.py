@@ -7,12 +7,13 @@
    full search then skips every visit that could not join anything new.
 4. Connected components over the pieces give the clusters.
 
-So the work in a dense region grows with its points and not with its pairs.
+So the work in a dense region grows with its points and not with its pairs. Settings that leave a feature out use the
+same blocks as the others, and a point visits a block once for all the settings under which it is near.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,39 +23,59 @@ from streetflux.functions import sql
 from streetflux.operators.blocks import BLOCK_COLUMNS, Blocks, Near, Trip, blocks_of, box_of
 from streetflux.operators.components import connected_components
 from streetflux.operators.frames import aggregate, lookup_join, numbered
-from streetflux.operators.kernels import Rows, concat, count_true, in_strips, map_packed, runs, squared_distances, take
-from streetflux.operators.points import NOISE, POINT_SCHEMA
+from streetflux.operators.kernels import Distances, Rows, concat, count_true, map_packed, runs, strips_of, take
+from streetflux.operators.points import ALL_FEATURES, NOISE, POINT_SCHEMA
 from streetflux.session import materialize
 
 SCOUT_FROM_BLOCKS = 32
 SCOUTED_PARTNERS = 4
 
-_GRAPH = ["variant", "setting"]
 # The main piece of a block without core points. It sorts after every real one.
 _NO_PIECE = 2**63 - 1
 
 
 class Setting(NamedTuple):
-    """A point is core if at least ``min_samples`` rows, its own included, lie at most ``eps`` away."""
+    """A point is core if ``min_samples`` rows or more, its own included, lie within ``eps`` in the ``variant``."""
 
     eps: float
     min_samples: int
+    variant: int = ALL_FEATURES
+
+
+def grid_of(eps_values: Sequence[float], min_samples_values: Sequence[int]) -> list[Setting]:
+    """Every combination of the two parameters."""
+    return [Setting(eps, min_samples) for eps in eps_values for min_samples in min_samples_values]
 
 
 class _Radii:
-    """The settings as arrays, with each distinct radius counted once."""
+    """The settings as arrays. Those with one variant and radius share a *slot*, whose neighbours are counted once."""
 
     def __init__(self, settings: Sequence[Setting]):
-        self.squared = np.array([setting.eps for setting in settings], float) ** 2
-        self.min_samples = np.array([setting.min_samples for setting in settings])
-        self.distinct, self.slot = np.unique(self.squared, return_inverse=True)
+        eps, self.min_samples, variants = map(np.array, zip(*settings))
+        self.squared = eps.astype(float) ** 2
+        self.variants, self.column = np.unique(variants, return_inverse=True)
+        self.slots = sorted(set(zip(variants, self.squared)))
+        self.slot = np.array([self.slots.index(own) for own in zip(variants, self.squared)])
+
+    def reach(self, wanted: np.ndarray) -> np.ndarray:
+        """Per point and variant, the largest squared radius among the settings ``wanted``, or -1."""
+        radii = np.where(wanted, self.squared, -1.0)
+        return np.column_stack([radii[:, self.column == column].max(axis=1) for column in range(len(self.variants))])
+
+    def adjacency(self, distances: Distances, rows: slice = slice(None)) -> Callable[[int], np.ndarray]:
+        """A function from a slot to the pairs that are near in it."""
+        squared = distances.squared(rows)
+        reduced = lru_cache(1)(lambda variant: distances.without(variant, squared, rows))
+        return cache(lambda slot: reduced(self.slots[slot][0]) <= self.slots[slot][1])
 
     def count(self, points: Rows, others: Rows) -> np.ndarray:
-        """The weight of ``others`` within each distinct radius of each point."""
-        counts, heavy = np.zeros((len(points["vector"]), len(self.distinct))), np.flatnonzero(others["weight"] != 1)
-        for rows, squared in in_strips(points, others):
-            for slot, radius in enumerate(self.distinct):
-                near = squared <= radius
+        """The weight of ``others`` near each point in each slot; for visitors, only in the slots ``wanted``."""
+        counts, heavy = np.zeros((len(points["vector"]), len(self.slots))), np.flatnonzero(others["weight"] != 1)
+        distances = Distances(points["vector"], others["vector"])
+        for rows in strips_of(points, others):
+            adjacent = self.adjacency(distances, rows)
+            for slot in np.unique(self.slot[points["wanted"][rows].any(axis=0)] if "wanted" in points else self.slot):
+                near = adjacent(slot)
                 counts[rows, slot] = count_true(near) + near[:, heavy] @ (others["weight"][heavy] - 1)
         return counts
 
@@ -63,23 +84,28 @@ class _Radii:
         return counts[:, self.slot] >= self.min_samples
 
 
+def _as_visitors(travellers: Rows, wanted: np.ndarray) -> Rows:
+    return {name: values for name, values in travellers.items() if name != "squared_reach"} | {"wanted": wanted}
+
+
 def _counts_from_other_blocks(blocks: Blocks, radii: _Radii) -> DataFrame:
     """``(block, abroad)``: the neighbours elsewhere of the points that their own block does not make core."""
 
     def depart(members: Rows, **_) -> Rows:
-        reach = np.where(radii.is_core(radii.count(members, members)), -1.0, radii.squared).max(axis=1)
-        return take({**members, "squared_reach": reach}, reach >= 0)
+        wanted = ~radii.is_core(radii.count(members, members))
+        return take({**members, "wanted": wanted, "squared_reach": radii.reach(wanted)}, wanted.any(axis=1))
 
     def dispatch(home: int, undecided: Rows, near: Iterator[Near]) -> Iterator[Trip]:
         for cell, gaps in near:
-            yield blocks_of(cell, but=home), undecided, gaps <= undecided["squared_reach"]
+            wanted = undecided["wanted"] & (gaps[:, radii.column] <= radii.squared)
+            yield blocks_of(cell, but=home), _as_visitors(undecided, wanted), wanted.any(axis=1)
 
     def meet(visitors: Rows, members: Rows, **_) -> Iterator[dict]:
         counts = radii.count(visitors, members)
-        yield take({"block": visitors["home"], "point_id": visitors["point_id"], "counts": counts}, counts[:, -1] > 0)
+        yield take({"block": visitors["home"], "point_id": visitors["point_id"], "counts": counts}, counts.any(axis=1))
 
-    met = blocks.visit(depart, dispatch, meet, "block BIGINT, point_id BIGINT, counts ARRAY<DOUBLE>")
-    totals = aggregate(met, ["block", "point_id"], counts=sql.each("sum", "counts", len(radii.distinct)))
+    met = blocks.visit(depart, dispatch, meet, "block BIGINT, point_id BIGINT, counts ARRAY<DOUBLE>", radii.variants)
+    totals = aggregate(met, ["block", "point_id"], counts=sql.each("sum", "counts", len(radii.slots)))
     return aggregate(blocks.by_block(totals), ["block"], abroad="collect_list(struct(point_id, counts))")
 
 
@@ -101,16 +127,17 @@ def _pieces(blocks: Blocks, radii: _Radii) -> Blocks:
     Members gain three columns per setting: ``core``, ``piece`` (their own id unless core) and ``alone``.
     """
 
-    def label(block: int, cell: int, variant: int, members: Rows, abroad: Rows | None, **_) -> Iterator[dict]:
+    def label(block: int, cell: int, members: Rows, abroad: Rows | None, **_) -> Iterator[dict]:
         counts, ids = radii.count(members, members), members["point_id"]
         if abroad:
             counts[np.searchsorted(ids, abroad["point_id"])] += abroad["counts"]
-        core, alone = radii.is_core(counts), counts[:, radii.slot] == members["weight"][:, None]
+        # A point that is core by its own weight has not counted abroad, so it may have neighbours there.
+        core = radii.is_core(counts)
+        alone = ~core & (counts[:, radii.slot] == members["weight"][:, None])
         piece, main = np.tile(ids[:, None], core.shape[1]), np.full(core.shape[1], _NO_PIECE)
         dense = np.flatnonzero(core.any(axis=1))
         if len(dense):
-            squared = squared_distances(take(members, dense), take(members, dense))
-            adjacent = cache(lambda slot: squared <= radii.distinct[slot])
+            adjacent = radii.adjacency(Distances(members["vector"][dense], members["vector"][dense]))
             for setting in np.flatnonzero(core.any(axis=0)):
                 firsts = dense[_first_connected(adjacent(radii.slot[setting]), core[dense, setting])]
                 piece[dense, setting] = ids[firsts]
@@ -118,7 +145,6 @@ def _pieces(blocks: Blocks, radii: _Radii) -> Blocks:
         yield {
             "block": block,
             "cell": cell,
-            "variant": variant,
             "members": {**members, "core": core, "piece": piece, "alone": alone},
             **box_of(members["vector"][dense]),
             "main": main[None],
@@ -137,11 +163,9 @@ def _scouts(trips: Sequence[tuple], partners: int, random: np.random.Generator)
         yield [targets[pick - ends[trip]]], wanted
 
 
-def _touching(radii: _Radii, block: int, variant: int, visitors: Rows, members: Rows, **_) -> Iterator[dict]:
+def _touching(radii: _Radii, block: int, visitors: Rows, members: Rows, **_) -> Iterator[dict]:
     """For each setting and piece of a block, the distinct pieces and lone points of the visitors that touch it."""
-    squared = squared_distances(members, visitors)
-    adjacent = cache(lambda slot: squared <= radii.distinct[slot])
-    found = []
+    adjacent, found = radii.adjacency(Distances(members["vector"], visitors["vector"])), []
     for setting in np.flatnonzero(visitors["wanted"].any(axis=0) & members["core"].any(axis=0)):
         core, piece = members["core"][:, setting], members["piece"][:, setting]
         for name in np.unique(piece[core]):
@@ -151,7 +175,7 @@ def _touching(radii: _Radii, block: int, variant: int, visitors: Rows, members:
             ends = {"home": visitors["home"][at], "node": nodes, "core": visitors["core"][at, setting]}
             found.append({**ends, "setting": np.full(len(at), setting), "piece": np.full(len(at), name)})
     if found:
-        yield {"variant": variant, "block": block, **concat(found)}
+        yield {"block": block, **concat(found)}
 
 
 def _links(pieces: Blocks, radii: _Radii, scouting: bool = False) -> DataFrame:
@@ -167,35 +191,35 @@ def _links(pieces: Blocks, radii: _Radii, scouting: bool = False) -> DataFrame:
         settled = members["core"] & (members["piece"] == main) & (root == cell_root)
         wanted = members["core"] if scouting else ~members["alone"]
         origin = {"cell": np.full(len(wanted), cell), "settled_in": np.where(settled, root, _NO_PIECE)}
-        reach = (wanted * radii.squared).max(axis=1)
-        return take({**members, **origin, "wanted": wanted, "squared_reach": reach}, wanted.any(axis=1))
+        return take({**members, **origin, "wanted": wanted, "squared_reach": radii.reach(wanted)}, wanted.any(axis=1))
 
     def dispatch(home: int, travellers: Rows, near: Iterator[Near]) -> Iterator[Trip]:
         cell, settled_in, trips = travellers.pop("cell")[0], travellers.pop("settled_in"), []
         for other, gaps in near:
             news = (settled_in == _NO_PIECE) | ((other["root"] != settled_in) & (other["cell"] > cell or scouting))
-            wanted = travellers["wanted"] & news & (gaps[:, None] <= radii.squared) & (other["root"] != _NO_PIECE)
-            if wanted.any():
+            in_reach = (gaps[:, radii.column] <= radii.squared) & (other["root"] != _NO_PIECE)
+            if (wanted := travellers["wanted"] & news & in_reach).any():
                 trips.append((blocks_of(other), wanted))
         for targets, wanted in _scouts(trips, SCOUTED_PARTNERS, np.random.default_rng(home)) if scouting else trips:
-            yield targets, {**travellers, "wanted": wanted}, wanted.any(axis=1)
+            yield targets, _as_visitors(travellers, wanted), wanted.any(axis=1)
 
-    schema = "variant BIGINT, block BIGINT, home BIGINT, node BIGINT, core BOOLEAN, setting BIGINT, piece BIGINT"
+    schema = "block BIGINT, home BIGINT, node BIGINT, core BOOLEAN, setting BIGINT, piece BIGINT"
     lowest_root = sql.each("min", "root", len(radii.squared))
-    return materialize(pieces.visit(depart, dispatch, partial(_touching, radii), schema, root=lowest_root))
+    meet = partial(_touching, radii)
+    return materialize(pieces.visit(depart, dispatch, meet, schema, radii.variants, root=lowest_root))
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """``(variant, setting, piece, root)`` for the pieces that are connected to a lower one."""
-    edges = links.where("core").selectExpr(*_GRAPH, "node AS a", "piece AS b")
-    return connected_components(edges, _GRAPH).withColumnRenamed("node", "piece")
+    """``(setting, piece, root)`` for the pieces that are connected to a lower one."""
+    edges = links.where("core").selectExpr("setting", "node AS a", "piece AS b")
+    return connected_components(edges, ["setting"]).withColumnRenamed("node", "piece")
 
 
 def _with_known_roots(pieces: Blocks, roots: DataFrame | None) -> Blocks:
     """Add the ``root`` of each main piece, itself without ``roots``, and as ``cell_root`` the lowest in its cell."""
-    mains = pieces.frame.selectExpr("block", "cell", "variant", "posexplode(main) AS (place, piece)")
+    mains = pieces.frame.selectExpr("block", "cell", "posexplode(main) AS (place, piece)")
     if roots is not None:
-        rooted = lookup_join(mains.selectExpr("*", "bigint(place) AS setting"), roots, [*_GRAPH, "piece"])
+        rooted = lookup_join(mains.selectExpr("*", "bigint(place) AS setting"), roots, ["setting", "piece"])
         mains = rooted.selectExpr("block", "cell", "place", "coalesce(root, piece) AS piece")
     # The window sees one small row per block of a cell.
     lowest = mains.selectExpr("*", "min(piece) OVER (PARTITION BY cell, place) AS lowest")
@@ -204,7 +228,7 @@ def _with_known_roots(pieces: Blocks, roots: DataFrame | None) -> Blocks:
     return replace(pieces, frame=materialize(pieces.joined_with(known)))
 
 
-def _apply_labels(variant: int, members: Rows, renames: Rows | None, **_) -> Iterator[dict]:
+def _apply_labels(members: Rows, renames: Rows | None, **_) -> Iterator[dict]:
     piece = members["piece"]
     labels = np.where(members["core"], piece, NOISE)
     if renames:
@@ -214,7 +238,7 @@ def _apply_labels(variant: int, members: Rows, renames: Rows | None, **_) -> Ite
             at = np.minimum(np.searchsorted(nodes, piece[:, setting]), len(nodes) - 1)
             labels[:, setting] = np.where(nodes[at] == piece[:, setting], roots[at], labels[:, setting])
     kept = {name: members[name] for name in ("point_id", "weight", "vector", "core")}
-    yield {"variant": variant, **kept, "labels": labels}
+    yield {**kept, "labels": labels}
 
 
 def dbscan(blocks: Blocks, settings: Sequence[Setting], scout_from_blocks: int = SCOUT_FROM_BLOCKS) -> DataFrame:
@@ -226,12 +250,12 @@ def dbscan(blocks: Blocks, settings: Sequence[Setting], scout_from_blocks: int =
     radii = _Radii(settings)
     pieces = _pieces(blocks, radii)
     unlinked = _with_known_roots(pieces, None)
-    if blocks.layout.blocks < scout_from_blocks * blocks.variants:
+    if blocks.layout.blocks < scout_from_blocks:
         links = _links(unlinked, radii)
     else:
         scouted = _links(unlinked, radii, scouting=True)
         links = scouted.unionByName(_links(_with_known_roots(pieces, _roots(scouted)), radii))
-    ends = lookup_join(links, _roots(links), [*_GRAPH, "piece"]).selectExpr(
+    ends = lookup_join(links, _roots(links), ["setting", "piece"]).selectExpr(
         "setting", "coalesce(root, piece) AS root", "stack(2, home, node, block, piece) AS (block, node)"
     )
     lowest = aggregate(ends, ["block", "setting", "node"], root="min(root)")

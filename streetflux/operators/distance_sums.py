@@ -1,13 +1,17 @@
-"""The kernel of the silhouette: sums of the distances from points to the groups of many labelings, within one tile."""
+"""The kernel of the silhouette: sums of the distances from points to the groups of many labelings, within one tile.
 
-from collections.abc import Iterator
+``variants`` gives the variant of each labeling. Every pair is measured once with all features, and each variant takes
+its own coordinate off that.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from streetflux.operators.kernels import Distances, Rows, slices, take
 
 # Sized so that one slab of distances stays in a core's cache.
-_SLAB_POINTS = 288
+_SLAB_POINTS = 256
 # The most distance sums that a tile accumulates at a time for one side.
 MAX_OPEN_SUMS = 2**24
 
@@ -24,7 +28,7 @@ def _member_patterns(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
 class _Side:
     """The points on one side of a tile, sorted by their labels and cut into slabs, with their groups numbered."""
 
-    def __init__(self, points: Rows):
+    def __init__(self, variants: Sequence[int], points: Rows):
         self.points = points = take(points, np.lexsort([points["point_id"], *points["labels"].T]))
         self.count = len(points["weight"])
         self._labels, places = zip(*(np.unique(column, return_inverse=True) for column in points["labels"].T))
@@ -35,11 +39,14 @@ class _Side:
         if "sizes" in points:
             self._is_partial[groups] = np.concatenate(self._sizes)[groups] != points["sizes"]
         self.slabs = slices(self.count, _SLAB_POINTS)
-        self._patterns = [_member_patterns(groups[slab]) for slab in self.slabs]
-
-    def add(self, sums: np.ndarray, slab: int, apart: np.ndarray) -> None:
-        """Add the distances from one slab's points to some others to those others' ``sums``, groups by points."""
-        present, patterns, pattern_of = self._patterns[slab]
+        self._patterns = {
+            variant: [_member_patterns(groups[slab, np.equal(variants, variant)]) for slab in self.slabs]
+            for variant in set(variants)
+        }
+
+    def add(self, sums: np.ndarray, variant: int, slab: int, apart: np.ndarray) -> None:
+        """Add a variant's distances from one slab's points to some others to the ``sums``, groups by those others."""
+        present, patterns, pattern_of = self._patterns[variant][slab]
         sums[present] += ((patterns * self.points["weight"][self.slabs[slab]]) @ apart)[pattern_of]
 
     def report(self, asking: Rows, sums: np.ndarray) -> Iterator[dict]:
@@ -56,7 +63,6 @@ class _Side:
             needed[closest, np.arange(len(closest))] = True
             group, query = np.nonzero(needed)
             yield {
-                "variant": asking["variant"][query],
                 "labeling": labeling,
                 "label": labels[group],
                 "point_id": asking["point_id"][query],
@@ -67,42 +73,52 @@ class _Side:
             }
 
 
-def _one_way(queries: Rows, side: _Side) -> Iterator[dict]:
+def _each_variant(
+    distances: Distances, variants: Sequence[int], rows: slice, columns: slice
+) -> Iterator[tuple[int, np.ndarray]]:
+    squared = distances.squared(rows, columns)
+    # The variant with all features comes last, because its roots take the place of the squares.
+    for variant in sorted(set(variants), reverse=True):
+        apart = distances.without(variant, squared, rows, columns)
+        yield variant, np.sqrt(apart, out=apart)
+
+
+def _one_way(variants: Sequence[int], queries: Rows, side: _Side) -> Iterator[dict]:
     for chunk in slices(len(queries["weight"]), max(1, MAX_OPEN_SUMS // side.group_count)):
         asking = take(queries, chunk)
         distances = Distances(side.points["vector"], asking["vector"])
         sums = np.zeros((side.group_count, len(asking["weight"])))
         for columns in slices(sums.shape[1], _SLAB_POINTS):
             for slab, rows in enumerate(side.slabs):
-                apart = distances.squared(rows, columns)
-                side.add(sums[:, columns], slab, np.sqrt(apart, out=apart))
+                for variant, apart in _each_variant(distances, variants, rows, columns):
+                    side.add(sums[:, columns], variant, slab, apart)
         yield from side.report(asking, sums)
 
 
-def sums_to_groups(queries: Rows, others: Rows) -> Iterator[dict]:
+def sums_to_groups(variants: Sequence[int], queries: Rows, others: Rows) -> Iterator[dict]:
     """The distances from ``queries`` to the groups among ``others``, as ``_Side.report`` describes them."""
-    return _one_way(queries, _Side(others))
+    return _one_way(variants, queries, _Side(variants, others))
 
 
-def mutual_sums(first: Rows, second: Rows | None = None) -> Iterator[dict]:
+def mutual_sums(variants: Sequence[int], first: Rows, second: Rows | None = None) -> Iterator[dict]:
     """``sums_to_groups`` in both directions between two sets of points, or within one, measuring each pair once.
 
     Only if there are so many groups that the sums of a whole side cannot stay open are the directions done apart.
     """
-    left = _Side(first)
-    right = _Side(second) if second else left
+    left = _Side(variants, first)
+    right = _Side(variants, second) if second else left
     asked_by = {left: right, right: left}
     if any(side.group_count * other.count > MAX_OPEN_SUMS for side, other in asked_by.items()):
         for side, other in asked_by.items():
-            yield from _one_way(other.points, side)
+            yield from _one_way(variants, other.points, side)
         return
     distances = Distances(left.points["vector"], right.points["vector"])
     sums = {side: np.zeros((side.group_count, other.count)) for side, other in asked_by.items()}
     for j, columns in enumerate(right.slabs):
         for i, rows in enumerate(left.slabs if second else left.slabs[: j + 1]):
-            apart = distances.squared(rows, columns)
-            left.add(sums[left][:, columns], i, np.sqrt(apart, out=apart))
-            if second or i < j:
-                right.add(sums[right][:, rows], j, apart.T)
+            for variant, apart in _each_variant(distances, variants, rows, columns):
+                left.add(sums[left][:, columns], variant, i, apart)
+                if second or i < j:
+                    right.add(sums[right][:, rows], variant, j, apart.T)
     for side, other in asked_by.items():
         yield from side.report(other.points, sums[side])

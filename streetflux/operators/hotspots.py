@@ -7,7 +7,6 @@ from streetflux.functions.geodesy import AXES, earth_centred, on_globe
 from streetflux.operators.blocks import Blocks
 from streetflux.operators.dbscan import Setting, dbscan, named_clusters
 from streetflux.operators.frames import aggregate
-from streetflux.operators.points import ALL_FEATURES
 from streetflux.session import materialize
 
 HOTSPOT_RADIUS_KM = 0.5
@@ -21,7 +20,6 @@ def find_hotspots(
     placed = readings.where(on_globe("lat", "lon"))
     sites = materialize(aggregate(placed, ["lat", "lon"], site_id="min(row_id)", readings="count(*)"))
     points = sites.selectExpr(
-        f"{ALL_FEATURES}L AS variant",
         "site_id AS point_id",
         "double(readings) AS weight",
         f"{sql.array(earth_centred('lat', 'lon').values())} AS vector",

@@ -13,10 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from streetflux.operators.points import ALL_FEATURES, without_feature
+
 Rows = dict[str, np.ndarray]
 Kernel = Callable[..., Iterable[dict]]
 
 CACHED_DISTANCES = 80_000
+# A difference below this share of its terms has lost too many digits.
+_CANCELLING = 1e-5
 
 
 def to_rows(batch: pa.RecordBatch | pa.Table) -> Rows:
@@ -111,7 +115,7 @@ def map_tiles(
     Each combination of parts is one task. No pair ever becomes a row.
     """
     layers, strips, panels = (max(1, math.ceil(parts)) for parts in shape)
-    task = f"int((pmod({' + '.join(keys)}, {layers}) * {strips} + strip) * {panels} + panel) AS task"
+    task = f"int((pmod({' + '.join(keys) or 0}, {layers}) * {strips} + strip) * {panels} + panel) AS task"
 
     def cut(frame: DataFrame, own: str, parts: int, across: str, copies: int):
         # Fresh column identities: Spark prunes the second side of a cogroup wrongly if it shares them with the first.
@@ -129,30 +133,27 @@ def map_tiles(
     return strips_of_queries.cogroup(cut(others, "panel", panels, "strip", strips)).applyInArrow(run, schema)
 
 
-def map_part_pairs(rows: DataFrame, key: str, identity: str, parts: int, kernel: Kernel, schema: str) -> DataFrame:
-    """Cut the rows of each ``key`` into ``parts`` by a hash of ``identity``, and let every part meet itself and, just
-    once, every other: ``kernel`` gets the rows of one part or of two. Its results stream out as it yields them.
+def map_part_pairs(rows: DataFrame, identity: str, parts: int, kernel: Kernel, schema: str) -> DataFrame:
+    """Cut the rows into ``parts`` by a hash of ``identity``, and let every part meet itself and, just once, every
+    other: ``kernel`` gets the rows of one part or of two. Its results stream out as it yields them.
     """
 
     def pack(part: pa.Table) -> pa.Table:
         members = to_rows(part)
-        return pa.table(to_batch({key: members[key][0], "part": members.pop("part")[0], "rows": members}))
+        return pa.table(to_batch({"part": members.pop("part")[0], "rows": members}))
 
-    dealt = rows.selectExpr("*", f"pmod(xxhash64({identity}), {parts}) AS part").groupBy(key, "part")
-    copies = dealt.applyInArrow(pack, f"{key} BIGINT, part BIGINT, rows BINARY").selectExpr(
-        "*", f"explode(sequence(0, {parts - 1})) AS other"
-    )
-    pairs = parts * (parts + 1) // 2
-    tile = f"{key} * {pairs} + greatest(part, other) * (greatest(part, other) + 1) DIV 2 + least(part, other)"
-    tasks = max(pairs, rows.sparkSession.sparkContext.defaultParallelism)
-    tiles = copies.selectExpr("*", f"{tile} AS tile", f"int(pmod({tile}, {tasks})) AS task")
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({identity}), {parts}) AS part").groupBy("part")
+    packed = dealt.applyInArrow(pack, "part BIGINT, rows BINARY")
+    copies = packed.selectExpr("*", f"explode(sequence(0, {parts - 1})) AS other")
+    tile = "int(greatest(part, other) * (greatest(part, other) + 1) DIV 2 + least(part, other)) AS tile"
+    tiles = copies.selectExpr("*", tile).repartitionById(parts * (parts + 1) // 2, "tile")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, (first, *second) in groupby(unpacked(batches), itemgetter("tile")):
             if second or first["part"] == first["other"]:
                 yield from map(to_batch, kernel(*(side["rows"] for side in (first, *second))))
 
-    return tiles.repartitionById(tasks, "task").sortWithinPartitions("tile").mapInArrow(run, schema)
+    return tiles.mapInArrow(run, schema)
 
 
 class Distances:
@@ -168,27 +169,52 @@ class Distances:
         a_norms, b_norms = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
         self._a = np.column_stack([-2 * a, a_norms, np.ones(len(a))])
         self._b = np.column_stack([b, np.ones(len(b)), b_norms])
-        self._unreliable = 1e-5 * a_norms
+        self._unreliable = _CANCELLING * a_norms
+
+    def _recompute(self, squared: np.ndarray, i: np.ndarray, j: np.ndarray, ends: tuple, variant: int) -> None:
+        left, right = self._left[ends[0]], self._right[ends[1]]
+        for some in slices(len(i), CACHED_DISTANCES):
+            gaps = without_feature(left[i[some]] - right[j[some]], variant)
+            squared[i[some], j[some]] = np.einsum("ij,ij->i", gaps, gaps)
 
-    def squared(self, rows: slice | np.ndarray = slice(None), columns: slice = slice(None)) -> np.ndarray:
+    def squared(self, rows: slice = slice(None), columns: slice = slice(None)) -> np.ndarray:
         """The matrix from the ``rows`` of the left set to the ``columns`` of the right one."""
         squared, limits = self._a[rows] @ self._b[columns].T, self._unreliable[rows]
         if len(suspects := np.flatnonzero(squared.min(axis=1) < limits)):
             places, j = np.divmod(np.flatnonzero(squared[suspects] < limits[suspects, None]), squared.shape[1])
-            gaps = self._left[rows][suspects[places]] - self._right[columns][j]
-            squared[suspects[places], j] = np.einsum("ij,ij->i", gaps, gaps)
+            self._recompute(squared, suspects[places], j, (rows, columns), ALL_FEATURES)
         return squared
 
+    def without(
+        self, variant: int, squared: np.ndarray, rows: slice = slice(None), columns: slice = slice(None)
+    ) -> np.ndarray:
+        """A matrix of ``squared`` distances as a variant sees it, at the same cost for any number of features."""
+        if variant == ALL_FEATURES:
+            return squared
+        a, b = self._a[rows, variant] / -2, self._b[columns, variant]
+        reduced = np.column_stack([a * a, -2 * a, np.ones(len(a))]) @ np.stack([np.ones(len(b)), b, b * b])
+        np.subtract(squared, reduced, out=reduced)
+        limits, further = self._unreliable[rows], _CANCELLING * b * b
+        if len(suspects := np.flatnonzero(reduced.min(axis=1) < limits + further.max())):
+            places, j = np.divmod(np.flatnonzero(reduced[suspects] < limits[suspects, None] + further), len(b))
+            self._recompute(reduced, suspects[places], j, (rows, columns), variant)
+        return reduced
+
 
 def squared_distances(left: Rows, right: Rows) -> np.ndarray:
     """The squared distances between the vectors of two sets of points."""
     return Distances(left["vector"], right["vector"]).squared()
 
 
+def strips_of(left: Rows, right: Rows) -> list[slice]:
+    """A few rows of ``left`` at a time, so that their distances from ``right`` stay in a core's cache."""
+    return slices(len(left["vector"]), max(1, CACHED_DISTANCES // len(right["vector"])))
+
+
 def in_strips(left: Rows, right: Rows) -> Iterator[tuple[slice, np.ndarray]]:
-    """``squared_distances`` for a few rows of ``left`` at a time, so that each strip stays in a core's cache."""
+    """``squared_distances``, strip by strip."""
     distances = Distances(left["vector"], right["vector"])
-    for rows in slices(len(left["vector"]), max(1, CACHED_DISTANCES // len(right["vector"]))):
+    for rows in strips_of(left, right):
         yield rows, distances.squared(rows)
 
 

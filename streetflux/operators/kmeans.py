@@ -2,9 +2,10 @@
 
 Every restart is seeded from all points and runs Lloyd's iterations on all points until it settles. One scan moves
 the centres of every restart, and only per-cluster sums leave the tasks. A goal's result does not depend on the others.
+The iterations read the points packed into balls, most of which ``kmeans_bounds`` assigns without opening them.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,11 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetflux.concurrency import side_by_side
 from streetflux.functions import sql
 from streetflux.operators.frames import aggregate, keep_highest
-from streetflux.operators.kernels import Rows, concat, map_batches, take, to_batch, to_rows
-from streetflux.operators.kmeans_seeding import Seeding, seed_centres, without_feature
-from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS, POINT_SCHEMA
+from streetflux.operators.kernels import Rows, concat, map_batches, map_packed, take, to_batch, to_rows
+from streetflux.operators.kmeans_bounds import PACKED_SCHEMA, closeness, cluster_sums, pack_balls
+from streetflux.operators.kmeans_seeding import Seeding, seed_centres
+from streetflux.operators.points import ALL_FEATURES, POINT_COLUMNS, without_feature
+from streetflux.session import materialize
 
 RESTARTS = 10
 SEED = 42
@@ -53,55 +57,35 @@ class Split(NamedTuple):
 
 @dataclass
 class Restart:
-    """One attempt at a goal: the centres to try next, and its latest split."""
+    """One attempt at a goal: the centres to try next, its latest split, and the distances ``measured`` so far."""
 
     goal: Goal
     centres: np.ndarray
     split: Split | None = None
     may_grow: bool = True
     settled: bool = False
+    steps: int = 0
+    measured: int = 0
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The place of each vector's nearest centre. A feature that is 0 in all centres plays no part."""
-    closeness = centres @ vectors.T - (centres**2).sum(axis=1, keepdims=True) / 2
-    best, places = closeness[0], np.zeros(len(vectors), np.int64)
-    for place in range(1, len(centres)):
-        places += (closeness[place] > best) * (place - places)
-        best = np.maximum(best, closeness[place])
-    return places
+    return closeness(vectors, centres).argmax(axis=0)
 
 
-def _cluster_sums(points: DataFrame, active: Sequence[Restart]) -> Rows:
+def _cluster_sums(packed: DataFrame, active: Sequence[Restart]) -> Rows:
     """One scan: per restart and cluster, the lowest point id and the sums that a Lloyd step needs."""
     steps = [(run.goal.variant, run.centres, run.split and run.split.anchors) for run in active]
 
-    def partial_sums(batch: Rows) -> Iterator[dict]:
-        rows, parts = take(batch, np.argsort(batch["point_id"])), []
-        for place, (variant, centres, earlier) in enumerate(steps):
-            clusters = _nearest(rows["vector"], centres)
-            moved = clusters != (-1 if earlier is None else _nearest(rows["vector"], earlier))
-            members = (np.arange(len(centres))[:, None] == clusters) * rows["weight"]
-            offsets = rows["vector"] - centres.take(clusters, axis=0)
-            offsets[:, np.arange(centres.shape[1]) == variant] = 0
-            part = {
-                "run": np.full(len(centres), place),
-                "cluster": np.arange(len(centres)),
-                "first_id": rows["point_id"][(members > 0).argmax(axis=1)],
-                "weight": members.sum(axis=1),
-                "moved": members @ moved,
-                "squares": members @ np.einsum("ij,ij->i", offsets, offsets),
-                "offset": members @ offsets,
-            }
-            parts.append(take(part, part["weight"] > 0))
-        yield concat(parts)
-
-    schema = "run BIGINT, cluster BIGINT, first_id BIGINT, weight DOUBLE, moved DOUBLE, squares DOUBLE"
+    def partial_sums(balls: Rows, members: Rows) -> Iterator[dict]:
+        parts = (cluster_sums(balls, members, *step) for step in steps)
+        yield concat([{"run": np.full(len(part["cluster"]), place), **part} for place, part in enumerate(parts)])
+
+    schema = "run BIGINT, cluster BIGINT, first_id BIGINT, weight DOUBLE, moved DOUBLE, squares DOUBLE, measured BIGINT"
     sums = aggregate(
-        map_batches(points, partial_sums, f"{schema}, offset ARRAY<DOUBLE>"),
+        map_packed(packed, partial_sums, f"{schema}, offset ARRAY<DOUBLE>"),
         ["run", "cluster"],
         first_id="min(first_id)",
-        **{name: f"sum({name})" for name in ("weight", "moved", "squares")},
+        **{name: f"sum({name})" for name in ("weight", "moved", "squares", "measured")},
         offset=sql.each("sum", "offset", active[0].centres.shape[1]),
     )
     return to_rows(sums.toArrow())
@@ -109,6 +93,7 @@ def _cluster_sums(points: DataFrame, active: Sequence[Restart]) -> Rows:
 
 def _step(run: Restart, sums: Rows, tolerance: float) -> None:
     """Settle a restart whose last split proved stable; otherwise record its new split and move its centres."""
+    run.steps, run.measured = run.steps + 1, run.measured + int(sums["measured"].sum())
     if run.split and sums["moved"].sum() <= tolerance * sums["weight"].sum():
         run.settled = True
         return
@@ -142,23 +127,27 @@ def _grow(points: DataFrame, short: Sequence[Restart]) -> None:
 def run_restarts(points: DataFrame, goals: Sequence[Goal], fitting: Fitting = Fitting()) -> list[Restart]:
     """Every restart of every goal, each run until it settles or ``MAX_ITERATIONS`` end; none without points.
 
-    ``points`` is scanned once per iteration and should be materialized. It holds the vectors with all features. A
-    split has fewer than ``k`` clusters only for want of distinct vectors.
+    ``points`` is scanned several times and should be materialized. A split has fewer than ``k`` clusters only for want
+    of distinct vectors.
     """
-    points = points.select("point_id", "weight", "vector")
+    points = points.select(*POINT_COLUMNS)
     seedings = [
         Seeding(k, variant, np.random.default_rng([fitting.seed, k, variant + 1, restart]))
         for k, variant in goals
         for restart in range(fitting.restarts)
     ]
-    seed_centres(points, seedings)
+    packed, _ = side_by_side(
+        points.sparkSession,
+        lambda: materialize(map_batches(points, pack_balls, PACKED_SCHEMA)),
+        lambda: seed_centres(points, seedings),
+    )
     runs = [Restart(Goal(each.k, each.variant), np.array(each.centres)) for each in seedings if each.centres]
     for _ in range(MAX_ITERATIONS):
         if not (active := [run for run in runs if not run.settled]):
             break
         if short := [run for run in active if run.may_grow and len(run.centres) < run.goal.k]:
             _grow(points, short)
-        sums = _cluster_sums(points, active)
+        sums = _cluster_sums(packed, active)
         for place, run in enumerate(active):
             _step(run, take(sums, sums["run"] == place), fitting.tolerance)
     return runs
@@ -170,17 +159,16 @@ def fit_kmeans(points: DataFrame, goals: Sequence[Goal], fitting: Fitting = Fitt
     return {run.goal: run.split for run in by_falling_inertia}
 
 
-def with_labels(points: DataFrame, k_values: Sequence[int], splits: Mapping[Goal, Split]) -> DataFrame:
-    """Append to each point's ``labels`` its cluster in its variant's split for every one of ``k_values``."""
-    anchors = {tuple(goal): split.anchors for goal, split in splits.items()}
+def with_labels(points: DataFrame, splits: Sequence[Split]) -> DataFrame:
+    """Append to each point's ``labels`` its cluster in each of the ``splits``."""
+    anchors = [split.anchors for split in splits]
 
-    def assign(rows: Rows) -> Iterator[dict]:
-        for variant in np.unique(rows["variant"]):
-            own = take(rows, rows["variant"] == variant)
-            clusters = (_nearest(own["vector"], anchors[k, variant]) for k in k_values)
-            yield {**own, "labels": np.column_stack([own["labels"], *clusters])}
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def clusters(vector: pa.Array) -> pa.Array:
+        values = to_rows(pa.table({"vector": vector}))["vector"]
+        return to_batch({"labels": np.column_stack([_nearest(values, own) for own in anchors])})["labels"]
 
-    return map_batches(points.select(*POINT_COLUMNS, "labels"), assign, f"{POINT_SCHEMA}, labels ARRAY<BIGINT>")
+    return points.withColumn("labels", F.concat("labels", clusters("vector")))
 
 
 def with_clusters(vectors: DataFrame, anchors: np.ndarray, means: np.ndarray) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from streetflux.operators.frames import aggregate
 from streetflux.operators.kernels import Distances, Rows, concat, map_batches, take, to_rows
+from streetflux.operators.points import without_feature
 
 
 @dataclass
@@ -27,11 +28,6 @@ class Seeding:
     candidates: np.ndarray | None = None
 
 
-def without_feature(vectors: np.ndarray, variant: int) -> np.ndarray:
-    """The vectors of a variant, in which the feature that it leaves out is 0."""
-    return vectors * (np.arange(vectors.shape[1]) != variant)
-
-
 def _race_times(hashes: np.ndarray, salts: np.ndarray) -> np.ndarray:
     """An exponentially distributed number for each salt and point."""
     bits = (hashes ^ salts[:, None]) * 0x9E3779B97F4A7C15

@@ -1,17 +1,16 @@
-"""Point sets: ``(variant, point_id, weight, vector)``, the input of the neighbour and clustering operators.
+"""Point sets: ``(point_id, weight, vector)``, the input of the neighbour and clustering operators.
 
-A point stands for ``weight`` rows, the lowest of which gives its id. Variants are independent versions of the
-same data, such as the vectors without one feature; they share every Spark job but never meet.
+A point stands for ``weight`` rows, the lowest of which gives its id. A *variant* is a way of measuring points: with all
+features, or without one. The points themselves exist once, however many variants an operator is asked about.
 """
 
-from collections.abc import Sequence
-
+import numpy as np
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
 from streetflux.operators.frames import aggregate, lookup_join
 
-POINT_SCHEMA = "variant BIGINT, point_id BIGINT, weight DOUBLE, vector ARRAY<DOUBLE>"
+POINT_SCHEMA = "point_id BIGINT, weight DOUBLE, vector ARRAY<DOUBLE>"
 POINT_COLUMNS = sql.column_names(POINT_SCHEMA)
 # The variant that keeps all features. Any other variant is the place of the feature that it leaves out.
 ALL_FEATURES = -1
@@ -21,22 +20,17 @@ NOISE = -(2**63)
 
 def row_points(vectors: DataFrame, *keep: str) -> DataFrame:
     """One point per row."""
-    return vectors.selectExpr(f"{ALL_FEATURES}L AS variant", "row_id AS point_id", "1D AS weight", "vector", *keep)
+    return vectors.selectExpr("row_id AS point_id", "1D AS weight", "vector", *keep)
 
 
-def with_variants(points: DataFrame, variants: Sequence[int]) -> DataFrame:
-    """A copy of the points for each variant. A feature is left out by setting it to 0 in every vector."""
-    if list(variants) == [ALL_FEATURES]:
-        return points
-    listed = sql.array(f"{variant}L" for variant in variants)
-    zeroed = "concat(slice(vector, 1, int(variant)), array(0D), slice(vector, int(variant) + 2, size(vector)))"
-    columns = {name: name for name in points.columns} | {"vector": f"if(variant = {ALL_FEATURES}, vector, {zeroed})"}
-    return points.drop("variant").selectExpr("*", f"explode({listed}) AS variant").selectExpr(*sql.aliased(columns))
+def without_feature(vectors: np.ndarray, variant: int) -> np.ndarray:
+    """The vectors as a variant sees them: the feature that it leaves out is 0."""
+    return vectors if variant == ALL_FEATURES else vectors * (np.arange(vectors.shape[1]) != variant)
 
 
 def merge_equal(points: DataFrame, *apart: str) -> DataFrame:
     """One weighted point per distinct vector and value of the ``apart`` columns, so repeats cost nothing further."""
-    merged = aggregate(points, ["variant", "vector", *apart], point_id="min(point_id)", weight="sum(weight)")
+    merged = aggregate(points, ["vector", *apart], point_id="min(point_id)", weight="sum(weight)")
     return merged.select(*POINT_COLUMNS, *apart)
 
 

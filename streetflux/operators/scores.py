@@ -1,11 +1,12 @@
 """Cluster validity: silhouette (Rousseeuw 1987), Davies-Bouldin (1979) and Calinski-Harabasz (1974).
 
 The input is a point set with ``labels``, an array with one entry per *labeling*, so that one pass over the
-distances scores many clusterings. ``NOISE`` is not counted as a cluster but is scored as one more group.
+distances scores many clusterings. ``NOISE`` is not counted as a cluster but is scored as one more group. Each
+labeling may be scored in a variant of its own; the points still travel, and each pair is measured, once for all.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -14,11 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from streetflux.functions import sql
-from streetflux.functions.vectors import distance
+from streetflux.functions.vectors import distance, zeroed
 from streetflux.operators.distance_sums import mutual_sums, sums_to_groups
 from streetflux.operators.frames import aggregate, computed_once, lookup_join
-from streetflux.operators.kernels import Distances, Rows, map_batches, map_part_pairs, map_tiles, runs, take, to_rows
-from streetflux.operators.points import NOISE, POINT_COLUMNS, merge_equal, row_points
+from streetflux.operators.kernels import Distances, Rows, map_batches, map_part_pairs, map_tiles, runs, to_rows
+from streetflux.operators.points import ALL_FEATURES, NOISE, POINT_COLUMNS, merge_equal, row_points, without_feature
 from streetflux.session import materialize
 
 # The most points that either side of a tile of distances holds.
@@ -26,16 +27,18 @@ TILE_POINTS = 65_536
 _TILE_CENTRES = 2_048
 _MIN_TILE_DISTANCES = 4_000_000
 _MIN_PART_POINTS = 4_096
+# Shuffling and adding up one partial sum takes about as long as measuring this many distances.
+_DISTANCES_PER_SUM = 200
 # Centres with up to this many coordinates in all are broadcast; more are joined.
 MAX_BROADCAST_VALUES = 2_000_000
-# The most distance sums that a tile of sampled queries returns.
+# The most distance sums that a strip of queries returns.
 _MAX_TILE_SUMS = 2**21
 # In standard units, a distance this small is the rounding error of a mean.
 _COINCIDENT = 1e-12
 
-LABELING = ["variant", "labeling"]
+LABELING = ["labeling"]
 _GROUP = [*LABELING, "label"]
-_GROUP_SCHEMA = "variant BIGINT, labeling BIGINT, label BIGINT"
+_GROUP_SCHEMA = "labeling BIGINT, label BIGINT"
 _SUMS = f"{_GROUP_SCHEMA}, point_id BIGINT, weight DOUBLE, own BOOLEAN, total DOUBLE, size DOUBLE"
 _POINT = [*LABELING, "point_id", "weight"]
 
@@ -55,37 +58,29 @@ def labelled_by(vectors: DataFrame, column: str) -> DataFrame:
     return lookup_join(points, firsts, [column], "inner").selectExpr(*points.columns, labels)
 
 
-def _labelings(rows: Rows) -> Iterator[tuple[dict, Rows, np.ndarray]]:
-    """Each labeling in a batch: its key, its points and their labels."""
-    for variant in np.unique(rows["variant"]):
-        points = take(rows, rows["variant"] == variant)
-        for labeling, labels in enumerate(points["labels"].T):
-            yield {"variant": variant, "labeling": labeling}, points, labels
-
-
-def _group_sums(rows: Rows) -> Iterator[dict]:
+def _group_sums(variants: Sequence[int], points: Rows) -> Iterator[dict]:
     """One batch's share of every group's counts and vector sum."""
-    for key, points, labels in _labelings(rows):
+    for labeling, (variant, labels) in enumerate(zip(variants, points["labels"].T, strict=True)):
         order, starts, distinct = runs(labels)
         weights = points["weight"][order]
         yield {
-            **key,
+            "labeling": labeling,
             "label": distinct,
             "points": np.diff(starts, append=len(order)),
             "first_id": np.minimum.reduceat(points["point_id"][order], starts),
             "size": np.add.reduceat(weights, starts),
-            "total": np.add.reduceat(points["vector"][order] * weights[:, None], starts),
+            "total": without_feature(np.add.reduceat(points["vector"][order] * weights[:, None], starts), variant),
         }
 
 
-def _gaps(groups: Rows, rows: Rows) -> Iterator[dict]:
+def _gaps(variants: Sequence[int], groups: Rows, points: Rows) -> Iterator[dict]:
     """Each point's distance from the centre of each of its groups, which are sorted by label."""
-    for key, points, labels in _labelings(rows):
-        listed = np.flatnonzero((groups["variant"] == key["variant"]) & (groups["labeling"] == key["labeling"]))
+    for labeling, (variant, labels) in enumerate(zip(variants, points["labels"].T)):
+        listed = np.flatnonzero(groups["labeling"] == labeling)
         own = listed[np.searchsorted(groups["label"][listed], labels)]
-        offsets = points["vector"] - groups["centre"][own]
+        offsets = without_feature(points["vector"], variant) - groups["centre"][own]
         yield {
-            **key,
+            "labeling": labeling,
             "label": labels,
             "point_id": points["point_id"],
             "weight": points["weight"],
@@ -99,7 +94,7 @@ def _compare_groups(overall: dict, groups: Rows, others: Rows) -> Iterator[dict]
     apart = np.sqrt(Distances(groups["centre"], others["centre"]).squared())
     ratios = (groups["scatter"][:, None] + others["scatter"]) / np.where(apart > _COINCIDENT, apart, np.inf)
     ratios[groups["label"][:, None] == others["label"]] = -1
-    offsets = groups["centre"] - overall[groups["variant"][0], groups["labeling"][0]]
+    offsets = groups["centre"] - overall[groups["labeling"][0]]
     yield {
         **{name: groups[name] for name in (*_GROUP, "first_id", "size", "scatter", "within_ss")},
         "between_ss": groups["size"] * (offsets**2).sum(axis=1),
@@ -116,7 +111,7 @@ def _is_drawn(seed: int) -> str:
 
 
 def _reweighted(drawn: DataFrame) -> DataFrame:
-    return drawn.selectExpr("variant", "point_id", "weight / least(1D, chance) AS weight", "vector", "labels")
+    return drawn.selectExpr("point_id", "weight / least(1D, chance) AS weight", "vector", "labels")
 
 
 def _per_labeling(groups: DataFrame, **more: str) -> DataFrame:
@@ -128,10 +123,14 @@ def _per_labeling(groups: DataFrame, **more: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scores:
-    """The scores of the labelings of ``points``, which should be materialized or cheap to compute again."""
+    """The scores of the labelings of ``points``, which should be materialized or cheap to compute again.
+
+    ``variants`` has an entry for each labeling.
+    """
 
     points: DataFrame
     dimensions: int
+    variants: Sequence[int] = (ALL_FEATURES,)
     tile_points: int = TILE_POINTS
     max_broadcast_values: int = MAX_BROADCAST_VALUES
 
@@ -139,7 +138,7 @@ class Scores:
     def _groups(self) -> DataFrame:
         schema = f"{_GROUP_SCHEMA}, points BIGINT, first_id BIGINT, size DOUBLE, total ARRAY<DOUBLE>"
         sums = aggregate(
-            map_batches(self.points.select(*POINT_COLUMNS, "labels"), _group_sums, schema),
+            map_batches(self.points.select(*POINT_COLUMNS, "labels"), partial(_group_sums, self.variants), schema),
             _GROUP,
             points="sum(points)",
             first_id="min(first_id)",
@@ -155,10 +154,6 @@ class Scores:
         totals = aggregate(self._groups, LABELING, points="sum(points)", rows="sum(size)", groups="count(*)", mean=mean)
         return totals.collect()
 
-    @property
-    def _variants(self) -> int:
-        return len({row.variant for row in self._totals}) or 1
-
     def _most(self, total: str) -> float:
         return max((row[total] for row in self._totals), default=1)
 
@@ -170,10 +165,12 @@ class Scores:
         if sum(row.groups for row in self._totals) * self.dimensions <= self.max_broadcast_values:
             centres = points.sparkSession.sparkContext.broadcast(to_rows(groups.toArrow().sort_by("label")))
             schema = f"{_GROUP_SCHEMA}, point_id BIGINT, weight DOUBLE, size DOUBLE, gap DOUBLE"
-            return map_batches(points, lambda rows: _gaps(centres.value, rows), schema)
+            measure = partial(_gaps, self.variants)
+            return map_batches(points, lambda rows: measure(centres.value, rows), schema)
         exploded = points.selectExpr(*POINT_COLUMNS, "posexplode(labels) AS (place, label)")
         joined = lookup_join(exploded.selectExpr("*", "bigint(place) AS labeling"), groups, _GROUP, "inner")
-        return computed_once(joined, gap=distance("vector", "centre"))
+        seen = zeroed("vector", f"{sql.literal(list(self.variants))}[place]")
+        return computed_once(joined, gap=distance(seen, "centre"))
 
     def separation(self) -> DataFrame:
         """Per group: ``first_id``, ``size``, ``scatter``, ``within_ss``, ``between_ss`` and ``worst_ratio``."""
@@ -182,7 +179,7 @@ class Scores:
         groups = self._groups.join(aggregate(self._members, _GROUP, scatter=scatter, within_ss=within), _GROUP)
         groups = materialize(groups)
         parts = self._most("groups") / min(self.tile_points, _TILE_CENTRES)
-        overall = {(row.variant, row.labeling): np.array(row.mean) for row in self._totals}
+        overall = {row.labeling: np.array(row.mean) for row in self._totals}
         measures = ("size", "scatter", "within_ss", "between_ss")
         schema = f"{_GROUP_SCHEMA}, first_id BIGINT, {', '.join(f'{name} DOUBLE' for name in (*measures, 'ratio'))}"
         kernel = partial(_compare_groups, overall)
@@ -193,9 +190,9 @@ class Scores:
     def _sample_of_groups(self, per_group: int) -> DataFrame:
         """A row's chance is set by the smallest group it is in, and raised if it lies far enough out to sway a mean."""
         chance = f"weight * {per_group} / size * greatest(1D, gap / sqrt({self.dimensions}))"
-        drawn = self._members.selectExpr("variant", "point_id", f"{chance} AS chance").where(_is_drawn(seed=4))
-        chances = aggregate(drawn, ["variant", "point_id"], chance="max(chance)")
-        return materialize(_reweighted(self.points.join(chances, ["variant", "point_id"])))
+        drawn = self._members.selectExpr("point_id", f"{chance} AS chance").where(_is_drawn(seed=4))
+        chances = aggregate(drawn, ["point_id"], chance="max(chance)")
+        return materialize(_reweighted(self.points.join(chances, "point_id")))
 
     def _bundled(self, others: DataFrame, panel_points: int | None = None) -> tuple[DataFrame, DataFrame]:
         """Prepare rows that need several panels, and list the groups that may then span more than one.
@@ -203,7 +200,7 @@ class Scores:
         A row's ``bundle`` is its largest small group, so that nested small groups stay whole in one panel and are
         settled there. ``sizes`` lets a tile tell which groups it has whole.
         """
-        key, small = ["variant", "point_id"], f"size <= {(panel_points or self.tile_points) // 8}"
+        key, small = ["point_id"], f"size <= {(panel_points or self.tile_points) // 8}"
         bundles = aggregate(
             self._members.join(others.select(*key), key, "left_semi"),
             key,
@@ -211,19 +208,30 @@ class Scores:
             sizes="sort_array(collect_list(struct(labeling, size))).size",
         )
         bundled = materialize(others.hint("merge").join(bundles, key))
-        memberships = bundled.selectExpr("variant", "bundle", "posexplode(labels) AS (labeling, label)")
+        memberships = bundled.selectExpr("bundle", "posexplode(labels) AS (labeling, label)")
         return bundled, aggregate(memberships, _GROUP, spans="min(bundle) < max(bundle)").where("spans")
 
+    def _strips_to_fill_cores(self, distances: float, panels: float = 1) -> float:
+        cores = self.points.sparkSession.sparkContext.defaultParallelism
+        return min(cores / max(panels, 1), distances * len(set(self.variants)) / _MIN_TILE_DISTANCES)
+
     def _exact_sums(self) -> DataFrame:
-        """Every point's distance sums, from tiles in which each pair of points lies once."""
+        """Every point's distance sums, from tiles in which each pair of points lies once.
+
+        Such tiles leave partial sums to be added up. Where that would cost more than it saves and one tile can hold all
+        points, strips of them are measured against all instead.
+        """
         points, count = self.points.select(*POINT_COLUMNS, "labels"), self._most("points")
         cores = self.points.sparkSession.sparkContext.defaultParallelism
-        to_fill_cores = min(round(math.sqrt(2 * cores / self._variants)), count // _MIN_PART_POINTS)
-        parts = max(math.ceil(count / self.tile_points), to_fill_cores)
-        if parts == 1:
-            return map_part_pairs(points, "variant", "point_id", 1, mutual_sums, _SUMS)
+        parts = max(math.ceil(count / self.tile_points), min(round(math.sqrt(2 * cores)), count // _MIN_PART_POINTS))
+        partial_sums = parts * sum(row.groups for row in self._totals)
+        is_worth_it = parts > 1 and count * len(set(self.variants)) > _DISTANCES_PER_SUM * partial_sums
+        if count <= self.tile_points and not is_worth_it:
+            strips = max(self._strips_to_fill_cores(count**2), 2 * count * len(self.variants) / _MAX_TILE_SUMS)
+            kernel = partial(sums_to_groups, self.variants)
+            return map_tiles(points, points, [], "point_id", (1, strips, 1), kernel, _SUMS)
         bundled, _ = self._bundled(points, count // parts)
-        return _over_all_tiles(map_part_pairs(bundled, "variant", "bundle", parts, mutual_sums, _SUMS))
+        return _over_all_tiles(map_part_pairs(bundled, "bundle", parts, partial(mutual_sums, self.variants), _SUMS))
 
     def _sampled_sums(self, sampling: Sampling) -> DataFrame:
         """The distance sums of sampled points to samples of the groups, both weighted by how unlikely they were."""
@@ -234,17 +242,16 @@ class Scores:
             queries, query_count = _reweighted(likely.where(_is_drawn(seed=3))), sampling.queries
         if other_count > 2 * sampling.per_group:
             others = self._sample_of_groups(sampling.per_group)
-            other_count = others.count() / self._variants
+            other_count = others.count()
 
         panels = other_count / self.tile_points
         queries = queries.selectExpr("*", "point_id AS bundle")
         others, spanning = self._bundled(others) if panels > 1 else (others.selectExpr("*", "0L AS bundle"), None)
-        sums_per_query = (2 * len(self._totals) + (spanning.count() if panels > 1 else 0)) / self._variants
-        cores = self.points.sparkSession.sparkContext.defaultParallelism
-        to_fill_cores = min(cores / self._variants / max(panels, 1), query_count * other_count / _MIN_TILE_DISTANCES)
+        sums_per_query = 2 * len(self._totals) + (spanning.count() if panels > 1 else 0)
+        to_fill_cores = self._strips_to_fill_cores(query_count * other_count, panels)
         strips = max(query_count / self.tile_points, query_count * sums_per_query / _MAX_TILE_SUMS, to_fill_cores)
-        shape = self._variants, strips, panels
-        sums = map_tiles(queries, others, ["variant"], "bundle", shape, sums_to_groups, _SUMS)
+        kernel = partial(sums_to_groups, self.variants)
+        sums = map_tiles(queries, others, [], "bundle", (1, strips, panels), kernel, _SUMS)
         return _over_all_tiles(sums) if panels > 1 else sums
 
     def silhouettes(self, sampling: Sampling | None = None) -> DataFrame:

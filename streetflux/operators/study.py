@@ -1,27 +1,22 @@
 """The clustering study of one wide table: clusterings, parameter sweeps and drop-one feature importance."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, reduce
+from collections.abc import Callable, Collection, Sequence
+from copy import copy
+from functools import cached_property, partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from streetflux.concurrency import side_by_side
 from streetflux.functions import sql
+from streetflux.functions.vectors import zeroed
 from streetflux.operators import features as prepare
 from streetflux.operators.blocks import Blocks
-from streetflux.operators.dbscan import Setting, dbscan, numbered_clusters, snap_to_grid
+from streetflux.operators.dbscan import Setting, dbscan, grid_of, numbered_clusters, snap_to_grid
 from streetflux.operators.frames import aggregate, literal_rows, numbered, spread
 from streetflux.operators.kmeans import Fitting, Goal, Split, fit_kmeans, with_clusters, with_labels
 from streetflux.operators.neighbors import NeighborSearch, pairs_within
-from streetflux.operators.points import (
-    ALL_FEATURES,
-    NOISE,
-    POINT_COLUMNS,
-    back_to_rows,
-    merge_equal,
-    row_points,
-    with_variants,
-)
+from streetflux.operators.points import ALL_FEATURES, NOISE, POINT_COLUMNS, back_to_rows, merge_equal, row_points
 from streetflux.operators.scores import Sampling, Scores, labelled_by
 from streetflux.session import materialize
 
@@ -55,10 +50,28 @@ class Study:
         self.sampling = sampling
         self.fitting = fitting
         self.features, self.row_count = prepare.fit_features(table)
-        self.dimensions = max(1, len(self.features))
-        # The variant without each feature. A constant feature is 0 everywhere, so leaving it out changes nothing.
-        self._without = [place if feature.deviation else ALL_FEATURES for place, feature in enumerate(self.features)]
-        self.variants = sorted({ALL_FEATURES, *self._without})
+
+    @property
+    def dimensions(self) -> int:
+        """The length of a vector."""
+        return max(1, len(self.features))
+
+    @property
+    def _without(self) -> list[int]:
+        """The variant without each feature. A constant feature is 0 everywhere, so leaving it out changes nothing."""
+        return [place if feature.deviation else ALL_FEATURES for place, feature in enumerate(self.features)]
+
+    @property
+    def variants(self) -> list[int]:
+        """The variants that ranking the features compares."""
+        return sorted({ALL_FEATURES, *self._without})
+
+    def narrowed(self, names: Collection[str]) -> "Study":
+        """The same study of only the features named."""
+        study = copy(self)
+        study.features = [feature for feature in self.features if feature.name in names]
+        vars(study).pop("points", None)
+        return study
 
     def vectors(self, *keep: str) -> DataFrame:
         """``row_id``, the columns to ``keep`` and the filled, scaled ``vector`` of every row."""
@@ -78,8 +91,8 @@ class Study:
         """The correlation of every ordered pair of candidate columns."""
         return prepare.correlate(self.table, prepare.candidate_columns(self.table), self.features)
 
-    def _blocks(self, points: DataFrame, variants: Sequence[int] = (ALL_FEATURES,)) -> Blocks:
-        return Blocks.pack(with_variants(points, variants), self.row_count, self.dimensions, variants)
+    def _blocks(self, points: DataFrame) -> Blocks:
+        return Blocks.pack(points, self.row_count, self.dimensions)
 
     def close_pairs(self, eps: float = EPS) -> DataFrame:
         """Every pair of rows at most ``eps`` apart."""
@@ -136,70 +149,81 @@ class Study:
             mean_value="avg(filled)",
         )
 
-    def density_labels(self, settings: Sequence[Setting], variants: Sequence[int] = (ALL_FEATURES,)) -> DataFrame:
-        """The points of ``variants`` with the ``core`` flags and ``labels`` of each setting, of which may be none."""
-        if settings:
-            return dbscan(self._blocks(self.points, variants), settings)
+    def labelled(self, settings: Sequence[Setting] = (), goals: Sequence[Goal] = ()) -> DataFrame:
+        """The points with a ``core`` flag per setting, and as ``labels`` their cluster per setting, then per goal."""
+        points = self.points
         nothing = "cast(array() AS ARRAY<BOOLEAN>) AS core", "cast(array() AS ARRAY<BIGINT>) AS labels"
-        return with_variants(self.points, variants).selectExpr("*", *nothing)
+        by_density, splits = side_by_side(
+            points.sparkSession,
+            lambda: dbscan(self._blocks(points), settings) if settings else points.selectExpr("*", *nothing),
+            lambda: self.fit(goals) if goals else {},
+        )
+        return materialize(with_labels(by_density, [splits[goal] for goal in goals])) if goals else by_density
 
-    def score(
-        self, labelled: DataFrame, settings: Sequence[Setting], k_values: Sequence[int], splits: Mapping[Goal, Split]
-    ) -> DataFrame:
-        """Score the ``density_labels`` of ``settings`` and the splits of ``k_values`` in one pass over the distances.
+    def score(self, labelled: DataFrame, settings: Sequence[Setting] = (), goals: Sequence[Goal] = ()) -> DataFrame:
+        """Score all clusterings of the ``labelled`` points in one pass over the distances.
 
-        A row is the ``Scores.summary`` of one variant under one ``eps`` and ``min_samples``, with its ``core_rows``
-        and ``noise_rows``, or under one ``k``. A table without rows still has a row for each, without a variant.
+        A row is the ``Scores.summary`` of one ``variant`` under one ``eps`` and ``min_samples``, with its ``core_rows``
+        and ``noise_rows``, or under one ``k``. A table without rows still has a row for each.
         """
         roles = aggregate(
-            labelled.selectExpr("variant", "weight", "core", "posexplode(labels) AS (labeling, label)"),
-            ["variant", "labeling"],
-            core_rows="bigint(sum(if(core[labeling], weight, 0)))",
-            noise_rows=f"bigint(sum(if(label = {NOISE}L, weight, 0)))",
+            labelled.selectExpr("weight", "labels", "posexplode(core) AS (labeling, is_core)"),
+            ["labeling"],
+            core_rows="bigint(sum(if(is_core, weight, 0)))",
+            noise_rows=f"bigint(sum(if(labels[labeling] = {NOISE}L, weight, 0)))",
         )
-        points = materialize(with_labels(labelled, k_values, splits)) if k_values else labelled
-        scored = Scores(points, self.dimensions).summary(self.sampling).join(roles, ["variant", "labeling"], "left")
-        parameters = [*((*setting, None) for setting in settings), *((None, None, k) for k in k_values)]
-        rows = [(labeling, *values) for labeling, values in enumerate(parameters)]
-        listed = literal_rows(self.table.sparkSession, rows, "labeling BIGINT, eps DOUBLE, min_samples INT, k INT")
+        parameters = [*((*setting, None) for setting in settings), *((None, None, variant, k) for k, variant in goals)]
+        schema = "labeling BIGINT, eps DOUBLE, min_samples INT, variant BIGINT, k INT"
+        listed = literal_rows(self.table.sparkSession, [(n, *values) for n, values in enumerate(parameters)], schema)
+        variants = [each.variant for each in (*settings, *goals)]
+        scored = Scores(labelled, self.dimensions, variants).summary(self.sampling)
         counts = ["row_count", "n_clusters", "core_rows", "noise_rows", "inertia", "total_ss"]
-        return listed.join(scored, "labeling", "left").fillna(0, counts)
+        return listed.join(scored.join(roles, "labeling", "left"), "labeling", "left").fillna(0, counts)
+
+    def sweep(self, settings: Sequence[Setting] = (), goals: Sequence[Goal] = ()) -> DataFrame:
+        """Cluster under every setting and for every goal, and ``score`` the results."""
+        return self.score(self.labelled(settings, goals), settings, goals)
 
-    def kmeans_sweep(self, k_values: Sequence[int] = K_VALUES, variants: Sequence[int] = (ALL_FEATURES,)) -> DataFrame:
+    def kmeans_sweep(self, k_values: Sequence[int] = K_VALUES) -> DataFrame:
         """The ``score`` of the best split for each ``k``."""
-        splits = self.fit([Goal(k, variant) for k in k_values for variant in variants])
-        return self.score(self.density_labels([], variants), [], k_values, splits)
+        return self.sweep(goals=[Goal(k) for k in k_values])
 
     def dbscan_grid(self, eps_values: Sequence[float], min_samples_values: Sequence[int]) -> DataFrame:
         """Cluster counts, role counts and scores for every combination of the two parameters."""
-        settings = [Setting(eps, min_samples) for eps in eps_values for min_samples in min_samples_values]
-        return self.score(self.density_labels(settings), settings, [], {}).select(*GRID_COLUMNS)
+        return self.sweep(grid_of(eps_values, min_samples_values)).select(*GRID_COLUMNS)
 
     def drop_one_kmeans(self, k: int = CLUSTERS) -> DataFrame:
         """``rank_features`` for k-means, with the inertia of each reduced split."""
-        return self.rank_features(self.kmeans_sweep([k], self.variants))
+        return self.rank_features(self.sweep(goals=[Goal(k, variant) for variant in self.variants]))
 
-    def drop_one_dbscan(self, eps: float = EPS, min_samples: int = STRICT_MIN_SAMPLES) -> DataFrame:
+    def drop_one_dbscan(
+        self, eps: float = EPS, min_samples: int = STRICT_MIN_SAMPLES, top: int = TOP_FEATURES
+    ) -> DataFrame:
         """``rank_features`` for density clustering."""
-        settings = [Setting(eps, min_samples)]
-        scored = self.score(self.density_labels(settings, self.variants), settings, [], {})
-        return self.rank_features(scored).drop("inertia")
+        scored = self.sweep([Setting(eps, min_samples, variant) for variant in self.variants])
+        return self.rank_features(scored, top).drop("inertia")
 
-    def drop_one(self, cluster: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """``rank_features`` for any method: ``cluster`` turns rows ``(row_id, vector)`` into ``(row_id, cluster_id)``.
+    def drop_one(self, cluster: Callable[..., DataFrame], keep: Sequence[str] = (), **settings) -> DataFrame:
+        """``rank_features`` for any rule: ``cluster(rows, **settings)`` must return ``(row_id, cluster_id)``.
 
-        It is called once with all features and once without each, which is then 0. Rows that it labels -1 or leaves
-        out are noise.
+        The rows have ``row_id``, the table's columns to ``keep`` and ``vector``. The rule is called, side by side, with
+        all features and without each, which is then 0. Rows that it labels -1 or leaves out are noise.
         """
-
-        def labelled(variant: int) -> DataFrame:
-            points = with_variants(row_points(self.vectors(), "row_id"), [variant])
-            clusters = cluster(points.select("row_id", "vector")).select("row_id", "cluster_id")
-            labels = f"array(coalesce(bigint(nullif(cluster_id, -1)), {NOISE}L)) AS labels"
-            return points.join(clusters, "row_id", "left").selectExpr(*POINT_COLUMNS, labels)
-
-        points = materialize(merge_equal(reduce(DataFrame.unionByName, map(labelled, self.variants)), "labels"))
-        return self.rank_features(Scores(points, self.dimensions).summary(self.sampling))
+        spark, variants = self.table.sparkSession, self.variants
+        vectors = materialize(self.vectors(*map(sql.quoted, keep)))
+
+        def clusters(labeling: int) -> DataFrame:
+            seen = vectors.selectExpr("* EXCEPT (vector)", f"{zeroed('vector', variants[labeling])} AS vector")
+            label = "bigint(nullif(cluster_id, -1)) AS label"
+            return cluster(seen, **settings).selectExpr("row_id AS point_id", f"{labeling} AS labeling", label)
+
+        labelings = range(len(variants))
+        found = reduce(DataFrame.unionByName, side_by_side(spark, *(partial(clusters, each) for each in labelings)))
+        own = aggregate(found, ["point_id"], own=sql.array(f"min(if(labeling = {n}, label, NULL))" for n in labelings))
+        labels = f"{sql.array(f'coalesce(own[{n}], {NOISE}L)' for n in labelings)} AS labels"
+        points = row_points(vectors).join(own, "point_id", "left").selectExpr(*POINT_COLUMNS, labels)
+        scored = Scores(materialize(merge_equal(points, "labels")), self.dimensions, variants).summary(self.sampling)
+        return self.rank_features(scored.selectExpr("*", f"{sql.literal(variants)}[labeling] AS variant"))
 
     def rank_features(self, scored: DataFrame, top: int = TOP_FEATURES) -> DataFrame:
         """Rank features by the silhouette lost without them, given one row of scores for each of ``self.variants``.

@@ -45,10 +45,10 @@ def graded_history(spark: SparkSession, data_dir: str, *stored: str) -> DataFram
     return regrade(newest_readings(stamped(read_table(spark, data_dir, "traffic_batches")).select(*needed)))
 
 
-def measured_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graded history with its positions and all its measures."""
+def measured_history(spark: SparkSession, data_dir: str, *stored: str) -> DataFrame:
+    """The graded history with its positions, all its measures and the ``stored`` columns named."""
     return graded_history(
-        spark, data_dir, "lat", "lon", "frc", "lane_count", "jam_factor", "speed_limit", "incident_flag"
+        spark, data_dir, "lat", "lon", "frc", "lane_count", "jam_factor", "speed_limit", "incident_flag", *stored
     )
 
 
@@ -62,9 +62,9 @@ def wide_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return widen(measured_history(spark, data_dir), weather_measures(spark, data_dir))
 
 
-def study(spark: SparkSession, data_dir: str, fitting: Fitting = Fitting()) -> Study:
+def study(spark: SparkSession, data_dir: str, fitting: Fitting = Fitting(), sampling: Sampling | None = None) -> Study:
     """The study of the wide table ``study_rows``."""
-    return Study(read_table(spark, data_dir, "study_rows"), fitting=fitting)
+    return Study(read_table(spark, data_dir, "study_rows"), sampling, fitting)
 
 
 def history_study(spark: SparkSession, data_dir: str, fitting: Fitting, sampling: Sampling | None = None) -> Study:

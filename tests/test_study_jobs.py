@@ -197,6 +197,15 @@ def test_only_the_silhouette_of_the_history_sweep_is_estimated(spark, small_data
     assert estimated == approx(exact)
 
 
+def test_a_sweep_estimates_its_silhouettes_only_when_asked_to(spark, small_data):
+    exact, estimated = (
+        frame_of(study.drop_one_dbscan(spark, small_data, sampling=sampling), "feature")
+        for sampling in (None, Sampling(queries=300, per_group=100))
+    )
+    assert 1e-9 < (estimated["silhouette_drop"] - exact["silhouette_drop"]).abs().max() <= 0.1
+    assert list(estimated["davies_bouldin_drop"]) == approx(list(exact["davies_bouldin_drop"]))
+
+
 def test_sampled_k_distance_percentiles_are_near_their_rank(spark, large_data, exact_k_distances):
     exact = exact_k_distances
     curve = frame_of(features.approx_k_distance_curve(spark, large_data), "percent_point")["k_distance_estimate"]

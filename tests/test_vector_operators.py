@@ -12,9 +12,10 @@ from streetflux.operators.dbscan import Setting, dbscan
 from streetflux.operators.features import cells_of, correlate, fit_features
 from streetflux.operators.kernels import Distances, concat, map_part_pairs, take, unpacked
 from streetflux.operators.kmeans import Fitting, Goal, fit_kmeans, run_restarts
+from streetflux.operators.kmeans_bounds import cluster_sums, pack_balls
 from streetflux.operators.medians import exact_medians
 from streetflux.operators.neighbors import NeighborSearch, pairs_within
-from streetflux.operators.points import ALL_FEATURES, NOISE, merge_equal, row_points, with_variants
+from streetflux.operators.points import ALL_FEATURES, NOISE, merge_equal, row_points, without_feature
 from streetflux.operators.scores import Sampling, Scores
 from tests import brute_force
 from tests.support import assert_rows
@@ -102,7 +103,7 @@ def test_a_tuned_reach_gives_about_the_recall_asked_for(spark):
 
 
 def expected_labels(vectors: np.ndarray, setting: Setting) -> tuple[list, list]:
-    numbers, core = brute_force.dbscan(vectors, *setting)
+    numbers, core = brute_force.dbscan(vectors, setting.eps, setting.min_samples)
     lowest = {number: np.flatnonzero(core & (numbers == number))[0] for number in set(numbers) - {-1}}
     return [lowest.get(number, NOISE) for number in numbers], list(core)
 
@@ -116,14 +117,16 @@ def test_dbscan_matches_a_sequential_scan(blocks, vectors, scout_from_blocks):
         assert (list(labels[:, place]), list(core[:, place])) == expected_labels(vectors, setting), setting
 
 
-def test_dbscan_keeps_weighted_variants_apart(spark, vectors):
-    variants, setting = [ALL_FEATURES, 0, 1], Setting(0.2, 6)
-    points = with_variants(merge_equal(points_of(spark, vectors)), variants)
-    blocks = Blocks.pack(points, *vectors.shape, variants, block_points=40, min_region_blocks=1)
-    found = dbscan(blocks, [setting], scout_from_blocks=0).collect()
-    expected = {variant: expected_labels(vectors * (np.arange(3) != variant), setting)[0] for variant in variants}
-    assert len(found) == 3 * 601
-    assert all(row.labels[0] == expected[row.variant][row.point_id] for row in found)
+@pytest.mark.parametrize("scout_from_blocks", [0, 10_000], ids=["scouting", "direct"])
+def test_dbscan_leaves_out_any_feature_from_one_packed_copy(spark, vectors, scout_from_blocks):
+    settings = [Setting(eps, 6, variant) for variant in (0, ALL_FEATURES, 2, 1) for eps in (0.07, 0.2)]
+    blocks = Blocks.pack(merge_equal(points_of(spark, vectors)), *vectors.shape, block_points=40, min_region_blocks=1)
+    packed = sum(len(block["members"]["point_id"]) for block in unpacked(blocks.frame.toArrow().to_batches()))
+    found = dbscan(blocks, settings, scout_from_blocks).collect()
+    assert packed == len(found) == 601
+    for place, setting in enumerate(settings):
+        labels, core = expected_labels(vectors[:, np.arange(3) != setting.variant], setting)
+        assert all((row.labels[place], row.core[place]) == (labels[row.point_id], core[row.point_id]) for row in found)
 
 
 @pytest.mark.parametrize("max_local_edges", [0, 10_000], ids=["star steps", "one task per graph"])
@@ -144,36 +147,40 @@ def test_scores_of_several_labelings_match_brute_force(spark, vectors, limits):
         np.arange(900) % 3,
         np.where(np.arange(900) < 10, -1, 0),
         np.arange(900),
+        brute_force.dbscan(vectors[:, 1:], 0.2, 6)[0],
+        np.arange(900) % 3,
+        vectors[:, 0] > 0.5,
     ]
-    summary = Scores(points_of(spark, vectors, np.column_stack(labelings)), 3, *limits).summary()
+    variants = [*[ALL_FEATURES] * 5, 0, 2, 0]
+    summary = Scores(points_of(spark, vectors, np.column_stack(labelings)), 3, variants, *limits).summary()
+    seen = [vectors[:, np.arange(3) != variant] for variant in variants]
     assert_rows(
         summary.select("labeling", "n_clusters", "silhouette", "davies_bouldin", "calinski_harabasz"),
-        [(place, *brute_force.scores(vectors, labels)) for place, labels in enumerate(labelings)],
+        [(place, *brute_force.scores(seen[place], labels * 1)) for place, labels in enumerate(labelings)],
     )
 
 
 def test_every_two_parts_meet_exactly_once(spark):
     def pairs(first, second=None):
         own = len(first["id"])
-        yield {"key": first["key"][0], "pairs": own * len(second["id"]) if second else own * (own - 1) // 2}
+        yield {"pairs": own * len(second["id"]) if second else own * (own - 1) // 2}
 
-    rows = spark.range(103).selectExpr("id", "if(id < 3, -1L, 0L) AS key")
-    tiles = map_part_pairs(rows, "key", "id", 5, pairs, "key BIGINT, pairs BIGINT")
-    assert_rows(tiles.groupBy("key").sum("pairs"), [(-1, 3), (0, 4_950)])
+    tiles = map_part_pairs(spark.range(100), "id", 5, pairs, "pairs BIGINT")
+    assert_rows(tiles.selectExpr("count(*)", "sum(pairs)"), [(15, 4_950)])
 
 
-def test_a_tile_measures_each_pair_once_unless_its_sums_are_too_many(monkeypatch, vectors):
+def test_a_tile_measures_each_pair_once_for_all_variants_unless_its_sums_are_too_many(monkeypatch, vectors):
     ids, measured, measure = np.arange(len(vectors)), [], Distances.squared
-    points = dict(variant=ids * 0, point_id=ids, weight=ids % 2 + 1.0, vector=vectors, labels=ids[:, None] % 7)
+    points = dict(point_id=ids, weight=ids % 2 + 1.0, vector=vectors, labels=ids[:, None] % [7, 2, 3, 4])
 
     def counted(*arguments) -> np.ndarray:
         measured.append(measure(*arguments))
         return measured[-1]
 
     def totals() -> list[float]:
-        sides = distance_sums.mutual_sums(take(points, ids < 400), take(points, ids >= 400))
+        sides = distance_sums.mutual_sums([ALL_FEATURES, 0, 1, 2], take(points, ids < 400), take(points, ids >= 400))
         sums = concat([{name: side[name] for name in ("point_id", "label", "total")} for side in sides])
-        return list(sums["total"][np.lexsort([sums["label"], sums["point_id"]])])
+        return list(sums["total"][np.lexsort([sums["total"], sums["label"], sums["point_id"]])])
 
     monkeypatch.setattr(Distances, "squared", counted)
     at_once = totals()
@@ -185,7 +192,7 @@ def test_a_tile_measures_each_pair_once_unless_its_sums_are_too_many(monkeypatch
 def test_small_nested_groups_are_not_scattered_over_panels(spark, vectors):
     ids = np.arange(len(vectors))
     labelings = np.column_stack([ids // 3, ids // 9, ids // 450])
-    scores = Scores(points_of(spark, vectors, labelings), 3, tile_points=100)
+    scores = Scores(points_of(spark, vectors, labelings), 3, [ALL_FEATURES] * 3, tile_points=100)
     _, spanning_groups = scores._bundled(scores.points)
     assert spanning_groups.count() == 2
     expected = [(place, brute_force.scores(vectors, labels)[1]) for place, labels in enumerate(labelings.T)]
@@ -234,6 +241,31 @@ def test_every_restart_converges_on_all_points_and_the_lowest_inertia_wins(spark
         assert best.inertia == approx(min(run.split.inertia for run in runs), rel=1e-12)
 
 
+@pytest.mark.parametrize("variant", [ALL_FEATURES, 0])
+def test_bounds_give_the_sums_of_a_plain_step(vectors, variant):
+    ids, seen = np.arange(len(vectors))[::-1], without_feature(vectors, variant)
+    weights, random = ids % 3 + 1.0, np.random.default_rng(variant + 1)
+    (packed,) = pack_balls({"point_id": ids, "weight": weights, "vector": vectors})
+    for drift in (0, 0.01, 0.3, 3):
+        earlier = without_feature(random.normal(size=(5, 3)), variant)
+        centres = earlier + without_feature(random.normal(size=(5, 3)) * drift, variant)
+        before, now = (brute_force.distances(seen, own).argmin(axis=1) for own in (earlier, centres))
+        sums = cluster_sums(**packed, variant=variant, centres=centres, earlier=earlier)
+        assert list(sums["cluster"]) == sorted(set(now))
+        for row, own in enumerate(now == cluster for cluster in sums["cluster"]):
+            offsets = seen[own] - centres[now[own]]
+            assert (sums["first_id"][row], sums["moved"][row]) == (ids[own].min(), weights[own] @ (before != now)[own])
+            assert sums["squares"][row] == approx(weights[own] @ (offsets**2).sum(axis=1))
+            assert sums["offset"][row] == approx(weights[own] @ offsets)
+
+
+def test_bounds_spare_most_distances_on_clustered_points(spark):
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(12, 10))[random.integers(0, 12, 8_000)] + random.normal(0, 0.08, (8_000, 10))
+    runs = run_restarts(points_of(spark, vectors).coalesce(1), [Goal(4), Goal(4, variant=3)])
+    assert sum(run.measured for run in runs) < 0.5 * sum(run.steps for run in runs) * 4 * len(vectors)
+
+
 @pytest.mark.parametrize("rows", [30_000, 30_001])
 def test_medians_stay_exact_through_repeated_narrowing(spark, rows):
     random = np.random.default_rng(rows)
@@ -266,3 +298,11 @@ def test_features_fill_gaps_and_treat_constant_and_empty_columns(spark):
 def test_distances_survive_a_far_origin():
     vectors = np.array([[1e6, 1e6], [1e6, 1e6 + 0.5], [0.0, 0.0], [0.0, 0.1], [1e6, 1e6]])
     assert np.sqrt(Distances(vectors, vectors).squared()) == approx(brute_force.distances(vectors), rel=1e-10, abs=0)
+
+
+def test_taking_off_a_coordinate_leaves_no_rounding_error_behind():
+    vectors = np.array([[1e6, 0.3, 1], [-7.7, 0.3, 1], [0.1, 0.3 + 1e-9, 1], [3.3, 5, 2], [1e6, 5, -2]])
+    distances = Distances(vectors, vectors)
+    for variant in range(3):
+        expected = brute_force.distances(without_feature(vectors, variant))
+        assert np.sqrt(distances.without(variant, distances.squared())) == approx(expected, rel=1e-10, abs=0)
