@@ -18,7 +18,7 @@ COLLECTED_SCHEMA = f"{SNAPSHOT_SCHEMA}, is_new BOOLEAN, row_id BIGINT, batch_seq
 LOAD_ORDER = ["batch_seq", "road_id", "row_id"]
 
 # A reading without a segment id is never merged with another, so it also carries its own identity in its key.
-READING_KEY = ["segment_id", "time_stamp", "if(segment_id IS NULL, row_id, NULL)"]
+READING_KEY = ["time_stamp", "segment_id", "if(segment_id IS NULL, row_id, NULL)"]
 _KEY = ["segment_id", "time_stamp", "_alone"]
 
 # The header names of exported history columns.
@@ -127,6 +127,16 @@ def audit_loads(loads: DataFrame) -> DataFrame:
     return running_total(per_load, ["batch_seq"], "inserted", "history_rows")
 
 
+def account_by_date(receipts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per date, its loads and the rows received, still ``stored`` and replaced. ``receipts`` has each row once."""
+    date = ["date(snapshot_ts) AS history_date"]
+    per_load = aggregate(receipts, [*date, "batch_seq"], rows="count(*)")
+    totals = {"loads": "count(*)", "last_batch_seq": "max(batch_seq)", "received_rows": "sum(rows)"}
+    received, kept = aggregate(per_load, ["history_date"], **totals), aggregate(stored, date, stored_rows="count(*)")
+    dates = received.join(kept, "history_date", "left").fillna({"stored_rows": 0})
+    return dates.selectExpr("*", "received_rows - stored_rows AS replaced_rows")
+
+
 def shared_segment_ids(loads: DataFrame) -> DataFrame:
     """The segment ids that several roads use, and how many readings merging loses through each."""
     readings = aggregate(

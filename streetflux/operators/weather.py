@@ -118,9 +118,9 @@ def informative_columns(frame: DataFrame, candidates: Sequence[str], keys: Seque
     return aggregate(frame, keys, row_count="count(*)", kept=f"array_compact({names})")
 
 
-def widen(graded: DataFrame, weather: DataFrame) -> DataFrame:
-    """Graded readings that have a position, with the day's weather code and measures beside them."""
-    keyed = _with_key(graded.where(HAS_POSITION).select(*_WIDE_COLUMNS), "lat", "lon", "date(snapshot_ts)")
+def widen(graded: DataFrame, weather: DataFrame, *keep: str) -> DataFrame:
+    """Graded readings that have a position, with further columns to ``keep`` and the day's weather beside them."""
+    keyed = _with_key(graded.where(HAS_POSITION).select(*_WIDE_COLUMNS, *keep), "lat", "lon", "date(snapshot_ts)")
     measures = ["weathercode", *WEATHER_MEASURES]
     joined = _join_weather(keyed, weather.select(*WEATHER_KEY, "reply_id", *measures))
-    return joined.select(*_WIDE_COLUMNS, *measures, "weather_fetch_failed")
+    return joined.select(*_WIDE_COLUMNS, *keep, *measures, "weather_fetch_failed")

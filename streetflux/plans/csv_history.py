@@ -48,15 +48,18 @@ def history_csv_resume(
     history_csv: str | None = None,
     spacing_km: float = POINT_SPACING_KM,
     incident_radius_km: float = INCIDENT_RADIUS_KM,
+    csv_name: str = "continued_history_csv",
+    byte_order_mark: bool = False,
 ) -> DataFrame:
-    """Upsert newly collected road records into a history of CSV files, and write it as ``continued_history_csv``.
+    """Upsert newly collected road records into a history of CSV files, and write it to the folder ``csv_name``.
 
     The history is the files at ``history_csv``, such as an earlier output or export, or else the published traffic
     files. If there are none, a new history begins. Columns that the job does not know are written on unchanged, and
     old records with unreadable cells are listed, as they were, in ``bad_history_records``. Without new records no
-    history is written. The output may replace the files that were read; a new ``output_dir`` keeps them safe.
+    history is written. The output may take the place of the files that were read: it does so only once complete.
     """
     output, roads = Output(spark, output_dir), read_table(spark, data_dir, "roads")
+    output.finish_publishing()
     is_begun = filesystem.exists(spark, history_csv or table_path(data_dir, "csv_files"))
     files = materialize(inputs.csv_records(spark, data_dir, history_csv, "traffic") if is_begun else no_records(spark))
     (old, further), records = side_by_side(
@@ -68,5 +71,5 @@ def history_csv_resume(
     output.write("bad_history_records", files.join(bad, list(RECORD_KEY)))
     history = materialize(records_over_files(old, records))
     if not records.isEmpty():
-        output.write_csv("continued_history_csv", _for_csv(history, further))
+        output.publish_csv(csv_name, _for_csv(history, further), byte_order_mark)
     return history.select(*RECORD_KEY, *_RECORD_COLUMNS, "is_new")

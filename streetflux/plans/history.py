@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetflux.concurrency import side_by_side
 from streetflux.operators.history import (
     HISTORY_SCHEMA,
     LOAD_ORDER,
     READING_KEY,
+    account_by_date,
     audit_loads,
     for_csv,
     merge_loads,
@@ -14,39 +16,74 @@ from streetflux.operators.history import (
     with_volume,
 )
 from streetflux.plans import inputs
+from streetflux.sources.filesystem import require
+from streetflux.sources.loads import LoadFiles
 from streetflux.sources.output import Output
 from streetflux.sources.stored_table import Rule, StoredTable
-from streetflux.sources.tables import read_table
+from streetflux.sources.tables import read_table, table_path
+from streetflux.sources.upkeep import Upkeep
 
 _READING = ["row_id", "segment_id", "snapshot_ts", "current_speed", "free_flow_speed"]
+_RECEIPT_SCHEMA = "row_id BIGINT, batch_seq BIGINT, snapshot_ts TIMESTAMP_NTZ"
 _EXPORTED = """row_id segment_id name name_vn lat lon lane_count frc current_speed free_flow_speed jam_factor
     speed_limit incident_flag time_stamp""".split()
 
 
-def history_table(output: Output) -> StoredTable:
-    """The merged history in a job's output folder. The batch and the streaming merge share it."""
-    return StoredTable(output.spark, output.path("history"), HISTORY_SCHEMA, Rule(READING_KEY, LOAD_ORDER))
+def history_table(output: Output, history_dir: str | None = None, upkeep: Upkeep = Upkeep()) -> StoredTable:
+    """The merged history, in ``history_dir`` or else in the output folder. All jobs that merge loads share it."""
+    path = history_dir or output.path("history")
+    return StoredTable(output.spark, path, HISTORY_SCHEMA, Rule(READING_KEY, LOAD_ORDER), upkeep=upkeep)
 
 
-def history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the loads into the stored history, creating it if need be, and return all of it.
+def history_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, upkeep: Upkeep = Upkeep()
+) -> DataFrame:
+    """Upsert the load files not seen before into the stored history, creating it if need be, and return all of it.
 
-    Only the loads are written, however large the history is. Replaying a load changes nothing.
+    A run costs as much as its new files, however large the history is. Replaying a load stores nothing.
     """
-    table = history_table(Output(spark, output_dir))
-    table.upsert(stamped(read_table(spark, data_dir, "traffic_batches")))
+    table = history_table(Output(spark, output_dir), upkeep=upkeep)
+    with LoadFiles(table, require(spark, table_path(data_dir, "traffic_batches"))).folding() as loads:
+        table.upsert(stamped(loads))
     return table.read()
 
 
-def history_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the merged history as CSV, unless it is empty, and return what the files hold."""
+def history_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loads_path: str | None = None,
+    history_dir: str | None = None,
+) -> DataFrame:
+    """Fold new load files into the stored history, clear replaced readings out of it, and account for every date.
+
+    The loads are ``traffic_batches`` or the files at ``loads_path``. Only the days that have changed are rewritten.
+    The account comes from the history's files and from a receipt kept for each row, so no load is ever read again.
+    """
+    table = history_table(Output(spark, output_dir), history_dir)
+    receipts = StoredTable(spark, f"{table.path}/receipts", _RECEIPT_SCHEMA, Rule(["row_id"]))
+    with LoadFiles(receipts, require(spark, loads_path or table_path(data_dir, "traffic_batches"))).folding() as loads:
+        side_by_side(spark, lambda: table.upsert(stamped(loads)), lambda: receipts.upsert(loads))
+    table.compact()
+    # A receipt is stored only if it is new, so the files hold none twice.
+    return account_by_date(receipts.stored_rows(), table.stored_rows())
+
+
+def history_csv_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_name: str = "history_csv",
+    byte_order_mark: bool = False,
+) -> DataFrame:
+    """Publish the merged history as CSV in the folder ``csv_name``, unless it is empty, and return what it holds."""
     loads = read_table(spark, data_dir, "traffic_batches")
     exported = for_csv(merge_loads(loads).select(*_EXPORTED))
     if loads.isEmpty():
         return exported.toDF(*_EXPORTED)
     output = Output(spark, output_dir)
-    output.write_csv("history_csv", exported)
-    return output.read_csv("history_csv", exported.schema).toDF(*_EXPORTED)
+    output.publish_csv(csv_name, exported, byte_order_mark)
+    return output.read_csv([csv_name], exported.schema).toDF(*_EXPORTED)
 
 
 def history_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from streetflux.operators.weather import ENRICHED_COLUMNS
 from streetflux.plans import inputs
 from streetflux.plans.inputs import DEFAULT_RUN_DATE
 from streetflux.session import materialize
-from streetflux.sources.csv_files import name_outputs, output_name, write_records
+from streetflux.sources.csv_files import output_folder, output_name, write_records
 from streetflux.sources.csv_records import RECORD_KEY, cells_by_name, read_files, records_of_texts
 from streetflux.sources.output import Output
 from streetflux.sources.replies import WEATHER, read_decoded
@@ -76,11 +76,13 @@ def weather_enrichment(
     output_dir: str | None = None,
     run_date: datetime.date = DEFAULT_RUN_DATE,
     traffic_path: str | None = None,
+    csv_name: str = "enriched_csv",
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Attach the day's weather to every located traffic row and export the informative columns as CSV.
 
-    The rows are those of ``traffic_rows``, or of the table at ``traffic_path``. Rows without a position go to
-    ``unlocated_rows``. The returned rows keep all columns.
+    The rows are those of ``traffic_rows``, or of the table at ``traffic_path``. The export goes to the folder
+    ``csv_name``, and rows without a position to ``unlocated_rows``. The returned rows keep all columns.
     """
     output = Output(spark, output_dir)
     rows = inputs.traffic_rows(spark, data_dir, traffic_path)
@@ -91,7 +93,7 @@ def weather_enrichment(
     )
     kept = weather.informative_columns(enriched, ENRICHED_COLUMNS).first().kept
     if kept:
-        output.write_csv("enriched_csv", enriched.select(*kept).withColumnsRenamed(CSV_NAMES))
+        output.publish_csv(csv_name, enriched.select(*kept).withColumnsRenamed(CSV_NAMES), byte_order_mark)
     return enriched
 
 
@@ -101,18 +103,19 @@ def _file_rows(records: DataFrame) -> DataFrame:
     return cells_by_name(records, {name: [CSV_NAMES.get(name, name)] for name in columns})
 
 
-def _informative_records(enriched: DataFrame) -> DataFrame:
-    """Enriched rows as CSV records, each file with only the columns that hold something in it."""
+def _informative_records(enriched: DataFrame, files: DataFrame) -> DataFrame:
+    """Enriched rows as the CSV records of their file's output, with only the columns that hold something in it."""
     names = sql.array(map(sql.text, ENRICHED_COLUMNS))
     headers = sql.array(sql.text(CSV_NAMES.get(name, name)) for name in ENRICHED_COLUMNS)
     layouts = (
         weather.informative_columns(enriched, ENRICHED_COLUMNS, ["file_id"])
         .selectExpr("file_id", f"transform(kept, name -> int(array_position({names}, name)) - 1) AS places")
         .selectExpr("*", f"transform(places, place -> {headers}[place]) AS header")
+        .join(files.select("file_id", "name"), "file_id")
     )
     texts = enriched.selectExpr(*RECORD_KEY, sql.array(f"string({name})" for name in ENRICHED_COLUMNS) + " AS texts")
     return lookup_join(texts, layouts, ["file_id"], "inner").selectExpr(
-        *RECORD_KEY, "header", "transform(places, place -> texts[place]) AS cells"
+        "name", "record_no", "header", "transform(places, place -> texts[place]) AS cells"
     )
 
 
@@ -130,22 +133,23 @@ def _traffic_files(spark: SparkSession, data_dir: str, csv_path: str | None) ->
 
 
 def _enrich_files(
-    spark: SparkSession, data_dir: str, output: Output, run_date: datetime.date, csv_path: str | None
+    data_dir: str, output: Output, run_date: datetime.date, csv_path: str | None, byte_order_mark: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Write an output per traffic file and the skipped records; return the enriched rows and the manifest."""
+    spark = output.spark
     files, records = _traffic_files(spark, data_dir, csv_path)
     with cached(_file_rows(records)) as rows:
         enriched = materialize(weather.enrich(rows, inputs.answers(spark, data_dir, WEATHER), run_date, RECORD_KEY))
         skipped = output.write("unlocated_records", weather.unlocated(rows))
     written = aggregate(enriched, ["file_id"], written_rows="count(*)", failed_rows="count(weather_fetch_failed)")
     if longest := enriched.selectExpr("max(record_no) + 1").first()[0]:
-        write_records(_informative_records(enriched), output.path(_FILES), task_count(enriched), longest)
-        name_outputs(files.join(written, "file_id").select("file_id", "name"), output.path(_FILES))
+        named = _informative_records(enriched, files)
+        write_records(named, output.path(_FILES), task_count(enriched), longest, byte_order_mark=byte_order_mark)
     counts = written.join(aggregate(skipped, ["file_id"], skipped_rows="count(*)"), "file_id", "full")
     manifest = files.join(counts, "file_id", "left").fillna(0).selectExpr(
         "file_id",
         "file_name",
-        f"if(written_rows > 0, concat('{_FILES}/', name), NULL) AS output_name",
+        f"if(written_rows > 0, concat('{_FILES}/', {output_folder('name')}), NULL) AS output_name",
         "written_rows + skipped_rows AS record_count",
         "written_rows",
         "skipped_rows",
@@ -160,13 +164,14 @@ def weather_file_enrichment(
     output_dir: str | None = None,
     run_date: datetime.date = DEFAULT_RUN_DATE,
     csv_path: str | None = None,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Enrich traffic CSV files of any layout, writing one CSV per input file without its empty columns.
 
-    Outputs lie in ``enriched_files`` under their input's name. Records without a position go to
+    Each output is a folder in ``enriched_files`` that has its input's name. Records without a position go to
     ``unlocated_records``. The returned rows keep all columns.
     """
-    return _enrich_files(spark, data_dir, Output(spark, output_dir), run_date, csv_path)[0]
+    return _enrich_files(data_dir, Output(spark, output_dir), run_date, csv_path, byte_order_mark)[0]
 
 
 def weather_output_manifest(
@@ -175,13 +180,14 @@ def weather_output_manifest(
     output_dir: str | None = None,
     run_date: datetime.date = DEFAULT_RUN_DATE,
     csv_path: str | None = None,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Enrich the traffic files, and write for each its output and its written, skipped and failed records.
 
     An output's name depends on its own input alone, so it stays the same when other files come and go.
     """
     output = Output(spark, output_dir)
-    return output.write("output_manifest", _enrich_files(spark, data_dir, output, run_date, csv_path)[1])
+    return output.write("output_manifest", _enrich_files(data_dir, output, run_date, csv_path, byte_order_mark)[1])
 
 
 def prune_empty_columns(

@@ -1,23 +1,30 @@
-"""Writing records as CSV files that each have their own header and a name taken from their input."""
+"""Writing records as CSV outputs that each have their own header and a name taken from their input."""
 
 from pyspark.sql import DataFrame
 
-from streetflux.sources import filesystem
-from streetflux.sources.csv_records import RECORD_KEY
-from streetflux.sources.output import RECORDS_PER_CSV_FILE
+from streetflux.functions import sql
+from streetflux.sources.output import BYTE_ORDER_MARK, RECORDS_PER_CSV_FILE
 
-# File systems allow 255 bytes for a name, which must also hold an identity and two extensions.
+# File systems allow 255 bytes for a name, which must also hold an identity and an extension.
 _MAX_STEM_BYTES = 200
+# The characters that Spark would not leave as they are in the name of a partition folder.
+_UNFIT = r"""[\p{Cntrl}"#%'*/:=?\\\[\]^{]"""
+_FOLDER_COLUMN = "file"
 
 
 def output_name(identity: str, file_name: str) -> str:
     """SQL for ``<identity>-<stem>.csv``, where the stem is ``file_name`` without its extension, made fit for a path."""
     bare = rf"regexp_replace(coalesce({file_name}, ''), r'(?<=.)\.[^./]*\z', '')"
-    stem = rf"regexp_replace({bare}, r'[\p{{Cntrl}}/:]', '_')"
+    stem = f"regexp_replace({bare}, {sql.text(_UNFIT)}, '_')"
     shortened = f"make_valid_utf8(string(substring(binary({stem}), 1, {_MAX_STEM_BYTES})))"
     return f"concat({identity}, '-', {shortened}, '.csv')"
 
 
+def output_folder(name: str) -> str:
+    """SQL for the folder in which ``write_records`` puts the output with an ``output_name``."""
+    return f"concat('{_FOLDER_COLUMN}=', {name})"
+
+
 def _line(cells: str) -> str:
     field = r"""if(cell RLIKE '[",\r\n]', concat('"', replace(cell, '"', '""'), '"'), coalesce(cell, ''))"""
     # A lone empty cell is quoted, since readers skip empty lines.
@@ -25,32 +32,24 @@ def _line(cells: str) -> str:
 
 
 def write_records(
-    records: DataFrame, path: str, tasks: int, longest: int, records_per_part: int = RECORDS_PER_CSV_FILE
+    records: DataFrame,
+    path: str,
+    tasks: int,
+    longest: int,
+    records_per_part: int = RECORDS_PER_CSV_FILE,
+    byte_order_mark: bool = False,
 ) -> None:
-    """Write each file's records, in order and under its own header, to ``<path>/file_id=<id>``, replacing ``path``.
+    """Write rows ``(name, record_no, header, cells)``, in order, to each name's ``output_folder``, replacing ``path``.
 
-    Files are dealt out to ``tasks`` tasks, and none has more than ``longest`` records. One beyond ``records_per_part``
-    is continued by the following tasks, so its parts sort by name, and each part has the header.
+    The tasks give the names as they write, so nothing is listed or renamed afterwards. Outputs are dealt out to
+    ``tasks`` tasks, and none has more than ``longest`` records. One beyond ``records_per_part`` is continued by the
+    following tasks, so its parts sort by name, and each part has the header.
     """
-    task = f"int(pmod(hash(file_id), {tasks}) + record_no DIV {records_per_part}) AS task"
+    task = f"int(pmod(hash(name), {tasks}) + record_no DIV {records_per_part}) AS task"
     dealt = records.selectExpr("*", task).repartitionById(tasks + longest // records_per_part, "task")
-    first = "row_number() OVER (PARTITION BY file_id, task ORDER BY record_no) = 1"
-    line = rf"concat(if({first}, concat({_line('header')}, '\n'), ''), {_line('cells')})"
-    lines = dealt.selectExpr(*RECORD_KEY, f"{line} AS line").sortWithinPartitions(*RECORD_KEY).drop("record_no")
-    lines.write.mode("overwrite").partitionBy("file_id").text(path)
-
-
-def name_outputs(names: DataFrame, path: str) -> None:
-    """Give what ``write_records`` has just written to ``path`` the names in the rows ``(file_id, name)``.
-
-    Spark cannot choose a file's name, so this renames them one by one, as its own commit does. An output of one part
-    becomes a plain file, and one of several a folder of numbered parts.
-    """
-    spark = names.sparkSession
-    for file_id, name in names.toLocalIterator():
-        folder = f"{path}/file_id={file_id}"
-        parts = [part for part in filesystem.list_names(spark, folder) if part.startswith("part-")]
-        targets = [name] if len(parts) == 1 else [f"{name}/part-{place:05d}.csv" for place in range(len(parts))]
-        for part, target in zip(parts, targets):
-            filesystem.rename(spark, f"{folder}/{part}", f"{path}/{target}")
-        filesystem.remove_empty_folder(spark, folder)
+    first = "row_number() OVER (PARTITION BY name, task ORDER BY record_no) = 1"
+    opening = rf"concat({sql.text(BYTE_ORDER_MARK * byte_order_mark)}, {_line('header')}, '\n')"
+    line = f"concat(if({first}, {opening}, ''), {_line('cells')})"
+    lines = dealt.selectExpr(f"name AS {_FOLDER_COLUMN}", "record_no", f"{line} AS line")
+    ordered = lines.sortWithinPartitions(_FOLDER_COLUMN, "record_no").drop("record_no")
+    ordered.write.mode("overwrite").partitionBy(_FOLDER_COLUMN).text(path)

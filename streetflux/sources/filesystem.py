@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -25,10 +27,20 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """``path`` as a full URI, with the scheme and folder that Spark would assume."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and the folder that Spark's readers would assume."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The ``qualified`` path, encoded as a URI."""
+    return _location(spark, qualified(spark, path)).toUri().toASCIIString()
+
+
+def literally(path: str) -> str:
+    """A glob pattern that matches nothing but ``path``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -45,20 +57,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not a folder."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Move a file to a path that does not exist yet, creating its folder."""
+    """Move a file or folder to a path that does not exist yet, creating its folder."""
     system, location = _resolve(spark, path)
     target = _location(spark, new_path)
     if not (system.mkdirs(target.getParent()) and system.rename(location, target)):
         raise OSError(f"could not rename {path} to {new_path}")
 
 
-def remove_empty_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run has made and emptied. One that holds anything is an error."""
-    system, location = _resolve(spark, path)
-    system.delete(location, False)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

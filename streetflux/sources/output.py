@@ -1,11 +1,14 @@
 """Where a job puts its results."""
 
 import logging
-from collections.abc import Callable
+import re
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from streetflux.operators.frames import no_rows
 from streetflux.session import fresh_folder
 from streetflux.sources import filesystem
 
@@ -20,8 +23,13 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# CSV with line breaks inside fields is read one file per task, so no file may grow without bound.
+# CSV with line breaks inside fields is read one file per task, and spreadsheets open little more than this.
 RECORDS_PER_CSV_FILE = 1_000_000
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# The names that Spark gives the CSV files it writes, as a glob pattern and, with its own markers, as an expression.
+_PARTS = "part-*-????????-????-????-????-????????????[-.]c*.csv"
+_WRITTEN = re.compile(r"\.?(part-\d+-[-0-9a-f]{36}[-.]c\d+\.csv|_SUCCESS)(\.crc)?")
 
 
 class Output:
@@ -54,19 +62,77 @@ class Output:
         filesystem.publish_text(self.spark, label, origin)
         return written
 
-    def write_csv(self, name: str, frame: DataFrame, partition: str | None = None) -> None:
+    def write_csv(
+        self, name: str, frame: DataFrame, partition: str | None = None, byte_order_mark: bool = False
+    ) -> None:
         """Write UTF-8 CSV with a header, replacing an earlier export. NULL and empty text are empty fields.
 
         With a ``partition`` column, each of its values gets a folder, and only the folders written are replaced.
         """
+        if byte_order_mark:
+            # Every file starts with the header, and so with the name of the first column.
+            frame = frame.toDF(BYTE_ORDER_MARK + frame.columns[0], *frame.columns[1:])
         writer = frame.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)
         if partition:
             writer = writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
         writer.csv(self.path(name), emptyValue="", **_CSV_OPTIONS)
         log.info("wrote %s", self.path(name))
 
-    def read_csv(self, name: str, schema: StructType) -> DataFrame:
-        """Read back what ``write_csv`` wrote. A header or cell that does not fit ``schema`` is an error."""
-        return self.spark.read.csv(
-            self.path(name), schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS
-        )
+    def _swap(self, draft: str, name: str, run: str) -> None:
+        """Put a complete folder in the place of ``name``. Files that Spark did not write there stay in that place."""
+        target, earlier = self.path(name), self.path(f"_superseded/{run}/{name}")
+        if filesystem.exists(self.spark, target):
+            present = filesystem.list_names(self.spark, target)
+            for foreign in (entry for entry in present if not _WRITTEN.fullmatch(entry)):
+                filesystem.rename(self.spark, f"{target}/{foreign}", f"{draft}/{foreign}")
+            filesystem.rename(self.spark, target, earlier)
+        filesystem.rename(self.spark, draft, target)
+
+    def _require_inside(self, name: str) -> None:
+        if {"", ".", ".."} & set(name.split("/")) or filesystem.is_file(self.spark, self.path(name)):
+            raise ValueError(f"{name!r} must name a folder inside the output folder")
+
+    def finish_publishing(self) -> None:
+        """Complete what a stopped run had fully written but not yet put in place."""
+        pending = self.path("_publishing")
+        if filesystem.exists(self.spark, pending):
+            for plan in filesystem.matching(self.spark, f"{filesystem.literally(pending)}/*/_TARGET"):
+                folder, prefix = plan.removesuffix("/_TARGET"), filesystem.read_text(self.spark, plan)
+                run = folder.rpartition("/")[2]
+                for part in (entry for entry in filesystem.list_names(self.spark, folder) if "=" in entry):
+                    self._swap(f"{folder}/{part}", prefix + part.partition("=")[2], run)
+                filesystem.rename(self.spark, folder, self.path(f"_superseded/{run}/_published"))
+
+    def _publish(self, prefix: str, write: Callable[[str], None]) -> list[str]:
+        self.finish_publishing()
+        write(draft := f"_publishing/{uuid.uuid4().hex}")
+        entries = filesystem.list_names(self.spark, self.path(draft))
+        names = [prefix + entry.partition("=")[2] for entry in entries if "=" in entry]
+        for name in names:
+            self._require_inside(name)
+        filesystem.publish_text(self.spark, self.path(f"{draft}/_TARGET"), prefix)
+        self.finish_publishing()
+        return names
+
+    def publish_csv(self, name: str, frame: DataFrame, byte_order_mark: bool = False) -> None:
+        """``write_csv`` for a folder that the user names or that holds the only copy of its rows.
+
+        The files are written elsewhere first and then take the folder's place. Nothing is deleted: the files that
+        they replace are kept under ``_superseded``.
+        """
+        self._require_inside(name)
+        self._publish(name, lambda draft: self.write_csv(f"{draft}/whole=", frame, None, byte_order_mark))
+
+    def publish_csv_by(self, prefix: str, column: str, frame: DataFrame, byte_order_mark: bool = False) -> list[str]:
+        """``publish_csv`` as ``<prefix><value>`` for each of the few values of a column, and return those names."""
+        self._require_inside(f"{prefix}0")
+        clustered = frame.hint("rebalance", column)
+        return self._publish(prefix, lambda draft: self.write_csv(draft, clustered, column, byte_order_mark))
+
+    def read_csv(self, names: Sequence[str], schema: StructType, with_file: bool = False) -> DataFrame:
+        """Read back the CSV written to some folders. A header or cell that does not fit ``schema`` is an error."""
+        if not names:
+            return no_rows(self.spark, schema).selectExpr("*", *["'' AS file"] * with_file)
+        parts = [f"{filesystem.literally(self.path(name))}/{_PARTS}" for name in names]
+        rows = self.spark.read.csv(parts, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS)
+        return rows.selectExpr("*", *["_metadata.file_path AS file"] * with_file)

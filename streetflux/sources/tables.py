@@ -1,6 +1,6 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,6 +30,9 @@ SCHEMAS = {
         current_speed STRING, free_flow_speed STRING, precipitation_sum STRING""",
     "csv_files": "file_id BIGINT, kind STRING, file_name STRING, csv_text STRING",
 }
+FILE_SCHEMA = "path STRING, size BIGINT, changed BIGINT"
+# By default, a stream ignores files that were last changed a week before the newest one.
+_MAX_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,24 +49,32 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return reader.parquet(filesystem.require(spark, path))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
-    """Read an input table. An ``optional`` one that does not exist is empty."""
-    if optional and not filesystem.exists(spark, table_path(data_dir, name)):
-        return no_rows(spark, StructType.fromDDL(SCHEMAS[name]))
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table."""
     return read_as(spark, table_path(data_dir, name), name)
 
 
+def read_paths(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """Read exactly these Parquet files or folders, of which there may be none."""
+    return spark.read.schema(schema).parquet(*map(filesystem.literally, paths)) if paths else no_rows(spark, schema)
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``FILE_SCHEMA`` for the data files at ``paths``, as they are now. No file's content is read."""
+    files = spark.read.load(list(map(filesystem.literally, paths)), format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("path", "length AS size", "unix_millis(modificationTime) AS changed")
+
+
 def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
-    """Text that changes when a file of the named tables is added, removed or rewritten. No file's content is read."""
+    """Text that changes when a file of the named tables is added, removed or rewritten."""
     paths = [path for name in names if filesystem.exists(spark, path := table_path(data_dir, name))]
-    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+    return list_files(spark, paths).selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(*)))").first()[0]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files of a table as they arrive."""
     filesystem.require(spark, table_path(data_dir, name))
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder; as a glob pattern it may also be a single file.

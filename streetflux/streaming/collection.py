@@ -17,9 +17,10 @@ from streetflux.operators.roads import POINT_SPACING_KM, sample_points
 from streetflux.operators.segments import GRADES_SCHEMA, ROAD_RUN, SNAPSHOT_SCHEMA, RoadNetwork, grade_roads
 from streetflux.plans import inputs
 from streetflux.session import materialize
+from streetflux.sources.ledger import Ledger
 from streetflux.sources.output import Output
 from streetflux.sources.replies import FLOW, INCIDENT, POINT_SERVICES, Service, decode, usable
-from streetflux.sources.stored_table import DEFAULT_BUCKETS, Ledger, Rule, StoredTable, by_hash
+from streetflux.sources.stored_table import DEFAULT_BUCKETS, Rule, StoredTable, by_hash
 from streetflux.sources.tables import read_table, stream_table
 from streetflux.streaming.runner import for_each_increment
 

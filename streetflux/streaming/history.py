@@ -7,17 +7,22 @@ from streetflux.plans.history import history_table
 from streetflux.sources.output import Output
 from streetflux.sources.stored_table import DEFAULT_BUCKETS, Rule, StoredTable, by_hash
 from streetflux.sources.tables import stream_table
+from streetflux.sources.upkeep import Upkeep
 from streetflux.streaming.runner import for_each_increment
 
 _STATE = ["segment_id", "row_id", "snapshot_ts", "current_speed", "congestion_index", "los", "incident_flag"]
 
 
 def stream_history_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    upkeep: Upkeep = Upkeep(),
 ) -> DataFrame:
     """Upsert arriving loads into the history. The result does not depend on how they are cut, ordered or repeated."""
     output = Output(spark, output_dir)
-    table = history_table(output)
+    table = history_table(output, upkeep=upkeep)
     readings = stamped(stream_table(spark, data_dir, "traffic_batches", files_per_batch))
     for_each_increment(readings, output, "history", table.upsert)
     return table.read()

@@ -11,9 +11,9 @@ from streetflux.operators.frames import spread
 from streetflux.plans import inputs
 from streetflux.plans.inputs import DEFAULT_RUN_DATE
 from streetflux.session import materialize
+from streetflux.sources.ledger import Ledger
 from streetflux.sources.output import Output
 from streetflux.sources.replies import WEATHER, read_decoded, usable
-from streetflux.sources.stored_table import Ledger
 from streetflux.sources.tables import stream_table
 from streetflux.streaming.runner import append_once, for_each_increment
 

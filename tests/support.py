@@ -1,6 +1,7 @@
 """Helpers for building input tables and comparing results."""
 
 import math
+import os
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +28,29 @@ def land(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
     pq.write_table(rows, folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def spoil(data_dir: Path, name: str) -> None:
+    """Overwrite the landed files of a table with zeros, keeping their sizes and times, so that reading one fails."""
+    for file in (data_dir / f"{name}.parquet").iterdir():
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+@contextmanager
+def stop_at(monkeypatch, module, function: str, path_part: str) -> Iterator[None]:
+    """Expect the block to stop when a function of ``(spark, path, ...)`` is called with a path that holds a part."""
+    original = getattr(module, function)
+
+    def stopping(spark, path, *others):
+        if path_part in path:
+            raise InterruptedError(path)
+        return original(spark, path, *others)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(module, function, stopping)
+        yield
+
+
 def given(data_dir: str, name: str) -> pa.Table:
     """One of the input tables in ``data_dir``."""
     return pq.read_table(f"{data_dir}/{name}.parquet")

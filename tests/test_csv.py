@@ -10,8 +10,8 @@ import pytest
 
 from streetflux.operators.history import CSV_NAMES
 from streetflux.plans import published_files, weather
-from streetflux.sources import csv_records
-from streetflux.sources.csv_files import name_outputs, write_records
+from streetflux.sources import csv_records, filesystem
+from streetflux.sources.csv_files import write_records
 from streetflux.sources.csv_records import read_records
 from tests.support import assert_rows, assert_same_table, by_sql, final_plan, given, land, setting
 
@@ -77,10 +77,9 @@ def test_a_missing_input_is_named(spark, tmp_path):
 
 
 def test_written_records_read_back_in_order(spark, tmp_path):
-    records = read_records(spark, write_folder(tmp_path / "in", [FILES[3]]))
+    records = read_records(spark, write_folder(tmp_path / "in", [FILES[3]])).selectExpr("*", "'long.csv' AS name")
     write_records(records, str(tmp_path / "out"), tasks=2, longest=1_200, records_per_part=400)
-    name_outputs(spark.sql("SELECT 1 AS file_id, 'long.csv' AS name"), str(tmp_path / "out"))
-    parts = [list(csv.reader(path.open(newline=""))) for path in sorted((tmp_path / "out").glob("long.csv/*.csv"))]
+    parts = [list(csv.reader(path.open(newline=""))) for path in sorted(tmp_path.glob("out/file=long.csv/part-*"))]
     header, *expected = [row for row in csv.reader(io.StringIO(FILES[3].lstrip("\ufeff"), newline="")) if row]
     assert [part[0] for part in parts] == [header] * 3
     assert [row for part in parts for row in part[1:]] == expected
@@ -121,7 +120,8 @@ def test_each_enriched_file_has_its_own_columns_and_its_records_in_order(spark,
     manifest = {row["file_id"]: row for row in pq.read_table(tmp_path / "again" / "output_manifest").to_pylist()}
     for layout in layouts:
         listed = manifest[layout["file_id"]]
-        written = list(csv.DictReader((tmp_path / listed["output_name"]).open(newline="")))
+        (part,) = (tmp_path / listed["output_name"]).glob("part-*")
+        written = list(csv.DictReader(part.open(newline="")))
         assert len(written) == listed["written_rows"] and listed["file_name"] in listed["output_name"]
         assert list(written[0]) == [CSV_NAMES.get(name, name) for name in layout["kept_columns"].split(",")]
         expected = [(row.name or "", row.latitude_lookup) for row in enriched if row.file_id == layout["file_id"]]
@@ -179,16 +179,28 @@ def test_a_preview_reads_only_the_files_it_needs(spark, tmp_path):
 
 def test_the_manifest_accounts_for_every_file_under_a_name_of_its_own(spark, tmp_path):
     located = "lat,lon\n1,2\n,\n1,2"
-    files = [("_mon day.v2.CSV", located), ("_mon day.v2.CSV", located), ("../a:b", located), ("x" * 300, located)]
+    files = [(name, located) for name in ("_mon day.v2.CSV", "_mon day.v2.CSV", "../a:[=%]", "x" * 300)]
     files += [("null.csv", None), ("unlocated.csv", "lat\n1")]
     rows = [{"file_id": n, "file_name": name, "csv_text": text} for n, (name, text) in enumerate(files)]
     land(tmp_path, "csv_files", [{**row, "kind": "traffic"} for row in rows])
     land(tmp_path, "weather_replies", [])
     manifest = weather.weather_output_manifest(spark, str(tmp_path), str(tmp_path / "out"))
-    stems = ["0-_mon day.v2", "1-_mon day.v2", "2-.._a_b", "3-" + "x" * 200]
-    written = [(f"enriched_files/{stem}.csv", 3, 2, 1, 2) for stem in stems]
+    stems = ["0-_mon day.v2", "1-_mon day.v2", "2-.._a_____", "3-" + "x" * 200]
+    written = [(f"enriched_files/file={stem}.csv", 3, 2, 1, 2) for stem in stems]
     assert_rows(manifest.drop("file_id", "file_name"), [*written, (None, 0, 0, 0, 0), (None, 1, 0, 1, 0)])
-    assert all((tmp_path / "out" / name).is_file() for name, *_ in written)
+    assert all(len(list((tmp_path / "out" / name).glob("part-*"))) == 1 for name, *_ in written)
+
+
+def test_naming_the_outputs_takes_no_file_system_call_per_file(spark, tmp_path, monkeypatch):
+    names = [f"{chr(code)}.csv" for code in (*range(1, 128), 0x110, 0x1F697)]
+    rows = [dict(file_id=n, kind="traffic", file_name=name, csv_text="lat,lon\n1,2") for n, name in enumerate(names)]
+    land(tmp_path, "csv_files", rows)
+    land(tmp_path, "weather_replies", [])
+    calls, resolve = [], filesystem._resolve
+    monkeypatch.setattr(filesystem, "_resolve", lambda *arguments: calls.append(arguments) or resolve(*arguments))
+    manifest = weather.weather_output_manifest(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert len(calls) < 10
+    assert {tmp_path / "out" / row.output_name for row in manifest} == set(tmp_path.glob("out/enriched_files/file=*"))
 
 
 def test_the_output_of_a_real_file_keeps_its_name_when_another_file_arrives(spark, tmp_path):

@@ -13,10 +13,11 @@ from streetflux.operators.history import stamped
 from streetflux.operators.roads import NODES
 from streetflux.plans import collection, history
 from streetflux.plans.csv_history import history_csv_resume
+from streetflux.sources import filesystem
 from streetflux.sources.output import Output
 from streetflux.sources.replies import SERVICES
 from streetflux.sources.tables import read_table
-from tests.support import assert_rows, assert_same_table, by_sql, given, land
+from tests.support import assert_rows, assert_same_table, by_sql, given, land, spoil, stop_at
 from tests.test_replies import RUN, flow, reply
 
 
@@ -167,6 +168,15 @@ def test_loads_count_however_late_they_land(spark, two_roads):
     assert spark.read.parquet(str(two_roads / "out" / "collected_history" / "data" / "*" / "*" / "*")).count() == 5
 
 
+def test_a_collection_reads_no_load_twice_and_stores_no_record_twice(spark, two_roads):
+    land(two_roads, "flow_replies", [reply(0, flow(currentSpeed=10))])
+    land(two_roads, "traffic_batches", [reading(1, segment_id="a")])
+    first = collect(spark, two_roads).toArrow()
+    spoil(two_roads, "traffic_batches")
+    assert_same_table(collect(spark, two_roads), first)
+    assert collection.collected_history(Output(spark, str(two_roads / "out"))).version == 1
+
+
 def test_only_the_days_that_changed_are_exported_again(spark, two_roads):
     land(two_roads, "flow_replies", [reply(0, flow(currentSpeed=10))])
     exports = []
@@ -218,6 +228,19 @@ def test_a_csv_history_is_continued_with_its_further_columns_and_can_be_continue
         assert pq.read_table(two_roads / "out" / "bad_history_records")["cells"].to_pylist() == bad_cells
 
 
+@pytest.mark.parametrize("function, path_part", [("publish_text", "_TARGET"), ("rename", "_publishing")])
+def test_a_stop_while_continuing_in_place_loses_no_old_record(spark, two_roads, monkeypatch, function, path_part):
+    (two_roads / "old.csv").write_text("segmentId,timeStamp\nold,2511010000")
+    land(two_roads, "flow_replies", [reply(0, flow(currentSpeed=10))])
+    written = two_roads / "out" / "continued_history_csv"
+    resume(spark, two_roads, two_roads / "old.csv")
+    with stop_at(monkeypatch, filesystem, function, path_part):
+        resume(spark, two_roads, written)
+    if function == "publish_text":
+        assert sum("old," in path.read_text() for path in written.glob("*.csv")) == 1
+    assert_rows(resume(spark, two_roads, written).select("time_stamp"), [("2511010000",), ("2511070819",)])
+
+
 def test_a_csv_history_starts_from_an_export_or_from_nothing(spark, two_roads):
     land(two_roads, "traffic_batches", [reading(1, segment_id="s", current_speed=0.1), reading(2), reading(3)])
     history.history_csv_export(spark, str(two_roads), str(two_roads / "export"))

@@ -1,16 +1,18 @@
 """Streams that are shuffled, cut, repeated and restarted end where the batch definitions do."""
 
+import os
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from streetflux.cli import main
 from streetflux.jobs import JOBS
-from streetflux.sources.stored_table import Ledger
+from streetflux.sources.ledger import Ledger
 from streetflux.streaming.collection import stream_level_of_service
 from tests.support import assert_rows, assert_same_table, by_sql, final_plan, given, land
 from tests.test_jobs_match_sql import STATEMENTS
-from tests.test_replies import flow, reply
+from tests.test_replies import RUN, flow, reply
 
 # The tables that each job reads as streams, and those it reads whole.
 INPUTS = {
@@ -72,10 +74,11 @@ def test_an_empty_increment_gives_an_empty_table(spark, tmp_path, job):
 def test_a_small_increment_writes_few_rows_and_compaction_changes_none(spark, small_data, tmp_path, capsys, job):
     (name,), _ = INPUTS[job]
     rows, output = given(small_data, name), tmp_path / "out"
-    land(tmp_path, name, rows)
+    late, early = np.split(np.random.default_rng(0).permutation(len(rows)), [100])
+    land(tmp_path, name, rows.take(early))
     JOBS[job](spark, str(tmp_path), str(output))
     before = set(output.glob("*/data/**/*.parquet"))
-    land(tmp_path, name, rows.take(np.random.default_rng(0).choice(len(rows), 100)))
+    land(tmp_path, name, rows.take(late))
     JOBS[job](spark, str(tmp_path), str(output))
     assert 0 < sum(pq.read_metadata(path).num_rows for path in set(output.glob("*/data/**/*.parquet")) - before) <= 100
 
@@ -88,6 +91,16 @@ def test_a_small_increment_writes_few_rows_and_compaction_changes_none(spark, sm
     assert_same_table(compacted, by_sql(small_data, STATEMENTS[job]))
 
 
+def test_a_stream_takes_a_file_that_looks_years_older_than_the_others(spark, tmp_path):
+    for row_id in (1, 2):
+        earlier = set(tmp_path.glob("*.parquet/*"))
+        land(tmp_path, "traffic_batches", [{"row_id": row_id, "batch_seq": 1, "snapshot_ts": RUN, "road_id": 1}])
+        for file in set(tmp_path.glob("*.parquet/*")) - earlier:
+            os.utime(file, (10**9 / row_id,) * 2)
+        merged = JOBS["stream_history_merge"](spark, str(tmp_path), str(tmp_path / "out"))
+    assert merged.count() == 2
+
+
 def test_a_ledger_is_read_only_where_the_news_falls(spark, tmp_path):
     rows = spark.range(20_000)
     ledger = Ledger(spark, str(tmp_path / "ledger"), ["id"], partitioning="int(id % 2)")
