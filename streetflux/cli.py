@@ -6,6 +6,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from streetflux.jobs import JOBS
 from streetflux.session import build_session
@@ -14,19 +15,30 @@ from streetflux.sources.stored_table import StoredTable
 _READERS = {str: str, int: int, float: float, datetime.date: datetime.date.fromisoformat}
 
 
+def _settings_reader(settings: type) -> Callable[[str], tuple]:
+    """Reads ``name=value,name=value`` into a named tuple whose other fields keep their defaults."""
+
+    def read(text: str) -> tuple:
+        given, kinds = dict(item.split("=") for item in text.split(",") if item), typing.get_type_hints(settings)
+        if unknown := given.keys() - kinds:
+            raise argparse.ArgumentTypeError(f"{', '.join(sorted(unknown))} is not among {', '.join(kinds)}")
+        return settings(**{name: kinds[name](value) for name, value in given.items()})
+
+    return read
+
+
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer each keyword of a job that is a plain value or a sequence of them."""
+    """Offer each keyword of a job that is a switch, a plain value, a sequence of values or a group of settings."""
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-        origin = typing.get_origin(parameter.annotation)
-        if kind in _READERS and not isinstance(parameter.default, dict):
-            parser.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_READERS[kind],
-                nargs="+" if origin is Sequence else None,
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+        origin, option = typing.get_origin(parameter.annotation), f"--{parameter.name.replace('_', '-')}"
+        offer = partial(parser.add_argument, option, default=parameter.default, help="default: %(default)s")
+        if kind is bool:
+            offer(action=argparse.BooleanOptionalAction)
+        elif hasattr(kind, "_fields"):
+            offer(type=_settings_reader(kind), metavar=",".join(f"{name}=N" for name in kind._fields))
+        elif isinstance(kind, type) and kind in _READERS and origin is not Mapping:
+            offer(type=_READERS[kind], nargs="+" if origin is Sequence else None)
 
 
 def _compact(table_dir: str, max_layers: int, keep_versions: int) -> None:

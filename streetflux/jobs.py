@@ -11,12 +11,15 @@ from streetflux.plans import (
     collection,
     congestion,
     csv_history,
+    decisions,
     end_to_end,
     features,
+    forecast,
     history,
     ingest,
     network,
     published_files,
+    publishing,
     study,
     weather,
 )
@@ -32,11 +35,14 @@ MODULES = (
     history,
     csv_history,
     congestion,
+    forecast,
     published_files,
+    publishing,
     weather,
     features,
     clustering,
     study,
+    decisions,
     end_to_end,
     live_collection,
     live_history,

@@ -1,6 +1,6 @@
 """Sorted hash arrays in the shared folder: tables from 64-bit keys to numbers, which tasks look into without a shuffle.
 
-Each array is cut by key range into shards of bounded size. Executors write and read them; the driver knows their number.
+Each array is cut by key range into shards of bounded size. Executors write and read them, never the driver.
 """
 
 import math

@@ -178,7 +178,8 @@ def write_token_records(
             yield pa.record_batch(list(zip(*rows)), ["shard", "position", "record"])
 
     order = F.col("doc_id"), F.xxhash64("text")
-    tasks = _tasks_for(docs, f"octet_length(text) + {_HEAD_BYTES + _PAYLOAD_HEAD_BYTES + _TAIL_BYTES}", _TASK_TEXT_BYTES)
+    framing = _HEAD_BYTES + _PAYLOAD_HEAD_BYTES + _TAIL_BYTES
+    tasks = _tasks_for(docs, f"octet_length(text) + {framing}", _TASK_TEXT_BYTES)
     in_order = docs.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     records = map_heavy_rows(in_order, frame, "shard STRING, position BIGINT, record BINARY")
     # The cast to a string changes no byte, and the text writer does not look at them.

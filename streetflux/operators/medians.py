@@ -6,13 +6,13 @@ exact aggregate with few distinct values. Each narrowing scan shrinks a bracket
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from streetflux.functions import sql
-from streetflux.operators.frames import aggregate
+from streetflux.operators.frames import aggregate, lookup_join, running_total
 
 MAX_BRACKET_VALUES = 100_000
 _STEPS = 500
@@ -72,3 +72,15 @@ def exact_medians(
             wide[place].narrow(*sketch)
     medians = aggregate(_with_bounds(cells, brackets), ["place"], median="median(least(greatest(value, low), high))")
     return dict(medians.collect())
+
+
+def group_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact ``median`` of a column without NULLs for any number of groups, of which one may hold most rows.
+
+    The distinct values of all groups are ranked together in ranges, and a group's median is read off its middle ranks.
+    """
+    ranked = running_total(aggregate(frame, [*keys, value], _rows="count(*)"), [*keys, value], "_rows", "_end")
+    spans = aggregate(ranked, keys, _start="min(_end - _rows)", _size="sum(_rows)")
+    is_middle = "_end - _rows <= _start + _size DIV 2 AND _end > _start + (_size - 1) DIV 2"
+    middles = lookup_join(ranked, spans, keys).where(is_middle)
+    return aggregate(middles, keys, median=f"if(count(*) = 1, min({value}), min({value}) / 2 + max({value}) / 2)")

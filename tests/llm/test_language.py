@@ -48,7 +48,8 @@ def test_equal_models_tie_to_the_first_name(spark):
 def test_languages_and_scores_follow_from_the_textbook_entropies(spark):
     labelled = [(prose(seed, 40, language), language) for seed in range(6) for language in ("aa", "bb")]
     texts = [f"{prose(n, n, 'cc')} {prose(n, 20 - n, language)}" for n in range(1, 20, 2) for language in ("aa", "bb")]
-    models = {name: TextbookModel([f" {text} " for text, own in labelled if own == name], False) for _, name in labelled}
+    spaced = {name: [f" {text} " for text, own in labelled if own == name] for name in ("aa", "bb")}
+    models = {name: TextbookModel(own, modified=False) for name, own in spaced.items()}
     expected = []
     for text in texts:
         entropy, name = min((model.entropy(f" {text} "), name) for name, model in models.items())

@@ -112,5 +112,6 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 def test_repeated_ids_clashing_columns_and_no_rows(spark):
     docs = untidy_documents(spark, "ids", "start", "group")
     lengths = map(len, ids_of([prose(1, 80), "b", None, "a", "c"]))
-    assert_rows(spare_ids_as_zero(jobs.pack_for_training(docs)).select("doc_id", "length"), zip((1, 2, 3, 0, 0), lengths))
+    pieces = spare_ids_as_zero(jobs.pack_for_training(docs))
+    assert_rows(pieces.select("doc_id", "length"), zip((1, 2, 3, 0, 0), lengths))
     assert jobs.pack_for_training(docs.limit(0)).isEmpty()

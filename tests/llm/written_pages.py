@@ -45,8 +45,9 @@ WRITTEN_PAGES = {
         <div class=col-middle><h2>[6]</h2><p>[45]</p><p>[39]</p><p>[8]</p></div></div>
         <div class=footer><p>(17)</p></div></form>""",
     "recipe": f"""<header><nav><ul>{_LINKS}</ul></nav></header><div class=newsletter-popup><h3>(5)</h3><p>(15)</p></div>
-        <article class="recipe tag-cookies"><h1>[4]</h1><p>[58]</p><h2>[1]</h2><ul class=ingredients><li>[3]<li>[4]<li>[2]
-        </ul><h2>[1]</h2><ol><li>[21]<li>[16]<li>[9]</ol><aside class=related><h3>(4)</h3><ul>{_LINKS}</ul></aside>
+        <article class="recipe tag-cookies"><h1>[4]</h1><p>[58]</p><h2>[1]</h2>
+        <ul class=ingredients><li>[3]<li>[4]<li>[2]</ul>
+        <h2>[1]</h2><ol><li>[21]<li>[16]<li>[9]</ol><aside class=related><h3>(4)</h3><ul>{_LINKS}</ul></aside>
         </article><section class=reviews id=comments><h2>(1)</h2><div class=review><b>(2)</b><p>(23)</p></div></section>
         <footer><p>(7)</p></footer>""",
     "paper": f"""<div class=skip><a href=#m>(4)</a></div><header><ul>{_LINKS}</ul></header><main id=m>
@@ -54,7 +55,8 @@ WRITTEN_PAGES = {
         <section id=related-work><h2>[2]</h2><p>[95]</p><p>[60]</p></section><section id=side-effects><h2>[2]</h2>
         <p>[77]</p><table><tr><th>[1]<th>[2]<tr><td>[1]<td>[1]</table></section></article>
         <aside><h2>(2)</h2><p><a href=/r>(12)</a></p></aside></main><footer>(20)</footer>""",
-    "utility classes": """<div id=root><div class="flex h-16"><a href=/>(1)</a><a href=/p>(1)</a><a href=/d>(2)</a></div>
+    "utility classes": """<div id=root>
+        <div class="flex h-16"><a href=/>(1)</a><a href=/p>(1)</a><a href=/d>(2)</a></div>
         <div class="mx-auto max-w-2xl"><div class=mb-8><h1 class="text-4xl font-bold">[8]</h1></div>
         <div class=prose><div><p>[47]</p></div><div><p>[36]</p></div><div><h2>[4]</h2></div><div><p>[55]</p></div></div>
         <div class="mt-12 rounded"><h3>(5)</h3><p>(13)</p><a href=/s>(3)</a></div></div>
@@ -64,11 +66,15 @@ WRITTEN_PAGES = {
 }
 
 
+def _filled(placeholder: re.Match) -> str:
+    return " ".join(["main" if placeholder[1] == "[" else "else"] * int(placeholder[2]))
+
+
 def block_accuracy(pages: dict[str, str], classifier: Tree, with_names: bool) -> float:
     """The share of all blocks that the classifier gets right, with or without classes, ids and roles."""
     right = []
     for page in pages.values():
-        page = re.sub(r"([\[(])(\d+)[\])]", lambda run: " ".join(["main" if run[1] == "[" else "else"] * int(run[2])), page)
+        page = re.sub(r"([\[(])(\d+)[\])]", _filled, page)
         blocks = text_blocks(page if with_names else re.sub(r" (class|id|role)=", r" data-\1=", page))
         right += list(classifier.predict(block_features(blocks)) == ["main" in block.text for block in blocks])
     return sum(right) / len(right)

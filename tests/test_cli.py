@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from streetflux.cli import build_parser, main
 from streetflux.jobs import JOBS
+from streetflux.operators.scores import Sampling
 
 
 def test_every_job_is_listed_with_its_purpose():
@@ -18,6 +19,13 @@ def test_options_take_the_types_of_the_job():
     assert (options.eps_values, options.min_samples_values) == ([0.25, 1.0], [3])
 
 
+def test_switches_and_groups_of_settings():
+    parse = build_parser().parse_args
+    assert parse(["dbscan_grid"]).sampling is None and parse(["daily_dataset_publish"]).byte_order_mark
+    assert parse(["dbscan_grid", "--sampling", "queries=500"]).sampling == Sampling(queries=500)
+    assert not parse(["daily_dataset_publish", "--no-byte-order-mark"]).byte_order_mark
+
+
 def test_a_job_runs_and_writes_its_result(spark, tiny_data, tmp_path):
     options = ["--data-dir", tiny_data, "--run-date", "2031-02-03", "--result-dir", f"{tmp_path}/keys"]
     main(["distinct_weather_keys", *options])
