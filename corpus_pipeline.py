@@ -1,9 +1,9 @@
 """From raw documents to training sequences, in five stages with a Parquet table after each.
 
 A stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they were given,
-whatever those are called. Every stage turns an empty table into an empty one and reads a text of any length whole, in up
-to 50 bytes of a task's memory per character. All but ``pii`` merge rows that are equal in id and text, and give a text
-that has no id to itself a spare one (``corpus.one_row_per_id``).
+whatever those are called. Every stage turns an empty table into an empty one and reads a text of any length whole, in
+up to 50 bytes of a task's memory per character. All but ``pii`` merge rows that are equal in id and text, and give a
+text that has no id to itself a spare one (``corpus.one_row_per_id``).
 """
 
 from pyspark.sql import DataFrame, SparkSession
