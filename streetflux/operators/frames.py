@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,11 @@ from pyspark.sql.types import StructType
 
 from streetflux.functions import sql
 from streetflux.session import materialize
+from streetflux.sources import filesystem
 
 _MAX_FUSED_COLUMNS = 6
+# Files with less than this for each core have too few row groups to keep all cores busy.
+_BYTES_PER_CORE = 32 * 2**20
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:
@@ -44,18 +48,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*sql.aliased(nulls)).limit(0)
 
 
-def task_count(frame: DataFrame) -> int:
-    """As many tasks as a scan has splits, but at least one per core."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return cores if frame.isStreaming else max(cores, frame.rdd.getNumPartitions())
-
-
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Share a scan of few splits, or a stream's increments, among all cores before CPU-heavy work."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if not frame.isStreaming and 2 * frame.rdd.getNumPartitions() > cores:
-        return frame
-    return frame.repartition(cores, key)
+    """Share a scan of a few small files, or a stream's increments, among all cores before CPU-heavy work."""
+    spark, files = frame.sparkSession, [] if frame.isStreaming else frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    are_few = 0 < 2 * len(files) <= cores
+    is_small = are_few and sum(filesystem.size(spark, unquote(file)) for file in files) < cores * _BYTES_PER_CORE
+    return frame.repartition(cores, key) if frame.isStreaming or is_small else frame
 
 
 def keep_highest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from streetflux.concurrency import side_by_side
 from streetflux.functions import sql
 from streetflux.functions.weather import WEATHER_KEY, weather_description
 from streetflux.operators import weather
-from streetflux.operators.frames import aggregate, cached, lookup_join, task_count
+from streetflux.operators.frames import aggregate, cached, lookup_join
 from streetflux.operators.history import CSV_NAMES
 from streetflux.operators.retries import attempts, unsettled
 from streetflux.operators.weather import ENRICHED_COLUMNS
@@ -17,7 +17,7 @@ from streetflux.plans.inputs import DEFAULT_RUN_DATE
 from streetflux.session import materialize
 from streetflux.sources.csv_files import output_folder, output_name, write_records
 from streetflux.sources.csv_records import RECORD_KEY, cells_by_name, read_files, records_of_texts
-from streetflux.sources.output import Output
+from streetflux.sources.output import RECORDS_PER_CSV_FILE, Output
 from streetflux.sources.replies import WEATHER, read_decoded
 from streetflux.sources.tables import read_table
 
@@ -142,9 +142,11 @@ def _enrich_files(
         enriched = materialize(weather.enrich(rows, inputs.answers(spark, data_dir, WEATHER), run_date, RECORD_KEY))
         skipped = output.write("unlocated_records", weather.unlocated(rows))
     written = aggregate(enriched, ["file_id"], written_rows="count(*)", failed_rows="count(weather_fetch_failed)")
-    if longest := enriched.selectExpr("max(record_no) + 1").first()[0]:
+    total, longest = enriched.selectExpr("count(*)", "max(record_no) + 1").first()
+    if total:
+        tasks = max(spark.sparkContext.defaultParallelism, total // RECORDS_PER_CSV_FILE)
         named = _informative_records(enriched, files)
-        write_records(named, output.path(_FILES), task_count(enriched), longest, byte_order_mark=byte_order_mark)
+        write_records(named, output.path(_FILES), tasks, longest, byte_order_mark=byte_order_mark)
     counts = written.join(aggregate(skipped, ["file_id"], skipped_rows="count(*)"), "file_id", "full")
     manifest = files.join(counts, "file_id", "left").fillna(0).selectExpr(
         "file_id",

@@ -63,6 +63,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Move a file or folder to a path that does not exist yet, creating its folder."""
     system, location = _resolve(spark, path)

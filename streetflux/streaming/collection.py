@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetflux.concurrency import side_by_side
 from streetflux.functions import sql
-from streetflux.operators.frames import aggregate, cached, keep_highest, lookup_join
+from streetflux.operators.frames import aggregate, cached, keep_highest, lookup_join, spread
 from streetflux.operators.incidents import INCIDENT_RADIUS_KM, IncidentReach, current_incidents, listed_incidents
 from streetflux.operators.roads import POINT_SPACING_KM, sample_points
 from streetflux.operators.segments import GRADES_SCHEMA, ROAD_RUN, SNAPSHOT_SCHEMA, RoadNetwork, grade_roads
@@ -75,7 +75,8 @@ def stream_level_of_service(
             lambda keys, evidence: grade_roads(keep_highest(_about(keys, evidence), FLOW.request, ["reply_id"])),
         )
 
-    for_each_increment(stream_table(spark, data_dir, FLOW.table, files_per_batch), output, "grades", apply)
+    arriving = spread(stream_table(spark, data_dir, FLOW.table, files_per_batch), "reply_id")
+    for_each_increment(arriving, output, "grades", apply)
     return table.read()
 
 
@@ -158,5 +159,6 @@ def stream_incident_alerts(
         sightings = materialize(reach.sightings(incidents))
         _revise(table, sightings, _ALERT_KEY, lambda news, _: news.select(*_ALERT_KEY), _rebuild_alerts)
 
-    for_each_increment(stream_table(spark, data_dir, INCIDENT.table, files_per_batch), output, "alerts", apply)
+    arriving = spread(stream_table(spark, data_dir, INCIDENT.table, files_per_batch), "reply_id")
+    for_each_increment(arriving, output, "alerts", apply)
     return table.read()

@@ -54,11 +54,11 @@ def stream_weather_requests(
     answered = materialize(usable(read_decoded(spark, data_dir, WEATHER)).select(*WEATHER_KEY).distinct())
 
     def enqueue(rows: DataFrame) -> None:
-        needed = weather.with_lookup_key(spread(rows, "row_id"), run_date).select(*WEATHER_KEY).distinct()
+        needed = weather.with_lookup_key(rows, run_date).select(*WEATHER_KEY).distinct()
         unanswered = materialize(needed.join(answered, needed.columns, "left_anti"))
         if (reach := queue.reach_of(unanswered)).partitions:
             queue.append(unanswered.join(queue.read(answered.schema, reach), needed.columns, "left_anti"))
 
-    arriving = stream_table(spark, data_dir, "traffic_rows", files_per_batch)
+    arriving = spread(stream_table(spark, data_dir, "traffic_rows", files_per_batch), "row_id")
     for_each_increment(arriving, output, "weather_requests", enqueue)
     return queue.read(answered.schema)
