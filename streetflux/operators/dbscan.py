@@ -13,7 +13,7 @@ same blocks as the others, and a point visits a block once for all the settings
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from functools import cache, lru_cache, partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -66,7 +66,7 @@ class _Radii:
         """A function from a slot to the pairs that are near in it."""
         squared = distances.squared(rows)
         reduced = lru_cache(1)(lambda variant: distances.without(variant, squared, rows))
-        return cache(lambda slot: reduced(self.slots[slot][0]) <= self.slots[slot][1])
+        return lru_cache(1)(lambda slot: reduced(self.slots[slot][0]) <= self.slots[slot][1])
 
     def count(self, points: Rows, others: Rows) -> np.ndarray:
         """The weight of ``others`` near each point in each slot; for visitors, only in the slots ``wanted``."""
