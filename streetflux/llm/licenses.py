@@ -137,7 +137,8 @@ def scan_licenses(
 
     A match has the template's ``label`` and ``base``; the ``word`` number and the code point ``start`` at which its
     first key phrase begins; and as ``score`` the share of the template's words found, each within ``slack`` words of
-    its place. A NULL or empty text has no words and no matches. The texts are read twice and never shuffled.
+    its place. A NULL or empty text has no words and no matches. The texts are read twice and never shuffled; one of
+    any length is read whole, in about 50 bytes of a task's memory per character.
     """
     texts, patterns = docs.selectExpr(ID, TEXT), list(map(_Pattern.of, templates))
     vocabulary = np.unique(np.concatenate([pattern.hashes for pattern in patterns]))
