@@ -18,6 +18,8 @@ Encoder = Callable[[pa.StringArray], list[bytes]]
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _SIGNS = '!"#$%&()*+,-./:;?'
 _BLANKS = " \t\n\r"
+# Chunks differ by case and by the space before them, so there are more to remember than folded words.
+_REMEMBERED_CHUNK_BYTES = 24 * 2**20
 
 # The normalizer and the pre-tokenizer of vocabularies that lower-case texts and drop their white space.
 _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
@@ -82,7 +84,7 @@ def _byte_chunks(tokenizer: Tokenizer) -> Encoder:
         words, others = iter(single(chunks.filter(is_word))), iter(whole(chunks.filter(pc.invert(is_word))))
         return [next(words if word else others) for word in is_word.to_pylist()]
 
-    known = WordMemory(by_shape)
+    known = WordMemory(by_shape, _REMEMBERED_CHUNK_BYTES)
 
     def encode(texts: pa.StringArray) -> list[bytes]:
         bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
