@@ -27,7 +27,7 @@ from streetflux.operators.frames import aggregate, lookup_join
 
 _LINKS = "a BIGINT, b BIGINT"
 # A tile compares its two sides member by member, so a side holds about this many at most, however short they are.
-_TILE_MEMBERS = 256
+_TILE_MEMBERS = 128
 _VECTOR = ("shingles", "weights", "total")
 
 
