@@ -54,9 +54,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
-def read_paths(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+def read_paths(spark: SparkSession, schema: StructType, paths: Sequence[str], **options: str) -> DataFrame:
     """Read exactly these Parquet files or folders, of which there may be none."""
-    return spark.read.schema(schema).parquet(*map(filesystem.literally, paths)) if paths else no_rows(spark, schema)
+    reader = spark.read.schema(schema).options(**options)
+    return reader.parquet(*map(filesystem.literally, paths)) if paths else no_rows(spark, schema)
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
