@@ -166,7 +166,8 @@ class Kind(NamedTuple):
     """A kind of personal data: the Java pattern of its shape, and the SQL of a pseudonym, NULL for an invalid value.
 
     A kind that is written in up to ``groups`` groups may stand among other such groups. ``more`` then matches one
-    more group, and every stretch of the whole run is tried. Texts without the kind's ``sign`` are not searched.
+    more group, and every stretch of the whole run is tried. Only texts with a character of the class ``sign`` are
+    searched.
     """
 
     name: str
@@ -174,7 +175,7 @@ class Kind(NamedTuple):
     pseudonym: Callable[[str, Cipher], str]
     more: str = ""
     groups: int = 1
-    sign: str = "[0-9]"
+    sign: str = "0-9"
 
 
 def _number(shape: str) -> str:
@@ -188,7 +189,7 @@ KINDS = (
         rf"""{_ASSIGNED}(?:(?<=["'])|(?={_SECRET_SIGN}{{0,63}}\d)){_SECRET_SIGN}{{8,}}+"""
         rf"|{_OPENS}{_KEY_PREFIX}(?=[\w.-]{{0,63}}\d)[\w.-]{{16,}}+",
         _secret,
-        sign="[0-9:=]",
+        sign="0-9:=",
     ),
     Kind(
         "email",

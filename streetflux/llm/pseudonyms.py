@@ -78,7 +78,7 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, inver
     if not key:
         raise ValueError("pseudonyms need a key")
     signs = list(dict.fromkeys(kind.sign for kind in kinds))
-    steps = {"_has": sql.array(f"text RLIKE {sql.text(sign)}" for sign in signs)}
+    steps = {"_has": sql.array(f"text RLIKE {sql.text(f'[{sign}]')}" for sign in signs)}
     turns = (
         f"WHEN _turn = {turn} AND _has[{signs.index(kind.sign)}] THEN {_turn('_text', kind, key, inverse)}"
         for turn, kind in enumerate(kinds)
@@ -90,8 +90,9 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, inver
     steps["_parts"] = f"transform(split({sealed}, {_SEAL}), (_part, _at) -> {opened})"
     steps["_kinds"] = "array_remove(transform(_parts, _part -> substring_index(_part, ':', 1)), '')"
     written = "array_join(transform(_parts, _part -> substr(_part, instr(_part, ':') + 1)), '')"
-    outcome = sql.struct({"text": f"if(size(_kinds) > 0, {written}, text)", "pii_kinds": "coalesce(_kinds, array())"})
+    outcome = sql.struct({"text": f"if(size(_kinds) > 0, {written}, text)", "pii_kinds": "_kinds"})
+    has_any, unchanged = sql.text(f"[{''.join(signs)}]"), sql.struct({"text": "text", "pii_kinds": "array()"})
     rows = docs.drop("pii_kinds", "n_pii").selectExpr("struct(* EXCEPT (text)) AS others", "text")
-    return computed_once(rows, outcome=sql.let(steps, outcome)).selectExpr(
+    return computed_once(rows, outcome=f"if(text RLIKE {has_any}, {sql.let(steps, outcome)}, {unchanged})").selectExpr(
         "others.*", "outcome.*", "bigint(size(outcome.pii_kinds)) AS n_pii"
     )
