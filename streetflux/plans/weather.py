@@ -146,7 +146,7 @@ def _enrich_files(
     if total:
         tasks = max(spark.sparkContext.defaultParallelism, total // RECORDS_PER_CSV_FILE)
         named = _informative_records(enriched, files)
-        write_records(named, output.path(_FILES), tasks, longest, byte_order_mark=byte_order_mark)
+        output.replace(_FILES, lambda path: write_records(named, path, tasks, longest, byte_order_mark=byte_order_mark))
     counts = written.join(aggregate(skipped, ["file_id"], skipped_rows="count(*)"), "file_id", "full")
     manifest = files.join(counts, "file_id", "left").fillna(0).selectExpr(
         "file_id",

@@ -39,7 +39,7 @@ def write_records(
     records_per_part: int = RECORDS_PER_CSV_FILE,
     byte_order_mark: bool = False,
 ) -> None:
-    """Write rows ``(name, record_no, header, cells)``, in order, to each name's ``output_folder``, replacing ``path``.
+    """Write rows ``(name, record_no, header, cells)``, in order, to each name's ``output_folder`` in a new ``path``.
 
     The tasks give the names as they write, so nothing is listed or renamed afterwards. Outputs are dealt out to
     ``tasks`` tasks, and none has more than ``longest`` records. One beyond ``records_per_part`` is continued by the
@@ -52,4 +52,4 @@ def write_records(
     line = f"concat(if({first}, {opening}, ''), {_line('cells')})"
     lines = dealt.selectExpr(f"name AS {_FOLDER_COLUMN}", "record_no", f"{line} AS line")
     ordered = lines.sortWithinPartitions(_FOLDER_COLUMN, "record_no").drop("record_no")
-    ordered.write.mode("overwrite").partitionBy(_FOLDER_COLUMN).text(path)
+    ordered.write.partitionBy(_FOLDER_COLUMN).text(path)

@@ -4,6 +4,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,23 +31,53 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # The names that Spark gives the CSV files it writes, as a glob pattern and, with its own markers, as an expression.
 _PARTS = "part-*-????????-????-????-????-????????????[-.]c*.csv"
 _WRITTEN = re.compile(r"\.?(part-\d+-[-0-9a-f]{36}[-.]c\d+\.csv|_SUCCESS)(\.crc)?")
+# The name, among the parts of a draft, of a folder that replaces all of an earlier one.
+_WHOLE_FOLDER = "_folder="
+# The writes of a job run side by side, and each finishes whatever drafts are complete.
+_SWAPPING = RLock()
+
+
+def _write_csv(frame: DataFrame, path: str, partition: Sequence[str], byte_order_mark: bool) -> None:
+    if byte_order_mark:
+        # Every file starts with the header, and so with the name of the first column.
+        frame = frame.toDF(BYTE_ORDER_MARK + frame.columns[0], *frame.columns[1:])
+    writer = frame.write.option("maxRecordsPerFile", RECORDS_PER_CSV_FILE).partitionBy(*partition)
+    writer.csv(path, emptyValue="", **_CSV_OPTIONS)
 
 
 class Output:
-    """A job's output folder. The job replaces only the named tables it writes there, never the folder."""
+    """A job's output folder, in which it replaces only the outputs that it names and deletes nothing.
+
+    A replacement is drafted under ``_publishing`` and takes its place only once complete. So a job may read what it
+    replaces, and a stop in mid-write leaves the earlier output readable. That output is then kept under
+    ``_superseded``. One job at a time may write to a folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else fresh_folder(spark)
+        self._may_have_drafts = True
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""
         return f"{self.folder}/{name}"
 
+    def replace(self, name: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` create a folder at the path that it is given, and let that be all of ``name``.
+
+        A first output is written in its place, since moving a folder means copying it on an object store.
+        """
+        self.finish_publishing()
+        if filesystem.exists(self.spark, self.path(name)):
+            self._require_inside(name)
+            self._publish(name, lambda draft: write(f"{draft}/{_WHOLE_FOLDER}"))
+        else:
+            write(self.path(name))
+            log.info("wrote %s", self.path(name))
+
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table, replacing an earlier one, and return what was written."""
-        frame.write.mode("overwrite").parquet(self.path(name))
-        log.info("wrote %s", self.path(name))
+        self.replace(name, frame.write.parquet)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_once(self, name: str, build: Callable[[], DataFrame], origin: str) -> DataFrame:
@@ -54,6 +85,7 @@ class Output:
 
         ``origin`` must change whenever anything that the table is made from does.
         """
+        self.finish_publishing()
         label = f"{self.path(name)}/_ORIGIN"
         is_complete = all(filesystem.exists(self.spark, path) for path in (f"{self.path(name)}/_SUCCESS", label))
         if is_complete and filesystem.read_text(self.spark, label) == origin:
@@ -62,31 +94,18 @@ class Output:
         filesystem.publish_text(self.spark, label, origin)
         return written
 
-    def write_csv(
-        self, name: str, frame: DataFrame, partition: str | None = None, byte_order_mark: bool = False
-    ) -> None:
-        """Write UTF-8 CSV with a header, replacing an earlier export. NULL and empty text are empty fields.
-
-        With a ``partition`` column, each of its values gets a folder, and only the folders written are replaced.
-        """
-        if byte_order_mark:
-            # Every file starts with the header, and so with the name of the first column.
-            frame = frame.toDF(BYTE_ORDER_MARK + frame.columns[0], *frame.columns[1:])
-        writer = frame.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)
-        if partition:
-            writer = writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
-        writer.csv(self.path(name), emptyValue="", **_CSV_OPTIONS)
-        log.info("wrote %s", self.path(name))
-
     def _swap(self, draft: str, name: str, run: str) -> None:
-        """Put a complete folder in the place of ``name``. Files that Spark did not write there stay in that place."""
+        """Put a complete folder in the place of ``name``. In an export, files that Spark did not write stay there."""
         target, earlier = self.path(name), self.path(f"_superseded/{run}/{name}")
         if filesystem.exists(self.spark, target):
-            present = filesystem.list_names(self.spark, target)
+            present = [] if draft.endswith(_WHOLE_FOLDER) else filesystem.list_names(self.spark, target)
             for foreign in (entry for entry in present if not _WRITTEN.fullmatch(entry)):
                 filesystem.rename(self.spark, f"{target}/{foreign}", f"{draft}/{foreign}")
             filesystem.rename(self.spark, target, earlier)
         filesystem.rename(self.spark, draft, target)
+        # Spark knows cached rows by their path, and would go on giving those of the earlier files.
+        self.spark.catalog.refreshByPath(target)
+        log.info("wrote %s", target)
 
     def _require_inside(self, name: str) -> None:
         if {"", ".", ".."} & set(name.split("/")) or filesystem.is_file(self.spark, self.path(name)):
@@ -95,39 +114,38 @@ class Output:
     def finish_publishing(self) -> None:
         """Complete what a stopped run had fully written but not yet put in place."""
         pending = self.path("_publishing")
-        if filesystem.exists(self.spark, pending):
-            for plan in filesystem.matching(self.spark, f"{filesystem.literally(pending)}/*/_TARGET"):
-                folder, prefix = plan.removesuffix("/_TARGET"), filesystem.read_text(self.spark, plan)
-                run = folder.rpartition("/")[2]
-                for part in (entry for entry in filesystem.list_names(self.spark, folder) if "=" in entry):
-                    self._swap(f"{folder}/{part}", prefix + part.partition("=")[2], run)
-                filesystem.rename(self.spark, folder, self.path(f"_superseded/{run}/_published"))
+        with _SWAPPING:
+            if self._may_have_drafts and filesystem.exists(self.spark, pending):
+                for plan in filesystem.matching(self.spark, f"{filesystem.literally(pending)}/*/_TARGET"):
+                    folder, prefix = plan.removesuffix("/_TARGET"), filesystem.read_text(self.spark, plan)
+                    run = folder.rpartition("/")[2]
+                    for part in (entry for entry in filesystem.list_names(self.spark, folder) if "=" in entry):
+                        self._swap(f"{folder}/{part}", prefix + part.partition("=")[2], run)
+                    filesystem.rename(self.spark, folder, self.path(f"_superseded/{run}/_published"))
+            self._may_have_drafts = False
 
     def _publish(self, prefix: str, write: Callable[[str], None]) -> list[str]:
         self.finish_publishing()
-        write(draft := f"_publishing/{uuid.uuid4().hex}")
-        entries = filesystem.list_names(self.spark, self.path(draft))
-        names = [prefix + entry.partition("=")[2] for entry in entries if "=" in entry]
+        write(draft := self.path(f"_publishing/{uuid.uuid4().hex}"))
+        names = [prefix + entry.partition("=")[2] for entry in filesystem.list_names(self.spark, draft) if "=" in entry]
         for name in names:
             self._require_inside(name)
-        filesystem.publish_text(self.spark, self.path(f"{draft}/_TARGET"), prefix)
-        self.finish_publishing()
+        with _SWAPPING:
+            self._may_have_drafts = True
+            filesystem.publish_text(self.spark, f"{draft}/_TARGET", prefix)
+            self.finish_publishing()
         return names
 
     def publish_csv(self, name: str, frame: DataFrame, byte_order_mark: bool = False) -> None:
-        """``write_csv`` for a folder that the user names or that holds the only copy of its rows.
-
-        The files are written elsewhere first and then take the folder's place. Nothing is deleted: the files that
-        they replace are kept under ``_superseded``.
-        """
+        """Write UTF-8 CSV with a header, replacing an earlier export. NULL and empty text are empty fields."""
         self._require_inside(name)
-        self._publish(name, lambda draft: self.write_csv(f"{draft}/whole=", frame, None, byte_order_mark))
+        self._publish(name, lambda draft: _write_csv(frame, f"{draft}/whole=", [], byte_order_mark))
 
     def publish_csv_by(self, prefix: str, column: str, frame: DataFrame, byte_order_mark: bool = False) -> list[str]:
         """``publish_csv`` as ``<prefix><value>`` for each of the few values of a column, and return those names."""
         self._require_inside(f"{prefix}0")
         clustered = frame.hint("rebalance", column)
-        return self._publish(prefix, lambda draft: self.write_csv(draft, clustered, column, byte_order_mark))
+        return self._publish(prefix, lambda draft: _write_csv(clustered, draft, [column], byte_order_mark))
 
     def read_csv(self, names: Sequence[str], schema: StructType, with_file: bool = False) -> DataFrame:
         """Read back the CSV written to some folders. A header or cell that does not fit ``schema`` is an error."""

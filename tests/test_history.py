@@ -133,7 +133,9 @@ def test_without_readings_neither_snapshot_nor_history_is_written(spark, two_roa
     land(two_roads, "traffic_batches", [reading(1)])
     assert collection.segment_snapshot(spark, str(two_roads), str(two_roads / "out")).isEmpty()
     assert_rows(collect(spark, two_roads).select("is_new"), [(False,)])
-    assert {path.name for path in (two_roads / "out").iterdir()} == {"invalid_roads", "rejected_replies"}
+    reports = {"invalid_roads", "rejected_replies"}
+    assert {path.name for path in (two_roads / "out").iterdir()} == {*reports, "_publishing", "_superseded"}
+    assert {path.name for path in two_roads.glob("out/_*/*/*")} == {*reports, "_published"}
 
 
 def test_a_rerun_changes_nothing_and_a_revised_record_replaces_its_earlier_self(spark, two_roads):
