@@ -35,11 +35,17 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _CARD_GROUPS = r"(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
 # A number neither starts nor ends inside a code of Latin letters and digits, or inside a longer dotted number.
 _OPENS, _CLOSES = r"(?<![A-Za-z\d])(?<!\d\.)", r"(?![A-SU-Za-z\d]|T(?!\d)|\.\d)"
-# A further group of a run is not the start of a date.
-_GROUP_CLOSES = rf"{_CLOSES}(?![-/]\d\d?[-/]\d)"
+# A card's group is not the year of a likely date. Anything else may follow it, such as its expiry after a slash.
+_GROUP_CLOSES = rf"{_CLOSES}(?!(?<=[ -](?:19|20)\d\d)(?:-\d\d-|/\d\d/)\d\d(?![\d/]))"
 # Scripts that set no spaces may touch a mailbox name in another script without being part of it.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsThai}"
 _SPACED = rf"[\p{{L}}\p{{M}}\d&&[^{_UNSPACED}]]"
+# A domain ends where its script does, and before the name of a next mailbox. One that has no such end is only looked
+# at, which leaves it open to the next search.
+_DOMAIN = (
+    rf"(?:(?:[{_SPACED}-]{{1,63}}+\.){{1,8}}[{_SPACED}&&\D]{{2,24}}+(?![{_SPACED}.]{{0,64}}+@)"
+    r"|(?=(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2}))"
+)
 # What announces a secret: an assignment to such a name, or the prefix of a widely used kind of key.
 _ASSIGNED = r"""(?i:(?:api|access|private|secret)[_-]?key|secret|token|passw(?:or)?d)["']? {0,3}[:=] {0,3}["']?"""
 _KEY_PREFIX = r"(?:AKIA|gh[opsur]_|sk[-_]|xox[abp]-|Bearer )"
@@ -193,8 +199,7 @@ KINDS = (
     ),
     Kind(
         "email",
-        rf"(?:(?<!{_SPACED}){_SPACED}[{_SPACED}._%+-]{{0,63}}+|[{_UNSPACED}]{{1,64}}+)"
-        r"@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+        rf"(?:(?<!{_SPACED}){_SPACED}[{_SPACED}._%+-]{{0,63}}+|[{_UNSPACED}]{{1,64}}+)@{_DOMAIN}",
         _email,
         sign="@",
     ),
@@ -202,7 +207,7 @@ KINDS = (
         "iban",
         _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} [A-Z\d]{1,4})"),
         _iban,
-        rf" [A-Z\d]{{1,34}}{_GROUP_CLOSES}",
+        rf" [A-Z\d]{{1,34}}{_CLOSES}",
         groups=9,
     ),
     Kind(
