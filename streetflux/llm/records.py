@@ -12,9 +12,9 @@ a lost or repeated task leaves none behind; it puts the end mark after each reco
 import math
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -42,6 +42,8 @@ _HEAD_BYTES, _PAYLOAD_HEAD_BYTES, _TAIL_BYTES = map(struct.calcsize, (_HEAD, _PA
 _MASK_DELTA = 0xA282EAD8
 _TASK_TEXT_BYTES = 48 * 2**20
 _MAX_TASKS = 200_000
+# Reading across a gap of this size is cheaper than asking again.
+_GAP_BYTES = 8 * 2**10
 
 
 class CorruptRecord(ValueError):
@@ -81,6 +83,19 @@ def _walk(file: str, data: memoryview) -> Iterator[tuple[str, int, int, int | No
         offset += size
 
 
+def records_at(
+    read_at: Callable[[int, int], bytes], file: str, offsets: Sequence[int], sizes: Sequence[int]
+) -> Iterator[tuple[int | None, np.ndarray]]:
+    """The ``doc_id`` and ids at ascending ``offsets``, with one ``read_at(size, offset)`` per run of close records."""
+    gaps = np.diff(offsets) - sizes[:-1]
+    for first, end in pairwise([0, *np.flatnonzero(gaps > _GAP_BYTES) + 1, len(offsets)]):
+        base = offsets[first]
+        data = read_at(offsets[end - 1] + sizes[end - 1] - base, base)
+        for offset, size in zip(offsets[first:end], sizes[first:end]):
+            # The slice is a copy, so that a record's ids do not keep the gaps around it in memory.
+            yield unframed(memoryview(data[offset - base : offset - base + size]), f"byte {offset} of {file}")[1:]
+
+
 def _contents(doc_ids: Iterable[int | None], sequences: list[np.ndarray], with_ids: bool = True) -> dict[str, pa.Array]:
     columns = {"doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": pa.array(map(len, sequences), pa.int64())}
     return columns | ({"ids": pa.array([ids.astype("<u4").tobytes() for ids in sequences])} if with_ids else {})
@@ -117,9 +132,10 @@ class TokenRecords:
         return map_heavy_rows(files.selectExpr("substring_index(path, '/', -2) AS file", "content"), walk, schema)
 
     def fetch(self, entries: DataFrame) -> DataFrame:
-        """``(start, doc_id, n_tokens, ids)`` for rows of the ``index``, in their order, reading only those records.
+        """``(start, doc_id, n_tokens, ids)`` for rows of the ``index``, in their order, decoding only those records.
 
         Spark's readers cannot seek, so tasks open the files through Arrow: local and mounted folders, HDFS, S3, GCS.
+        Records that lie close together take one request, about a megabyte of them at a time.
         """
         folder = arrow_uri(self.spark, f"{self.path}/records")
 
@@ -129,19 +145,26 @@ class TokenRecords:
                 wanted = zip(*(batch[name].to_pylist() for name in ("file", "offset", "n_bytes")), range(len(batch)))
                 found = [None] * len(batch)
                 for file, places in groupby(sorted(wanted), itemgetter(0)):
+                    _, offsets, sizes, rows = zip(*places)
                     with system.open_input_file(f"{root}/{file}") as source:
-                        for _, offset, size, row in places:
-                            found[row] = unframed(memoryview(source.read_at(size, offset)), f"byte {offset} of {file}")
-                _, doc_ids, sequences = map(list, zip(*found))
+                        for row, record in zip(rows, records_at(source.read_at, file, offsets, sizes)):
+                            found[row] = record
+                doc_ids, sequences = map(list, zip(*found))
                 yield pa.record_batch({"start": batch["start"], **_contents(doc_ids, sequences)})
 
         schema = "start BIGINT, doc_id BIGINT, n_tokens BIGINT, ids BINARY"
         return entries.select("file", "offset", "n_bytes", "start").mapInArrow(seek, schema)
 
-    def read(self, seed: int | None = None) -> DataFrame:
-        """``fetch`` all records: as written, or in the shuffled order of a ``seed``. Only the index is shuffled."""
-        index = self.index()
-        order = [F.col("start")] if seed is None else [F.xxhash64(F.lit(seed), "start"), F.col("start")]
+    def read(self, seed: int | None = None, run_tokens: int = 1) -> DataFrame:
+        """``fetch`` all records: as written, or in the shuffled order of a ``seed``. Only the index is shuffled.
+
+        Records that start within the same ``run_tokens`` ids stay together. A full shuffle takes a request per record,
+        so on an object store runs of some ten thousand ids are much cheaper.
+        """
+        if run_tokens < 1:
+            raise ValueError("a run must have at least one id")
+        index, run = self.index(), F.expr(f"start DIV {run_tokens}")
+        order = [F.col("start")] if seed is None else [F.xxhash64(F.lit(seed), run), F.col("start")]
         tasks = _tasks_for(index, "n_bytes", 4 * FILE_BYTES)
         return self.fetch(index.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
 

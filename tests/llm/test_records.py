@@ -2,7 +2,7 @@
 
 import struct
 import zlib
-from itertools import accumulate
+from itertools import accumulate, groupby
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,15 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from streetflux.llm import jobs
-from streetflux.llm.records import END_MARK, CorruptRecord, TokenRecords, framed, unframed, write_token_records
+from streetflux.llm.records import (
+    END_MARK,
+    CorruptRecord,
+    TokenRecords,
+    framed,
+    records_at,
+    unframed,
+    write_token_records,
+)
 from streetflux.llm.tokens import text_encoder
 from streetflux.llm.vocabularies import packed, read_vocabulary
 from tests import support
@@ -88,6 +96,30 @@ def test_a_seed_gives_all_records_in_an_order_of_its_own(written, ids_of):
     assert sorted(first) == sorted(second) == plain and plain != first == again != second
 
 
+def test_runs_of_records_are_shuffled_whole(written):
+    plain, shuffled = written.read().collect(), written.read(seed=1, run_tokens=1_000).collect()
+    runs = [list(run) for _, run in groupby(shuffled, lambda row: row.start // 1_000)]
+    assert len(runs) == len({row.start // 1_000 for row in plain}) < len(plain)
+    assert [row for run in sorted(runs) for row in run] == plain != shuffled
+    with pytest.raises(ValueError):
+        written.read(seed=1, run_tokens=0)
+
+
+@pytest.mark.parametrize("wanted, requests", [(range(500), 1), ([7], 1), ([3, 3, 4, 20], 1), ([0, 1, 250, 499], 3)])
+def test_records_that_lie_close_together_take_one_request(wanted, requests):
+    records = [framed(doc_id, np.arange(doc_id, dtype="<u2")) + END_MARK for doc_id in range(500)]
+    content, offsets, asked = b"".join(records), [0, *accumulate(map(len, records))], []
+
+    def read_at(size: int, offset: int) -> bytes:
+        asked.append(size)
+        return content[offset : offset + size]
+
+    sizes = [len(records[n]) for n in wanted]
+    found = records_at(read_at, "file", [offsets[n] for n in wanted], sizes)
+    assert [(doc_id, list(ids)) for doc_id, ids in found] == [(n, list(range(n))) for n in wanted]
+    assert len(asked) == requests and sum(asked) < sum(sizes) + 1_000
+
+
 def test_any_changed_or_missing_byte_is_noticed():
     record = framed(7, np.arange(5, dtype="<u2")) + END_MARK
     assert unframed(memoryview(record), "here")[:2] == (len(record), 7)
