@@ -114,6 +114,48 @@ def _with_steps(grammar: Grammar, costs: EditCosts, batches: Iterator[pa.RecordB
         yield pieces.append_column("steps", to_lists(pa.record_batch(steps).to_struct_array(), bounds))
 
 
+def _is_illegal(grammar: Grammar, role: str, next_role: str) -> str:
+    """SQL for whether the grammar never lets these roles follow each other; false where there is no ``role``."""
+    moves = grammar.moves
+    legal = sorted({one[0] + other[0] for _, one, state in moves for after, other, _ in moves if after == state})
+    return f"array_contains({sql.literal(legal)}, concat(rpad({role}, 1), rpad({next_role}, 1))) IS FALSE"
+
+
+def _tallies(pieces: DataFrame, grammar: Grammar) -> DataFrame:
+    """Per repaired piece: its counts and audit, how many turn ``numbers`` it has, and what stands at its two ends."""
+    tallies = {
+        **{fault: f"size(filter(faults, fault -> fault <=> '{fault}'))" for fault in FAULTS},
+        "illegal": f"size(filter(roles, (role, at) -> {_is_illegal(grammar, 'get(roles, at - 1)', 'role')}))",
+        "cost": "aggregate(costs, 0L, (total, cost) -> total + cost)",
+        "audit": "array_join(letters, '')",
+        "numbers": "size(array_distinct(turns))",
+        "lowest": "array_min(turns)",
+        "highest": "array_max(turns)",
+        "first_role": "roles[0]",
+        "last_role": "element_at(roles, -1)",
+    }
+    # Only fields that are picked right above the scan spare it the texts.
+    fields = {"faults": "fault", "roles": "old_role", "costs": "cost", "letters": "edit", "turns": "turn"}
+    lists = pieces.selectExpr("*", *(f"array_compact(edits.{field}) AS {name}" for name, field in fields.items()))
+    return lists.selectExpr("conv_id", "piece", "is_whole", *sql.aliased(tallies))
+
+
+def _joined_tallies(tallies: DataFrame, grammar: Grammar) -> DataFrame:
+    """Add up the pieces of each conversation. An illegal pair of roles, or one turn number, may span a border."""
+    in_order = "OVER (PARTITION BY conv_id ORDER BY piece)"
+    before = {"role_before": f"lag(last_role) {in_order}", "turn_before": f"lag(highest) {in_order}"}
+    return aggregate(
+        tallies.selectExpr("*", *sql.aliased(before)),
+        ["conv_id"],
+        **{count: f"sum({count})" for count in (*FAULTS, "cost")},
+        illegal=f"sum(illegal) + count_if({_is_illegal(grammar, 'role_before', 'first_role')})",
+        audit="array_join(sort_array(collect_list(struct(piece, audit))).audit, '')",
+        numbers="sum(numbers) - count_if(lowest = turn_before)",
+        lowest="min(lowest)",
+        highest="max(highest)",
+    )
+
+
 def _hash_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (row for batch in batches for row in zip(batch["conv_id"].to_pylist(), batch["lines"].to_pylist()))
     for conv_id, own in groupby(pieces, itemgetter(0)):
@@ -142,7 +184,7 @@ class ConversationRepair:
         if min(costs.rerole, costs.delete, costs.insert) <= 0:
             raise ValueError("every edit must cost something")
         role = "make_valid_utf8(coalesce(role, '')) AS role"
-        self._turns = turns = turns.selectExpr("bigint(conv_id) AS conv_id", "bigint(turn) AS turn", role, TEXT)
+        turns = turns.selectExpr("bigint(conv_id) AS conv_id", "bigint(turn) AS turn", role, TEXT)
         heavy = stored(aggregate(turns, ["conv_id"], weight=f"sum({_WEIGHT})").where(f"weight > {piece_bytes}"))
         if heavy.isEmpty():
             pieces = _whole_pieces(turns)
@@ -180,33 +222,15 @@ class ConversationRepair:
         """``(conv_id, gaps, blank, duplicate, truncated, illegal, cost, audit)`` per conversation.
 
         ``gaps`` counts the turn numbers missing between its lowest and its highest, and ``illegal`` the adjacent turns
-        whose roles the grammar never lets follow each other.
+        whose roles the grammar never lets follow each other. Only the tallies of heavy conversations are shuffled.
         """
-        moves = self._grammar.moves
-        legal = sorted({one[0] + other[0] for _, one, state in moves for after, other, _ in moves if after == state})
-        pair = "concat(rpad(roles[at - 1], 1), rpad(role, 1))"
-        is_illegal = f"(role, at) -> if(at = 0, false, NOT array_contains({sql.literal(legal)}, {pair}))"
-        faults = {fault: f"size(filter(edits.fault, fault -> fault <=> '{fault}'))" for fault in FAULTS}
-        pieces = self._pieces.selectExpr("*", "array_compact(edits.old_role) AS roles").selectExpr(
-            "conv_id",
-            "piece",
-            *sql.aliased(faults),
-            "aggregate(edits.cost, 0L, (total, cost) -> total + cost) AS cost",
-            "array_join(edits.edit, '') AS audit",
-            "array_compact(array_prepend(roles, lag(element_at(roles, -1)) OVER (PARTITION BY conv_id ORDER BY piece)))"
-            " AS roles",
-        )
-        totals = aggregate(
-            pieces,
-            ["conv_id"],
-            **{fault: f"sum({fault})" for fault in FAULTS},
-            illegal=f"sum(size(filter(roles, {is_illegal})))",
-            cost="sum(cost)",
-            audit="array_join(sort_array(collect_list(struct(piece, audit))).audit, '')",
+        tallies, counts = _tallies(self._pieces, self._grammar), [*FAULTS, "illegal", "cost"]
+        totals = tallies.where("is_whole").unionByName(
+            _joined_tallies(tallies.where("NOT is_whole"), self._grammar), allowMissingColumns=True
         )
-        missing = "cast(max(turn) AS DECIMAL(20)) - min(turn) + 1 - count(DISTINCT turn)"
-        gaps = aggregate(self._turns, ["conv_id"], gaps=f"bigint(least(coalesce({missing}, 0), {2**63 - 1}))")
-        return lookup_join(gaps, totals, ["conv_id"])
+        missing = "cast(highest AS DECIMAL(20)) - lowest + 1 - numbers"
+        gaps = f"bigint(least(coalesce({missing}, 0), {2**63 - 1})) AS gaps"
+        return totals.selectExpr("conv_id", gaps, *counts, "audit")
 
     def transcript_digests(self) -> DataFrame:
         """``(conv_id, sha256)`` of each repaired conversation as lines of ``role:text``.
