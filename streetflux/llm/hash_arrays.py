@@ -3,8 +3,12 @@
 Each array is cut by key range into shards of bounded size. Executors write and read them, never the driver.
 """
 
+import hashlib
 import math
+import os
+import tempfile
 from collections.abc import Sequence
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -49,11 +53,20 @@ class HashArrays(NamedTuple):
         return cls(arrow_uri(spark, path), shards, values, sharding.kept_entries)
 
 
+def _executor_folder() -> Path:
+    """Scratch space that the tasks of one executor share. Spark clears it when the application ends."""
+    return Path(os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir()).split(",")[0])
+
+
 class ArrayReader:
-    """One task's view of the arrays. It keeps shards as far as it may, and reads the others again when asked."""
+    """One task's view of the arrays. It keeps shards in memory as far as it may.
+
+    The others are unpacked to the executor's disk once, and mapped for the length of a look-up. A look-up thus costs
+    only the pages that its keys lie in, however large the array is.
+    """
 
     def __init__(self, arrays: HashArrays):
-        self._arrays, self._kept = arrays, {}
+        self._arrays, self._kept, self._room = arrays, {}, arrays.kept_entries
         self._system, self._root = FileSystem.from_uri(arrays.uri)
 
     def _read(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +79,22 @@ class ArrayReader:
             values.append(np.column_stack(columns))
         return np.concatenate(keys), np.concatenate([*values, np.zeros((1, len(self._arrays.values)), np.float32)])
 
+    def _mapped(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        name = hashlib.sha256(f"{self._arrays.uri} {shard}".encode()).hexdigest()
+        paths = [_executor_folder() / f"streetflux-{name}-{column}.npy" for column in ("keys", "values")]
+        if not all(path.exists() for path in paths):
+            for path, column in zip(paths, self._read(shard)):
+                # Other tasks must never see half a file.
+                with tempfile.NamedTemporaryFile(dir=path.parent, delete=False) as draft:
+                    np.save(draft, column)
+                os.replace(draft.name, path)
+        return tuple(np.asarray(np.load(path, mmap_mode="r")) for path in paths)
+
     def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        if shard not in self._kept:
-            # Shards are used in a cycle, in which the one read last is needed last.
-            while self._kept and sum(len(keys) for keys, _ in self._kept.values()) >= self._arrays.kept_entries:
-                self._kept.popitem()
+        if shard not in self._kept and self._room > 0:
             self._kept[shard] = self._read(shard)
-        return self._kept[shard]
+            self._room -= len(self._kept[shard][0])
+        return self._kept[shard] if shard in self._kept else self._mapped(shard)
 
     def look_up(self, name: str, keys: np.ndarray) -> np.ndarray:
         """A row of values for each key; zeros for one that the array lacks."""
