@@ -10,6 +10,7 @@ from tests.support import final_plan, land
 JOBS = [
     weather.prune_empty_columns,
     weather.weather_enrichment,
+    weather.weather_file_enrichment,
 ]
 
 
