@@ -11,6 +11,7 @@ JOBS = [
     weather.prune_empty_columns,
     weather.weather_enrichment,
     weather.weather_file_enrichment,
+    weather.weather_output_manifest,
 ]
 
 
