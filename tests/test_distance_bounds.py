@@ -75,3 +75,10 @@ def test_far_groups_are_not_measured_in_any_variant(monkeypatch):
     vectors, labels = blobs(12, 512)
     pairs = measured_pairs(monkeypatch, vectors, np.column_stack([labels] * 3), [ALL_FEATURES, 0, 1])
     assert pairs < 0.3 * 3 * (len(vectors) / 2) ** 2
+
+
+def test_many_groups_in_one_variant_do_not_make_the_others_measure_pairs_twice(monkeypatch):
+    vectors, ids = np.random.default_rng(1).normal(size=(2_000, 3)), np.arange(2_000)
+    monkeypatch.setattr(distance_sums, "MAX_OPEN_SUMS", 5_000)
+    pairs = measured_pairs(monkeypatch, vectors, ids[:, None] // [200, 1_000, 1_000], [ALL_FEATURES, 0, 1])
+    assert pairs == approx((2 + 1 + 1) * 1_000**2, rel=0.01)
