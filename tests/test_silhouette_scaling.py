@@ -8,7 +8,7 @@ from streetflux.operators import distance_sums, scores
 from streetflux.operators.kernels import concat, to_batch, to_rows, unpacked
 from streetflux.operators.points import ALL_FEATURES, without_feature
 from tests import brute_force
-from tests.test_distance_bounds import blobs, halves
+from tests.test_distance_bounds import blobs, halves, measured_pairs
 from tests.test_vector_operators import points_of
 
 
@@ -54,3 +54,9 @@ def test_mean_distances_are_exact_for_weighted_groups_of_any_size(monkeypatch, l
         assert sorted(ids := found["point_id"][rows]) == list(range(700))
         assert found["own_distance"][rows] == approx(means[is_member][ids], rel=1e-9)
         assert found["other_distance"][rows] == approx(np.where(is_member, np.inf, means).min(axis=1)[ids], rel=1e-9)
+
+
+def test_small_clusters_do_not_draw_their_whole_slabs_into_the_measuring(monkeypatch):
+    vectors, labels = blobs(100, 60)
+    pairs = measured_pairs(monkeypatch, vectors, np.column_stack([labels] * 2), [ALL_FEATURES, 0])
+    assert pairs < 0.2 * 2 * (len(vectors) / 2) ** 2
