@@ -56,6 +56,14 @@ def test_mean_distances_are_exact_for_weighted_groups_of_any_size(monkeypatch, l
         assert found["other_distance"][rows] == approx(np.where(is_member, np.inf, means).min(axis=1)[ids], rel=1e-9)
 
 
+def test_packed_rows_take_little_more_room_than_their_varying_values():
+    sums = {"total": np.random.default_rng(0).random(5_000), "label": np.full(5_000, 7), "size": np.full(5_000, 9.0)}
+    packed = to_batch({"sums": sums})
+    (row,) = unpacked([packed])
+    assert all(np.array_equal(row["sums"][name], sums[name]) for name in sums)
+    assert packed.nbytes < 1.1 * sums["total"].nbytes
+
+
 def test_small_clusters_do_not_draw_their_whole_slabs_into_the_measuring(monkeypatch):
     vectors, labels = blobs(100, 60)
     pairs = measured_pairs(monkeypatch, vectors, np.column_stack([labels] * 2), [ALL_FEATURES, 0])
