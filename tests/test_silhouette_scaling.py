@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from streetflux.operators import distance_sums, scores
+from streetflux.operators import distance_sums, kernels, scores
 from streetflux.operators.kernels import concat, to_batch, to_rows, unpacked
 from streetflux.operators.points import ALL_FEATURES, without_feature
 from tests import brute_force
@@ -68,3 +68,9 @@ def test_small_clusters_do_not_draw_their_whole_slabs_into_the_measuring(monkeyp
     vectors, labels = blobs(100, 60)
     pairs = measured_pairs(monkeypatch, vectors, np.column_stack([labels] * 2), [ALL_FEATURES, 0])
     assert pairs < 0.2 * 2 * (len(vectors) / 2) ** 2
+
+
+def test_sums_per_point_stop_growing_with_the_parts_even_if_every_pair_counts(spark, monkeypatch):
+    monkeypatch.setattr(kernels, "NEAR_PARTS", 2)
+    vectors = np.random.default_rng(2).normal(size=(1_440, 3))
+    assert shuffled_sums(spark, monkeypatch, vectors, np.arange(1_440) % 2, parts=16) < 11
