@@ -1,5 +1,7 @@
 """What exact silhouettes shuffle, hold and measure as the points, the groups and the labelings become many."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -74,3 +76,15 @@ def test_sums_per_point_stop_growing_with_the_parts_even_if_every_pair_counts(sp
     monkeypatch.setattr(kernels, "NEAR_PARTS", 2)
     vectors = np.random.default_rng(2).normal(size=(1_440, 3))
     assert shuffled_sums(spark, monkeypatch, vectors, np.arange(1_440) % 2, parts=16) < 11
+
+
+def test_a_tile_holds_no_sum_for_a_group_that_a_point_does_not_need():
+    vectors, labels = blobs(300, 40)
+    outlines, first, second = halves(vectors, labels[:, None], [ALL_FEATURES])
+    tracemalloc.start()
+    try:
+        parcels = list(distance_sums.parcels_of_sums([ALL_FEATURES], outlines, first, second))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(parcels) == 2 and peak < 300 * first["weight"].nbytes
